@@ -1,0 +1,43 @@
+"""Reading plain Parquet tables with their declared schemas."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from airskill.schemas import TABLES
+
+
+def table_path(data_dir: str, table: str) -> str:
+    """Where a folder of tables keeps ``table``, as a file or a folder of files."""
+    return f"{data_dir}/{table}.parquet"
+
+
+def read_layer(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Scan one table of a folder, or only some of its columns."""
+    rows = spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    return rows if columns is None else rows.select(*columns)
+
+
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Scan several tables of a folder."""
+    return [read_layer(spark, data_dir, table) for table in tables]
+
+
+def read_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Scan a table of recorded documents for parsing.
+
+    JSON compresses so well that one small file can hold minutes of parsing. A table with fewer files
+    than there are cores is therefore spread over them; a larger one is parsed where it is read.
+    """
+    payloads = read_layer(spark, data_dir, table)
+    cores = spark.sparkContext.defaultParallelism
+    return payloads.repartition(cores, "payload_id") if len(payloads.inputFiles()) < cores else payloads
+
+
+def literal_table(spark: SparkSession, schema: str, rows: Sequence[dict] = ()) -> DataFrame:
+    """A few given rows, or none, as a table that is part of the plan and needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
