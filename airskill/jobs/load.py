@@ -21,7 +21,7 @@ from airskill.functions.times import as_utc, instant
 from airskill.operators.relational import keep_first, select_members
 from airskill.schemas import FORECAST_KEY, READING_KEY
 from airskill.sources import responses
-from airskill.sources.parquet import literal_table
+from airskill.session import literal_table
 from airskill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 
 from airskill.domain import LOOK_BACK_DAYS
 from airskill.functions.times import as_utc, instant
+from airskill.jobs.load import FORECASTS, MEASUREMENTS
 from airskill.operators.sequences import number_rows
 from airskill.sources import transports
-from airskill.sources.parquet import literal_table, read_payloads
+from airskill.session import literal_table
+from airskill.sources.layers import read_payloads
 from airskill.sources.requests import REQUEST_TYPE, Transport, fetch_payloads, forecast_requests, measurement_requests
 from airskill.sources.tables import LogTable, PartitionedTable
 from airskill.sources.warehouse import Warehouse
 
+URL_SETTINGS = (
+    "spark.airskill.url.stations",
+    "spark.airskill.url.indicators",
+    "spark.airskill.url.measurements",
+    "spark.airskill.url.forecasts",
+)
+
 # A payload id is its run id followed by this many bits for the request's number in the run.
 _REQUEST_BITS = 36
 
@@ -82,6 +91,34 @@ class WebServices:
             **settings,
         )
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, **settings) -> "WebServices | None":
+        """The live services that the session's ``URL_SETTINGS`` name, or None if it names none."""
+        urls = {setting: spark.conf.get(setting, None) for setting in URL_SETTINGS}
+        if not any(urls.values()):
+            return None
+        if missing := [setting for setting, url in urls.items() if not url]:
+            raise ValueError(f"no address is set in {', '.join(missing)}")
+        return cls.at(*urls.values(), **settings)
+
+    @classmethod
+    def replaying(cls, recordings: Recordings, **settings) -> "WebServices":
+        """Stand-ins for use without a network, which give each request its newest recorded answer."""
+
+        def catalog(pages: DataFrame) -> Transport:
+            answers = pages.withColumnsRenamed({"loaded_at": "fetched_at", "payload": "body"}).withColumns(
+                {"request_type": F.lit(REQUEST_TYPE), "http_status": F.lit(200), "error_text": F.lit(None).cast("string")}
+            )
+            return transports.RecordedTransport(answers, ["request_type"])
+
+        return cls(
+            catalog(recordings.station_payloads),
+            catalog(recordings.indicator_payloads),
+            transports.RecordedTransport(recordings.measurement_payloads, MEASUREMENTS.request_columns),
+            transports.RecordedTransport(recordings.forecast_payloads, FORECASTS.request_columns),
+            **settings,
+        )
+
     def catalogs(self, warehouse: Warehouse, as_of: datetime) -> tuple[DataFrame, DataFrame]:
         """Fetch both catalogues. One that cannot be had is an error."""
         return (

@@ -3,7 +3,7 @@
 Every check returns one row of ``test_name``, ``status``, ``rows_checked``, ``rows_failing`` and ``details``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from airskill.domain import FAILED, FRESHNESS_HOURS, MEASURED, MISSING_TEXT, STATUS_TEXTS
 from airskill.functions.text import decode_labels
 from airskill.functions.times import as_utc, instant, utc_to_local
-from airskill.operators.constraints import ForeignKey, Rule, UniqueKey, check_constraints, check_status
+from airskill.operators.constraints import AllowedValues, ForeignKey, NotNull, Rule, UniqueKey, check_constraints, check_status
 from airskill.operators.facts import with_unknown_members
 from airskill.operators.relational import keep_last
 from airskill.operators.sequences import sort_into_blocks, with_next
 from airskill.operators.series import select_series
-from airskill.schemas import FACT_COLUMNS, FACT_KEY
+from airskill.schemas import ALLOWED_VALUES, FACT_COLUMNS, FACT_KEY, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
 
 NON_NEGATIVE = "fact_no_negative_values"
 UNIQUE_KEY = "fact_pk_unique"
@@ -91,6 +91,19 @@ def standing_checks(facts: DataFrame, dim_indicator: DataFrame, as_of: datetime)
     return reduce(DataFrame.unionByName, checks).withColumn("run_at", instant(as_of))
 
 
+def check_table_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Hold every table that has a primary key to its declared keys, required columns and allowed values."""
+    results = []
+    for name, key in PRIMARY_KEYS.items():
+        rules: list[Rule] = [NotNull("required_filled", [*key, *REQUIRED_COLUMNS[name]]), UniqueKey("key_unique", key)]
+        for column, values in ALLOWED_VALUES.get(name, {}).items():
+            rules.append(AllowedValues(f"{column}_allowed", column, values))
+        for column, parent in FOREIGN_KEYS.get(name, {}).items():
+            rules.append(ForeignKey(f"{column}_known", [column], tables[parent]))
+        results.append(check_constraints(tables[name], rules).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, results)
+
+
 def quality_offenders(facts: DataFrame, dim_station: DataFrame, dim_indicator: DataFrame, runs: DataFrame) -> DataFrame:
     """The facts that are negative or name an unknown member, with ``reasons`` and the start of their load."""
     negative = F.col("value") < 0

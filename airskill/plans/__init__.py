@@ -1,4 +1,4 @@
-"""Ready-made queries of ``(spark, data_dir)`` over a folder that holds one ``<table>.parquet`` per table.
+"""Ready-made queries of ``(spark, data_dir)``, over a warehouse or a folder of ``<table>.parquet`` files.
 
 Queries never write to ``data_dir``. Those that store something do so in a new folder under
 ``spark.checkpoint.dir``. Each ``<area>_sql`` module states the results of ``<area>`` in plain DuckDB SQL,
@@ -19,6 +19,7 @@ AREAS = (
     "staging",
     "feeds",
     "catalogs",
+    "steps",
     "warehouse",
     "streams",
 )
@@ -29,3 +30,8 @@ def queries_of(area: str) -> dict[str, Callable]:
     module = import_module(f"{__name__}.{area}")
     own = {name: member for name, member in vars(module).items() if inspect.getmodule(member) is module}
     return {name: query for name, query in own.items() if inspect.isfunction(query) and not name.startswith("_")}
+
+
+def all_queries() -> dict[str, Callable]:
+    """The queries of all areas by name."""
+    return {name: query for area in AREAS for name, query in queries_of(area).items()}

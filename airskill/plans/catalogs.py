@@ -17,7 +17,7 @@ from airskill.session import materialize, scratch_folder
 from airskill.sources import catalogs
 from airskill.sources.exchange import export_csv, read_catalog_csv, restore_files, text_schema
 from airskill.sources.flatten import field_profile
-from airskill.sources.parquet import read_layer, read_payloads
+from airskill.sources.layers import read_layer, read_payloads
 
 log = logging.getLogger(__name__)
 

@@ -2,10 +2,16 @@
 
 from airskill.plans.common_sql import elements
 
+FORECAST_CODE = """
+MAP {1: 'sulphur_dioxide', 3: 'nitrogen_dioxide', 6: 'ozone', 21: 'pm10', 23: 'pm2_5'}[indicator_id]"""
+
 _SEEDED_AT = "TIMESTAMPTZ '2025-10-30 16:00:00+00'"
 _NEWEST_FIRST = "ORDER BY loaded_at DESC, payload_id DESC, position DESC"
 _INTEGER_ID = "CASE WHEN json_type(item, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(item ->> 'id' AS BIGINT) END"
 
+# A CSV cell does not tell whether its digits were quoted in the JSON.
+_EXPORTED_ID = "TRY_CAST(regexp_extract(item ->> 'id', '^[-+]?[0-9]+$') AS BIGINT)"
+
 _DOCUMENTS = """
 documents AS (
     SELECT DISTINCT feed, payload_id, loaded_at, CASE WHEN json_valid(payload) THEN payload END::JSON AS doc
@@ -19,7 +25,7 @@ listed AS (
     FROM documents),
 records AS (SELECT feed, payload_id, loaded_at, {elements("items")} FROM listed)"""
 
-_ENTRIES = f"""
+ENTRIES = f"""
 {_DOCUMENTS},
 features AS (
     SELECT *, {_INTEGER_ID} AS station_id, (item ->> '$.properties.name') AS station_name,
@@ -37,7 +43,7 @@ pollutants AS (
     WHERE indicator_id IN (1, 3, 6, 21, 23))"""
 
 SEEDED_DIMENSIONS = f"""
-{_ENTRIES},
+{ENTRIES},
 fresh_stations AS (SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY station_id {_NEWEST_FIRST}) = 1),
 seeded_stations AS (
     SELECT * FROM dim_station ANTI JOIN fresh_stations USING (station_id)
@@ -51,8 +57,7 @@ seeded_indicators AS (
     SELECT * FROM dim_indicator ANTI JOIN fresh_indicators USING (indicator_id)
     UNION ALL
     SELECT indicator_id, item ->> 'name', item ->> 'formula', unit,
-           MAP {{1: 'sulphur_dioxide', 3: 'nitrogen_dioxide', 6: 'ozone', 21: 'pm10', 23: 'pm2_5'}}[indicator_id],
-           item ->> 'description', {_SEEDED_AT}
+           {FORECAST_CODE}, item ->> 'description', {_SEEDED_AT}
     FROM fresh_indicators)"""
 
 SEED_STATION_DIMENSION = f"WITH {SEEDED_DIMENSIONS} SELECT * FROM seeded_stations"
@@ -60,8 +65,9 @@ SEED_STATION_DIMENSION = f"WITH {SEEDED_DIMENSIONS} SELECT * FROM seeded_station
 SEED_INDICATOR_DIMENSION = f"WITH {SEEDED_DIMENSIONS} SELECT * FROM seeded_indicators"
 
 EXPORT_STATION_CATALOG = f"""
-WITH {_ENTRIES}
-SELECT payload_id, position, station_id, coordinates, nullif(station_type, '') AS station_type,
+WITH {ENTRIES}
+SELECT payload_id, position, {_EXPORTED_ID} AS station_id, coordinates,
+       nullif(station_type, '') AS station_type,
        nullif(station_name, '') AS station_name, nullif(item ->> '$.properties.description', '') AS description,
        nullif(item ->> '$.properties.image', '') AS image, nullif(station_code, '') AS station_code,
        nullif(indicators, '') AS indicators
@@ -69,7 +75,7 @@ FROM features"""
 
 EXPORT_INDICATOR_CATALOG = f"""
 WITH {_RECORDS}
-SELECT payload_id, position, {_INTEGER_ID} AS indicator_id, nullif(item ->> 'name', '') AS indicator_name,
+SELECT payload_id, position, {_EXPORTED_ID} AS indicator_id, nullif(item ->> 'name', '') AS indicator_name,
        nullif(item ->> 'formula', '') AS formula, nullif(item ->> 'unit', '') AS unit,
        nullif(item ->> 'description', '') AS description,
        CASE WHEN json_type(item, '$.levels') = 'ARRAY'
@@ -93,7 +99,7 @@ SELECT feed, field_name, (SELECT count(*) FROM objects o WHERE o.feed = l.feed)
 FROM leaves l GROUP BY feed, field_name"""
 
 INDICATOR_UNIT_CHECK = f"""
-WITH {_ENTRIES}
+WITH {ENTRIES}
 SELECT payload_id, position, indicator_id, unit,
        translate(trim(unit, ' '), chr(181) || chr(956) || '³ABCDEFGHIJKLMNOPQRSTUVWXYZ',
                  'uu3abcdefghijklmnopqrstuvwxyz') AS normal_unit,
@@ -101,7 +107,7 @@ SELECT payload_id, position, indicator_id, unit,
 FROM pollutants"""
 
 STATION_CATALOG_CHANGES = f"""
-WITH {_ENTRIES},
+WITH {ENTRIES},
 snapshots AS (
     SELECT *, (station_name, station_code, station_type, lat, lon) AS state FROM usable
     QUALIFY row_number() OVER (PARTITION BY station_id, loaded_at {_NEWEST_FIRST}) = 1),
@@ -112,7 +118,7 @@ SELECT station_id, (row_number() OVER history)::INT AS version, station_name, st
 FROM changes WINDOW history AS (PARTITION BY station_id ORDER BY loaded_at)"""
 
 STATION_INDICATOR_PAIRS = f"""
-WITH {_ENTRIES},
+WITH {ENTRIES},
 newest AS (
     SELECT * FROM features WHERE station_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY station_id {_NEWEST_FIRST}) = 1),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airskill.operators.series import comparison
 from airskill.session import scratch_folder
-from airskill.sources.parquet import read_layer
+from airskill.sources.layers import read_layer
 from airskill.sources.warehouse import Warehouse
 
 # Default times and periods, which keep results repeatable. Every query that uses one takes another.

@@ -1,15 +1,19 @@
 """Asking the feeds, and reading what they answered."""
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airskill.domain import POLLUTANTS
 from airskill.jobs.load import FORECASTS, MEASUREMENTS, load_and_go_on
+from airskill.jobs.providers import Recordings, WebServices
 from airskill.plans.common import DIMENSIONS, REFRESH_TIME, REQUEST_TIME, new_warehouse, read_stations
 from airskill.sources import harvest, requests
-from airskill.sources.parquet import read_layer, read_payloads, read_tables
-from airskill.sources.responses import payload_verdicts
+from airskill.sources.layers import read_layer, read_payloads, read_tables
+from airskill.sources.responses import delivery_outcome, payload_verdicts
 from airskill.sources.transports import RecordedTransport
 
 
@@ -37,6 +41,32 @@ def fetch_recorded_payloads(
     return answers.select("station_id", "indicator_id", "payload_id", "http_status", "outcome", "body")
 
 
+def fetch_live_feeds(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Fetch both catalogues and all stations' measurements and forecasts, and list the recorded responses.
+
+    The addresses come from the ``spark.airskill.url.*`` settings. Where none is set, nothing is sent: the
+    folder's recordings answer instead, and ``is_live`` is false.
+    """
+    live = WebServices.from_settings(spark)
+    services = live or WebServices.replaying(Recordings.from_folder(spark, data_dir))
+    as_of = as_of or (datetime.now(UTC) if live else REFRESH_TIME)
+    warehouse = new_warehouse(spark, data_dir, *DIMENSIONS)
+    catalogs = [
+        pages.select("payload_id", F.lit(200).alias("http_status"), F.col("payload").alias("body"))
+        for pages in services.catalogs(warehouse, as_of)
+    ]
+    recorded = [*catalogs, *services.responses(warehouse, as_of, None, POLLUTANTS)]
+    names = ("stations", "indicators", "measurements", "forecasts")
+    feeds = [rows.withColumn("feed", F.lit(name)) for name, rows in zip(names, recorded)]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds).select(
+        "feed", "payload_id", "station_id", "indicator_id",
+        F.lit(live is not None).alias("is_live"),
+        "http_status",
+        delivery_outcome().alias("outcome"),
+        "error_text", "body",
+    )
+
+
 def payload_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every recorded response: would it fail its load, and why?"""
     tables = ("measurement_payloads", "forecast_payloads")

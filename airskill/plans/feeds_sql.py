@@ -2,6 +2,8 @@
 
 from airskill.plans.common_sql import elements
 
+FORECAST_RAW = "json_object('time', time_text, 'value', value, 'code', indicator_code)::TEXT"
+
 _CODES = "['sulphur_dioxide', 'nitrogen_dioxide', 'ozone', 'pm10', 'pm2_5']"
 
 _NUMBER = r"""
@@ -78,8 +80,7 @@ loaded_measurements AS (
     QUALIFY row_number() OVER (PARTITION BY run_id, station_id, indicator_id, measured_at
                                ORDER BY payload_id, position) = 1),
 loaded_forecasts AS (
-    SELECT run_id, station_id, indicator_code, forecast_at, value,
-           json_object('time', time_text, 'value', value, 'code', indicator_code)::TEXT AS raw
+    SELECT run_id, station_id, indicator_code, forecast_at, value, {FORECAST_RAW} AS raw
     FROM forecast_items
     WHERE run_id IN (SELECT run_id FROM outcomes WHERE source = 'forecast' AND status = 'success')
     QUALIFY row_number() OVER (PARTITION BY run_id, station_id, indicator_code, forecast_at

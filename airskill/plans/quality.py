@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airskill.jobs.checks import record_quality_results
 from airskill.operators import loads, quality
 from airskill.plans.common import CHECK_TIME, DIMENSIONS, STAGING, new_warehouse
-from airskill.sources.parquet import read_layer, read_tables
+from airskill.schemas import PRIMARY_KEYS
+from airskill.sources.layers import read_layer, read_tables
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME) -> DataFrame:
@@ -35,3 +36,8 @@ def quality_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_staged_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which staged runs break a foreign key or would collide in the fact table."""
     return loads.check_staged_constraints(*read_tables(spark, data_dir, *STAGING, "load_runs", *DIMENSIONS))
+
+
+def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored tables keep the keys, required columns and value lists that their schemas declare."""
+    return quality.check_table_constraints({table: read_layer(spark, data_dir, table) for table in PRIMARY_KEYS})

@@ -74,3 +74,37 @@ SELECT source, run_id, rule, if(bool_and(holds), 'passed', 'failed') AS status,
        count(*) FILTER (NOT holds) AS rows_failing
 FROM judged UNPIVOT (holds FOR rule IN (run_known, station_known, indicator_known, hour_unique))
 GROUP BY ALL"""
+
+_KNOWN_RUN = "run_id IN (SELECT run_id FROM load_runs)"
+
+# Per table: its key, its other required columns, and the condition of each further rule.
+_CONSTRAINTS = {
+    "load_runs": ("run_id", "source, started_at, status", {"status_allowed": "status IN ('running', 'success', 'failed')"}),
+    "stg_measurements": ("run_id, station_id, indicator_id, measured_at", "loaded_at", {"run_id_known": _KNOWN_RUN}),
+    "stg_forecasts": ("run_id, station_id, indicator_code, forecast_at", "loaded_at", {"run_id_known": _KNOWN_RUN}),
+    "hourly_facts": (
+        FACT_KEY,
+        "",
+        {
+            "observation_type_allowed": "observation_type IN ('measured', 'forecast')",
+            "station_id_known": "station_id IN (SELECT station_id FROM dim_station)",
+            "indicator_id_known": "indicator_id IN (SELECT indicator_id FROM dim_indicator)",
+        },
+    ),
+    "dim_station": ("station_id", "station_name, lat, lon, is_active, updated_at", {}),
+    "dim_indicator": ("indicator_id", "indicator_name, updated_at", {}),
+    "test_results": ("test_id", "run_at, test_name, status", {"status_allowed": "status IN ('passed', 'failed')"}),
+}
+
+CHECK_TABLE_CONSTRAINTS = "\nUNION ALL".join(
+    f"""
+SELECT '{table}' AS table_name, '{rule}' AS rule, if(bool_or(NOT holds), 'failed', 'passed') AS status,
+       count(*) AS rows_checked, count(*) FILTER (NOT holds) AS rows_failing
+FROM (SELECT {condition} AS holds FROM {table})"""
+    for table, (key, required, further_rules) in _CONSTRAINTS.items()
+    for rule, condition in {
+        "required_filled": " AND ".join(f"{c} IS NOT NULL" for c in f"{key}, {required}".split(", ") if c),
+        "key_unique": f"count(*) OVER (PARTITION BY {key}) = 1",
+        **further_rules,
+    }.items()
+)

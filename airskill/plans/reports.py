@@ -10,7 +10,7 @@ from airskill.operators.relational import select_members
 from airskill.operators.series import comparison, filter_local_dates, select_series
 from airskill.operators.verification import forecast_metrics
 from airskill.plans.common import DIMENSIONS, REPORT_END, REPORT_START, read_facts, read_pairs, read_stations
-from airskill.sources.parquet import read_tables
+from airskill.sources.layers import read_tables
 
 
 def dimension_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airskill.operators import loads, profiling
 from airskill.plans.common import STAGING
-from airskill.sources.parquet import read_layer, read_tables
+from airskill.sources.layers import read_layer, read_tables
 
 
 def load_run_health(spark: SparkSession, data_dir: str) -> DataFrame:

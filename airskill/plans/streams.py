@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airskill.plans.common import DIMENSIONS, STAGING, STREAM_TIME, new_warehouse
-from airskill.sources.parquet import read_layer
+from airskill.sources.layers import read_layer
 from airskill.sources.warehouse import Warehouse
 from airskill.streaming.base import Landing, StreamJob, backfill
 from airskill.streaming.comparison import LiveComparison

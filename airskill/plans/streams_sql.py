@@ -1,7 +1,7 @@
 """The final results of :mod:`airskill.plans.streams` in DuckDB SQL."""
 
 from airskill.plans.common_sql import CLAMPED_VALUE, LEVELS, SUCCESSFUL_ROWS, observations, winners
-from airskill.plans.feeds_sql import VERDICTS
+from airskill.plans.steps_sql import PARSE_MEASUREMENTS
 from airskill.plans.warehouse_sql import REPLAY_STAGED_RUNS
 
 STREAM_INCREMENTAL_REFRESH = REPLAY_STAGED_RUNS
@@ -16,10 +16,7 @@ SELECT station_id, indicator_id, ts_hour, m.value AS measured_value, f.value AS
 FROM winners m JOIN winners f USING (station_id, indicator_id, ts_hour)
 WHERE m.observation_type = 'measured' AND f.observation_type = 'forecast'"""
 
-STREAM_PAYLOAD_INGEST = f"""
-WITH {VERDICTS}
-SELECT payload_id, position, run_id, station_id, indicator_id, measured_at, value FROM measurement_items
-WHERE payload_id IN (SELECT payload_id FROM verdicts WHERE source = 'monitoring' AND verdict = 'ok')"""
+STREAM_PAYLOAD_INGEST = f"SELECT * EXCLUDE (raw) FROM ({PARSE_MEASUREMENTS})"
 
 STREAM_RUNNING_METRICS = f"""
 WITH {SUCCESSFUL_ROWS}, {observations("good_measurements", "good_forecasts")}, {winners("observations")}

@@ -11,7 +11,7 @@ from airskill.jobs.providers import Recordings
 from airskill.operators import dimensions
 from airskill.plans.common import DIMENSIONS, REFRESH_TIME, STAGING, new_warehouse, read_facts
 from airskill.schemas import FACT_COLUMNS
-from airskill.sources.parquet import read_tables
+from airskill.sources.layers import read_tables
 from airskill.sources.warehouse import Warehouse
 
 _LOADED = (*DIMENSIONS, *STAGING, "load_runs", "hourly_facts")

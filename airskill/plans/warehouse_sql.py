@@ -8,7 +8,7 @@ from airskill.plans.feeds_sql import LOADS
 _UPSERTED = f"SELECT * FROM winners UNION ALL SELECT * FROM hourly_facts ANTI JOIN winners USING ({FACT_KEY})"
 
 
-def _latest_batch(staged: str, runs: str, source: str) -> str:
+def latest_batch(staged: str, runs: str, source: str) -> str:
     latest = f"SELECT max(run_id) FROM {runs} WHERE source = '{source}' AND status = 'success'"
     return f"(SELECT * FROM {staged} WHERE run_id = ({latest}))"
 
@@ -27,17 +27,17 @@ def _accepted(stations: str, indicators: str) -> str:
                 OVER (PARTITION BY observation_type, source_run_id))"""
 
 
-_STORED_BATCHES = observations(
-    _latest_batch("stg_measurements", "load_runs", "monitoring"),
-    _latest_batch("stg_forecasts", "load_runs", "forecast"),
+STORED_BATCHES = observations(
+    latest_batch("stg_measurements", "load_runs", "monitoring"),
+    latest_batch("stg_forecasts", "load_runs", "forecast"),
 )
 _RELOADED_BATCHES = observations(
-    _latest_batch(_restaged("measurements", "monitoring"), "ledger", "monitoring"),
-    _latest_batch(_restaged("forecasts", "forecast"), "ledger", "forecast"),
+    latest_batch(_restaged("measurements", "monitoring"), "ledger", "monitoring"),
+    latest_batch(_restaged("forecasts", "forecast"), "ledger", "forecast"),
     "seeded_indicators",
 )
 
-MERGE_FACTS = f"WITH {_STORED_BATCHES}, {winners(_accepted('dim_station', 'dim_indicator'))} {_UPSERTED}"
+MERGE_FACTS = f"WITH {STORED_BATCHES}, {winners(_accepted('dim_station', 'dim_indicator'))} {_UPSERTED}"
 
 HOURLY_REFRESH = f"""
 WITH {SEEDED_DIMENSIONS}, {LOADS}, {_RELOADED_BATCHES},

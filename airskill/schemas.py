@@ -1,4 +1,6 @@
-"""Declared schemas and keys of the tables. Timestamps are UTC instants."""
+"""Declared schemas and constraints of the tables. Timestamps are UTC instants."""
+
+from airskill.domain import FAILED, FORECAST, MEASURED, PASSED, RUNNING, SUCCESS
 
 SERIES_KEY = ["station_id", "indicator_id"]
 PAIR_KEY = [*SERIES_KEY, "ts_hour"]
@@ -52,6 +54,35 @@ TABLES = {
     ),
 }
 
+PRIMARY_KEYS = {
+    "load_runs": ["run_id"],
+    "stg_measurements": ["run_id", *READING_KEY],
+    "stg_forecasts": ["run_id", *FORECAST_KEY],
+    "hourly_facts": FACT_KEY,
+    "dim_station": ["station_id"],
+    "dim_indicator": ["indicator_id"],
+    "test_results": ["test_id"],
+}
+REQUIRED_COLUMNS = {
+    "load_runs": ["source", "started_at", "status"],
+    "stg_measurements": ["loaded_at"],
+    "stg_forecasts": ["loaded_at"],
+    "hourly_facts": [],
+    "dim_station": ["station_name", "lat", "lon", "is_active", "updated_at"],
+    "dim_indicator": ["indicator_name", "updated_at"],
+    "test_results": ["run_at", "test_name", "status"],
+}
+ALLOWED_VALUES = {
+    "load_runs": {"status": (RUNNING, SUCCESS, FAILED)},
+    "hourly_facts": {"observation_type": (MEASURED, FORECAST)},
+    "test_results": {"status": (PASSED, FAILED)},
+}
+FOREIGN_KEYS = {
+    "stg_measurements": {"run_id": "load_runs"},
+    "stg_forecasts": {"run_id": "load_runs"},
+    "hourly_facts": {"station_id": "dim_station", "indicator_id": "dim_indicator"},
+}
+
 # Stored facts remember the exact time of the reading behind them, so that the readings of one hour can
 # arrive in any order. The stored ledger counts the responses of each run that was loaded in its own
 # warehouse. Both columns are null in rows that were taken over from elsewhere.

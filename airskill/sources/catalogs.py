@@ -68,7 +68,8 @@ def parse_stations(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _indicator_items(payloads: DataFrame, indicator_ids: Collection[int]) -> DataFrame:
+def indicator_items(payloads: DataFrame, indicator_ids: Collection[int] | None = None) -> DataFrame:
+    """One row per item, or per item of the selected ids, of every catalogue that is a JSON array."""
     items = _entries(payloads, parse_document(F.col("payload"), INDICATOR_DOCUMENT)).select(
         *_PROVENANCE,
         json_integer(_field("id")).alias("indicator_id"),
@@ -84,7 +85,7 @@ def parse_indicators(
     """The catalogue items of the selected indicators with their ``forecast_code``, which each must have."""
     if unmapped := sorted(set(indicator_ids) - set(codes)):
         raise ValueError(f"no forecast code is known for the indicators {unmapped}")
-    items = _indicator_items(payloads, indicator_ids)
+    items = indicator_items(payloads, indicator_ids)
     return items.withColumn("forecast_code", decode_labels(F.col("indicator_id"), codes))
 
 
@@ -93,7 +94,7 @@ def indicator_unit_check(
 ) -> DataFrame:
     """Whether every catalogue version gives each pollutant the unit that the index assumes, however spelt."""
     unit = normal_unit(F.col("unit"))
-    return _indicator_items(distinct_payloads(payloads), indicator_ids).select(
+    return indicator_items(distinct_payloads(payloads), indicator_ids).select(
         "payload_id", "position", "indicator_id", "unit",
         unit.alias("normal_unit"),
         F.when(unit == expected, PASSED).otherwise(FAILED).alias("status"),

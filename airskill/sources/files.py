@@ -4,10 +4,22 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, file: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, path = _resolve(spark, file)
+    return file_system.exists(path)
+
+
+def qualified(spark: SparkSession, file: str) -> str:
+    """A path in a form that means the same from any working directory."""
+    file_system, path = _resolve(spark, file)
+    return file_system.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)

@@ -1,28 +1,28 @@
-"""Reading plain Parquet tables with their declared schemas."""
+"""Reading the tables of a folder with their declared schemas.
+
+The folder is either a warehouse or holds one ``<table>.parquet`` per table.
+"""
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airskill.schemas import TABLES
-
-
-def table_path(data_dir: str, table: str) -> str:
-    """Where a folder of tables keeps ``table``, as a file or a folder of files."""
-    return f"{data_dir}/{table}.parquet"
+from airskill.sources.warehouse import Warehouse, is_warehouse, table_path
 
 
 def read_layer(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Scan one table of a folder, or only some of its columns."""
+    """Scan one table, or only some of its columns."""
+    if is_warehouse(spark, data_dir):
+        stored = Warehouse(spark, data_dir).tables[table].read()
+        return stored.select(*(columns or StructType.fromDDL(TABLES[table]).names))
     rows = spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
-    return rows if columns is None else rows.select(*columns)
+    return rows.select(*columns) if columns else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Scan several tables of a folder."""
+    """Scan several tables."""
     return [read_layer(spark, data_dir, table) for table in tables]
 
 
@@ -35,9 +35,3 @@ def read_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     payloads = read_layer(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism
     return payloads.repartition(cores, "payload_id") if len(payloads.inputFiles()) < cores else payloads
-
-
-def literal_table(spark: SparkSession, schema: str, rows: Sequence[dict] = ()) -> DataFrame:
-    """A few given rows, or none, as a table that is part of the plan and needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)

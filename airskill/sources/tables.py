@@ -4,9 +4,10 @@ Each write is an ordinary Spark write into a new folder ``write=<n>``, and an em
 afterwards makes it count. A job that dies midway therefore leaves the table as it was, and a table can be
 rewritten from its own rows without an intermediate copy. There must be one writer per table at a time.
 
-A table may start from existing Parquet data, which is then read in place and never changed.
+A table may start from plain Parquet data or another table, which is then read in place and never changed.
 """
 
+import copy
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from airskill.functions.times import instant, utc_date
 from airskill.sources import files
-from airskill.sources.parquet import literal_table
+from airskill.session import literal_table
 
 
 @dataclass(frozen=True)
@@ -67,14 +68,24 @@ class StoredTable:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields))
 
     def create(self, origin: str | None = None) -> None:
-        """Create the table, empty or starting from the Parquet data at ``origin``. An existing one is kept."""
-        files.make_folder(self.spark, self.path)
+        """Create the table, empty or starting from the data at ``origin``. An existing one is kept."""
+        files.make_folder(self.spark, f"{self.path}/_published")
         if origin is not None and self._origin() is None and not self._published():
             files.create_file(self.spark, f"{self.path}/_origin", origin)
 
+    def superseded(self) -> list[str]:
+        """Folders that newer writes have replaced, for a retention policy to clear once no reader is left."""
+        return []
+
     def _origin(self) -> DataFrame | None:
         origin = files.read_file(self.spark, f"{self.path}/_origin")
-        return None if origin is None else self.spark.read.schema(self.schema).parquet(origin).select(self._fields.names)
+        if origin is None:
+            return None
+        if files.exists(self.spark, f"{origin}/_published"):
+            table = copy.copy(self)
+            table.path = origin
+            return table.read()
+        return self.spark.read.schema(self.schema).parquet(origin).selectExpr(*self._fields.names)
 
     def _published(self) -> dict[int, str]:
         """The number and the tag of each finished write, oldest first."""
@@ -104,7 +115,7 @@ class StoredTable:
         if not folders:
             return literal_table(self.spark, self.schema) if original is None else original
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        written = reader.parquet(*folders).select(self._fields.names)
+        written = reader.parquet(*folders).selectExpr(*self._fields.names)
         return written if original is None else original.unionByName(written)
 
 
@@ -119,7 +130,6 @@ class SnapshotTable(StoredTable):
         self._write(rows)
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader will use, for a retention policy to clear."""
         newest = max(self._published(), default=0)
         return [self._folder(number) for number in sorted(self._begun()) if number < newest]
 
@@ -192,7 +202,6 @@ class PartitionedTable(StoredTable):
         return touched
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader will use, for a retention policy to clear."""
         folders = self._partition_folders()
         current = dict(folders)
         return [folder for value, folder in folders if folder != current[value]]

@@ -14,10 +14,20 @@ from airskill.schemas import (
     TABLES,
     TIME_DIMENSION,
 )
-from airskill.sources.parquet import table_path
+from airskill.sources import files
 from airskill.sources.tables import ByDay, ByRun, LogTable, PartitionedTable, SnapshotTable, StoredTable
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is the root of a warehouse rather than a folder of plain Parquet tables."""
+    return files.exists(spark, f"{folder}/mart")
+
+
+def table_path(data_dir: str, table: str) -> str:
+    """Where a folder of plain Parquet tables keeps ``table``, as a file or a folder of files."""
+    return f"{data_dir}/{table}.parquet"
+
+
 class Warehouse:
     """The tables under one root folder. A table that was never written reads as empty."""
 
@@ -58,7 +68,9 @@ class Warehouse:
             table.create()
 
     def take_over(self, data_dir: str, names: Collection[str]) -> "Warehouse":
-        """Start the named tables from the Parquet tables in ``data_dir``, without copying or changing those."""
+        """Start the named tables from those in ``data_dir``, without copying or changing them."""
+        other = Warehouse(self.spark, data_dir) if is_warehouse(self.spark, data_dir) else None
         for name in names:
-            self.tables[name].create(origin=table_path(data_dir, name))
+            origin = other.tables[name].path if other else table_path(data_dir, name)
+            self.tables[name].create(files.qualified(self.spark, origin))
         return self

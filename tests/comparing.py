@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airskill.schemas import TABLES
-from airskill.sources.parquet import table_path
+from airskill.sources.warehouse import table_path
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",

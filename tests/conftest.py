@@ -3,6 +3,10 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from airskill.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables, write_tables
+from tests.building import indicators, station, table
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
@@ -28,3 +33,27 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the sample tables in ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(spark, str(tmp_path_factory.mktemp("awkward")), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(spark, str(tmp_path_factory.mktemp("empty")), {})
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """A warehouse that knows stations 1 and 2 and the five pollutants."""
+    created = Warehouse(spark, f"{tmp_path}/warehouse")
+    created.dim_station.replace(table(spark, "dim_station", [station(1), station(2)]).coalesce(1))
+    created.dim_indicator.replace(table(spark, "dim_indicator", indicators()).coalesce(1))
+    return created

@@ -16,6 +16,7 @@ STATED = [
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_the_sample_tables(spark, data_root, query, sql):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
+def test_query_matches_its_sql(spark, request, tables, query, sql):
+    data_dir = request.getfixturevalue(tables)
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
