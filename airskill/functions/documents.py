@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airskill.functions.text import decode_labels
+
+_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean"}
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -24,9 +27,8 @@ def parse_document(text: Column, schema: str) -> Column:
 
 def json_kind(value: Column) -> Column:
     """The kind of a variant: object, array, string, boolean or number; null for null."""
-    type_name = F.schema_of_variant(value)
-    family = F.lower(F.substring_index(type_name, "<", 1))
-    return F.when(family.isin("object", "array", "string", "boolean"), family).when(family != "void", "number")
+    family = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.when(family != "VOID", F.coalesce(decode_labels(family, _KINDS), F.lit("number")))
 
 
 def json_field(value: Column, path: str) -> Column:
@@ -46,7 +48,8 @@ def json_integer(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """A variant that is a number, as a double; null for anything else."""
-    return F.when(json_kind(value) == "number", F.try_variant_get(value, "$", "double"))
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, F.try_variant_get(value, "$", "double"))
 
 
 def json_elements(value: Column) -> Column:

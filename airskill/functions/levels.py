@@ -1,24 +1,22 @@
 """Index levels of concentrations."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airskill.domain import BREAKPOINTS, Breakpoints
 
 
-def index_level(indicator_id: Column, value: Column, breakpoints: Breakpoints = BREAKPOINTS) -> Column:
-    """1 plus the number of the indicator's breakpoints at or below ``value``.
+def index_level(value: str = "value", breakpoints: Breakpoints = BREAKPOINTS) -> Column:
+    """1 plus the number of breakpoints of the row's ``indicator_id`` at or below the column ``value``.
 
     Null for a null value or an indicator without breakpoints. A sum of comparisons, unlike
     :func:`classify_by_boundaries`, stays inside generated code.
     """
-
-    def level(limits: Sequence[float]) -> Column:
-        return sum(((value >= float(limit)).cast("int") for limit in limits), F.lit(1))
-
-    return F.coalesce(*(F.when(indicator_id == key, level(limits)) for key, limits in breakpoints.items()))
+    arms = [
+        f"WHEN {int(indicator)} THEN 1" + "".join(f" + int({value} >= {float(limit)!r}D)" for limit in limits)
+        for indicator, limits in breakpoints.items()
+    ]
+    return F.expr(f"CASE indicator_id {' '.join(arms)} END")
 
 
 def breakpoints_of(indicator_id: Column, breakpoints: Breakpoints = BREAKPOINTS) -> Column:
@@ -31,9 +29,3 @@ def breakpoints_of(indicator_id: Column, breakpoints: Breakpoints = BREAKPOINTS)
 def classify_by_boundaries(value: Column, boundaries: Column) -> Column:
     """1 plus the number of elements of the array ``boundaries`` at or below ``value``; null for null."""
     return F.when(value.isNotNull(), 1 + F.array_size(F.filter(boundaries, lambda limit: limit <= value)))
-
-
-def crossed_boundaries(start: Column, end: Column, boundaries: Column) -> Column:
-    """The ascending ``boundaries`` strictly between two values, in the order a line from ``start`` meets them."""
-    between = F.filter(boundaries, lambda limit: (limit > F.least(start, end)) & (limit < F.greatest(start, end)))
-    return F.when(start < end, between).otherwise(F.reverse(between))

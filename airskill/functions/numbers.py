@@ -34,7 +34,7 @@ def parse_id_list(text: Column, strict: bool = True) -> Column:
 
     Any other token is an error, or makes the result null if ``strict`` is off.
     """
-    listing = F.when(F.lower(F.trim(text)) != "nan", text).otherwise("")
+    listing = F.when(~text.rlike(r"(?i)^ *nan *\z"), text).otherwise("")
     tokens = F.array_remove(F.transform(F.split(listing, ","), lambda token: F.trim(token)), "")
     ids = F.transform(tokens, whole_number)
     valid = F.when(F.forall(ids, lambda member: member.isNotNull()), ids)

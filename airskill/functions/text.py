@@ -14,7 +14,7 @@ def named(column_name: str) -> Column:
 
 def decode_labels(code: Column, mapping: Mapping) -> Column:
     """The entry of ``mapping`` for ``code``, or null."""
-    return F.coalesce(*(F.when(code == key, F.lit(label)) for key, label in mapping.items()))
+    return F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))[code]
 
 
 def plain_formula(formula: Column) -> Column:

@@ -10,9 +10,8 @@ import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airskill.domain import FAILED, FORECAST_SOURCE, MONITORING_SOURCE, RUNNING, SUCCESS
@@ -20,8 +19,8 @@ from airskill.functions.documents import raw_json
 from airskill.functions.times import as_utc, instant
 from airskill.operators.relational import keep_first, select_members
 from airskill.schemas import FORECAST_KEY, READING_KEY
-from airskill.sources import responses
 from airskill.session import literal_table
+from airskill.sources import responses
 from airskill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,17 +42,23 @@ class Feed:
 
 def forecast_feed(codes: Collection[str]) -> Feed:
     """The forecast feed, for responses that were asked for ``codes``."""
-    inspect, parse = partial(responses.inspect_forecasts, codes=codes), partial(responses.parse_forecasts, codes=codes)
-    return Feed(FORECAST_SOURCE, "stg_forecasts", FORECAST_KEY, ["station_id", "start_date", "end_date"], inspect, parse)
+    return Feed(
+        source=FORECAST_SOURCE,
+        staging_table="stg_forecasts",
+        key=FORECAST_KEY,
+        request_columns=["station_id", "start_date", "end_date"],
+        inspect=lambda payloads: responses.inspect_forecasts(payloads, codes),
+        parse=lambda good: responses.parse_forecasts(responses.decode_forecasts(good, codes), codes),
+    )
 
 
 MEASUREMENTS = Feed(
-    MONITORING_SOURCE,
-    "stg_measurements",
-    READING_KEY,
-    ["station_id", "indicator_id", "date_range"],
-    responses.inspect_measurements,
-    responses.parse_measurements,
+    source=MONITORING_SOURCE,
+    staging_table="stg_measurements",
+    key=READING_KEY,
+    request_columns=["station_id", "indicator_id", "date_range"],
+    inspect=responses.inspect_measurements,
+    parse=lambda good: responses.parse_measurements(responses.decode_measurements(good)),
 )
 FORECASTS = forecast_feed(responses.ALL_CODES)
 
@@ -111,10 +116,11 @@ class Load:
         """Store the rows of the good runs, the first of each key winning, and leave the bad ones without any."""
         rows = None
         if good := [run.run_id for run in runs if run.error is None]:
-            entries = self.feed.parse(self.feed.inspect(select_members(self.payloads, "run_id", good)))
+            entries = self.feed.parse(select_members(self.payloads, "run_id", good))
             firsts = keep_first(entries, ["run_id", *self.feed.key], ["payload_id", "position"])
             rows = firsts.withColumn("loaded_at", instant(self.started_at))
-        self.warehouse.tables[self.feed.staging_table].replace(rows, [run.run_id for run in runs])
+        staging = self.warehouse.tables[self.feed.staging_table]
+        staging.replace(rows, [run.run_id for run in runs], rebalance=False)
 
     def close(self, runs: Sequence[Run], breakdown: str | None = None) -> None:
         """Enter each run's outcome in the ledger. A ``breakdown`` of the job fails the good runs too."""

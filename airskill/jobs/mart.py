@@ -1,13 +1,15 @@
 """Storing the star schema, and publishing it under stable names for SQL users."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airskill.operators.facts import upsert_facts
 from airskill.operators.index import index_match, overall_index, pollutant_index
+from airskill.operators.relational import overwrite_rows
 from airskill.operators.series import comparison
 from airskill.operators.verification import forecast_metrics, hourly_error
-from airskill.schemas import FACT_COLUMNS
+from airskill.schemas import FACT_COLUMNS, FACT_KEY
 from airskill.sources.warehouse import Warehouse
 
 
@@ -31,8 +33,8 @@ def store_mart(warehouse: Warehouse, facts: DataFrame, dim_station: DataFrame, d
     """Write both dimensions, and the facts partitioned by day and sorted by series."""
     warehouse.dim_station.replace(dim_station)
     warehouse.dim_indicator.replace(dim_indicator)
-    imported = facts.select(*FACT_COLUMNS, F.lit(None).cast("timestamp").alias("observed_at"))
-    warehouse.hourly_facts.merge(imported, upsert_facts)
+    imported = facts.select(*FACT_COLUMNS, F.lit(None).alias("observed_at"))
+    warehouse.hourly_facts.merge(imported, partial(overwrite_rows, keys=FACT_KEY))
 
 
 def publish_mart(warehouse: Warehouse) -> list[str]:

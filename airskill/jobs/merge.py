@@ -1,13 +1,15 @@
 """Merging staged runs into the stored fact table. Only the days that a batch touches are rewritten."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airskill.domain import FAILED, FORECAST_SOURCE, MONITORING_SOURCE
+from airskill.domain import FORECAST_SOURCE, MONITORING_SOURCE
+from airskill.functions.times import utc_date
 from airskill.operators import facts
 from airskill.operators.constraints import ForeignKey, NotNull, UniqueKey, check_constraints
 from airskill.operators.relational import overwrite_rows
@@ -49,14 +51,20 @@ def merge_batches(
     ]
     if strict:
         rules.append(UniqueKey("hour_unique", FACT_KEY))
-    batch_key = ["observation_type", "source_run_id"]
-    broken = check_constraints(observations, rules, by=batch_key).where(F.col("status") == FAILED)
-    rejections = [Rejection(*row) for row in sorted(broken.select(*batch_key, "rule", "rows_failing").collect())]
+    # Checking day by day also tells which days the batches touch.
+    dated = observations.withColumn("day", utc_date("ts_hour"))
+    results = check_constraints(dated, rules, by=["observation_type", "source_run_id", "day"]).collect()
+    failing = Counter()
+    for result in results:
+        failing[result.observation_type, result.source_run_id, result.rule] += result.rows_failing
+    rejections = [Rejection(*key, n_rows) for key, n_rows in sorted(failing.items()) if n_rows]
     for rejection in rejections:
         log.warning("batch rejected: %s", rejection)
 
-    accepted = observations.where(~F.col("observation_type").isin([r.observation_type for r in rejections]))
-    warehouse.hourly_facts.merge(accepted, lambda stored, batch: facts.upsert_facts(stored, facts.one_per_hour(batch)))
+    rejected = [rejection.observation_type for rejection in rejections]
+    days = {result.day for result in results if result.observation_type not in rejected}
+    accepted = observations.where(~F.col("observation_type").isin(rejected))
+    warehouse.hourly_facts.merge(accepted, facts.upsert_facts, days)
     return rejections
 
 
@@ -87,10 +95,14 @@ def fold_observations(warehouse: Warehouse, observations: DataFrame) -> None:
 
     Observations of unknown stations or indicators are set aside singly, in the quarantine table.
     """
-    judged = facts.with_unknown_members(observations, warehouse.dim_station.read(), warehouse.dim_indicator.read())
+    dimensions = warehouse.dim_station.read(), warehouse.dim_indicator.read()
+    judged = facts.with_unknown_members(observations, *dimensions, spread_by="observed_at")
     known = F.col("reason").isNull()
-    warehouse.quarantined_facts.merge(judged.where(~known), partial(overwrite_rows, keys=_OBSERVATION_KEY))
-    warehouse.hourly_facts.merge(judged.where(known).drop("reason"), facts.upsert_newer_facts)
+    day, run = F.when(known, utc_date("ts_hour")), F.when(~known, F.col("source_run_id"))
+    targets = judged.select(day.alias("day"), run.alias("run")).distinct().collect()
+    days, runs = {target.day for target in targets} - {None}, {target.run for target in targets} - {None}
+    warehouse.quarantined_facts.merge(judged.where(~known), partial(overwrite_rows, keys=_OBSERVATION_KEY), runs)
+    warehouse.hourly_facts.merge(judged.where(known).drop("reason"), facts.upsert_newer_facts, days)
 
 
 def replay_successful_runs(warehouse: Warehouse) -> None:

@@ -12,8 +12,8 @@ from airskill.domain import LOOK_BACK_DAYS
 from airskill.functions.times import as_utc, instant
 from airskill.jobs.load import FORECASTS, MEASUREMENTS
 from airskill.operators.sequences import number_rows
-from airskill.sources import transports
 from airskill.session import literal_table
+from airskill.sources import transports
 from airskill.sources.layers import read_payloads
 from airskill.sources.requests import REQUEST_TYPE, Transport, fetch_payloads, forecast_requests, measurement_requests
 from airskill.sources.tables import LogTable, PartitionedTable
@@ -106,8 +106,13 @@ class WebServices:
         """Stand-ins for use without a network, which give each request its newest recorded answer."""
 
         def catalog(pages: DataFrame) -> Transport:
-            answers = pages.withColumnsRenamed({"loaded_at": "fetched_at", "payload": "body"}).withColumns(
-                {"request_type": F.lit(REQUEST_TYPE), "http_status": F.lit(200), "error_text": F.lit(None).cast("string")}
+            answers = pages.select(
+                F.lit(REQUEST_TYPE).alias("request_type"),
+                "payload_id",
+                F.col("loaded_at").alias("fetched_at"),
+                F.lit(200).alias("http_status"),
+                F.lit(None).cast("string").alias("error_text"),
+                F.col("payload").alias("body"),
             )
             return transports.RecordedTransport(answers, ["request_type"])
 
@@ -131,13 +136,11 @@ class WebServices:
         stations, indicators = warehouse.dim_station.read(), warehouse.dim_indicator.read()
         selection = as_of, station_codes, indicator_ids, self.days
         run_id = _next_run_id(warehouse)
+        for_measurements = measurement_requests(stations, *selection)
+        for_forecasts = forecast_requests(stations, indicators, *selection)
         return (
-            self._record_run(
-                warehouse.measurement_payloads, run_id, measurement_requests(stations, *selection), self.measurements
-            ),
-            self._record_run(
-                warehouse.forecast_payloads, run_id + 1, forecast_requests(stations, indicators, *selection), self.forecasts
-            ),
+            self._record_run(warehouse.measurement_payloads, run_id, for_measurements, self.measurements),
+            self._record_run(warehouse.forecast_payloads, run_id + 1, for_forecasts, self.forecasts),
         )
 
     def _record_catalog(self, archive: LogTable, transport: Transport, as_of: datetime) -> DataFrame:
@@ -150,7 +153,9 @@ class WebServices:
         archive.append(page, tag=f"{as_utc(as_of):%Y%m%dT%H%M%S%f}")
         return archive.read().where(F.col("loaded_at") == instant(as_of))
 
-    def _record_run(self, archive: PartitionedTable, run_id: int, requests: DataFrame, transport: Transport) -> DataFrame:
+    def _record_run(
+        self, archive: PartitionedTable, run_id: int, requests: DataFrame, transport: Transport
+    ) -> DataFrame:
         numbered = number_rows(requests, requests.columns, "request_number")
         answers = fetch_payloads(numbered, transport, self.max_in_flight).withColumns(
             {

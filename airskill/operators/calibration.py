@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from airskill.functions.numbers import magnitude_band
 from airskill.functions.scores import varies
 from airskill.operators.corrections import line_error
+from airskill.operators.relational import salted_join
 from airskill.operators.series import complete_pairs
 from airskill.schemas import SERIES_KEY
 from airskill.session import materialize, ship_with_tasks
@@ -71,6 +72,10 @@ def _fit_lines(points: DataFrame) -> DataFrame:
     return points.select(*SERIES_KEY, *_POINT, "weight").groupBy(*SERIES_KEY).applyInArrow(_fit_series, _LINE)
 
 
+def _pairs_of(series: DataFrame, scored: DataFrame) -> DataFrame:
+    return salted_join(scored, series, SERIES_KEY, "ts_hour")
+
+
 def _grid_index(column: str) -> Column:
     return F.greatest(F.lit(-160), F.least(F.lit(160), magnitude_band(F.col(column), 16)))
 
@@ -84,11 +89,11 @@ def _fit_long_series(scored: DataFrame, series: DataFrame, tolerance: float) ->
     finished = []
     while not pending.isEmpty():
         cell = [*map(_grid_index, _POINT), F.transform("cuts", _side_of)]
-        centres = scored.join(pending, SERIES_KEY).groupBy(*SERIES_KEY, *cell).agg(
+        centres = _pairs_of(pending, scored).groupBy(*SERIES_KEY, *cell).agg(
             F.count("*").alias("weight"), *(F.avg(column).alias(column) for column in _POINT)
         )
         lines = materialize(_fit_lines(centres).withColumnRenamed("mae_fitted", "mae_bound").join(pending, SERIES_KEY))
-        errors = scored.join(lines, SERIES_KEY).groupBy(*SERIES_KEY).agg(F.avg(F.abs(line_error())).alias("mae_fitted"))
+        errors = _pairs_of(lines, scored).groupBy(*SERIES_KEY).agg(F.avg(F.abs(line_error())).alias("mae_fitted"))
         judged = materialize(lines.join(errors, SERIES_KEY))
 
         close_enough = F.col("mae_fitted") <= (1 + tolerance) * F.col("mae_bound") + 1e-7
@@ -113,8 +118,9 @@ def robust_calibration(
     series = materialize(sizes.where((F.col("n") >= min_pairs) & F.col("varies")).drop("varies"))
 
     fits_task = F.col("n") <= pairs_per_task
-    short = scored.join(series.where(fits_task), SERIES_KEY, "left_semi").withColumn("weight", F.lit(1))
-    lines = reduce(DataFrame.unionByName, _fit_long_series(scored, series.where(~fits_task), tolerance), _fit_lines(short))
+    short = _pairs_of(series.where(fits_task), scored).withColumn("weight", F.lit(1))
+    long_lines = _fit_long_series(scored, series.where(~fits_task), tolerance)
+    lines = reduce(DataFrame.unionByName, long_lines, _fit_lines(short))
 
     improves = F.col("mae_fitted") < F.col("mae_raw")
     return series.join(lines, SERIES_KEY).select(

@@ -1,6 +1,6 @@
 """The rules that a database would enforce on write. Parquet enforces none, so batches are checked first."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -12,14 +12,6 @@ from airskill.domain import FAILED, PASSED
 from airskill.operators.relational import with_membership
 
 
-def _counted(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy(*dict.fromkeys(columns)).agg(F.count("*").alias("n_rows"))
-
-
-def _single_rows(rows: DataFrame, by: Sequence[str], fails: Column) -> DataFrame:
-    return rows.select(*by, F.lit(1).cast("bigint").alias("n_rows"), fails.alias("fails"))
-
-
 @dataclass(frozen=True)
 class NotNull:
     """A row fails if any of ``columns`` is null."""
@@ -27,8 +19,8 @@ class NotNull:
     name: str
     columns: Sequence[str]
 
-    def judge(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        return _single_rows(rows, by, reduce(or_, map(F.isnull, self.columns)))
+    def fails(self) -> Column:
+        return reduce(or_, map(F.isnull, self.columns))
 
 
 @dataclass(frozen=True)
@@ -39,9 +31,8 @@ class AllowedValues:
     column: str
     values: Collection
 
-    def judge(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        value = F.col(self.column)
-        return _single_rows(rows, by, value.isNotNull() & ~value.isin(list(self.values)))
+    def fails(self) -> Column:
+        return F.col(self.column).isNotNull() & ~F.col(self.column).isin(list(self.values))
 
 
 @dataclass(frozen=True)
@@ -51,9 +42,6 @@ class UniqueKey:
     name: str
     columns: Sequence[str]
 
-    def judge(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        return _counted(rows, *by, *self.columns).select(*by, "n_rows", (F.col("n_rows") > 1).alias("fails"))
-
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -63,13 +51,7 @@ class ForeignKey:
     columns: Sequence[str]
     table: DataFrame
 
-    def judge(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        # Counting first leaves one row per key for the join, however many rows refer to it.
-        keys = with_membership(_counted(rows, *by, *self.columns), self.table.select(*self.columns), "known")
-        return keys.select(*by, "n_rows", (~F.col("known")).alias("fails"))
-
 
-# Every rule's ``judge`` returns the ``by`` columns and, for a set of ``n_rows`` rows, whether it ``fails``.
 Rule = NotNull | AllowedValues | UniqueKey | ForeignKey
 
 
@@ -79,16 +61,42 @@ def check_status(rows_failing: Column) -> Column:
 
 
 def check_constraints(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
-    """``status``, ``rows_checked`` and ``rows_failing`` per ``rule``, for all rows or each group ``by`` forms."""
-    checked = F.coalesce(F.sum("n_rows"), F.lit(0))
-    failing = F.coalesce(F.sum(F.when(F.col("fails"), F.col("n_rows"))), F.lit(0))
-    results = [
-        rule.judge(rows, by).groupBy(*by).agg(
-            F.lit(rule.name).alias("rule"),
-            check_status(failing).alias("status"),
-            checked.alias("rows_checked"),
-            failing.alias("rows_failing"),
-        )
-        for rule in rules
-    ]
+    """``status``, ``rows_checked`` and ``rows_failing`` per ``rule``, for all rows or per group of ``by``.
+
+    Each unique key takes a pass over the rows, and all other rules share one.
+    """
+    results = [_check_key(rows, rule, by) for rule in rules if isinstance(rule, UniqueKey)]
+    if others := [rule for rule in rules if not isinstance(rule, UniqueKey)]:
+        results.append(_check_rows(rows, others, by))
     return reduce(DataFrame.unionByName, results)
+
+
+def _check_key(rows: DataFrame, rule: UniqueKey, by: Sequence[str]) -> DataFrame:
+    copies = rows.groupBy(*dict.fromkeys([*by, *rule.columns])).count()
+    return _tally(copies, {rule.name: F.col("count") > 1}, by)
+
+
+def _check_rows(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
+    """Rows are counted before any join, which leaves one row per foreign key however hot it is."""
+    flags = {f"flag_{number}": rule for number, rule in enumerate(rules)}
+    lookups = {flag: rule for flag, rule in flags.items() if isinstance(rule, ForeignKey)}
+    keys = dict.fromkeys([*by, *(column for rule in lookups.values() for column in rule.columns)])
+    tests = [rule.fails().alias(flag) for flag, rule in flags.items() if flag not in lookups]
+    counted = rows.groupBy(*keys, *tests).count()
+    for flag, rule in lookups.items():
+        counted = with_membership(counted, rule.table.select(*rule.columns), flag)
+    failures = {rule.name: ~F.col(flag) if flag in lookups else F.col(flag) for flag, rule in flags.items()}
+    return _tally(counted, failures, by)
+
+
+def _tally(counted: DataFrame, failures: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    totals = counted.groupBy(*by).agg(
+        total(F.lit(True)).alias("rows_checked"),
+        F.map_from_arrays(F.lit(list(failures)), F.array(*map(total, failures.values()))).alias("failing"),
+    )
+    results = totals.select("*", F.explode("failing").alias("rule", "rows_failing"))
+    status = check_status(F.col("rows_failing")).alias("status")
+    return results.select(*by, "rule", status, "rows_checked", "rows_failing")

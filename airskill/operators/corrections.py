@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airskill.functions.scores import varies
 from airskill.functions.times import instant
+from airskill.operators.relational import salted_join
 from airskill.operators.sequences import BLOCK_HOURS, hour_block, rows_before
 from airskill.operators.series import complete_pairs
 from airskill.schemas import PAIR_KEY, SERIES_KEY
@@ -32,8 +33,10 @@ def linear_bias_correction(pairs: DataFrame, test_from: datetime, min_train: int
         slope.alias("slope"),
     )
     lines = fitted.where((F.col("n_train") >= min_train) & F.col("varies")).drop("varies")
-    scores = scored.where(is_test).join(lines, SERIES_KEY).groupBy(*SERIES_KEY).agg(
-        F.count("*").alias("n_test"), F.avg("abs_error").alias("mae_raw"), F.avg(F.abs(line_error())).alias("mae_corrected")
+    scores = salted_join(scored.where(is_test), lines, SERIES_KEY, "ts_hour").groupBy(*SERIES_KEY).agg(
+        F.count("*").alias("n_test"),
+        F.avg("abs_error").alias("mae_raw"),
+        F.avg(F.abs(line_error())).alias("mae_corrected"),
     )
     return lines.join(scores, SERIES_KEY, "left").select(
         *SERIES_KEY, "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"),
@@ -59,8 +62,9 @@ def adaptive_bias_correction(pairs: DataFrame, decay: float = 0.9) -> DataFrame:
     scaled = stepped.withColumn("scaled", (1 - decay) * F.col("diff") * F.pow(decay, -step))
 
     kept = F.pow(decay, F.count("*"))
-    effects = scaled.groupBy(*block_key).agg(F.struct(kept.alias("kept"), (kept * F.sum("scaled")).alias("added")).alias("effect"))
-    earlier = effects.select(*block_key, F.collect_list("effect").over(rows_before(SERIES_KEY, "block")).alias("effects"))
+    block_effect = F.struct(kept.alias("kept"), (kept * F.sum("scaled")).alias("added"))
+    effects_before = F.collect_list("effect").over(rows_before(SERIES_KEY, "block"))
+    earlier = scaled.groupBy(*block_key).agg(block_effect.alias("effect")).withColumn("effects", effects_before)
     start = F.aggregate("effects", F.lit(0.0), lambda estimate, effect: estimate * effect["kept"] + effect["added"])
 
     within = F.coalesce(F.sum("scaled").over(rows_before(block_key, "ts_hour")), F.lit(0.0))

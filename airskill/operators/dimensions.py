@@ -84,10 +84,11 @@ def station_indicator_pairs(advertised: DataFrame, pollutants: Collection[int] =
     """One row per station and indicator it advertises; ``has_all_five`` marks stations with every pollutant."""
     ids = F.col("indicator_ids")
     missing = F.array_except(F.lit(list(pollutants)).cast("array<bigint>"), ids)
+    mentions = F.filter(ids, lambda listed: listed == F.col("indicator_id"))
     return advertised.withColumn("indicator_id", F.explode(F.array_distinct(ids))).select(
         "station_id",
         "indicator_id",
-        F.array_size(F.filter(ids, lambda listed: listed == F.col("indicator_id"))).cast("bigint").alias("times_listed"),
+        F.array_size(mentions).cast("bigint").alias("times_listed"),
         (F.array_size(missing) == 0).alias("has_all_five"),
     )
 
@@ -99,7 +100,8 @@ def time_dimension(facts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
     span = facts.agg(hour_number(F.min("ts_hour")).alias("first"), hour_number(F.max("ts_hour")).alias("last"))
     blocks = span.select("last", F.explode(F.sequence("first", "last", F.lit(BLOCK_HOURS))).alias("start"))
-    hours = blocks.select(F.explode(F.sequence("start", F.least(F.col("start") + BLOCK_HOURS - 1, "last"))).alias("hour"))
+    block_end = F.least(F.col("start") + BLOCK_HOURS - 1, "last")
+    hours = blocks.select(F.explode(F.sequence("start", block_end)).alias("hour"))
     return hours.select(hour_start(F.col("hour")).alias("ts_hour")).join(counts, "ts_hour", "left").select(
         "ts_hour",
         local_date("ts_hour", zone).alias("local_date"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airskill.domain import FORECAST, FORECAST_SOURCE, MEASURED, MONITORING_SOURCE, NOISE_TOLERANCE, SUCCESS
 from airskill.functions.numbers import clamp_noise
 from airskill.functions.times import hour_bucket, instant
-from airskill.operators.relational import keep_first, keep_last, overwrite_rows, select_members, with_membership
+from airskill.operators.relational import keep_first, keep_last, select_members, with_membership
 from airskill.schemas import FACT_KEY
 
 OnCollision = Literal["error", "latest"]
@@ -109,18 +109,26 @@ def forecast_facts(
     return one_per_hour(forecast_observations(batch, dim_indicator), on_collision)
 
 
-def with_unknown_members(rows: DataFrame, dim_station: DataFrame, dim_indicator: DataFrame) -> DataFrame:
+def with_unknown_members(
+    rows: DataFrame, dim_station: DataFrame, dim_indicator: DataFrame, spread_by: str = "ts_hour"
+) -> DataFrame:
     """Add ``reason``: ``unknown_indicator``, ``unknown_station``, both joined by a comma, or null."""
     marked = with_membership(rows, dim_indicator.select("indicator_id"), "indicator_known")
-    marked = with_membership(marked, dim_station.select("station_id"), "station_known")
+    marked = with_membership(marked, dim_station.select("station_id"), "station_known", spread_by)
     reasons = [F.when(~F.col(f"{member}_known"), f"unknown_{member}") for member in ("indicator", "station")]
     known = F.col("indicator_known") & F.col("station_known")
     return marked.select(*rows.columns, F.when(~known, F.concat_ws(",", *reasons)).alias("reason"))
 
 
 def upsert_facts(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add the facts of ``batch`` or put them in place of stored ones, even with a null value."""
-    return overwrite_rows(existing, batch, FACT_KEY)
+    """Add the latest observation of each hour in ``batch``, or put it in place of the stored fact.
+
+    A null value replaces a number like any other, and facts that the batch lacks stay.
+    """
+    stored, offered = existing.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))
+    both = stored.unionByName(offered, allowMissingColumns=True)
+    order = ["is_new", "observed_at"] if "observed_at" in batch.columns else ["is_new"]
+    return keep_last(both, FACT_KEY, order).select(existing.columns)
 
 
 def upsert_newer_facts(existing: DataFrame, observations: DataFrame) -> DataFrame:

@@ -27,10 +27,6 @@ STATION_HOUR = ["station_id", "ts_hour"]
 _BOTH_INDEXES = ["measured_index", "forecast_index"]
 
 
-def _level(breakpoints: Breakpoints) -> Column:
-    return index_level(F.col("indicator_id"), F.col("value"), breakpoints)
-
-
 def _worst(level: str, observation_type: str) -> Column:
     return F.max(F.when(F.col("observation_type") == observation_type, F.col(level)))
 
@@ -42,7 +38,7 @@ def gradable(facts: DataFrame, breakpoints: Breakpoints = BREAKPOINTS) -> DataFr
 
 def pollutant_index(facts: DataFrame, breakpoints: Breakpoints = BREAKPOINTS) -> DataFrame:
     """Every fact with its level, which is null for a null value or an indicator outside the index."""
-    return facts.select(*FACT_KEY, "value", _level(breakpoints).alias("pollutant_index"))
+    return facts.select(*FACT_KEY, "value", index_level("value", breakpoints).alias("pollutant_index"))
 
 
 def graded_facts(facts: DataFrame, breakpoints: Breakpoints = BREAKPOINTS) -> DataFrame:
@@ -193,7 +189,7 @@ def index_version_change(facts: DataFrame, versions: Mapping[str, Breakpoints],
     numbers = {name: number for number, name in enumerate(versions)}
     any_version = {indicator: limits for version in versions.values() for indicator, limits in version.items()}
     graded = gradable(facts, any_version).withColumns(
-        {f"level_{number}": _level(versions[name]) for name, number in numbers.items()}
+        {f"level_{number}": index_level("value", versions[name]) for name, number in numbers.items()}
     )
     hours = graded.groupBy(*STATION_HOUR).agg(
         *(_worst(f"level_{n}", side).alias(f"{side}_{n}") for n in numbers.values() for side in (MEASURED, FORECAST))

@@ -119,7 +119,8 @@ def reading_arrival_delay(stg_measurements: DataFrame, runs: DataFrame, late_hou
     """Per station, how many hours its readings took to reach staging with a value."""
     first_with_value = F.min(F.when(F.col("value").isNotNull(), F.col("loaded_at")))
     delay = (F.unix_micros(first_with_value) - F.unix_micros("measured_at")) / (HOUR_SECONDS * 1e6)
-    readings = successful_rows(stg_measurements, runs, MONITORING_SOURCE).groupBy(*READING_KEY).agg(delay.alias("delay"))
+    copies = successful_rows(stg_measurements, runs, MONITORING_SOURCE)
+    readings = copies.groupBy(*READING_KEY).agg(delay.alias("delay"))
     stations = readings.groupBy("station_id").agg(
         F.count("*").alias("n_readings"),
         F.count_if(F.isnull("delay")).alias("n_without_value"),

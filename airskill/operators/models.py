@@ -16,7 +16,7 @@ from airskill.domain import FORECAST, LEVELS, MEASURED
 from airskill.functions.text import normal_station_type
 from airskill.functions.times import instant, local_hour
 from airskill.operators.index import STATION_HOUR, index_match
-from airskill.operators.relational import complete_rows
+from airskill.operators.relational import complete_rows, salted_join
 from airskill.operators.series import comparison, complete_pairs, values_of
 from airskill.schemas import PAIR_KEY, SERIES_KEY
 from airskill.session import materialize
@@ -36,8 +36,8 @@ PRIOR_HOURS = 12.0
 _MAX_LOG_RATIO = 3.0
 
 
-def _with_station_type(rows: DataFrame, dim_station: DataFrame) -> DataFrame:
-    typed = rows.join(dim_station.select("station_id", "station_type"), "station_id", "left")
+def _with_station_type(rows: DataFrame, dim_station: DataFrame, spread_by: str = "ts_hour") -> DataFrame:
+    typed = salted_join(rows, dim_station.select("station_id", "station_type"), ["station_id"], spread_by, "left")
     return typed.withColumn("station_type", normal_station_type(F.col("station_type")))
 
 
@@ -63,7 +63,7 @@ class CorrectionModel:
         terms = {"n": F.lit(1.0), "x": x, "xx": x * x, "y": y, "xy": x * y}
         by_hour = complete_pairs(pairs).groupBy(*SERIES_KEY, local_hour("ts_hour").alias("hour_local"))
         sums = by_hour.agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        sums = materialize(_with_station_type(sums, dim_station))
+        sums = materialize(_with_station_type(sums, dim_station, "hour_local"))
 
         n, sx, sxx, sy, sxy = map(F.sum, terms)
         slope = (sxy - sx * sy / n) / (sxx - sx * sx / n + PRIOR_HOURS)
@@ -87,7 +87,7 @@ class CorrectionModel:
         )
         for keys, layer in zip(CORRECTION_LAYERS, self.layers):
             term = F.coalesce(F.col("intercept") + F.col("slope") * x, F.lit(0.0))
-            rows = rows.join(layer, keys, "left").withColumn("log_ratio", F.col("log_ratio") + term)
+            rows = salted_join(rows, layer, keys, "ts_hour", "left").withColumn("log_ratio", F.col("log_ratio") + term)
             rows = rows.drop("intercept", "slope")
         corrected = F.greatest(F.expm1(x + _limited(F.col("log_ratio"))), F.lit(0.0))
         return rows.select(*forecasts.columns, corrected.alias("corrected_value"))
@@ -117,7 +117,7 @@ class LevelModel:
         counts = matches.groupBy("station_id", "forecast_index").agg(
             *(F.count_if(F.col("measured_index") == level).alias(f"n_{level}") for level in LEVELS)
         )
-        return cls(materialize(_with_station_type(counts, dim_station)))
+        return cls(materialize(_with_station_type(counts, dim_station, "forecast_index")))
 
     def predict(self, hours: DataFrame, dim_station: DataFrame) -> DataFrame:
         """Add the ``probabilities`` of levels 1 to 6 to rows with a station and a ``forecast_index``."""
@@ -130,7 +130,7 @@ class LevelModel:
         rows = _with_station_type(hours, dim_station).withColumns(dict.fromkeys(updated, F.lit(1 / len(LEVELS))))
         for keys in LEVEL_LAYERS:
             layer = self.counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in count_names))
-            rows = rows.join(layer, keys, "left").withColumns(updated).drop(*count_names)
+            rows = salted_join(rows, layer, keys, "ts_hour", "left").withColumns(updated).drop(*count_names)
         return rows.select(*hours.columns, F.array(*updated).alias("probabilities"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airskill.operators.components import connected_components
 from airskill.operators.proximity import FINGERPRINT, find_proximity
 from airskill.operators.quantiles import order_statistics
+from airskill.operators.relational import salted_join
 from airskill.operators.series import measurements
 from airskill.schemas import SERIES_KEY
 from airskill.session import materialize
@@ -31,9 +32,11 @@ def station_site_groups(dim_station: DataFrame, km: float = 5.0) -> DataFrame:
     proximity = find_proximity(dim_station, km)
     components = connected_components(proximity.reach.select("clique", "part_clique")).toDF("clique", "component")
     linked = proximity.reach.groupBy("station_id", "clique").agg((F.sum("size") - 1).alias("n_links"))
-    stations = linked.join(components, "clique", "left").withColumn("component", F.coalesce("component", "clique"))
+    stations = salted_join(linked, components, ["clique"], "station_id", "left")
+    stations = stations.withColumn("component", F.coalesce("component", "clique"))
     groups = stations.groupBy("component").agg(F.min("station_id").alias("group_id"), F.count("*").alias("group_size"))
-    return stations.join(groups, "component").select("station_id", "group_id", "group_size", "n_links")
+    grouped = salted_join(stations, groups, ["component"], "station_id")
+    return grouped.select("station_id", "group_id", "group_size", "n_links")
 
 
 def neighbour_consistency(
@@ -52,21 +55,20 @@ def neighbour_consistency(
     identity = ["pool_size", *FINGERPRINT]
     representatives = surroundings.groupBy(*identity).agg(F.min("station_id").alias("pool"))
     pools = materialize(
-        surroundings.join(representatives, identity)
+        salted_join(surroundings, representatives, identity, "station_id")
         .where(F.col("pool_size") > min_neighbours)
         .select("station_id", "pool", "pool_size")
     )
     parts = pools.where(F.col("station_id") == F.col("pool")).join(proximity.reach, "station_id")
     members = parts.select("pool", "pool_size", "part").join(proximity.members, "part").drop("part")
 
-    values = measurements(facts)
     small = F.col("pool_size") <= small_pool
-    central = _central_values_in_memory(values.join(members.where(small), "station_id"))
+    central = _central_values_in_memory(_values_by(members.where(small), facts))
     if not pools.where(~small).isEmpty():
-        crowded = values.join(members.where(~small), "station_id")
+        crowded = _values_by(members.where(~small), facts)
         central = central.unionByName(order_statistics(crowded, _POOL_HOUR, "value", _CENTRAL_RANKS))
 
-    testable = values.join(pools, "station_id").join(central.where(F.col("n") > min_neighbours), _POOL_HOUR)
+    testable = _values_by(pools, facts).join(central.where(F.col("n") > min_neighbours), _POOL_HOUR)
     deviation = F.col("value") - _median_without(F.col("value"))
     return testable.groupBy(*SERIES_KEY).agg(
         F.count("*").alias("n_hours"),
@@ -75,9 +77,14 @@ def neighbour_consistency(
     )
 
 
+def _values_by(stations: DataFrame, facts: DataFrame) -> DataFrame:
+    return salted_join(measurements(facts), stations, ["station_id"], "ts_hour")
+
+
 def _central_values_in_memory(pooled: DataFrame) -> DataFrame:
     """The same as :func:`order_statistics` in one shuffle, for pools known to be small."""
-    ranked = pooled.groupBy(*_POOL_HOUR).agg(F.count("*").alias("n"), F.sort_array(F.collect_list("value")).alias("all"))
+    ascending = F.sort_array(F.collect_list("value"))
+    ranked = pooled.groupBy(*_POOL_HOUR).agg(F.count("*").alias("n"), ascending.alias("all"))
     central = [F.get("all", (rank(F.col("n")) - 1).cast("int")).alias(name) for name, rank in _CENTRAL_RANKS.items()]
     return ranked.select(*_POOL_HOUR, "n", *central)
 

@@ -12,13 +12,29 @@ from pyspark.sql import functions as F
 
 from airskill.domain import FAILED, FRESHNESS_HOURS, MEASURED, MISSING_TEXT, STATUS_TEXTS
 from airskill.functions.text import decode_labels
-from airskill.functions.times import as_utc, instant, utc_to_local
-from airskill.operators.constraints import AllowedValues, ForeignKey, NotNull, Rule, UniqueKey, check_constraints, check_status
+from airskill.functions.times import as_utc, hour_number, instant, utc_to_local
+from airskill.operators.constraints import (
+    AllowedValues,
+    ForeignKey,
+    NotNull,
+    Rule,
+    UniqueKey,
+    check_constraints,
+    check_status,
+)
 from airskill.operators.facts import with_unknown_members
 from airskill.operators.relational import keep_last
 from airskill.operators.sequences import sort_into_blocks, with_next
 from airskill.operators.series import select_series
-from airskill.schemas import ALLOWED_VALUES, FACT_COLUMNS, FACT_KEY, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
+from airskill.schemas import (
+    ALLOWED_VALUES,
+    FACT_COLUMNS,
+    FACT_KEY,
+    FOREIGN_KEYS,
+    PRIMARY_KEYS,
+    REQUIRED_COLUMNS,
+    SERIES_KEY,
+)
 
 NON_NEGATIVE = "fact_no_negative_values"
 UNIQUE_KEY = "fact_pk_unique"
@@ -54,6 +70,23 @@ def check_unique_key(facts: DataFrame, keys: Sequence[str] = tuple(FACT_KEY), na
     return _rule_check(facts, UniqueKey(name, keys), f"One row is expected per {', '.join(keys)}.")
 
 
+def check_unique_facts(facts: DataFrame) -> DataFrame:
+    """:func:`check_unique_key` for the fact table, without shuffling every fact unless some key repeats.
+
+    A first job reduces each 64 hours of a series to a count and a bit mask of the hours present. Where
+    the two agree throughout, the key is proven unique.
+    """
+    hours = facts.withColumn("hour", hour_number("ts_hour"))
+    blocks = hours.groupBy(*SERIES_KEY, "observation_type", F.shiftright("hour", 6)).agg(
+        F.count("*").alias("n_rows"), F.bit_or(F.expr("shiftleft(1L, int(hour & 63))")).alias("present")
+    )
+    suspect = F.count_if(F.col("n_rows") != F.bit_count("present"))
+    n_rows, n_suspect = blocks.agg(F.sum("n_rows"), suspect).first()
+    if n_suspect:
+        return check_unique_key(facts)
+    return check_unique_key(facts.limit(0)).withColumn("rows_checked", F.lit(n_rows or 0).cast("bigint"))
+
+
 def check_references(
     facts: DataFrame, dimension: DataFrame, key: str = "indicator_id", name: str = KNOWN_INDICATORS
 ) -> DataFrame:
@@ -84,7 +117,7 @@ def standing_checks(facts: DataFrame, dim_indicator: DataFrame, as_of: datetime)
     """The results of the four checks that follow every merge, stamped with ``run_at``."""
     checks = [
         check_non_negative(facts),
-        check_unique_key(facts),
+        check_unique_facts(facts),
         check_references(facts, dim_indicator),
         check_freshness(facts, as_of),
     ]

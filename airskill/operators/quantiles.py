@@ -22,22 +22,20 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, ranks: Ma
     so no task ever holds a whole group.
     """
     band_key = [*keys, "band"]
-    banded = rows.where(F.col(value).isNotNull()).select(
-        *keys, value, magnitude_band(F.col(value), _BAND_STEPS).alias("band")
-    )
+    distinct = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    distinct = distinct.withColumn("band", magnitude_band(F.col(value), _BAND_STEPS))
     places = {name: rank(F.col("n")) for name, rank in ranks.items()}
 
-    group = Window.partitionBy(*keys).orderBy("band")
-    histogram = banded.groupBy(*band_key).count().select(
-        *band_key,
-        (F.sum("count").over(group) - F.col("count")).alias("below"),
-        F.sum("count").over(group).alias("up_to"),
-        F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
+    so_far = Window.partitionBy(*keys).orderBy("band")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = distinct.groupBy(*band_key).agg(F.sum("count").alias("size"))
+    histogram = bands.withColumns(
+        {"below": F.sum("size").over(so_far) - F.col("size"), "n": F.sum("size").over(whole)}
     )
-    wanted = histogram.where(reduce(or_, (p.between(F.col("below") + 1, F.col("up_to")) for p in places.values())))
+    holds_a_place = reduce(or_, ((p - F.col("below")).between(1, F.col("size")) for p in places.values()))
 
     reached = F.col("below") + F.sum("count").over(Window.partitionBy(*band_key).orderBy(value))
-    ranked = banded.groupBy(*band_key, value).count().join(wanted, band_key).withColumn("reached", reached)
+    ranked = distinct.join(histogram.where(holds_a_place), band_key).withColumn("reached", reached)
     return ranked.groupBy(*keys, "n").agg(
         *(F.min(F.when(F.col("reached") >= place, F.col(value))).alias(name) for name, place in places.items())
     )

@@ -10,8 +10,7 @@ from airskill.functions.numbers import clamp_noise
 from airskill.functions.text import decode_labels
 from airskill.functions.times import hour_bucket, hour_number
 from airskill.operators.index import graded_facts
-from airskill.operators.relational import keep_last
-from airskill.operators.sequences import hour_block
+from airskill.operators.sequences import BLOCK_HOURS, hour_block
 from airskill.operators.series import select_series
 from airskill.schemas import PAIR_KEY, READING_KEY, SERIES_KEY
 
@@ -34,7 +33,9 @@ def hourly_rollup(readings: DataFrame) -> DataFrame:
     )
 
 
-def poor_measurements(facts: DataFrame, poor_level: int = POOR_LEVEL, breakpoints: Breakpoints = BREAKPOINTS) -> DataFrame:
+def poor_measurements(
+    facts: DataFrame, poor_level: int = POOR_LEVEL, breakpoints: Breakpoints = BREAKPOINTS
+) -> DataFrame:
     """Station, indicator, hour and ``pollutant_index`` of the measurements at ``poor_level`` or worse."""
     graded = graded_facts(select_series(facts, observation_type=MEASURED), breakpoints)
     return graded.where(F.col("pollutant_index") >= poor_level).select(*PAIR_KEY, "pollutant_index")
@@ -53,7 +54,12 @@ def poor_air_episodes(poor: DataFrame, max_step_hours: int = 3, breakpoints: Bre
         F.bit_or(decode_labels(F.col("indicator_id"), bits)).alias("pollutants"),
     )
     in_blocks = _joined_spans(hours, ["station_id", hour_block("first_hour").alias("block")], max_step_hours)
-    return _joined_spans(in_blocks, ["station_id"], max_step_hours).select(
+    # Only an episode near the edge of its block can go on in another; the rest stay in groups of their own.
+    near_edge = (hour_number("first_hour") - max_step_hours < F.col("block") * BLOCK_HOURS) | (
+        hour_number("last_hour") + max_step_hours >= (F.col("block") + 1) * BLOCK_HOURS
+    )
+    home = F.when(~near_edge, F.col("block")).alias("home")
+    return _joined_spans(in_blocks, ["station_id", home], max_step_hours).select(
         "station_id", "first_hour", "last_hour", "poor_hours", "peak_index",
         F.bit_count("pollutants").cast("bigint").alias("n_pollutants"),
     )

@@ -47,10 +47,7 @@ def pollutant_series(pairs: DataFrame, zone: str = LOCAL_ZONE, breakpoints: Brea
         "forecast_value",
         F.col("diff").alias("error"),
         "abs_error",
-        *(
-            index_level(F.col("indicator_id"), F.col(f"{side}_value"), breakpoints).alias(f"{side}_index")
-            for side in (MEASURED, FORECAST)
-        ),
+        *(index_level(f"{side}_value", breakpoints).alias(f"{side}_index") for side in (MEASURED, FORECAST)),
     )
 
 

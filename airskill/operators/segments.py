@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airskill.domain import BREAKPOINTS, FORECAST, MEASURED, Breakpoints
-from airskill.functions.levels import breakpoints_of, classify_by_boundaries, crossed_boundaries
+from airskill.functions.levels import breakpoints_of, classify_by_boundaries
 from airskill.operators.index import graded_facts
 from airskill.operators.relational import complete_rows
 from airskill.operators.sequences import by_hour, with_next
@@ -59,7 +59,26 @@ def _duration() -> Column:
 
 
 def _with_cuts(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("cuts", crossed_boundaries(F.col("start"), F.col("end"), F.col("boundaries")))
+    """Add the level of each line's lower end, and the number of boundaries strictly between its ends."""
+    high = F.greatest("start", "end")
+    below_high = F.array_size(F.filter("boundaries", lambda boundary: boundary < high))
+    lines = lines.withColumn("low_level", classify_by_boundaries(F.least("start", "end"), F.col("boundaries")))
+    return lines.withColumn("n_cuts", F.greatest(below_high + 1 - F.col("low_level"), F.lit(0)))
+
+
+def _level_after(n_passed: Column) -> Column:
+    """The level in which a line runs once it has passed that many of its cuts."""
+    return F.col("low_level") + F.when(_rises(), n_passed).otherwise(F.col("n_cuts") - n_passed)
+
+
+def _cut(number: Column) -> Column:
+    """The boundary at a line's first, second or later cut: the one below the higher of the two levels."""
+    higher = _level_after(F.when(_rises(), number).otherwise(number - 1))
+    return F.get("boundaries", higher - 2)
+
+
+def _rises() -> Column:
+    return F.col("start") < F.col("end")
 
 
 def threshold_crossings(facts: DataFrame, boundaries: DataFrame | Breakpoints = BREAKPOINTS) -> DataFrame:
@@ -72,13 +91,12 @@ def threshold_crossings(facts: DataFrame, boundaries: DataFrame | Breakpoints =
     ordering = by_hour([*SERIES_KEY, "observation_type"])
     linked = with_next(facts.select(*FACT_KEY, "value"), ordering, ["ts_hour", "value"], "next")
     lines = linked.select(*FACT_KEY, F.col("value").alias("start"), F.col("next.value").alias("end"), _duration())
-    n_cuts = F.coalesce(F.array_size("cuts"), F.lit(0))
     points = _with_cuts(_with_boundaries(lines, boundaries)).withColumn(
-        "point", F.explode(F.sequence(F.lit(0), 2 * n_cuts))
+        "point", F.explode(F.sequence(F.lit(0), 2 * F.col("n_cuts")))
     )
 
     point = F.col("point")
-    boundary = F.get("cuts", F.shiftright(point - 1, 1))
+    boundary = _cut(F.shiftright(point + 1, 1))
     nudged = F.when(point % 2 == 1, boundary - NUDGE).otherwise(boundary + NUDGE)
     return points.select(
         *FACT_KEY,
@@ -92,7 +110,7 @@ def level_segments(pairs: DataFrame, boundaries: DataFrame | Breakpoints = BREAK
     """Cut the measured and the forecast line of a comparison into pieces that each lie within one level.
 
     A line joins two consecutive pairs unless either value is null. Its pieces count from 0, run from
-    ``start_seconds`` to ``end_seconds`` after ``ts_hour``, and take the level of their middle value.
+    ``start_seconds`` to ``end_seconds`` after ``ts_hour``, and have a ``segment_level``.
     Indicators without ``boundaries`` give no rows.
     """
     values = ["measured_value", "forecast_value"]
@@ -109,15 +127,16 @@ def level_segments(pairs: DataFrame, boundaries: DataFrame | Breakpoints = BREAK
         *PAIR_KEY, "boundaries", _duration(), F.inline(F.array(*sides))
     )
     pieces = _with_cuts(complete_rows(lines, ["boundaries", "start", "end"])).withColumn(
-        "piece", F.explode(F.sequence(F.lit(0), F.array_size("cuts")))
+        "piece", F.explode(F.sequence(F.lit(0), F.col("n_cuts")))
     )
 
-    entered, left = F.get("cuts", F.col("piece") - 1), F.get("cuts", F.col("piece"))
-    middle = (F.coalesce(entered, "start") + F.coalesce(left, "end")) / 2
+    piece = F.col("piece")
+    start_seconds = F.when(piece == 0, 0.0).otherwise(_seconds_to(_cut(piece)))
+    end_seconds = F.when(piece == F.col("n_cuts"), F.col("duration")).otherwise(_seconds_to(_cut(piece + 1)))
     return pieces.select(
         *FACT_KEY,
         "piece",
-        F.when(entered.isNull(), 0.0).otherwise(_seconds_to(entered)).alias("start_seconds"),
-        F.when(left.isNull(), F.col("duration")).otherwise(_seconds_to(left)).alias("end_seconds"),
-        classify_by_boundaries(middle, F.col("boundaries")).alias("segment_level"),
+        start_seconds.alias("start_seconds"),
+        end_seconds.alias("end_seconds"),
+        _level_after(piece).alias("segment_level"),
     )

@@ -12,7 +12,7 @@ from airskill.functions.scores import mean_errors, pearson
 from airskill.functions.text import normal_station_type
 from airskill.functions.times import local_date, local_hour
 from airskill.operators.quantiles import beyond_fences, quartiles
-from airskill.operators.relational import complete_rows, top_rows
+from airskill.operators.relational import complete_rows, salted_join, top_rows
 from airskill.operators.sequences import with_margins
 from airskill.operators.series import complete_pairs
 from airskill.schemas import FACT_KEY, PAIR_KEY, SERIES_KEY
@@ -51,7 +51,7 @@ def screened_metrics(pairs: DataFrame, min_observations: int = 48, spread: float
     ``mae_all`` includes the dropped pairs, to show what the screening changed.
     """
     scored = complete_pairs(pairs)
-    fenced = scored.join(quartiles(scored, SERIES_KEY, "measured_value"), SERIES_KEY)
+    fenced = salted_join(scored, quartiles(scored, SERIES_KEY, "measured_value"), SERIES_KEY, "ts_hour")
     marked = fenced.withColumn("is_kept", beyond_fences(F.col("measured_value"), spread).isNull())
 
     def kept(column: str) -> Column:
@@ -118,7 +118,7 @@ def grid_cell_metrics(pairs: DataFrame, dim_station: DataFrame, cells_per_degree
         *(F.floor(F.col(axis) * cells_per_degree + 0.5).alias(f"cell_{axis}") for axis in ("lat", "lon")),
     )
     scored = complete_pairs(pairs)
-    hours = scored.join(cells, "station_id").groupBy(*cell_key, "ts_hour").agg(
+    hours = salted_join(scored, cells, ["station_id"], "ts_hour").groupBy(*cell_key, "ts_hour").agg(
         F.avg("diff").alias("error"), (F.max("measured_value") - F.min("measured_value")).alias("spread")
     )
     scores = hours.groupBy(*cell_key).agg(

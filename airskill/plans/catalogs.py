@@ -15,7 +15,7 @@ from airskill.operators.profiling import value_counts
 from airskill.plans.common import REFRESH_TIME, new_warehouse, read_stations
 from airskill.session import materialize, scratch_folder
 from airskill.sources import catalogs
-from airskill.sources.exchange import export_csv, read_catalog_csv, restore_files, text_schema
+from airskill.sources.exchange import bundle_csv_files, export_csv, read_catalog_csv, text_schema
 from airskill.sources.flatten import field_profile
 from airskill.sources.layers import read_layer, read_payloads
 
@@ -63,7 +63,7 @@ def export_indicator_catalog(spark: SparkSession, data_dir: str, folder: str | N
 def read_station_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV exports to a folder, and read them as a tidy station list."""
     folder = scratch_folder(spark, "station-exports")
-    restore_files(read_layer(spark, data_dir, "station_csv_files"), "content", folder)
+    bundle_csv_files(read_layer(spark, data_dir, "station_csv_files"), catalogs.STATION_CSV_COLUMNS, folder)
     return catalogs.station_catalog(read_catalog_csv(spark, folder, text_schema(catalogs.STATION_CSV_COLUMNS)))
 
 

@@ -15,7 +15,8 @@ _EXPORTED_ID = "TRY_CAST(regexp_extract(item ->> 'id', '^[-+]?[0-9]+$') AS BIGIN
 _DOCUMENTS = """
 documents AS (
     SELECT DISTINCT feed, payload_id, loaded_at, CASE WHEN json_valid(payload) THEN payload END::JSON AS doc
-    FROM (SELECT 'stations' AS feed, * FROM station_payloads UNION ALL SELECT 'indicators', * FROM indicator_payloads))"""
+    FROM (SELECT 'stations' AS feed, * FROM station_payloads
+          UNION ALL SELECT 'indicators', * FROM indicator_payloads))"""
 
 _RECORDS = f"""
 {_DOCUMENTS},
@@ -32,7 +33,8 @@ features AS (
            (item ->> '$.properties.station_code') AS station_code, (item ->> '$.properties.type') AS station_type,
            (item ->> '$.properties.indicators') AS indicators,
            CASE WHEN json_type(item, '$.geometry.coordinates') = 'ARRAY' THEN list_transform(
-               json_extract(item, '$.geometry.coordinates[*]'), lambda c: TRY_CAST(c::TEXT AS DOUBLE)) END AS coordinates
+               json_extract(item, '$.geometry.coordinates[*]'), lambda c: TRY_CAST(c::TEXT AS DOUBLE))
+           END AS coordinates
     FROM (SELECT payload_id, loaded_at, {elements("(doc -> 'features')")} FROM documents WHERE feed = 'stations')),
 usable AS (
     SELECT *, coordinates[2] AS lat, coordinates[1] AS lon FROM features
@@ -48,7 +50,8 @@ fresh_stations AS (SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY
 seeded_stations AS (
     SELECT * FROM dim_station ANTI JOIN fresh_stations USING (station_id)
     UNION ALL
-    SELECT station_id, f.station_name, f.station_code, f.station_type, f.lat, f.lon, coalesce(is_active, true), {_SEEDED_AT}
+    SELECT station_id, f.station_name, f.station_code, f.station_type, f.lat, f.lon, coalesce(is_active, true),
+           {_SEEDED_AT}
     FROM fresh_stations f LEFT JOIN dim_station USING (station_id)),
 fresh_indicators AS (
     SELECT * FROM pollutants WHERE (item ->> 'name') IS NOT NULL
@@ -79,7 +82,8 @@ SELECT payload_id, position, {_EXPORTED_ID} AS indicator_id, nullif(item ->> 'na
        nullif(item ->> 'formula', '') AS formula, nullif(item ->> 'unit', '') AS unit,
        nullif(item ->> 'description', '') AS description,
        CASE WHEN json_type(item, '$.levels') = 'ARRAY'
-            THEN list_transform(json_extract(item, '$.levels[*]'), lambda l: (l ->> 'limit')::DOUBLE) END AS level_limits
+            THEN list_transform(json_extract(item, '$.levels[*]'), lambda l: (l ->> 'limit')::DOUBLE)
+       END AS level_limits
 FROM records WHERE feed = 'indicators'"""
 
 CATALOG_FIELD_PROFILE = f"""

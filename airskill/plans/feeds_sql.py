@@ -34,7 +34,8 @@ VERDICTS = f"""
 {MEASUREMENT_ITEMS},
 forecast_responses AS (
     SELECT *, (http_status = 200 AND list_bool_and(list_transform(
-                  ['time'] || {_CODES}, lambda c: (json_type(doc, '$.hourly.' || c) = 'ARRAY') IS TRUE))) IS TRUE AS shaped
+                  ['time'] || {_CODES}, lambda c: (json_type(doc, '$.hourly.' || c) = 'ARRAY') IS TRUE))
+              ) IS TRUE AS shaped
     FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS doc FROM forecast_payloads)),
 forecast_series AS (
     SELECT *, (doc ->> '$.hourly.time[*]') AS times, ((doc -> 'hourly' -> indicator_code) ->> '$[*]') AS texts,

@@ -79,7 +79,11 @@ _KNOWN_RUN = "run_id IN (SELECT run_id FROM load_runs)"
 
 # Per table: its key, its other required columns, and the condition of each further rule.
 _CONSTRAINTS = {
-    "load_runs": ("run_id", "source, started_at, status", {"status_allowed": "status IN ('running', 'success', 'failed')"}),
+    "load_runs": (
+        "run_id",
+        "source, started_at, status",
+        {"status_allowed": "status IN ('running', 'success', 'failed')"},
+    ),
     "stg_measurements": ("run_id, station_id, indicator_id, measured_at", "loaded_at", {"run_id_known": _KNOWN_RUN}),
     "stg_forecasts": ("run_id, station_id, indicator_code, forecast_at", "loaded_at", {"run_id_known": _KNOWN_RUN}),
     "hourly_facts": (

@@ -54,7 +54,8 @@ WHERE value NOT BETWEEN q1 - 3 * (q3 - q1) - 1e-9 AND q3 + 3 * (q3 - q1) + 1e-9"
 STUCK_SENSOR_SPELLS = f"""
 WITH {PAIRS}, {_VALUES},
 steps AS (
-    SELECT *, (lag(value) OVER series = value AND lag(ts_hour) OVER series = ts_hour - INTERVAL 1 HOUR) IS NOT TRUE AS begins
+    SELECT *, (lag(value) OVER series = value
+               AND lag(ts_hour) OVER series = ts_hour - INTERVAL 1 HOUR) IS NOT TRUE AS begins
     FROM readings WINDOW series AS (PARTITION BY station_id, indicator_id ORDER BY ts_hour)),
 spells AS (SELECT *, sum(begins::INT) OVER (PARTITION BY station_id, indicator_id ORDER BY ts_hour) AS spell FROM steps)
 SELECT station_id, indicator_id, min(ts_hour) AS first_hour, max(ts_hour) AS last_hour, count(*) AS n_hours,

@@ -13,7 +13,7 @@ feeds AS (
 leftovers AS (SELECT * FROM staged ANTI JOIN (FROM load_runs WHERE status = 'success') USING (source, run_id))
 SELECT *, (SELECT finished_at FROM load_runs WHERE run_id = last_success_run_id) AS last_success_at,
        (SELECT count(*) FROM load_runs r
-        WHERE r.source = f.source AND (last_success_run_id IS NULL OR run_id > last_success_run_id)) AS runs_since_success,
+        WHERE r.source = f.source AND (run_id > last_success_run_id) IS NOT FALSE) AS runs_since_success,
        (SELECT count(*) FROM staged s WHERE s.source = f.source AND run_id = last_success_run_id) AS last_success_rows,
        (SELECT count(*) FROM leftovers s WHERE s.source = f.source) AS leftover_rows
 FROM feeds f"""

@@ -28,12 +28,14 @@ def parse_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of every good measurement response, before runs are judged and repeated keys dropped."""
-    return responses.parse_measurements(responses.inspect_measurements(_distinct_payloads(spark, data_dir, "measurement")))
+    inspected = responses.inspect_measurements(_distinct_payloads(spark, data_dir, "measurement"))
+    return responses.parse_measurements(responses.good_responses(inspected))
 
 
 def parse_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of every good forecast response, before runs are judged and repeated keys dropped."""
-    return responses.parse_forecasts(responses.inspect_forecasts(_distinct_payloads(spark, data_dir, "forecast")))
+    inspected = responses.inspect_forecasts(_distinct_payloads(spark, data_dir, "forecast"))
+    return responses.parse_forecasts(responses.good_responses(inspected))
 
 
 def flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def append_staging(spark: SparkSession, data_dir: str, as_of: datetime = REFRESH
 
 def latest_successful_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged readings that the next merge would take."""
-    return facts.latest_successful_batch(*read_tables(spark, data_dir, "stg_measurements", "load_runs"), MONITORING_SOURCE)
+    tables = read_tables(spark, data_dir, "stg_measurements", "load_runs")
+    return facts.latest_successful_batch(*tables, MONITORING_SOURCE)
 
 
 def measured_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ FROM dim_station LEFT JOIN good_measurements USING (station_id) GROUP BY station
 STREAM_POOR_AIR_EPISODES = f"""
 WITH {LEVELS},
 poor AS (
-    SELECT *, (ts_hour > lag(ts_hour) OVER (PARTITION BY station_id ORDER BY ts_hour) + INTERVAL 3 HOUR) IS TRUE AS begins
+    SELECT *, lag(ts_hour) OVER (PARTITION BY station_id ORDER BY ts_hour) AS hour_before,
+           (ts_hour > hour_before + INTERVAL 3 HOUR) IS TRUE AS begins
     FROM graded WHERE observation_type = 'measured' AND level >= 4),
 episodes AS (SELECT *, sum(begins::INT) OVER (PARTITION BY station_id ORDER BY ts_hour) AS episode FROM poor)
 SELECT station_id, min(ts_hour) AS first_hour, max(ts_hour) AS last_hour, count(DISTINCT ts_hour) AS poor_hours,

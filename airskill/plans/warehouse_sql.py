@@ -73,7 +73,8 @@ PUBLISH_MART = "\nUNION ALL\n".join(
 )
 
 TIME_DIMENSION = f"""
-WITH all_hours AS (SELECT unnest(generate_series(min(ts_hour), max(ts_hour), INTERVAL 1 HOUR)) AS ts_hour FROM hourly_facts)
+WITH all_hours AS (
+    SELECT unnest(generate_series(min(ts_hour), max(ts_hour), INTERVAL 1 HOUR)) AS ts_hour FROM hourly_facts)
 SELECT ts_hour, {LOCAL_TIME}::DATE AS local_date, hour({LOCAL_TIME})::INT AS hour_local,
        isodow({LOCAL_TIME})::INT AS weekday,
        ((epoch({LOCAL_TIME}) - epoch(ts_hour)) / 3600)::INT AS utc_offset_hours,

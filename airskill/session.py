@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same few hundred plans for every run and batch, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

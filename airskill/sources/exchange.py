@@ -53,6 +53,20 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: StructType | None =
     return reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema, enforceSchema=False)
 
 
-def restore_files(archive: DataFrame, content_column: str, folder: str) -> None:
-    """Write each text file that is kept in a table cell back to a file of its own."""
-    archive.select(content_column).hint("rebalance").write.option("maxRecordsPerFile", 1).text(folder)
+def bundle_csv_files(archive: DataFrame, columns: Sequence[str], folder: str, per_file: int = 1000) -> None:
+    """Write the headed CSV files kept in a table's ``content`` column to a folder, many to a file.
+
+    A file each would cost more to list and open than to read. Every content must start with the header
+    for ``columns``, and only the first in each bundle keeps it.
+    """
+    header, content = ",".join(columns), F.col("content")
+    has_header = F.substring_index(content, "\n", 1) == header
+    # The id's lower 33 bits count a task's rows, as the writer does when it decides to start a new file.
+    starts_file = F.monotonically_increasing_id() % 2**33 % per_file == 0
+    text = (
+        F.when(~has_header, F.raise_error(f"an archived file does not start with {header}"))
+        .when(F.col("starts_file"), content)
+        .otherwise(F.substr(content, F.lit(len(header) + 2)))
+    )
+    bundled = archive.withColumn("starts_file", starts_file).select(text)
+    bundled.write.option("maxRecordsPerFile", per_file).text(folder)

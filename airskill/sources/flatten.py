@@ -53,10 +53,10 @@ def leaf_fields(record: Column) -> Column:
     """
 
     def members(value: Column, prefix: Column) -> Column:
-        return F.transform(
-            F.map_entries(json_members(value)),
-            lambda member: F.struct(F.concat(prefix, member["key"]).alias("field_name"), member["value"].alias("value")),
-        )
+        def field(member: Column) -> Column:
+            return F.struct(F.concat(prefix, member["key"]).alias("field_name"), member["value"].alias("value"))
+
+        return F.transform(F.map_entries(json_members(value)), field)
 
     def opened(field: Column) -> Column:
         return F.coalesce(members(field["value"], F.concat(field["field_name"], F.lit("."))), F.array(field))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from airskill.functions.numbers import finite_number, whole_number
 from airskill.functions.times import wall_clock
+from airskill.operators.relational import salted_join
 from airskill.operators.series import select_station
-from airskill.sources.responses import distinct_payloads, with_measurement_items
+from airskill.sources.responses import decode_measurements, distinct_payloads
 
 
 def coerce_readings(items: DataFrame) -> DataFrame:
@@ -14,10 +15,10 @@ def coerce_readings(items: DataFrame) -> DataFrame:
     return items.withColumns({"measured": wall_clock(F.col("measured")), "value": finite_number(F.col("value"))})
 
 
-def _readings(payloads: DataFrame) -> DataFrame:
+def _readings(decoded: DataFrame) -> DataFrame:
     failed, status = F.col("items").isNull(), F.col("http_status")
     problem = F.coalesce(F.when(status != 200, status.cast("string")), "error_text", F.lit("unreadable"))
-    responses = with_measurement_items(payloads).where(failed | (F.array_size("items") > 0))
+    responses = decoded.where(failed | (F.array_size("items") > 0))
     items = responses.withColumn("error_status", F.when(failed, problem)).select(
         "payload_id", "station_id", "indicator_id", "error_status",
         F.posexplode_outer("items").alias("position", "item"),
@@ -39,7 +40,8 @@ def _readings(payloads: DataFrame) -> DataFrame:
 
 def harvest_readings(payloads: DataFrame, dim_station: DataFrame) -> DataFrame:
     """One row per item of each readable response, and one row with an ``error_status`` for any other."""
-    return _readings(distinct_payloads(payloads)).join(dim_station, "station_id", "left").select(
+    readings = _readings(distinct_payloads(decode_measurements(payloads)))
+    return salted_join(readings, dim_station, ["station_id"], "payload_id", "left").select(
         "payload_id", "position", "station_id", "station_name", "station_type", "station_code",
         "indicator_id", "monitoring_id", "measured", "value", "error_status",
     )
@@ -54,7 +56,7 @@ def station_last_hour(
     payloads: DataFrame, dim_station: DataFrame, dim_indicator: DataFrame, station: int | str | None = None
 ) -> DataFrame:
     """What every station, or one given by id or code, read at the network's latest time, with names and units."""
-    snapshot = latest_snapshot(_readings(payloads)).drop("error_status").distinct()
+    snapshot = latest_snapshot(_readings(decode_measurements(payloads))).drop("error_status").distinct()
     described = select_station(snapshot, dim_station, station).join(dim_station, "station_id", "left")
     return described.join(dim_indicator, "indicator_id", "left").select(
         "payload_id", "position", "station_id", "station_name", "station_code", "station_type",

@@ -34,4 +34,4 @@ def read_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """
     payloads = read_layer(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism
-    return payloads.repartition(cores, "payload_id") if len(payloads.inputFiles()) < cores else payloads
+    return payloads.repartition(cores) if len(payloads.inputFiles()) < cores else payloads

@@ -74,7 +74,9 @@ class Transport(Protocol):
         """Every request once, with ``http_status``, ``error_text`` and ``body`` added."""
 
 
-def fetch_payloads(requests: DataFrame, transport: Transport, max_in_flight: int = 8, strict: bool = False) -> DataFrame:
+def fetch_payloads(
+    requests: DataFrame, transport: Transport, max_in_flight: int = 8, strict: bool = False
+) -> DataFrame:
     """Answer every request through ``transport``, with at most ``max_in_flight`` under way at once.
 
     ``outcome`` is ``ok``, ``http_error`` or ``no_answer``, and only the first keeps its ``body``. In

@@ -1,8 +1,8 @@
 """Recorded responses of the measurement and the forecast feed: judging them and taking them apart.
 
-``inspect_*`` parses each body once, with a declared schema, and adds its ``verdict`` and ``n_entries``.
-``parse_*`` turns the good ones among inspected responses into rows. Times and values are declared as
-text, because the feeds quote some numbers and because a bad entry must be told from a bad document.
+``decode_*`` reads each body once, with a declared schema. ``inspect_*`` decodes and adds a ``verdict`` and
+``n_entries``. ``parse_*`` turns decoded responses that are known to be good into rows. Times and values are
+declared as text, because the feeds quote some numbers and a bad entry must be told from a bad document.
 """
 
 from collections.abc import Collection
@@ -35,6 +35,11 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
+def good_responses(inspected: DataFrame) -> DataFrame:
+    """The inspected responses that can be parsed."""
+    return inspected.where(F.col("verdict") == OK)
+
+
 def _delivered_body(schema: str) -> Column:
     return F.when(F.col("http_status") == 200, parse_document(F.col("body"), schema))
 
@@ -54,7 +59,7 @@ def _with_verdict(rows: DataFrame, shaped: Column, bad_time: Column, bad_value:
     return with_evaluated(rows, verdict=verdict, n_entries=F.when(shaped, n_entries).cast("bigint"))
 
 
-def with_measurement_items(payloads: DataFrame) -> DataFrame:
+def decode_measurements(payloads: DataFrame) -> DataFrame:
     """Add ``items``, which is null unless the response was delivered and is a JSON array of objects."""
     parsed = with_evaluated(payloads, items=_delivered_body(MEASUREMENT_BODY))
     return parsed.withColumn("items", F.when(F.forall("items", lambda item: item.isNotNull()), F.col("items")))
@@ -64,7 +69,7 @@ def inspect_measurements(payloads: DataFrame) -> DataFrame:
     """Judge measurement responses. Every item needs a valid time, and a finite value if it has one."""
     items = F.col("items")
     return _with_verdict(
-        with_measurement_items(payloads),
+        decode_measurements(payloads),
         shaped=items.isNotNull(),
         bad_time=F.exists(items["measured"], lambda text: wall_clock(text).isNull()),
         bad_value=F.exists(items["value"], _is_bad_value),
@@ -72,7 +77,7 @@ def inspect_measurements(payloads: DataFrame) -> DataFrame:
     )
 
 
-def parse_measurements(inspected: DataFrame, zone: str = LOCAL_ZONE, keep_raw: bool = True) -> DataFrame:
+def parse_measurements(decoded: DataFrame, zone: str = LOCAL_ZONE, keep_raw: bool = True) -> DataFrame:
     """One row per item of each good response, with its time in UTC and the item itself as ``raw``.
 
     Station and indicator are those of the request, whatever the item claims.
@@ -80,7 +85,7 @@ def parse_measurements(inspected: DataFrame, zone: str = LOCAL_ZONE, keep_raw: b
     lists = [F.col("items.measured").alias("time"), F.col("items.value").alias("text")]
     if keep_raw:
         lists.append(F.from_json("body", "array<string>").alias("raw"))
-    entries = inspected.where(F.col("verdict") == OK).select(
+    entries = decoded.select(
         "payload_id", "run_id", "station_id", "indicator_id",
         F.posexplode(F.arrays_zip(*lists)).alias("position", "entry"),
     )
@@ -92,15 +97,19 @@ def parse_measurements(inspected: DataFrame, zone: str = LOCAL_ZONE, keep_raw: b
     )
 
 
+def decode_forecasts(payloads: DataFrame, codes: Collection[str] = ALL_CODES) -> DataFrame:
+    """Add ``hourly``, with the array ``time`` and one array per code; null if the body is unreadable."""
+    arrays = ", ".join(f"`{name}`:array<string>" for name in ("time", *codes))
+    return with_evaluated(payloads, hourly=_delivered_body(f"struct<hourly:struct<{arrays}>>")["hourly"])
+
+
 def inspect_forecasts(payloads: DataFrame, codes: Collection[str] = ALL_CODES) -> DataFrame:
     """Judge forecast responses. Each code's array is matched with ``time`` up to the shorter of the two."""
-    arrays = ", ".join(f"`{name}`:array<string>" for name in ("time", *codes))
-    parsed = with_evaluated(payloads, hourly=_delivered_body(f"struct<hourly:struct<{arrays}>>")["hourly"])
     times, series = F.col("hourly.time"), [F.col("hourly")[code] for code in codes]
     lengths = [F.least(F.array_size(times), F.array_size(values)) for values in series]
     matched_times = F.slice(times, 1, F.array_max(F.array(*lengths)))
     return _with_verdict(
-        parsed,
+        decode_forecasts(payloads, codes),
         shaped=reduce(and_, (values.isNotNull() for values in series), times.isNotNull()),
         bad_time=F.exists(matched_times, lambda text: wall_clock(text, MINUTES_LAYOUT).isNull()),
         bad_value=reduce(or_, (F.exists(F.slice(v, 1, n), _is_bad_value) for v, n in zip(series, lengths))),
@@ -108,7 +117,7 @@ def inspect_forecasts(payloads: DataFrame, codes: Collection[str] = ALL_CODES) -
     )
 
 
-def parse_forecasts(inspected: DataFrame, codes: Collection[str] = ALL_CODES) -> DataFrame:
+def parse_forecasts(decoded: DataFrame, codes: Collection[str] = ALL_CODES) -> DataFrame:
     """Unpivot the parallel arrays of each good response into one row per code and time."""
     times = F.col("hourly.time")
 
@@ -119,7 +128,7 @@ def parse_forecasts(inspected: DataFrame, codes: Collection[str] = ALL_CODES) ->
         return F.struct(F.lit(code).alias("indicator_code"), matched.alias("entries"))
 
     request = ["payload_id", "run_id", "station_id"]
-    per_code = inspected.where(F.col("verdict") == OK).select(*request, F.inline(F.array(*map(series, codes))))
+    per_code = decoded.select(*request, F.inline(F.array(*map(series, codes))))
     entries = per_code.select(*request, "indicator_code", F.posexplode("entries").alias("position", "entry"))
     time, value = F.col("entry.time"), F.col("entry.text").cast("double")
     return entries.select(

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airskill.functions.times import instant, utc_date
-from airskill.sources import files
 from airskill.session import literal_table
+from airskill.sources import files
 
 
 @dataclass(frozen=True)
@@ -178,28 +178,37 @@ class PartitionedTable(StoredTable):
         original = original.where(self.partitioning.among(unwritten)) if original and unwritten else None
         return self._scan([current[value] for value in set(partitions) - unwritten], original)
 
-    def replace(self, rows: DataFrame | None, partitions: Collection) -> None:
-        """Make ``rows`` the whole content of the given days or runs, all at once. None empties them."""
+    def replace(self, rows: DataFrame | None, partitions: Collection, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole content of the given days or runs, all at once. None empties them.
+
+        Rebalancing splits a large partition over many tasks and gives a small one a single file. Rows
+        that were just shuffled and fall into few partitions can do without it.
+        """
         if not partitions:
             return
         number, name = self._next_number(), self.partitioning.name
         if rows is not None:
-            # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-            placed = self._conformed(rows).withColumn(name, self.partitioning.value()).hint("rebalance", name)
-            placed.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name).parquet(self._folder(number))
+            placed = self._conformed(rows).withColumn(name, self.partitioning.value())
+            placed = placed.hint("rebalance", name) if rebalance else placed
+            writer = placed.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
+            writer.parquet(self._folder(number))
         for value in partitions:
             files.make_folder(self.spark, f"{self._folder(number)}/{name}={value}")
         self._publish(number)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
+    def merge(
+        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], touched: Collection | None = None
+    ) -> list:
         """Rewrite the days or runs that ``batch`` falls into as ``combine(stored rows, batch)``.
 
-        Returns those days or runs, of which there is one per folder however many rows the batch has.
+        Returns those days or runs, of which there is one per folder however many rows the batch has. A
+        caller that knows them already saves a pass by giving them as ``touched``.
         """
-        touched = sorted(row[0] for row in batch.select(self.partitioning.value()).distinct().collect())
+        if touched is None:
+            touched = [row[0] for row in batch.select(self.partitioning.value()).distinct().collect()]
         if touched:
             self.replace(combine(self.read(touched), batch), touched)
-        return touched
+        return sorted(touched)
 
     def superseded(self) -> list[str]:
         folders = self._partition_folders()

@@ -1,8 +1,9 @@
 """The landing folder, the frame of a streaming job, and backfilling a job from stored tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
 from itertools import pairwise
 
@@ -15,6 +16,12 @@ from airskill.session import cached
 from airskill.sources import files
 from airskill.sources.warehouse import Warehouse
 
+Clock = Callable[[], datetime]
+
+
+def utc_now() -> datetime:
+    return datetime.now(UTC)
+
 
 @dataclass(frozen=True)
 class Landing:

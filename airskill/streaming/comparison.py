@@ -1,12 +1,10 @@
 """Keeping each hour's pair of measurement and forecast current."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airskill.domain import FORECAST, LATENESS_HOURS, MEASURED
-from airskill.functions.times import hour_bucket
+from airskill.functions.times import HOUR_SECONDS, hour_bucket
 from airskill.jobs.merge import successful_observations
 from airskill.operators.relational import complete_rows, overwrite_rows
 from airskill.operators.series import with_errors
@@ -35,7 +33,7 @@ class LiveComparison(StreamJob):
 
     def _timely(self, table: str, time_column: str) -> DataFrame:
         age = F.unix_micros("loaded_at") - F.unix_micros(time_column)
-        return self.landing.stream(table).where(age <= timedelta(hours=self.lateness_hours) // timedelta(microseconds=1))
+        return self.landing.stream(table).where(age <= self.lateness_hours * HOUR_SECONDS * 1_000_000)
 
     def stream(self) -> DataFrame:
         measurements = self._timely("stg_measurements", "measured_at")

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airskill.schemas import TABLES
-from airskill.sources.responses import OK, distinct_payloads, inspect_measurements, parse_measurements
+from airskill.sources.responses import (
+    OK,
+    distinct_payloads,
+    good_responses,
+    inspect_measurements,
+    parse_measurements,
+)
 from airskill.sources.tables import LogTable
 from airskill.sources.warehouse import Warehouse
 from airskill.streaming.base import Landing, StreamJob
@@ -35,7 +41,7 @@ class PayloadIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch.{batch_id}"
-        self.readings.append(parse_measurements(batch, keep_raw=False), tag)
+        self.readings.append(parse_measurements(good_responses(batch), keep_raw=False), tag)
         self.quarantine.append(batch.where(F.col("verdict") != OK).withColumnRenamed("verdict", "reason"), tag)
         # A replayed batch may need neither write, but Spark only commits the state of rows that were computed.
         batch.count()

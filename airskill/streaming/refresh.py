@@ -1,16 +1,12 @@
 """Folding loads into the fact table as they land."""
 
-from collections.abc import Callable
-from datetime import UTC, datetime
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from airskill.jobs.checks import record_quality_results
 from airskill.jobs.merge import fold_observations, successful_observations
 from airskill.schemas import FACT_COLUMNS
 from airskill.sources.warehouse import Warehouse
-from airskill.streaming.base import Landing, StreamJob
+from airskill.streaming.base import Clock, Landing, StreamJob, utc_now
 
 
 class IncrementalRefresh(StreamJob):
@@ -21,7 +17,7 @@ class IncrementalRefresh(StreamJob):
 
     name = "incremental_refresh"
 
-    def __init__(self, warehouse: Warehouse, landing: Landing, clock: Callable[[], datetime] = partial(datetime.now, UTC)):
+    def __init__(self, warehouse: Warehouse, landing: Landing, clock: Clock = utc_now):
         super().__init__(warehouse, landing)
         self.clock = clock
 

@@ -4,10 +4,6 @@ No reading is too late for these jobs, so their history lives in tables partitio
 the state store. A batch recomputes the days it touches, and a replaced value leaves no trace.
 """
 
-from collections.abc import Callable
-from datetime import UTC, datetime
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +17,7 @@ from airskill.operators.series import comparison, complete_pairs, select_series
 from airskill.schemas import PAIR_KEY, READING_KEY, SERIES_KEY, STORED_FACTS
 from airskill.sources.tables import ByDay, PartitionedTable, SnapshotTable
 from airskill.sources.warehouse import Warehouse
-from airskill.streaming.base import Landing, StreamJob
+from airskill.streaming.base import Clock, Landing, StreamJob, utc_now
 
 _SERIES = "station_id bigint, indicator_id bigint"
 _DAILY_ERRORS = f"{_SERIES}, first_hour timestamp, n bigint, sum_abs_error double, sum_error double"
@@ -81,7 +77,8 @@ class HourlyRollup(StreamJob):
 
     def __init__(self, warehouse: Warehouse, landing: Landing):
         super().__init__(warehouse, landing)
-        self.readings = PartitionedTable(self.spark, f"{self.folder}/readings", _READINGS, ByDay("measured_at"), READING_KEY)
+        by_day = ByDay("measured_at")
+        self.readings = PartitionedTable(self.spark, f"{self.folder}/readings", _READINGS, by_day, READING_KEY)
         self.hours = PartitionedTable(self.spark, f"{self.folder}/hours", _HOURS, ByDay("ts_hour"), PAIR_KEY)
 
     def stream(self) -> DataFrame:
@@ -101,7 +98,7 @@ class StationFreshness(StreamJob):
     name = "station_freshness"
     output_mode = "complete"
 
-    def __init__(self, warehouse: Warehouse, landing: Landing, clock: Callable[[], datetime] = partial(datetime.now, UTC)):
+    def __init__(self, warehouse: Warehouse, landing: Landing, clock: Clock = utc_now):
         super().__init__(warehouse, landing)
         self.clock = clock
         self.status = SnapshotTable(self.spark, f"{self.folder}/status", _STATUS)

@@ -34,7 +34,10 @@ def _stations() -> list[tuple]:
     town = [station(i, 59.0 + 0.03 * (i % 4), 24.0, " urban " if i % 2 else "INDUSTRY") for i in range(1, 9)]
     date_line = [station(20, 0.0, 179.99, None), station(21, 0.0, -179.99, " "), station(22, 0.01, 180.0, "all")]
     pole = [station(30, 89.99, 0.0, "Küla"), station(31, 89.99, 180.0), station(32, 90.0, 45.0)]
-    twins = [(12, "Ähe", "K12", "URBAN", 59.0, 24.0, False, START), (13, "Ähe", "K12", None, -33.05, -70.05, True, START)]
+    twins = [
+        (12, "Ähe", "K12", "URBAN", 59.0, 24.0, False, START),
+        (13, "Ähe", "K12", None, -33.05, -70.05, True, START),
+    ]
     return [*town, *date_line, *pole, *twins, (14, "\N{FOG}", None, "URBAN", 10.0, 10.0, True, START)]
 
 
@@ -67,8 +70,8 @@ def _facts(rng: random.Random) -> list[tuple]:
 
 
 def _runs() -> list[tuple]:
-    states = {1: "success", 2: "success", 3: "success", 4: "failed", 5: "success", 6: "success", 7: "running", 101: "failed"}
-    runs = [(i, "monitoring" if i % 2 else "forecast", at(i), None, state, 5, None, "old") for i, state in states.items()]
+    states = dict.fromkeys([1, 2, 3, 5, 6], "success") | {4: "failed", 7: "running", 101: "failed"}
+    runs = [(i, "monitoring" if i % 2 else "forecast", at(i), None, states[i], 5, None, "old") for i in states]
     return [*runs, (103, "monitoring", START, START, "success"), (50, "pollen", START, START, "failed")]
 
 
@@ -130,11 +133,12 @@ def _station_payloads() -> list[tuple]:
         (3, 2, station_page(feature(3, indicators=" 1,, 3 ,6,21,23,3,"), feature(4, "", indicators="nAn", image=""))),
         (4, 3, station_page(feature(1, indicators=[23, 23]), feature(40, description=TRICKY_TEXT, inlet=deep))),
         (5, 4, station_page(feature(1), feature("5"), feature(6.5), feature(None), 7, None, feature(8, inlet=2))),
-        (6, 4, station_page(feature(5, coordinates=[1]), feature(6, coordinates=["1", 2]), feature(7, "3D", [1, 2, 3]))),
+        (6, 4, station_page(feature(5, "Short", [1]), feature(6, "Quoted", ["1", 2]), feature(7, "3D", [1, 2, 3]))),
         (7, 4, station_page(feature(8, "Tie", indicators=[1, None]), {"id": 41, "geometry": "here", "properties": []})),
     ]
     cut = station_page(feature(1, "Cut"), feature(2))[:-40]
-    broken = [cut, '"closed"', "null", "", '{"error": {"code": 503}}', json.dumps([feature(1, "Bare")]), '{"features": {}}']
+    bare = json.dumps([feature(1, "Bare")])
+    broken = [cut, '"closed"', "null", "", '{"error": {"code": 503}}', bare, '{"features": {}}']
     pages += [(20 + i, 9, text) for i, text in enumerate([*broken, station_page(feature(1, "Tail")) + " tail"])]
     return [(payload_id, at(hour), text) for payload_id, hour, text in [*pages, pages[0]]]
 
@@ -145,7 +149,7 @@ def _indicator_payloads() -> list[tuple]:
 
     documents = [
         [item(1, description=TRICKY_TEXT, levels=[{"limit": 2}, {}, {"limit": 2.5}]), item(3, levels=[]), item(500)],
-        [item(1, None, " ΜG/M³ "), item(6, unit=" μG/m³ "), item(6, "Last", None), item("21"), 4, item(23, unit="mg/m3")],
+        [item(1, None, " ΜG/M³ "), item(6, unit=" μG/m³ "), item(6, "Last", None), item("21"), 4, item(23, unit="g")],
         {"total": 1, "rows": [item(1, "Wrapped")], "errors": [{"code": 1}]},
         {"error": {"code": 503}},
         "closed",
@@ -156,8 +160,9 @@ def _indicator_payloads() -> list[tuple]:
 
 def _test_results(rng: random.Random) -> list[tuple]:
     names = ["fact_pk_unique"] * 8 + ["Fact_pk_unique", "given up"]
+    statuses = ["passed", "failed", "failed"]
     return [
-        (test_id, at(rng.randrange(40)), rng.choice(names), rng.choice(["passed", "failed", "failed"]), 9, rng.choice([None, 1, 4]))
+        (test_id, at(rng.randrange(40)), rng.choice(names), rng.choice(statuses), 9, rng.choice([None, 1, 4]))
         for test_id in rng.sample(range(1000), 150)
     ]
 

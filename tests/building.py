@@ -68,4 +68,5 @@ def measurement_response(payload_id: int, run_id: int, body, status: int | None
 def forecast_response(payload_id: int, run_id: int, times, values, station_id: int = 1, **other_arrays) -> tuple:
     """A recorded response that gives all five pollutants the same ``values``, but for ``other_arrays``."""
     hourly = {"time": times, **dict.fromkeys(FORECAST_CODES.values(), values), **other_arrays}
-    return payload_id, run_id, station_id, START.date(), START.date(), at(payload_id), 200, None, compact({"hourly": hourly})
+    body = compact({"hourly": hourly})
+    return payload_id, run_id, station_id, START.date(), START.date(), at(payload_id), 200, None, body

@@ -89,7 +89,8 @@ def test_calibration_covers_every_eligible_series(spark, data_dir):
     sql = f"""
         WITH {PAIRS} SELECT station_id, indicator_id, count(*) AS n, avg(abs_error) AS mae_raw FROM scored
         GROUP BY ALL HAVING n >= 24 AND count(DISTINCT forecast_value) > 1"""
-    fitted = learning.robust_calibration(spark, data_dir).where("mae_fitted <= mae_raw AND abs(intercept + slope) < 1e9")
+    is_sound = "mae_fitted <= mae_raw AND abs(intercept + slope) < 1e9"
+    fitted = learning.robust_calibration(spark, data_dir).where(is_sound)
     assert_matches_sql(fitted.drop("intercept", "slope", "mae_fitted"), sql, data_dir)
 
 
@@ -114,7 +115,8 @@ def test_every_paired_hour_gets_a_distribution(spark, data_dir):
 def test_the_correction_helps_on_unseen_hours_also_at_unseen_stations(spark, data_root):
     facts, stations = read_tables(spark, f"{data_root}/sf0.1", "hourly_facts", "dim_station")
     is_new = F.col("station_id") % 3 == 0
-    corrected = models.learned_forecast_correction(facts.where(~is_new | (F.col("ts_hour") >= TEST_FROM)), stations, TEST_FROM)
+    without_history = facts.where(~is_new | (F.col("ts_hour") >= TEST_FROM))
+    corrected = models.learned_forecast_correction(without_history, stations, TEST_FROM)
     errors = [F.avg(F.abs(F.col(column) - F.col("measured_value"))) for column in ("corrected_value", "forecast_value")]
     ratios = dict(corrected.groupBy(is_new).agg(errors[0] / errors[1]).collect())
     assert ratios[False] < ratios[True] < 0.9
@@ -122,7 +124,8 @@ def test_the_correction_helps_on_unseen_hours_also_at_unseen_stations(spark, dat
 
 def test_level_probabilities_beat_the_training_frequencies(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    levels, predicted = zip(*rows_of(learning.index_level_probabilities(spark, data_dir), "measured_index", "probabilities"))
+    hours = learning.index_level_probabilities(spark, data_dir)
+    levels, predicted = zip(*rows_of(hours, "measured_index", "probabilities"))
     trained_on = np.ravel(ask(data_dir, f"WITH {LEVELS} SELECT measured_index FROM matches WHERE NOT {UNSEEN}"))
 
     def loss(probabilities) -> float:

@@ -5,11 +5,12 @@ import io
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 
 from airskill.jobs.export import export_catalog
 from airskill.plans import catalogs, steps
 from airskill.sources.catalogs import STATION_CSV_COLUMNS
-from airskill.sources.exchange import export_csv, read_catalog_csv
+from airskill.sources.exchange import bundle_csv_files, export_csv, read_catalog_csv
 from airskill.sources.flatten import flatten_json
 from airskill.sources.layers import read_layer
 from tests.awkward import TRICKY_TEXT, write_tables
@@ -21,8 +22,8 @@ def documents(spark, *texts: str):
     return table(spark, "station_payloads", [(number, START, text) for number, text in enumerate(texts)])
 
 
-def csv_records(folder) -> list[dict]:
-    contents = (file.read_bytes().decode() for file in folder.glob("*.csv"))
+def csv_records(folder, pattern: str = "*.csv") -> list[dict]:
+    contents = (file.read_bytes().decode() for file in folder.glob(pattern))
     return [record for content in contents for record in csv.DictReader(io.StringIO(content, newline=""))]
 
 
@@ -31,7 +32,8 @@ def test_an_export_holds_archive_report_records_and_column_names(spark, tmp_path
     read_back = export_catalog(documents(spark, *texts), str(tmp_path))
 
     def lines(folder: str) -> list[str]:
-        return sorted(line for file in (tmp_path / folder).glob("*.json") for line in file.read_text("utf-8").splitlines())
+        files = (tmp_path / folder).glob("*.json")
+        return sorted(line for file in files for line in file.read_text("utf-8").splitlines())
 
     assert [json.loads(line)["payload"] for line in lines("raw")] == texts
     assert "Õ" in lines("raw")[0]
@@ -43,7 +45,8 @@ def test_an_export_holds_archive_report_records_and_column_names(spark, tmp_path
 
 
 def test_field_names_that_spark_would_confuse_stay_apart(spark, tmp_path):
-    read_back = export_catalog(documents(spark, '{"Name": "a", "name": "b", "position": 9, "x`, y": "c"}'), str(tmp_path))
+    confusing = documents(spark, '{"Name": "a", "name": "b", "position": 9, "x`, y": "c"}')
+    read_back = export_catalog(confusing, str(tmp_path))
     expected = {"payload_id": "0", "position": "0", "Name": "a", "name#2": "b", "position#2": "9", "x`, y": "c"}
     assert read_back.first().asDict() == expected
 
@@ -59,9 +62,18 @@ def test_nested_columns_export_as_json_and_types_can_be_inferred(spark, tmp_path
     assert (read_back.dtypes, rows_of(read_back)) == ([("a.b", "int"), ("list", "string")], [(1, "[1,2]")])
 
 
+def test_every_bundle_has_one_header_and_a_foreign_header_is_an_error(spark, tmp_path):
+    archive = table(spark, "content string", [(f"a,b\n{i},x\n",) for i in range(50)]).repartition(3)
+    bundle_csv_files(archive, ["a", "b"], f"{tmp_path}/good", per_file=7)
+    assert sorted(int(record["a"]) for record in csv_records(tmp_path / "good", "*.txt")) == list(range(50))
+    with pytest.raises(PySparkException, match="does not start with a,c"):
+        bundle_csv_files(archive, ["a", "c"], f"{tmp_path}/bad")
+
+
 def leaves(value, name: str = "") -> dict:
     if isinstance(value, dict):
-        return {k: v for key, member in value.items() for k, v in leaves(member, f"{name}.{key}" if name else key).items()}
+        members = (leaves(member, f"{name}.{key}" if name else key) for key, member in value.items())
+        return {path: leaf for member in members for path, leaf in member.items()}
     return {name: value} if name and value is not None else {}
 
 
@@ -83,7 +95,8 @@ def test_flattening_agrees_with_recursion_in_python(spark, request, tables):
     for row in flat:
         fields = expected[row.pop("payload_id"), row.pop("position")]
         filled = {name: cell for name, cell in row.items() if cell is not None}
-        assert {name: cell if isinstance(fields[name], str) else json.loads(cell) for name, cell in filled.items()} == fields
+        decoded = {name: cell if isinstance(fields[name], str) else json.loads(cell) for name, cell in filled.items()}
+        assert decoded == fields
 
 
 @pytest.fixture
@@ -108,7 +121,8 @@ def test_station_files_are_read_like_python_reads_them(spark, request, tables):
             coordinates = record["geometry.coordinates"]
             numbers = [float(n) for n in json.loads(coordinates)] if coordinates.startswith("[") else []
             station_id = int(record["id"]) if record["id"].isdigit() else None
-            expected.append((station_id, *cells, coordinates or None, *(numbers if len(numbers) == 2 else [None, None])))
+            position = numbers if len(numbers) == 2 else [None, None]
+            expected.append((station_id, *cells, coordinates or None, *position))
     assert_same_rows(rows_of(catalogs.read_station_csv(spark, data_dir)), expected)
 
 

@@ -52,7 +52,8 @@ def requests_for(spark, n_stations: int):
 
 
 def transport(open_url, **settings) -> HttpTransport:
-    return HttpTransport("https://feed.invalid/readings", MEASUREMENT_PARAMETERS, pause_seconds=0, open_url=open_url, **settings)
+    url = "https://feed.invalid/readings"
+    return HttpTransport(url, MEASUREMENT_PARAMETERS, pause_seconds=0, open_url=open_url, **settings)
 
 
 def test_every_request_gets_a_row_and_strict_mode_fails_on_any_but_ok(spark):
@@ -75,7 +76,8 @@ def test_a_busy_service_is_asked_again(spark):
         return answer("[]")
 
     for attempts, status in ((2, 503), (3, 200)):
-        assert fetch_payloads(requests_for(spark, 1), transport(busy_at_first, attempts=attempts)).first().http_status == status
+        answers = fetch_payloads(requests_for(spark, 1), transport(busy_at_first, attempts=attempts))
+        assert rows_of(answers, "http_status") == [(status,)]
 
 
 def test_no_more_requests_are_under_way_than_allowed(spark):

@@ -16,8 +16,8 @@ from tests.building import table
 
 @pytest.fixture(scope="module")
 def apply(spark):
-    def applied(function, data_type: str, values) -> list:
-        rows = table(spark, f"x {data_type}", [(value,) for value in values])
+    def applied(function, data_type: str, values, indicator: int = 23) -> list:
+        rows = table(spark, f"x {data_type}, indicator_id int", [(value, indicator) for value in values])
         return rows.select(function(F.col("x"))).toArrow()[0].to_pylist()
 
     return applied
@@ -49,17 +49,17 @@ def test_id_lists_skip_blanks_and_refuse_other_tokens(apply):
 def test_a_value_on_a_breakpoint_takes_the_higher_level(apply):
     values = [None, -1.0, 4.75, 5.0, 15.0, 50.0, 90.0, 139.75, 140.0]
     expected = [None, 1, 1, 2, 3, 4, 5, 5, 6]
-    assert apply(lambda x: levels.index_level(F.lit(23), x), "double", values) == expected
+    assert apply(lambda x: levels.index_level("x"), "double", values) == expected
     limits = levels.breakpoints_of(F.lit(23))
     assert apply(lambda x: levels.classify_by_boundaries(x, limits), "double", values) == expected
-    assert apply(lambda x: levels.index_level(F.lit(4), x), "double", [10.0]) == [None]
+    assert apply(lambda x: levels.index_level("x"), "double", [10.0], indicator=4) == [None]
 
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.sampled_from(list(BREAKPOINTS)), st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=2))
 def test_levels_and_bands_never_fall_as_values_rise(apply, indicator, values):
-    for function in (lambda x: levels.index_level(F.lit(indicator), x), lambda x: numbers.magnitude_band(x, 16)):
-        results = apply(function, "double", sorted(values))
+    for function in (lambda x: levels.index_level("x"), lambda x: numbers.magnitude_band(x, 16)):
+        results = apply(function, "double", sorted(values), indicator)
         assert results == sorted(results)
 
 

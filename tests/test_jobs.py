@@ -47,18 +47,20 @@ def test_a_bad_run_is_raised_after_the_good_one_is_loaded_and_loading_again_adds
         with pytest.raises(LoadFailed, match="run 2: 1 of 2 .* payload 3 with bad_value"):
             audited_load(warehouse, MEASUREMENTS, payloads, at(9))
         assert rows_of(warehouse.stg_measurements.read().drop("raw")) == [(1, at(9), 1, 23, at(0), 1.0)]
-        assert rows_of(warehouse.load_runs.read(), "run_id", "status", "rows_loaded") == [(1, "success", 2), (2, "failed", None)]
+        ledger = rows_of(warehouse.load_runs.read(), "run_id", "status", "rows_loaded")
+        assert ledger == [(1, "success", 2), (2, "failed", None)]
 
 
 def test_a_run_is_running_while_it_is_written_and_a_breakdown_is_recorded_and_passed_on(spark, warehouse):
     def break_down(inspected):
-        status, started_at, finished_at, params = rows_of(warehouse.load_runs.read(), "status", "started_at", "finished_at", "params")[0]
-        assert (status, started_at, finished_at) == ("running", at(9), None)
-        assert json.loads(params)["indicator_id"] == {"min": 23, "max": 23}
+        ledger = warehouse.load_runs.read()
+        assert rows_of(ledger, "status", "started_at", "finished_at") == [("running", at(9), None)]
+        assert json.loads(ledger.first().params)["indicator_id"] == {"min": 23, "max": 23}
         raise OSError("disk full " * 100)
 
+    payloads = responses(spark, measurement_response(1, 1, []))
     with pytest.raises(OSError, match="disk full"):
-        audited_load(warehouse, replace(MEASUREMENTS, parse=break_down), responses(spark, measurement_response(1, 1, [])), at(9))
+        audited_load(warehouse, replace(MEASUREMENTS, parse=break_down), payloads, at(9))
     run = warehouse.load_runs.read().first()
     assert (run.status, len(run.error_message)) == ("failed", 500)
     assert warehouse.stg_measurements.read().isEmpty()
@@ -66,13 +68,16 @@ def test_a_run_is_running_while_it_is_written_and_a_breakdown_is_recorded_and_pa
 
 def test_a_rejected_batch_is_reported_and_does_not_hold_back_the_other_feed(spark, warehouse):
     two_in_an_hour = table(spark, "stg_measurements", [(1, START, 1, 23, at(hour), hour) for hour in (0.25, 0.5)])
-    forecasts = table(spark, "stg_forecasts", [(2, START, 1, "pm2_5", at(0), -0.25), (2, START, 99, "dust", at(0), 1.0)])
-    assert merge_batches(warehouse, two_in_an_hour, forecasts, strict=True) == [Rejection("measured", 1, "hour_unique", 2)]
+    unmapped = (2, START, 99, "dust", at(0), 1.0)
+    forecasts = table(spark, "stg_forecasts", [(2, START, 1, "pm2_5", at(0), -0.25), unmapped])
+    rejections = merge_batches(warehouse, two_in_an_hour, forecasts, strict=True)
+    assert rejections == [Rejection("measured", 1, "hour_unique", 2)]
     assert rows_of(warehouse.hourly_facts.read(), "observation_type", "value") == [("forecast", -0.25)]
 
     unknown_station = table(spark, "stg_forecasts", [(4, START, key, "pm2_5", at(0), 8.0) for key in (1, 99)])
     assert merge_batches(warehouse, two_in_an_hour, unknown_station) == [Rejection("forecast", 4, "station_known", 1)]
-    assert rows_of(warehouse.hourly_facts.read(), "observation_type", "value") == [("forecast", -0.25), ("measured", 0.5)]
+    stored = rows_of(warehouse.hourly_facts.read(), "observation_type", "value")
+    assert stored == [("forecast", -0.25), ("measured", 0.5)]
 
 
 def test_replaying_again_changes_neither_facts_nor_quarantine(spark, awkward_dir, tmp_path):
@@ -82,7 +87,8 @@ def test_replaying_again_changes_neither_facts_nor_quarantine(spark, awkward_dir
         replay_successful_runs(warehouse)
         states.append((rows_of(warehouse.hourly_facts.read()), rows_of(warehouse.quarantined_facts.read())))
     assert states[0] == states[1]
-    assert {row[-1] for row in states[0][1]} == {"unknown_station", "unknown_indicator", "unknown_indicator,unknown_station"}
+    reasons = {row[-1] for row in states[0][1]}
+    assert reasons == {"unknown_station", "unknown_indicator", "unknown_indicator,unknown_station"}
 
 
 def test_a_backlog_survives_a_stop_after_each_kind_of_step(spark, warehouse):
@@ -115,7 +121,8 @@ def test_a_backlog_survives_a_stop_after_each_kind_of_step(spark, warehouse):
     start(None)
 
     assert [progress.run_id for progress in seen if progress.step == "closed"] == [1, 2, 3, 4]
-    assert [status for _, status in rows_of(warehouse.load_runs.read(), "run_id", "status")] == ["success", "success", "failed", "success"]
+    ledger = dict(rows_of(warehouse.load_runs.read(), "run_id", "status"))
+    assert ledger == {1: "success", 2: "success", 3: "failed", 4: "success"}
     assert warehouse.stg_measurements.read().count() == 3
     stored = rows_of(warehouse.hourly_facts.read(), "source_run_id", "ts_hour", "value")
     assert stored == [(1, at(1), 2.0), (2, at(0), 9.0), (4, at(0), None)]

@@ -21,7 +21,8 @@ def groups():
         return rng.choice([None, 0.0, -0.0, 5.0, -rng.expovariate(1), rng.lognormvariate(0, 9), 1 + rng.random() / 1e9])
 
     sizes = {"hot": 900, "pair": 2, "single": 1, "few": 11}
-    found = {key: [(position, value()) for position in sorted(rng.sample(range(-999, 999), n))] for key, n in sizes.items()}
+    positions = {key: sorted(rng.sample(range(-999, 999), n)) for key, n in sizes.items()}
+    found = {key: [(position, value()) for position in positions[key]] for key in sizes}
     return found | {"blank": [(1, None), (500, None)]}
 
 
@@ -71,7 +72,7 @@ def test_quartiles_and_medians_are_exact(groups, rows):
 
 
 def test_first_last_and_top_rows(groups, rows):
-    assert_same_rows(rows_of(relational.keep_first(rows, ["key"], ["position"])), [(k, *g[0]) for k, g in groups.items()])
-    assert_same_rows(rows_of(relational.keep_last(rows, ["key"], ["position"])), [(k, *g[-1]) for k, g in groups.items()])
+    for keep, place in ((relational.keep_first, 0), (relational.keep_last, -1)):
+        assert_same_rows(rows_of(keep(rows, ["key"], ["position"])), [(k, *g[place]) for k, g in groups.items()])
     top = relational.top_rows(rows.withColumnRenamed("position", "place"), ["key"], ["place"], 3)
     assert_same_rows(rows_of(top), [(k, *row, i + 1) for k, g in groups.items() for i, row in enumerate(g[:3])])

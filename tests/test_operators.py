@@ -5,7 +5,17 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from airskill.operators import constraints, corrections, facts, index, quality, relational, reports, segments, verification
+from airskill.operators import (
+    constraints,
+    corrections,
+    facts,
+    index,
+    quality,
+    relational,
+    reports,
+    segments,
+    verification,
+)
 from airskill.operators.series import comparison, filter_local_dates
 from tests.building import START, at, indicators, series, station, table
 from tests.comparing import assert_same_rows, rows_of
@@ -19,7 +29,8 @@ def test_incomplete_pairs_are_listed_but_not_scored(spark):
 
 
 def test_the_two_overall_indexes_may_rest_on_different_pollutants(spark):
-    rows = series([1.0]) + series([30.0], indicator=3) + series([None], indicator=1) + series([70.0], "forecast", indicator=6)
+    rows = series([1.0]) + series([30.0], indicator=3) + series([None], indicator=1)
+    rows += series([70.0], "forecast", indicator=6)
     assert rows_of(index.index_match(table(spark, "hourly_facts", rows))) == [(1, at(0), 3, 2, False)]
 
 
@@ -82,8 +93,10 @@ def test_a_station_is_found_by_code_or_id_and_the_rest_is_optional(spark):
 
 
 def test_readings_in_one_hour_are_an_error_unless_the_latest_may_win(spark):
-    runs = table(spark, "load_runs", [(i, "monitoring", START, None, s) for i, s in ((1, "success"), (3, "success"), (5, "failed"))])
-    staged = table(spark, "stg_measurements", [(run, START, 1, 23, at(h), run + h) for run in (1, 3, 5) for h in (0.25, 0.5)])
+    states = {1: "success", 3: "success", 5: "failed"}
+    runs = table(spark, "load_runs", [(run, "monitoring", START, None, state) for run, state in states.items()])
+    readings = [(run, START, 1, 23, at(hour), run + hour) for run in states for hour in (0.25, 0.5)]
+    staged = table(spark, "stg_measurements", readings)
     assert rows_of(facts.measured_facts(staged, runs, "latest"), "ts_hour", "value") == [(at(0), 3.5)]
     assert rows_of(facts.measured_facts(staged.where("value < 3.4"), runs), "ts_hour", "value") == [(at(0), 3.25)]
     with pytest.raises(PySparkException, match="several readings in one hour"):
@@ -97,6 +110,8 @@ def test_checks_count_what_fails(spark):
     stored = table(spark, "hourly_facts", series([None, -0.75, 0.0]) + series([3.0], indicator=99) * 3)
     assert outcome(quality.check_non_negative(stored)) == ("failed", 5, 1)
     assert outcome(quality.check_unique_key(stored)) == ("failed", 6, 3)
+    assert outcome(quality.check_unique_facts(stored)) == ("failed", 6, 3)
+    assert outcome(quality.check_unique_facts(stored.distinct())) == ("passed", 4, 0)
     assert outcome(quality.check_references(stored, table(spark, "dim_indicator", indicators()))) == ("failed", 6, 3)
     assert outcome(quality.check_freshness(stored, at(8))) == ("passed", 1, 0)
     assert outcome(quality.check_freshness(stored, at(8.001))) == ("failed", 1, 1)

@@ -1,22 +1,44 @@
-"""Every query that SQL can state gives what that SQL gives."""
+"""Every query that SQL can state gives what that SQL gives, on awkward, ordinary and empty tables."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from airskill.plans import AREAS, queries_of
+from airskill.plans import AREAS, all_queries, queries_of
 from tests.comparing import assert_matches_sql
 
-STATED = [
-    pytest.param(query, sql, id=name)
+QUERIES = all_queries()
+STATEMENTS = {
+    name: sql
     for area in AREAS
-    for name, query in queries_of(area).items()
+    for name in queries_of(area)
     if (sql := getattr(import_module(f"airskill.plans.{area}_sql"), name.upper(), None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run four at a time because a query on small tables keeps only one core busy."""
+    worker = threading.local()
+
+    def open_session():
+        worker.spark = spark.newSession()
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](worker.spark, data_dir), STATEMENTS[name], data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4, initializer=open_session) as pool:
+        yield {
+            (case["tables"], case["name"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -56,7 +56,8 @@ def crash_and_resume(job: StreamJob) -> None:
 
 def test_the_newest_run_and_time_win_in_any_order_and_a_replay_adds_nothing(warehouse, landing):
     job = IncrementalRefresh(warehouse, landing, lambda: at(5))
-    land(landing, "stg_measurements", reading(3, 0.5, None), reading(3, 1, 2.0, station=99), reading(FAILED_RUN, 0, 7.0))
+    unknown_station = reading(3, 1, 2.0, station=99)
+    land(landing, "stg_measurements", reading(3, 0.5, None), unknown_station, reading(FAILED_RUN, 0, 7.0))
     crash_and_resume(job)
     land(landing, "stg_measurements", reading(3, 0.25, 4.0), reading(1, 0.75, 5.0), reading(1, 1, -0.25))
     job.run()
