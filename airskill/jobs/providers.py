@@ -164,7 +164,7 @@ class WebServices:
                 "fetched_at": F.current_timestamp(),
             }
         )
-        archive.replace(answers, [run_id])
+        archive.replace(answers, [run_id], rebalance=False)
         return archive.read([run_id])
 
 

@@ -8,18 +8,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airskill.functions.numbers import magnitude_band
+from airskill.operators.relational import salted_join
+from airskill.operators.sequences import sort_into_blocks, with_running_total
+from airskill.session import materialize
 
 Rank = Callable[[Column], Column]
 
+VALUES_PER_TASK = 50_000
+
 _BAND_STEPS = 16
 
 
-def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank]) -> DataFrame:
+def order_statistics(
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], per_task: int = VALUES_PER_TASK
+) -> DataFrame:
     """Per key, the number ``n`` of non-null values and the values at the given places in ascending order.
 
     ``ranks`` maps each output column to a function from ``n`` to a place, counted from 1. A histogram
-    tells which band of values holds each place, and only the distinct values of those bands are sorted,
-    so no task ever holds a whole group.
+    tells which band of values holds each place, and only the distinct values of those bands are sorted.
+    If a band has more than ``per_task`` of them, they are sorted across the cluster.
     """
     band_key = [*keys, "band"]
     distinct = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
@@ -28,16 +35,20 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, ranks: Ma
 
     so_far = Window.partitionBy(*keys).orderBy("band")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = distinct.groupBy(*band_key).agg(F.sum("count").alias("size"))
+    bands = distinct.groupBy(*band_key).agg(F.sum("count").alias("size"), F.count("*").alias("n_distinct"))
     histogram = bands.withColumns(
         {"below": F.sum("size").over(so_far) - F.col("size"), "n": F.sum("size").over(whole)}
     )
     holds_a_place = reduce(or_, ((p - F.col("below")).between(1, F.col("size")) for p in places.values()))
+    candidates = materialize(salted_join(distinct, histogram.where(holds_a_place), band_key, value))
 
-    reached = F.col("below") + F.sum("count").over(Window.partitionBy(*band_key).orderBy(value))
-    ranked = distinct.join(histogram.where(holds_a_place), band_key).withColumn("reached", reached)
+    if candidates.where(F.col("n_distinct") > per_task).isEmpty():
+        ranked = candidates.withColumn("in_band", F.sum("count").over(Window.partitionBy(*band_key).orderBy(value)))
+    else:
+        ranked = with_running_total(*sort_into_blocks(candidates, band_key, [value]), F.col("count"), "in_band")
+    reached = F.col("below") + F.col("in_band")
     return ranked.groupBy(*keys, "n").agg(
-        *(F.min(F.when(F.col("reached") >= place, F.col(value))).alias(name) for name, place in places.items())
+        *(F.min(F.when(reached >= place, F.col(value))).alias(name) for name, place in places.items())
     )
 
 

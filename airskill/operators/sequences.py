@@ -87,14 +87,21 @@ def _with_nearest(
     return blocked.join(carried, block_key).select(*rows.columns, F.coalesce(inside, "outside").alias(name))
 
 
-def with_row_number(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
-    """Add each row's place in its group, from 1, as a bigint."""
+def with_running_total(rows: DataFrame, ordering: Ordering, amount: Column, name: str) -> DataFrame:
+    """Add the sum of a non-null ``amount`` over each row and those before it in its group."""
     block_key = [*ordering.keys, "block"]
     blocked = rows.withColumn("block", ordering.block)
-    earlier = F.coalesce(F.sum("count").over(rows_before(ordering.keys, "block")), F.lit(0))
-    offsets = blocked.groupBy(*block_key).count().select(*block_key, earlier.alias("earlier"))
-    inside = F.row_number().over(Window.partitionBy(*block_key).orderBy(ordering.position))
-    return blocked.join(offsets, block_key).select(*rows.columns, (F.col("earlier") + inside).alias(name))
+    earlier = F.coalesce(F.sum("subtotal").over(rows_before(ordering.keys, "block")), F.lit(0))
+    subtotals = blocked.groupBy(*block_key).agg(F.sum(amount).alias("subtotal"))
+    offsets = subtotals.select(*block_key, earlier.alias("earlier"))
+    so_far = Window.partitionBy(*block_key).orderBy(ordering.position).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("earlier") + F.sum(amount).over(so_far)
+    return blocked.join(offsets, block_key).select(*rows.columns, total.alias(name))
+
+
+def with_row_number(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
+    """Add each row's place in its group, from 1, as a bigint."""
+    return with_running_total(rows, ordering, F.lit(1), name)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, keys: Sequence[str] = ()) -> DataFrame:

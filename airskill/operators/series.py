@@ -11,6 +11,8 @@ from airskill.functions.times import instant
 from airskill.operators.relational import complete_rows, select_members
 from airskill.schemas import PAIR_KEY
 
+MAX_LISTED_IDS = 1000
+
 
 def select_series(
     rows: DataFrame,
@@ -27,10 +29,15 @@ def select_series(
 
 
 def select_station(rows: DataFrame, dim_station: DataFrame, station: int | str | None) -> DataFrame:
-    """The rows of a station given by id, of every station with a given code, or of all for None."""
-    if isinstance(station, str):
-        return select_members(rows, "station_id", dim_station.where(F.col("station_code") == station))
-    return select_series(rows, station_id=station)
+    """The rows of a station given by id, of every station with a given code, or of all for None.
+
+    A code's few ids are looked up at once, because as literals they let the scan skip other stations.
+    """
+    if not isinstance(station, str):
+        return select_series(rows, station_id=station)
+    coded = dim_station.where(F.col("station_code") == station).select("station_id")
+    ids = [row.station_id for row in coded.take(MAX_LISTED_IDS + 1)]
+    return select_members(rows, "station_id", ids if len(ids) <= MAX_LISTED_IDS else coded)
 
 
 def filter_local_dates(rows: DataFrame, start: date | None, end: date | None, zone: str = LOCAL_ZONE) -> DataFrame:

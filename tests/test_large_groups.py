@@ -1,5 +1,6 @@
 """The operators that split a group over many tasks agree with plain Python on the whole group."""
 
+import math
 import random
 import statistics
 
@@ -65,12 +66,19 @@ def test_neighbouring_rows_and_row_numbers(groups, ordered):
 def test_quartiles_and_medians_are_exact(groups, rows):
     values = {key: sorted(v for _, v in group if v is not None) for key, group in groups.items()}
     values = {key: group for key, group in values.items() if group}
-    expected = [(key, v[-(-len(v) // 4) - 1], v[-(-3 * len(v) // 4) - 1]) for key, v in values.items()]
+    expected = [(key, v[math.ceil(len(v) / 4) - 1], v[math.ceil(len(v) * 3 / 4) - 1]) for key, v in values.items()]
     assert rows_of(quantiles.quartiles(rows, ["key"], "value")) == sorted(expected)
     expected = [(key, statistics.median(v)) for key, v in values.items()]
     assert rows_of(quantiles.medians(rows, ["key"], "value", "median")) == sorted(expected)
 
 
+def test_a_crowded_band_is_sorted_across_tasks(groups, rows):
+    ranks = {"upper_third": lambda n: F.ceil(n * 2 / 3), "highest": lambda n: n}
+    values = sorted(value for _, value in groups["hot"] if value is not None)
+    found = quantiles.order_statistics(rows.where("key = 'hot'"), ["key"], "value", ranks, per_task=1)
+    assert rows_of(found) == [("hot", len(values), values[math.ceil(len(values) * 2 / 3) - 1], values[-1])]
+
+
 def test_first_last_and_top_rows(groups, rows):
     for keep, place in ((relational.keep_first, 0), (relational.keep_last, -1)):
         assert_same_rows(rows_of(keep(rows, ["key"], ["position"])), [(k, *g[place]) for k, g in groups.items()])
