@@ -105,7 +105,7 @@ def _check(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Process what has landed since a streaming job last ran."""
     warehouse = _warehouse(args)
-    job = STREAM_JOBS[args.job](warehouse, Landing(warehouse.spark, args.landing))
+    job = STREAM_JOBS[args.job](warehouse, Landing(warehouse.spark, args.landing) if args.landing else None)
     job.run()
     _emit(job.result(), args)
 
@@ -118,10 +118,12 @@ def _sql(args: argparse.Namespace) -> None:
 
 
 def _superseded(args: argparse.Namespace) -> None:
-    """List the folders that newer writes have replaced. Nothing is deleted."""
-    for table in _warehouse(args).tables.values():
-        for folder in table.superseded():
-            print(folder)
+    """List the folders and markers that newer writes have replaced. Nothing is deleted."""
+    warehouse = _warehouse(args)
+    for owner in (warehouse, *(job(warehouse) for job in STREAM_JOBS.values())):
+        for table in owner.tables.values():
+            for path in table.superseded():
+                print(path)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -156,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, root, as_of)
     stream = command("stream", _stream, root, output)
     stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("landing", help="the folder into which files are delivered")
+    stream.add_argument("--landing", metavar="FOLDER", help="where files are delivered; default <root>/landing")
     sql = command("sql", _sql, root, output)
     sql.add_argument("text")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="fills :NAME")

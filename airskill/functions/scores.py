@@ -15,8 +15,13 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     The built-in ``corr`` fails on a constant side, and merged partial variances of a constant can miss
     zero by a rounding error, so constancy is decided from the extremes.
     """
-    r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(varies(x) & varies(y), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
+    return F.when(varies(x) & varies(y), correlation_from(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
+
+
+def correlation_from(covariance: Column, variance_x: Column, variance_y: Column) -> Column:
+    """Pearson's r from second moments, kept from -1 to 1 in spite of rounding."""
+    r = F.try_divide(covariance, F.sqrt(variance_x * variance_y))
+    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
 
 
 def mean_errors(error: Column | str = "diff") -> list[Column]:

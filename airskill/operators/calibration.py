@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airskill.functions.numbers import magnitude_band
 from airskill.functions.scores import varies
 from airskill.operators.corrections import line_error
-from airskill.operators.relational import salted_join
+from airskill.operators.relational import lookup_join
 from airskill.operators.series import complete_pairs
 from airskill.schemas import SERIES_KEY
 from airskill.session import materialize, ship_with_tasks
@@ -73,7 +73,7 @@ def _fit_lines(points: DataFrame) -> DataFrame:
 
 
 def _pairs_of(series: DataFrame, scored: DataFrame) -> DataFrame:
-    return salted_join(scored, series, SERIES_KEY, "ts_hour")
+    return lookup_join(scored, series, SERIES_KEY, "ts_hour")
 
 
 def _grid_index(column: str) -> Column:

@@ -7,7 +7,7 @@ adds edges, and its number of passes grows with the logarithm of a chain's lengt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airskill.operators.relational import salted_join
+from airskill.operators.relational import lookup_join
 from airskill.session import materialize
 
 
@@ -24,13 +24,13 @@ def _lowest_neighbours(edges: DataFrame, end: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's higher neighbours to the lowest node it knows."""
-    known = salted_join(edges, _lowest_neighbours(edges, "low"), ["low"], "high", "left")
+    known = lookup_join(edges, _lowest_neighbours(edges, "low"), ["low"], "high", "left")
     return known.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
-    known = salted_join(edges, _lowest_neighbours(edges, "high"), ["high"], "low")
+    known = lookup_join(edges, _lowest_neighbours(edges, "high"), ["high"], "low")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return _oriented(known.select(moved.alias("node"), "lowest"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airskill.functions.scores import varies
 from airskill.functions.times import instant
-from airskill.operators.relational import salted_join
+from airskill.operators.relational import lookup_join
 from airskill.operators.sequences import BLOCK_HOURS, hour_block, rows_before
 from airskill.operators.series import complete_pairs
 from airskill.schemas import PAIR_KEY, SERIES_KEY
@@ -33,7 +33,7 @@ def linear_bias_correction(pairs: DataFrame, test_from: datetime, min_train: int
         slope.alias("slope"),
     )
     lines = fitted.where((F.col("n_train") >= min_train) & F.col("varies")).drop("varies")
-    scores = salted_join(scored.where(is_test), lines, SERIES_KEY, "ts_hour").groupBy(*SERIES_KEY).agg(
+    scores = lookup_join(scored.where(is_test), lines, SERIES_KEY, "ts_hour").groupBy(*SERIES_KEY).agg(
         F.count("*").alias("n_test"),
         F.avg("abs_error").alias("mae_raw"),
         F.avg(F.abs(line_error())).alias("mae_corrected"),

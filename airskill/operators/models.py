@@ -16,7 +16,7 @@ from airskill.domain import FORECAST, LEVELS, MEASURED
 from airskill.functions.text import normal_station_type
 from airskill.functions.times import instant, local_hour
 from airskill.operators.index import STATION_HOUR, index_match
-from airskill.operators.relational import complete_rows, salted_join
+from airskill.operators.relational import complete_rows, lookup_join
 from airskill.operators.series import comparison, complete_pairs, values_of
 from airskill.schemas import PAIR_KEY, SERIES_KEY
 from airskill.session import materialize
@@ -37,7 +37,7 @@ _MAX_LOG_RATIO = 3.0
 
 
 def _with_station_type(rows: DataFrame, dim_station: DataFrame, spread_by: str = "ts_hour") -> DataFrame:
-    typed = salted_join(rows, dim_station.select("station_id", "station_type"), ["station_id"], spread_by, "left")
+    typed = lookup_join(rows, dim_station.select("station_id", "station_type"), ["station_id"], spread_by, "left")
     return typed.withColumn("station_type", normal_station_type(F.col("station_type")))
 
 
@@ -87,7 +87,7 @@ class CorrectionModel:
         )
         for keys, layer in zip(CORRECTION_LAYERS, self.layers):
             term = F.coalesce(F.col("intercept") + F.col("slope") * x, F.lit(0.0))
-            rows = salted_join(rows, layer, keys, "ts_hour", "left").withColumn("log_ratio", F.col("log_ratio") + term)
+            rows = lookup_join(rows, layer, keys, "ts_hour", "left").withColumn("log_ratio", F.col("log_ratio") + term)
             rows = rows.drop("intercept", "slope")
         corrected = F.greatest(F.expm1(x + _limited(F.col("log_ratio"))), F.lit(0.0))
         return rows.select(*forecasts.columns, corrected.alias("corrected_value"))
@@ -130,7 +130,7 @@ class LevelModel:
         rows = _with_station_type(hours, dim_station).withColumns(dict.fromkeys(updated, F.lit(1 / len(LEVELS))))
         for keys in LEVEL_LAYERS:
             layer = self.counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in count_names))
-            rows = salted_join(rows, layer, keys, "ts_hour", "left").withColumns(updated).drop(*count_names)
+            rows = lookup_join(rows, layer, keys, "ts_hour", "left").withColumns(updated).drop(*count_names)
         return rows.select(*hours.columns, F.array(*updated).alias("probabilities"))
 
 

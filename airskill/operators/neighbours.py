@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airskill.operators.components import connected_components
-from airskill.operators.proximity import FINGERPRINT, find_proximity
+from airskill.operators.proximity import FINGERPRINT, Proximity, find_proximity
 from airskill.operators.quantiles import order_statistics
-from airskill.operators.relational import salted_join
+from airskill.operators.relational import lookup_join
 from airskill.operators.series import measurements
 from airskill.schemas import SERIES_KEY
 from airskill.session import materialize
@@ -21,6 +21,7 @@ _CENTRAL_RANKS = {
     "second": lambda n: F.floor(n / 2) + 1,
     "third": lambda n: F.floor(n / 2) + 2,
 }
+_RANKED = [*SERIES_KEY, "value", "n", *_CENTRAL_RANKS]
 
 
 def station_site_groups(dim_station: DataFrame, km: float = 5.0) -> DataFrame:
@@ -32,10 +33,10 @@ def station_site_groups(dim_station: DataFrame, km: float = 5.0) -> DataFrame:
     proximity = find_proximity(dim_station, km)
     components = connected_components(proximity.reach.select("clique", "part_clique")).toDF("clique", "component")
     linked = proximity.reach.groupBy("station_id", "clique").agg((F.sum("size") - 1).alias("n_links"))
-    stations = salted_join(linked, components, ["clique"], "station_id", "left")
+    stations = lookup_join(linked, components, ["clique"], "station_id", "left")
     stations = stations.withColumn("component", F.coalesce("component", "clique"))
     groups = stations.groupBy("component").agg(F.min("station_id").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = salted_join(stations, groups, ["component"], "station_id")
+    grouped = lookup_join(stations, groups, ["component"], "station_id")
     return grouped.select("station_id", "group_id", "group_size", "n_links")
 
 
@@ -49,44 +50,53 @@ def neighbour_consistency(
     median that remains without its own.
     """
     proximity = find_proximity(dim_station, km)
-    surroundings = proximity.reach.groupBy("station_id").agg(
-        F.sum("size").alias("pool_size"), *(F.bit_xor(name).alias(name) for name in FINGERPRINT)
-    )
-    identity = ["pool_size", *FINGERPRINT]
-    representatives = surroundings.groupBy(*identity).agg(F.min("station_id").alias("pool"))
-    pools = materialize(
-        salted_join(surroundings, representatives, identity, "station_id")
-        .where(F.col("pool_size") > min_neighbours)
-        .select("station_id", "pool", "pool_size")
-    )
-    parts = pools.where(F.col("station_id") == F.col("pool")).join(proximity.reach, "station_id")
-    members = parts.select("pool", "pool_size", "part").join(proximity.members, "part").drop("part")
+    pools = materialize(_pools(proximity))
+    is_listed = (F.col("station_id") == F.col("pool")) & (F.col("pool_size") > min_neighbours)
+    parts = pools.where(is_listed).join(proximity.reach, "station_id").select("pool", "pool_size", "part")
+    own_pools = pools.select("station_id", F.col("pool").alias("own_pool"))
+    members = proximity.members.join(parts, "part").join(own_pools, "station_id")
+
+    def pooled_values(condition: Column) -> DataFrame:
+        chosen = members.where(condition).withColumn("is_own", F.col("pool") == F.col("own_pool"))
+        return lookup_join(measurements(facts), chosen, ["station_id"], "ts_hour")
 
     small = F.col("pool_size") <= small_pool
-    central = _central_values_in_memory(_values_by(members.where(small), facts))
+    ranked = _rank_small_pools(pooled_values(small))
     if not pools.where(~small).isEmpty():
-        crowded = _values_by(members.where(~small), facts)
-        central = central.unionByName(order_statistics(crowded, _POOL_HOUR, "value", _CENTRAL_RANKS))
+        ranked = ranked.unionByName(_rank_crowded_pools(pooled_values(~small)))
 
-    testable = _values_by(pools, facts).join(central.where(F.col("n") > min_neighbours), _POOL_HOUR)
     deviation = F.col("value") - _median_without(F.col("value"))
-    return testable.groupBy(*SERIES_KEY).agg(
+    return ranked.where(F.col("n") > min_neighbours).groupBy(*SERIES_KEY).agg(
         F.count("*").alias("n_hours"),
         F.avg(deviation).alias("mean_deviation"),
         F.avg(F.abs(deviation)).alias("mean_abs_deviation"),
     )
 
 
-def _values_by(stations: DataFrame, facts: DataFrame) -> DataFrame:
-    return salted_join(measurements(facts), stations, ["station_id"], "ts_hour")
+def _pools(proximity: Proximity) -> DataFrame:
+    """Each station's ``pool``, named after the lowest station with the same surroundings, and its size."""
+    surroundings = proximity.reach.groupBy("station_id").agg(
+        F.sum("size").alias("pool_size"), *(F.bit_xor(name).alias(name) for name in FINGERPRINT)
+    )
+    identity = ["pool_size", *FINGERPRINT]
+    names = surroundings.groupBy(*identity).agg(F.min("station_id").alias("pool"))
+    return lookup_join(surroundings, names, identity, "station_id").select("station_id", "pool", "pool_size")
 
 
-def _central_values_in_memory(pooled: DataFrame) -> DataFrame:
-    """The same as :func:`order_statistics` in one shuffle, for pools known to be small."""
-    ascending = F.sort_array(F.collect_list("value"))
-    ranked = pooled.groupBy(*_POOL_HOUR).agg(F.count("*").alias("n"), ascending.alias("all"))
+def _rank_small_pools(pooled: DataFrame) -> DataFrame:
+    """:func:`_rank_crowded_pools` in a single shuffle, for pools that are known to fit into a row."""
+    own = F.when(F.col("is_own"), F.struct("station_id", "value"))
+    hours = pooled.groupBy(*_POOL_HOUR).agg(
+        F.count("*").alias("n"), F.sort_array(F.collect_list("value")).alias("all"), F.collect_list(own).alias("own")
+    )
     central = [F.get("all", (rank(F.col("n")) - 1).cast("int")).alias(name) for name, rank in _CENTRAL_RANKS.items()]
-    return ranked.select(*_POOL_HOUR, "n", *central)
+    return hours.select("indicator_id", "n", *central, "own").select("*", F.inline("own")).select(_RANKED)
+
+
+def _rank_crowded_pools(pooled: DataFrame) -> DataFrame:
+    """Each value with the size ``n`` and the central values of its station's own pool in that hour."""
+    central = order_statistics(pooled, _POOL_HOUR, "value", _CENTRAL_RANKS)
+    return lookup_join(pooled.where("is_own"), central, _POOL_HOUR, "station_id").select(_RANKED)
 
 
 def _median_without(own: Column) -> Column:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airskill.operators.relational import salted_join
+from airskill.operators.relational import lookup_join
 from airskill.session import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -76,7 +76,7 @@ def _touched(searches: DataFrame, parts: DataFrame) -> DataFrame:
         below, above = F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")
         nearest += F.greatest(below, above, F.lit(0.0)) ** 2
         farthest += F.least(below, above) ** 2
-    candidates = salted_join(searches, parts, ["parent"], "station_id")
+    candidates = lookup_join(searches, parts, ["parent"], "station_id")
     return candidates.where(nearest <= 1).select(*_AXES, *_REACH, (farthest <= 1).alias("whole"))
 
 

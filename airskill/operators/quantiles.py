@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airskill.functions.numbers import magnitude_band
-from airskill.operators.relational import salted_join
+from airskill.operators.relational import lookup_join
 from airskill.operators.sequences import sort_into_blocks, with_running_total
 from airskill.session import materialize
 
@@ -40,7 +40,7 @@ def order_statistics(
         {"below": F.sum("size").over(so_far) - F.col("size"), "n": F.sum("size").over(whole)}
     )
     holds_a_place = reduce(or_, ((p - F.col("below")).between(1, F.col("size")) for p in places.values()))
-    candidates = materialize(salted_join(distinct, histogram.where(holds_a_place), band_key, value))
+    candidates = materialize(lookup_join(distinct, histogram.where(holds_a_place), band_key, value))
 
     if candidates.where(F.col("n_distinct") > per_task).isEmpty():
         ranked = candidates.withColumn("in_band", F.sum("count").over(Window.partitionBy(*band_key).orderBy(value)))

@@ -5,6 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airskill.session import fits_broadcast
+
 SALTS = 16
 
 
@@ -33,27 +35,30 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def salted_join(
+def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join many ``rows`` to a much smaller ``lookup`` on keys of which one may be hot.
 
-    The rows of a key are spread over ``SALTS`` tasks by their column ``spread_by``. The salt also gives
-    the join shuffles of its own, which adaptive execution needs in order to split what is still too large.
-    Spark broadcasts ``lookup`` instead if it finds it small enough.
+    A lookup that is small enough is broadcast. Otherwise the rows of a key are spread over ``SALTS`` tasks
+    by their column ``spread_by``. The salt also gives the join shuffles of its own, which adaptive
+    execution needs in order to split what is still too large.
     """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    # Spark's estimate overlooks the copies, so it must not be left to consider broadcasting them.
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def with_membership(rows: DataFrame, members: DataFrame, name: str, spread_by: str | None = None) -> DataFrame:
     """Add a flag ``name``: whether some row of ``members`` equals the row in all of that table's columns.
 
-    Give ``spread_by`` where many rows may name one member; see :func:`salted_join`.
+    Give ``spread_by`` where many rows may name one member; see :func:`lookup_join`.
     """
     marked, keys = members.distinct().withColumn(name, F.lit(True)), members.columns
-    joined = salted_join(rows, marked, keys, spread_by, "left") if spread_by else rows.join(marked, keys, "left")
+    joined = lookup_join(rows, marked, keys, spread_by, "left") if spread_by else rows.join(marked, keys, "left")
     return joined.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 

@@ -7,7 +7,7 @@ from airskill.domain import FORECAST, MEASURED
 from airskill.functions.numbers import percentage
 from airskill.functions.times import hour_number, hour_start
 from airskill.operators.quantiles import beyond_fences, quartiles
-from airskill.operators.relational import complete_rows, salted_join
+from airskill.operators.relational import complete_rows, lookup_join
 from airskill.operators.sequences import BLOCK_HOURS, by_hour, hour_block, with_margins, with_next
 from airskill.operators.series import measurements, values_of
 from airskill.schemas import SERIES_KEY
@@ -77,7 +77,7 @@ def measurement_outages(facts: DataFrame) -> DataFrame:
 def outlier_flags(facts: DataFrame, spread: float = 3.0) -> DataFrame:
     """Measurements more than ``spread`` interquartile ranges outside the exact quartiles of their series."""
     values = measurements(facts)
-    fenced = salted_join(values, quartiles(values, SERIES_KEY, "value"), SERIES_KEY, "ts_hour")
+    fenced = lookup_join(values, quartiles(values, SERIES_KEY, "value"), SERIES_KEY, "ts_hour")
     return complete_rows(fenced.withColumn("direction", beyond_fences(F.col("value"), spread)), ["direction"])
 
 

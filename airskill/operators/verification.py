@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airskill.domain import FORECAST, LOCAL_ZONE, MEASURED
-from airskill.functions.scores import mean_errors, pearson
+from airskill.functions.scores import correlation_from, mean_errors, pearson
 from airskill.functions.text import normal_station_type
 from airskill.functions.times import local_date, local_hour
 from airskill.operators.quantiles import beyond_fences, quartiles
-from airskill.operators.relational import complete_rows, salted_join, top_rows
+from airskill.operators.relational import complete_rows, lookup_join, top_rows
 from airskill.operators.sequences import with_margins
 from airskill.operators.series import complete_pairs
 from airskill.schemas import FACT_KEY, PAIR_KEY, SERIES_KEY
+from airskill.session import materialize
+
+_MOMENTS = ("ff", "fm", "mm")
 
 
 def _correlation() -> Column:
@@ -51,7 +54,7 @@ def screened_metrics(pairs: DataFrame, min_observations: int = 48, spread: float
     ``mae_all`` includes the dropped pairs, to show what the screening changed.
     """
     scored = complete_pairs(pairs)
-    fenced = salted_join(scored, quartiles(scored, SERIES_KEY, "measured_value"), SERIES_KEY, "ts_hour")
+    fenced = lookup_join(scored, quartiles(scored, SERIES_KEY, "measured_value"), SERIES_KEY, "ts_hour")
     marked = fenced.withColumn("is_kept", beyond_fences(F.col("measured_value"), spread).isNull())
 
     def kept(column: str) -> Column:
@@ -69,22 +72,26 @@ def screened_metrics(pairs: DataFrame, min_observations: int = 48, spread: float
 
 def metrics_by_station_type(pairs: DataFrame, dim_station: DataFrame) -> DataFrame:
     """Pooled error figures per indicator for each station type (scope ``type``) and for the whole ``network``."""
-    typed = _series_moments(complete_pairs(pairs)).join(
-        dim_station.select("station_id", F.col("station_type").alias("stored_type")), "station_id", "left"
-    )
+    pool_key = ["indicator_id", "scope", "station_type"]
+    types = dim_station.select("station_id", F.col("station_type").alias("stored_type"))
     scopes = F.create_map(F.lit("type"), normal_station_type(F.col("stored_type")), F.lit("network"), F.lit("ALL"))
-    scoped = typed.select("*", F.explode(scopes).alias("scope", "station_type"))
+    typed = _series_moments(complete_pairs(pairs)).join(types, "station_id", "left")
+    series = materialize(typed.select("*", F.explode(scopes).alias("scope", "station_type")))
 
-    def pooled(figure: Column | str) -> Column:
-        return F.sum(F.col("n") * (F.col(figure) if isinstance(figure, str) else figure)) / F.sum("n")
+    def pooled(figure: str) -> Column:
+        return F.sum(F.col("n") * F.col(figure)) / F.sum("n")
 
-    def covariance(a: str, b: str) -> Column:
-        between_series = pooled(F.col(f"mean_{a}") * F.col(f"mean_{b}")) - pooled(f"mean_{a}") * pooled(f"mean_{b}")
-        return pooled(f"cov_{a}{b}") + between_series
+    def offset(side: str) -> Column:
+        return F.col(f"mean_{side}") - F.col(f"centre_{side}")
 
+    # Taken about the pool's means instead of its own, a series' moments simply average into the pool's.
+    centres = series.groupBy(*pool_key).agg(pooled("mean_f").alias("centre_f"), pooled("mean_m").alias("centre_m"))
+    scoped = lookup_join(series, centres, pool_key, "station_id").withColumns(
+        {f"cov_{a}{b}": F.col(f"cov_{a}{b}") + offset(a) * offset(b) for a, b in _MOMENTS}
+    )
     both_vary = (F.min("min_f") < F.max("max_f")) & (F.min("min_m") < F.max("max_m"))
-    r = F.try_divide(covariance("f", "m"), F.sqrt(covariance("f", "f") * covariance("m", "m")))
-    return scoped.groupBy("indicator_id", "scope", "station_type").agg(
+    r = correlation_from(pooled("cov_fm"), pooled("cov_ff"), pooled("cov_mm"))
+    return scoped.groupBy(*pool_key).agg(
         F.sum("n").alias("n"),
         F.count("*").alias("n_stations"),
         pooled("mae").alias("mae"),
@@ -103,7 +110,7 @@ def _series_moments(scored: DataFrame) -> DataFrame:
         *mean_errors(),
         F.avg(F.col("diff") * F.col("diff")).alias("mse"),
         *(of(column).alias(f"{figure}_{side}") for side, column in sides.items() for figure, of in figures.items()),
-        *(F.covar_pop(sides[a], sides[b]).alias(f"cov_{a}{b}") for a, b in ("ff", "fm", "mm")),
+        *(F.covar_pop(sides[a], sides[b]).alias(f"cov_{a}{b}") for a, b in _MOMENTS),
     )
 
 
@@ -118,7 +125,7 @@ def grid_cell_metrics(pairs: DataFrame, dim_station: DataFrame, cells_per_degree
         *(F.floor(F.col(axis) * cells_per_degree + 0.5).alias(f"cell_{axis}") for axis in ("lat", "lon")),
     )
     scored = complete_pairs(pairs)
-    hours = salted_join(scored, cells, ["station_id"], "ts_hour").groupBy(*cell_key, "ts_hour").agg(
+    hours = lookup_join(scored, cells, ["station_id"], "ts_hour").groupBy(*cell_key, "ts_hour").agg(
         F.avg("diff").alias("error"), (F.max("measured_value") - F.min("measured_value")).alias("spread")
     )
     scores = hours.groupBy(*cell_key).agg(

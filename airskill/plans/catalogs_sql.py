@@ -89,17 +89,19 @@ FROM records WHERE feed = 'indicators'"""
 CATALOG_FIELD_PROFILE = f"""
 WITH RECURSIVE {_RECORDS},
 objects AS (SELECT * FROM records WHERE json_type(item) = 'OBJECT'),
-fields(feed, loaded_at, field_name, item) AS (
-    SELECT feed, loaded_at, NULL::TEXT, item FROM objects
+fields(feed, record, loaded_at, field_name, item) AS (
+    SELECT feed, [payload_id, position], loaded_at, NULL::TEXT, item FROM objects
     UNION ALL
-    SELECT feed, loaded_at, concat_ws('.', field_name, unnest(json_keys(item))), unnest(json_extract(item, '$.*'))
+    SELECT feed, record, loaded_at, concat_ws('.', field_name, unnest(json_keys(item))),
+           unnest(json_extract(item, '$.*'))
     FROM fields WHERE json_type(item) = 'OBJECT'),
 leaves AS (
     SELECT *, CASE json_type(item) WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean'
                                    WHEN 'VARCHAR' THEN 'string' ELSE 'number' END AS kind
     FROM fields WHERE json_type(item) NOT IN ('OBJECT', 'NULL'))
-SELECT feed, field_name, (SELECT count(*) FROM objects o WHERE o.feed = l.feed) AS n_records, count(*) AS n_filled,
-       string_agg(DISTINCT kind, ',' ORDER BY kind) AS kinds, min(loaded_at) AS first_seen
+SELECT feed, field_name, (SELECT count(*) FROM objects o WHERE o.feed = l.feed) AS n_records,
+       count(DISTINCT record) AS n_filled, string_agg(DISTINCT kind, ',' ORDER BY kind) AS kinds,
+       min(loaded_at) AS first_seen
 FROM leaves l GROUP BY feed, field_name"""
 
 INDICATOR_UNIT_CHECK = f"""

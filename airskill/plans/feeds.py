@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from airskill.domain import POLLUTANTS
 from airskill.jobs.load import FORECASTS, MEASUREMENTS, load_and_go_on
 from airskill.jobs.providers import Recordings, WebServices
+from airskill.operators.dimensions import advertised_indicators, station_indicator_pairs
 from airskill.plans.common import DIMENSIONS, REFRESH_TIME, REQUEST_TIME, new_warehouse, read_stations
 from airskill.sources import harvest, requests
+from airskill.sources.catalogs import parse_stations
 from airskill.sources.layers import read_layer, read_payloads, read_tables
 from airskill.sources.responses import delivery_outcome, payload_verdicts
 from airskill.sources.transports import RecordedTransport
 
 
+def _recorded_measurements(spark: SparkSession, data_dir: str) -> RecordedTransport:
+    return RecordedTransport(read_layer(spark, data_dir, "measurement_payloads"), MEASUREMENTS.request_columns)
+
+
 def measurement_requests(
     spark: SparkSession, data_dir: str, as_of: datetime = REQUEST_TIME, station_codes: Collection[str] | None = None
 ) -> DataFrame:
@@ -36,8 +42,7 @@ def fetch_recorded_payloads(
 ) -> DataFrame:
     """Ask for the day's measurements of all stations, and answer from the recordings."""
     asked = requests.measurement_requests(read_stations(spark, data_dir), as_of, days=0)
-    transport = RecordedTransport(read_layer(spark, data_dir, "measurement_payloads"), MEASUREMENTS.request_columns)
-    answers = requests.fetch_payloads(asked, transport, strict=strict)
+    answers = requests.fetch_payloads(asked, _recorded_measurements(spark, data_dir), strict=strict)
     return answers.select("station_id", "indicator_id", "payload_id", "http_status", "outcome", "body")
 
 
@@ -101,6 +106,13 @@ def harvest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.harvest_readings(payloads, read_stations(spark, data_dir))
 
 
+def harvest_advertised(spark: SparkSession, data_dir: str, as_of: datetime = REFRESH_TIME) -> DataFrame:
+    """Ask for the day's readings of everything that the stations advertise, and answer from the recordings."""
+    advertised = advertised_indicators(parse_stations(read_payloads(spark, data_dir, "station_payloads")))
+    asked = requests.series_requests(station_indicator_pairs(advertised), as_of, days=0)
+    return harvest.harvest_requests(asked, _recorded_measurements(spark, data_dir), read_stations(spark, data_dir))
+
+
 def station_last_hour(spark: SparkSession, data_dir: str, station: int | str | None = None) -> DataFrame:
     """The recorded readings at the network's latest time, of all stations or one given by id or code."""
     payloads = read_payloads(spark, data_dir, "measurement_payloads")

@@ -1,5 +1,6 @@
 """The results of :mod:`airskill.plans.feeds` in DuckDB SQL."""
 
+from airskill.plans.catalogs_sql import STATION_INDICATOR_PAIRS
 from airskill.plans.common_sql import elements
 
 FORECAST_RAW = "json_object('time', time_text, 'value', value, 'code', indicator_code)::TEXT"
@@ -99,10 +100,13 @@ SELECT station_id, lat AS latitude, lon AS longitude,
        '2025-10-23' AS start_date, '2025-10-30' AS end_date, 'UTC' AS timezone, 'cams_europe' AS domains
 FROM dim_station"""
 
-FETCH_RECORDED_PAYLOADS = f"""
-WITH answers AS (
+_ANSWERS = """
+answers AS (
     SELECT * FROM measurement_payloads WHERE date_range = '30.10.2025,30.10.2025'
-    QUALIFY row_number() OVER (PARTITION BY station_id, indicator_id ORDER BY fetched_at DESC, payload_id DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY station_id, indicator_id ORDER BY fetched_at DESC, payload_id DESC) = 1)"""
+
+FETCH_RECORDED_PAYLOADS = f"""
+WITH {_ANSWERS}
 SELECT station_id, indicator_id, payload_id, http_status,
        CASE WHEN http_status = 200 THEN 'ok' WHEN http_status <> 200 THEN 'http_error' ELSE 'no_answer' END AS outcome,
        CASE WHEN http_status = 200 THEN body END AS body
@@ -130,6 +134,14 @@ SELECT payload_id, position, station_id, station_name, station_type, station_cod
        measured, value, error_status
 FROM harvest LEFT JOIN dim_station USING (station_id)"""
 
+HARVEST_ADVERTISED = f"""
+WITH {_ANSWERS},
+asked AS (SELECT * FROM ({STATION_INDICATOR_PAIRS}) LEFT JOIN answers USING (station_id, indicator_id))
+SELECT * FROM ({HARVEST_READINGS}) SEMI JOIN asked USING (payload_id)
+UNION ALL BY NAME
+SELECT 0 AS position, station_id, station_name, station_type, station_code, indicator_id, 'not recorded' AS error_status
+FROM asked LEFT JOIN dim_station USING (station_id) WHERE payload_id IS NULL"""
+
 STATION_LAST_HOUR = f"""
 SELECT payload_id, position, station_id, station_name, station_code, station_type, indicator_id, indicator_name,
        formula, unit, description, value, measured, monitoring_id

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airskill.plans.common import DIMENSIONS, STAGING, STREAM_TIME, new_warehouse
 from airskill.sources.layers import read_layer
-from airskill.sources.warehouse import Warehouse
-from airskill.streaming.base import Landing, StreamJob, backfill
+from airskill.streaming.base import StreamJob, backfill
 from airskill.streaming.comparison import LiveComparison
 from airskill.streaming.episodes import PoorAirEpisodes
 from airskill.streaming.ingest import PayloadIngest
@@ -15,48 +14,44 @@ from airskill.streaming.refresh import IncrementalRefresh
 from airskill.streaming.summaries import HourlyRollup, RunningMetrics, StationFreshness
 
 
-def _folders(spark: SparkSession, data_dir: str, *stored_tables: str) -> tuple[Warehouse, Landing]:
-    warehouse = new_warehouse(spark, data_dir, *stored_tables)
-    return warehouse, Landing(spark, f"{warehouse.root}/landing")
-
-
 def _backfill(job: StreamJob, data_dir: str, *streamed_tables: str, order: str = "loaded_at") -> DataFrame:
     return backfill(job, {table: read_layer(job.spark, data_dir, table) for table in streamed_tables}, order)
 
 
 def stream_incremental_refresh(spark: SparkSession, data_dir: str, as_of: datetime = STREAM_TIME) -> DataFrame:
     """Stream both staged feeds into the stored facts, and return these afterwards."""
-    job = IncrementalRefresh(*_folders(spark, data_dir, "hourly_facts", "load_runs", *DIMENSIONS), lambda: as_of)
-    return _backfill(job, data_dir, *STAGING)
+    warehouse = new_warehouse(spark, data_dir, "hourly_facts", "load_runs", *DIMENSIONS)
+    return _backfill(IncrementalRefresh(warehouse, clock=lambda: as_of), data_dir, *STAGING)
 
 
 def stream_live_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both staged feeds into hourly pairs, and return their final state."""
-    return _backfill(LiveComparison(*_folders(spark, data_dir, "load_runs", "dim_indicator")), data_dir, *STAGING)
+    return _backfill(LiveComparison(new_warehouse(spark, data_dir, "load_runs", "dim_indicator")), data_dir, *STAGING)
 
 
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded measurement responses, and return the readings of the good ones."""
-    return _backfill(PayloadIngest(*_folders(spark, data_dir)), data_dir, "measurement_payloads", order="fetched_at")
+    job = PayloadIngest(new_warehouse(spark, data_dir))
+    return _backfill(job, data_dir, "measurement_payloads", order="fetched_at")
 
 
 def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged readings against the stored forecasts, and return the final error figures."""
-    job = RunningMetrics(*_folders(spark, data_dir, "load_runs", "hourly_facts"))
+    job = RunningMetrics(new_warehouse(spark, data_dir, "load_runs", "hourly_facts"))
     return _backfill(job, data_dir, "stg_measurements")
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged readings, and return their final hourly figures."""
-    return _backfill(HourlyRollup(*_folders(spark, data_dir, "load_runs")), data_dir, "stg_measurements")
+    return _backfill(HourlyRollup(new_warehouse(spark, data_dir, "load_runs")), data_dir, "stg_measurements")
 
 
 def stream_station_freshness(spark: SparkSession, data_dir: str, as_of: datetime = STREAM_TIME) -> DataFrame:
     """Stream the staged readings, and return which stations have reported recently."""
-    job = StationFreshness(*_folders(spark, data_dir, "load_runs", "dim_station"), lambda: as_of)
+    job = StationFreshness(new_warehouse(spark, data_dir, "load_runs", "dim_station"), clock=lambda: as_of)
     return _backfill(job, data_dir, "stg_measurements")
 
 
 def stream_poor_air_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the hourly facts, and return every station's episodes of poor air."""
-    return _backfill(PoorAirEpisodes(*_folders(spark, data_dir)), data_dir, "hourly_facts", order="ts_hour")
+    return _backfill(PoorAirEpisodes(new_warehouse(spark, data_dir)), data_dir, "hourly_facts", order="ts_hour")

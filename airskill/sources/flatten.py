@@ -77,19 +77,26 @@ def flatten_json(payloads: DataFrame, record_path: str | None = None, max_column
     The names are found in the documents, which takes a job. More than ``max_columns`` is an error.
     """
     records = with_evaluated(json_records(payloads, record_path), fields=leaf_fields(F.col("record")))
-    found = records.select(F.explode("fields.field_name")).distinct().limit(max_columns + 1).collect()
+    found = records.select(F.inline(F.transform("fields", _column_of))).distinct().take(max_columns + 1)
     if len(found) > max_columns:
         raise ValueError(f"the documents have more than {max_columns} different fields, too many for one table")
-    names = sorted(row[0] for row in found)
+    columns = sorted(found)
+    cells = [json_text(F.get(_called(F.col("fields"), name), repeat)["value"]) for name, repeat in columns]
+    return records.select(*_RECORD_KEY, *cells).toDF(*_unambiguous([*_RECORD_KEY, *(name for name, _ in columns)]))
 
-    def text_of(name: str) -> Column:
-        return json_text(F.get("fields", (F.array_position("fields.field_name", name) - 1).cast("int"))["value"])
 
-    return records.select(*_RECORD_KEY, *map(text_of, names)).toDF(*_unambiguous([*_RECORD_KEY, *names]))
+def _called(fields: Column, name: Column | str) -> Column:
+    return F.filter(fields, lambda field: field["field_name"] == name)
+
+
+def _column_of(field: Column, index: Column) -> Column:
+    """The name of one of a record's ``fields``, and how often it came before: a key may hold dots itself."""
+    repeat = F.array_size(_called(F.slice("fields", 1, index), field["field_name"]))
+    return F.struct(field["field_name"].alias("field_name"), repeat.alias("repeat"))
 
 
 def _unambiguous(names: Sequence[str]) -> list[str]:
-    """Number the names that repeat an earlier one but for case, since Spark could not tell them apart."""
+    """Number the names that repeat an earlier one, in any case, since Spark could not tell them apart."""
     seen, result = Counter(), []
     for name in names:
         seen[name.lower()] += 1
@@ -101,10 +108,14 @@ def field_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and dotted field: how many records fill it, with which JSON kinds, and since when."""
     per_feed = [json_records(payloads).withColumn("feed", F.lit(feed)) for feed, payloads in feeds.items()]
     records = reduce(DataFrame.unionByName, per_feed).where(json_members(F.col("record")).isNotNull())
-    values = records.select("feed", "loaded_at", F.inline(leaf_fields(F.col("record"))))
+    leaves = with_evaluated(records, fields=leaf_fields(F.col("record"))).select("*", F.posexplode("fields"))
+    is_first = _column_of(F.col("col"), F.col("pos"))["repeat"] == 0
+    values = leaves.select("feed", "loaded_at", "col.*", is_first.alias("is_first"))
     kinds = [F.when(F.bool_or(F.col("kind") == kind), kind) for kind in ("array", "boolean", "number", "string")]
     fields = values.withColumn("kind", json_kind(F.col("value"))).groupBy("feed", "field_name").agg(
-        F.count("*").alias("n_filled"), F.concat_ws(",", *kinds).alias("kinds"), F.min("loaded_at").alias("first_seen")
+        F.count_if("is_first").alias("n_filled"),
+        F.concat_ws(",", *kinds).alias("kinds"),
+        F.min("loaded_at").alias("first_seen"),
     )
     return fields.join(records.groupBy("feed").agg(F.count("*").alias("n_records")), "feed").select(
         "feed", "field_name", "n_records", "n_filled", "kinds", "first_seen"

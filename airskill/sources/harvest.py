@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from airskill.functions.numbers import finite_number, whole_number
 from airskill.functions.times import wall_clock
-from airskill.operators.relational import salted_join
+from airskill.operators.relational import lookup_join
 from airskill.operators.series import select_station
+from airskill.sources.requests import Transport, fetch_payloads
 from airskill.sources.responses import decode_measurements, distinct_payloads
 
+_ITEM_FIELDS = ("id", "indicator", "measured", "value")
+
 
 def coerce_readings(items: DataFrame) -> DataFrame:
     """Type the text columns ``measured``, a local time, and ``value``. What cannot be read becomes null."""
@@ -38,15 +41,27 @@ def _readings(decoded: DataFrame) -> DataFrame:
     )
 
 
-def harvest_readings(payloads: DataFrame, dim_station: DataFrame) -> DataFrame:
-    """One row per item of each readable response, and one row with an ``error_status`` for any other."""
-    readings = _readings(distinct_payloads(decode_measurements(payloads)))
-    return salted_join(readings, dim_station, ["station_id"], "payload_id", "left").select(
+def _with_stations(readings: DataFrame, dim_station: DataFrame) -> DataFrame:
+    stations = dim_station.select("station_id", "station_name", "station_type", "station_code")
+    return lookup_join(readings, stations, ["station_id"], "payload_id", "left").select(
         "payload_id", "position", "station_id", "station_name", "station_type", "station_code",
         "indicator_id", "monitoring_id", "measured", "value", "error_status",
     )
 
 
+def harvest_readings(payloads: DataFrame, dim_station: DataFrame) -> DataFrame:
+    """One row per item of each readable response, and one row with an ``error_status`` for any other."""
+    return _with_stations(_readings(distinct_payloads(decode_measurements(payloads, _ITEM_FIELDS))), dim_station)
+
+
+def harvest_requests(requests: DataFrame, transport: Transport, dim_station: DataFrame) -> DataFrame:
+    """Send measurement requests, and read their answers like :func:`harvest_readings`."""
+    answers = fetch_payloads(requests, transport)
+    if "payload_id" not in answers.columns:
+        answers = answers.withColumn("payload_id", F.xxhash64(*requests.columns))
+    return _with_stations(_readings(decode_measurements(answers, _ITEM_FIELDS)), dim_station)
+
+
 def latest_snapshot(readings: DataFrame, time_column: str = "measured") -> DataFrame:
     """The rows at the latest time of the whole table. Stations that lag behind have none."""
     return readings.where(F.col(time_column) == readings.agg(F.max(time_column)).scalar())
@@ -56,7 +71,8 @@ def station_last_hour(
     payloads: DataFrame, dim_station: DataFrame, dim_indicator: DataFrame, station: int | str | None = None
 ) -> DataFrame:
     """What every station, or one given by id or code, read at the network's latest time, with names and units."""
-    snapshot = latest_snapshot(_readings(decode_measurements(payloads))).drop("error_status").distinct()
+    readings = _readings(decode_measurements(payloads, _ITEM_FIELDS))
+    snapshot = latest_snapshot(readings).drop("error_status").distinct()
     described = select_station(snapshot, dim_station, station).join(dim_station, "station_id", "left")
     return described.join(dim_indicator, "indicator_id", "left").select(
         "payload_id", "position", "station_id", "station_name", "station_code", "station_type",

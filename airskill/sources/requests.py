@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airskill.domain import LOCAL_ZONE, LOOK_BACK_DAYS, POLLUTANTS
 from airskill.functions.times import as_utc
 from airskill.operators.relational import select_members
+from airskill.schemas import SERIES_KEY
 from airskill.sources.responses import OK, delivery_outcome
 
 # Fixed parameter values of the two services.
@@ -23,6 +24,12 @@ def _look_back(as_of: datetime, days: int, zone: str) -> tuple[date, date]:
     return today - timedelta(days=days), today
 
 
+def series_requests(series: DataFrame, as_of: datetime, days: int, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One measurement request per row of ``series``, for the local dates from ``days`` ago to today."""
+    date_range = ",".join(day.strftime("%d.%m.%Y") for day in _look_back(as_of, days, zone))
+    return series.select(*SERIES_KEY, F.lit(REQUEST_TYPE).alias("request_type"), F.lit(date_range).alias("date_range"))
+
+
 def measurement_requests(
     dim_station: DataFrame,
     as_of: datetime,
@@ -31,14 +38,10 @@ def measurement_requests(
     days: int = LOOK_BACK_DAYS,
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
-    """One request per selected station and indicator, for the local dates from ``days`` ago to today."""
-    date_range = ",".join(day.strftime("%d.%m.%Y") for day in _look_back(as_of, days, zone))
-    return select_members(dim_station, "station_code", station_codes).select(
-        "station_id",
-        F.explode(F.lit(sorted(set(indicator_ids))).cast("array<bigint>")).alias("indicator_id"),
-        F.lit(REQUEST_TYPE).alias("request_type"),
-        F.lit(date_range).alias("date_range"),
-    )
+    """The :func:`series_requests` for every selected station and indicator."""
+    indicator = F.explode(F.lit(sorted(set(indicator_ids))).cast("array<bigint>"))
+    series = select_members(dim_station, "station_code", station_codes).withColumn("indicator_id", indicator)
+    return series_requests(series, as_of, days, zone)
 
 
 def forecast_requests(

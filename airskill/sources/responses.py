@@ -21,8 +21,6 @@ from airskill.operators.relational import with_evaluated
 OK = "ok"
 ALL_CODES = tuple(FORECAST_CODES.values())
 
-MEASUREMENT_BODY = "array<struct<id:string, indicator:string, measured:string, value:string>>"
-
 
 def delivery_outcome() -> Column:
     """``no_answer``, ``http_error`` or ``ok``, from ``http_status`` alone."""
@@ -59,10 +57,11 @@ def _with_verdict(rows: DataFrame, shaped: Column, bad_time: Column, bad_value:
     return with_evaluated(rows, verdict=verdict, n_entries=F.when(shaped, n_entries).cast("bigint"))
 
 
-def decode_measurements(payloads: DataFrame) -> DataFrame:
+def decode_measurements(payloads: DataFrame, fields: Collection[str] = ("measured", "value")) -> DataFrame:
     """Add ``items``, which is null unless the response was delivered and is a JSON array of objects."""
-    parsed = with_evaluated(payloads, items=_delivered_body(MEASUREMENT_BODY))
-    return parsed.withColumn("items", F.when(F.forall("items", lambda item: item.isNotNull()), F.col("items")))
+    item = ", ".join(f"{name}:string" for name in fields)
+    parsed = with_evaluated(payloads, items=_delivered_body(f"array<struct<{item}>>"))
+    return parsed.withColumn("items", F.when(F.forall("items", F.isnotnull), F.col("items")))
 
 
 def inspect_measurements(payloads: DataFrame) -> DataFrame:

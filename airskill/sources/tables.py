@@ -8,6 +8,7 @@ A table may start from plain Parquet data or another table, which is then read i
 """
 
 import copy
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
@@ -54,7 +55,7 @@ class ByRun:
         return self.value().isin(list(run_ids))
 
 
-class StoredTable:
+class StoredTable(ABC):
     """What all kinds of table share: a folder, a declared schema and numbered writes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -74,8 +75,19 @@ class StoredTable:
             files.create_file(self.spark, f"{self.path}/_origin", origin)
 
     def superseded(self) -> list[str]:
-        """Folders that newer writes have replaced, for a retention policy to clear once no reader is left."""
-        return []
+        """What newer writes have replaced, for a retention policy to clear once no reader is left on it."""
+        published, in_use = self._published(), self._writes_in_use()
+        finished = [number for number in sorted(self._begun()) if number <= max(published, default=0)]
+        folders = [self._folder(number) for number in finished if number not in in_use]
+        return folders + [self._marker(number, tag) for number, tag in published.items() if number not in in_use]
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's rows as they are now. Later writes do not change the result."""
+
+    @abstractmethod
+    def _writes_in_use(self) -> Collection[int]:
+        """The numbers of the writes that hold current rows."""
 
     def _origin(self) -> DataFrame | None:
         origin = files.read_file(self.spark, f"{self.path}/_origin")
@@ -93,7 +105,7 @@ class StoredTable:
         names = (marker.rpartition("/")[2].partition("-") for marker in markers)
         return dict(sorted((int(number), tag) for number, _, tag in names))
 
-    def _folder(self, number: int) -> str:
+    def _folder(self, number: int | str) -> str:
         return f"{self.path}/write={number}"
 
     def _begun(self) -> list[int]:
@@ -103,8 +115,11 @@ class StoredTable:
     def _next_number(self) -> int:
         return max([0, *self._begun(), *self._published()]) + 1
 
+    def _marker(self, number: int, tag: str) -> str:
+        return f"{self.path}/_published/{number}-{tag}"
+
     def _publish(self, number: int, tag: str = "") -> None:
-        files.create_file(self.spark, f"{self.path}/_published/{number}-{tag}")
+        files.create_file(self.spark, self._marker(number, tag))
 
     def _write(self, rows: DataFrame, tag: str = "") -> None:
         number = self._next_number()
@@ -123,32 +138,31 @@ class SnapshotTable(StoredTable):
     """A table that is replaced as a whole, such as a dimension."""
 
     def read(self) -> DataFrame:
-        newest = max(self._published(), default=None)
-        return self._scan([], self._origin()) if newest is None else self._scan([self._folder(newest)])
+        folders = [self._folder(number) for number in self._writes_in_use()]
+        return self._scan(folders, None if folders else self._origin())
 
     def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
         self._write(rows)
 
-    def superseded(self) -> list[str]:
-        newest = max(self._published(), default=0)
-        return [self._folder(number) for number in sorted(self._begun()) if number < newest]
+    def _writes_in_use(self) -> Collection[int]:
+        return list(self._published())[-1:]
 
 
 class LogTable(StoredTable):
     """A table that only grows, such as the check history."""
 
     def read(self) -> DataFrame:
-        return self._scan([self._folder(number) for number in self._published()], self._origin())
-
-    def holds(self, tag: str) -> bool:
-        """Whether rows were appended under ``tag``."""
-        return tag in self._published().values()
+        return self._scan([self._folder(number) for number in self._writes_in_use()], self._origin())
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows``. Rows with a ``tag`` are added only once, however often the call is repeated."""
-        if not (tag and self.holds(tag)):
+        if not (tag and tag in self._published().values()):
             self._write(rows, tag)
 
+    def _writes_in_use(self) -> Collection[int]:
+        return self._published().keys()
+
 
 class PartitionedTable(StoredTable):
     """A large table of which a write replaces only some days or runs."""
@@ -161,22 +175,18 @@ class PartitionedTable(StoredTable):
 
     def partitions(self) -> list:
         """The days or runs that have been written, in ascending order."""
-        return sorted(dict(self._partition_folders()))
+        return sorted(self._current_writes())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of the given days or runs."""
-        if partitions is not None and not partitions:
-            return self._scan([])
-        current = dict(self._partition_folders())
-        original = self._origin()
-        if original is not None and current:
+        current, original = self._current_writes(), self._origin()
+        if partitions is not None:
+            unwritten = set(partitions) - set(current)
+            current = {value: number for value, number in current.items() if value in partitions}
+            original = original.where(self.partitioning.among(unwritten)) if original and unwritten else None
+        elif original and current:
             original = original.where(~self.partitioning.value().isin(list(current)))
-        if partitions is None:
-            return self._scan(current.values(), original)
-
-        unwritten = set(partitions) - set(current)
-        original = original.where(self.partitioning.among(unwritten)) if original and unwritten else None
-        return self._scan([current[value] for value in set(partitions) - unwritten], original)
+        return self._scan([self._partition_folder(number, value) for value, number in current.items()], original)
 
     def replace(self, rows: DataFrame | None, partitions: Collection, rebalance: bool = True) -> None:
         """Make ``rows`` the whole content of the given days or runs, all at once. None empties them.
@@ -193,7 +203,7 @@ class PartitionedTable(StoredTable):
             writer = placed.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
             writer.parquet(self._folder(number))
         for value in partitions:
-            files.make_folder(self.spark, f"{self._folder(number)}/{name}={value}")
+            files.make_folder(self.spark, self._partition_folder(number, value))
         self._publish(number)
 
     def merge(
@@ -211,15 +221,25 @@ class PartitionedTable(StoredTable):
         return sorted(touched)
 
     def superseded(self) -> list[str]:
-        folders = self._partition_folders()
-        current = dict(folders)
-        return [folder for value, folder in folders if folder != current[value]]
+        current, in_use = self._current_writes(), self._writes_in_use()
+        outdated = [(n, value) for n, value in self._written_partitions() if n in in_use and n != current[value]]
+        return super().superseded() + [self._partition_folder(*partition) for partition in outdated]
+
+    def _partition_folder(self, number: int | str, value: date | int | str) -> str:
+        return f"{self._folder(number)}/{self.partitioning.name}={value}"
 
-    def _partition_folders(self) -> list[tuple[date | int, str]]:
-        """The day or run and the path of every published partition folder, oldest write first."""
+    def _written_partitions(self) -> list[tuple[int, date | int]]:
+        """The number of every published write with each day or run in it, oldest write first."""
         published, found = self._published(), []
-        for folder in files.matching_paths(self.spark, f"{self._folder('*')}/{self.partitioning.name}=*"):
+        for folder in files.matching_paths(self.spark, self._partition_folder("*", "*")):
             number, value = (part.partition("=")[2] for part in folder.split("/")[-2:])
             if int(number) in published:
-                found.append((int(number), self.partitioning.parse(value), folder))
-        return [(value, folder) for _, value, folder in sorted(found)]
+                found.append((int(number), self.partitioning.parse(value)))
+        return sorted(found)
+
+    def _current_writes(self) -> dict[date | int, int]:
+        """For each day or run, the number of the last write that replaced it."""
+        return {value: number for number, value in self._written_partitions()}
+
+    def _writes_in_use(self) -> Collection[int]:
+        return set(self._current_writes().values())

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airskill.operators.relational import keep_last, salted_join
+from airskill.operators.relational import keep_last, lookup_join
 from airskill.schemas import ANSWER
 from airskill.session import ship_with_tasks
 
@@ -46,9 +46,11 @@ class RecordedTransport:
     def __call__(self, requests: DataFrame, max_in_flight: int) -> DataFrame:
         keys, types = list(self.keys), dict(requests.dtypes)
         recordings = self.recordings.withColumns({key: F.col(key).cast(types[key]) for key in keys})
-        asked_for = salted_join(recordings, requests.select(keys), keys, "payload_id", "left_semi")
+        asked_for = lookup_join(recordings, requests.select(keys), keys, "payload_id", "left_semi")
         answers = asked_for.select(*keys, "fetched_at", "payload_id", *_ANSWER_SCHEMA.names)
-        return requests.join(keep_last(answers, keys, ["fetched_at", "payload_id"]).drop("fetched_at"), keys, "left")
+        newest = keep_last(answers, keys, ["fetched_at", "payload_id"]).drop("fetched_at")
+        error_text = F.when(F.isnull("payload_id"), "not recorded").otherwise(F.col("error_text"))
+        return requests.join(newest, keys, "left").withColumn("error_text", error_text)
 
 
 @dataclass(frozen=True)

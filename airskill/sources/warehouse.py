@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from airskill.schemas import (
     FACT_KEY,
     FORECAST_KEY,
+    PAIR_KEY,
     QUARANTINED_FACTS,
     READING_KEY,
     STORED_FACTS,
@@ -17,6 +18,9 @@ from airskill.schemas import (
 from airskill.sources import files
 from airskill.sources.tables import ByDay, ByRun, LogTable, PartitionedTable, SnapshotTable, StoredTable
 
+# Most scans want one observation type, and this order lets them skip the pages of the other.
+_FACT_ORDER = ["observation_type", *PAIR_KEY]
+
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` is the root of a warehouse rather than a folder of plain Parquet tables."""
@@ -50,7 +54,7 @@ class Warehouse:
         self.dim_indicator = table(SnapshotTable, "mart", "dim_indicator")
         self.dim_time = table(SnapshotTable, "mart", "dim_time", schema=TIME_DIMENSION)
         self.hourly_facts = table(
-            PartitionedTable, "mart", "hourly_facts", ByDay("ts_hour"), FACT_KEY, schema=STORED_FACTS
+            PartitionedTable, "mart", "hourly_facts", ByDay("ts_hour"), _FACT_ORDER, schema=STORED_FACTS
         )
 
         self.test_results = table(LogTable, "quality", "test_results")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airskill.schemas import TABLES
 from airskill.session import cached
 from airskill.sources import files
+from airskill.sources.tables import StoredTable
 from airskill.sources.warehouse import Warehouse
 
 Clock = Callable[[], datetime]
@@ -47,15 +48,21 @@ class Landing:
 
 
 class StreamJob(ABC):
-    """A stream from a landing folder into stored tables. Its own files live in ``streams/<name>``."""
+    """A stream from a landing folder, by default the warehouse's ``landing``, into stored tables."""
 
     name: str
     output_mode = "append"
 
-    def __init__(self, warehouse: Warehouse, landing: Landing):
-        self.spark, self.warehouse, self.landing = warehouse.spark, warehouse, landing
+    def __init__(self, warehouse: Warehouse, landing: Landing | None = None):
+        self.spark, self.warehouse = warehouse.spark, warehouse
+        self.landing = landing or Landing(self.spark, f"{warehouse.root}/landing")
         self.folder = f"{warehouse.root}/streams/{self.name}"
 
+    @property
+    def tables(self) -> dict[str, StoredTable]:
+        """The tables that belong to this job alone."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, StoredTable)}
+
     @abstractmethod
     def stream(self) -> DataFrame:
         """The streaming query."""

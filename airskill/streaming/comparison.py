@@ -26,7 +26,7 @@ class LiveComparison(StreamJob):
     name = "live_comparison"
     output_mode = "update"
 
-    def __init__(self, warehouse: Warehouse, landing: Landing, lateness_hours: int = LATENESS_HOURS):
+    def __init__(self, warehouse: Warehouse, landing: Landing | None = None, lateness_hours: int = LATENESS_HOURS):
         super().__init__(warehouse, landing)
         self.lateness_hours = lateness_hours
         self.pairs = PartitionedTable(self.spark, f"{self.folder}/pairs", _PAIRS, ByDay("ts_hour"), PAIR_KEY)

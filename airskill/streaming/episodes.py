@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airskill.functions.times import hour_number, utc_date
 from airskill.operators.readings import poor_air_episodes, poor_measurements
-from airskill.operators.relational import overwrite_rows, salted_join
+from airskill.operators.relational import lookup_join, overwrite_rows
 from airskill.schemas import PAIR_KEY
 from airskill.sources.tables import ByDay, PartitionedTable, SnapshotTable
 from airskill.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ class PoorAirEpisodes(StreamJob):
 
     name = "poor_air_episodes"
 
-    def __init__(self, warehouse: Warehouse, landing: Landing, max_step_hours: int = 3):
+    def __init__(self, warehouse: Warehouse, landing: Landing | None = None, max_step_hours: int = 3):
         super().__init__(warehouse, landing)
         self.max_step_hours = max_step_hours
         self.poor = PartitionedTable(self.spark, f"{self.folder}/poor_hours", _POOR, ByDay("ts_hour"), PAIR_KEY)
@@ -41,14 +41,14 @@ class PoorAirEpisodes(StreamJob):
             return
         arrivals = batch.groupBy("station_id").agg(F.min("ts_hour").alias("earliest"))
         step = hour_number("earliest") - hour_number("last_hour")
-        stored = salted_join(self.episodes.read(), arrivals, ["station_id"], "first_hour", "left")
+        stored = lookup_join(self.episodes.read(), arrivals, ["station_id"], "first_hour", "left")
         stored = stored.withColumn("reopened", F.coalesce(step <= self.max_step_hours, F.lit(False)))
 
         beginnings = stored.where("reopened").select("station_id", "first_hour").union(arrivals)
         rebuild = beginnings.groupBy("station_id").agg(F.min("first_hour").alias("since"))
         first_day = rebuild.agg(utc_date(F.min("since"))).first()[0]
         recent = self.poor.read([day for day in self.poor.partitions() if day >= first_day])
-        affected = salted_join(recent, rebuild, ["station_id"], "ts_hour").where(F.col("ts_hour") >= F.col("since"))
+        affected = lookup_join(recent, rebuild, ["station_id"], "ts_hour").where(F.col("ts_hour") >= F.col("since"))
 
         rebuilt = poor_air_episodes(affected, self.max_step_hours)
         self.episodes.replace(stored.where(~F.col("reopened")).select(rebuilt.columns).unionByName(rebuilt))

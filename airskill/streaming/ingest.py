@@ -29,7 +29,7 @@ class PayloadIngest(StreamJob):
 
     name = "payload_ingest"
 
-    def __init__(self, warehouse: Warehouse, landing: Landing):
+    def __init__(self, warehouse: Warehouse, landing: Landing | None = None):
         super().__init__(warehouse, landing)
         self.readings = LogTable(self.spark, f"{self.folder}/readings", _READINGS)
         self.quarantine = LogTable(

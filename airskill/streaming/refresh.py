@@ -17,7 +17,7 @@ class IncrementalRefresh(StreamJob):
 
     name = "incremental_refresh"
 
-    def __init__(self, warehouse: Warehouse, landing: Landing, clock: Clock = utc_now):
+    def __init__(self, warehouse: Warehouse, landing: Landing | None = None, clock: Clock = utc_now):
         super().__init__(warehouse, landing)
         self.clock = clock
 

@@ -39,7 +39,7 @@ class RunningMetrics(StreamJob):
 
     name = "running_metrics"
 
-    def __init__(self, warehouse: Warehouse, landing: Landing):
+    def __init__(self, warehouse: Warehouse, landing: Landing | None = None):
         super().__init__(warehouse, landing)
         self.hours = PartitionedTable(self.spark, f"{self.folder}/hours", STORED_FACTS, ByDay("ts_hour"), PAIR_KEY)
         self.days = PartitionedTable(self.spark, f"{self.folder}/days", _DAILY_ERRORS, ByDay("first_hour"), SERIES_KEY)
@@ -75,7 +75,7 @@ class HourlyRollup(StreamJob):
 
     name = "hourly_rollup"
 
-    def __init__(self, warehouse: Warehouse, landing: Landing):
+    def __init__(self, warehouse: Warehouse, landing: Landing | None = None):
         super().__init__(warehouse, landing)
         by_day = ByDay("measured_at")
         self.readings = PartitionedTable(self.spark, f"{self.folder}/readings", _READINGS, by_day, READING_KEY)
@@ -98,7 +98,7 @@ class StationFreshness(StreamJob):
     name = "station_freshness"
     output_mode = "complete"
 
-    def __init__(self, warehouse: Warehouse, landing: Landing, clock: Clock = utc_now):
+    def __init__(self, warehouse: Warehouse, landing: Landing | None = None, clock: Clock = utc_now):
         super().__init__(warehouse, landing)
         self.clock = clock
         self.status = SnapshotTable(self.spark, f"{self.folder}/status", _STATUS)

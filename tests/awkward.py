@@ -126,7 +126,7 @@ def _forecast_payloads() -> list[tuple]:
 
 
 def _station_payloads() -> list[tuple]:
-    deep = {"a": {"b": {"c": {"d": {"e": [1]}, "empty": {}}, "Flag": False}}, "none": None}
+    deep = {"a": {"b": {"c": {"d": {"e": [1]}, "empty": {}}, "Flag": False}}, "a.b.Flag": 1, "none": None}
     pages = [
         (9, 1, station_page(feature(1, indicators=[1, 3]), feature(2, indicators=[1]), feature(12, TRICKY_TEXT))),
         (2, 2, station_page(feature(1, "Renamed"), feature(1, "Twice", type=None), feature(2, None, indicators="1,x"))),

@@ -71,10 +71,13 @@ def test_every_bundle_has_one_header_and_a_foreign_header_is_an_error(spark, tmp
 
 
 def leaves(value, name: str = "") -> dict:
-    if isinstance(value, dict):
-        members = (leaves(member, f"{name}.{key}" if name else key) for key, member in value.items())
-        return {path: leaf for member in members for path, leaf in member.items()}
-    return {name: value} if name and value is not None else {}
+    if not isinstance(value, dict):
+        return {name: value} if name and value is not None else {}
+    found = {}
+    for key in sorted(value):
+        for path, leaf in leaves(value[key], f"{name}.{key}" if name else key).items():
+            found[f"{path}#2" if path in found else path] = leaf
+    return found
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])

@@ -16,6 +16,7 @@ from airskill.jobs.providers import URL_SETTINGS, WebServices
 from airskill.jobs.refresh import hourly_refresh
 from airskill.plans import feeds
 from airskill.session import ship_with_tasks
+from airskill.sources.harvest import harvest_requests
 from airskill.sources.requests import fetch_payloads, measurement_requests
 from airskill.sources.transports import MEASUREMENT_PARAMETERS, HttpTransport
 from tests.building import at, feature, station, station_page, table
@@ -67,6 +68,15 @@ def test_every_request_gets_a_row_and_strict_mode_fails_on_any_but_ok(spark):
         fetch_payloads(requests, transport(made_up_services), strict=True).count()
 
 
+def test_a_harvest_turns_failed_requests_into_rows(spark):
+    readings = harvest_requests(requests_for(spark, 3), transport(made_up_services), table(spark, "dim_station"))
+    assert rows_of(readings, "station_id", "value", "error_status") == [
+        (1, 5.0, None),
+        (2, None, "404"),
+        (3, None, "TimeoutError: no answer in 60 s"),
+    ]
+
+
 def test_a_busy_service_is_asked_again(spark):
     refusals = [503, 429]
 

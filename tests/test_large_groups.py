@@ -79,6 +79,15 @@ def test_a_crowded_band_is_sorted_across_tasks(groups, rows):
     assert rows_of(found) == [("hot", len(values), values[math.ceil(len(values) * 2 / 3) - 1], values[-1])]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_too_large_to_broadcast_is_salted_and_gives_the_same_rows(spark, rows, monkeypatch, how):
+    lookup = table(spark, "key string, label int", [("hot", 1), ("pair", 2), ("pair", 3), ("unused", 4)])
+    assert relational.fits_broadcast(lookup) and not relational.fits_broadcast(spark.range(10**9))
+    monkeypatch.setattr(relational, "fits_broadcast", lambda lookup: False)
+    joined = relational.lookup_join(rows, lookup, ["key"], "position", how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+
+
 def test_first_last_and_top_rows(groups, rows):
     for keep, place in ((relational.keep_first, 0), (relational.keep_last, -1)):
         assert_same_rows(rows_of(keep(rows, ["key"], ["position"])), [(k, *g[place]) for k, g in groups.items()])

@@ -17,6 +17,9 @@ STATEMENTS = {
     if (sql := getattr(import_module(f"airskill.plans.{area}_sql"), name.upper(), None))
 }
 
+# The awkward tables are joined the way tables of any size are, without broadcasts.
+BROADCAST_LIMITS = {"awkward_dir": "-1"}
+
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
@@ -26,14 +29,16 @@ def comparisons(spark, request):
     def open_session():
         worker.spark = spark.newSession()
 
-    def compare(name: str, data_dir: str) -> None:
+    def compare(name: str, tables: str, data_dir: str) -> None:
+        worker.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMITS.get(tables, "10m"))
         assert_matches_sql(QUERIES[name](worker.spark, data_dir), STATEMENTS[name], data_dir)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["tables"], case["name"]) for case in selected]
     with ThreadPoolExecutor(4, initializer=open_session) as pool:
         yield {
-            (case["tables"], case["name"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
-            for case in cases
+            (tables, name): pool.submit(compare, name, tables, request.getfixturevalue(tables))
+            for tables, name in cases
         }
         pool.shutdown(cancel_futures=True)
 

@@ -1,5 +1,4 @@
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -26,7 +25,7 @@ def test_a_snapshot_is_rewritten_from_itself_and_earlier_readers_keep_their_rows
     before = stored.read()
     stored.replace(before.withColumn("value", F.col("value") + 1))
     assert (rows_of(before, "value"), rows_of(stored.read(), "value")) == ([(1.0,)], [(2.0,)])
-    assert stored.superseded() == [f"{tmp_path}/write=1"]
+    assert stored.superseded() == [f"{tmp_path}/write=1", f"{tmp_path}/_published/1-"]
 
 
 def test_a_tagged_append_happens_once(spark, tmp_path):
@@ -46,7 +45,7 @@ def test_a_merge_rewrites_only_the_days_it_touches_and_leaves_the_origin_alone(s
     assert rows_of(stored.read(), "moment") == [(at(hour),) for hour in (23, 24, 30, 31, 47, 48)]
     assert stored.read([date(2025, 10, 21), date(2025, 10, 22)]).count() == 5
     assert stored.partitions() == [date(2025, 10, 21)]
-    assert [Path(folder).parent.name for folder in stored.superseded()] == ["write=1"]
+    assert stored.superseded() == [f"{stored.path}/write=1", f"{stored.path}/_published/1-"]
     assert spark.read.parquet(f"{tmp_path}/origin").count() == 4
 
 
@@ -55,13 +54,14 @@ def test_a_failed_write_changes_nothing_and_a_partition_can_be_emptied(spark, tm
     rows = [(1, at(0), 2.0), (2, at(0), 9.0), (3, at(0), 3.0)]
     stored.replace(table(spark, SCHEMA, rows), [1, 2, 3])
     with pytest.raises(PySparkException, match="lost"):
-        stored.replace(failing(stored.read()), [1, 2, 3])
+        stored.replace(failing(stored.read()), [1, 2, 3], rebalance=False)
     assert rows_of(stored.read()) == rows
 
     stored.replace(None, [1])
     stored.replace(table(spark, SCHEMA), [2])
     assert rows_of(stored.read()) == rows[2:]
     assert stored.read([1]).isEmpty()
+    assert stored.superseded() == [f"{tmp_path}/write={rest}" for rest in ("2", "1/run_id=1", "1/run_id=2")]
 
 
 def test_creating_a_table_again_keeps_it(spark, tmp_path):
