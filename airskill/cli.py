@@ -18,7 +18,7 @@ from airskill.plans import AREAS, all_queries, queries_of
 from airskill.schemas import PRIMARY_KEYS
 from airskill.session import build_session
 from airskill.sources.exchange import export_csv
-from airskill.sources.warehouse import Warehouse
+from airskill.sources.warehouse import Warehouse, is_warehouse
 from airskill.streaming.base import Landing
 from airskill.streaming.comparison import LiveComparison
 from airskill.streaming.episodes import PoorAirEpisodes
@@ -41,7 +41,10 @@ STREAM_JOBS = {
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.root)
+    spark = build_session()
+    if not is_warehouse(spark, args.root):
+        raise SystemExit(f"there is no warehouse at {args.root}; create one with init or refresh")
+    return Warehouse(spark, args.root)
 
 
 def _emit(result: DataFrame, args: argparse.Namespace) -> None:
@@ -68,7 +71,7 @@ def _query(args: argparse.Namespace) -> None:
 
 def _init(args: argparse.Namespace) -> None:
     """Create a warehouse, empty or starting from existing tables."""
-    warehouse = _warehouse(args)
+    warehouse = Warehouse(build_session(), args.root)
     if args.start_from:
         warehouse.take_over(args.start_from, PRIMARY_KEYS)
     warehouse.create_missing()
@@ -79,9 +82,9 @@ def _refresh(args: argparse.Namespace) -> None:
     spark = build_session()
     if args.recordings:
         provider = Recordings.from_folder(spark, args.recordings)
-    else:
+    elif WebServices.are_named(spark):
         provider = WebServices.from_settings(spark, days=args.days)
-    if provider is None:
+    else:
         raise SystemExit(f"give --recordings, or set {', '.join(URL_SETTINGS)}")
     hourly_refresh(spark, args.root, args.as_of, provider, args.stations, args.indicators)
 

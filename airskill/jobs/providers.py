@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from airskill.domain import LOOK_BACK_DAYS
 from airskill.functions.times import as_utc, instant
-from airskill.jobs.load import FORECASTS, MEASUREMENTS
 from airskill.operators.sequences import number_rows
 from airskill.session import literal_table
 from airskill.sources import transports
@@ -91,38 +90,17 @@ class WebServices:
             **settings,
         )
 
-    @classmethod
-    def from_settings(cls, spark: SparkSession, **settings) -> "WebServices | None":
-        """The live services that the session's ``URL_SETTINGS`` name, or None if it names none."""
-        urls = {setting: spark.conf.get(setting, None) for setting in URL_SETTINGS}
-        if not any(urls.values()):
-            return None
-        if missing := [setting for setting, url in urls.items() if not url]:
-            raise ValueError(f"no address is set in {', '.join(missing)}")
-        return cls.at(*urls.values(), **settings)
+    @staticmethod
+    def are_named(spark: SparkSession) -> bool:
+        """Whether the session has an address in each of the ``URL_SETTINGS``."""
+        return all(spark.conf.get(setting, None) for setting in URL_SETTINGS)
 
     @classmethod
-    def replaying(cls, recordings: Recordings, **settings) -> "WebServices":
-        """Stand-ins for use without a network, which give each request its newest recorded answer."""
-
-        def catalog(pages: DataFrame) -> Transport:
-            answers = pages.select(
-                F.lit(REQUEST_TYPE).alias("request_type"),
-                "payload_id",
-                F.col("loaded_at").alias("fetched_at"),
-                F.lit(200).alias("http_status"),
-                F.lit(None).cast("string").alias("error_text"),
-                F.col("payload").alias("body"),
-            )
-            return transports.RecordedTransport(answers, ["request_type"])
-
-        return cls(
-            catalog(recordings.station_payloads),
-            catalog(recordings.indicator_payloads),
-            transports.RecordedTransport(recordings.measurement_payloads, MEASUREMENTS.request_columns),
-            transports.RecordedTransport(recordings.forecast_payloads, FORECASTS.request_columns),
-            **settings,
-        )
+    def from_settings(cls, spark: SparkSession, **settings) -> "WebServices":
+        """The live services that the session's ``URL_SETTINGS`` name."""
+        if not cls.are_named(spark):
+            raise ValueError(f"set the addresses of the services in {', '.join(URL_SETTINGS)}")
+        return cls.at(*map(spark.conf.get, URL_SETTINGS), **settings)
 
     def catalogs(self, warehouse: Warehouse, as_of: datetime) -> tuple[DataFrame, DataFrame]:
         """Fetch both catalogues. One that cannot be had is an error."""

@@ -12,6 +12,7 @@ from airskill.operators.relational import lookup_join
 from airskill.operators.sequences import BLOCK_HOURS, hour_block, rows_before
 from airskill.operators.series import complete_pairs
 from airskill.schemas import PAIR_KEY, SERIES_KEY
+from airskill.session import materialize
 
 
 def line_error() -> Column:
@@ -32,7 +33,7 @@ def linear_bias_correction(pairs: DataFrame, test_from: datetime, min_train: int
         (F.avg("measured_value") - slope * F.avg("forecast_value")).alias("intercept"),
         slope.alias("slope"),
     )
-    lines = fitted.where((F.col("n_train") >= min_train) & F.col("varies")).drop("varies")
+    lines = materialize(fitted.where((F.col("n_train") >= min_train) & F.col("varies")).drop("varies"))
     scores = lookup_join(scored.where(is_test), lines, SERIES_KEY, "ts_hour").groupBy(*SERIES_KEY).agg(
         F.count("*").alias("n_test"),
         F.avg("abs_error").alias("mae_raw"),

@@ -125,10 +125,10 @@ def upsert_facts(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
     A null value replaces a number like any other, and facts that the batch lacks stay.
     """
-    stored, offered = existing.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))
-    both = stored.unionByName(offered, allowMissingColumns=True)
-    order = ["is_new", "observed_at"] if "observed_at" in batch.columns else ["is_new"]
-    return keep_last(both, FACT_KEY, order).select(existing.columns)
+    stored = existing.withColumn("rank", F.unix_micros("ts_hour") - 1)
+    times = [column for column in ("observed_at", "ts_hour") if column in batch.columns]
+    both = stored.unionByName(batch.withColumn("rank", F.unix_micros(F.coalesce(*times))), allowMissingColumns=True)
+    return keep_last(both, FACT_KEY, F.col("rank")).select(existing.columns)
 
 
 def upsert_newer_facts(existing: DataFrame, observations: DataFrame) -> DataFrame:

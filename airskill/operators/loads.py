@@ -1,7 +1,7 @@
 """What the ledger and the overlapping reloads in staging tell about the feeds.
 
-A reading is one station, indicator and exact time. It is staged once by each run whose look-back covers
-it, so a window over one reading is bounded by the look-back, however much its station reports.
+A reading is one station, indicator and exact time. A run stages it at most once, so a window over one
+reading never has more rows than the ledger has runs, however much its station reports.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +16,7 @@ from airskill.operators.quantiles import medians
 from airskill.operators.relational import complete_rows
 from airskill.operators.series import measurements
 from airskill.schemas import FORECAST_KEY, PAIR_KEY, READING_KEY
+from airskill.session import materialize
 
 RUN_KEY = ["source", "run_id"]
 
@@ -75,15 +76,18 @@ def run_change_report(stg_measurements: DataFrame, stg_forecasts: DataFrame, run
 
     def report(staged: DataFrame, source: str, key: list[str]) -> DataFrame:
         previous = F.lag(F.struct("value")).over(Window.partitionBy(*key).orderBy("run_id"))
-        rows = successful_rows(staged, runs, source).withColumn("previous", previous)
+        rows = successful_rows(staged, runs, source)
         seen, same = F.col("previous").isNotNull(), F.col("value").eqNullSafe(F.col("previous.value"))
-        return rows.groupBy(F.lit(source).alias("source"), "run_id").agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("station_id").alias("n_stations"),
+        changes = rows.withColumn("previous", previous).groupBy("run_id").agg(
             F.count_if(~seen).alias("n_new"),
             F.count_if(seen & same).alias("n_unchanged"),
             F.count_if(seen & ~same).alias("n_revised"),
         )
+        # Stations are counted at the scan, where the rows of each still lie together.
+        sizes = rows.groupBy("run_id").agg(
+            F.count("*").alias("n_rows"), F.count_distinct("station_id").alias("n_stations")
+        )
+        return sizes.join(changes, "run_id").select(F.lit(source).alias("source"), "*")
 
     return report(stg_measurements, MONITORING_SOURCE, READING_KEY).unionByName(
         report(stg_forecasts, FORECAST_SOURCE, FORECAST_KEY)
@@ -120,7 +124,7 @@ def reading_arrival_delay(stg_measurements: DataFrame, runs: DataFrame, late_hou
     first_with_value = F.min(F.when(F.col("value").isNotNull(), F.col("loaded_at")))
     delay = (F.unix_micros(first_with_value) - F.unix_micros("measured_at")) / (HOUR_SECONDS * 1e6)
     copies = successful_rows(stg_measurements, runs, MONITORING_SOURCE)
-    readings = copies.groupBy(*READING_KEY).agg(delay.alias("delay"))
+    readings = materialize(copies.groupBy(*READING_KEY).agg(delay.alias("delay")).select("station_id", "delay"))
     stations = readings.groupBy("station_id").agg(
         F.count("*").alias("n_readings"),
         F.count_if(F.isnull("delay")).alias("n_without_value"),

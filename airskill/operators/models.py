@@ -34,6 +34,7 @@ PRIOR_HOURS = 12.0
 
 # A spike or a dead sensor counts as a measurement that is at most e ** 3, about 20, times off.
 _MAX_LOG_RATIO = 3.0
+_COUNTS = [f"n_{level}" for level in LEVELS]
 
 
 def _with_station_type(rows: DataFrame, dim_station: DataFrame, spread_by: str = "ts_hour") -> DataFrame:
@@ -110,27 +111,28 @@ def learned_forecast_correction(facts: DataFrame, dim_station: DataFrame, test_f
 class LevelModel:
     """Predicts the measured overall index from how often each level followed a forecast level."""
 
-    counts: DataFrame
+    layers: Sequence[DataFrame]
 
     @classmethod
     def fit(cls, matches: DataFrame, dim_station: DataFrame) -> "LevelModel":
+        """Count the measured levels of an index match in every group of every layer."""
         counts = matches.groupBy("station_id", "forecast_index").agg(
-            *(F.count_if(F.col("measured_index") == level).alias(f"n_{level}") for level in LEVELS)
+            *(F.count_if(F.col("measured_index") == level).alias(name) for level, name in zip(LEVELS, _COUNTS))
         )
-        return cls(materialize(_with_station_type(counts, dim_station, "forecast_index")))
+        typed = materialize(_with_station_type(counts, dim_station, "forecast_index"))
+        totals = [F.sum(name).alias(name) for name in _COUNTS]
+        return cls([materialize(typed.groupBy(*keys).agg(*totals)) for keys in LEVEL_LAYERS])
 
     def predict(self, hours: DataFrame, dim_station: DataFrame) -> DataFrame:
         """Add the ``probabilities`` of levels 1 to 6 to rows with a station and a ``forecast_index``."""
-        count_names = [f"n_{level}" for level in LEVELS]
-        counts = [F.coalesce(name, F.lit(0)) for name in count_names]
+        counts = [F.coalesce(name, F.lit(0)) for name in _COUNTS]
         updated = {
             f"p_{level}": (count + PRIOR_HOURS * F.col(f"p_{level}")) / (sum(counts) + PRIOR_HOURS)
             for level, count in zip(LEVELS, counts)
         }
         rows = _with_station_type(hours, dim_station).withColumns(dict.fromkeys(updated, F.lit(1 / len(LEVELS))))
-        for keys in LEVEL_LAYERS:
-            layer = self.counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in count_names))
-            rows = lookup_join(rows, layer, keys, "ts_hour", "left").withColumns(updated).drop(*count_names)
+        for keys, layer in zip(LEVEL_LAYERS, self.layers):
+            rows = lookup_join(rows, layer, keys, "ts_hour", "left").withColumns(updated).drop(*_COUNTS)
         return rows.select(*hours.columns, F.array(*updated).alias("probabilities"))
 
 

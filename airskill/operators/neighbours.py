@@ -7,6 +7,7 @@ from airskill.operators.components import connected_components
 from airskill.operators.proximity import FINGERPRINT, Proximity, find_proximity
 from airskill.operators.quantiles import order_statistics
 from airskill.operators.relational import lookup_join
+from airskill.operators.sequences import hour_block
 from airskill.operators.series import measurements
 from airskill.schemas import SERIES_KEY
 from airskill.session import materialize
@@ -86,7 +87,7 @@ def _pools(proximity: Proximity) -> DataFrame:
 def _rank_small_pools(pooled: DataFrame) -> DataFrame:
     """:func:`_rank_crowded_pools` in a single shuffle, for pools that are known to fit into a row."""
     own = F.when(F.col("is_own"), F.struct("station_id", "value"))
-    hours = pooled.groupBy(*_POOL_HOUR).agg(
+    hours = pooled.repartition("pool", "indicator_id", hour_block()).groupBy(*_POOL_HOUR, hour_block()).agg(
         F.count("*").alias("n"), F.sort_array(F.collect_list("value")).alias("all"), F.collect_list(own).alias("own")
     )
     central = [F.get("all", (rank(F.col("n")) - 1).cast("int")).alias(name) for name, rank in _CENTRAL_RANKS.items()]

@@ -10,6 +10,7 @@ from airskill.functions.numbers import clamp_noise
 from airskill.functions.text import decode_labels
 from airskill.functions.times import hour_bucket, hour_number
 from airskill.operators.index import graded_facts
+from airskill.operators.relational import keep_last
 from airskill.operators.sequences import BLOCK_HOURS, hour_block
 from airskill.operators.series import select_series
 from airskill.schemas import PAIR_KEY, READING_KEY, SERIES_KEY
@@ -17,7 +18,7 @@ from airskill.schemas import PAIR_KEY, READING_KEY, SERIES_KEY
 
 def current_readings(staged: DataFrame) -> DataFrame:
     """Each reading once, with the value of its highest run, even if that is null."""
-    return staged.groupBy(*READING_KEY).agg(F.max("run_id").alias("run_id"), F.max_by("value", "run_id").alias("value"))
+    return keep_last(staged.select(*READING_KEY, "run_id", "value"), READING_KEY, F.col("run_id"))
 
 
 def hourly_rollup(readings: DataFrame) -> DataFrame:

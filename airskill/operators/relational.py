@@ -1,6 +1,6 @@
 """General selections, rankings and merges that the other operators are built from."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,25 +62,27 @@ def with_membership(rows: DataFrame, members: DataFrame, name: str, spread_by: s
     return joined.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that sorts last by ``order``, where null sorts first.
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str] | Column) -> DataFrame:
+    """Per key, the row that sorts last by ``order``: columns, where null sorts first, or a non-null expression.
 
-    This is an aggregate, so a hot key is reduced to one row per task before the shuffle.
+    This is an aggregate, so a hot key is reduced to one row per task before the shuffle. With an expression
+    and fixed-width columns it needs no sort either.
     """
-    return _one_per_key(rows, keys, F.max_by(_other_columns(rows, keys), F.struct(*order)))
+    return _one_per_key(rows, keys, order, F.max_by)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str] | Column) -> DataFrame:
     """Per key, the row that sorts first by ``order``; see :func:`keep_last`."""
-    return _one_per_key(rows, keys, F.min_by(_other_columns(rows, keys), F.struct(*order)))
+    return _one_per_key(rows, keys, order, F.min_by)
 
 
-def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(column for column in rows.columns if column not in keys))
-
-
-def _one_per_key(rows: DataFrame, keys: Sequence[str], winner: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*").select(rows.columns)
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] | Column, pick: Callable) -> DataFrame:
+    groups, others = rows.groupBy(*keys), [column for column in rows.columns if column not in keys]
+    if isinstance(order, Column):
+        winners = groups.agg(*(pick(column, order).alias(column) for column in others))
+    else:
+        winners = groups.agg(pick(F.struct(*others), F.struct(*order)).alias("winner")).select(*keys, "winner.*")
+    return winners.select(rows.columns)
 
 
 def overwrite_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

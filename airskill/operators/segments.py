@@ -45,7 +45,8 @@ def observed_boundaries(facts: DataFrame, breakpoints: Breakpoints = BREAKPOINTS
 def _with_boundaries(rows: DataFrame, boundaries: DataFrame | Breakpoints) -> DataFrame:
     """Add each row's ``boundaries``, null for an indicator that has none."""
     if isinstance(boundaries, DataFrame):
-        return rows.join(boundaries.select("indicator_id", "boundaries"), "indicator_id", "left")
+        # There is one short row per pollutant of the index, though Spark cannot know that in advance.
+        return rows.join(F.broadcast(boundaries.select("indicator_id", "boundaries")), "indicator_id", "left")
     return rows.withColumn("boundaries", breakpoints_of(F.col("indicator_id"), boundaries))
 
 

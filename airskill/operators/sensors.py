@@ -3,44 +3,30 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airskill.domain import FORECAST, MEASURED
+from airskill.domain import MEASURED
 from airskill.functions.numbers import percentage
 from airskill.functions.times import hour_number, hour_start
 from airskill.operators.quantiles import beyond_fences, quartiles
 from airskill.operators.relational import complete_rows, lookup_join
 from airskill.operators.sequences import BLOCK_HOURS, by_hour, hour_block, with_margins, with_next
-from airskill.operators.series import measurements, values_of
+from airskill.operators.series import measurements, side_by_side, values_of
 from airskill.schemas import SERIES_KEY
 
 _BLOCK_KEY = [*SERIES_KEY, "block"]
 
 
-def _side_by_side(facts: DataFrame) -> DataFrame:
-    """One row per hour of a series with any fact, holding its ``measured`` and ``forecast`` value.
-
-    The rows stay partitioned by series and ``block``, so work within a block needs no further shuffle.
-    """
-    blocked = facts.withColumn("block", hour_block()).repartition(*_BLOCK_KEY)
-    return blocked.groupBy(*_BLOCK_KEY, "ts_hour").agg(
-        *(
-            F.max(F.when(F.col("observation_type") == side, F.col("value"))).alias(side)
-            for side in (MEASURED, FORECAST)
-        )
-    )
-
-
 def series_coverage(facts: DataFrame) -> DataFrame:
     """Per series, the share of its time span without a measurement and the share with both values."""
     span = hour_number(F.max("ts_hour")) - hour_number(F.min("ts_hour")) + 1
-    shared = F.count_if(F.col(MEASURED).isNotNull() & F.col(FORECAST).isNotNull())
-    return _side_by_side(facts).groupBy(*SERIES_KEY).agg(
+    shared = F.count_if(F.isnotnull("measured_value") & F.isnotnull("forecast_value"))
+    return side_by_side(facts).groupBy(*SERIES_KEY).agg(
         F.min("ts_hour").alias("first_hour"),
         F.max("ts_hour").alias("last_hour"),
         span.alias("span_hours"),
-        F.count(MEASURED).alias("measured_hours"),
-        F.count(FORECAST).alias("forecast_hours"),
+        F.count("measured_value").alias("measured_hours"),
+        F.count("forecast_value").alias("forecast_hours"),
         shared.alias("shared_hours"),
-        percentage(span - F.count(MEASURED), span).alias("missing_pct"),
+        percentage(span - F.count("measured_value"), span).alias("missing_pct"),
         percentage(shared, span).alias("shared_pct"),
     )
 
@@ -87,16 +73,16 @@ def stuck_sensor_spells(facts: DataFrame, min_hours: int = 6) -> DataFrame:
     ``forecast_range`` tells how much the air should have changed meanwhile. Spells are found block by
     block; those that touch the edge of a block are then joined with their continuations.
     """
-    hours = complete_rows(_side_by_side(facts), [MEASURED]).select(
-        *_BLOCK_KEY, hour_number("ts_hour").alias("hour"), F.col(MEASURED).alias("value"), FORECAST
+    hours = complete_rows(side_by_side(facts), ["measured_value"]).withColumns(
+        {"block": hour_block(), "hour": hour_number("ts_hour"), "value": F.col("measured_value")}
     )
     # Among the hours with one value, hour minus rank is constant exactly while none is missing.
     streak = F.col("hour") - F.row_number().over(Window.partitionBy(*_BLOCK_KEY, "value").orderBy("hour"))
     pieces = hours.withColumn("streak", streak).groupBy(*_BLOCK_KEY, "value", "streak").agg(
         F.min("hour").alias("first"),
         F.max("hour").alias("last"),
-        F.min(FORECAST).alias("lowest"),
-        F.max(FORECAST).alias("highest"),
+        F.min("forecast_value").alias("lowest"),
+        F.max("forecast_value").alias("highest"),
     )
 
     first, last = F.col("first"), F.col("last")

@@ -6,10 +6,12 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airskill.domain import FORECAST, LOCAL_ZONE, MEASURED
+from airskill.domain import LOCAL_ZONE, MEASURED
+from airskill.functions.scores import varies
 from airskill.functions.times import instant
 from airskill.operators.relational import complete_rows, select_members
-from airskill.schemas import PAIR_KEY
+from airskill.operators.sequences import hour_block
+from airskill.schemas import PAIR_KEY, SERIES_KEY
 
 MAX_LISTED_IDS = 1000
 
@@ -72,15 +74,26 @@ def with_errors(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"diff": diff, "abs_error": F.abs(diff)})
 
 
-def comparison(facts: DataFrame) -> DataFrame:
-    """One row per hour of a series that has both a measured and a forecast fact, even with null values.
+def side_by_side(facts: DataFrame) -> DataFrame:
+    """One row per hour of a series: ``measured_value``, ``forecast_value``, and ``is_pair`` if both facts exist.
 
-    The join key is unique on both sides, so it cannot be skewed. Both sides grow with the table, which
-    is why neither may be broadcast.
+    The only shuffle keeps each block of a series' hours together. Aggregates per series therefore shrink
+    the rows a thousandfold before they move again, and windows within a block need no shuffle at all. A
+    self-join would scan twice and scatter every series over all tasks.
     """
-    measured = values_of(facts, MEASURED, "measured_value")
-    forecast = values_of(facts, FORECAST, "forecast_value")
-    return with_errors(measured.join(forecast.hint("merge"), PAIR_KEY))
+    is_measured, value = F.col("is_measured"), F.col("value")
+    flagged = facts.select(*PAIR_KEY, "value", (F.col("observation_type") == MEASURED).alias("is_measured"))
+    hours = flagged.repartition(*SERIES_KEY, hour_block()).groupBy(*PAIR_KEY, hour_block().alias("block"))
+    return hours.agg(
+        F.max(F.when(is_measured, value)).alias("measured_value"),
+        F.max(F.when(~is_measured, value)).alias("forecast_value"),
+        varies(is_measured).alias("is_pair"),
+    ).drop("block")
+
+
+def comparison(facts: DataFrame) -> DataFrame:
+    """One row per hour of a series that has both a measured and a forecast fact, even with null values."""
+    return with_errors(side_by_side(facts).where("is_pair").drop("is_pair"))
 
 
 def complete_pairs(pairs: DataFrame) -> DataFrame:

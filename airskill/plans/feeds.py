@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airskill.domain import POLLUTANTS
 from airskill.jobs.load import FORECASTS, MEASUREMENTS, load_and_go_on
-from airskill.jobs.providers import Recordings, WebServices
+from airskill.jobs.providers import WebServices
 from airskill.operators.dimensions import advertised_indicators, station_indicator_pairs
 from airskill.plans.common import DIMENSIONS, REFRESH_TIME, REQUEST_TIME, new_warehouse, read_stations
 from airskill.sources import harvest, requests
@@ -46,15 +46,14 @@ def fetch_recorded_payloads(
     return answers.select("station_id", "indicator_id", "payload_id", "http_status", "outcome", "body")
 
 
-def fetch_live_feeds(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def fetch_live_feeds(
+    spark: SparkSession, data_dir: str, services: WebServices | None = None, as_of: datetime | None = None
+) -> DataFrame:
     """Fetch both catalogues and all stations' measurements and forecasts, and list the recorded responses.
 
-    The addresses come from the ``spark.airskill.url.*`` settings. Where none is set, nothing is sent: the
-    folder's recordings answer instead, and ``is_live`` is false.
+    By default the ``spark.airskill.url.*`` settings name the services, and the look-back ends now.
     """
-    live = WebServices.from_settings(spark)
-    services = live or WebServices.replaying(Recordings.from_folder(spark, data_dir))
-    as_of = as_of or (datetime.now(UTC) if live else REFRESH_TIME)
+    services, as_of = services or WebServices.from_settings(spark), as_of or datetime.now(UTC)
     warehouse = new_warehouse(spark, data_dir, *DIMENSIONS)
     catalogs = [
         pages.select("payload_id", F.lit(200).alias("http_status"), F.col("payload").alias("body"))
@@ -64,11 +63,8 @@ def fetch_live_feeds(spark: SparkSession, data_dir: str, as_of: datetime | None
     names = ("stations", "indicators", "measurements", "forecasts")
     feeds = [rows.withColumn("feed", F.lit(name)) for name, rows in zip(names, recorded)]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds).select(
-        "feed", "payload_id", "station_id", "indicator_id",
-        F.lit(live is not None).alias("is_live"),
-        "http_status",
+        "feed", "payload_id", "station_id", "indicator_id", "http_status", "error_text", "body",
         delivery_outcome().alias("outcome"),
-        "error_text", "body",
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # No result depends on these settings.
 DEFAULT_SETTINGS = {
@@ -33,7 +34,19 @@ DEFAULT_SETTINGS = {
 
 def build_session(app_name: str = "airskill", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing are left to ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+    fit_to_local_cores(spark)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fit_to_local_cores(spark: SparkSession) -> None:
+    """On a single machine, shuffle into one partition per core instead of 200, unless a number was chosen."""
+    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="airskill-")
         context.setCheckpointDir(folder)

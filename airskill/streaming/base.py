@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airskill.schemas import TABLES
-from airskill.session import cached
+from airskill.session import cached, fit_to_local_cores
 from airskill.sources import files
 from airskill.sources.tables import StoredTable
 from airskill.sources.warehouse import Warehouse
@@ -52,6 +53,8 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    # Whether a batch is kept for its several uses. A plain scan is cheaper to repeat than to cache.
+    cache_batches = True
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None):
         self.spark, self.warehouse = warehouse.spark, warehouse
@@ -78,11 +81,13 @@ class StreamJob(ABC):
     def run(self) -> StreamingQuery:
         """Process everything that has landed since the last run, with the ledger and dimensions as they are now."""
 
-        def store_cached(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) if self.cache_batches else nullcontext():
                 self.store(batch, batch_id)
 
-        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(store_cached)
+        # Adaptive execution cannot merge state partitions, and each one costs a commit per batch.
+        fit_to_local_cores(self.spark)
+        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(store)
         query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(availableNow=True).start()
         query.awaitTermination()
         return query

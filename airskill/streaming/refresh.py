@@ -16,6 +16,7 @@ class IncrementalRefresh(StreamJob):
     """
 
     name = "incremental_refresh"
+    cache_batches = False
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None, clock: Clock = utc_now):
         super().__init__(warehouse, landing)

@@ -38,6 +38,7 @@ class RunningMetrics(StreamJob):
     """Keeps mean absolute error and bias per series current against the stored forecasts."""
 
     name = "running_metrics"
+    cache_batches = False
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None):
         super().__init__(warehouse, landing)
@@ -74,6 +75,7 @@ class HourlyRollup(StreamJob):
     """Keeps hourly figures of all readings current, counting each reloaded reading once."""
 
     name = "hourly_rollup"
+    cache_batches = False
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None):
         super().__init__(warehouse, landing)

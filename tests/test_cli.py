@@ -36,3 +36,9 @@ def test_a_warehouse_is_started_refreshed_twice_and_queried(spark, awkward_dir,
 def test_a_refresh_needs_recordings_or_addresses(tmp_path):
     with pytest.raises(SystemExit, match="give --recordings"):
         cli.main(["refresh", str(tmp_path)])
+
+
+def test_a_mistyped_folder_is_not_taken_for_an_empty_warehouse(tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        cli.main(["check", f"{tmp_path}/mistyped"])
+    assert not list(tmp_path.iterdir())

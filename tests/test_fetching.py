@@ -20,7 +20,7 @@ from airskill.sources.harvest import harvest_requests
 from airskill.sources.requests import fetch_payloads, measurement_requests
 from airskill.sources.transports import MEASUREMENT_PARAMETERS, HttpTransport
 from tests.building import at, feature, station, station_page, table
-from tests.comparing import assert_same_rows, duckdb_over, rows_of
+from tests.comparing import rows_of
 
 ship_with_tasks(__name__)
 
@@ -102,11 +102,14 @@ def test_no_more_requests_are_under_way_than_allowed(spark):
     assert max(accumulate(change for _, change in events)) <= 2
 
 
-def test_a_warehouse_grows_from_nothing_through_the_web_services(spark, tmp_path):
+@pytest.fixture
+def services():
     names = ("stations", "indicators", "measurements", "forecasts")
     live = WebServices.at(*(f"https://feed.invalid/{name}" for name in names), max_in_flight=1)
-    services = replace(live, **{name: replace(getattr(live, name), open_url=made_up_services) for name in names})
+    return replace(live, **{name: replace(getattr(live, name), open_url=made_up_services) for name in names})
 
+
+def test_a_warehouse_grows_from_nothing_through_the_web_services(spark, tmp_path, services):
     hourly_refresh(spark, str(tmp_path), at(5), services, station_codes=["K1"], indicator_ids=[23])
     assert rows_of(spark.table("fact_air_quality_metrics")) == [(1, 23, 1, 2.0, 2.0, None)]
 
@@ -118,24 +121,23 @@ def test_a_warehouse_grows_from_nothing_through_the_web_services(spark, tmp_path
     assert rows_of(warehouse.test_results.read(), "test_id", "status") == [(i, "passed") for i in range(1, 9)]
 
 
-def test_addresses_must_be_set_all_together(spark):
-    assert WebServices.from_settings(spark) is None
-    spark.conf.set(URL_SETTINGS[0], "https://feed.invalid/stations")
-    try:
-        with pytest.raises(ValueError, match=URL_SETTINGS[1]):
-            WebServices.from_settings(spark)
-    finally:
-        spark.conf.unset(URL_SETTINGS[0])
-
-
-def test_without_addresses_the_recordings_answer_and_the_result_says_so(spark, sample_dir):
-    fetched = feeds.fetch_live_feeds(spark, sample_dir)
-    sql = """
-        SELECT station_id, CASE WHEN http_status = 200 THEN body END
-        FROM dim_station LEFT JOIN (FROM forecast_payloads WHERE start_date = '2025-10-23') USING (station_id)
-        QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY fetched_at DESC, payload_id DESC) = 1"""
-    with duckdb_over(sample_dir) as connection:
-        forecasts = connection.sql(sql).fetchall()
-    assert_same_rows(rows_of(fetched.where("feed = 'forecasts'"), "station_id", "body"), forecasts)
-    counts = dict(rows_of(fetched.where("NOT is_live").groupBy("feed").count()))
-    assert counts == {"stations": 1, "indicators": 1, "measurements": 5 * len(forecasts), "forecasts": len(forecasts)}
+def test_all_four_addresses_are_needed(spark):
+    session = spark.newSession()
+    for setting in URL_SETTINGS:
+        with pytest.raises(ValueError, match=setting):
+            WebServices.from_settings(session)
+        session.conf.set(setting, f"https://feed.invalid/{setting}")
+    assert WebServices.from_settings(session).forecasts.url.endswith("url.forecasts")
+
+
+def test_a_live_fetch_records_an_answer_to_every_request(spark, warehouse, services):
+    fetched = feeds.fetch_live_feeds(spark, warehouse.root, services, at(5))
+    assert rows_of(fetched, "feed", "station_id", "outcome") == [
+        ("forecasts", 1, "ok"),
+        ("forecasts", 2, "ok"),
+        ("indicators", None, "ok"),
+        *[("measurements", 1, "ok")] * 5,
+        *[("measurements", 2, "http_error")] * 5,
+        ("stations", None, "ok"),
+    ]
+    assert rows_of(fetched.where("feed = 'stations'"), "body") == [(CATALOG,)]

@@ -10,6 +10,7 @@ from airskill.plans import feeds, index, queries_of, reports, steps, verificatio
 ANALYSES = {
     name: query for area in ("verification", "index", "reports", "staging") for name, query in queries_of(area).items()
 }
+SINGLE_SHUFFLE = [verification.forecast_comparison, index.index_match, steps.measured_facts, feeds.payload_schema_check]
 
 
 @pytest.fixture
@@ -28,12 +29,11 @@ def test_no_python_no_cross_join_and_no_window_over_a_whole_table(spark, data_ro
     assert not ("Window" in plan and "SinglePartition" in plan)
 
 
-def test_a_report_selection_reaches_both_scans(spark, sample_dir, plan_of):
+def test_a_report_selection_reaches_the_only_scan(spark, sample_dir, plan_of):
     series = reports.pollutant_series(spark, sample_dir, date(2025, 10, 1), date(2025, 10, 2), 12, 23)
-    scans = re.findall("PushedFilters: (.*)", plan_of(series))
-    assert len(scans) == 2
-    for pushed in ("EqualTo(station_id,12)", "EqualTo(indicator_id,23)", "LessThan(ts_hour", "EqualTo(observation_"):
-        assert all(pushed in scan for scan in scans)
+    (scan,) = re.findall("PushedFilters: (.*)", plan_of(series))
+    assert "EqualTo(station_id,12)" in scan and "EqualTo(indicator_id,23)" in scan
+    assert "GreaterThanOrEqual(ts_hour" in scan and "LessThan(ts_hour" in scan
 
 
 def test_a_station_code_and_the_latest_run_reach_the_scan(spark, sample_dir, plan_of):
@@ -46,7 +46,7 @@ def test_unused_columns_are_not_read(spark, sample_dir, plan_of):
     assert "raw" not in plan_of(steps.combine_observations(spark, sample_dir))
 
 
-@pytest.mark.parametrize("query", [index.index_match, steps.measured_facts, feeds.payload_schema_check])
+@pytest.mark.parametrize("query", SINGLE_SHUFFLE)
 def test_one_shuffle_is_enough(spark, sample_dir, plan_of, query):
     assert plan_of(query(spark, sample_dir)).count("hashpartitioning") == 1
 
