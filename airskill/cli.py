@@ -86,7 +86,7 @@ def _refresh(args: argparse.Namespace) -> None:
         provider = WebServices.from_settings(spark, days=args.days)
     else:
         raise SystemExit(f"give --recordings, or set {', '.join(URL_SETTINGS)}")
-    hourly_refresh(spark, args.root, args.as_of, provider, args.stations, args.indicators)
+    hourly_refresh(spark, args.root, args.as_of, provider, args.stations, args.indicators, args.strict)
 
 
 def _backlog(args: argparse.Namespace) -> None:
@@ -156,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--stations", nargs="+", metavar="CODE", help="default all")
     refresh.add_argument("--indicators", nargs="+", metavar="ID", type=int, default=POLLUTANTS)
     refresh.add_argument("--days", type=int, default=LOOK_BACK_DAYS, help="how many days to look back")
+    refresh.add_argument("--strict", action="store_true", help="reject a batch with two readings in one hour")
     command("backlog", _backlog, root, as_of).add_argument("recordings")
     command("replay", _replay, root)
     command("check", _check, root, as_of)
@@ -170,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     args = _parser().parse_args(argv)
     args.run(args)

@@ -25,11 +25,13 @@ def hourly_refresh(
     provider: Provider,
     station_codes: Collection[str] | None = None,
     indicator_ids: Collection[int] = POLLUTANTS,
+    strict: bool = False,
 ) -> Warehouse:
     """Bring the warehouse under ``root`` up to date: seed, load both feeds, merge, publish and check.
 
     Failed runs, rejected batches and failed checks are recorded or logged and stop nothing, so one broken
-    feed cannot hold back the other. Running the job again gives the same facts.
+    feed cannot hold back the other. Running the job again gives the same facts. ``strict`` rejects a batch
+    with several readings in one hour instead of taking the latest.
     """
     warehouse = Warehouse(spark, root)
     warehouse.create_missing()
@@ -42,7 +44,7 @@ def hourly_refresh(
     load_and_go_on(warehouse, MEASUREMENTS, measurements, as_of)
     load_and_go_on(warehouse, forecast_feed([FORECAST_CODES[i] for i in sorted(set(indicator_ids))]), forecasts, as_of)
 
-    merge_latest_runs(warehouse)
+    merge_latest_runs(warehouse, strict)
     publish_mart(warehouse)
     record_quality_results(warehouse, as_of)
     return warehouse

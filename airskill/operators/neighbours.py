@@ -55,7 +55,7 @@ def neighbour_consistency(
     is_listed = (F.col("station_id") == F.col("pool")) & (F.col("pool_size") > min_neighbours)
     parts = pools.where(is_listed).join(proximity.reach, "station_id").select("pool", "pool_size", "part")
     own_pools = pools.select("station_id", F.col("pool").alias("own_pool"))
-    members = proximity.members.join(parts, "part").join(own_pools, "station_id")
+    members = materialize(proximity.members.join(parts, "part").drop("part").join(own_pools, "station_id"))
 
     def pooled_values(condition: Column) -> DataFrame:
         chosen = members.where(condition).withColumn("is_own", F.col("pool") == F.col("own_pool"))

@@ -96,7 +96,10 @@ def find_proximity(stations: DataFrame, km: float, small_cell: int = SMALL_CELL)
         cells = materialize(_touched(searches, _parts(points, _cell(level - 1), _cell(level))))
         partly = cells.where(~F.col("whole")).select(*_POINT, F.col("part").alias("parent"), "size")
         small = F.col("size") <= small_cell
-        singles = _touched(partly.where(small).drop("size"), _parts(points, _cell(level), single))
+        small_cells = partly.where(small).select("parent").distinct()
+        placed = points.withColumn("parent", _cell(level))
+        inhabitants = lookup_join(placed, small_cells, ["parent"], "station_id", "left_semi")
+        singles = _touched(partly.where(small).drop("size"), _parts(inhabitants, F.col("parent"), single))
         reached += [cells.where("whole"), singles]
         searches = partly.where(~small).drop("size")
         if searches.isEmpty():
@@ -104,6 +107,6 @@ def find_proximity(stations: DataFrame, km: float, small_cell: int = SMALL_CELL)
 
     own_parts = F.array(single, *map(_cell, range(1, level + 1)))
     return Proximity(
-        reach=reduce(DataFrame.unionByName, reached).select(_REACH),
+        reach=materialize(reduce(DataFrame.unionByName, reached).select(_REACH)),
         members=points.select(F.explode(own_parts).alias("part"), "station_id"),
     )

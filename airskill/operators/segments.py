@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from airskill.domain import BREAKPOINTS, FORECAST, MEASURED, Breakpoints
 from airskill.functions.levels import breakpoints_of, classify_by_boundaries
 from airskill.operators.index import graded_facts
-from airskill.operators.relational import complete_rows
+from airskill.operators.relational import complete_rows, lookup_join
 from airskill.operators.sequences import by_hour, with_next
 from airskill.schemas import FACT_KEY, PAIR_KEY, SERIES_KEY
+from airskill.session import materialize
 
 # How far the two points of a crossing lie below and above the boundary.
 NUDGE = 1e-9
@@ -45,8 +46,8 @@ def observed_boundaries(facts: DataFrame, breakpoints: Breakpoints = BREAKPOINTS
 def _with_boundaries(rows: DataFrame, boundaries: DataFrame | Breakpoints) -> DataFrame:
     """Add each row's ``boundaries``, null for an indicator that has none."""
     if isinstance(boundaries, DataFrame):
-        # There is one short row per pollutant of the index, though Spark cannot know that in advance.
-        return rows.join(F.broadcast(boundaries.select("indicator_id", "boundaries")), "indicator_id", "left")
+        per_indicator = materialize(boundaries.select("indicator_id", "boundaries"))
+        return lookup_join(rows, per_indicator, ["indicator_id"], "ts_hour", "left")
     return rows.withColumn("boundaries", breakpoints_of(F.col("indicator_id"), boundaries))
 
 

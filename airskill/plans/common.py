@@ -22,14 +22,17 @@ STAGING = ("stg_measurements", "stg_forecasts")
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table."""
     return read_layer(spark, data_dir, "hourly_facts")
 
 
 def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table's measured and forecast values, paired by hour."""
     return comparison(read_facts(spark, data_dir))
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station dimension."""
     return read_layer(spark, data_dir, "dim_station")
 
 

@@ -9,6 +9,7 @@ _UPSERTED = f"SELECT * FROM winners UNION ALL SELECT * FROM hourly_facts ANTI JO
 
 
 def latest_batch(staged: str, runs: str, source: str) -> str:
+    """A subquery for the staged rows of a source's highest successful run."""
     latest = f"SELECT max(run_id) FROM {runs} WHERE source = '{source}' AND status = 'success'"
     return f"(SELECT * FROM {staged} WHERE run_id = ({latest}))"
 

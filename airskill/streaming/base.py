@@ -22,6 +22,7 @@ Clock = Callable[[], datetime]
 
 
 def utc_now() -> datetime:
+    """The clock that jobs use unless they are given another."""
     return datetime.now(UTC)
 
 
