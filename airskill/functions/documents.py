@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 from airskill.functions.text import decode_labels
 
 _KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean"}
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def parse_document(text: Column, schema: str) -> Column:
     """``text`` read with a declared schema; null unless it is exactly one JSON value of that shape.
 
-    On its own, ``from_json`` ignores whatever follows the first value, salvages the beginning of a cut
+    On its own, ``from_json`` ignores whatever follows the first value, salvages parts of a damaged
     document and takes a lone object for an array. Parsing the text inside an envelope exposes all three.
     """
     enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    envelope = F.from_json(enveloped, f"values array<{schema}>, closed boolean", _STANDARD_JSON)
+    envelope = F.from_json(enveloped, f"values array<{schema}>, closed boolean, damage string", _STRICT_JSON)
 
     def only_value(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+        is_intact = parsed["closed"] & parsed["damage"].isNull()
+        return F.when(is_intact & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
 
-    # The lambda binds the parsed envelope, so the text is parsed once for its three uses.
+    # The lambda binds the parsed envelope, so the text is parsed once for all its uses.
     return F.get(F.transform(F.array(envelope), only_value), 0)
 
 

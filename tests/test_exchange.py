@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -44,6 +45,16 @@ def test_an_export_holds_archive_report_records_and_column_names(spark, tmp_path
     assert rows_of(read_back) == [tuple(record.values())]
 
 
+def test_every_short_mix_of_special_characters_survives_an_export(spark, tmp_path):
+    alphabet = ["a", " ", "\t", "\r", "\n", '"', ",", "\\", "#", "\0", "\N{BYTE ORDER MARK}"]
+    texts = ["".join(chars) for length in (1, 2, 3) for chars in product(alphabet, repeat=length)]
+    payload = json.dumps([{"inner": text, "last": text} for text in texts])
+    read_back = export_catalog(documents(spark, payload), str(tmp_path))
+    expected = sorted((text, text) for text in texts)
+    assert rows_of(read_back, "inner", "last") == expected
+    assert sorted((record["inner"], record["last"]) for record in csv_records(tmp_path / "csv")) == expected
+
+
 def test_field_names_that_spark_would_confuse_stay_apart(spark, tmp_path):
     confusing = documents(spark, '{"Name": "a", "name": "b", "position": 9, "x`, y": "c"}')
     read_back = export_catalog(confusing, str(tmp_path))

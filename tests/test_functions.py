@@ -1,4 +1,6 @@
+import json
 from datetime import UTC, date, datetime
+from itertools import compress, filterfalse
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -113,5 +115,31 @@ def test_a_document_must_be_exactly_one_value_of_the_declared_shape(apply):
     assert parsed == [[{"a": "1"}], *[None] * len(bad)]
 
 
+@pytest.mark.parametrize(
+    ("schema", "document"),
+    [
+        ("array<struct<value:string>>", '[{"id":10,"value":1.5,"note":{"a":[true,"x"]}},{"value":null,"id":"7"}]'),
+        ("struct<hourly:struct<time:array<string>>>", '{"lat":1.5,"hourly":{"time":["a",null,2],"x":[1,2]},"z":{}}'),
+        ("struct<features:array<variant>>", '{"type":"a","features":[{"id":1,"b":[null]},2],"bbox":[1.5,true]}'),
+        ("variant", '{"a":[{"id":1,"b":[null]},2],"c":"x"}'),
+    ],
+    ids=["measurements", "forecasts", "stations", "any"],
+)
+def test_no_damaged_document_is_salvaged(apply, schema, document):
+    def is_json(candidate: str) -> bool:
+        try:
+            json.loads(candidate)
+        except ValueError:
+            return False
+        return True
+
+    # The made-up document is cut at every place, and has every character dropped or preceded by another.
+    splits = [(document[:place], document[place:]) for place in range(len(document) + 1)]
+    variants = {head + rest for head, tail in splits for rest in ("", tail[1:], *(c + tail for c in '[]{},:"x0'))}
+    damaged = sorted(filterfalse(is_json, variants))
+    accepted = apply(lambda x: documents.parse_document(x, schema).isNotNull(), "string", [document, *damaged])
+    assert list(compress([document, *damaged], accepted)) == [document]
+
+
 def test_raw_json_keeps_nulls(apply):
     assert apply(lambda x: documents.raw_json(value=x), "double", [None, 1.5]) == ['{"value":null}', '{"value":1.5}']
