@@ -7,12 +7,15 @@ updates only the leaves of its live neighbours, so a piece of n bytes costs n lo
 
 import base64
 import os
+import sys
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -69,23 +72,41 @@ def _offsets(sizes) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+@cache
+def recent_characters() -> str:
+    """A class of the letters and numbers that ``regex`` knows from a later Unicode than Arrow and tiktoken do."""
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode)))))
+    points = np.array([*map(ord, known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()), sys.maxunicode])
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+
+
 class Encoder:
     """Encodes batches of texts. A piece that occurs many times in a batch is merged once."""
 
-    def __init__(self, ranks: dict[bytes, int], merges: dict[int, int], pattern: str):
-        self.ranks, self.merges, self.split = ranks, merges, regex.compile(pattern).findall
+    def __init__(self, ranks: dict[bytes, int], merges: dict[int, int], pattern: str, recent: str):
+        self.ranks, self.merges, self.split, self.recent = ranks, merges, regex.compile(pattern).findall, recent
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self.pairs = pd.Index(np.fromiter(merges, np.int64))
         self.pair_ranks = np.array([*merges.values(), _NO_RANK])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        split = [pa.array(self.split(text or ""), pa.large_string()) for text in texts.to_pylist()]
+        has_recent = pc.match_substring_regex(texts, self.recent).to_pylist()
+        split = [
+            pa.array(self._split_recent(text) if recent else self.split(text or ""), pa.large_string())
+            for text, recent in zip(texts.to_pylist(), has_recent)
+        ]
         pieces = pa.concat_arrays(split).dictionary_encode()
         encoded = self._encode_pieces(pieces.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
         in_order = encoded.take(pieces.indices)
         return pa.ListArray.from_arrays(in_order.offsets.take(_offsets(list(map(len, split)))), in_order.values)
 
+    def _split_recent(self, text: str) -> list[str]:
+        """Split a text as if its :func:`recent_characters` were still unassigned."""
+        pieces = self.split(regex.sub(self.recent, chr(sys.maxunicode), text))
+        return [text[start:end] for start, end in pairwise(_offsets(list(map(len, pieces))))]
+
     def _encode_pieces(self, pieces: np.ndarray) -> pa.ListArray:
         sizes = np.fromiter(map(len, pieces), np.int64)
         whole = np.fromiter((self.ranks.get(piece, -1) for piece in pieces), np.int64)
@@ -174,7 +195,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has none, and repeated rows stay. Of pairs with equal rank the leftmost merges first.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.merges, vocabulary.pattern))
+    context = docs.sparkSession.sparkContext
+    tables = context.broadcast((vocabulary.ranks, vocabulary.merges, vocabulary.pattern, recent_characters()))
     return with_computed(docs, ["text"], lambda texts: [Encoder(*tables.value).encode(texts)], "token_ids array<int>")
 
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airskill.functions.text import named
 from airskill.llm.execution import stored
 
 KNAPSACK_WORDS = 1 << 16
@@ -131,12 +132,12 @@ def mix_sources(
     earlier = F.sum("n").over(Window.partitionBy("group", "size").orderBy("slice")) - F.col("n")
     plan = stored(cells.join(plan, ["group", "size"]).withColumn("quota", F.col("quota") - earlier).drop("n"))
 
-    keys = ["group", "size", "slice"]
-    rows = docs.select(F.struct("*").alias("row"), *cell, draw.alias("draw")).join(plan.hint("shuffle_hash"), keys)
+    keys, added = ["group", "size", "slice"], ["size", "source_size", "target", "n_copies"]
+    kept = {f"c{index}": name for index, name in enumerate(docs.columns) if name.lower() not in added}
+    rows = docs.select(*(named(name).alias(alias) for alias, name in kept.items()), *cell, draw.alias("draw"))
     chosen = F.row_number().over(Window.partitionBy(*keys).orderBy("draw")) <= F.col("quota")
-    rows = rows.withColumn("n_copies", F.col("epochs") + chosen.cast("long"))
-    added = ["size", "source_size", "target", "n_copies"]
-    return rows.select(*(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added), *added)
+    rows = rows.join(plan.hint("shuffle_hash"), keys).withColumn("n_copies", F.col("epochs") + chosen.cast("long"))
+    return rows.select(*kept, *added).toDF(*kept.values(), *added)
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:

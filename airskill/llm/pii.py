@@ -7,14 +7,24 @@ and always redacted. Everything happens within the row, so a corpus is scanned o
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airskill.llm.pii_examples import COUNTER_CUES, CUES, made_up_examples
-from airskill.llm.spans import Generator, bind, count_of, is_labelled, mentions, propose, redact, without_covered
+from airskill.llm.spans import (
+    Generator,
+    count_of,
+    described,
+    labelled_candidates,
+    mentions,
+    place_of,
+    propose,
+    redact,
+    without_covered,
+)
 from airskill.llm.trees import Ensemble, collect_sample, example_table, fit_boosted, fit_calibration, sigmoid
 
 _DIGIT = "[0-9]"
@@ -60,9 +70,8 @@ def _passes_mod_97(account: Column) -> Column:
     return F.aggregate(F.split(rotated, ""), F.lit(0), append) == 1
 
 
-def _is_well_formed(candidate: Column) -> Column:
+def _is_well_formed(kind: Column, value: Column) -> Column:
     """The exact check of a candidate's kind."""
-    kind, value = _kind(candidate), candidate["value"]
     digits = F.regexp_replace(value, "[^0-9]+", "")
     ipv4 = r"(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}"
     ipv6 = "(?:[^:]+:){7}[^:]+|[^:]{4}(?::[^:]+)*::[^:]+(?::[^:]+)*"
@@ -77,13 +86,13 @@ def _is_well_formed(candidate: Column) -> Column:
     )
 
 
-def _features(candidate: Column) -> Column:
+def _features(candidate: Column) -> list[Column]:
     """The kind's number and the exact check, then the candidate's format and context."""
     kind, value, before, after = _kind(candidate), candidate["value"], candidate["before"], candidate["after"]
     cued = F.coalesce(*(F.when(kind == name, mentions(before, CUES[name])) for name in KINDS))
-    features = [
+    return [
         F.array_position(F.lit(list(KINDS)), kind) - 1,
-        _is_well_formed(candidate),
+        _is_well_formed(kind, value),
         candidate["generator"],
         F.length(value),
         *(count_of(value, characters) for characters in ("0-9", "A-Za-z", " ", ".", r"\-", r"(\[")),
@@ -93,7 +102,11 @@ def _features(candidate: Column) -> Column:
         before.rlike(r"(?:[\w#$€£]|[0-9][ .,/-])\z"),
         after.rlike(r"^(?:[\w%]|[ .,/-][0-9])"),
     ]
-    return F.array(*(feature.cast("double") for feature in features))
+
+
+@cache
+def _candidates() -> Column:
+    return described(propose(F.col("text"), GENERATORS), _features)
 
 
 @dataclass(frozen=True)
@@ -128,14 +141,7 @@ def train_pii_model(
     A quarter of them is held out to calibrate the score and to choose the thresholds, at which a missed span
     costs ``miss_cost`` times a needless redaction.
     """
-    rows = labelled.select("text", "findings", F.explode_outer(propose(F.col("text"), GENERATORS)).alias("candidate"))
-    candidate = F.col("candidate")
-    examples = rows.where(candidate.isNotNull()).select(
-        _features(candidate).alias("features"),
-        is_labelled(candidate, F.col("findings")).alias("label"),
-        F.xxhash64(candidate).alias("draw"),
-    )
-    values, labels = collect_sample(examples, max_examples)
+    values, labels = collect_sample(labelled_candidates(labelled, _candidates()), max_examples)
     held_out = np.arange(len(labels)) % 4 == 3
     trees = fit_boosted(values[~held_out], labels[~held_out], n_trees, depth)
     margins, labels, kinds = trees.score_sample(values[held_out]), labels[held_out], values[held_out, 0]
@@ -161,21 +167,19 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """
 
     def judge(candidate: Column) -> Column:
-        def verdict(features: Column) -> Column:
-            return F.struct(
-                *(candidate[name].alias(name) for name in ("start", "generator", "end")),
-                model.probability(features).alias("probability"),
-                F.lit(list(model.thresholds))[features[0].cast("int")].alias("threshold"),
-                ((candidate["generator"] < len(VERIFIED_KINDS)) & (features[1] > 0)).alias("verified"),
-            )
-
-        return bind(_features(candidate), verdict)
+        features = candidate["features"]
+        return F.struct(
+            *place_of(candidate),
+            model.probability(features).alias("probability"),
+            F.lit(list(model.thresholds))[features[0].cast("int")].alias("threshold"),
+            ((candidate["generator"] < len(VERIFIED_KINDS)) & (features[1] > 0)).alias("verified"),
+        )
 
     def reported(span: Column) -> Column:
         start, end, *rest = (span[name].alias(name) for name in ("start", "end", "probability", "verified"))
         return F.struct(start, end, _kind(span).alias("kind"), *rest)
 
-    judged = F.transform(propose(F.col("text"), GENERATORS), judge)
+    judged = F.transform(_candidates(), judge)
     selected = F.sort_array(F.filter(judged, lambda s: s["verified"] | (s["probability"] >= s["threshold"])))
     spans = F.transform(without_covered(selected, lambda span: span["verified"]), reported)
     return docs.withColumn("pii_spans", spans).withColumn("redacted", redact(F.col("text"), F.col("pii_spans")))

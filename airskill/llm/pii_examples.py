@@ -25,11 +25,11 @@ COUNTER_CUES = (
 _FILLER = "the a my our her his new old please see and for with was is here under of to on".split()
 _SLOTS = {"#": string.digits, "n": "2345678", "x": string.ascii_lowercase, "h": "0123456789abcdef"}
 
-# Shapes, with the slots above, that are personal wherever they stand, only after a cue, or never.
+# Shapes, with the slots above, that are personal without a cue, only after one, or never.
 _PERSONAL = {
     "email": ("xxxxx.xxxx@xxxxxx.org", "xxxx [at] xxxxx [dot] com", "xxxxxx(at)xxxx.de", "xxxxx at xxxxxx dot org"),
     "ip": ("1##.n#.#.1##", "n#.1##.n#.#", "2001:hhh:hhhh:hhhh:hh:hhhh:hhh:hhhh", "2a0h:hhhh::hhh:h"),
-    "phone": ("+1 (n##) n##-####", "+4# n# ### ####", "+3# n########", "(n##) n##-####", "n##-n##-####", "n##.n##.####"),
+    "phone": ("+1 (n##) n##-####", "+4# n# #######", "+3# n########", "(n##) n##-####", "n##-n##-####", "n##.n##.####"),
     "ssn": ("n1#-n#-n###",),
 }
 _PERSONAL_AFTER_CUE = {
@@ -75,7 +75,7 @@ def _example(random: Random) -> dict:
     elif case < 0.4:
         kind = random.choice([*_PERSONAL, "phone"])
         value, cues = _fill(random.choice(_PERSONAL[kind]), random), random.choice([CUES[kind], cues])
-        personal = kind == "email" or cues is not COUNTER_CUES
+        personal = kind in ("email", "ip") or value.startswith("+") or cues is not COUNTER_CUES
     elif case < 0.8:
         kind, personal = random.choice(list(_PERSONAL_AFTER_CUE)), random.random() < 0.4
         value, cues = _fill(random.choice(_PERSONAL_AFTER_CUE[kind]), random), CUES[kind] if personal else cues

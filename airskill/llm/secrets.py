@@ -12,7 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airskill.llm import secret_examples as words
-from airskill.llm.spans import Generator, bind, count_of, is_labelled, mentions, propose, redact, without_covered
+from airskill.llm.spans import (
+    Generator,
+    count_of,
+    described,
+    labelled_candidates,
+    mentions,
+    place_of,
+    propose,
+    redact,
+    without_covered,
+)
 from airskill.llm.trees import Ensemble, collect_sample, example_table, fit_forest
 
 _KEY_MARK = "-----{} [A-Z ]{{0,20}}PRIVATE KEY-----"
@@ -27,11 +37,11 @@ GENERATORS = (
 )
 
 
-def _features(candidate: Column, path: Column) -> Column:
+def _features(candidate: Column, path: Column) -> list[Column]:
     value, after = candidate["value"], candidate["after"]
     before, size = F.substring_index(candidate["before"], "\n", -1), F.length(value)
     dictionary = "|".join(sorted(words.DICTIONARY, key=len, reverse=True))
-    features = [
+    return [
         candidate["generator"],
         size,
         *(count_of(value, characters) / size for characters in ("0-9", "a-z", "A-Z", "0-9a-fA-F", r"_/.\-")),
@@ -46,11 +56,11 @@ def _features(candidate: Column, path: Column) -> Column:
         mentions(F.concat_ws(" ", before, F.left(after, F.lit(12))), words.HARMLESS_NAMES),
         before.rlike(r"""[:=] *["']?\z"""),
     ]
-    return F.array(*(feature.cast("double") for feature in features))
 
 
-def _path(column: str | None) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit("")) if column else F.lit("")
+def _candidates(path_column: str | None) -> Column:
+    path = F.coalesce(F.col(path_column).cast("string"), F.lit("")) if path_column else F.lit("")
+    return described(propose(F.col("text"), GENERATORS), lambda candidate: _features(candidate, path))
 
 
 def train_secret_model(
@@ -60,13 +70,7 @@ def train_secret_model(
 
     Findings have ``start`` and ``end``. Every other candidate in these texts is a false positive.
     """
-    rows = labelled.select("path", "findings", F.explode_outer(propose(F.col("text"), GENERATORS)).alias("candidate"))
-    candidate = F.col("candidate")
-    examples = rows.where(candidate.isNotNull()).select(
-        _features(candidate, _path("path")).alias("features"),
-        is_labelled(candidate, F.col("findings")).alias("label"),
-        F.xxhash64(candidate, "path").alias("draw"),
-    )
+    examples = labelled_candidates(labelled, _candidates("path"))
     return fit_forest(*collect_sample(examples, max_examples), n_trees, depth, seed)
 
 
@@ -86,16 +90,14 @@ def scan_secrets(docs: DataFrame, model: Ensemble, path_column: str | None = Non
     """
 
     def judge(candidate: Column) -> Column:
-        votes = bind(_features(candidate, _path(path_column)), model.score)
-        place = (candidate[name].alias(name) for name in ("start", "generator", "end"))
-        return F.struct(*place, F.round(votes, 4).alias("probability"))
+        return F.struct(*place_of(candidate), F.round(model.score(candidate["features"]), 4).alias("probability"))
 
     def reported(span: Column) -> Column:
         start, end, probability = (span[name].alias(name) for name in ("start", "end", "probability"))
         kind = F.lit([generator.kind for generator in GENERATORS])[span["generator"]]
         return F.struct(start, end, kind.alias("kind"), probability)
 
-    judged = F.transform(propose(F.col("text"), GENERATORS), judge)
+    judged = F.transform(_candidates(path_column), judge)
     selected = without_covered(F.sort_array(F.filter(judged, lambda span: span["probability"] >= threshold)))
     found = docs.withColumn("secrets", F.transform(selected, reported))
     return found.withColumn("redacted", redact(F.col("text"), F.col("secrets")))

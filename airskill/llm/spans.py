@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
@@ -87,6 +87,21 @@ def propose(text: Column, generators: Sequence[Generator]) -> Column:
     return F.flatten(F.transform(F.filter(F.concat(*hinted), lambda found: F.size(found["values"]) > 0), _locate))
 
 
+def described(candidates: Column, features: Callable[[Column], Sequence[Column]]) -> Column:
+    """``start``, ``generator`` and ``end`` of each candidate, with its ``features`` as an array of doubles."""
+
+    def describe(candidate: Column) -> Column:
+        values = F.array(*(feature.cast("double") for feature in features(candidate)))
+        return F.struct(*place_of(candidate), values.alias("features"))
+
+    return F.transform(candidates, describe)
+
+
+def place_of(candidate: Column) -> list[Column]:
+    """The fields by which spans are ordered."""
+    return [candidate[name].alias(name) for name in ("start", "generator", "end")]
+
+
 def count_of(value: Column, characters: str) -> Column:
     """How many characters of ``value`` are in a class such as ``0-9``."""
     return F.length(F.regexp_replace(value, f"[^{characters}]+", ""))
@@ -98,14 +113,19 @@ def mentions(text: Column, words: Collection[str]) -> Column:
     return parted.rlike(rf"(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})")
 
 
-def is_labelled(candidate: Column, findings: Column) -> Column:
-    """Whether a candidate and one of ``findings`` share at least four fifths of what they cover together."""
+def labelled_candidates(rows: DataFrame, candidates: Column) -> DataFrame:
+    """The ``features`` of each described candidate, a ``draw``, and a ``label``: whether it is among ``findings``.
+
+    It is if the two share at least four fifths of what they cover together.
+    """
 
     def coincides(finding: Column) -> Column:
-        starts, ends = (candidate["start"], finding["start"]), (candidate["end"], finding["end"])
+        starts, ends = (F.col("start"), finding["start"]), (F.col("end"), finding["end"])
         return 5 * (F.least(*ends) - F.greatest(*starts)) >= 4 * (F.greatest(*ends) - F.least(*starts))
 
-    return F.coalesce(F.exists(findings, coincides), F.lit(False))
+    found = rows.select("text", "findings", F.inline_outer(candidates)).where(F.col("start").isNotNull())
+    label = F.coalesce(F.exists("findings", coincides), F.lit(False))
+    return found.select("features", label.alias("label"), F.xxhash64("text", "start", "generator").alias("draw"))
 
 
 def _reaches(spans: Column) -> Column:

@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airskill.llm.spans import bind
+
 _BINS = 32
 
 
@@ -34,17 +36,21 @@ class Ensemble:
     def score(self, values: Column) -> Column:
         """The score of an array of feature values. The trees are data, so the plan does not grow with them."""
         n_trees, n_splits = self.features.shape
-        features, thresholds = _constants(self.features, "int"), _constants(self.thresholds, "double")
 
-        def add_leaf(total: Column, tree: Column) -> Column:
-            def descend(node: Column, _: Column) -> Column:
-                split = tree * n_splits + node
-                return 2 * node + F.when(values[features[split]] > thresholds[split], 2).otherwise(1)
+        def total_of(trees: Column) -> Column:
+            def add_leaf(total: Column, tree: Column) -> Column:
+                def descend(node: Column, _: Column) -> Column:
+                    split = tree * n_splits + node
+                    above = values[trees["features"][split]] > trees["thresholds"][split]
+                    return 2 * node + F.when(above, 2).otherwise(1)
+
+                leaf = F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), F.lit(0), descend) - n_splits
+                return total + trees["leaves"][tree * (n_splits + 1) + leaf]
 
-            leaf = F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), F.lit(0), descend) - n_splits
-            return total + _constants(self.leaves, "double")[tree * (n_splits + 1) + leaf]
+            return F.aggregate(F.sequence(F.lit(0), F.lit(n_trees - 1)), F.lit(0.0), add_leaf)
 
-        return F.aggregate(F.sequence(F.lit(0), F.lit(n_trees - 1)), F.lit(0.0), add_leaf)
+        kinds = {"features": "int", "thresholds": "double", "leaves": "double"}
+        return bind(F.struct(*(_constants(getattr(self, name), kinds[name]).alias(name) for name in kinds)), total_of)
 
     def score_sample(self, values: np.ndarray) -> np.ndarray:
         """:meth:`score` for the rows of a training sample."""

@@ -1,9 +1,12 @@
 """From raw documents to token ids: language filter, near-duplicate removal, redaction, mixing and encoding.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return
-the columns that they were given.
+the columns that they were given, further ones included, whatever their names. An empty table stays empty.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,52 +17,63 @@ from airskill.llm.language import UNDETERMINED, identify_language, train_languag
 from airskill.llm.mixing import mix_sources, repeat_rows, weights_in_turn
 from airskill.llm.pii import redact_pii, starter_pii_model
 from airskill.llm.queries import VOCABULARY_FILE
+from airskill.operators.relational import keep_first
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.4
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _keeps_columns(stage: Stage) -> Stage:
+    """Give a stage's result the columns of its input, and keep further ones from clashing with an operator's."""
 
-def _packed(docs: DataFrame, *columns: str) -> DataFrame:
-    """The ``columns`` that an operator reads, and the whole row as ``doc``, where no added column can replace one."""
-    return docs.select(*columns, F.struct("*").alias("doc"))
+    @wraps(stage)
+    def shielded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [name if name in DOCUMENT_COLUMNS else f"further_{index}" for index, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).select(names).toDF(*docs.columns)
 
+    return shielded
 
+
+@_keeps_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that are not clearly in a language of the labelled ones."""
-    identified = identify_language(_packed(docs, "text"), train_language_model(docs))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
-    return identified.where(known).select("doc.*")
+    """Drop documents without a letter, and those that are not clearly in a language of the labelled ones.
+
+    A document needs no label of its own, but if none has one, no language is known and all go.
+    """
+    identified = identify_language(docs, train_language_model(docs))
+    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE))
 
 
+@_keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, that with the lowest id. Rows without an id all stay."""
     components = near_duplicate_components(docs, shingle_words=5, threshold=0.8)
-    firsts = stored(components.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
-    rows = _packed(docs, "doc_id").where(F.col("doc_id").isNotNull())
-    unique = rows.groupBy("doc_id").agg(F.min_by("doc", F.xxhash64("doc.text", "doc.source")).alias("doc"))
-    return unique.join(firsts, "doc_id", "left_semi").select("doc.*").union(docs.where(F.col("doc_id").isNull()))
+    firsts = stored(components.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct())
+    unique = keep_first(docs, ["doc_id"], F.xxhash64(*DOCUMENT_COLUMNS))
+    return unique.join(firsts, "doc_id", "left_semi").unionByName(docs.where(F.col("doc_id").isNull()))
 
 
+@_keeps_columns
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers such as ``[EMAIL]``, and count the characters of changed texts again."""
-    scanned = redact_pii(_packed(docs, "text"), starter_pii_model(spark))
-    texts = scanned.select("doc", F.explode(F.array("redacted")).alias("text"))
-    n_chars = F.when(F.col("text") != F.col("doc.text"), F.length("text")).otherwise(F.col("doc.n_chars"))
-    changed = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return texts.select(changed.alias("doc")).select("doc.*")
+    scanned = redact_pii(docs, starter_pii_model(spark))
+    n_chars = F.when(F.col("redacted") != F.col("text"), F.length("redacted")).otherwise(F.col("n_chars"))
+    return scanned.withColumn("n_chars", n_chars).withColumn("text", F.col("redacted"))
 
 
+@_keeps_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until every source has its share of the words."""
-    weights = weights_in_turn(docs, SOURCE_WEIGHTS)
-    mixed = mix_sources(_packed(docs, "doc_id", "text", "source"), weights, MIX_VOLUME, MAX_EPOCHS)
-    return repeat_rows(mixed).select("doc.*")
+    """Drop and repeat documents until every source, null included, has its share of the words."""
+    return repeat_rows(mix_sources(docs, weights_in_turn(docs, SOURCE_WEIGHTS), MIX_VOLUME, MAX_EPOCHS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, and whether they decode to its text."""
+    """The token ids of each document, and whether they decode to its text. A null text is empty."""
     vocabulary = load_vocabulary(VOCABULARY_FILE)
     digest = F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("digest")
     encoded = encode_texts(docs.select("doc_id", "lang", "source", "text", digest), vocabulary).drop("text")
