@@ -14,7 +14,7 @@ SYLLABLES = {
     "de": "sch ung ei ich ge ber keit zu ä ß".split(),
     "ru": "ст но то на ен ов ни ра ко ый".split(),
 }
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "\x00", "﻿é😀 ß İ\x1c\x85", "one", "same text", "same text"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "\x00", "\ufeffé😀\xa0ß\u2028İ\x1c\x85", "one", "same text", "same text"]
 
 
 def words(random: Random, count: int, lang: str = "en") -> list[str]:

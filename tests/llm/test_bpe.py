@@ -31,7 +31,7 @@ def expected_ids(vocabulary):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("ab e'sé😀=.1\n\t\x1c\x85 "), min_size=1, max_size=5))
+@given(st.lists(st.text("ab e'sé😀=.1\n\t\x1c\x85\xa0"), min_size=1, max_size=5))
 def test_short_texts_get_the_ids_of_tiktoken(encoder, expected_ids, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 

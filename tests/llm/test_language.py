@@ -23,7 +23,8 @@ def model(spark):
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     start = ByteNetwork.untrained("abc", 2, random)
-    network = ByteNetwork("abc", tuple(k.astype(float) for k in start.kernels), start.weights.astype(float), np.zeros(3))
+    kernels = tuple(kernel.astype(float) for kernel in start.kernels)
+    network = ByteNetwork("abc", kernels, start.weights.astype(float), np.zeros(3))
     windows, targets = random.integers(256, size=(5, WINDOW), dtype=np.uint8), np.array([0, 1, 2, 1, 0])
     for parameter, gradient in zip(network.parameters, network.gradients(windows, targets)):
         steepest, losses = np.abs(gradient).argmax(), []
@@ -35,7 +36,8 @@ def test_gradients_match_finite_differences():
 
 def test_unseen_texts_are_identified(spark, model):
     assert model.languages == ("de", "en", "ru")
-    found = in_order(identify_language(documents(spark, labelled_rows(2, 30)), model), "lang", "lang_pred", "lang_score")
+    unseen = documents(spark, labelled_rows(2, 30))
+    found = in_order(identify_language(unseen, model), "lang", "lang_pred", "lang_score")
     assert all(lang == predicted and 0.7 < score <= 1 for lang, predicted, score in found)
 
 

@@ -37,8 +37,8 @@ def test_a_large_budget_is_met_to_the_word_and_favours_no_length(share, most):
 
 
 def test_sources_take_the_weights_in_code_point_order_with_null_last(spark):
-    docs = documents(spark, [(1, "", None, source) for source in ("é", None, "b", "B", "", "b", "😀", "￿")])
-    expected = {"": 5, "B": 2, "b": 1, "é": 5, "￿": 2, "😀": 1, None: 5}
+    docs = documents(spark, [(1, "", None, source) for source in ("é", None, "b", "B", "", "b", "😀", "\uffff")])
+    expected = {"": 5, "B": 2, "b": 1, "é": 5, "\uffff": 2, "😀": 1, None: 5}
     assert dict(rows_of(weights_in_turn(docs, (5, 2, 1)))) == expected
 
 
@@ -70,7 +70,8 @@ def test_the_choice_follows_the_seed_and_not_the_partitioning(spark):
 
 
 def test_odd_rows_unweighted_sources_clashing_columns_and_no_rows(spark):
-    rows = [(1, "a b", None, "x")] * 3 + [(None, "a b", None, "x"), (2, "w " * 200_000, None, "y"), (3, None, None, "z")]
+    rows = [(1, "a b", None, "x")] * 3 + [(None, "a b", None, "x")]
+    rows += [(2, "w " * 200_000, None, "y"), (3, None, None, "z")]
     docs = with_clashes(documents(spark, rows), "size", "group", "quota", "draw")
     weights = table(spark, WEIGHTS, [("x", 1.0), ("z", 1.0), ("absent", 9.0)])
     mix = repeat_rows(mix_sources(docs, weights, volume=10 / 200_008, max_epochs=3))

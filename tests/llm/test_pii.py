@@ -17,10 +17,10 @@ PLAIN_PATTERNS = {
 }
 FRAGMENTS = [
     "a@b.c", "_d@e.f", "@", ".", "10.0.255.001", "1.2.3.256", "4111 1111-1111 1111", "378282246310005", "+", "+1 (",
-    "555) 010-9999", "00000000000000", " ", "  ", "-", "7", "é😀", "﻿", "\n", "x",
+    "555) 010-9999", "00000000000000", " ", "  ", "-", "7", "é😀", "\ufeff", "\n", "x",
 ]
 REDACTIONS = {
-    "﻿😀 ann@example.org, +1 (555) 010-9999.﻿": "﻿😀 [EMAIL], [PHONE].﻿",
+    "\ufeff😀 ann@example.org, +1 (555) 010-9999.\ufeff": "\ufeff😀 [EMAIL], [PHONE].\ufeff",
     "1.2.3.4@example.org is one span": "[EMAIL] is one span",
     "Write to ann [at] example [dot] org soon": "Write to [EMAIL] soon",
     "Please call 5550109999 today": "Please call [PHONE] today",
@@ -31,7 +31,7 @@ REDACTIONS = {
     "My credit card 4111 1111 1111 1112 has a typo": "My credit card [CARD] has a typo",
     "Seen from 2001:db8::8a2e:7334 once": "Seen from [IP] once",
 }
-CLEAN = ["Your order 5550109999 is late", "Published 1984-03-12 at 12:30:45", "It is 4111111111111112 long", "1.2.3.999"]
+CLEAN = ["Your order 5550109999 is late", "Published 1984-03-12 at 12:30:45", "It is 4111111111111112", "1.2.3.999"]
 LONG = {"1" * 300_000: 0, "x" * 300_000 + "@": 0, "a@b" + ".c" * 100_000: 1, "é 10.0.0.1 " * 5_000: 5_000}
 JUMBLES = ["".join(Random(seed).choices(FRAGMENTS, k=12)) for seed in range(400)]
 UNSEEN = made_up_examples(400, seed=1)

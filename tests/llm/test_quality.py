@@ -60,7 +60,7 @@ def test_gradients_match_finite_differences():
 
 def test_counts_are_those_of_brute_force(spark, model):
     random = Random(2)
-    texts = ODD_TEXTS + ["".join(random.choices("aabé😀#|   \n\n\r ", k=size)) for size in range(0, 600, 5)]
+    texts = ODD_TEXTS + ["".join(random.choices("aabé😀#|   \n\n\r\xa0", k=size)) for size in range(0, 600, 5)]
     expected = []
     for text in (text or "" for text in texts):
         split = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -78,7 +78,8 @@ def test_unseen_boilerplate_is_marked_and_the_share_of_content_decides(spark, mo
     body = [prose(random, 30) for _ in range(8)]
     framed, swamped = junk(random, 2) + [""] + body + junk(random, 1), junk(random, 30) + body[:2]
     texts = map("\n".join, (framed, swamped, article(random, 8000), body[:1]))
-    judged = in_order(judge_quality(documents(spark, texts), model), "base_failed", "kept", "boilerplate_lines", "content")
+    docs = documents(spark, texts)
+    judged = in_order(judge_quality(docs, model), "base_failed", "kept", "boilerplate_lines", "content")
     assert [row[:2] for row in judged] == [(False, True), (False, False), (False, True), (True, False)]
     assert judged[0][2:] == ([0, 1, 11], "\n".join(["", *body]))
 

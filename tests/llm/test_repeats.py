@@ -88,10 +88,10 @@ def test_repeated_and_null_ids_cut_characters_long_texts_and_clashing_columns(sp
     assert in_order(remove_repeated_passages(docs, 14), "removed", "text") == [
         ([(0, 14)], ""),
         ([(0, 14)], ""),
-        ([(0, 16)], "�"),
+        ([(0, 16)], "\ufffd"),
         ([(262_100, 262_200)], long[:262_100] + long[262_200:]),
         ([(0, 100)], ""),
-        ([(0, 16)], "�"),
+        ([(0, 16)], "\ufffd"),
     ]
 
 

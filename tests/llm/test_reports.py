@@ -32,9 +32,11 @@ def test_the_report_on_personal_data_counts_and_digests_the_verified_spans(spark
     for spans in map(verified_spans, in_order(read_table(spark, sample_dir, "documents"), "text")):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((*map(listed.count, PLAIN_PATTERNS), hashlib.sha256(listed.encode()).hexdigest()))
-    assert in_order(queries.pii_scan(spark, sample_dir), "n_email", "n_ip", "n_card", "n_phone", "base_sha256") == expected
+    report = queries.pii_scan(spark, sample_dir)
+    assert in_order(report, "n_email", "n_ip", "n_card", "n_phone", "base_sha256") == expected
 
 
 def test_the_report_on_secrets_finds_the_assigned_tokens_and_nothing_else(spark, sample_dir):
     texts = in_order(read_table(spark, sample_dir, "documents"), "text")
-    assert in_order(queries.secret_scan(spark, sample_dir), "n_secrets") == [t.lower().count('token = "') for t in texts]
+    expected = [text.lower().count('token = "') for text in texts]
+    assert in_order(queries.secret_scan(spark, sample_dir), "n_secrets") == expected

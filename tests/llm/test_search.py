@@ -40,7 +40,8 @@ def test_shards_and_blocks_give_the_result_of_brute_force(spark):
     for query in range(0, 400, 10):
         best = sorted((-score, key) for key, score in enumerate(vectors @ vectors[query]) if key != query)[:7]
         expected += [(query, rank, key, -score) for rank, (score, key) in enumerate(best, 1)]
-    assert rows_of(top_inner_products(rows.where("vec_id % 10 = 0"), rows, 7, shard_rows=150, block_rows=16)) == expected
+    found = top_inner_products(rows.where("vec_id % 10 = 0"), rows, 7, shard_rows=150, block_rows=16)
+    assert rows_of(found) == expected
 
 
 def test_the_report_on_unusable_uneven_and_repeated_vectors(spark, tmp_path):
