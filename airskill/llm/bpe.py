@@ -11,6 +11,7 @@ import sys
 from dataclasses import dataclass
 from functools import cache, lru_cache
 from itertools import pairwise
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -190,31 +191,45 @@ class Encoder:
         return self.pair_ranks[self.pairs.get_indexer((left << 32 | right).ravel())].reshape(left.shape)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+class Decoder:
+    """Decodes batches of id lists by gathering from the spelling of all tokens in a row."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+        self.unknown = max(by_id) + 1
+        tokens = [by_id.get(rank, b"") for rank in range(self.unknown + 1)]
+        self.spelling = np.frombuffer(b"".join(tokens), np.uint8)
+        self.starts = _offsets(list(map(len, tokens))).astype(np.int32)
+
+    def decode(self, lists: pa.ListArray) -> list[bytes | None]:
+        """The bytes of each list; None if it or an id in it is null or unknown."""
+        ids = lists.flatten().fill_null(self.unknown).to_numpy()
+        ids = np.where((ids < 0) | (ids > self.unknown), self.unknown, ids)
+        sizes = self.starts[ids + 1] - self.starts[ids]
+        places, bounds = _offsets(sizes), _offsets(lists.value_lengths().fill_null(0).to_numpy())
+        shifts = (self.starts[ids] - places[:-1]).astype(np.int32)
+        data = self.spelling[np.repeat(shifts, sizes) + np.arange(places[-1], dtype=np.int32)].tobytes()
+        valid = lists.is_valid().to_numpy(zero_copy_only=False) & (np.diff(_offsets(sizes == 0)[bounds]) == 0)
+        return [data[start:end] if ok else None for start, end, ok in zip(places[bounds], places[bounds[1:]], valid)]
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each row's whole text, without special tokens.
 
     A null or empty text has none, and repeated rows stay. Of pairs with equal rank the leftmost merges first.
+    With ``verify`` the ids are decoded in the same pass, and ``lossless`` tells whether that gave the text.
     """
-    context = docs.sparkSession.sparkContext
+    context, decoder = docs.sparkSession.sparkContext, Decoder(vocabulary) if verify else None
     tables = context.broadcast((vocabulary.ranks, vocabulary.merges, vocabulary.pattern, recent_characters()))
-    return with_computed(docs, ["text"], lambda texts: [Encoder(*tables.value).encode(texts)], "token_ids array<int>")
+
+    def encode(texts: pa.Array) -> list:
+        ids = Encoder(*tables.value).encode(texts)
+        return [ids, list(map(eq, decoder.decode(ids), utf8(texts)))] if verify else [ids]
+
+    return with_computed(docs, ["text"], encode, "token_ids array<int>" + (", lossless boolean" if verify else ""))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the bytes ``decoded`` of each row's ``token_ids``; null if the list or an id is null or unknown."""
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = [by_id.get(rank, b"") for rank in range(max(by_id) + 2)]
-    spelling, starts = np.frombuffer(b"".join(tokens), np.uint8), _offsets(list(map(len, tokens))).astype(np.int32)
-    unknown = len(tokens) - 1
-
-    def decode(lists: pa.ListArray) -> list[list[bytes | None]]:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-        sizes = starts[ids + 1] - starts[ids]
-        places, bounds = _offsets(sizes), _offsets(lists.value_lengths().fill_null(0).to_numpy())
-        shifts = (starts[ids] - places[:-1]).astype(np.int32)
-        data = spelling[np.repeat(shifts, sizes) + np.arange(places[-1], dtype=np.int32)].tobytes()
-        valid = lists.is_valid().to_numpy(zero_copy_only=False) & (np.diff(_offsets(sizes == 0)[bounds]) == 0)
-        return [[data[a:b] if ok else None for a, b, ok in zip(places[bounds], places[bounds[1:]], valid)]]
-
-    return with_computed(rows, ["token_ids"], decode, "decoded binary")
+    decoder = Decoder(vocabulary)
+    return with_computed(rows, ["token_ids"], lambda lists: [decoder.decode(lists)], "decoded binary")

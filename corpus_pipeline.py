@@ -10,7 +10,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airskill.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from airskill.llm.bpe import encode_texts, load_vocabulary
 from airskill.llm.execution import read_table, stored
 from airskill.llm.jaccard import near_duplicate_components
 from airskill.llm.language import UNDETERMINED, identify_language, train_language_model
@@ -74,12 +74,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, and whether they decode to its text. A null text is empty."""
-    vocabulary = load_vocabulary(VOCABULARY_FILE)
-    digest = F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("digest")
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text", digest), vocabulary).drop("text")
+    texts = docs.select("doc_id", "lang", "source", "text")
+    encoded = encode_texts(texts, load_vocabulary(VOCABULARY_FILE), verify=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    lossless = (F.xxhash64("decoded") == F.col("digest")).alias("lossless")
-    return decode_tokens(encoded, vocabulary).select("doc_id", "lang", "source", "token_ids", n_tokens, lossless)
+    return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, "lossless")
 
 
 STAGES = [
