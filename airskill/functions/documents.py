@@ -1,6 +1,6 @@
 """Strict JSON parsing and access to values of unknown type."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airskill.functions.text import decode_labels
@@ -14,18 +14,31 @@ def parse_document(text: Column, schema: str) -> Column:
 
     On its own, ``from_json`` ignores whatever follows the first value, salvages parts of a damaged
     document and takes a lone object for an array. Parsing the text inside an envelope exposes all three.
+    Its keys are a hash of the text, so the text cannot close the envelope and forge another.
     """
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    envelope = F.from_json(enveloped, f"values array<{schema}>, closed boolean, damage string", _STRICT_JSON)
+    seal = F.xxhash64(text).cast("string")
+    keys = seal, F.concat(seal, F.lit("."))
+    enveloped = F.concat(F.lit('{"sealed":{"'), keys[0], F.lit('":['), text, F.lit('],"'), keys[1], F.lit('":[]}}'))
+    envelope = F.from_json(enveloped, f"sealed map<string,array<{schema}>>, damage string", _STRICT_JSON)
 
     def only_value(parsed: Column) -> Column:
-        is_intact = parsed["closed"] & parsed["damage"].isNull()
-        return F.when(is_intact & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+        is_intact = (F.map_keys(parsed["sealed"]) == F.array(*keys)) & parsed["damage"].isNull()
+        values = F.get(F.map_values(parsed["sealed"]), 0)
+        return F.when(is_intact & (F.array_size(values) == 1), F.get(values, 0))
 
     # The lambda binds the parsed envelope, so the text is parsed once for all its uses.
     return F.get(F.transform(F.array(envelope), only_value), 0)
 
 
+def with_last_key_winning(documents: DataFrame) -> DataFrame:
+    """``documents``, whose session now reads a repeated JSON key into a variant as most parsers do.
+
+    Spark has only a session setting for this. By default it refuses such an object, and the document with it.
+    """
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return documents
+
+
 def json_kind(value: Column) -> Column:
     """The kind of a variant: object, array, string, boolean or number; null for null."""
     family = F.substring_index(F.schema_of_variant(value), "<", 1)

@@ -1,7 +1,7 @@
 """The network's catalogues of stations (GeoJSON) and indicators (a JSON array).
 
 Each document's outline is declared and its entries are read as variants, so that one odd entry costs
-only its own odd field and never the page it is on.
+only its own odd field and never the page it is on. Of a repeated key the last value counts.
 """
 
 from collections.abc import Collection, Mapping
@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airskill.domain import FAILED, FORECAST_CODES, PASSED, POLLUTANTS
-from airskill.functions.documents import json_elements, json_field, json_integer, json_number, json_text, parse_document
+from airskill.functions.documents import (
+    json_elements,
+    json_field,
+    json_integer,
+    json_number,
+    json_text,
+    parse_document,
+    with_last_key_winning,
+)
 from airskill.functions.numbers import parse_coordinates, parse_id_list, whole_number
 from airskill.functions.text import decode_labels, named, normal_unit
 from airskill.operators.relational import select_members
@@ -39,7 +47,8 @@ _PROVENANCE = ["payload_id", "loaded_at", "position"]
 
 
 def _entries(payloads: DataFrame, entries: Column) -> DataFrame:
-    return payloads.select("payload_id", "loaded_at", F.posexplode(entries).alias("position", "entry"))
+    pages = with_last_key_winning(payloads)
+    return pages.select("payload_id", "loaded_at", F.posexplode(entries).alias("position", "entry"))
 
 
 def _field(path: str) -> Column:

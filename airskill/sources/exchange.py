@@ -19,6 +19,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_SPARE_COLUMNS = 20480
 COLUMN_LIST = "_columns.txt"
 
 
@@ -51,7 +52,9 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: StructType | None =
     names other columns is an error.
     """
     reader = spark.read.options(**_CSV_DIALECT, multiLine="true")
-    return reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema, enforceSchema=False)
+    if schema is None:
+        return reader.csv(path, inferSchema=True)
+    return reader.csv(path, schema, enforceSchema=False, maxColumns=len(schema) + _SPARE_COLUMNS)
 
 
 def bundle_csv_files(archive: DataFrame, columns: Sequence[str], folder: str, per_file: int = 1000) -> None:

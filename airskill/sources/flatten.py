@@ -7,17 +7,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airskill.functions.documents import json_elements, json_field, json_kind, json_members, json_text, parse_document
+from airskill.functions.documents import (
+    json_elements,
+    json_field,
+    json_kind,
+    json_members,
+    json_text,
+    parse_document,
+    with_last_key_winning,
+)
 from airskill.operators.relational import with_evaluated
+from airskill.session import materialize
 from airskill.sources.responses import distinct_payloads
 
-MAX_COLUMNS = 2000
-
 _RECORD_KEY = ["payload_id", "position"]
 
 
 def _documents(payloads: DataFrame) -> DataFrame:
-    return with_evaluated(distinct_payloads(payloads), document=parse_document(F.col("payload"), "variant"))
+    pages = distinct_payloads(with_last_key_winning(payloads))
+    return with_evaluated(pages, document=parse_document(F.col("payload"), "variant"))
 
 
 def json_records(payloads: DataFrame, record_path: str | None = None) -> DataFrame:
@@ -30,8 +38,8 @@ def json_records(payloads: DataFrame, record_path: str | None = None) -> DataFra
     if record_path is not None:
         records = json_elements(json_field(document, record_path))
     else:
-        # A variant sorts its members by name, while a parsed map keeps the order of the text.
-        members = F.map_values(F.from_json("payload", "map<string,variant>"))
+        # A variant sorts its members by name, so their order is taken from the text.
+        members = F.transform(F.json_object_keys("payload"), lambda key: json_members(document)[key])
         first_array = F.get(F.array_compact(F.transform(members, json_elements)), 0)
         in_object = F.when(json_members(document).isNotNull(), F.coalesce(first_array, F.array(document)))
         records = F.coalesce(json_elements(document), in_object)
@@ -71,28 +79,24 @@ def leaf_fields(record: Column) -> Column:
     return F.filter(leaves, lambda field: json_kind(field["value"]).isNotNull())
 
 
-def flatten_json(payloads: DataFrame, record_path: str | None = None, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def flatten_json(payloads: DataFrame, record_path: str | None = None) -> DataFrame:
     """The :func:`json_records` as a table with one text column per dotted field name; arrays become JSON.
 
-    The names are found in the documents, which takes a job. More than ``max_columns`` is an error.
+    The documents are parsed once, into a map per record. Its keys, however many, become the columns.
     """
     records = with_evaluated(json_records(payloads, record_path), fields=leaf_fields(F.col("record")))
-    found = records.select(F.inline(F.transform("fields", _column_of))).distinct().take(max_columns + 1)
-    if len(found) > max_columns:
-        raise ValueError(f"the documents have more than {max_columns} different fields, too many for one table")
-    columns = sorted(found)
-    cells = [json_text(F.get(_called(F.col("fields"), name), repeat)["value"]) for name, repeat in columns]
-    return records.select(*_RECORD_KEY, *cells).toDF(*_unambiguous([*_RECORD_KEY, *(name for name, _ in columns)]))
-
-
-def _called(fields: Column, name: Column | str) -> Column:
-    return F.filter(fields, lambda field: field["field_name"] == name)
+    keys = F.transform("fields", lambda field, index: F.concat_ws("#", field["field_name"], _repeats(field, index)))
+    cells = F.map_from_arrays(keys, F.transform("fields.value", json_text))
+    records = materialize(records.select(*_RECORD_KEY, cells.alias("cells")))
+    found = (key.rpartition("#") for (key,) in records.select(F.explode(F.map_keys("cells"))).distinct().collect())
+    columns = sorted((name, int(repeat)) for name, _, repeat in found)
+    flat = records.select(*_RECORD_KEY, *(F.col("cells")[f"{name}#{repeat}"] for name, repeat in columns))
+    return flat.toDF(*_unambiguous([*_RECORD_KEY, *(name for name, _ in columns)]))
 
 
-def _column_of(field: Column, index: Column) -> Column:
-    """The name of one of a record's ``fields``, and how often it came before: a key may hold dots itself."""
-    repeat = F.array_size(_called(F.slice("fields", 1, index), field["field_name"]))
-    return F.struct(field["field_name"].alias("field_name"), repeat.alias("repeat"))
+def _repeats(field: Column, index: Column) -> Column:
+    """How often the name of one of a record's ``fields`` came before: a key may hold dots itself."""
+    return index - F.array_size(F.array_remove(F.slice("fields.field_name", 1, index), field["field_name"]))
 
 
 def _unambiguous(names: Sequence[str]) -> list[str]:
@@ -109,7 +113,7 @@ def field_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     per_feed = [json_records(payloads).withColumn("feed", F.lit(feed)) for feed, payloads in feeds.items()]
     records = reduce(DataFrame.unionByName, per_feed).where(json_members(F.col("record")).isNotNull())
     leaves = with_evaluated(records, fields=leaf_fields(F.col("record"))).select("*", F.posexplode("fields"))
-    is_first = _column_of(F.col("col"), F.col("pos"))["repeat"] == 0
+    is_first = _repeats(F.col("col"), F.col("pos")) == 0
     values = leaves.select("feed", "loaded_at", "col.*", is_first.alias("is_first"))
     kinds = [F.when(F.bool_or(F.col("kind") == kind), kind) for kind in ("array", "boolean", "number", "string")]
     fields = values.withColumn("kind", json_kind(F.col("value"))).groupBy("feed", "field_name").agg(

@@ -8,14 +8,15 @@ from itertools import product
 import pytest
 from pyspark.errors import PySparkException
 
-from airskill.jobs.export import export_catalog
+from airskill.jobs.export import export_catalog, typed_stations
 from airskill.plans import catalogs, steps
-from airskill.sources.catalogs import STATION_CSV_COLUMNS
+from airskill.sources.catalogs import STATION_CSV_COLUMNS, parse_stations
 from airskill.sources.exchange import bundle_csv_files, export_csv, read_catalog_csv
-from airskill.sources.flatten import flatten_json
+from airskill.sources.flatten import field_profile
 from airskill.sources.layers import read_layer
+from airskill.sources.responses import inspect_measurements
 from tests.awkward import TRICKY_TEXT, write_tables
-from tests.building import START, table
+from tests.building import START, compact, measurement_response, table
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -62,9 +63,29 @@ def test_field_names_that_spark_would_confuse_stay_apart(spark, tmp_path):
     assert read_back.first().asDict() == expected
 
 
-def test_too_many_fields_are_an_error(spark):
-    with pytest.raises(ValueError, match="more than 2 different fields"):
-        flatten_json(documents(spark, '{"a": 1, "b": 2, "c": 3}'), max_columns=2)
+def test_a_record_with_thousands_of_fields_is_exported_and_read_back(spark, tmp_path):
+    fields = {f"k{number:04}": str(number) for number in range(2001)}
+    read_back = export_catalog(documents(spark, compact({"nested": fields})), str(tmp_path))
+    assert read_back.columns[2:] == [f"nested.{name}" for name in fields]
+    assert read_back.first()[2:] == tuple(fields.values())
+
+
+def test_the_last_of_a_repeated_key_wins_and_the_page_keeps_all_its_entries(spark, tmp_path):
+    repeating = '{"id": 9, "id": 2, "properties": {"name": "old", "name": "new"}}'
+    text = f'{{"features": [], "features": [{{"id": 1}}, {repeating}, {{"id": 3}}]}}'
+    seeded, exported, profiled = (documents(spark.newSession(), text).repartition(1) for _ in range(3))
+    expected = [(1, None), (2, "new"), (3, None)]
+    assert rows_of(parse_stations(seeded), "station_id", "station_name") == expected
+    assert rows_of(typed_stations(export_catalog(exported, str(tmp_path))), "station_id", "station_name") == expected
+    profile = field_profile({"stations": profiled})
+    assert rows_of(profile, "field_name", "n_filled") == [("id", 3), ("properties.name", 1)]
+
+
+def test_a_body_cannot_close_the_envelope_that_it_is_parsed_in(spark):
+    # These bodies are made up for the test, and none is valid JSON.
+    bodies = ['[]],"closed":true} junk', '[]],"other":[[]', '[]]},"sealed":{"a":[[]', "[]]}} junk", '[]]},"x":{"y":[']
+    payloads = table(spark, "measurement_payloads", [measurement_response(1, 1, body) for body in bodies])
+    assert rows_of(inspect_measurements(payloads), "verdict") == [("bad_shape",)] * len(bodies)
 
 
 def test_nested_columns_export_as_json_and_types_can_be_inferred(spark, tmp_path):
