@@ -1,10 +1,10 @@
 """Straight-line corrections with the least mean absolute error, which spikes cannot steer.
 
-A series of moderate length is fitted inside one task. A longer one never is: Spark reduces it to the
-weighted centres of grid cells. The best line for the centres has an error no higher than the best for the
-pairs, so comparing it with that line's true error proves how close to optimal the line is. Until it is
-close enough, every cell is split along it and the fit repeated. The scheme is from Park and Klabjan, "An
-aggregate and iterative disaggregate algorithm with proven optimality in machine learning" (2016).
+No series is gathered in one task, whatever its length: Spark reduces each to the weighted centres of grid
+cells. The best line for the centres has an error no higher than the best for the pairs, so comparing it with
+that line's true error proves how close to optimal the line is. Until it is close enough, every cell is split
+along it and the fit repeated. The scheme is from Park and Klabjan, "An aggregate and iterative disaggregate
+algorithm with proven optimality in machine learning" (2016).
 """
 
 import math
@@ -21,9 +21,7 @@ from airskill.operators.corrections import line_error
 from airskill.operators.relational import lookup_join
 from airskill.operators.series import complete_pairs
 from airskill.schemas import SERIES_KEY
-from airskill.session import materialize, ship_with_tasks
-
-PAIRS_PER_TASK = 200_000
+from airskill.session import literal_table, materialize, ship_with_tasks
 
 _LINE = "station_id bigint, indicator_id bigint, intercept double, slope double, mae_fitted double"
 _POINT = ["forecast_value", "measured_value"]
@@ -84,9 +82,9 @@ def _side_of(line: Column) -> Column:
     return F.signum(line["intercept"] + line["slope"] * F.col("forecast_value") - F.col("measured_value"))
 
 
-def _fit_long_series(scored: DataFrame, series: DataFrame, tolerance: float) -> list[DataFrame]:
+def _fit_to_tolerance(scored: DataFrame, series: DataFrame, tolerance: float) -> DataFrame:
     pending = series.select(*SERIES_KEY, F.array().cast("array<struct<intercept:double,slope:double>>").alias("cuts"))
-    finished = []
+    finished = [literal_table(series.sparkSession, _LINE)]
     while not pending.isEmpty():
         cell = [*map(_grid_index, _POINT), F.transform("cuts", _side_of)]
         centres = _pairs_of(pending, scored).groupBy(*SERIES_KEY, *cell).agg(
@@ -100,27 +98,21 @@ def _fit_long_series(scored: DataFrame, series: DataFrame, tolerance: float) ->
         finished.append(judged.where(close_enough).drop("mae_bound", "cuts"))
         cuts = F.array_append("cuts", F.struct("intercept", "slope"))
         pending = judged.where(~close_enough).select(*SERIES_KEY, cuts.alias("cuts"))
-    return finished
+    return reduce(DataFrame.unionByName, finished)
 
 
-def robust_calibration(
-    pairs: DataFrame, min_pairs: int = 24, tolerance: float = 0.005, pairs_per_task: int = PAIRS_PER_TASK
-) -> DataFrame:
+def robust_calibration(pairs: DataFrame, min_pairs: int = 24, tolerance: float = 0.005) -> DataFrame:
     """Per series, the line ``intercept + slope * forecast`` closest to the measurements in absolute error.
 
     ``mae_fitted`` is within ``tolerance`` of the least possible and never above ``mae_raw``. A series
     needs ``min_pairs`` complete pairs and two distinct forecasts; all of its pairs are used.
     """
-    scored = complete_pairs(pairs)
+    scored = materialize(complete_pairs(pairs).select(*SERIES_KEY, "ts_hour", *_POINT, "abs_error"))
     sizes = scored.groupBy(*SERIES_KEY).agg(
         F.count("*").alias("n"), F.avg("abs_error").alias("mae_raw"), varies("forecast_value").alias("varies")
     )
     series = materialize(sizes.where((F.col("n") >= min_pairs) & F.col("varies")).drop("varies"))
-
-    fits_task = F.col("n") <= pairs_per_task
-    short = _pairs_of(series.where(fits_task), scored).withColumn("weight", F.lit(1))
-    long_lines = _fit_long_series(scored, series.where(~fits_task), tolerance)
-    lines = reduce(DataFrame.unionByName, long_lines, _fit_lines(short))
+    lines = _fit_to_tolerance(scored, series, tolerance)
 
     improves = F.col("mae_fitted") < F.col("mae_raw")
     return series.join(lines, SERIES_KEY).select(

@@ -1,28 +1,23 @@
 """Stations in their surroundings: towns, and agreement with nearby sensors."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airskill.functions.times import hour_number
 from airskill.operators.components import connected_components
-from airskill.operators.proximity import FINGERPRINT, Proximity, find_proximity
-from airskill.operators.quantiles import order_statistics
+from airskill.operators.proximity import AXES, find_proximity, place_in_space
 from airskill.operators.relational import lookup_join
-from airskill.operators.sequences import hour_block
 from airskill.operators.series import measurements
 from airskill.schemas import SERIES_KEY
-from airskill.session import materialize
+from airskill.session import materialize, ship_with_tasks
 
-SMALL_POOL = 2000
+# A tile is a cube whose side is this many times the neighbour distance.
+TILE_SIDE = 8
+VALUES_PER_TASK = 500_000
 
-_POOL_HOUR = ["pool", "indicator_id", "ts_hour"]
-
-# The three values of a pool from which the median of any n - 1 of its n values can be read.
-_CENTRAL_RANKS = {
-    "first": lambda n: F.floor(n / 2),
-    "second": lambda n: F.floor(n / 2) + 1,
-    "third": lambda n: F.floor(n / 2) + 2,
-}
-_RANKED = [*SERIES_KEY, "value", "n", *_CENTRAL_RANKS]
+_DEVIATIONS = "station_id bigint, indicator_id bigint, n bigint, total double, total_abs double"
 
 
 def station_site_groups(dim_station: DataFrame, km: float = 5.0) -> DataFrame:
@@ -42,67 +37,63 @@ def station_site_groups(dim_station: DataFrame, km: float = 5.0) -> DataFrame:
 
 
 def neighbour_consistency(
-    facts: DataFrame, dim_station: DataFrame, km: float = 10.0, min_neighbours: int = 2, small_pool: int = SMALL_POOL
+    facts: DataFrame,
+    dim_station: DataFrame,
+    km: float = 10.0,
+    min_neighbours: int = 2,
+    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
     """Per series, how far its values lie from the median of the stations within ``km`` in the same hour.
 
-    A *pool* is a station together with its neighbours, and stations with the same surroundings share
-    one. Each pool's hourly values are ranked once, and every station reads from the central three the
-    median that remains without its own.
+    Each value goes once to its own tile of the map and to those it borders on, so the shuffle grows with the
+    values and not with the pairs of stations. The more stations a tile has, the fewer hours a task takes of it.
     """
-    proximity = find_proximity(dim_station, km)
-    pools = materialize(_pools(proximity))
-    is_listed = (F.col("station_id") == F.col("pool")) & (F.col("pool_size") > min_neighbours)
-    parts = pools.where(is_listed).join(proximity.reach, "station_id").select("pool", "pool_size", "part")
-    own_pools = pools.select("station_id", F.col("pool").alias("own_pool"))
-    members = materialize(proximity.members.join(parts, "part").drop("part").join(own_pools, "station_id"))
-
-    def pooled_values(condition: Column) -> DataFrame:
-        chosen = members.where(condition).withColumn("is_own", F.col("pool") == F.col("own_pool"))
-        return lookup_join(measurements(facts), chosen, ["station_id"], "ts_hour")
-
-    small = F.col("pool_size") <= small_pool
-    ranked = _rank_small_pools(pooled_values(small))
-    if not pools.where(~small).isEmpty():
-        ranked = ranked.unionByName(_rank_crowded_pools(pooled_values(~small)))
-
-    deviation = F.col("value") - _median_without(F.col("value"))
-    return ranked.where(F.col("n") > min_neighbours).groupBy(*SERIES_KEY).agg(
-        F.count("*").alias("n_hours"),
-        F.avg(deviation).alias("mean_deviation"),
-        F.avg(F.abs(deviation)).alias("mean_abs_deviation"),
-    )
-
-
-def _pools(proximity: Proximity) -> DataFrame:
-    """Each station's ``pool``, named after the lowest station with the same surroundings, and its size."""
-    surroundings = proximity.reach.groupBy("station_id").agg(
-        F.sum("size").alias("pool_size"), *(F.bit_xor(name).alias(name) for name in FINGERPRINT)
-    )
-    identity = ["pool_size", *FINGERPRINT]
-    names = surroundings.groupBy(*identity).agg(F.min("station_id").alias("pool"))
-    return lookup_join(surroundings, names, identity, "station_id").select("station_id", "pool", "pool_size")
-
-
-def _rank_small_pools(pooled: DataFrame) -> DataFrame:
-    """:func:`_rank_crowded_pools` in a single shuffle, for pools that are known to fit into a row."""
-    own = F.when(F.col("is_own"), F.struct("station_id", "value"))
-    hours = pooled.repartition("pool", "indicator_id", hour_block()).groupBy(*_POOL_HOUR, hour_block()).agg(
-        F.count("*").alias("n"), F.sort_array(F.collect_list("value")).alias("all"), F.collect_list(own).alias("own")
+    ship_with_tasks(__name__)
+    groups = values_by_tile(facts, dim_station, km, values_per_task).groupBy("tile", "indicator_id", "block")
+    sums = groups.applyInArrow(lambda values: _deviations(values, min_neighbours), _DEVIATIONS)
+    return sums.groupBy(*SERIES_KEY).agg(
+        F.sum("n").alias("n_hours"),
+        (F.sum("total") / F.sum("n")).alias("mean_deviation"),
+        (F.sum("total_abs") / F.sum("n")).alias("mean_abs_deviation"),
     )
-    central = [F.get("all", (rank(F.col("n")) - 1).cast("int")).alias(name) for name, rank in _CENTRAL_RANKS.items()]
-    return hours.select("indicator_id", "n", *central, "own").select("*", F.inline("own")).select(_RANKED)
 
 
-def _rank_crowded_pools(pooled: DataFrame) -> DataFrame:
-    """Each value with the size ``n`` and the central values of its station's own pool in that hour."""
-    central = order_statistics(pooled, _POOL_HOUR, "value", _CENTRAL_RANKS)
-    return lookup_join(pooled.where("is_own"), central, _POOL_HOUR, "station_id").select(_RANKED)
-
-
-def _median_without(own: Column) -> Column:
-    """Taking ``own`` out of a pool moves every value from its place onwards down by one."""
-    first, second, third = map(F.col, _CENTRAL_RANKS)
-    lower = F.when(first < own, first).otherwise(second)
-    upper = F.when(second < own, second).otherwise(third)
-    return F.when(F.col("n") % 2 == 0, lower).otherwise((lower + upper) / 2)
+def values_by_tile(
+    facts: DataFrame, dim_station: DataFrame, km: float, values_per_task: int = VALUES_PER_TASK
+) -> DataFrame:
+    """Each measured value once for every inhabited ``tile`` within ``km``, which are eight at most."""
+    points = place_in_space(dim_station, km)
+    for axis in AXES:
+        ends = (F.floor((F.col(axis) + step) / TILE_SIDE) for step in (-1, 1))
+        points = points.withColumn(f"tile_{axis}", F.explode(F.sequence(*ends)))
+    tile = F.concat_ws("/", *(f"tile_{axis}" for axis in AXES))
+    home = F.concat_ws("/", *(F.floor(F.col(axis) / TILE_SIDE) for axis in AXES))
+    visits = points.select("station_id", *AXES, tile.alias("tile"), (tile == home).alias("at_home"))
+    tiles = visits.groupBy("tile").agg(F.ceil(values_per_task / F.count("*")).alias("hours"), F.bool_or("at_home"))
+    tiles = tiles.toDF("tile", "hours", "inhabited").where("inhabited").drop("inhabited")
+    visits = materialize(lookup_join(visits, tiles, ["tile"], "station_id"))
+    hour = hour_number("ts_hour")
+    values = lookup_join(measurements(facts), visits, ["station_id"], "ts_hour")
+    return values.withColumns({"hour": hour, "block": F.floor(hour / F.col("hours"))}).drop("ts_hour", "hours")
+
+
+def _deviations(tile: pa.Table, min_neighbours: int) -> pa.Table:
+    """For each station at home in a tile, its deviations from the hourly median of its neighbours, summed up."""
+    stations, firsts, rows = np.unique(tile["station_id"], return_index=True, return_inverse=True)
+    hours, columns = np.unique(tile["hour"], return_inverse=True)
+    values = np.full((len(stations), len(hours)), np.nan)
+    values[rows, columns] = tile["value"]
+    points = np.column_stack([tile[axis].take(firsts) for axis in AXES])
+
+    counts, totals = np.zeros(len(stations), np.int64), np.zeros((2, len(stations)))
+    for own in np.flatnonzero(tile["at_home"].take(firsts)):
+        near = ((points - points[own]) ** 2).sum(axis=1) <= 1
+        near[own] = False
+        ranked = np.sort(values[near], axis=0)
+        n = np.count_nonzero(~np.isnan(ranked), axis=0)
+        testable = np.flatnonzero((n >= max(min_neighbours, 1)) & ~np.isnan(values[own]))
+        medians = (ranked[(n[testable] - 1) // 2, testable] + ranked[n[testable] // 2, testable]) / 2
+        deviations = values[own, testable] - medians
+        counts[own], totals[:, own] = len(testable), (deviations.sum(), np.abs(deviations).sum())
+    sums = [stations, tile["indicator_id"].take(firsts), counts, *totals]
+    return pa.table(sums, [*SERIES_KEY, "n", "total", "total_abs"]).filter(counts > 0)

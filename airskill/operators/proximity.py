@@ -21,18 +21,17 @@ from airskill.session import materialize
 EARTH_RADIUS_KM = 6371.0
 SMALL_CELL = 64
 
-_AXES = ("x", "y", "z")
-_POINT = ["station_id", *_AXES, "clique"]
-FINGERPRINT = ["hash_1", "hash_2"]
-_REACH = ["station_id", "clique", "part", "part_clique", "size", *FINGERPRINT]
+AXES = ("x", "y", "z")
+_POINT = ["station_id", *AXES, "clique"]
+_REACH = ["station_id", "clique", "part", "part_clique", "size"]
 
 
 @dataclass(frozen=True)
 class Proximity:
     """Each station's surroundings, itself included, as a list of disjoint parts: cells or single stations.
 
-    ``reach`` has a row per ``station_id`` and ``part``, with the part's ``size`` and a 128-bit fingerprint
-    of its stations, which combines by XOR. ``members`` lists the ``station_id`` values in each ``part``.
+    ``reach`` has a row per ``station_id`` and ``part``, with the part's ``size``.
+    ``members`` lists the ``station_id`` values in each ``part``.
     A clique is a cell so small that all its stations reach one another. ``reach`` names the station's
     own ``clique`` and the ``part_clique`` that the part lies in.
     """
@@ -43,48 +42,46 @@ class Proximity:
 
 def _cell(level: int, offsets: tuple = (0, 0, 0)) -> Column:
     """The name of a point's cell, or of an adjacent one, in the grid with side ``2 ** -level``."""
-    indexes = (F.floor(F.col(axis) * 2.0**level) + offset for axis, offset in zip(_AXES, offsets))
+    indexes = (F.floor(F.col(axis) * 2.0**level) + offset for axis, offset in zip(AXES, offsets))
     return F.concat_ws("/", F.lit(level), *indexes)
 
 
-def _points(stations: DataFrame, km: float) -> DataFrame:
+def place_in_space(stations: DataFrame, km: float) -> DataFrame:
+    """Each station on the ``AXES``, scaled so that a great-circle distance of ``km`` is a straight one of 1."""
+    if km <= 0:
+        raise ValueError("the distance must be positive")
     chord = 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)
     lat, lon = F.radians("lat"), F.radians("lon")
-    placed = stations.select(
+    return stations.select(
         "station_id",
         (F.cos(lat) * F.cos(lon) / chord).alias("x"),
         (F.cos(lat) * F.sin(lon) / chord).alias("y"),
         (F.sin(lat) / chord).alias("z"),
-        *(F.xxhash64("station_id", F.lit(name)).alias(name) for name in FINGERPRINT),
     )
-    return placed.withColumn("clique", _cell(1))
 
 
 def _parts(points: DataFrame, parent: Column, part: Column) -> DataFrame:
     return points.groupBy(parent.alias("parent"), part.alias("part"), F.col("clique").alias("part_clique")).agg(
         F.count("*").alias("size"),
-        *(F.bit_xor(name).alias(name) for name in FINGERPRINT),
-        *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
-        *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
+        *(F.min(axis).alias(f"min_{axis}") for axis in AXES),
+        *(F.max(axis).alias(f"max_{axis}") for axis in AXES),
     )
 
 
 def _touched(searches: DataFrame, parts: DataFrame) -> DataFrame:
     """The parts of each searched ``parent`` whose bounding box is in reach, and whether all of it is."""
     nearest = farthest = F.lit(0.0)
-    for axis in _AXES:
+    for axis in AXES:
         below, above = F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")
         nearest += F.greatest(below, above, F.lit(0.0)) ** 2
         farthest += F.least(below, above) ** 2
     candidates = lookup_join(searches, parts, ["parent"], "station_id")
-    return candidates.where(nearest <= 1).select(*_AXES, *_REACH, (farthest <= 1).alias("whole"))
+    return candidates.where(nearest <= 1).select(*AXES, *_REACH, (farthest <= 1).alias("whole"))
 
 
 def find_proximity(stations: DataFrame, km: float, small_cell: int = SMALL_CELL) -> Proximity:
     """The exact surroundings within ``km`` of great-circle distance of every station with ``lat`` and ``lon``."""
-    if km <= 0:
-        raise ValueError("the distance must be positive")
-    points, single = _points(stations, km), F.col("station_id").cast("string")
+    points, single = place_in_space(stations, km).withColumn("clique", _cell(1)), F.col("station_id").cast("string")
     step = F.col("step")
     adjacent = _cell(0, tuple(F.floor(step / place) % 3 - 1 for place in (1, 3, 9)))
     searches = points.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(26)))).select(

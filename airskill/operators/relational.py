@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from airskill.session import fits_broadcast
 
 SALTS = 16
+# Spark trims ranked rows before the shuffle only up to this rank.
+TRIMMED_RANKS = 1000
 
 
 def select_members(rows: DataFrame, column: str, values: Collection | DataFrame | None) -> DataFrame:
@@ -92,9 +94,15 @@ def overwrite_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows per key with their ``position``. Each task trims its own rows before the shuffle."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= k)
+    """The first ``k`` rows per key with their ``position``. No task gets all the rows of a hot key."""
+
+    def ranked(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn("position", position).where(F.col("position") <= k)
+
+    if k > TRIMMED_RANKS:
+        rows = ranked(rows, *keys, F.pmod(F.hash(*rows.columns), F.lit(SALTS**2)))
+    return ranked(rows, *keys)
 
 
 def ordered_listing(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from airskill.domain import BREAKPOINTS, FORECAST, MEASURED, Breakpoints
 from airskill.functions.levels import breakpoints_of, classify_by_boundaries
 from airskill.operators.index import graded_facts
 from airskill.operators.relational import complete_rows, lookup_join
-from airskill.operators.sequences import by_hour, with_next
+from airskill.operators.sequences import by_hour, with_next, with_successor
 from airskill.schemas import FACT_KEY, PAIR_KEY, SERIES_KEY
 from airskill.session import materialize
 
@@ -116,7 +116,7 @@ def level_segments(pairs: DataFrame, boundaries: DataFrame | Breakpoints = BREAK
     Indicators without ``boundaries`` give no rows.
     """
     values = ["measured_value", "forecast_value"]
-    linked = with_next(pairs.select(*PAIR_KEY, *values), by_hour(SERIES_KEY), ["ts_hour", *values], "next")
+    linked = with_successor(pairs.select(*PAIR_KEY, *values), by_hour(SERIES_KEY), ["ts_hour", *values], "next")
     sides = [
         F.struct(
             F.lit(side).alias("observation_type"),

@@ -62,6 +62,22 @@ def with_next(
     return _with_nearest(rows, ordering, columns, name, where, ahead=True)
 
 
+def with_successor(rows: DataFrame, ordering: Ordering, columns: Sequence[str], name: str) -> DataFrame:
+    """Every row but the last of its group, with a struct ``name`` of ``columns`` of the row after it.
+
+    Unlike :func:`with_next` this needs no join: only the first and last row of each block move again.
+    """
+    following = F.lead(F.struct(*columns))
+    in_block = Window.partitionBy(*ordering.keys, "block").orderBy(ordering.position)
+    linked = rows.withColumn("block", ordering.block).withColumns(
+        {name: following.over(in_block), "opens_block": F.row_number().over(in_block) == 1}
+    )
+    closes_block = F.col(name).isNull()
+    across = following.over(Window.partitionBy(*ordering.keys).orderBy(ordering.position))
+    edges = linked.where(closes_block | F.col("opens_block")).withColumn(name, F.when(closes_block, across))
+    return linked.unionByName(edges).where(F.col(name).isNotNull()).select(*rows.columns, name)
+
+
 def with_previous(
     rows: DataFrame, ordering: Ordering, columns: Sequence[str], name: str, where: Column | None = None
 ) -> DataFrame:

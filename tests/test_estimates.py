@@ -57,8 +57,7 @@ def least_error(x: np.ndarray, y: np.ndarray) -> float:
     return min(np.abs(y[i] + slope * (x - x[i]) - y).mean() for slope, i in lines)
 
 
-@pytest.mark.parametrize("pairs_per_task", [1000, 10], ids=["in one task", "from cell centres"])
-def test_calibration_reaches_the_least_absolute_error(spark, pairs_per_task):
+def test_calibration_reaches_the_least_absolute_error(spark):
     rng = np.random.default_rng(2)
     x = rng.lognormal(2, 0.7, 60).round(1)
     spikes = np.where(rng.random(60) < 0.1, 4000.0, 0.0)
@@ -76,7 +75,7 @@ def test_calibration_reaches_the_least_absolute_error(spark, pairs_per_task):
         for key, (forecast, measured) in (cases | unfit).items()
         for row in series([*measured.tolist(), None], station=key) + series([*forecast.tolist(), 1.0], "forecast", key)
     ]
-    fitted = rows_of(robust_calibration(comparison(table(spark, "hourly_facts", rows)), pairs_per_task=pairs_per_task))
+    fitted = rows_of(robust_calibration(comparison(table(spark, "hourly_facts", rows))))
 
     assert [row[0] for row in fitted] == list(cases)
     for (forecast, measured), (_, _, n, mae_raw, intercept, slope, mae_fitted) in zip(cases.values(), fitted):

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from airskill.operators.components import connected_components
-from airskill.operators.neighbours import neighbour_consistency, station_site_groups
+from airskill.operators.neighbours import neighbour_consistency, station_site_groups, values_by_tile
 from airskill.operators.proximity import find_proximity
 from tests.building import series, station, table
 from tests.comparing import assert_same_rows, rows_of
@@ -59,7 +59,7 @@ def test_site_groups(positions, stations):
     assert rows_of(station_site_groups(stations)) == sorted(expected)
 
 
-def test_deviation_from_neighbours_in_small_and_crowded_pools(spark, positions, stations):
+def test_deviation_from_neighbours_in_sparse_and_crowded_places(spark, positions, stations):
     rng = random.Random(6)
     values = {key: [rng.choice([None, 1.0, 2.0, rng.random() * 9]) for _ in range(4)] for key in positions}
     deviations = defaultdict(list)
@@ -71,7 +71,16 @@ def test_deviation_from_neighbours_in_small_and_crowded_pools(spark, positions,
     expected = [(key, 23, len(d), statistics.fmean(d), statistics.fmean(map(abs, d))) for key, d in deviations.items()]
 
     facts = table(spark, "hourly_facts", [row for key in positions for row in series(values[key], station=key)])
-    assert_same_rows(rows_of(neighbour_consistency(facts, stations, small_pool=50)), expected)
+    assert_same_rows(rows_of(neighbour_consistency(facts, stations, values_per_task=300)), expected)
+
+
+def test_four_times_the_stations_of_a_town_shuffle_about_four_times_the_values(spark):
+    rng, shuffled = random.Random(7), []
+    for size in (500, 2000):
+        town = [station(key, rng.gauss(59.4, 0.08), rng.gauss(24.7, 0.16)) for key in range(size)]
+        facts = table(spark, "hourly_facts", [row for key in range(size) for row in series([1.0], station=key)])
+        shuffled.append(values_by_tile(facts, table(spark, "dim_station", town), 10).count())
+    assert shuffled[1] <= 8 * 2000 and shuffled[1] / shuffled[0] == pytest.approx(4, rel=0.15)
 
 
 def test_components_of_a_shuffled_chain_and_a_star(spark):
