@@ -1,3 +1,5 @@
+import sys
+
 from airskill.cli import main
 
-main()
+sys.exit(main())

@@ -4,20 +4,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from airskill.domain import LOOK_BACK_DAYS, POLLUTANTS
+from airskill.domain import FORECAST_SOURCE, LOOK_BACK_DAYS, MONITORING_SOURCE, POLLUTANTS
 from airskill.jobs.checks import record_quality_results
+from airskill.jobs.compact import compact_staging
+from airskill.jobs.fetch import fetch_and_load
+from airskill.jobs.load import feed_of
 from airskill.jobs.mart import publish_mart
 from airskill.jobs.merge import replay_successful_runs
 from airskill.jobs.providers import URL_SETTINGS, Recordings, WebServices
 from airskill.jobs.refresh import hourly_refresh, work_off_backlog
+from airskill.jobs.report import station_report
+from airskill.operators.series import EVERYTHING, Selection
 from airskill.plans import AREAS, all_queries, queries_of
 from airskill.schemas import PRIMARY_KEYS
 from airskill.session import build_session
 from airskill.sources.exchange import export_csv
+from airskill.sources.layers import read_layer
+from airskill.sources.transports import RecordedTransport
 from airskill.sources.warehouse import Warehouse, is_warehouse
 from airskill.streaming.base import Landing
 from airskill.streaming.comparison import LiveComparison
@@ -47,6 +54,16 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.root)
 
 
+def _services(spark: SparkSession, args: argparse.Namespace) -> WebServices:
+    if not WebServices.are_named(spark):
+        raise SystemExit(f"give --recordings, or set {', '.join(URL_SETTINGS)}")
+    return WebServices.from_settings(spark, days=args.days)
+
+
+def _selection(args: argparse.Namespace) -> Selection:
+    return Selection([*args.stations, *args.station_ids] or None, args.indicators, args.start, args.end)
+
+
 def _emit(result: DataFrame, args: argparse.Namespace) -> None:
     if args.parquet:
         result.write.parquet(args.parquet)
@@ -66,7 +83,22 @@ def _list(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a warehouse or a folder of Parquet tables."""
-    _emit(all_queries()[args.name](build_session(), args.data_dir), args)
+    query, selection = all_queries()[args.name], _selection(args)
+    accepted = inspect.signature(query).parameters
+    given = {"selection": None if selection == EVERYTHING else selection, "test_from": args.test_from}
+    options = {name: value for name, value in given.items() if value is not None}
+    if refused := sorted(options.keys() - accepted.keys()):
+        raise SystemExit(f"{args.name} takes no {' and no '.join(refused)}")
+    if "test_from" in accepted and args.test_from is None:
+        raise SystemExit(f"{args.name} needs --test-from")
+    if "as_of" in accepted:
+        options["as_of"] = args.as_of
+    _emit(query(build_session(), args.data_dir, **options), args)
+
+
+def _report(args: argparse.Namespace) -> None:
+    """Write every section of the forecast report to a folder, and show its headline figures."""
+    _emit(station_report(build_session(), args.data_dir, args.folder, _selection(args)), args)
 
 
 def _init(args: argparse.Namespace) -> None:
@@ -77,16 +109,24 @@ def _init(args: argparse.Namespace) -> None:
     warehouse.create_missing()
 
 
-def _refresh(args: argparse.Namespace) -> None:
-    """Seed the dimensions, load both feeds, merge the facts and record the checks."""
+def _refresh(args: argparse.Namespace) -> int:
+    """Seed, load both feeds, merge and check. Ends with status 1 if a feed's newest run failed or was rejected."""
     spark = build_session()
+    provider = Recordings.from_folder(spark, args.recordings) if args.recordings else _services(spark, args)
+    return hourly_refresh(spark, args.root, args.as_of, provider, args.stations, args.indicators, args.strict).exit_code
+
+
+def _load(args: argparse.Namespace) -> int:
+    """Fetch one feed and load it into staging. Ends with status 1 if the run failed."""
+    warehouse, indicator_ids = _warehouse(args), args.indicators or POLLUTANTS
     if args.recordings:
-        provider = Recordings.from_folder(spark, args.recordings)
-    elif WebServices.are_named(spark):
-        provider = WebServices.from_settings(spark, days=args.days)
+        feed = feed_of(args.feed, indicator_ids)
+        recordings = read_layer(warehouse.spark, args.recordings, feed.raw_table)
+        transport = RecordedTransport(recordings, feed.request_columns)
     else:
-        raise SystemExit(f"give --recordings, or set {', '.join(URL_SETTINGS)}")
-    hourly_refresh(spark, args.root, args.as_of, provider, args.stations, args.indicators, args.strict)
+        transport = _services(warehouse.spark, args).transport(args.feed)
+    selection = args.days, args.stations, indicator_ids
+    return fetch_and_load(warehouse, args.feed, args.as_of, transport, *selection, run_id=args.resume).exit_code
 
 
 def _backlog(args: argparse.Namespace) -> None:
@@ -120,23 +160,31 @@ def _sql(args: argparse.Namespace) -> None:
     _emit(warehouse.spark.sql(args.text, dict(args.param)), args)
 
 
-def _superseded(args: argparse.Namespace) -> None:
-    """List the folders and markers that newer writes have replaced. Nothing is deleted."""
+def _compact(args: argparse.Namespace) -> None:
+    """Archive the staged rows that no merge needs, and gather the small files of the ledger and the check history."""
     warehouse = _warehouse(args)
-    for owner in (warehouse, *(job(warehouse) for job in STREAM_JOBS.values())):
-        for table in owner.tables.values():
-            for path in table.superseded():
-                print(path)
+    compact_staging(warehouse)
+    for table in (warehouse.load_runs, warehouse.test_results):
+        table.replace(table.read().hint("rebalance"))
 
 
 def _parser() -> argparse.ArgumentParser:
-    root, as_of, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    root, as_of, output, selection, loading = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     root.add_argument("root", help="the warehouse folder")
     as_of.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="UTC; default now")
     target = output.add_mutually_exclusive_group()
     target.add_argument("--parquet", metavar="FOLDER", help="write the result to a new folder")
     target.add_argument("--csv", metavar="FOLDER", help="write the result to a new folder")
     target.add_argument("--rows", type=int, default=20, help="otherwise show this many rows")
+    selection.add_argument("--stations", nargs="+", metavar="CODE", default=[], help="default all")
+    selection.add_argument("--station-ids", nargs="+", metavar="ID", type=int, default=[])
+    selection.add_argument("--indicators", nargs="+", metavar="ID", type=int, help="default all")
+    selection.add_argument("--start", type=date.fromisoformat, help="first local date; default open")
+    selection.add_argument("--end", type=date.fromisoformat, help="last local date; default open")
+    loading.add_argument("--recordings", metavar="FOLDER", help="take recorded documents instead of fetching")
+    loading.add_argument("--stations", nargs="+", metavar="CODE", help="default all")
+    loading.add_argument("--indicators", nargs="+", metavar="ID", type=int, help="default the five pollutants")
+    loading.add_argument("--days", type=int, default=LOOK_BACK_DAYS, help="how many days to look back")
 
     parser = argparse.ArgumentParser(prog="airskill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -147,15 +195,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("list", _list)
-    query = command("query", _query, output)
+    query = command("query", _query, selection, as_of, output)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir")
-    command("init", _init, root).add_argument("--start-from", metavar="FOLDER", help="tables to read in place")
-    refresh = command("refresh", _refresh, root, as_of)
-    refresh.add_argument("--recordings", metavar="FOLDER", help="load recorded documents instead of fetching")
-    refresh.add_argument("--stations", nargs="+", metavar="CODE", help="default all")
-    refresh.add_argument("--indicators", nargs="+", metavar="ID", type=int, default=POLLUTANTS)
-    refresh.add_argument("--days", type=int, default=LOOK_BACK_DAYS, help="how many days to look back")
+    query.add_argument("--test-from", type=datetime.fromisoformat, help="UTC; models learn from the hours before")
+    report = command("report", _report, selection, output)
+    report.add_argument("data_dir")
+    report.add_argument("folder", help="a new folder for the sections")
+    command("init", _init, root).add_argument("--start-from", metavar="FOLDER", help="tables to copy")
+    load = command("load", _load, root, as_of, loading)
+    load.add_argument("feed", choices=(MONITORING_SOURCE, FORECAST_SOURCE))
+    load.add_argument("--resume", metavar="RUN", type=int, help="finish an interrupted run with the same options")
+    refresh = command("refresh", _refresh, root, as_of, loading)
     refresh.add_argument("--strict", action="store_true", help="reject a batch with two readings in one hour")
     command("backlog", _backlog, root, as_of).add_argument("recordings")
     command("replay", _replay, root)
@@ -166,12 +217,12 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, root, output)
     sql.add_argument("text")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="fills :NAME")
-    command("superseded", _superseded, root)
+    command("compact", _compact, root)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     args = _parser().parse_args(argv)
-    args.run(args)
+    return args.run(args) or 0

@@ -1,22 +1,58 @@
-"""Running the standing checks and keeping their history."""
+"""Running the standing checks and keeping their history.
 
+The checks add up one stored summary per day and indicator. Only days whose files have changed are read again,
+so their cost follows the size of the last merge and not that of the history.
+"""
+
+import hashlib
+from collections import defaultdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airskill.operators.quality import STANDING_CHECKS, standing_checks
+from airskill.operators.quality import STANDING_CHECKS, standing_checks, summarize_facts
+from airskill.session import literal_table
+from airskill.sources.tables import PartitionedTable, Table
 from airskill.sources.warehouse import Warehouse
 
 
-def record_quality_results(warehouse: Warehouse, as_of: datetime, tag: str = "") -> DataFrame:
-    """Check the stored facts, append the four results under new ids, and return them as stored.
+def _file_digests(facts: PartitionedTable) -> dict[str, str]:
+    """For each day a digest of the names of its files, which Spark never gives twice."""
+    digests = defaultdict(hashlib.sha256)
+    for path in sorted(facts.scan().inputFiles()):
+        folder, name = path.split("/")[-2:]
+        digests[folder.partition("=")[2]].update(name.encode())
+    return {day: digest.hexdigest() for day, digest in digests.items()}
+
+
+def refresh_summaries(warehouse: Warehouse) -> list[str]:
+    """Bring the stored summaries up to date with the facts, and return the days that had to be read."""
+    table, current = warehouse.fact_summaries, _file_digests(warehouse.hourly_facts)
+    known = dict(table.read().select("day", "files").distinct().collect())
+    changed = sorted(day for day in current.keys() | known.keys() if current.get(day) != known.get(day))
+    if changed:
+        digests = [{"day": day, "files": current.get(day)} for day in changed]
+        fresh = summarize_facts(warehouse.hourly_facts.read(changed if known else None))
+        fresh = fresh.join(literal_table(table.spark, "day string, files string", digests), "day")
+        table.replace(table.read().where(~F.col("day").isin(sorted(known.keys() & changed))).unionByName(fresh))
+    return changed
+
 
-    A failed check is recorded and stops nothing. With a ``tag``, repeating the call adds no rows.
+def append_results(history: Table, results: DataFrame, occasion: str | None = None) -> DataFrame:
+    """Append the results of the standing checks under new ids, and return them as stored.
+
+    For an ``occasion`` that has results already, such as a replayed batch of a stream, nothing is added.
     """
-    history = warehouse.test_results
-    last_id = history.read().agg(F.max("test_id")).first()[0] or 0
-    results = standing_checks(warehouse.hourly_facts.read(), warehouse.dim_indicator.read(), as_of)
-    test_id = F.array_position(F.lit(list(STANDING_CHECKS)), F.col("test_name")) + last_id
-    history.append(results.withColumn("test_id", test_id).coalesce(1), tag)
-    return history.read().where(F.col("test_id") > last_id)
+    last_id, repeated = history.read().agg(F.max("test_id"), F.bool_or(F.col("occasion") == occasion)).first()
+    if not repeated:
+        test_id = F.array_position(F.lit(list(STANDING_CHECKS)), F.col("test_name")) + (last_id or 0)
+        history.append(results.withColumns({"test_id": test_id, "occasion": F.lit(occasion)}))
+    return history.read().where(F.col("test_id") > (last_id or 0)).drop("occasion")
+
+
+def record_quality_results(warehouse: Warehouse, as_of: datetime, occasion: str | None = None) -> DataFrame:
+    """Check the stored facts and :func:`append_results` to the history. A failed check stops nothing."""
+    refresh_summaries(warehouse)
+    results = standing_checks(warehouse.fact_summaries.read(), warehouse.dim_indicator.read(), as_of)
+    return append_results(warehouse.test_results, results, occasion)

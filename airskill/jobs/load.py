@@ -7,19 +7,21 @@ never exposed, and loading a run again replaces its rows instead of doubling the
 
 import logging
 import time
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airskill.domain import FAILED, FORECAST_SOURCE, MONITORING_SOURCE, RUNNING, SUCCESS
+from airskill.domain import FAILED, FORECAST_CODES, FORECAST_SOURCE, MONITORING_SOURCE, RUNNING, SUCCESS
 from airskill.functions.documents import raw_json
-from airskill.functions.times import as_utc, instant
-from airskill.operators.relational import keep_first, select_members
-from airskill.schemas import FORECAST_KEY, READING_KEY
-from airskill.session import literal_table
+from airskill.functions.times import as_utc
+from airskill.operators.facts import append_staging
+from airskill.operators.relational import select_members
+from airskill.schemas import FORECAST_KEY, READING_KEY, STORED_RUNS
+from airskill.session import literal_table, materialize
 from airskill.sources import responses
 from airskill.sources.warehouse import Warehouse
 
@@ -33,6 +35,7 @@ class Feed:
     """How the responses of one source become staged rows."""
 
     source: str
+    raw_table: str
     staging_table: str
     key: Sequence[str]
     request_columns: Sequence[str]
@@ -44,34 +47,50 @@ def forecast_feed(codes: Collection[str]) -> Feed:
     """The forecast feed, for responses that were asked for ``codes``."""
     return Feed(
         source=FORECAST_SOURCE,
+        raw_table="forecast_payloads",
         staging_table="stg_forecasts",
         key=FORECAST_KEY,
         request_columns=["station_id", "start_date", "end_date"],
         inspect=lambda payloads: responses.inspect_forecasts(payloads, codes),
-        parse=lambda good: responses.parse_forecasts(responses.decode_forecasts(good, codes), codes),
+        parse=lambda good: responses.parse_forecasts(good, codes),
     )
 
 
 MEASUREMENTS = Feed(
     source=MONITORING_SOURCE,
+    raw_table="measurement_payloads",
     staging_table="stg_measurements",
     key=READING_KEY,
     request_columns=["station_id", "indicator_id", "date_range"],
-    inspect=responses.inspect_measurements,
-    parse=lambda good: responses.parse_measurements(responses.decode_measurements(good)),
+    inspect=lambda payloads: responses.with_raw_items(responses.inspect_measurements(payloads)),
+    parse=responses.parse_measurements,
 )
 FORECASTS = forecast_feed(responses.ALL_CODES)
 
 
+def feed_of(source: str, indicator_ids: Collection[int]) -> Feed:
+    """The feed of a source, for responses that were asked for ``indicator_ids``."""
+    if source == FORECAST_SOURCE:
+        return forecast_feed([FORECAST_CODES[indicator_id] for indicator_id in sorted(set(indicator_ids))])
+    if source != MONITORING_SOURCE:
+        raise ValueError(f"there is no feed {source!r}")
+    return MEASUREMENTS
+
+
 @dataclass(frozen=True)
 class Run:
-    """What the responses of one run amount to. ``rows_offered`` includes rows that repeat a key."""
+    """One load of a feed and, once judged, what its responses amount to. ``rows_offered`` includes repeated keys."""
 
     run_id: int
     params: str
-    n_responses: int
-    rows_offered: int | None
-    error: str | None
+    n_responses: int | None = None
+    rows_offered: int | None = None
+    error: str | None = None
+
+    @property
+    def exit_code(self) -> int:
+        """What a command tells its scheduler about this run."""
+        return int(self.error is not None)
 
 
 class LoadFailed(Exception):
@@ -83,44 +102,54 @@ class LoadFailed(Exception):
 
 
 class Load:
-    """The steps of loading one feed's recorded responses, which may span any number of runs."""
+    """The steps of loading one feed's responses, which may span any number of runs."""
 
-    def __init__(self, warehouse: Warehouse, feed: Feed, payloads: DataFrame, as_of: datetime):
-        self.warehouse, self.feed, self.payloads = warehouse, feed, payloads
+    def __init__(self, warehouse: Warehouse, feed: Feed, as_of: datetime):
+        self.warehouse, self.feed = warehouse, feed
         self.started_at, self._started_tick = as_utc(as_of), time.monotonic()
 
-    def judge(self) -> list[Run]:
-        """Inspect all responses in one pass, and sum them up per run. Nothing is written."""
-        request = self.feed.request_columns
-        verdicts = self.feed.inspect(self.payloads).select("run_id", "payload_id", "verdict", "n_entries", *request)
+    def runs_in(self, payloads: DataFrame) -> list[Run]:
+        """The runs that responses belong to, with the extent of their requests. No body is read."""
+        extents = {c: F.struct(F.min(c).alias("min"), F.max(c).alias("max")) for c in self.feed.request_columns}
+        return [Run(*row) for row in sorted(payloads.groupBy("run_id").agg(raw_json(**extents)).collect())]
+
+    def open(self, runs: Sequence[Run]) -> None:
+        """Enter the runs in the ledger as running."""
+        self._record([self._entry(run, status=RUNNING) for run in runs])
+
+    @contextmanager
+    def failing_on_error(self, runs: Sequence[Run]) -> Iterator[None]:
+        """Close the runs as failed if the enclosed steps raise, and pass the exception on."""
+        try:
+            yield
+        except Exception as error:
+            self.close(runs, breakdown=f"{type(error).__name__}: {error}")
+            raise
+
+    def judge(self, payloads: DataFrame, runs: Sequence[Run]) -> tuple[DataFrame, list[Run]]:
+        """Decode the bodies, in the only pass over them, and return these with the verdict on each run."""
+        decoded = materialize(self.feed.inspect(payloads).drop("body"))
         is_bad = F.col("verdict") != responses.OK
         first_bad = F.min(F.when(is_bad, F.struct("payload_id", "verdict")))
         error = F.format_string(
             "%d of %d responses are unusable; the first is payload %d with %s",
             F.count_if(is_bad), F.count("*"), first_bad["payload_id"], first_bad["verdict"],
         )
-        extents = {c: F.struct(F.min(c).alias("min"), F.max(c).alias("max")) for c in request}
-        runs = verdicts.distinct().groupBy("run_id").agg(
-            raw_json(**extents).alias("params"),
+        sums = decoded.select("run_id", "payload_id", "verdict", "n_entries").distinct().groupBy("run_id").agg(
             F.count("*").alias("n_responses"),
             F.sum("n_entries").alias("rows_offered"),
             F.when(F.bool_or(is_bad), error).alias("error"),
         )
-        return [Run(*row) for row in sorted(runs.collect())]
-
-    def open(self, runs: Sequence[Run]) -> None:
-        """Enter the runs in the ledger as running."""
-        self._record([self._entry(run, status=RUNNING) for run in runs])
+        verdicts = {row.run_id: row.asDict() for row in sums.collect()}
+        return decoded, [replace(run, **verdicts.get(run.run_id, {})) for run in runs]
 
-    def stage(self, runs: Sequence[Run]) -> None:
+    def stage(self, decoded: DataFrame, runs: Sequence[Run]) -> None:
         """Store the rows of the good runs, the first of each key winning, and leave the bad ones without any."""
-        rows = None
+        staging, rows = self.warehouse.tables[self.feed.staging_table], None
         if good := [run.run_id for run in runs if run.error is None]:
-            entries = self.feed.parse(select_members(self.payloads, "run_id", good))
-            firsts = keep_first(entries, ["run_id", *self.feed.key], ["payload_id", "position"])
-            rows = firsts.withColumn("loaded_at", instant(self.started_at))
-        staging = self.warehouse.tables[self.feed.staging_table]
-        staging.replace(rows, [run.run_id for run in runs], rebalance=False)
+            entries, key = self.feed.parse(select_members(decoded, "run_id", good)), ["run_id", *self.feed.key]
+            rows = append_staging(staging.read([]), entries, key, ["payload_id", "position"], self.started_at)
+        staging.replace_partitions(rows, [run.run_id for run in runs], rebalance=False)
 
     def close(self, runs: Sequence[Run], breakdown: str | None = None) -> None:
         """Enter each run's outcome in the ledger. A ``breakdown`` of the job fails the good runs too."""
@@ -144,29 +173,22 @@ class Load:
         }
 
     def _record(self, entries: Sequence[dict]) -> None:
-        if not entries:
-            return
-        ledger = self.warehouse.load_runs
-        replaced = (F.col("source") == self.feed.source) & F.col("run_id").isin([e["run_id"] for e in entries])
-        updated = ledger.read().where(~replaced).unionByName(literal_table(ledger.spark, ledger.schema, entries))
-        # The ledger has a row per run, whatever the runs hold, and would otherwise gain a file with each.
-        ledger.replace(updated.coalesce(1))
+        if entries:
+            self.warehouse.load_runs.append(literal_table(self.warehouse.spark, STORED_RUNS, entries).coalesce(1))
 
 
 def audited_load(warehouse: Warehouse, feed: Feed, payloads: DataFrame, as_of: datetime) -> list[Run]:
     """Load every run in ``payloads`` and record it in the ledger.
 
     One run's failure never changes another's outcome. Once all are recorded, failures are raised as
-    :class:`LoadFailed`. An error while writing fails all runs and is raised as it is.
+    :class:`LoadFailed`. An error while reading or writing fails all runs and is raised as it is.
     """
-    load = Load(warehouse, feed, payloads, as_of)
-    runs = load.judge()
-    load.open(runs)
-    try:
-        load.stage(runs)
-    except Exception as error:
-        load.close(runs, breakdown=f"{type(error).__name__}: {error}")
-        raise
+    load = Load(warehouse, feed, as_of)
+    opened = load.runs_in(payloads)
+    load.open(opened)
+    with load.failing_on_error(opened):
+        decoded, runs = load.judge(payloads, opened)
+        load.stage(decoded, runs)
     load.close(runs)
     if failed := [run for run in runs if run.error is not None]:
         raise LoadFailed(feed.source, failed)

@@ -2,8 +2,9 @@
 
 import logging
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,12 @@ from airskill.functions.times import utc_date
 from airskill.operators import facts
 from airskill.operators.constraints import ForeignKey, NotNull, UniqueKey, check_constraints
 from airskill.operators.relational import overwrite_rows
-from airskill.schemas import FACT_KEY
+from airskill.schemas import FACT_KEY, OBSERVATION_KEY, REJECTED_BATCHES
+from airskill.session import literal_table
 from airskill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_OBSERVATION_KEY = [*FACT_KEY, "source_run_id", "observed_at"]
-
 
 @dataclass(frozen=True)
 class Rejection:
@@ -31,19 +31,29 @@ class Rejection:
     rows_failing: int
 
 
+class Staging(NamedTuple):
+    """Both staging tables and their ledger."""
+
+    measurements: DataFrame
+    forecasts: DataFrame
+    runs: DataFrame
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "Staging":
+        return cls(warehouse.stg_measurements.read(), warehouse.stg_forecasts.read(), warehouse.load_runs.read())
+
+
 def merge_batches(
     warehouse: Warehouse, measurements: DataFrame, forecasts: DataFrame, strict: bool = False
 ) -> list[Rejection]:
-    """Upsert one staged run of each feed, and return the reasons why any was rejected.
+    """Upsert one staged run of each feed, and store and return the reasons why any was rejected.
 
     A batch with an incomplete key or an unknown station or indicator is rejected as a whole, while the
     other feed's batch goes ahead. Of several readings in one hour the latest wins, unless ``strict``
     makes that a rejection too.
     """
     dim_indicator = warehouse.dim_indicator.read()
-    observations = facts.combine_observations(
-        facts.measured_observations(measurements), facts.forecast_observations(forecasts, dim_indicator)
-    )
+    observations = facts.staged_observations(measurements, forecasts, dim_indicator)
     rules = [
         NotNull("key_filled", FACT_KEY),
         ForeignKey("station_known", ["station_id"], warehouse.dim_station.read()),
@@ -53,13 +63,17 @@ def merge_batches(
         rules.append(UniqueKey("hour_unique", FACT_KEY))
     # Checking day by day also tells which days the batches touch.
     dated = observations.withColumn("day", utc_date("ts_hour"))
-    results = check_constraints(dated, rules, by=["observation_type", "source_run_id", "day"]).collect()
+    results = check_constraints(dated, rules, by=["observation_type", "source_run_id", "day"])
+    results = results.withColumn("day", F.col("day").cast("string")).collect()
     failing = Counter()
     for result in results:
         failing[result.observation_type, result.source_run_id, result.rule] += result.rows_failing
     rejections = [Rejection(*key, n_rows) for key, n_rows in sorted(failing.items()) if n_rows]
     for rejection in rejections:
         log.warning("batch rejected: %s", rejection)
+    if rejections:
+        reasons = literal_table(warehouse.spark, REJECTED_BATCHES, list(map(asdict, rejections)))
+        warehouse.rejected_batches.append(reasons.withColumn("rejected_at", F.current_timestamp()).coalesce(1))
 
     rejected = [rejection.observation_type for rejection in rejections]
     days = {result.day for result in results if result.observation_type not in rejected}
@@ -68,28 +82,17 @@ def merge_batches(
     return rejections
 
 
-def merge_latest_runs(warehouse: Warehouse, strict: bool = False) -> list[Rejection]:
-    """:func:`merge_batches` for the highest successful run of each feed."""
-    runs = warehouse.load_runs.read()
+def merge_latest_runs(warehouse: Warehouse, strict: bool = False, staging: Staging | None = None) -> list[Rejection]:
+    """:func:`merge_batches` for the highest successful run of each feed, by default of the warehouse's own staging."""
+    measurements, forecasts, runs = staging or Staging.of(warehouse)
     return merge_batches(
         warehouse,
-        facts.latest_successful_batch(warehouse.stg_measurements.read(), runs, MONITORING_SOURCE),
-        facts.latest_successful_batch(warehouse.stg_forecasts.read(), runs, FORECAST_SOURCE),
+        facts.latest_successful_batch(measurements, runs, MONITORING_SOURCE),
+        facts.latest_successful_batch(forecasts, runs, FORECAST_SOURCE),
         strict,
     )
 
 
-def successful_observations(warehouse: Warehouse, measurements: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The observations of all successful runs among staged rows, which may be streams."""
-    runs = warehouse.load_runs.read()
-    return facts.combine_observations(
-        facts.measured_observations(facts.successful_rows(measurements, runs, MONITORING_SOURCE)),
-        facts.forecast_observations(
-            facts.successful_rows(forecasts, runs, FORECAST_SOURCE), warehouse.dim_indicator.read()
-        ),
-    )
-
-
 def fold_observations(warehouse: Warehouse, observations: DataFrame) -> None:
     """Upsert observations of any runs in any order: the newest run wins, and repeating changes nothing.
 
@@ -99,13 +102,16 @@ def fold_observations(warehouse: Warehouse, observations: DataFrame) -> None:
     judged = facts.with_unknown_members(observations, *dimensions, spread_by="observed_at")
     known = F.col("reason").isNull()
     day, run = F.when(known, utc_date("ts_hour")), F.when(~known, F.col("source_run_id"))
-    targets = judged.select(day.alias("day"), run.alias("run")).distinct().collect()
+    targets = judged.select(day.alias("day"), run.alias("run")).distinct()
+    targets = targets.withColumn("day", F.col("day").cast("string")).collect()
     days, runs = {target.day for target in targets} - {None}, {target.run for target in targets} - {None}
-    warehouse.quarantined_facts.merge(judged.where(~known), partial(overwrite_rows, keys=_OBSERVATION_KEY), runs)
+    warehouse.quarantined_facts.merge(judged.where(~known), partial(overwrite_rows, keys=OBSERVATION_KEY), runs)
     warehouse.hourly_facts.merge(judged.where(known).drop("reason"), facts.upsert_newer_facts, days)
 
 
-def replay_successful_runs(warehouse: Warehouse) -> None:
+def replay_successful_runs(warehouse: Warehouse, staging: Staging | None = None) -> None:
     """Catch up on missed merges by folding in every successful run that is still staged."""
-    staged = warehouse.stg_measurements.read(), warehouse.stg_forecasts.read()
-    fold_observations(warehouse, successful_observations(warehouse, *staged))
+    measurements, forecasts, runs = staging or Staging.of(warehouse)
+    measurements = facts.successful_rows(measurements, runs, MONITORING_SOURCE)
+    forecasts = facts.successful_rows(forecasts, runs, FORECAST_SOURCE)
+    fold_observations(warehouse, facts.staged_observations(measurements, forecasts, warehouse.dim_indicator.read()))

@@ -3,19 +3,23 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airskill.domain import LOOK_BACK_DAYS
-from airskill.functions.times import as_utc, instant
-from airskill.operators.sequences import number_rows
-from airskill.session import literal_table
+from airskill.domain import FORECAST_SOURCE, LOOK_BACK_DAYS, MONITORING_SOURCE, POLLUTANTS
+from airskill.functions.times import instant
+from airskill.jobs.fetch import fetch_and_load
+from airskill.jobs.load import feed_of, load_and_go_on
+from airskill.operators.relational import select_members
+from airskill.operators.series import select_stations
+from airskill.session import literal_table, run_together
 from airskill.sources import transports
 from airskill.sources.layers import read_payloads
-from airskill.sources.requests import REQUEST_TYPE, Transport, fetch_payloads, forecast_requests, measurement_requests
-from airskill.sources.tables import LogTable, PartitionedTable
+from airskill.sources.requests import REQUEST_TYPE, Transport, fetch_payloads
+from airskill.sources.tables import Table
 from airskill.sources.warehouse import Warehouse
 
 URL_SETTINGS = (
@@ -25,9 +29,6 @@ URL_SETTINGS = (
     "spark.airskill.url.forecasts",
 )
 
-# A payload id is its run id followed by this many bits for the request's number in the run.
-_REQUEST_BITS = 36
-
 
 class Provider(Protocol):
     """Supplies the documents of one refresh."""
@@ -35,19 +36,19 @@ class Provider(Protocol):
     def catalogs(self, warehouse: Warehouse, as_of: datetime) -> tuple[DataFrame, DataFrame]:
         """Pages of the station and of the indicator catalogue."""
 
-    def responses(
+    def load(
         self,
         warehouse: Warehouse,
         as_of: datetime,
         station_codes: Collection[str] | None,
-        indicator_ids: Collection[int],
-    ) -> tuple[DataFrame, DataFrame]:
-        """Responses of the measurement and of the forecast feed, asked for after the dimensions are seeded."""
+        indicator_ids: Collection[int] | None,
+    ) -> None:
+        """Load both feeds' responses into staging, after the dimensions are seeded. Bad runs stay in the ledger."""
 
 
 @dataclass(frozen=True)
 class Recordings:
-    """Documents that were fetched earlier. All their runs are offered, whatever is selected now."""
+    """Documents that were fetched earlier. Of every run, the responses for the selection are loaded."""
 
     station_payloads: DataFrame
     indicator_payloads: DataFrame
@@ -62,8 +63,14 @@ class Recordings:
     def catalogs(self, warehouse: Warehouse, as_of: datetime) -> tuple[DataFrame, DataFrame]:
         return self.station_payloads, self.indicator_payloads
 
-    def responses(self, warehouse, as_of, station_codes, indicator_ids) -> tuple[DataFrame, DataFrame]:
-        return self.measurement_payloads, self.forecast_payloads
+    def load(self, warehouse, as_of, station_codes, indicator_ids) -> None:
+        def load_feed(source: str, payloads: DataFrame) -> None:
+            selected = select_stations(payloads, warehouse.dim_station.read(), station_codes)
+            load_and_go_on(warehouse, feed_of(source, indicator_ids or POLLUTANTS), selected, as_of)
+
+        measurements = select_members(self.measurement_payloads, "indicator_id", indicator_ids)
+        feeds = (MONITORING_SOURCE, measurements), (FORECAST_SOURCE, self.forecast_payloads)
+        run_together(warehouse.spark, [partial(load_feed, *feed) for feed in feeds])
 
 
 @dataclass(frozen=True)
@@ -109,44 +116,24 @@ class WebServices:
             self._record_catalog(warehouse.indicator_payloads, self.indicators, as_of),
         )
 
-    def responses(self, warehouse, as_of, station_codes, indicator_ids) -> tuple[DataFrame, DataFrame]:
-        """Fetch each feed as a new run. Failed requests are recorded too, and later fail their run's load."""
-        stations, indicators = warehouse.dim_station.read(), warehouse.dim_indicator.read()
-        selection = as_of, station_codes, indicator_ids, self.days
-        run_id = _next_run_id(warehouse)
-        for_measurements = measurement_requests(stations, *selection)
-        for_forecasts = forecast_requests(stations, indicators, *selection)
-        return (
-            self._record_run(warehouse.measurement_payloads, run_id, for_measurements, self.measurements),
-            self._record_run(warehouse.forecast_payloads, run_id + 1, for_forecasts, self.forecasts),
-        )
-
-    def _record_catalog(self, archive: LogTable, transport: Transport, as_of: datetime) -> DataFrame:
-        request = literal_table(archive.spark, "request_type string", [{"request_type": REQUEST_TYPE}])
-        page = fetch_payloads(request, transport, max_in_flight=1, strict=True).select(
-            F.unix_micros(instant(as_of)).alias("payload_id"),
-            instant(as_of).alias("loaded_at"),
-            F.col("body").alias("payload"),
-        )
-        archive.append(page, tag=f"{as_utc(as_of):%Y%m%dT%H%M%S%f}")
-        return archive.read().where(F.col("loaded_at") == instant(as_of))
-
-    def _record_run(
-        self, archive: PartitionedTable, run_id: int, requests: DataFrame, transport: Transport
-    ) -> DataFrame:
-        numbered = number_rows(requests, requests.columns, "request_number")
-        answers = fetch_payloads(numbered, transport, self.max_in_flight).withColumns(
-            {
-                "payload_id": F.col("request_number") + (run_id << _REQUEST_BITS),
-                "run_id": F.lit(run_id),
-                "fetched_at": F.current_timestamp(),
-            }
-        )
-        archive.replace(answers, [run_id], rebalance=False)
-        return archive.read([run_id])
-
-
-def _next_run_id(warehouse: Warehouse) -> int:
-    """An id above those in the ledger and those of runs that were fetched but never loaded."""
-    in_ledger = warehouse.load_runs.read().agg(F.max("run_id")).first()[0] or 0
-    return 1 + max([in_ledger, *warehouse.measurement_payloads.partitions(), *warehouse.forecast_payloads.partitions()])
+    def transport(self, source: str) -> Transport:
+        """The service behind a feed."""
+        return {MONITORING_SOURCE: self.measurements, FORECAST_SOURCE: self.forecasts}[source]
+
+    def load(self, warehouse, as_of, station_codes, indicator_ids) -> None:
+        """Fetch and load each feed as a new run. Failed requests are recorded too, and fail their run."""
+        selection = self.days, station_codes, indicator_ids or POLLUTANTS
+        for source in (MONITORING_SOURCE, FORECAST_SOURCE):
+            fetch_and_load(warehouse, source, as_of, self.transport(source), *selection, self.max_in_flight)
+
+    def _record_catalog(self, archive: Table, transport: Transport, as_of: datetime) -> DataFrame:
+        is_current = F.col("loaded_at") == instant(as_of)
+        if archive.read().where(is_current).isEmpty():
+            request = literal_table(archive.spark, "request_type string", [{"request_type": REQUEST_TYPE}])
+            page = fetch_payloads(request, transport, max_in_flight=1, strict=True).select(
+                F.unix_micros(instant(as_of)).alias("payload_id"),
+                instant(as_of).alias("loaded_at"),
+                F.col("body").alias("payload"),
+            )
+            archive.append(page)
+        return archive.read().where(is_current)

@@ -3,51 +3,71 @@
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from airskill.domain import FORECAST_CODES, POLLUTANTS, RUNNING, SUCCESS
+from airskill.domain import FAILED, POLLUTANTS, RUNNING, SUCCESS
 from airskill.jobs.checks import record_quality_results
-from airskill.jobs.load import FORECASTS, MEASUREMENTS, Load, forecast_feed, load_and_go_on
+from airskill.jobs.load import FORECASTS, MEASUREMENTS, Load
 from airskill.jobs.mart import publish_mart
-from airskill.jobs.merge import merge_batches, merge_latest_runs
+from airskill.jobs.merge import Rejection, merge_batches, merge_latest_runs
 from airskill.jobs.providers import Provider, Recordings
 from airskill.jobs.seed import seed_indicators, seed_stations
+from airskill.session import run_together
 from airskill.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """How a refresh went: the feeds whose newest closed run failed, and why any batch was rejected."""
+
+    warehouse: Warehouse
+    failed_feeds: list[str]
+    rejections: list[Rejection]
+
+    @property
+    def exit_code(self) -> int:
+        """What a command tells its scheduler: 1 if the newest data of a feed did not reach the facts."""
+        return int(bool(self.failed_feeds or self.rejections))
+
+
 def hourly_refresh(
     spark: SparkSession,
     root: str,
     as_of: datetime,
     provider: Provider,
     station_codes: Collection[str] | None = None,
-    indicator_ids: Collection[int] = POLLUTANTS,
+    indicator_ids: Collection[int] | None = None,
     strict: bool = False,
-) -> Warehouse:
+) -> Refresh:
     """Bring the warehouse under ``root`` up to date: seed, load both feeds, merge, publish and check.
 
-    Failed runs, rejected batches and failed checks are recorded or logged and stop nothing, so one broken
-    feed cannot hold back the other. Running the job again gives the same facts. ``strict`` rejects a batch
+    Failed runs, rejected batches and failed checks are recorded and stop nothing, so one broken feed cannot
+    hold back the other. Running the job again gives the same facts. Without ``indicator_ids`` the five
+    pollutants are seeded and asked for, and recordings of any indicator are loaded. ``strict`` rejects a batch
     with several readings in one hour instead of taking the latest.
     """
     warehouse = Warehouse(spark, root)
     warehouse.create_missing()
 
     station_pages, indicator_pages = provider.catalogs(warehouse, as_of)
-    seed_indicators(warehouse, indicator_pages, as_of, indicator_ids)
-    seed_stations(warehouse, station_pages, as_of, station_codes)
+    indicators = partial(seed_indicators, warehouse, indicator_pages, as_of, indicator_ids or POLLUTANTS)
+    run_together(spark, [indicators, partial(seed_stations, warehouse, station_pages, as_of, station_codes)])
+    provider.load(warehouse, as_of, station_codes, indicator_ids)
+
+    rejections = merge_latest_runs(warehouse, strict)
+    last_steps = _failed_feeds, publish_mart, partial(record_quality_results, as_of=as_of)
+    failed_feeds, *_ = run_together(spark, [partial(step, warehouse) for step in last_steps])
+    return Refresh(warehouse, failed_feeds, rejections)
 
-    measurements, forecasts = provider.responses(warehouse, as_of, station_codes, indicator_ids)
-    load_and_go_on(warehouse, MEASUREMENTS, measurements, as_of)
-    load_and_go_on(warehouse, forecast_feed([FORECAST_CODES[i] for i in sorted(set(indicator_ids))]), forecasts, as_of)
 
-    merge_latest_runs(warehouse, strict)
-    publish_mart(warehouse)
-    record_quality_results(warehouse, as_of)
-    return warehouse
+def _failed_feeds(warehouse: Warehouse) -> list[str]:
+    closed = warehouse.load_runs.read().where(F.col("status") != RUNNING)
+    newest = closed.groupBy("source").agg(F.max_by("status", "run_id"))
+    return sorted(source for source, status in newest.collect() if status == FAILED)
 
 
 @dataclass(frozen=True)
@@ -78,22 +98,24 @@ def work_off_backlog(
 
 def _backlog_steps(warehouse: Warehouse, recordings: Recordings, as_of: datetime) -> Iterator[Progress]:
     loaded_here = F.col("n_responses").isNotNull() & (F.col("status") != RUNNING)
-    finished = sorted(warehouse.load_runs.read().where(loaded_here).select("run_id", "source", "status").collect())
-    if finished and finished[-1].status == SUCCESS:
+    finished = warehouse.load_runs.read().where(loaded_here)
+    last = finished.orderBy(F.desc("run_id"), F.desc("source")).select("run_id", "source", "status").first()
+    if last and last.status == SUCCESS:
         # The last job may have stopped between closing and merging this run, and merging twice is harmless.
-        _merge_run(warehouse, finished[-1].source, finished[-1].run_id)
+        _merge_run(warehouse, last.source, last.run_id)
 
     pending = []
     for feed, payloads in ((MEASUREMENTS, recordings.measurement_payloads), (FORECASTS, recordings.forecast_payloads)):
-        done = [row.run_id for row in finished if row.source == feed.source]
-        load = Load(warehouse, feed, payloads.where(~F.col("run_id").isin(done)), as_of)
-        pending += [(run, load) for run in load.judge()]
+        load, done = Load(warehouse, feed, as_of), finished.where(F.col("source") == feed.source).select("run_id")
+        pending += [(run, load, payloads) for run in load.runs_in(payloads.join(done, "run_id", "left_anti"))]
 
-    for run, load in sorted(pending, key=lambda item: (item[0].run_id, item[1].feed.source)):
+    for opened, load, payloads in sorted(pending, key=lambda item: (item[0].run_id, item[1].feed.source)):
         source = load.feed.source
-        load.open([run])
-        yield Progress(run.run_id, source, "opened")
-        load.stage([run])
+        load.open([opened])
+        yield Progress(opened.run_id, source, "opened")
+        with load.failing_on_error([opened]):
+            decoded, (run,) = load.judge(payloads.where(F.col("run_id") == opened.run_id), [opened])
+            load.stage(decoded, [run])
         if run.error is None:
             yield Progress(run.run_id, source, "staged")
         load.close([run])

@@ -80,6 +80,16 @@ def combine_observations(measured: DataFrame, forecast: DataFrame) -> DataFrame:
     return measured.unionByName(forecast)
 
 
+def staged_observations(measurements: DataFrame, forecasts: DataFrame, dim_indicator: DataFrame) -> DataFrame:
+    """The staged rows of both feeds, which may be streams, as observations."""
+    return combine_observations(measured_observations(measurements), forecast_observations(forecasts, dim_indicator))
+
+
+def source_of_observation() -> Column:
+    """The feed that a row's ``observation_type`` comes from."""
+    return F.when(F.col("observation_type") == MEASURED, MONITORING_SOURCE).otherwise(FORECAST_SOURCE)
+
+
 def one_per_hour(observations: DataFrame, on_collision: OnCollision = "latest") -> DataFrame:
     """One fact per key: of the highest run and then the latest time, even if its value is null.
 
@@ -131,6 +141,33 @@ def upsert_facts(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return keep_last(both, FACT_KEY, F.col("rank")).select(existing.columns)
 
 
+def merge_preview(
+    existing: DataFrame, offered: DataFrame, runs: DataFrame, dim_station: DataFrame, dim_indicator: DataFrame
+) -> DataFrame:
+    """Per feed, its highest successful run and what upserting the ``offered`` observations would change."""
+    judged = with_unknown_members(one_per_hour(offered), dim_station, dim_indicator)
+    batch = judged.select(*FACT_KEY, F.struct("value", "reason").alias("new"))
+    both = batch.join(existing.select(*FACT_KEY, F.struct("value").alias("old")), FACT_KEY, "full")
+    is_offered, is_stored = F.col("new").isNotNull(), F.col("old").isNotNull()
+    same, blank = F.col("new.value").eqNullSafe(F.col("old.value")), F.col("new.value").isNull()
+    cases = {
+        "n_offered": is_offered,
+        "n_unknown": F.col("new.reason").isNotNull(),
+        "n_added": ~is_stored,
+        "n_revised": is_stored & ~same & ~blank,
+        "n_blanked": is_offered & ~same & blank,
+        "n_unchanged": is_offered & is_stored & same,
+        "n_untouched": ~is_offered,
+    }
+    counts = both.groupBy(source_of_observation().alias("source")).agg(
+        *(F.count_if(case).alias(name) for name, case in cases.items())
+    )
+    feeds = runs.sparkSession.range(1).select(F.explode(F.lit([MONITORING_SOURCE, FORECAST_SOURCE])).alias("source"))
+    latest = runs.where(F.col("status") == SUCCESS).groupBy("source").agg(F.max("run_id").alias("run_id"))
+    previews = feeds.join(latest, "source", "left").join(counts, "source", "left").fillna(0, list(cases))
+    return previews.select("source", "run_id", (F.col("n_unknown") > 0).alias("rejected"), *cases)
+
+
 def upsert_newer_facts(existing: DataFrame, observations: DataFrame) -> DataFrame:
     """Like :func:`upsert_facts`, but an older run never replaces a newer one, so order does not matter.
 

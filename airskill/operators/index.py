@@ -19,7 +19,7 @@ from airskill.domain import (
 from airskill.functions.levels import index_level
 from airskill.functions.numbers import percentage
 from airskill.functions.text import decode_labels
-from airskill.functions.times import local_date
+from airskill.functions.times import local_date, utc_to_local
 from airskill.operators.relational import complete_rows, select_members
 from airskill.schemas import FACT_KEY
 
@@ -71,6 +71,13 @@ def index_match(facts: DataFrame, breakpoints: Breakpoints = BREAKPOINTS) -> Dat
     return paired.select(*STATION_HOUR, *_BOTH_INDEXES, _levels_match().alias("levels_match"))
 
 
+def index_series(facts: DataFrame, zone: str = LOCAL_ZONE, breakpoints: Breakpoints = BREAKPOINTS) -> DataFrame:
+    """Station hours with either overall index, in local time. ``levels_match`` is null where one is missing."""
+    local = utc_to_local("ts_hour", zone).alias("ts_local")
+    hours = station_hours(facts, breakpoints)
+    return hours.select(*STATION_HOUR, local, *_BOTH_INDEXES, _levels_match().alias("levels_match"))
+
+
 def _levels_match() -> Column:
     return F.col("measured_index") == F.col("forecast_index")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airskill.domain import FAILED, FRESHNESS_HOURS, MEASURED, MISSING_TEXT, STATUS_TEXTS
 from airskill.functions.text import decode_labels
-from airskill.functions.times import as_utc, hour_number, instant, utc_to_local
+from airskill.functions.times import as_utc, hour_number, instant, utc_date, utc_to_local
 from airskill.operators.constraints import (
     AllowedValues,
     ForeignKey,
@@ -23,18 +23,11 @@ from airskill.operators.constraints import (
     check_status,
 )
 from airskill.operators.facts import with_unknown_members
-from airskill.operators.relational import keep_last
+from airskill.operators.relational import keep_last, lookup_join, with_membership
 from airskill.operators.sequences import sort_into_blocks, with_next
 from airskill.operators.series import select_series
-from airskill.schemas import (
-    ALLOWED_VALUES,
-    FACT_COLUMNS,
-    FACT_KEY,
-    FOREIGN_KEYS,
-    PRIMARY_KEYS,
-    REQUIRED_COLUMNS,
-    SERIES_KEY,
-)
+from airskill.schemas import ALLOWED_VALUES, FACT_COLUMNS, FACT_KEY, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
+from airskill.session import materialize
 
 NON_NEGATIVE = "fact_no_negative_values"
 UNIQUE_KEY = "fact_pk_unique"
@@ -43,16 +36,16 @@ FRESHNESS = "fact_measurements_recent"
 STANDING_CHECKS = (NON_NEGATIVE, UNIQUE_KEY, KNOWN_INDICATORS, FRESHNESS)
 
 _HISTORY_ORDER = ["run_at", "test_id"]
+_RESULT_COLUMNS = ("test_name", "status", "rows_checked", "rows_failing", "details")
+_NOT_NEGATIVE = "A concentration cannot be negative."
+_ONE_ROW = "One row is expected per {}."
+_IN_DIMENSION = "Every {} needs a row in its dimension."
 
 
-def _aggregate_check(rows: DataFrame, name: str, checked: Column, failing: Column, details: Column) -> DataFrame:
-    return rows.agg(
-        F.lit(name).alias("test_name"),
-        check_status(failing).alias("status"),
-        checked.cast("bigint").alias("rows_checked"),
-        failing.cast("bigint").alias("rows_failing"),
-        details.alias("details"),
-    )
+def _result(name: str, checked: Column, failing: Column, details: Column | str) -> list[Column]:
+    checked, failing = (F.coalesce(count, F.lit(0)).cast("bigint") for count in (checked, failing))
+    values = F.lit(name), check_status(failing), checked, failing, F.lit(details)
+    return [value.alias(column) for value, column in zip(values, _RESULT_COLUMNS)]
 
 
 def _rule_check(rows: DataFrame, rule: Rule, details: str) -> DataFrame:
@@ -61,37 +54,19 @@ def _rule_check(rows: DataFrame, rule: Rule, details: str) -> DataFrame:
 
 def check_non_negative(facts: DataFrame, name: str = NON_NEGATIVE) -> DataFrame:
     """No value is below zero. Null values are not checked."""
-    details = F.lit("A concentration cannot be negative.")
-    return _aggregate_check(facts, name, F.count("value"), F.count_if(F.col("value") < 0), details)
+    return facts.agg(*_result(name, F.count("value"), F.count_if(F.col("value") < 0), _NOT_NEGATIVE))
 
 
 def check_unique_key(facts: DataFrame, keys: Sequence[str] = tuple(FACT_KEY), name: str = UNIQUE_KEY) -> DataFrame:
     """No two rows share a key. Every row of a repeated key fails."""
-    return _rule_check(facts, UniqueKey(name, keys), f"One row is expected per {', '.join(keys)}.")
-
-
-def check_unique_facts(facts: DataFrame) -> DataFrame:
-    """:func:`check_unique_key` for the fact table, without shuffling every fact unless some key repeats.
-
-    A first job reduces each 64 hours of a series to a count and a bit mask of the hours present. Where
-    the two agree throughout, the key is proven unique.
-    """
-    hours = facts.withColumn("hour", hour_number("ts_hour"))
-    blocks = hours.groupBy(*SERIES_KEY, "observation_type", F.shiftright("hour", 6)).agg(
-        F.count("*").alias("n_rows"), F.bit_or(F.expr("shiftleft(1L, int(hour & 63))")).alias("present")
-    )
-    suspect = F.count_if(F.col("n_rows") != F.bit_count("present"))
-    n_rows, n_suspect = blocks.agg(F.sum("n_rows"), suspect).first()
-    if n_suspect:
-        return check_unique_key(facts)
-    return check_unique_key(facts.limit(0)).withColumn("rows_checked", F.lit(n_rows or 0).cast("bigint"))
+    return _rule_check(facts, UniqueKey(name, keys), _ONE_ROW.format(", ".join(keys)))
 
 
 def check_references(
     facts: DataFrame, dimension: DataFrame, key: str = "indicator_id", name: str = KNOWN_INDICATORS
 ) -> DataFrame:
     """Every row's ``key`` is in the dimension."""
-    return _rule_check(facts, ForeignKey(name, [key], dimension), f"Every {key} needs a row in its dimension.")
+    return _rule_check(facts, ForeignKey(name, [key], dimension), _IN_DIMENSION.format(key))
 
 
 def is_fresh(newest_hour: Column, as_of: datetime, max_age_hours: int = FRESHNESS_HOURS) -> Column:
@@ -99,29 +74,77 @@ def is_fresh(newest_hour: Column, as_of: datetime, max_age_hours: int = FRESHNES
     return F.coalesce(newest_hour >= instant(as_utc(as_of) - timedelta(hours=max_age_hours)), F.lit(False))
 
 
-def check_freshness(
-    facts: DataFrame, as_of: datetime, max_age_hours: int = FRESHNESS_HOURS, name: str = FRESHNESS
-) -> DataFrame:
-    """The network's newest measured hour, with or without a value, is recent. Having none fails."""
-    newest = F.max("ts_hour")
+def _freshness(name: str, newest: Column, as_of: datetime, max_age_hours: int) -> list[Column]:
     details = F.concat(
         F.lit(f"Measurements may be {max_age_hours} hours old at most. Newest hour in UTC: "),
         F.coalesce(utc_to_local(newest, "UTC").cast("string"), F.lit(MISSING_TEXT)),
     )
+    return _result(name, F.lit(1), (~is_fresh(newest, as_of, max_age_hours)).cast("int"), details)
+
+
+def check_freshness(
+    facts: DataFrame, as_of: datetime, max_age_hours: int = FRESHNESS_HOURS, name: str = FRESHNESS
+) -> DataFrame:
+    """The network's newest measured hour, with or without a value, is recent. Having none fails."""
     measured = select_series(facts, observation_type=MEASURED)
-    is_stale = ~is_fresh(newest, as_of, max_age_hours)
-    return _aggregate_check(measured, name, F.lit(1), is_stale.cast("int"), details)
+    return measured.agg(*_freshness(name, F.max("ts_hour"), as_of, max_age_hours))
 
 
-def standing_checks(facts: DataFrame, dim_indicator: DataFrame, as_of: datetime) -> DataFrame:
-    """The results of the four checks that follow every merge, stamped with ``run_at``."""
+def check_imports(imported: DataFrame, dim_station: DataFrame, dim_indicator: DataFrame, as_of: datetime) -> DataFrame:
+    """The standing checks, and the rules that merges enforce, for fact rows from outside that promise nothing."""
+    types = ALLOWED_VALUES["hourly_facts"]["observation_type"]
     checks = [
-        check_non_negative(facts),
-        check_unique_facts(facts),
-        check_references(facts, dim_indicator),
-        check_freshness(facts, as_of),
+        check_non_negative(imported),
+        check_unique_key(imported),
+        check_references(imported, dim_indicator),
+        check_freshness(imported, as_of),
+        check_references(imported, dim_station, "station_id", "fact_stations_have_dim"),
+        _rule_check(imported, NotNull("fact_key_filled", FACT_KEY), "No part of the key may be null."),
+        _rule_check(imported, AllowedValues("fact_type_allowed", "observation_type", types), "The type is known."),
+    ]
+    return reduce(DataFrame.unionByName, checks)
+
+
+def summarize_facts(facts: DataFrame) -> DataFrame:
+    """Per UTC ``day``, as text, and indicator: all that the standing checks need to know, from one scan.
+
+    Each day of a series is reduced to counts and a bit mask of its hours before the shuffle. Where the two
+    agree, its key is proven unique; only the rows of other days are grouped by key, to count the repeated ones.
+    """
+    dated, group = facts.withColumn("day", utc_date("ts_hour")), ["day", "indicator_id"]
+    hours = dated.withColumn("hour", hour_number("ts_hour"))
+    series_days = hours.groupBy(*group, "station_id", "observation_type").agg(
+        F.count("*").alias("n_rows"),
+        F.count("value").alias("n_values"),
+        F.count_if(F.col("value") < 0).alias("n_negative"),
+        F.max(F.when(F.col("observation_type") == MEASURED, F.col("ts_hour"))).alias("newest_measured"),
+        F.bit_or(F.expr("shiftleft(1L, int(hour & 63))")).alias("present"),
+    )
+    sums = (F.sum(count).alias(count) for count in ("n_rows", "n_values", "n_negative"))
+    suspect = F.bool_or(F.col("n_rows") != F.bit_count("present")).alias("suspect")
+    newest = F.max("newest_measured").alias("newest_measured")
+    summaries = materialize(series_days.groupBy(*group).agg(*sums, newest, suspect))
+    if (suspects := summaries.where("suspect").select(group)).isEmpty():
+        summaries = summaries.withColumn("n_repeated", F.lit(0))
+    else:
+        copies = lookup_join(dated, suspects, group, "ts_hour").groupBy("day", *FACT_KEY).count()
+        repeated = copies.where(F.col("count") > 1).groupBy(*group).agg(F.sum("count").alias("n_repeated"))
+        summaries = summaries.join(repeated, group, "left").fillna(0, "n_repeated")
+    return summaries.withColumn("day", F.col("day").cast("string")).drop("suspect")
+
+
+def standing_checks(summaries: DataFrame, dim_indicator: DataFrame, as_of: datetime) -> DataFrame:
+    """The four checks that follow every merge, added up from :func:`summarize_facts` and stamped with ``run_at``."""
+    n_rows, n_unknown = F.sum("n_rows"), F.sum(F.when(~F.col("known"), F.col("n_rows")))
+    results = [
+        _result(NON_NEGATIVE, F.sum("n_values"), F.sum("n_negative"), _NOT_NEGATIVE),
+        _result(UNIQUE_KEY, n_rows, F.sum("n_repeated"), _ONE_ROW.format(", ".join(FACT_KEY))),
+        _result(KNOWN_INDICATORS, n_rows, n_unknown, _IN_DIMENSION.format("indicator_id")),
+        _freshness(FRESHNESS, F.max("newest_measured"), as_of, FRESHNESS_HOURS),
     ]
-    return reduce(DataFrame.unionByName, checks).withColumn("run_at", instant(as_of))
+    marked = with_membership(summaries, dim_indicator.select("indicator_id"), "known")
+    totals = marked.agg(F.array(*(F.struct(*result) for result in results)).alias("results"))
+    return totals.select(F.inline("results"), instant(as_of).alias("run_at"))
 
 
 def check_table_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:

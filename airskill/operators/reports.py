@@ -78,18 +78,28 @@ def station_series(
     return with_row_number(values, ordering, "position").withColumn("ts_local", utc_to_local("ts_hour", zone))
 
 
+def station_label() -> Column:
+    """``name (code)`` of a row of the station dimension."""
+    return bracketed(F.col("station_name"), F.col("station_code"))
+
+
+def indicator_label() -> Column:
+    """``name (formula)`` of a row of the indicator dimension."""
+    return bracketed(F.col("indicator_name"), plain_formula(F.col("formula")))
+
+
 def dimension_labels(dim_station: DataFrame, dim_indicator: DataFrame) -> DataFrame:
     """Selection lists: ``name (code)`` for stations in name order, ``name (formula)`` for indicators by id."""
     stations = dim_station.select(
         F.lit("station").alias("kind"),
         F.col("station_id").alias("member_id"),
-        bracketed(F.col("station_name"), F.col("station_code")).alias("label"),
+        station_label().alias("label"),
         F.col("station_name").alias("sort_name"),
     )
     indicators = dim_indicator.select(
         F.lit("indicator").alias("kind"),
         F.col("indicator_id").alias("member_id"),
-        bracketed(F.col("indicator_name"), plain_formula(F.col("formula"))).alias("label"),
+        indicator_label().alias("label"),
     )
     members = stations.unionByName(indicators, allowMissingColumns=True)
     return number_rows(members, ["sort_name", "member_id"], "position", keys=["kind"]).drop("sort_name")

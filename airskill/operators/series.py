@@ -1,5 +1,7 @@
 """Slicing the fact table, and putting its measured and forecast values side by side."""
 
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 
 from airskill.domain import LOCAL_ZONE, MEASURED
 from airskill.functions.scores import varies
-from airskill.functions.times import instant
+from airskill.functions.times import instant, utc_date
 from airskill.operators.relational import complete_rows, select_members
 from airskill.operators.sequences import hour_block
 from airskill.schemas import PAIR_KEY, SERIES_KEY
+from airskill.session import literal_table
 
 MAX_LISTED_IDS = 1000
 
@@ -30,34 +33,65 @@ def select_series(
     return rows
 
 
-def select_station(rows: DataFrame, dim_station: DataFrame, station: int | str | None) -> DataFrame:
-    """The rows of a station given by id, of every station with a given code, or of all for None.
+def select_stations(rows: DataFrame, dim_station: DataFrame, stations: Collection[int | str] | None) -> DataFrame:
+    """The rows of the stations given by id and of every station with a given code, or of all for None.
 
-    A code's few ids are looked up at once, because as literals they let the scan skip other stations.
+    The few ids of the codes are looked up at once, because as literals they let the scan skip other stations.
     """
-    if not isinstance(station, str):
-        return select_series(rows, station_id=station)
-    coded = dim_station.where(F.col("station_code") == station).select("station_id")
-    ids = [row.station_id for row in coded.take(MAX_LISTED_IDS + 1)]
-    return select_members(rows, "station_id", ids if len(ids) <= MAX_LISTED_IDS else coded)
+    if not (codes := [station for station in stations or () if isinstance(station, str)]):
+        return select_members(rows, "station_id", stations)
+    given = [{"station_id": station} for station in stations if not isinstance(station, str)]
+    wanted = select_members(dim_station, "station_code", codes).select("station_id")
+    wanted = wanted.union(literal_table(rows.sparkSession, "station_id bigint", given))
+    ids = [row.station_id for row in wanted.take(MAX_LISTED_IDS + 1)]
+    return select_members(rows, "station_id", ids if len(ids) <= MAX_LISTED_IDS else wanted)
+
+
+def select_station(rows: DataFrame, dim_station: DataFrame, station: int | str | None) -> DataFrame:
+    """:func:`select_stations` for one id or code."""
+    return select_stations(rows, dim_station, None if station is None else [station])
 
 
 def filter_local_dates(rows: DataFrame, start: date | None, end: date | None, zone: str = LOCAL_ZONE) -> DataFrame:
     """Rows whose local date lies from ``start`` to ``end``, both included; None leaves that end open.
 
-    The bounds are converted rather than the rows, so the filter reaches the Parquet scan.
+    The bounds are converted rather than the rows, so the filter reaches the Parquet scan. Rows of a table
+    that is partitioned by ``day`` are also filtered by that, so other days are not opened.
     """
 
     def midnight(day: date):
         return instant(datetime.combine(day, time(), ZoneInfo(zone)))
 
+    by_day = "day" in rows.columns
     if start is not None:
         rows = rows.where(F.col("ts_hour") >= midnight(start))
+        rows = rows.where(F.col("day") >= utc_date(midnight(start))) if by_day else rows
     if end is not None:
-        rows = rows.where(F.col("ts_hour") < midnight(end + timedelta(days=1)))
+        rows = rows.where(F.col("ts_hour") < (after := midnight(end + timedelta(days=1))))
+        rows = rows.where(F.col("day") <= utc_date(after)) if by_day else rows
     return rows
 
 
+@dataclass(frozen=True)
+class Selection:
+    """What a report is about: stations by id or code, indicators, and local dates. None leaves a choice open."""
+
+    stations: Collection[int | str] | None = None
+    indicator_ids: Collection[int] | None = None
+    start: date | None = None
+    end: date | None = None
+
+    def in_period(self, rows: DataFrame) -> DataFrame:
+        return filter_local_dates(rows, self.start, self.end)
+
+    def with_all_indicators(self) -> "Selection":
+        """The selection for the overall index, which rests on all pollutants whichever a report is about."""
+        return replace(self, indicator_ids=None)
+
+
+EVERYTHING = Selection()
+
+
 def values_of(facts: DataFrame, observation_type: str, name: str = "value") -> DataFrame:
     """Station, indicator, hour and value of the facts of one type, null values included."""
     return select_series(facts, observation_type=observation_type).select(*PAIR_KEY, F.col("value").alias(name))

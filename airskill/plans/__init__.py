@@ -2,7 +2,7 @@
 
 Queries never write to ``data_dir``. Those that store something do so in a new folder under
 ``spark.checkpoint.dir``. Each ``<area>_sql`` module states the results of ``<area>`` in plain DuckDB SQL,
-and the tests hold the two against each other.
+and the tests hold the two against each other. ``pinned`` has editions of the reports for fixed periods.
 """
 
 import inspect

@@ -1,16 +1,16 @@
 """What the ready-made queries share."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airskill.operators.series import comparison
+from airskill.operators.series import EVERYTHING, Selection, comparison
 from airskill.session import scratch_folder
-from airskill.sources.layers import read_layer
+from airskill.sources.layers import read_layer, read_selected_facts
 from airskill.sources.warehouse import Warehouse
 
-# Default times and periods, which keep results repeatable. Every query that uses one takes another.
-REPORT_START, REPORT_END = date(2025, 1, 1), date(2025, 10, 26)
+# Default times, which keep results repeatable. Every query that uses one takes another, and the command
+# line gives the present time.
 TEST_FROM = datetime(2025, 10, 24, tzinfo=UTC)
 CHECK_TIME = datetime(2025, 10, 27, 11, tzinfo=UTC)
 STREAM_TIME = datetime(2025, 10, 30, 11, tzinfo=UTC)
@@ -21,14 +21,14 @@ DIMENSIONS = ("dim_station", "dim_indicator")
 STAGING = ("stg_measurements", "stg_forecasts")
 
 
-def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table."""
-    return read_layer(spark, data_dir, "hourly_facts")
+def read_facts(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """The fact table, or a selection of it."""
+    return read_selected_facts(spark, data_dir, selection)
 
 
-def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table's measured and forecast values, paired by hour."""
-    return comparison(read_facts(spark, data_dir))
+def read_pairs(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """The measured and forecast values of the selected facts, paired by hour."""
+    return comparison(read_facts(spark, data_dir, selection))
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,5 +37,5 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A warehouse in a new shared folder that starts from the named tables of ``data_dir``."""
+    """A warehouse in a new shared folder that starts from copies of the named tables of ``data_dir``."""
     return Warehouse(spark, scratch_folder(spark, "warehouse")).take_over(data_dir, tables)

@@ -2,6 +2,7 @@
 
 LOCAL_TIME = "(ts_hour AT TIME ZONE 'Europe/Tallinn')"
 IN_REPORT_PERIOD = f"{LOCAL_TIME}::DATE BETWEEN '2025-01-01' AND '2025-10-26'"
+IN_REPORT_WEEK = f"{LOCAL_TIME}::DATE BETWEEN '2025-10-20' AND '2025-10-26'"
 LEVEL_LABELS = "['Hea', 'Rahuldav', 'Keskmine', 'Halb', 'Väga halb', 'Eriti halb']"
 
 CORRELATION = """

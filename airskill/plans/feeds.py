@@ -3,15 +3,18 @@
 from collections.abc import Collection
 from datetime import UTC, datetime
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airskill.domain import POLLUTANTS
-from airskill.jobs.load import FORECASTS, MEASUREMENTS, load_and_go_on
+from airskill.domain import LOOK_BACK_DAYS, POLLUTANTS
+from airskill.jobs import fetch
+from airskill.jobs.load import FORECASTS, MEASUREMENTS, Feed, load_and_go_on
 from airskill.jobs.providers import WebServices
 from airskill.operators.dimensions import advertised_indicators, station_indicator_pairs
 from airskill.plans.common import DIMENSIONS, REFRESH_TIME, REQUEST_TIME, new_warehouse, read_stations
+from airskill.session import literal_table
 from airskill.sources import harvest, requests
 from airskill.sources.catalogs import parse_stations
 from airskill.sources.layers import read_layer, read_payloads, read_tables
@@ -19,8 +22,8 @@ from airskill.sources.responses import delivery_outcome, payload_verdicts
 from airskill.sources.transports import RecordedTransport
 
 
-def _recorded_measurements(spark: SparkSession, data_dir: str) -> RecordedTransport:
-    return RecordedTransport(read_layer(spark, data_dir, "measurement_payloads"), MEASUREMENTS.request_columns)
+def _recorded(spark: SparkSession, data_dir: str, feed: Feed = MEASUREMENTS) -> RecordedTransport:
+    return RecordedTransport(read_layer(spark, data_dir, feed.raw_table), feed.request_columns)
 
 
 def measurement_requests(
@@ -42,7 +45,7 @@ def fetch_recorded_payloads(
 ) -> DataFrame:
     """Ask for the day's measurements of all stations, and answer from the recordings."""
     asked = requests.measurement_requests(read_stations(spark, data_dir), as_of, days=0)
-    answers = requests.fetch_payloads(asked, _recorded_measurements(spark, data_dir), strict=strict)
+    answers = requests.fetch_payloads(asked, _recorded(spark, data_dir), strict=strict)
     return answers.select("station_id", "indicator_id", "payload_id", "http_status", "outcome", "body")
 
 
@@ -55,11 +58,15 @@ def fetch_live_feeds(
     """
     services, as_of = services or WebServices.from_settings(spark), as_of or datetime.now(UTC)
     warehouse = new_warehouse(spark, data_dir, *DIMENSIONS)
-    catalogs = [
+    recorded = [
         pages.select("payload_id", F.lit(200).alias("http_status"), F.col("payload").alias("body"))
         for pages in services.catalogs(warehouse, as_of)
     ]
-    recorded = [*catalogs, *services.responses(warehouse, as_of, None, POLLUTANTS)]
+    dimensions = read_tables(spark, data_dir, *DIMENSIONS)
+    for run_id, feed in enumerate((MEASUREMENTS, FORECASTS), 1):
+        asked = fetch.plan_requests(feed.source, *dimensions, as_of, None, POLLUTANTS, services.days)
+        archive, transport = warehouse.tables[feed.raw_table], services.transport(feed.source)
+        recorded.append(fetch.record_answers(archive, run_id, asked, transport, services.max_in_flight))
     names = ("stations", "indicators", "measurements", "forecasts")
     feeds = [rows.withColumn("feed", F.lit(name)) for name, rows in zip(names, recorded)]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds).select(
@@ -68,6 +75,22 @@ def fetch_live_feeds(
     )
 
 
+def fetch_and_load(spark: SparkSession, data_dir: str, as_of: datetime = REFRESH_TIME) -> DataFrame:
+    """Run each feed's scheduled load for a week and for the day, answered from the recordings, and list the runs."""
+    warehouse, loads = new_warehouse(spark, data_dir, "load_runs", *DIMENSIONS), []
+    for days, feed in product((LOOK_BACK_DAYS, 0), (MEASUREMENTS, FORECASTS)):
+        run = fetch.fetch_and_load(warehouse, feed.source, as_of, _recorded(spark, data_dir, feed), days)
+        outcome = {"run_id": run.run_id, "n_requests": run.n_responses, "exit_code": run.exit_code}
+        loads.append({"source": feed.source, "look_back_days": days, **outcome})
+    schema = "source string, look_back_days int, run_id bigint, n_requests bigint, exit_code int"
+    staged = warehouse.stg_measurements.read().select("run_id").union(warehouse.stg_forecasts.read().select("run_id"))
+    runs = literal_table(spark, schema, loads).join(warehouse.load_runs.read(), ["source", "run_id"])
+    return runs.join(staged.groupBy("run_id").count(), "run_id", "left").select(
+        "source", "look_back_days", "run_id", "n_requests", "status", "rows_loaded",
+        F.coalesce("count", F.lit(0)).alias("rows_staged"), "error_message", "exit_code",
+    )
+
+
 def payload_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every recorded response: would it fail its load, and why?"""
     tables = ("measurement_payloads", "forecast_payloads")
@@ -106,7 +129,7 @@ def harvest_advertised(spark: SparkSession, data_dir: str, as_of: datetime = REF
     """Ask for the day's readings of everything that the stations advertise, and answer from the recordings."""
     advertised = advertised_indicators(parse_stations(read_payloads(spark, data_dir, "station_payloads")))
     asked = requests.series_requests(station_indicator_pairs(advertised), as_of, days=0)
-    return harvest.harvest_requests(asked, _recorded_measurements(spark, data_dir), read_stations(spark, data_dir))
+    return harvest.harvest_requests(asked, _recorded(spark, data_dir), read_stations(spark, data_dir))
 
 
 def station_last_hour(spark: SparkSession, data_dir: str, station: int | str | None = None) -> DataFrame:

@@ -1,36 +1,40 @@
-"""The air quality index, measured and forecast."""
+"""The air quality index, measured and forecast. The overall index always rests on all pollutants."""
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airskill.domain import BREAKPOINTS, Breakpoints
 from airskill.operators import index
-from airskill.operators.series import filter_local_dates
-from airskill.plans.common import REPORT_END, REPORT_START, read_facts, read_stations
+from airskill.operators.series import EVERYTHING, Selection
+from airskill.plans.common import read_facts, read_stations
 
 INDEX_VERSIONS = {"current": BREAKPOINTS, "strict": index.scaled_breakpoints(0.75)}
 
 
-def pollutant_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def pollutant_index(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The index level of every fact."""
-    return index.pollutant_index(read_facts(spark, data_dir))
+    return index.pollutant_index(read_facts(spark, data_dir, selection))
 
 
-def overall_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_index(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The level of the worst pollutant per station, hour and observation type."""
-    return index.overall_index(read_facts(spark, data_dir))
+    return index.overall_index(read_facts(spark, data_dir, selection.with_all_indicators()))
 
 
-def index_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_match(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Whether the measured and the forecast overall index agree, per station and hour."""
-    return index.index_match(read_facts(spark, data_dir))
+    return index.index_match(read_facts(spark, data_dir, selection.with_all_indicators()))
 
 
-def index_kpis(spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END) -> DataFrame:
-    """Latest index, mean index and rate of agreement per station, for a period of local dates."""
-    return index.index_kpis(filter_local_dates(read_facts(spark, data_dir), start, end))
+def index_series(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Each station's measured and forecast overall index and their match, hour by hour in local time."""
+    return index.index_series(read_facts(spark, data_dir, selection.with_all_indicators()))
+
+
+def index_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Latest index, mean index and rate of agreement per station."""
+    return index.index_kpis(read_facts(spark, data_dir, selection.with_all_indicators()))
 
 
 def station_map_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,24 +42,24 @@ def station_map_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.station_map_snapshot(read_facts(spark, data_dir), read_stations(spark, data_dir))
 
 
-def five_pollutant_index_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def five_pollutant_index_match(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Index agreement per station over the hours with all five pollutants on both sides."""
-    return index.full_index_match(read_facts(spark, data_dir))
+    return index.full_index_match(read_facts(spark, data_dir, selection.with_all_indicators()))
 
 
-def index_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_confusion_matrix(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The network's station hours by measured and forecast level."""
-    return index.index_confusion_matrix(index_match(spark, data_dir))
+    return index.index_confusion_matrix(index_match(spark, data_dir, selection))
 
 
-def poor_air_warning_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def poor_air_warning_skill(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Hits, misses and false alarms per station if the forecast were a daily warning."""
-    return index.poor_air_warning_skill(index_match(spark, data_dir))
+    return index.poor_air_warning_skill(index_match(spark, data_dir, selection))
 
 
-def dominant_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_pollutant(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """How often each pollutant decides a station's overall index."""
-    return index.dominant_pollutant(read_facts(spark, data_dir))
+    return index.dominant_pollutant(read_facts(spark, data_dir, selection.with_all_indicators()))
 
 
 def index_version_change(

@@ -1,4 +1,4 @@
-"""The results of :mod:`airskill.plans.index` in DuckDB SQL."""
+"""The results of :mod:`airskill.plans.index` in DuckDB SQL, for the periods of :mod:`airskill.plans.pinned`."""
 
 from airskill.plans.common_sql import IN_REPORT_PERIOD, LEVEL_LABELS, LEVELS, LOCAL_TIME
 
@@ -10,6 +10,14 @@ OVERALL_INDEX = f"WITH {LEVELS} SELECT * FROM overall"
 
 INDEX_MATCH = f"WITH {LEVELS} SELECT * FROM matches"
 
+INDEX_SERIES = f"""
+WITH {LEVELS}
+SELECT station_id, ts_hour, {LOCAL_TIME} AS ts_local, m.overall_index AS measured_index,
+       f.overall_index AS forecast_index, m.overall_index = f.overall_index AS levels_match
+FROM (FROM overall WHERE observation_type = 'measured') m
+FULL JOIN (FROM overall WHERE observation_type = 'forecast') f USING (station_id, ts_hour)
+WHERE {IN_REPORT_PERIOD}"""
+
 INDEX_KPIS = f"""
 WITH {LEVELS},
 stations AS (

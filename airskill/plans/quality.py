@@ -4,20 +4,28 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airskill.jobs.checks import record_quality_results
+from airskill.jobs.checks import append_results
 from airskill.operators import loads, quality
 from airskill.plans.common import CHECK_TIME, DIMENSIONS, STAGING, new_warehouse
-from airskill.schemas import PRIMARY_KEYS
+from airskill.schemas import IMPORTED_FACTS, PRIMARY_KEYS
 from airskill.sources.layers import read_layer, read_tables
+from airskill.sources.warehouse import table_path
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME) -> DataFrame:
     """Run the four standing checks, and return the rows that this adds to the check history."""
-    warehouse = new_warehouse(spark, data_dir, "hourly_facts", "dim_indicator", "test_results")
-    added = record_quality_results(warehouse, as_of)
+    facts, indicators = read_tables(spark, data_dir, "hourly_facts", "dim_indicator")
+    results = quality.standing_checks(quality.summarize_facts(facts), indicators, as_of)
+    added = append_results(new_warehouse(spark, data_dir, "test_results").test_results, results)
     return added.select("test_name", "run_at", "status", "rows_checked", "rows_failing", "details")
 
 
+def check_fact_imports(spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME) -> DataFrame:
+    """Which checks and rules of the fact table the hand-made rows in ``fact_imports.parquet`` would fail."""
+    imported = spark.read.schema(IMPORTED_FACTS).parquet(table_path(data_dir, "fact_imports"))
+    return quality.check_imports(imported, *read_tables(spark, data_dir, *DIMENSIONS), as_of)
+
+
 def quality_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest result of each check, and whether all of them passed."""
     return quality.quality_status(read_layer(spark, data_dir, "test_results"))

@@ -1,44 +1,43 @@
 """Everything that a forecast report shows, ready to be drawn."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airskill.domain import MEASURED, POLLUTANTS
+from airskill.jobs import report
 from airskill.operators import reports, segments
 from airskill.operators.relational import select_members
-from airskill.operators.series import comparison, filter_local_dates, select_series
+from airskill.operators.series import EVERYTHING, Selection, comparison
 from airskill.operators.verification import forecast_metrics
-from airskill.plans.common import DIMENSIONS, REPORT_END, REPORT_START, read_facts, read_pairs, read_stations
+from airskill.plans.common import DIMENSIONS, read_facts, read_pairs, read_stations
+from airskill.session import scratch_folder
 from airskill.sources.layers import read_tables
 
 
+def station_report(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, folder: str | None = None
+) -> DataFrame:
+    """Store every section of the report, and return the headline figures of each station and indicator."""
+    return report.station_report(spark, data_dir, folder or scratch_folder(spark, "report"), selection)
+
+
 def dimension_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lists from which a reader picks a station and an indicator."""
     return reports.dimension_labels(*read_tables(spark, data_dir, *DIMENSIONS))
 
 
-def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_extent(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The number of pairs and the first and last local date of each series."""
-    return reports.series_extent(read_pairs(spark, data_dir))
+    return reports.series_extent(read_pairs(spark, data_dir, selection))
 
 
-def pollutant_series(
-    spark: SparkSession,
-    data_dir: str,
-    start: date = REPORT_START,
-    end: date = REPORT_END,
-    station_id: int | None = None,
-    indicator_id: int | None = None,
-) -> DataFrame:
-    """Hourly values, errors and levels in local time for a period, of all series or a chosen one."""
-    facts = select_series(read_facts(spark, data_dir), station_id, indicator_id)
-    return reports.pollutant_series(comparison(filter_local_dates(facts, start, end)))
+def pollutant_series(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Hourly values, errors and levels in local time."""
+    return reports.pollutant_series(read_pairs(spark, data_dir, selection))
 
 
-def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_scorecard(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The error figures with names, units and verdicts in words."""
-    metrics = forecast_metrics(read_pairs(spark, data_dir))
+    metrics = forecast_metrics(read_pairs(spark, data_dir, selection))
     return reports.forecast_scorecard(metrics, *read_tables(spark, data_dir, *DIMENSIONS))
 
 
@@ -67,13 +66,12 @@ def observed_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.observed_boundaries(read_facts(spark, data_dir))
 
 
-def threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_crossings(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """All series with extra points where their lines cross an index breakpoint."""
-    return segments.threshold_crossings(read_facts(spark, data_dir))
+    return segments.threshold_crossings(read_facts(spark, data_dir, selection))
 
 
-def level_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measured and forecast lines, cut at the observed boundaries into pieces of one colour."""
-    facts = read_facts(spark, data_dir)
-    pollutants = select_members(facts, "indicator_id", POLLUTANTS)
-    return segments.level_segments(comparison(pollutants), segments.observed_boundaries(facts))
+def level_segments(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """The measured and forecast lines, cut at the boundaries observed in all facts into pieces of one colour."""
+    pollutants = select_members(read_facts(spark, data_dir, selection), "indicator_id", POLLUTANTS)
+    return segments.level_segments(comparison(pollutants), observed_boundaries(spark, data_dir))

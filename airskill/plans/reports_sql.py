@@ -1,6 +1,8 @@
-"""The results of :mod:`airskill.plans.reports` in DuckDB SQL."""
+"""The results of :mod:`airskill.plans.reports` in DuckDB SQL, for the periods of :mod:`airskill.plans.pinned`."""
 
-from airskill.plans.common_sql import FACT_KEY, IN_REPORT_PERIOD, LEVELS, LOCAL_TIME, PAIRS
+from airskill.plans.common_sql import FACT_KEY, IN_REPORT_PERIOD, IN_REPORT_WEEK, LEVELS, LOCAL_TIME, PAIRS
+from airskill.plans.index_sql import INDEX_KPIS
+from airskill.plans.quality_sql import QUALITY_STATUS
 from airskill.plans.verification_sql import FORECAST_METRICS
 
 _BOUNDARIES = """
@@ -93,3 +95,23 @@ pieces AS (
 SELECT {FACT_KEY}, piece, start_seconds, end_seconds,
        (1 + len(list_filter(boundaries, lambda b: b <= middle)))::INT AS segment_level
 FROM pieces"""
+
+STATION_REPORT = f"""
+WITH {PAIRS},
+pages AS (
+    SELECT station_id, indicator_id, count(*) AS n_pairs, count(*) FILTER ({IN_REPORT_WEEK}) AS period_pairs,
+           max(ts_hour) FILTER ({IN_REPORT_WEEK}) AS last_hour
+    FROM pairs GROUP BY ALL HAVING period_pairs > 0),
+drawn AS (
+    SELECT station_id, indicator_id, count(*) AS n FROM ({LEVEL_SEGMENTS}) JOIN pages USING (station_id, indicator_id)
+    WHERE {IN_REPORT_WEEK} AND ts_hour < last_hour GROUP BY ALL),
+names AS ({DIMENSION_LABELS})
+SELECT station_id, indicator_id, s.label AS station_label, i.label AS indicator_label, n_pairs, period_pairs, mae, bias,
+       correlation, correlation_verdict, bias_verdict, latest_index, mean_index, match_pct,
+       coalesce(n, 0) AS n_segments, (SELECT count(*) FROM ({QUALITY_STATUS}) WHERE status = 'failed') AS failed_checks
+FROM pages
+JOIN names s ON s.kind = 'station' AND s.member_id = station_id
+JOIN names i ON i.kind = 'indicator' AND i.member_id = indicator_id
+LEFT JOIN ({FORECAST_SCORECARD}) USING (station_id, indicator_id)
+LEFT JOIN drawn USING (station_id, indicator_id)
+LEFT JOIN ({INDEX_KPIS.replace(IN_REPORT_PERIOD, IN_REPORT_WEEK)}) USING (station_id)"""

@@ -29,7 +29,7 @@ def parse_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of every good measurement response, before runs are judged and repeated keys dropped."""
     inspected = responses.inspect_measurements(_distinct_payloads(spark, data_dir, "measurement"))
-    return responses.parse_measurements(responses.good_responses(inspected))
+    return responses.parse_measurements(responses.with_raw_items(responses.good_responses(inspected)))
 
 
 def parse_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

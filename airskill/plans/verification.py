@@ -3,32 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airskill.operators import verification
+from airskill.operators.series import EVERYTHING, Selection
 from airskill.plans.common import read_facts, read_pairs, read_stations
 
 
-def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_comparison(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Measured and forecast value of every hour that has both, with their difference."""
-    return read_pairs(spark, data_dir)
+    return read_pairs(spark, data_dir, selection)
 
 
-def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_metrics(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Mean absolute error, bias and correlation per station and indicator."""
-    return verification.forecast_metrics(read_pairs(spark, data_dir))
+    return verification.forecast_metrics(read_pairs(spark, data_dir, selection))
 
 
-def hourly_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_error(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Mean signed error per series and local hour of day."""
-    return verification.hourly_error(read_pairs(spark, data_dir))
+    return verification.hourly_error(read_pairs(spark, data_dir, selection))
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_error_quantiles(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Typical and worst-case absolute error per indicator and local hour of day."""
-    return verification.approx_error_quantiles(read_pairs(spark, data_dir))
+    return verification.approx_error_quantiles(read_pairs(spark, data_dir, selection))
 
 
-def screened_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def screened_metrics(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Error figures without outlying measurements and thin series."""
-    return verification.screened_metrics(read_pairs(spark, data_dir))
+    return verification.screened_metrics(read_pairs(spark, data_dir, selection))
 
 
 def metrics_by_station_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +42,14 @@ def grid_cell_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.grid_cell_metrics(read_pairs(spark, data_dir), read_stations(spark, data_dir))
 
 
-def calendar_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_trends(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Concentrations and errors by local day, month and year, beside the error of the period before."""
-    return verification.calendar_trends(read_pairs(spark, data_dir))
+    return verification.calendar_trends(read_pairs(spark, data_dir, selection))
 
 
-def rolling_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_error(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Mean absolute error and bias over the 24 hours up to each pair."""
-    return verification.rolling_error(read_pairs(spark, data_dir))
+    return verification.rolling_error(read_pairs(spark, data_dir, selection))
 
 
 def worst_forecast_misses(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -56,11 +57,11 @@ def worst_forecast_misses(spark: SparkSession, data_dir: str, k: int = 100) -> D
     return verification.worst_forecast_misses(read_pairs(spark, data_dir), read_stations(spark, data_dir), k)
 
 
-def persistence_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def persistence_skill(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Whether the model does better than repeating yesterday's measurement."""
-    return verification.persistence_skill(read_facts(spark, data_dir))
+    return verification.persistence_skill(read_facts(spark, data_dir, selection))
 
 
-def time_shift_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_shift_scan(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Scores with the forecast moved by up to three hours, which reveal wrong clocks."""
-    return verification.time_shift_scan(read_facts(spark, data_dir))
+    return verification.time_shift_scan(read_facts(spark, data_dir, selection))

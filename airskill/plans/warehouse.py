@@ -5,10 +5,13 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airskill.jobs import mart, merge, refresh
+from airskill.domain import FORECAST_SOURCE, MONITORING_SOURCE
+from airskill.jobs import compact, mart, merge, refresh
+from airskill.jobs.load import FORECASTS, MEASUREMENTS, Feed
 from airskill.jobs.providers import Recordings
-from airskill.operators import dimensions
+from airskill.operators import dimensions, facts
 from airskill.plans.common import DIMENSIONS, REFRESH_TIME, STAGING, new_warehouse, read_facts
 from airskill.schemas import FACT_COLUMNS
 from airskill.sources.layers import read_tables
@@ -22,13 +25,17 @@ def _stored_facts(warehouse: Warehouse) -> DataFrame:
     return warehouse.hourly_facts.read().select(FACT_COLUMNS)
 
 
+def _staging(spark: SparkSession, data_dir: str) -> merge.Staging:
+    return merge.Staging(*read_tables(spark, data_dir, *STAGING, "load_runs"))
+
+
 def hourly_refresh(
     spark: SparkSession, data_dir: str, as_of: datetime = REFRESH_TIME, station_codes: Collection[str] | None = None
 ) -> DataFrame:
     """Run the whole hourly job on the recorded documents, and return the facts afterwards."""
     root = new_warehouse(spark, data_dir, *_LOADED, "test_results").root
     recordings = Recordings.from_folder(spark, data_dir)
-    return _stored_facts(refresh.hourly_refresh(spark, root, as_of, recordings, station_codes))
+    return _stored_facts(refresh.hourly_refresh(spark, root, as_of, recordings, station_codes).warehouse)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, as_of: datetime = REFRESH_TIME) -> DataFrame:
@@ -43,15 +50,42 @@ def refresh_restart(spark: SparkSession, data_dir: str, as_of: datetime = REFRES
 
 def merge_facts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Merge each feed's newest successful run, and return the facts afterwards."""
-    warehouse = new_warehouse(spark, data_dir, *_LOADED)
-    merge.merge_latest_runs(warehouse, strict)
+    warehouse = new_warehouse(spark, data_dir, "hourly_facts", *DIMENSIONS)
+    merge.merge_latest_runs(warehouse, strict, _staging(spark, data_dir))
     return _stored_facts(warehouse)
 
 
+def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, how many facts the next merge would add, revise, blank out or leave. Nothing is written."""
+    measurements, forecasts, runs = _staging(spark, data_dir)
+    stations, indicators = read_tables(spark, data_dir, *DIMENSIONS)
+    offered = facts.staged_observations(
+        facts.latest_successful_batch(measurements, runs, MONITORING_SOURCE),
+        facts.latest_successful_batch(forecasts, runs, FORECAST_SOURCE),
+        indicators,
+    )
+    return facts.merge_preview(read_facts(spark, data_dir), offered, runs, stations, indicators)
+
+
+def compact_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the superseded and failed rows of both staging tables, and return the rows that stay."""
+    warehouse = new_warehouse(spark, data_dir, *STAGING, "load_runs")
+    compact.compact_staging(warehouse)
+
+    def staying(feed: Feed) -> DataFrame:
+        station, indicator, time = feed.key
+        return warehouse.tables[feed.staging_table].read().select(
+            F.lit(feed.source).alias("source"), "run_id", station, F.col(indicator).cast("string").alias("indicator"),
+            F.col(time).alias("observed_at"), "loaded_at", "value", "raw",
+        )
+
+    return staying(MEASUREMENTS).union(staying(FORECASTS))
+
+
 def replay_staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold in every successful staged run, the newest winning, and return the facts afterwards."""
-    warehouse = new_warehouse(spark, data_dir, *_LOADED)
-    merge.replay_successful_runs(warehouse)
+    warehouse = new_warehouse(spark, data_dir, "hourly_facts", *DIMENSIONS)
+    merge.replay_successful_runs(warehouse, _staging(spark, data_dir))
     return _stored_facts(warehouse)
 
 

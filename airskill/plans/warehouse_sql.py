@@ -40,6 +40,38 @@ _RELOADED_BATCHES = observations(
 
 MERGE_FACTS = f"WITH {STORED_BATCHES}, {winners(_accepted('dim_station', 'dim_indicator'))} {_UPSERTED}"
 
+MERGE_DRY_RUN = f"""
+WITH {STORED_BATCHES}, {winners("observations")},
+changes AS (
+    SELECT observation_type,
+           CASE WHEN w.station_id IS NULL THEN 'untouched' WHEN f.station_id IS NULL THEN 'added'
+                WHEN w.value IS NOT DISTINCT FROM f.value THEN 'unchanged'
+                WHEN w.value IS NULL THEN 'blanked' ELSE 'revised' END AS change,
+           change <> 'untouched' AND (station_id NOT IN (SELECT station_id FROM dim_station)
+                                      OR indicator_id NOT IN (SELECT indicator_id FROM dim_indicator)) AS is_unknown
+    FROM winners w FULL JOIN hourly_facts f USING ({FACT_KEY})),
+feeds(feed, observation_type) AS (VALUES ('monitoring', 'measured'), ('forecast', 'forecast'))
+SELECT feed AS source, (SELECT max(run_id) FROM load_runs WHERE source = feed AND status = 'success') AS run_id,
+       count(*) FILTER (is_unknown) > 0 AS rejected, count(*) FILTER (change <> 'untouched') AS n_offered,
+       count(*) FILTER (is_unknown) AS n_unknown, count(*) FILTER (change = 'added') AS n_added,
+       count(*) FILTER (change = 'revised') AS n_revised, count(*) FILTER (change = 'blanked') AS n_blanked,
+       count(*) FILTER (change = 'unchanged') AS n_unchanged, count(*) FILTER (change = 'untouched') AS n_untouched
+FROM feeds LEFT JOIN changes USING (observation_type) GROUP BY feed"""
+
+COMPACT_STAGING = """
+WITH staged AS (
+    SELECT 'monitoring' AS source, run_id, station_id, indicator_id::VARCHAR AS indicator, measured_at AS observed_at,
+           loaded_at, value, raw
+    FROM stg_measurements
+    UNION ALL
+    SELECT 'forecast', run_id, station_id, indicator_code, forecast_at, loaded_at, value, raw FROM stg_forecasts),
+judged AS (SELECT staged.*, coalesce(status, 'none') AS state FROM staged LEFT JOIN load_runs USING (source, run_id))
+SELECT * EXCLUDE (state) FROM judged a
+WHERE state <> 'failed' AND NOT (state = 'success' AND EXISTS (
+    FROM judged b
+    WHERE b.state = 'success' AND b.run_id > a.run_id AND b.source = a.source AND b.station_id = a.station_id
+      AND b.indicator = a.indicator AND b.observed_at = a.observed_at))"""
+
 HOURLY_REFRESH = f"""
 WITH {SEEDED_DIMENSIONS}, {LOADS}, {_RELOADED_BATCHES},
 {winners(_accepted("seeded_stations", "seeded_indicators"))}

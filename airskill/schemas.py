@@ -6,6 +6,7 @@ SERIES_KEY = ["station_id", "indicator_id"]
 PAIR_KEY = [*SERIES_KEY, "ts_hour"]
 FACT_KEY = [*PAIR_KEY, "observation_type"]
 FACT_COLUMNS = [*FACT_KEY, "value", "source_run_id"]
+OBSERVATION_KEY = [*FACT_KEY, "source_run_id", "observed_at"]
 READING_KEY = [*SERIES_KEY, "measured_at"]
 FORECAST_KEY = ["station_id", "indicator_code", "forecast_at"]
 
@@ -85,9 +86,18 @@ FOREIGN_KEYS = {
 
 # Stored facts remember the exact time of the reading behind them, so that the readings of one hour can
 # arrive in any order. The stored ledger counts the responses of each run that was loaded in its own
-# warehouse. Both columns are null in rows that were taken over from elsewhere.
+# warehouse, and stored check results name the batch of a stream that they followed. These columns are
+# null in rows that were taken over from elsewhere.
 STORED_FACTS = f"{TABLES['hourly_facts']}, observed_at timestamp"
 STORED_RUNS = f"{TABLES['load_runs']}, n_responses bigint"
+STORED_RESULTS = f"{TABLES['test_results']}, occasion string"
+RUN_EVENTS = f"{STORED_RUNS}, recorded_ns bigint"
+REJECTED_BATCHES = "observation_type string, run_id bigint, rule string, rows_failing bigint, rejected_at timestamp"
+FACT_SUMMARIES = (
+    "day string, indicator_id bigint, n_rows bigint, n_values bigint, n_negative bigint, n_repeated bigint, "
+    "newest_measured timestamp, files string"
+)
+IMPORTED_FACTS = "station_id bigint, indicator_id bigint, ts_hour timestamp, observation_type string, value double"
 QUARANTINED_FACTS = f"{STORED_FACTS}, reason string"
 TIME_DIMENSION = (
     "ts_hour timestamp, local_date date, hour_local int, weekday int, utc_offset_hours int, "

@@ -3,11 +3,12 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat the same few hundred plans for every run and batch, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Listing the folders of a few years of days takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # Streaming state grows with the network and must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -95,6 +98,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def run_together(spark: SparkSession, steps: Sequence[Callable]) -> list:
+    """Submit independent steps at once, so that they share the cluster. All end before an error is raised."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        submitted = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in submitted]
+
+
 def literal_table(spark: SparkSession, schema: str, rows: Sequence[dict] = ()) -> DataFrame:
     """A few given rows, or none, as a table that is part of the plan and needs no Python worker."""
     struct = StructType.fromDDL(schema)

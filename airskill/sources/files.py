@@ -1,4 +1,4 @@
-"""Listing and creating small files on any file system that Spark can reach. Nothing here deletes."""
+"""Listing, creating and moving files on any file system that Spark can reach. Nothing here deletes."""
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +32,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def create_file(spark: SparkSession, file: str, text: str = "") -> None:
     """Write a new UTF-8 file. It is an error if the file exists."""
     file_system, path = _resolve(spark, file)
@@ -40,15 +48,3 @@ def create_file(spark: SparkSession, file: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-
-
-def read_file(spark: SparkSession, file: str) -> str | None:
-    """The text of a small UTF-8 file, or None if there is no such file."""
-    file_system, path = _resolve(spark, file)
-    if not file_system.exists(path):
-        return None
-    stream = file_system.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()

@@ -7,6 +7,7 @@ from airskill.functions.numbers import finite_number, whole_number
 from airskill.functions.times import wall_clock
 from airskill.operators.relational import lookup_join
 from airskill.operators.series import select_station
+from airskill.session import materialize
 from airskill.sources.requests import Transport, fetch_payloads
 from airskill.sources.responses import decode_measurements, distinct_payloads
 
@@ -71,8 +72,8 @@ def station_last_hour(
     payloads: DataFrame, dim_station: DataFrame, dim_indicator: DataFrame, station: int | str | None = None
 ) -> DataFrame:
     """What every station, or one given by id or code, read at the network's latest time, with names and units."""
-    readings = _readings(decode_measurements(payloads, _ITEM_FIELDS))
-    snapshot = latest_snapshot(readings).drop("error_status").distinct()
+    readings = materialize(_readings(decode_measurements(payloads, _ITEM_FIELDS)).drop("error_status"))
+    snapshot = latest_snapshot(readings).distinct()
     described = select_station(snapshot, dim_station, station).join(dim_station, "station_id", "left")
     return described.join(dim_indicator, "indicator_id", "left").select(
         "payload_id", "position", "station_id", "station_name", "station_code", "station_type",

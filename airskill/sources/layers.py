@@ -8,17 +8,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airskill.schemas import TABLES
-from airskill.sources.warehouse import Warehouse, is_warehouse, table_path
+from airskill.operators.relational import select_members
+from airskill.operators.series import Selection, select_stations
+from airskill.schemas import FACT_COLUMNS, TABLES
+from airskill.sources.warehouse import scan_table
 
 
 def read_layer(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Scan one table, or only some of its columns."""
-    if is_warehouse(spark, data_dir):
-        stored = Warehouse(spark, data_dir).tables[table].read()
-        return stored.select(*(columns or StructType.fromDDL(TABLES[table]).names))
-    rows = spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
-    return rows.select(*columns) if columns else rows
+    return scan_table(spark, data_dir, table).select(*(columns or StructType.fromDDL(TABLES[table]).names))
+
+
+def read_selected_facts(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    """The facts of a selection. Its conditions reach the scan, and its period picks a warehouse's day folders."""
+    facts = selection.in_period(scan_table(spark, data_dir, "hourly_facts"))
+    if selection.stations is not None:
+        facts = select_stations(facts, read_layer(spark, data_dir, "dim_station"), selection.stations)
+    return select_members(facts, "indicator_id", selection.indicator_ids).select(FACT_COLUMNS)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -76,14 +76,19 @@ def inspect_measurements(payloads: DataFrame) -> DataFrame:
     )
 
 
-def parse_measurements(decoded: DataFrame, zone: str = LOCAL_ZONE, keep_raw: bool = True) -> DataFrame:
-    """One row per item of each good response, with its time in UTC and the item itself as ``raw``.
+def with_raw_items(inspected: DataFrame) -> DataFrame:
+    """Add ``raw_items``: the JSON text of each item of a good measurement response."""
+    return inspected.withColumn("raw_items", F.when(F.col("verdict") == OK, F.from_json("body", "array<string>")))
+
+
+def parse_measurements(decoded: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One row per item of each good response, with its time in UTC and, given ``raw_items``, its text as ``raw``.
 
     Station and indicator are those of the request, whatever the item claims.
     """
     lists = [F.col("items.measured").alias("time"), F.col("items.value").alias("text")]
-    if keep_raw:
-        lists.append(F.from_json("body", "array<string>").alias("raw"))
+    if keep_raw := "raw_items" in decoded.columns:
+        lists.append(F.col("raw_items").alias("raw"))
     entries = decoded.select(
         "payload_id", "run_id", "station_id", "indicator_id",
         F.posexplode(F.arrays_zip(*lists)).alias("position", "entry"),

@@ -1,245 +1,163 @@
-"""Parquet tables that jobs update without ever overwriting a file.
+"""Plain Parquet tables with declared schemas. Any reader of a table's folder sees exactly its current rows.
 
-Each write is an ordinary Spark write into a new folder ``write=<n>``, and an empty marker file published
-afterwards makes it count. A job that dies midway therefore leaves the table as it was, and a table can be
-rewritten from its own rows without an intermediate copy. There must be one writer per table at a time.
-
-A table may start from plain Parquet data or another table, which is then read in place and never changed.
+Rows are appended by Spark's writer. To rewrite a table or some of its partitions, Spark writes them beside the
+table and the folders then change places, as in a dynamic partition overwrite. Unlike that, the rows are written
+only once and nothing is deleted: earlier files are kept under ``_replaced``. A failed write leaves the table as it
+was, but changing places is not atomic, so there must be one writer per table and readers must start anew.
 """
 
-import copy
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+import time
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airskill.functions.times import instant, utc_date
+from airskill.functions.times import utc_date
 from airskill.session import literal_table
 from airskill.sources import files
 
 
 @dataclass(frozen=True)
 class ByDay:
-    """Partitioning by the UTC date of a timestamp column."""
+    """Partitioning by the UTC date of a timestamp column. Days are named by ISO text, which has room for any year."""
 
     time_column: str
     name = "day"
-    parse = staticmethod(date.fromisoformat)
+    kind = "date"
+    parse = staticmethod(str)
 
     def value(self) -> Column:
         return utc_date(self.time_column)
 
-    def among(self, days: Collection[date]) -> Column:
-        """Whether a row lies in one of ``days``, with a plain time range that lets Parquet skip the rest."""
-        start, end = (datetime.combine(day, time()) for day in (min(days), max(days) + timedelta(days=1)))
-        moment = F.col(self.time_column)
-        return (moment >= instant(start)) & (moment < instant(end)) & self.value().isin(list(days))
-
 
 @dataclass(frozen=True)
-class ByRun:
-    """Partitioning by the column that names the load run."""
+class ByNumber:
+    """Partitioning by a column that numbers runs or batches."""
 
-    name: str = "run_id"
+    name: str
+    kind = "bigint"
     parse = staticmethod(int)
 
     def value(self) -> Column:
         return F.col(self.name)
 
-    def among(self, run_ids: Collection[int]) -> Column:
-        return self.value().isin(list(run_ids))
-
 
-class StoredTable(ABC):
-    """What all kinds of table share: a folder, a declared schema and numbered writes."""
+class Table:
+    """A folder of Parquet files. One that was never written reads as empty."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
 
     @cached_property
-    def _fields(self) -> StructType:
+    def fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields))
-
-    def create(self, origin: str | None = None) -> None:
-        """Create the table, empty or starting from the data at ``origin``. An existing one is kept."""
-        files.make_folder(self.spark, f"{self.path}/_published")
-        if origin is not None and self._origin() is None and not self._published():
-            files.create_file(self.spark, f"{self.path}/_origin", origin)
-
-    def superseded(self) -> list[str]:
-        """What newer writes have replaced, for a retention policy to clear once no reader is left on it."""
-        published, in_use = self._published(), self._writes_in_use()
-        finished = [number for number in sorted(self._begun()) if number <= max(published, default=0)]
-        folders = [self._folder(number) for number in finished if number not in in_use]
-        return folders + [self._marker(number, tag) for number, tag in published.items() if number not in in_use]
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The table's rows as they are now. Later writes do not change the result."""
-
-    @abstractmethod
-    def _writes_in_use(self) -> Collection[int]:
-        """The numbers of the writes that hold current rows."""
-
-    def _origin(self) -> DataFrame | None:
-        origin = files.read_file(self.spark, f"{self.path}/_origin")
-        if origin is None:
-            return None
-        if files.exists(self.spark, f"{origin}/_published"):
-            table = copy.copy(self)
-            table.path = origin
-            return table.read()
-        return self.spark.read.schema(self.schema).parquet(origin).selectExpr(*self._fields.names)
-
-    def _published(self) -> dict[int, str]:
-        """The number and the tag of each finished write, oldest first."""
-        markers = files.matching_paths(self.spark, f"{self.path}/_published/*")
-        names = (marker.rpartition("/")[2].partition("-") for marker in markers)
-        return dict(sorted((int(number), tag) for number, _, tag in names))
-
-    def _folder(self, number: int | str) -> str:
-        return f"{self.path}/write={number}"
-
-    def _begun(self) -> list[int]:
-        """The numbers of all writes, including those that never finished."""
-        return [int(folder.rpartition("=")[2]) for folder in files.matching_paths(self.spark, self._folder("*"))]
-
-    def _next_number(self) -> int:
-        return max([0, *self._begun(), *self._published()]) + 1
-
-    def _marker(self, number: int, tag: str) -> str:
-        return f"{self.path}/_published/{number}-{tag}"
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
 
-    def _publish(self, number: int, tag: str = "") -> None:
-        files.create_file(self.spark, self._marker(number, tag))
+    def create(self) -> None:
+        """Create the table unless it exists."""
+        files.make_folder(self.spark, self.path)
 
-    def _write(self, rows: DataFrame, tag: str = "") -> None:
-        number = self._next_number()
-        self._conformed(rows).write.parquet(self._folder(number))
-        self._publish(number, tag)
-
-    def _scan(self, folders: Collection[str], original: DataFrame | None = None) -> DataFrame:
-        if not folders:
-            return literal_table(self.spark, self.schema) if original is None else original
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        written = reader.parquet(*folders).selectExpr(*self._fields.names)
-        return written if original is None else original.unionByName(written)
-
-
-class SnapshotTable(StoredTable):
-    """A table that is replaced as a whole, such as a dimension."""
+    def scan(self) -> DataFrame:
+        """The rows with all columns that the folder has."""
+        if not self.exists():
+            return literal_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def read(self) -> DataFrame:
-        folders = [self._folder(number) for number in self._writes_in_use()]
-        return self._scan(folders, None if folders else self._origin())
+        """The rows with their declared columns."""
+        return self.scan()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(rows)
-
-    def _writes_in_use(self) -> Collection[int]:
-        return list(self._published())[-1:]
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``."""
+        self._writer(rows).mode("append").parquet(self.path)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may be derived from the table, its whole content."""
+        incoming, replaced = self._side_folders()
+        self._writer(rows).parquet(incoming)
+        self._change_places(incoming, self.path, replaced)
 
-class LogTable(StoredTable):
-    """A table that only grows, such as the check history."""
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.fields))
 
-    def read(self) -> DataFrame:
-        return self._scan([self._folder(number) for number in self._writes_in_use()], self._origin())
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._conformed(rows).write
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add ``rows``. Rows with a ``tag`` are added only once, however often the call is repeated."""
-        if not (tag and tag in self._published().values()):
-            self._write(rows, tag)
+    def _side_folders(self) -> list[str]:
+        (layer, _, name), stamp = self.path.rpartition("/"), time.time_ns()
+        return [f"{layer}/{side}/{name}/{stamp}" for side in ("_incoming", "_replaced")]
 
-    def _writes_in_use(self) -> Collection[int]:
-        return self._published().keys()
+    def _change_places(self, incoming: str, current: str, replaced: str) -> None:
+        for source, target in ((current, replaced), (incoming, current)):
+            if files.exists(self.spark, source):
+                files.move(self.spark, source, target)
 
 
-class PartitionedTable(StoredTable):
-    """A large table of which a write replaces only some days or runs."""
+class PartitionedTable(Table):
+    """A large table with a folder per day, run or batch, of which a job reads and rewrites only some."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partitioning: ByDay | ByRun, sort_by: Collection[str]
+        self, spark: SparkSession, path: str, schema: str, partitioning: ByDay | ByNumber, sort_by: Sequence[str] = ()
     ):
         super().__init__(spark, path, schema)
         self.partitioning, self.sort_by = partitioning, sort_by
 
     def partitions(self) -> list:
-        """The days or runs that have been written, in ascending order."""
-        return sorted(self._current_writes())
+        """The days or numbers that have rows, in ascending order."""
+        folders = files.matching_paths(self.spark, self._folder(self.path, "*"))
+        return sorted(self.partitioning.parse(folder.rpartition("=")[2]) for folder in folders)
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The days or numbers that ``rows`` fall into: one per folder, however many rows there are."""
+        names = rows.select(self.partitioning.value().alias("value")).distinct().selectExpr("string(value)")
+        return sorted(self.partitioning.parse(name) for (name,) in names.collect())
+
+    def scan(self, partitions: Collection | None = None) -> DataFrame:
+        """All rows with their partition column, or those of some partitions, in which case no other is listed."""
+        name, kind = self.partitioning.name, self.partitioning.kind
+        schema = self.schema if name in self.fields.names else f"{self.schema}, {name} {kind}"
+        wanted = [self.path] if partitions is None else [self._folder(self.path, value) for value in partitions]
+        if folders := [folder for folder in wanted if files.exists(self.spark, folder)]:
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return literal_table(self.spark, schema)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or those of the given days or runs."""
-        current, original = self._current_writes(), self._origin()
-        if partitions is not None:
-            unwritten = set(partitions) - set(current)
-            current = {value: number for value, number in current.items() if value in partitions}
-            original = original.where(self.partitioning.among(unwritten)) if original and unwritten else None
-        elif original and current:
-            original = original.where(~self.partitioning.value().isin(list(current)))
-        return self._scan([self._partition_folder(number, value) for value, number in current.items()], original)
-
-    def replace(self, rows: DataFrame | None, partitions: Collection, rebalance: bool = True) -> None:
-        """Make ``rows`` the whole content of the given days or runs, all at once. None empties them.
+        return self.scan(partitions).selectExpr(*self.fields.names)
+
+    def replace_partitions(self, rows: DataFrame | None, partitions: Collection, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole content of the given partitions. None empties them.
 
         Rebalancing splits a large partition over many tasks and gives a small one a single file. Rows
         that were just shuffled and fall into few partitions can do without it.
         """
-        if not partitions:
-            return
-        number, name = self._next_number(), self.partitioning.name
-        if rows is not None:
-            placed = self._conformed(rows).withColumn(name, self.partitioning.value())
-            placed = placed.hint("rebalance", name) if rebalance else placed
-            writer = placed.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
-            writer.parquet(self._folder(number))
-        for value in partitions:
-            files.make_folder(self.spark, self._partition_folder(number, value))
-        self._publish(number)
+        incoming, replaced = self._side_folders()
+        if partitions and rows is not None:
+            self._writer(rows, rebalance).parquet(incoming)
+        for value in set(partitions):
+            self._change_places(*(self._folder(root, value) for root in (incoming, self.path, replaced)))
 
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], touched: Collection | None = None
     ) -> list:
-        """Rewrite the days or runs that ``batch`` falls into as ``combine(stored rows, batch)``.
+        """Rewrite the partitions that ``batch`` falls into as ``combine(stored rows, batch)``, and return them.
 
-        Returns those days or runs, of which there is one per folder however many rows the batch has. A
-        caller that knows them already saves a pass by giving them as ``touched``.
+        A caller that knows them already saves a pass by giving them as ``touched``.
         """
-        if touched is None:
-            touched = [row[0] for row in batch.select(self.partitioning.value()).distinct().collect()]
+        touched = self.partitions_of(batch) if touched is None else sorted(touched)
         if touched:
-            self.replace(combine(self.read(touched), batch), touched)
-        return sorted(touched)
-
-    def superseded(self) -> list[str]:
-        current, in_use = self._current_writes(), self._writes_in_use()
-        outdated = [(n, value) for n, value in self._written_partitions() if n in in_use and n != current[value]]
-        return super().superseded() + [self._partition_folder(*partition) for partition in outdated]
-
-    def _partition_folder(self, number: int | str, value: date | int | str) -> str:
-        return f"{self._folder(number)}/{self.partitioning.name}={value}"
-
-    def _written_partitions(self) -> list[tuple[int, date | int]]:
-        """The number of every published write with each day or run in it, oldest write first."""
-        published, found = self._published(), []
-        for folder in files.matching_paths(self.spark, self._partition_folder("*", "*")):
-            number, value = (part.partition("=")[2] for part in folder.split("/")[-2:])
-            if int(number) in published:
-                found.append((int(number), self.partitioning.parse(value)))
-        return sorted(found)
-
-    def _current_writes(self) -> dict[date | int, int]:
-        """For each day or run, the number of the last write that replaced it."""
-        return {value: number for number, value in self._written_partitions()}
-
-    def _writes_in_use(self) -> Collection[int]:
-        return set(self._current_writes().values())
+            self.replace_partitions(combine(self.read(touched), batch), touched)
+        return touched
+
+    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
+        name = self.partitioning.name
+        placed = self._conformed(rows).withColumn(name, self.partitioning.value())
+        placed = placed.hint("rebalance", name) if rebalance else placed
+        return placed.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
+
+    def _folder(self, root: str, value: int | str) -> str:
+        return f"{root}/{self.partitioning.name}={value}"

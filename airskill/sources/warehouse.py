@@ -1,29 +1,26 @@
 """The layout of a warehouse folder: recorded responses, staging, mart and quality tables."""
 
+import threading
+import time
 from collections.abc import Collection
+from functools import partial
 
-from pyspark.sql import SparkSession
-
-from airskill.schemas import (
-    FACT_KEY,
-    FORECAST_KEY,
-    PAIR_KEY,
-    QUARANTINED_FACTS,
-    READING_KEY,
-    STORED_FACTS,
-    STORED_RUNS,
-    TABLES,
-    TIME_DIMENSION,
-)
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from airskill import schemas
+from airskill.operators.relational import keep_last
+from airskill.schemas import FACT_KEY, FORECAST_KEY, PAIR_KEY, READING_KEY, TABLES
+from airskill.session import run_together
 from airskill.sources import files
-from airskill.sources.tables import ByDay, ByRun, LogTable, PartitionedTable, SnapshotTable, StoredTable
+from airskill.sources.tables import ByDay, ByNumber, PartitionedTable, Table
 
 # Most scans want one observation type, and this order lets them skip the pages of the other.
 _FACT_ORDER = ["observation_type", *PAIR_KEY]
 
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` is the root of a warehouse rather than a folder of plain Parquet tables."""
+    """Whether ``folder`` is the root of a warehouse rather than a folder of ``<table>.parquet`` tables."""
     return files.exists(spark, f"{folder}/mart")
 
 
@@ -32,39 +29,69 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def scan_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of either kind of folder. In a warehouse it may have further columns, such as ``day``."""
+    if is_warehouse(spark, data_dir):
+        return Warehouse(spark, data_dir).tables[table].scan()
+    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+
+
+class Ledger(Table):
+    """A row is appended whenever a run changes its state. Reading gives the latest of each run."""
+
+    # The loads of both feeds run side by side, but Spark's writers cannot share a folder.
+    _turn = threading.Lock()
+
+    def append(self, rows: DataFrame) -> None:
+        with self._turn:
+            super().append(rows)
+
+    def scan(self) -> DataFrame:
+        return keep_last(super().scan(), ["source", "run_id"], ["recorded_ns"]).drop("recorded_ns")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.withColumn("recorded_ns", F.lit(time.time_ns())))
+
+
 class Warehouse:
     """The tables under one root folder. A table that was never written reads as empty."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
-        def table(kind, layer: str, name: str, *layout, schema: str | None = None):
-            return kind(spark, f"{root}/{layer}/{name}", schema or TABLES[name], *layout)
+        def table(path: str, schema: str | None = None, *layout) -> Table:
+            kind = PartitionedTable if layout else Table
+            return kind(spark, f"{root}/{path}", schema or TABLES[path.partition("/")[2]], *layout)
 
-        self.station_payloads = table(LogTable, "raw", "station_payloads")
-        self.indicator_payloads = table(LogTable, "raw", "indicator_payloads")
-        self.measurement_payloads = table(PartitionedTable, "raw", "measurement_payloads", ByRun(), ["payload_id"])
-        self.forecast_payloads = table(PartitionedTable, "raw", "forecast_payloads", ByRun(), ["payload_id"])
+        def by_run(path: str, sort_by: list[str]) -> PartitionedTable:
+            return table(path, None, ByNumber("run_id"), sort_by)
 
-        self.load_runs = table(SnapshotTable, "staging", "load_runs", schema=STORED_RUNS)
-        self.stg_measurements = table(PartitionedTable, "staging", "stg_measurements", ByRun(), READING_KEY)
-        self.stg_forecasts = table(PartitionedTable, "staging", "stg_forecasts", ByRun(), FORECAST_KEY)
+        self.station_payloads = table("raw/station_payloads")
+        self.indicator_payloads = table("raw/indicator_payloads")
+        self.measurement_payloads = by_run("raw/measurement_payloads", ["payload_id"])
+        self.forecast_payloads = by_run("raw/forecast_payloads", ["payload_id"])
 
-        self.dim_station = table(SnapshotTable, "mart", "dim_station")
-        self.dim_indicator = table(SnapshotTable, "mart", "dim_indicator")
-        self.dim_time = table(SnapshotTable, "mart", "dim_time", schema=TIME_DIMENSION)
-        self.hourly_facts = table(
-            PartitionedTable, "mart", "hourly_facts", ByDay("ts_hour"), _FACT_ORDER, schema=STORED_FACTS
-        )
+        self.load_runs = Ledger(spark, f"{root}/staging/load_run_events", schemas.RUN_EVENTS)
+        self.stg_measurements = by_run("staging/stg_measurements", READING_KEY)
+        self.stg_forecasts = by_run("staging/stg_forecasts", FORECAST_KEY)
+        self.archived_measurements = by_run("archive/stg_measurements", READING_KEY)
+        self.archived_forecasts = by_run("archive/stg_forecasts", FORECAST_KEY)
 
-        self.test_results = table(LogTable, "quality", "test_results")
+        self.dim_station = table("mart/dim_station")
+        self.dim_indicator = table("mart/dim_indicator")
+        self.dim_time = table("mart/dim_time", schemas.TIME_DIMENSION)
+        self.hourly_facts = table("mart/hourly_facts", schemas.STORED_FACTS, ByDay("ts_hour"), _FACT_ORDER)
+
+        self.test_results = table("quality/test_results", schemas.STORED_RESULTS)
+        self.fact_summaries = table("quality/fact_summaries", schemas.FACT_SUMMARIES)
+        self.rejected_batches = table("quality/rejected_batches", schemas.REJECTED_BATCHES)
         self.quarantined_facts = table(
-            PartitionedTable, "quality", "quarantined_facts", ByRun("source_run_id"), FACT_KEY, schema=QUARANTINED_FACTS
+            "quality/quarantined_facts", schemas.QUARANTINED_FACTS, ByNumber("source_run_id"), FACT_KEY
         )
 
     @property
-    def tables(self) -> dict[str, StoredTable]:
-        return {name: table for name, table in vars(self).items() if isinstance(table, StoredTable)}
+    def tables(self) -> dict[str, Table]:
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
     def create_missing(self) -> None:
         """Create every table that does not exist yet, and keep those that do."""
@@ -72,9 +99,12 @@ class Warehouse:
             table.create()
 
     def take_over(self, data_dir: str, names: Collection[str]) -> "Warehouse":
-        """Start the named tables from those in ``data_dir``, without copying or changing them."""
-        other = Warehouse(self.spark, data_dir) if is_warehouse(self.spark, data_dir) else None
-        for name in names:
-            origin = other.tables[name].path if other else table_path(data_dir, name)
-            self.tables[name].create(files.qualified(self.spark, origin))
+        """Copy those of the named tables from ``data_dir`` that have no files here yet."""
+
+        def copy(name: str) -> None:
+            table, rows = self.tables[name], scan_table(self.spark, data_dir, name)
+            if not (table.exists() and table.scan().inputFiles()):
+                table.replace(rows.withColumns({c: F.lit(None) for c in table.fields.names if c not in rows.columns}))
+
+        run_together(self.spark, [partial(copy, name) for name in names])
         return self

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from airskill.schemas import TABLES
 from airskill.session import cached, fit_to_local_cores
 from airskill.sources import files
-from airskill.sources.tables import StoredTable
 from airskill.sources.warehouse import Warehouse
 
 Clock = Callable[[], datetime]
@@ -30,8 +29,7 @@ def utc_now() -> datetime:
 class Landing:
     """A folder with one subfolder per table, into which Parquet files are delivered.
 
-    Deliver a run's rows once the ledger has closed it: rows of a run that is not successful when they
-    are read are skipped for good. ``max_bytes_per_batch`` keeps a backlog from becoming one huge batch.
+    ``max_bytes_per_batch`` keeps a backlog from becoming one huge batch. It does not change any result.
     """
 
     spark: SparkSession
@@ -53,7 +51,6 @@ class StreamJob(ABC):
     """A stream from a landing folder, by default the warehouse's ``landing``, into stored tables."""
 
     name: str
-    output_mode = "append"
     # Whether a batch is kept for its several uses. A plain scan is cheaper to repeat than to cache.
     cache_batches = True
 
@@ -62,11 +59,6 @@ class StreamJob(ABC):
         self.landing = landing or Landing(self.spark, f"{warehouse.root}/landing")
         self.folder = f"{warehouse.root}/streams/{self.name}"
 
-    @property
-    def tables(self) -> dict[str, StoredTable]:
-        """The tables that belong to this job alone."""
-        return {name: table for name, table in vars(self).items() if isinstance(table, StoredTable)}
-
     @abstractmethod
     def stream(self) -> DataFrame:
         """The streaming query."""
@@ -88,7 +80,7 @@ class StreamJob(ABC):
 
         # Adaptive execution cannot merge state partitions, and each one costs a commit per batch.
         fit_to_local_cores(self.spark)
-        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(store)
+        writer = self.stream().writeStream.foreachBatch(store)
         query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(availableNow=True).start()
         query.awaitTermination()
         return query

@@ -4,58 +4,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airskill.domain import FORECAST, LATENESS_HOURS, MEASURED
-from airskill.functions.times import HOUR_SECONDS, hour_bucket
-from airskill.jobs.merge import successful_observations
-from airskill.operators.relational import complete_rows, overwrite_rows
+from airskill.functions.times import HOUR_SECONDS
+from airskill.operators.facts import staged_observations
+from airskill.operators.relational import complete_rows
 from airskill.operators.series import with_errors
 from airskill.schemas import PAIR_KEY
 from airskill.sources.tables import ByDay, PartitionedTable
 from airskill.sources.warehouse import Warehouse
-from airskill.streaming.base import Landing, StreamJob
+from airskill.streaming.base import Landing
+from airskill.streaming.runs import ObservationJob
 
-_PAIRS = "station_id bigint, indicator_id bigint, ts_hour timestamp, measured_value double, forecast_value double"
+_SIDES = (MEASURED, FORECAST)
+_VERSION = "struct<source_run_id:bigint,observed_at:timestamp,value:double>"
+_HOURS = f"station_id bigint, indicator_id bigint, ts_hour timestamp, {MEASURED} {_VERSION}, {FORECAST} {_VERSION}"
 
 
-class LiveComparison(StreamJob):
-    """Emits a pair once both sides exist, and again when either is loaded anew.
+def _newest_versions(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    return stored.unionByName(landed).groupBy(*PAIR_KEY).agg(*(F.max(side).alias(side) for side in _SIDES))
 
-    Loads must land in the order of ``loaded_at``. Rows that are more than ``lateness_hours`` old when
-    loaded are ignored, which lets the job drop the state of hours beyond that bound.
+
+class LiveComparison(ObservationJob):
+    """Shows a pair once both sides exist, and revises it when either is loaded anew.
+
+    The newest version of each side is kept in the stored table, so the feeds may land in any order and at any
+    pace. Only rows that are more than ``lateness_hours`` old when loaded are ignored. Hours beyond that bound
+    are thereby final: their days are never read again, and no state is held for them.
     """
 
     name = "live_comparison"
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None, lateness_hours: int = LATENESS_HOURS):
         super().__init__(warehouse, landing)
         self.lateness_hours = lateness_hours
-        self.pairs = PartitionedTable(self.spark, f"{self.folder}/pairs", _PAIRS, ByDay("ts_hour"), PAIR_KEY)
+        self.hours = PartitionedTable(self.spark, f"{self.folder}/hours", _HOURS, ByDay("ts_hour"), PAIR_KEY)
 
     def _timely(self, table: str, time_column: str) -> DataFrame:
         age = F.unix_micros("loaded_at") - F.unix_micros(time_column)
         return self.landing.stream(table).where(age <= self.lateness_hours * HOUR_SECONDS * 1_000_000)
 
     def stream(self) -> DataFrame:
-        measurements = self._timely("stg_measurements", "measured_at")
-        forecasts = self._timely("stg_forecasts", "forecast_at")
-        # An hour starts up to one hour before its readings, so it is kept that much longer.
-        delay = f"{self.lateness_hours + 1} hours"
-        observations = successful_observations(self.warehouse, measurements, forecasts).withWatermark("ts_hour", delay)
-
-        # Forecasts lie in the future and would push the watermark past hours that can still be revised.
-        # Spark takes the lowest watermark of a union, so keyless rows at the load times hold it back.
-        load_times = measurements.select("loaded_at").union(forecasts.select("loaded_at"))
-        ticks = load_times.select(hour_bucket("loaded_at").alias("ts_hour")).withWatermark("ts_hour", delay)
+        staged = self._timely("stg_measurements", "measured_at"), self._timely("stg_forecasts", "forecast_at")
+        return staged_observations(*staged, self.warehouse.dim_indicator.read())
 
+    def fold(self, observations: DataFrame, occasion: str) -> None:
         version = F.struct("source_run_id", "observed_at", "value")
-        sides = (MEASURED, FORECAST)
-        hours = observations.unionByName(ticks, allowMissingColumns=True).groupBy(*PAIR_KEY).agg(
-            *(F.max(F.when(F.col("observation_type") == side, version)).alias(side) for side in sides)
-        )
-        return complete_rows(hours, sides).select(*PAIR_KEY, *(F.col(f"{s}.value").alias(f"{s}_value") for s in sides))
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.pairs.merge(batch, lambda stored, changed: overwrite_rows(stored, changed, PAIR_KEY))
+        sides = (F.when(F.col("observation_type") == side, version).alias(side) for side in _SIDES)
+        self.hours.merge(observations.select(*PAIR_KEY, *sides), _newest_versions)
 
     def result(self) -> DataFrame:
-        return with_errors(self.pairs.read())
+        values = (F.col(f"{side}.value").alias(f"{side}_value") for side in _SIDES)
+        return with_errors(complete_rows(self.hours.read(), _SIDES).select(*PAIR_KEY, *values))

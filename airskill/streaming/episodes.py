@@ -7,7 +7,7 @@ from airskill.functions.times import hour_number, utc_date
 from airskill.operators.readings import poor_air_episodes, poor_measurements
 from airskill.operators.relational import lookup_join, overwrite_rows
 from airskill.schemas import PAIR_KEY
-from airskill.sources.tables import ByDay, PartitionedTable, SnapshotTable
+from airskill.sources.tables import ByDay, PartitionedTable, Table
 from airskill.sources.warehouse import Warehouse
 from airskill.streaming.base import Landing, StreamJob
 
@@ -31,7 +31,7 @@ class PoorAirEpisodes(StreamJob):
         super().__init__(warehouse, landing)
         self.max_step_hours = max_step_hours
         self.poor = PartitionedTable(self.spark, f"{self.folder}/poor_hours", _POOR, ByDay("ts_hour"), PAIR_KEY)
-        self.episodes = SnapshotTable(self.spark, f"{self.folder}/episodes", _EPISODES)
+        self.episodes = Table(self.spark, f"{self.folder}/episodes", _EPISODES)
 
     def stream(self) -> DataFrame:
         return poor_measurements(self.landing.stream("hourly_facts"))
@@ -46,7 +46,7 @@ class PoorAirEpisodes(StreamJob):
 
         beginnings = stored.where("reopened").select("station_id", "first_hour").union(arrivals)
         rebuild = beginnings.groupBy("station_id").agg(F.min("first_hour").alias("since"))
-        first_day = rebuild.agg(utc_date(F.min("since"))).first()[0]
+        first_day = rebuild.agg(utc_date(F.min("since")).cast("string")).first()[0]
         recent = self.poor.read([day for day in self.poor.partitions() if day >= first_day])
         affected = lookup_join(recent, rebuild, ["station_id"], "ts_hour").where(F.col("ts_hour") >= F.col("since"))
 

@@ -11,7 +11,7 @@ from airskill.sources.responses import (
     inspect_measurements,
     parse_measurements,
 )
-from airskill.sources.tables import LogTable
+from airskill.sources.tables import ByNumber, PartitionedTable
 from airskill.sources.warehouse import Warehouse
 from airskill.streaming.base import Landing, StreamJob
 
@@ -31,20 +31,20 @@ class PayloadIngest(StreamJob):
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None):
         super().__init__(warehouse, landing)
-        self.readings = LogTable(self.spark, f"{self.folder}/readings", _READINGS)
-        self.quarantine = LogTable(
-            self.spark, f"{self.folder}/quarantine", f"{TABLES['measurement_payloads']}, reason string"
-        )
+        self.readings = self._table("readings", _READINGS)
+        self.quarantine = self._table("quarantine", f"{TABLES['measurement_payloads']}, reason string")
+
+    def _table(self, name: str, schema: str) -> PartitionedTable:
+        """Every batch adds a partition of its own, which a replay replaces."""
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", f"{schema}, batch bigint", ByNumber("batch"))
 
     def stream(self) -> DataFrame:
         return inspect_measurements(distinct_payloads(self.landing.stream("measurement_payloads")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch.{batch_id}"
-        self.readings.append(parse_measurements(good_responses(batch), keep_raw=False), tag)
-        self.quarantine.append(batch.where(F.col("verdict") != OK).withColumnRenamed("verdict", "reason"), tag)
-        # A replayed batch may need neither write, but Spark only commits the state of rows that were computed.
-        batch.count()
+        bad = batch.where(F.col("verdict") != OK).withColumnRenamed("verdict", "reason")
+        for table, rows in ((self.readings, parse_measurements(good_responses(batch))), (self.quarantine, bad)):
+            table.replace_partitions(rows.withColumn("batch", F.lit(batch_id)), [batch_id], rebalance=False)
 
     def result(self) -> DataFrame:
-        return self.readings.read()
+        return self.readings.read().drop("batch")

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 
 from airskill.jobs.checks import record_quality_results
-from airskill.jobs.merge import fold_observations, successful_observations
+from airskill.jobs.merge import fold_observations
+from airskill.operators.facts import staged_observations
 from airskill.schemas import FACT_COLUMNS
 from airskill.sources.warehouse import Warehouse
-from airskill.streaming.base import Clock, Landing, StreamJob, utc_now
+from airskill.streaming.base import Clock, Landing, utc_now
+from airskill.streaming.runs import ObservationJob
 
 
-class IncrementalRefresh(StreamJob):
+class IncrementalRefresh(ObservationJob):
     """Upserts both feeds into the stored facts, and records the standing checks after every batch.
 
     The newest run wins whenever it arrives, so the job needs neither a watermark nor state of its own.
     """
 
     name = "incremental_refresh"
-    cache_batches = False
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None, clock: Clock = utc_now):
         super().__init__(warehouse, landing)
@@ -24,11 +25,11 @@ class IncrementalRefresh(StreamJob):
 
     def stream(self) -> DataFrame:
         staged = self.landing.stream("stg_measurements"), self.landing.stream("stg_forecasts")
-        return successful_observations(self.warehouse, *staged)
+        return staged_observations(*staged, self.warehouse.dim_indicator.read())
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        fold_observations(self.warehouse, batch)
-        record_quality_results(self.warehouse, self.clock(), tag=f"{self.name}.{batch_id}")
+    def fold(self, observations: DataFrame, occasion: str) -> None:
+        fold_observations(self.warehouse, observations)
+        record_quality_results(self.warehouse, self.clock(), occasion)
 
     def result(self) -> DataFrame:
         return self.warehouse.hourly_facts.read().select(FACT_COLUMNS)

@@ -7,17 +7,18 @@ the state store. A batch recomputes the days it touches, and a replaced value le
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airskill.domain import FORECAST, MONITORING_SOURCE
-from airskill.functions.times import hour_bucket, utc_date
+from airskill.domain import FORECAST
+from airskill.functions.times import utc_date
 from airskill.operators.constraints import check_status
-from airskill.operators.facts import measured_observations, successful_rows, upsert_newer_facts
+from airskill.operators.facts import measured_observations, upsert_newer_facts
 from airskill.operators.quality import is_fresh
 from airskill.operators.readings import current_readings, hourly_rollup
 from airskill.operators.series import comparison, complete_pairs, select_series
 from airskill.schemas import PAIR_KEY, READING_KEY, SERIES_KEY, STORED_FACTS
-from airskill.sources.tables import ByDay, PartitionedTable, SnapshotTable
+from airskill.sources.tables import ByDay, PartitionedTable, Table
 from airskill.sources.warehouse import Warehouse
-from airskill.streaming.base import Clock, Landing, StreamJob, utc_now
+from airskill.streaming.base import Clock, Landing, utc_now
+from airskill.streaming.runs import ObservationJob
 
 _SERIES = "station_id bigint, indicator_id bigint"
 _DAILY_ERRORS = f"{_SERIES}, first_hour timestamp, n bigint, sum_abs_error double, sum_error double"
@@ -27,30 +28,29 @@ _HOURS = (
     f"{_SERIES}, ts_hour timestamp, n_readings bigint, n_values bigint, "
     "mean_value double, min_value double, max_value double, latest_value double"
 )
-_STATUS = "station_id bigint, newest_hour timestamp, last_run_id bigint, status string"
+_SEEN = "station_id bigint, newest_hour timestamp, last_run_id bigint"
 
 
-def _successful_readings(job: StreamJob) -> DataFrame:
-    return successful_rows(job.landing.stream("stg_measurements"), job.warehouse.load_runs.read(), MONITORING_SOURCE)
+class _ReadingsJob(ObservationJob):
+    """A job over the measurement feed alone."""
+
+    def stream(self) -> DataFrame:
+        return measured_observations(self.landing.stream("stg_measurements"))
 
 
-class RunningMetrics(StreamJob):
+class RunningMetrics(_ReadingsJob):
     """Keeps mean absolute error and bias per series current against the stored forecasts."""
 
     name = "running_metrics"
-    cache_batches = False
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None):
         super().__init__(warehouse, landing)
         self.hours = PartitionedTable(self.spark, f"{self.folder}/hours", STORED_FACTS, ByDay("ts_hour"), PAIR_KEY)
         self.days = PartitionedTable(self.spark, f"{self.folder}/days", _DAILY_ERRORS, ByDay("first_hour"), SERIES_KEY)
-        self.metrics = SnapshotTable(self.spark, f"{self.folder}/metrics", _METRICS)
+        self.metrics = Table(self.spark, f"{self.folder}/metrics", _METRICS)
 
-    def stream(self) -> DataFrame:
-        return measured_observations(_successful_readings(self))
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.hours.merge(batch, upsert_newer_facts)
+    def fold(self, observations: DataFrame, occasion: str) -> None:
+        touched = self.hours.merge(observations, upsert_newer_facts)
         forecasts = select_series(self.warehouse.hourly_facts.read(touched), observation_type=FORECAST)
         scored = complete_pairs(comparison(self.hours.read(touched).unionByName(forecasts)))
         daily = scored.groupBy(*SERIES_KEY, utc_date("ts_hour")).agg(
@@ -59,7 +59,7 @@ class RunningMetrics(StreamJob):
             F.sum("abs_error").alias("sum_abs_error"),
             F.sum("diff").alias("sum_error"),
         )
-        self.days.replace(daily, touched)
+        self.days.replace_partitions(daily, touched)
         totals = self.days.read().groupBy(*SERIES_KEY).agg(
             F.sum("n").alias("n_observations"),
             (F.sum("sum_abs_error") / F.sum("n")).alias("mae"),
@@ -71,11 +71,10 @@ class RunningMetrics(StreamJob):
         return self.metrics.read()
 
 
-class HourlyRollup(StreamJob):
+class HourlyRollup(_ReadingsJob):
     """Keeps hourly figures of all readings current, counting each reloaded reading once."""
 
     name = "hourly_rollup"
-    cache_batches = False
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None):
         super().__init__(warehouse, landing)
@@ -83,41 +82,35 @@ class HourlyRollup(StreamJob):
         self.readings = PartitionedTable(self.spark, f"{self.folder}/readings", _READINGS, by_day, READING_KEY)
         self.hours = PartitionedTable(self.spark, f"{self.folder}/hours", _HOURS, ByDay("ts_hour"), PAIR_KEY)
 
-    def stream(self) -> DataFrame:
-        return _successful_readings(self).select(*READING_KEY, "run_id", "value")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def fold(self, observations: DataFrame, occasion: str) -> None:
+        readings = observations.withColumnsRenamed({"observed_at": "measured_at", "source_run_id": "run_id"})
+        batch = readings.select(self.readings.fields.names)
         touched = self.readings.merge(batch, lambda stored, landed: current_readings(stored.unionByName(landed)))
-        self.hours.replace(hourly_rollup(self.readings.read(touched)), touched)
+        self.hours.replace_partitions(hourly_rollup(self.readings.read(touched)), touched)
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
 
-class StationFreshness(StreamJob):
+class StationFreshness(_ReadingsJob):
     """Keeps every station's newest hour, and whether it is recent, so that no silent station can hide."""
 
     name = "station_freshness"
-    output_mode = "complete"
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None, clock: Clock = utc_now):
         super().__init__(warehouse, landing)
         self.clock = clock
-        self.status = SnapshotTable(self.spark, f"{self.folder}/status", _STATUS)
+        self.seen = Table(self.spark, f"{self.folder}/seen", _SEEN)
+        self.status = Table(self.spark, f"{self.folder}/status", f"{_SEEN}, status string")
 
-    def stream(self) -> DataFrame:
-        return _successful_readings(self).groupBy("station_id").agg(
-            hour_bucket(F.max("measured_at")).alias("newest_hour"), F.max("run_id").alias("last_run_id")
-        )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.status.replace(self._judged(batch))
+    def fold(self, observations: DataFrame, occasion: str) -> None:
+        sightings = self.seen.read().union(observations.select("station_id", "ts_hour", "source_run_id"))
+        latest = (F.max(column).alias(column) for column in ("newest_hour", "last_run_id"))
+        self.seen.replace(sightings.groupBy("station_id").agg(*latest))
+        self.status.replace(self.result())
 
     def result(self) -> DataFrame:
-        """The stored status judged anew, since stations also go stale while nothing lands."""
-        return self._judged(self.status.read())
-
-    def _judged(self, seen: DataFrame) -> DataFrame:
-        stations = self.warehouse.dim_station.read().select("station_id").join(seen, "station_id", "left")
+        """Every station judged anew, since stations also go stale while nothing lands."""
+        stations = self.warehouse.dim_station.read().select("station_id").join(self.seen.read(), "station_id", "left")
         is_stale = ~is_fresh(F.col("newest_hour"), self.clock())
         return stations.withColumn("status", check_status(is_stale.cast("int")))

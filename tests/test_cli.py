@@ -3,7 +3,8 @@ import pytest
 from airskill import cli
 from airskill.plans import all_queries, warehouse_sql
 from airskill.sources.layers import read_layer
-from tests.comparing import assert_matches_sql
+from tests.building import series, table
+from tests.comparing import assert_matches_sql, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -28,9 +29,40 @@ def test_a_warehouse_is_started_refreshed_twice_and_queried(spark, awkward_dir,
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/merged"), warehouse_sql.HOURLY_REFRESH, awkward_dir)
 
     cli.main(["sql", root, "SELECT station_code FROM dim_station WHERE station_id = :id", "--param", "id", "40"])
-    cli.main(["superseded", root])
-    printed = capsys.readouterr().out
-    assert "K40" in printed and "dim_station/write=1\n" in printed
+    assert "K40" in capsys.readouterr().out
+
+    def stored() -> list:
+        return [rows_of(read_layer(spark, root, name)) for name in ("load_runs", "test_results")]
+
+    before = stored()
+    assert cli.main(["compact", root]) == 0 and stored() == before
+
+
+def test_a_query_covers_all_dates_unless_it_is_given_a_selection(spark, warehouse, tmp_path):
+    def paired_hours(*options: str) -> list[tuple]:
+        folder = f"{tmp_path}/result-{len(options)}"
+        cli.main(["query", "index_kpis", warehouse.root, "--parquet", folder, *options])
+        return rows_of(spark.read.parquet(folder), "station_id", "paired_hours")
+
+    hours = (1, 0), (1, 9000), (2, 9000)
+    facts = [series([1.0], kind, key, 23, hour)[0] for kind in ("measured", "forecast") for key, hour in hours]
+    warehouse.hourly_facts.replace(table(spark, warehouse.hourly_facts.schema, facts))
+    assert paired_hours() == [(1, 2), (2, 1)]
+    assert paired_hours("--stations", "K1", "--start", "2026-01-01") == [(1, 1)]
+    with pytest.raises(SystemExit, match="takes no selection"):
+        cli.main(["query", "quality_status", warehouse.root, "--station-ids", "1"])
+
+
+def test_a_report_for_a_selection_without_pairs_has_empty_sections(spark, warehouse, tmp_path):
+    assert cli.main(["report", warehouse.root, f"{tmp_path}/report", "--stations", "none"]) == 0
+    assert [spark.read.parquet(str(section)).count() for section in (tmp_path / "report").iterdir()] == [0] * 5
+
+
+def test_a_failed_load_and_the_refresh_after_it_end_with_status_one(warehouse, empty_dir):
+    assert cli.main(["load", warehouse.root, "forecast", "--recordings", empty_dir, "--stations", "none"]) == 0
+    assert cli.main(["load", warehouse.root, "monitoring", "--recordings", empty_dir]) == 1
+    assert cli.main(["refresh", warehouse.root, "--recordings", empty_dir]) == 1
+    assert warehouse.test_results.read().count() == 4
 
 
 def test_a_refresh_needs_recordings_or_addresses(tmp_path):

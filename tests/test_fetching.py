@@ -12,6 +12,7 @@ from urllib.response import addinfourl
 import pytest
 from pyspark.errors import PySparkException
 
+from airskill.jobs.fetch import fetch_and_load, record_answers
 from airskill.jobs.providers import URL_SETTINGS, WebServices
 from airskill.jobs.refresh import hourly_refresh
 from airskill.plans import feeds
@@ -19,7 +20,8 @@ from airskill.session import ship_with_tasks
 from airskill.sources.harvest import harvest_requests
 from airskill.sources.requests import fetch_payloads, measurement_requests
 from airskill.sources.transports import MEASUREMENT_PARAMETERS, HttpTransport
-from tests.building import at, feature, station, station_page, table
+from tests.awkward import write_tables
+from tests.building import at, feature, indicators, measurement_response, station, station_page, table
 from tests.comparing import rows_of
 
 ship_with_tasks(__name__)
@@ -113,7 +115,9 @@ def test_a_warehouse_grows_from_nothing_through_the_web_services(spark, tmp_path
     hourly_refresh(spark, str(tmp_path), at(5), services, station_codes=["K1"], indicator_ids=[23])
     assert rows_of(spark.table("fact_air_quality_metrics")) == [(1, 23, 1, 2.0, 2.0, None)]
 
-    warehouse = hourly_refresh(spark, str(tmp_path), at(6), services, station_codes=["K1", "K2"], indicator_ids=[23])
+    refresh = hourly_refresh(spark, str(tmp_path), at(6), services, station_codes=["K1", "K2"], indicator_ids=[23])
+    assert (refresh.exit_code, refresh.failed_feeds) == (1, ["monitoring"])
+    warehouse = refresh.warehouse
     ledger = rows_of(warehouse.load_runs.read(), "run_id", "status")
     assert ledger == [(1, "success"), (2, "success"), (3, "failed"), (4, "success")]
     assert rows_of(warehouse.measurement_payloads.read(), "run_id", "http_status") == [(1, 200), (3, 200), (3, 404)]
@@ -121,6 +125,52 @@ def test_a_warehouse_grows_from_nothing_through_the_web_services(spark, tmp_path
     assert rows_of(warehouse.test_results.read(), "test_id", "status") == [(i, "passed") for i in range(1, 9)]
 
 
+def test_a_run_is_running_before_its_first_request_and_a_crash_while_fetching_fails_it(warehouse):
+    def unplugged(requests, max_in_flight):
+        (run,) = warehouse.load_runs.read().collect()
+        assert (run.status, json.loads(run.params)["stations"]) == ("running", ["K1"])
+        raise ConnectionError("unplugged")
+
+    with pytest.raises(ConnectionError):
+        fetch_and_load(warehouse, "monitoring", at(5), unplugged, station_codes=["K1"])
+    assert rows_of(warehouse.load_runs.read(), "status", "error_message") == [("failed", "ConnectionError: unplugged")]
+
+
+def test_a_retry_sends_only_the_unfinished_chunks(spark, warehouse):
+    chunks = []
+
+    def crashing_once(requests, max_in_flight):
+        chunks.append([key for (key,) in rows_of(requests, "station_id")])
+        if len(chunks) == 2:
+            raise ConnectionError("unplugged")
+        return transport(made_up_services)(requests, max_in_flight)
+
+    arguments = warehouse.measurement_payloads, 1, requests_for(spark, 5), crashing_once
+    with pytest.raises(ConnectionError):
+        record_answers(*arguments, chunk_requests=2)
+    assert rows_of(record_answers(*arguments, chunk_requests=2), "station_id") == [(key,) for key in range(1, 6)]
+    assert chunks == [[1, 2], [3, 4], [3, 4], [5]]
+
+
+def test_scheduled_loads_succeed_only_if_every_active_station_has_a_good_answer(spark, tmp_path):
+    twice = [("2025-10-30 03:00:00", 1), ("2025-10-30 03:00:00", 2)]
+    bodies = [(23, "cut"), *((row[0], twice) for row in indicators())]
+    answers = [(key, 1, 1, code, *measurement_response(key, 1, body)[4:]) for key, (code, body) in enumerate(bodies)]
+    tables = {
+        "dim_station": [station(1), (*station(2)[:6], False)],
+        "dim_indicator": indicators(),
+        "load_runs": [(7, "forecast", at(0), None, "running")],
+        "measurement_payloads": answers,
+    }
+    loads = feeds.fetch_and_load(spark, write_tables(spark, str(tmp_path), tables))
+    assert rows_of(loads.withColumn("error_message", loads.error_message.isNotNull())) == [
+        ("forecast", 0, 11, 1, "failed", None, 0, True, 1),
+        ("forecast", 7, 9, 1, "failed", None, 0, True, 1),
+        ("monitoring", 0, 10, 5, "success", 10, 5, False, 0),
+        ("monitoring", 7, 8, 5, "failed", None, 0, True, 1),
+    ]
+
+
 def test_all_four_addresses_are_needed(spark):
     session = spark.newSession()
     for setting in URL_SETTINGS:

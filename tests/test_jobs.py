@@ -5,13 +5,15 @@ from dataclasses import replace
 
 import pytest
 
-from airskill.jobs.checks import record_quality_results
+from airskill.jobs.checks import record_quality_results, refresh_summaries
+from airskill.jobs.compact import compact_staging
 from airskill.jobs.load import MEASUREMENTS, LoadFailed, audited_load
 from airskill.jobs.mart import publish_mart, store_mart
 from airskill.jobs.merge import Rejection, merge_batches, replay_successful_runs
 from airskill.jobs.providers import Recordings
-from airskill.jobs.refresh import Progress, work_off_backlog
+from airskill.jobs.refresh import Progress, hourly_refresh, work_off_backlog
 from airskill.jobs.seed import seed_indicators, seed_stations
+from airskill.operators import quality
 from airskill.sources.warehouse import Warehouse
 from tests.building import START, at, feature, forecast_response, measurement_response, series, station_page, table
 from tests.comparing import rows_of
@@ -23,6 +25,12 @@ def responses(spark, *rows):
     return table(spark, "measurement_payloads", rows)
 
 
+def recorded(spark, *rows) -> Recordings:
+    pages = table(spark, "station_payloads", [(1, START, station_page(feature(1), feature(2)))])
+    catalog = table(spark, "indicator_payloads", [(1, START, '[{"id": 23, "name": "Fine dust"}]')])
+    return Recordings(pages, catalog, responses(spark, *rows), table(spark, "forecast_payloads"))
+
+
 def test_only_selected_stations_are_seeded(spark, warehouse):
     pages = table(spark, "station_payloads", [(1, START, station_page(*(feature(key, "New") for key in (1, 2, 3, 4))))])
     seed_stations(warehouse, pages, at(1), station_codes=["K2", "K3", "k4"])
@@ -51,7 +59,8 @@ def test_a_bad_run_is_raised_after_the_good_one_is_loaded_and_loading_again_adds
         assert ledger == [(1, "success", 2), (2, "failed", None)]
 
 
-def test_a_run_is_running_while_it_is_written_and_a_breakdown_is_recorded_and_passed_on(spark, warehouse):
+@pytest.mark.parametrize("step", ["inspect", "parse"])
+def test_a_run_is_running_from_the_start_and_a_breakdown_is_recorded_and_passed_on(spark, warehouse, step):
     def break_down(inspected):
         ledger = warehouse.load_runs.read()
         assert rows_of(ledger, "status", "started_at", "finished_at") == [("running", at(9), None)]
@@ -60,7 +69,7 @@ def test_a_run_is_running_while_it_is_written_and_a_breakdown_is_recorded_and_pa
 
     payloads = responses(spark, measurement_response(1, 1, []))
     with pytest.raises(OSError, match="disk full"):
-        audited_load(warehouse, replace(MEASUREMENTS, parse=break_down), payloads, at(9))
+        audited_load(warehouse, replace(MEASUREMENTS, **{step: break_down}), payloads, at(9))
     run = warehouse.load_runs.read().first()
     assert (run.status, len(run.error_message)) == ("failed", 500)
     assert warehouse.stg_measurements.read().isEmpty()
@@ -128,9 +137,62 @@ def test_a_backlog_survives_a_stop_after_each_kind_of_step(spark, warehouse):
     assert stored == [(1, at(1), 2.0), (2, at(0), 9.0), (4, at(0), None)]
 
 
+def test_the_first_and_the_last_possible_year_are_merged(spark, tmp_path):
+    extremes = measurement_response(1, 1, [("0001-01-01 00:00:00", 1), ("9999-12-31 23:59:59", 2)])
+    for _ in range(2):
+        refresh = hourly_refresh(spark, str(tmp_path), at(9), recorded(spark, extremes))
+        assert (refresh.exit_code, rows_of(refresh.warehouse.hourly_facts.read(), "value")) == (0, [(1.0,), (2.0,)])
+    assert rows_of(refresh.warehouse.test_results.read(), "rows_checked") == [(1,)] * 2 + [(2,)] * 6
+
+
+def test_a_refresh_loads_the_recordings_of_the_selected_stations_and_reports_a_rejection(spark, tmp_path):
+    answers = [measurement_response(key, 1, [(LOCAL_MIDNIGHT_UTC, key)], station_id=key) for key in (1, 2, 99)]
+    selected = hourly_refresh(spark, str(tmp_path), at(9), recorded(spark, *answers), ["K2"])
+    assert (selected.exit_code, rows_of(selected.warehouse.hourly_facts.read(), "station_id")) == (0, [(2,)])
+
+    rejected = hourly_refresh(spark, str(tmp_path), at(9), recorded(spark, *answers))
+    assert (rejected.exit_code, rejected.rejections) == (1, [Rejection("measured", 1, "station_known", 1)])
+    assert rows_of(rejected.warehouse.rejected_batches.read(), "run_id", "rule") == [(1, "station_known")]
+
+
+def test_the_checks_read_only_changed_days_and_equal_a_full_recount(spark, warehouse):
+    def assert_recount() -> None:
+        tables = (warehouse.tables[name].read() for name in ("hourly_facts", "dim_station", "dim_indicator"))
+        recount = [row for row in rows_of(quality.check_imports(*tables, at(50))) if row[0] in quality.STANDING_CHECKS]
+        assert rows_of(record_quality_results(warehouse, at(50)).drop("test_id", "run_at")) == recount
+
+    facts = series([-1.0, None, 2.0] * 20) + series([1.0], indicator=6) * 2
+    warehouse.hourly_facts.replace(table(spark, warehouse.hourly_facts.schema, facts))
+    assert refresh_summaries(warehouse) == ["2025-10-20", "2025-10-21", "2025-10-22"]
+    revision = table(spark, "stg_measurements", [(1, START, 1, 23, at(24), 5.0)])
+    merge_batches(warehouse, revision, table(spark, "stg_forecasts"))
+    assert refresh_summaries(warehouse) == ["2025-10-21"]
+    assert_recount()
+
+    warehouse.dim_indicator.replace(warehouse.dim_indicator.read().where("indicator_id <> 6"))
+    assert refresh_summaries(warehouse) == []
+    warehouse.hourly_facts.replace_partitions(None, ["2025-10-22"])
+    assert_recount()
+
+
+def test_an_interrupted_and_repeated_compaction_loses_and_doubles_nothing(spark, awkward_dir, tmp_path):
+    def power_cut(*arguments):
+        raise OSError("power cut")
+
+    stopped = Warehouse(spark, str(tmp_path)).take_over(awkward_dir, ["stg_measurements", "load_runs"])
+    given, stopped.stg_measurements.replace_partitions = rows_of(stopped.stg_measurements.read()), power_cut
+    with pytest.raises(OSError, match="power cut"):
+        compact_staging(stopped)
+    restarted = Warehouse(spark, str(tmp_path))
+    for _ in range(2):
+        compact_staging(restarted)
+        archived = restarted.archived_measurements.read()
+        assert not archived.isEmpty() and rows_of(archived.union(restarted.stg_measurements.read())) == given
+
+
 def test_publishing_again_replaces_the_views(spark, warehouse):
-    dimensions = warehouse.dim_station.read(), warehouse.dim_indicator.read()
     for forecast in (3.0, 6.0):
+        dimensions = warehouse.dim_station.read(), warehouse.dim_indicator.read()
         store_mart(warehouse, table(spark, "hourly_facts", series([1.0]) + series([forecast], "forecast")), *dimensions)
         assert len(publish_mart(warehouse)) == 9
         scored = spark.sql("SELECT mae FROM fact_air_quality_metrics WHERE station_id = :id", {"id": 1})
@@ -139,8 +201,8 @@ def test_publishing_again_replaces_the_views(spark, warehouse):
 
 def test_check_results_join_the_history_under_new_ids(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path)).take_over(awkward_dir, ["test_results"])
-    before = rows_of(warehouse.test_results.read())
+    before = rows_of(warehouse.test_results.read().drop("occasion"))
     added = rows_of(record_quality_results(warehouse, at(99)))
-    assert rows_of(warehouse.test_results.read()) == before + added
+    assert rows_of(warehouse.test_results.read().drop("occasion")) == before + added
     assert len({row[0] for row in before + added}) == len(before) + 4
     assert added[-1][3:6] == ("failed", 1, 1) and added[-1][6].endswith("puudub")

@@ -110,8 +110,9 @@ def test_checks_count_what_fails(spark):
     stored = table(spark, "hourly_facts", series([None, -0.75, 0.0]) + series([3.0], indicator=99) * 3)
     assert outcome(quality.check_non_negative(stored)) == ("failed", 5, 1)
     assert outcome(quality.check_unique_key(stored)) == ("failed", 6, 3)
-    assert outcome(quality.check_unique_facts(stored)) == ("failed", 6, 3)
-    assert outcome(quality.check_unique_facts(stored.distinct())) == ("passed", 4, 0)
+    for rows, expected in ((stored, ("failed", 6, 3)), (stored.distinct(), ("passed", 4, 0))):
+        summed_up = quality.standing_checks(quality.summarize_facts(rows), table(spark, "dim_indicator"), at(8))
+        assert outcome(summed_up.where(summed_up.test_name == quality.UNIQUE_KEY)) == expected
     assert outcome(quality.check_references(stored, table(spark, "dim_indicator", indicators()))) == ("failed", 6, 3)
     assert outcome(quality.check_freshness(stored, at(8))) == ("passed", 1, 0)
     assert outcome(quality.check_freshness(stored, at(8.001))) == ("failed", 1, 1)

@@ -4,12 +4,16 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from airskill.operators.series import Selection
 from airskill.plans import feeds, index, queries_of, reports, steps, verification
+from airskill.sources.warehouse import Warehouse
 
 ANALYSES = {
     name: query for area in ("verification", "index", "reports", "staging") for name, query in queries_of(area).items()
 }
+SELECTABLE = ["forecast_metrics", "forecast_scorecard", "hourly_error", "overall_index", "index_match", "index_series"]
 SINGLE_SHUFFLE = [verification.forecast_comparison, index.index_match, steps.measured_facts, feeds.payload_schema_check]
 
 
@@ -30,12 +34,35 @@ def test_no_python_no_cross_join_and_no_window_over_a_whole_table(spark, data_ro
 
 
 def test_a_report_selection_reaches_the_only_scan(spark, sample_dir, plan_of):
-    series = reports.pollutant_series(spark, sample_dir, date(2025, 10, 1), date(2025, 10, 2), 12, 23)
+    series = reports.pollutant_series(spark, sample_dir, Selection([12], [23], date(2025, 10, 1), date(2025, 10, 2)))
     (scan,) = re.findall("PushedFilters: (.*)", plan_of(series))
     assert "EqualTo(station_id,12)" in scan and "EqualTo(indicator_id,23)" in scan
     assert "GreaterThanOrEqual(ts_hour" in scan and "LessThan(ts_hour" in scan
 
 
+@pytest.mark.parametrize("name", SELECTABLE)
+def test_every_report_takes_a_selection_to_the_scan(spark, sample_dir, plan_of, name):
+    plan = plan_of(ANALYSES[name](spark, sample_dir, Selection(["K12"], start=date(2025, 10, 1))))
+    assert "EqualTo(station_id,12)" in plan and "GreaterThanOrEqual(ts_hour" in plan
+
+
+def test_a_period_prunes_the_day_folders_of_a_warehouse(spark, data_root, tmp_path, plan_of):
+    Warehouse(spark, str(tmp_path)).take_over(f"{data_root}/sf0.001", ["hourly_facts"])
+    one_day = Selection(start=date(2025, 10, 26), end=date(2025, 10, 26))
+    stored = reports.pollutant_series(spark, str(tmp_path), one_day)
+    given = reports.pollutant_series(spark, f"{data_root}/sf0.001", one_day)
+    (pruning,) = re.findall("PartitionFilters: (.*)", plan_of(stored))
+    assert ">= 2025-10-25" in pruning and "<= 2025-10-26" in pruning
+    assert stored.count() == given.count() > 0
+
+
+def test_level_segments_pair_the_facts_once(spark, sample_dir, plan_of):
+    segments = reports.level_segments(spark, sample_dir)
+    segments.collect()
+    final = plan_of(segments).partition("== Initial Plan ==")[0]
+    assert (final.count("- Exchange"), final.count("Scan parquet")) == (2, 2)
+
+
 def test_a_station_code_and_the_latest_run_reach_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(station_id,12)" in plan_of(reports.station_series_lookup(spark, sample_dir))
     assert "EqualTo(run_id," in plan_of(steps.measured_facts(spark, sample_dir))
@@ -53,3 +80,16 @@ def test_one_shuffle_is_enough(spark, sample_dir, plan_of, query):
 
 def test_a_body_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(feeds.harvest_readings(spark, sample_dir)).count("from_json") == 1
+
+
+@pytest.mark.parametrize("query", [feeds.load_measurements, feeds.load_forecasts, feeds.station_last_hour])
+def test_a_job_decodes_the_bodies_in_one_pass(spark, data_root, plan_of, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    plans.append(plan_of(query(spark, f"{data_root}/sf0.001")))
+    assert len(re.findall("ReadSchema: .*body:string", "".join(plans))) == 1

@@ -9,7 +9,7 @@ import pytest
 from airskill.plans import AREAS, all_queries, queries_of
 from tests.comparing import assert_matches_sql
 
-QUERIES = all_queries()
+QUERIES = all_queries() | queries_of("pinned")
 STATEMENTS = {
     name: sql
     for area in AREAS

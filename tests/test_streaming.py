@@ -85,13 +85,54 @@ def test_a_pair_follows_revisions_up_to_the_lateness_bound_and_is_then_let_go(wa
     crash_and_resume(job)
     assert pairs() == [(2.0, 3.0)]
 
+    final_files = job.hours.read(["2025-10-20"]).inputFiles()
     land(landing, "stg_measurements", reading(7, 300, 1.0, loaded=300))
     job.run()
-    state = landing.spark.read.format("statestore").load(f"{job.folder}/checkpoint").where("key.station_id = 1")
-    assert rows_of(state, "key.ts_hour") == [(at(300),), (at(9000),)]
+    assert job.hours.read(["2025-10-20"]).inputFiles() == final_files
     assert pairs() == [(2.0, 3.0)]
 
 
+@pytest.mark.parametrize("max_bytes", [None, 1])
+def test_no_pair_is_lost_when_one_feed_runs_ahead_of_the_other(spark, warehouse, landing, max_bytes):
+    land(landing, "stg_measurements", *(reading(1, hour, 1.0) for hour in range(5)))
+    for hour in range(5):
+        land(landing, "stg_forecasts", forecast(2, hour, 2.0, loaded=6 + hour))
+    land(landing, "stg_measurements", reading(3, 399, 1.0, loaded=400))
+    job = LiveComparison(warehouse, Landing(spark, landing.folder, max_bytes))
+    job.run()
+    assert rows_of(job.result(), "ts_hour", "diff") == [(at(hour), 1.0) for hour in range(5)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "column", "expected"),
+    [
+        (IncrementalRefresh, "source_run_id", [2, 11]),
+        (LiveComparison, "diff", [2.0]),
+        (RunningMetrics, "bias", [2.0]),
+        (HourlyRollup, "mean_value", [1.0]),
+        (StationFreshness, "last_run_id", [11]),
+    ],
+)
+def test_rows_of_an_open_run_wait_until_it_is_closed(spark, warehouse, landing, kind, column, expected):
+    def shown() -> list:
+        job.run()
+        return [value for (value,) in rows_of(job.result(), column) if value is not None]
+
+    def enter(run: int, status: str) -> None:
+        warehouse.load_runs.append(table(spark, STORED_RUNS, [(run, "monitoring", START, None, status)]))
+
+    warehouse.hourly_facts.replace(table(spark, warehouse.hourly_facts.schema, series([3.0], "forecast")))
+    enter(11, "running")
+    land(landing, "stg_measurements", reading(11, 0, 1.0), reading(13, 0, 7.0), reading(15, 0, 8.0))
+    land(landing, "stg_forecasts", forecast(2, 0, 3.0))
+    job = kind(warehouse, landing)
+    assert shown() == expected[:-1]
+    enter(11, "success")
+    enter(13, "failed")
+    assert shown() == expected
+    assert job.pending.partitions() == [15]
+
+
 def test_repeated_deliveries_count_once_and_bad_ones_go_to_quarantine(warehouse, landing):
     job = PayloadIngest(warehouse, landing)
     good, bad = measurement_response(1, 1, [("2025-10-20 03:00:00", 1)] * 2), measurement_response(2, 1, "[", 200)

@@ -1,4 +1,3 @@
-from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airskill.session import shared_folder
-from airskill.sources.tables import ByDay, ByRun, LogTable, PartitionedTable, SnapshotTable
+from airskill.sources.tables import ByDay, ByNumber, PartitionedTable, Table
 from tests.building import at, table
 from tests.comparing import rows_of
 
@@ -18,57 +17,43 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).withColumn("value", F.when(F.col("value") > 5, F.raise_error("lost")).otherwise(1.0))
 
 
-def test_a_snapshot_is_rewritten_from_itself_and_earlier_readers_keep_their_rows(spark, tmp_path):
-    stored = SnapshotTable(spark, str(tmp_path), SCHEMA)
+def test_a_table_is_appended_to_and_rewritten_from_itself_and_its_earlier_files_are_kept(spark, tmp_path):
+    stored = Table(spark, f"{tmp_path}/values", SCHEMA)
     assert stored.read().isEmpty()
-    stored.replace(table(spark, SCHEMA, [(1, at(0), 1.0)]))
-    before = stored.read()
-    stored.replace(before.withColumn("value", F.col("value") + 1))
-    assert (rows_of(before, "value"), rows_of(stored.read(), "value")) == ([(1.0,)], [(2.0,)])
-    assert stored.superseded() == [f"{tmp_path}/write=1", f"{tmp_path}/_published/1-"]
+    for value in (1.0, 2.0):
+        stored.append(table(spark, SCHEMA, [(1, at(0), value)]))
+        stored.create()
+    stored.replace(stored.read().withColumn("value", F.col("value") * 10))
+    assert rows_of(spark.read.parquet(stored.path), "value") == [(10.0,), (20.0,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/_replaced/values/*"), "value") == [(1.0,), (2.0,)]
 
 
-def test_a_tagged_append_happens_once(spark, tmp_path):
-    log, row = LogTable(spark, str(tmp_path), SCHEMA), table(spark, SCHEMA, [(1, at(0), 1.0)])
-    for tag in ("batch-1", "batch-1", "", ""):
-        log.append(row, tag)
-    assert log.read().count() == 3
-
-
-def test_a_merge_rewrites_only_the_days_it_touches_and_leaves_the_origin_alone(spark, tmp_path):
-    table(spark, SCHEMA, [(1, at(hour), 1.0) for hour in (23, 24, 47, 48)]).write.parquet(f"{tmp_path}/origin")
+def test_after_merges_any_parquet_reader_sees_the_current_rows_and_other_days_are_untouched(spark, tmp_path):
     stored = PartitionedTable(spark, f"{tmp_path}/a table", SCHEMA, ByDay("moment"), ["moment"])
-    stored.create(f"{tmp_path}/origin")
+    stored.replace(table(spark, SCHEMA, [(1, at(hour), 1.0) for hour in (23, 24, 47, 48)]))
+    other_days = set(stored.read(["2025-10-20", "2025-10-22"]).inputFiles())
     for hour in (30, 31):
-        assert stored.merge(table(spark, SCHEMA, [(2, at(hour), 2.0)]), DataFrame.union) == [date(2025, 10, 21)]
+        assert stored.merge(table(spark, SCHEMA, [(2, at(hour), 2.0)]), DataFrame.union) == ["2025-10-21"]
 
     assert rows_of(stored.read(), "moment") == [(at(hour),) for hour in (23, 24, 30, 31, 47, 48)]
-    assert stored.read([date(2025, 10, 21), date(2025, 10, 22)]).count() == 5
-    assert stored.partitions() == [date(2025, 10, 21)]
-    assert stored.superseded() == [f"{stored.path}/write=1", f"{stored.path}/_published/1-"]
-    assert spark.read.parquet(f"{tmp_path}/origin").count() == 4
+    assert rows_of(spark.read.parquet(stored.path).drop("day")) == rows_of(stored.read())
+    assert stored.read(["2025-10-21", "2025-10-22", "2025-10-23"]).count() == 5
+    assert stored.partitions() == ["2025-10-20", "2025-10-21", "2025-10-22"]
+    assert len(other_days) == 2 and other_days < set(stored.read().inputFiles())
 
 
 def test_a_failed_write_changes_nothing_and_a_partition_can_be_emptied(spark, tmp_path):
-    stored = PartitionedTable(spark, str(tmp_path), SCHEMA, ByRun(), ["moment"])
+    stored = PartitionedTable(spark, f"{tmp_path}/runs", SCHEMA, ByNumber("run_id"), ["moment"])
     rows = [(1, at(0), 2.0), (2, at(0), 9.0), (3, at(0), 3.0)]
-    stored.replace(table(spark, SCHEMA, rows), [1, 2, 3])
+    stored.replace_partitions(table(spark, SCHEMA, rows), [1, 2, 3])
     with pytest.raises(PySparkException, match="lost"):
-        stored.replace(failing(stored.read()), [1, 2, 3], rebalance=False)
+        stored.replace_partitions(failing(stored.read()), [1, 2, 3], rebalance=False)
     assert rows_of(stored.read()) == rows
 
-    stored.replace(None, [1])
-    stored.replace(table(spark, SCHEMA), [2])
+    stored.replace_partitions(None, [1])
+    stored.replace_partitions(table(spark, SCHEMA), [2])
     assert rows_of(stored.read()) == rows[2:]
-    assert stored.read([1]).isEmpty()
-    assert stored.superseded() == [f"{tmp_path}/write={rest}" for rest in ("2", "1/run_id=1", "1/run_id=2")]
-
-
-def test_creating_a_table_again_keeps_it(spark, tmp_path):
-    stored = SnapshotTable(spark, str(tmp_path), SCHEMA)
-    stored.replace(table(spark, SCHEMA, [(1, at(0), 1.0)]))
-    stored.create(f"{tmp_path}/elsewhere")
-    assert stored.read().count() == 1
+    assert stored.read([1]).isEmpty() and stored.partitions() == [3]
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
