@@ -34,7 +34,7 @@ _PERSONAL = {
 }
 _PERSONAL_AFTER_CUE = {
     "card": ("n### #### #### ####", "n###############", "n###-####-####-####", "4############"),
-    "phone": ("0n# ### ####", "n#########", "0n##/#######", "+3## n######"),
+    "phone": ("0n# ### ####", "n#########", "0n##/#######", "+3## n#####"),
     "ssn": ("n1# n# n###",),
     "iban": ("DE## #### #### #### #### ##",),
     "birth_date": ("19##-0n-1#", "1#.0n.19##", "n/2n/200#"),

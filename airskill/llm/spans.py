@@ -114,14 +114,10 @@ def mentions(text: Column, words: Collection[str]) -> Column:
 
 
 def labelled_candidates(rows: DataFrame, candidates: Column) -> DataFrame:
-    """The ``features`` of each described candidate, a ``draw``, and a ``label``: whether it is among ``findings``.
-
-    It is if the two share at least four fifths of what they cover together.
-    """
+    """The ``features`` of each described candidate, a ``draw``, and a ``label``: whether it is one of ``findings``."""
 
     def coincides(finding: Column) -> Column:
-        starts, ends = (F.col("start"), finding["start"]), (F.col("end"), finding["end"])
-        return 5 * (F.least(*ends) - F.greatest(*starts)) >= 4 * (F.greatest(*ends) - F.least(*starts))
+        return (finding["start"] == F.col("start")) & (finding["end"] == F.col("end"))
 
     found = rows.select("text", "findings", F.inline_outer(candidates)).where(F.col("start").isNotNull())
     label = F.coalesce(F.exists("findings", coincides), F.lit(False))
