@@ -40,7 +40,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each document, by a network that never saw the held-out third."""
+    """The language of each document, by a network that saw neither the held-out third nor rows without an id."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     identified = identify_language(docs.drop("lang"), train_language_model(docs.where(~F.col("held_out"))))

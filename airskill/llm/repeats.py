@@ -169,7 +169,7 @@ def _covered_ranges(texts: DataFrame, min_bytes: int, bucket_bytes: int) -> Data
     )
     found = segments.join(stored(ranges), _VARIANT).select(*_TEXT, "low", "high", F.explode("starts").alias("start"))
     packed = F.shiftleft(F.col("start") + F.col("low"), 32) + F.col("start") + F.col("high")
-    return stored(found.groupBy(*_TEXT).agg(F.collect_list(packed).alias("removed")))
+    return stored(found.groupBy(*_TEXT).agg(F.collect_set(packed).alias("removed")))
 
 
 def _cut_out(text: bytes, ranges: list[int] | None) -> tuple[int, list[tuple[int, int]], bytes]:

@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 the columns that they were given, further ones included, whatever their names. An empty table stays empty.
 """
 
+import argparse
 from collections.abc import Callable
 from functools import wraps
 
@@ -18,6 +19,7 @@ from airskill.llm.mixing import mix_sources, repeat_rows, weights_in_turn
 from airskill.llm.pii import redact_pii, starter_pii_model
 from airskill.llm.queries import VOCABULARY_FILE
 from airskill.operators.relational import keep_first
+from airskill.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.4
@@ -95,3 +97,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
