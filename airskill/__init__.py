@@ -6,6 +6,7 @@
 ``jobs``       batch jobs that keep a warehouse current
 ``streaming``  Structured Streaming jobs
 ``plans``      ready-made queries over a folder of Parquet tables
+``llm``        preparation of text corpora, which nothing else depends on
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
