@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airskill.operators.relational import complete_rows
 from airskill.operators.series import EVERYTHING, Selection, comparison
 from airskill.session import scratch_folder
 from airskill.sources.layers import read_layer, read_selected_facts
@@ -31,6 +32,11 @@ def read_pairs(spark: SparkSession, data_dir: str, selection: Selection = EVERYT
     return comparison(read_facts(spark, data_dir, selection))
 
 
+def read_complete_pairs(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """The pairs that have both values. Null facts are dropped at the scan, before they are shuffled."""
+    return comparison(complete_rows(read_facts(spark, data_dir, selection), ["value"]))
+
+
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension."""
     return read_layer(spark, data_dir, "dim_station")

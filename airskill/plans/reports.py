@@ -8,7 +8,7 @@ from airskill.operators import reports, segments
 from airskill.operators.relational import select_members
 from airskill.operators.series import EVERYTHING, Selection, comparison
 from airskill.operators.verification import forecast_metrics
-from airskill.plans.common import DIMENSIONS, read_facts, read_pairs, read_stations
+from airskill.plans.common import DIMENSIONS, read_complete_pairs, read_facts, read_pairs, read_stations
 from airskill.session import scratch_folder
 from airskill.sources.layers import read_tables
 
@@ -37,7 +37,7 @@ def pollutant_series(spark: SparkSession, data_dir: str, selection: Selection =
 
 def forecast_scorecard(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The error figures with names, units and verdicts in words."""
-    metrics = forecast_metrics(read_pairs(spark, data_dir, selection))
+    metrics = forecast_metrics(read_complete_pairs(spark, data_dir, selection))
     return reports.forecast_scorecard(metrics, *read_tables(spark, data_dir, *DIMENSIONS))
 
 

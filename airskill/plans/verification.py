@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airskill.operators import verification
 from airskill.operators.series import EVERYTHING, Selection
-from airskill.plans.common import read_facts, read_pairs, read_stations
+from airskill.plans.common import read_complete_pairs, read_facts, read_pairs, read_stations
 
 
 def forecast_comparison(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -14,47 +14,47 @@ def forecast_comparison(spark: SparkSession, data_dir: str, selection: Selection
 
 def forecast_metrics(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Mean absolute error, bias and correlation per station and indicator."""
-    return verification.forecast_metrics(read_pairs(spark, data_dir, selection))
+    return verification.forecast_metrics(read_complete_pairs(spark, data_dir, selection))
 
 
 def hourly_error(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Mean signed error per series and local hour of day."""
-    return verification.hourly_error(read_pairs(spark, data_dir, selection))
+    return verification.hourly_error(read_complete_pairs(spark, data_dir, selection))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Typical and worst-case absolute error per indicator and local hour of day."""
-    return verification.approx_error_quantiles(read_pairs(spark, data_dir, selection))
+    return verification.approx_error_quantiles(read_complete_pairs(spark, data_dir, selection))
 
 
 def screened_metrics(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Error figures without outlying measurements and thin series."""
-    return verification.screened_metrics(read_pairs(spark, data_dir, selection))
+    return verification.screened_metrics(read_complete_pairs(spark, data_dir, selection))
 
 
 def metrics_by_station_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error figures per indicator for each type of station and for the whole network."""
-    return verification.metrics_by_station_type(read_pairs(spark, data_dir), read_stations(spark, data_dir))
+    return verification.metrics_by_station_type(read_complete_pairs(spark, data_dir), read_stations(spark, data_dir))
 
 
 def grid_cell_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error figures per model grid cell, against the mean of the stations in it."""
-    return verification.grid_cell_metrics(read_pairs(spark, data_dir), read_stations(spark, data_dir))
+    return verification.grid_cell_metrics(read_complete_pairs(spark, data_dir), read_stations(spark, data_dir))
 
 
 def calendar_trends(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Concentrations and errors by local day, month and year, beside the error of the period before."""
-    return verification.calendar_trends(read_pairs(spark, data_dir, selection))
+    return verification.calendar_trends(read_complete_pairs(spark, data_dir, selection))
 
 
 def rolling_error(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Mean absolute error and bias over the 24 hours up to each pair."""
-    return verification.rolling_error(read_pairs(spark, data_dir, selection))
+    return verification.rolling_error(read_complete_pairs(spark, data_dir, selection))
 
 
 def worst_forecast_misses(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The largest errors of each indicator in the network."""
-    return verification.worst_forecast_misses(read_pairs(spark, data_dir), read_stations(spark, data_dir), k)
+    return verification.worst_forecast_misses(read_complete_pairs(spark, data_dir), read_stations(spark, data_dir), k)
 
 
 def persistence_skill(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

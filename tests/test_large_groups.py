@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,17 @@ def test_neighbouring_rows_and_row_numbers(groups, ordered):
     assert_same_rows(rows_of(rows, "key", "position", "number", "previous.*", "next.*"), expected)
 
 
+def test_successors_cross_the_edges_of_blocks(groups, ordered):
+    linked = sequences.with_successor(*ordered, ["position", "value"], "next")
+    expected = [(key, row[0], *successor) for key, group in groups.items() for row, successor in pairwise(group)]
+    assert_same_rows(rows_of(linked, "key", "position", "next.*"), expected)
+
+
+def test_a_long_top_list_is_trimmed_in_parts_first(spark):
+    top = relational.top_rows(spark.range(300_000).withColumn("key", F.lit(1)), ["key"], ["id"], 1001)
+    assert rows_of(top, "id", "position") == [(n, n + 1) for n in range(1001)]
+
+
 def test_quartiles_and_medians_are_exact(groups, rows):
     values = {key: sorted(v for _, v in group if v is not None) for key, group in groups.items()}
     values = {key: group for key, group in values.items() if group}

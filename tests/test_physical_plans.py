@@ -68,6 +68,10 @@ def test_a_station_code_and_the_latest_run_reach_the_scan(spark, sample_dir, pla
     assert "EqualTo(run_id," in plan_of(steps.measured_facts(spark, sample_dir))
 
 
+def test_scores_drop_null_values_at_the_scan(spark, sample_dir, plan_of):
+    assert "IsNotNull(value)" in plan_of(verification.forecast_metrics(spark, sample_dir))
+
+
 def test_unused_columns_are_not_read(spark, sample_dir, plan_of):
     assert "source_run_id" not in plan_of(verification.forecast_metrics(spark, sample_dir))
     assert "raw" not in plan_of(steps.combine_observations(spark, sample_dir))
