@@ -36,8 +36,8 @@ _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) |\.)"
 GENERATORS = (
     Generator("email", "@", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     Generator("ip", _DIGIT, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
-    Generator("card", _DIGIT, r"[0-9](?:[ -]?[0-9])++", min_length=13),
-    Generator("phone", _DIGIT, r"\+[0-9][ ().0-9-]+[0-9]", min_length=8),
+    Generator("card", _DIGIT, r"[0-9](?:[ -]?[0-9]){12,}+"),
+    Generator("phone", _DIGIT, r"\+[0-9][ ().0-9-]{5,}[0-9]"),
     Generator("phone", _DIGIT, r"(?<![0-9])\(?[0-9]{2,5}\)?[ ./-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"),
     Generator("ssn", _DIGIT, r"(?<![0-9])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![0-9])"),
     Generator("iban", _DIGIT, r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),

@@ -11,12 +11,11 @@ CONTEXT_CHARS = 40
 
 
 class Generator(NamedTuple):
-    """Proposes the matches of ``pattern`` that have ``min_length``, in texts where the cheaper ``hint`` is found."""
+    """Proposes the matches of ``pattern``, in texts where the cheaper ``hint`` is found."""
 
     kind: str
     hint: str
     pattern: str
-    min_length: int = 1
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -61,8 +60,7 @@ def _locate(found: Column) -> Column:
         )
 
     strides = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
-    located = F.transform(running(strides, lambda a, b: a + b), candidate)
-    return F.filter(located, lambda span: span["end"] - span["start"] >= found["min_length"])
+    return F.transform(running(strides, lambda a, b: a + b), candidate)
 
 
 def propose(text: Column, generators: Sequence[Generator]) -> Column:
@@ -75,8 +73,7 @@ def propose(text: Column, generators: Sequence[Generator]) -> Column:
     def matches(number: int, generator: Generator) -> Column:
         def with_gaps(values: Column) -> Column:
             gaps = F.when(F.size(values) > 0, F.split(text, generator.pattern))
-            settings = F.lit(number).alias("generator"), F.lit(generator.min_length).alias("min_length")
-            return F.struct(*settings, values.alias("values"), gaps.alias("gaps"))
+            return F.struct(F.lit(number).alias("generator"), values.alias("values"), gaps.alias("gaps"))
 
         return bind(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
 
