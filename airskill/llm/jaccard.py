@@ -1,8 +1,9 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Sets are put in size bands, and each is cut by hash into more parts than it can differ in from a similar
-   set. Similar sets therefore share the signature of a whole part (Arasu et al., VLDB 2006), and sets that
-   share signatures form a family. Most documents are in no family and cost nothing further.
+   set. Similar sets therefore share the signatures of several whole parts (Arasu et al., VLDB 2006), so each
+   can do without its commonest ones, which stem from boilerplate. Sets that share any other form a family.
+   Most documents are in no family and cost nothing further.
 2. The sets of a family and band meet in tiles of bounded size. There each gets a hashed bitmap, and the bits
    in which two bitmaps differ bound the overlap from above (Sandes et al., 2020). Only pairs that pass are
    intersected, as sorted arrays.
@@ -17,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -34,6 +35,11 @@ _BAND_BITS = 5
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def n_spare(band: int) -> int:
+    """How many of its signatures in the band of sizes below ``2 ** band`` a set can do without."""
+    return band // 3 + (1 << band) // 64
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Sets of ``shingle_words`` consecutive words are similar if ``shared`` of every ``total`` are in both."""
@@ -67,19 +73,20 @@ class Similarity:
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
     def signatures(self, shingles: np.ndarray) -> np.ndarray:
-        """Numbers of which two similar sets share at least one. The lowest bits of each name a size band.
+        """Numbers of which two similar sets share more than the :func:`n_spare` of a band, named by the lowest bits.
 
-        A pair meets in the band of its larger set. Sets that differ in d shingles differ in at most d parts,
-        so their first d + 1 parts in a common order overlap. Fuller parts come first, as they are rarer.
+        A pair meets in the band of its larger set. Sets that differ in d shingles differ in at most d parts, so
+        their first d + k parts in a common order have k in common. Fuller parts come first, as they are rarer.
         """
         size, found = len(shingles), [np.empty(0, np.uint64)]
         reach = self.largest_partner(size)
         for band in range(size.bit_length(), reach.bit_length() + 1) if size else ():
-            n_parts = max(8, (self.largest_partner(1 << band) - (1 << band) + 1) * 5 // 4)
+            n_common = n_spare(band) + 1
+            n_parts = max(8, (self.largest_partner(1 << band) - (1 << band) + n_common) * 5 // 4)
             parts = ((shingles >> 32) * n_parts >> 32).astype(np.intp)
             sums = np.arange(n_parts, dtype=np.uint64) * _MULTIPLIER
             np.add.at(sums, parts, shingles)
-            fullest = np.argsort(-np.bincount(parts, minlength=n_parts), kind="stable")[: reach - size + 1]
+            fullest = np.argsort(-np.bincount(parts, minlength=n_parts), kind="stable")[: reach - size + n_common]
             found.append(sums[fullest] << _BAND_BITS | band)
         return np.concatenate(found).view(np.int64)
 
@@ -157,21 +164,33 @@ def _originals(sketches: DataFrame) -> DataFrame:
     return stored(_linkable(sketches).groupBy("fingerprint").agg(F.min("doc_id").alias("original_id")))
 
 
-def _family_members(sketches: DataFrame, originals: DataFrame) -> DataFrame:
-    """Family, band and family size of each original that shares a signature with another.
+def _followed_leaders(sketches: DataFrame) -> DataFrame:
+    """Per document and band, the ``leader`` of each signature that it shares and needs: the lowest id that has it.
 
-    The lowest id with a signature leads it, and the signature's family is the lowest leader that this
-    document follows. One such step gathers near copies, without chaining a whole corpus together.
+    The spare signatures are the commonest. The rarest that two similar sets share is spare for neither, because
+    both have all their other shared ones ahead of it.
     """
     postings = _linkable(sketches).select("doc_id", F.explode("signatures").alias("signature"))
     leaders = postings.groupBy("signature").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    leaders = stored(leaders.where(F.col("n") > 1).drop("n"))
-    band = F.col("signature").bitwiseAND((1 << _BAND_BITS) - 1).cast("int").alias("band")
-    followed = postings.join(leaders.hint("shuffle_hash"), "signature").select("doc_id", "leader", band)
-    followed = stored(followed.distinct())
-    homes = followed.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "family")
+    shared = postings.join(stored(leaders.where(F.col("n") > 1)).hint("shuffle_hash"), "signature")
+    shared = shared.withColumn("band", F.col("signature").bitwiseAND((1 << _BAND_BITS) - 1).cast("int"))
+    place = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("n"), "signature"))
+    spare = F.lit([n_spare(band) for band in range(1 << _BAND_BITS)])[F.col("band")]
+    needed = shared.withColumn("needed", place > spare).where("needed")
+    return stored(needed.select("doc_id", "leader", "band").distinct())
+
+
+def _family_members(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """Family, band and family size of each original that may be similar to another.
+
+    A signature's family is the lowest leader that its own leader follows. One such step gathers near copies,
+    without chaining a whole corpus together.
+    """
+    followed = _followed_leaders(sketches)
+    homes = followed.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "home")
     followed = followed.join(originals.select(F.col("original_id").alias("doc_id")), "doc_id", "left_semi")
-    members = stored(lookup_join(followed, homes, ["leader"], "doc_id").select(*_FAMILY, "doc_id").distinct())
+    housed = lookup_join(followed, homes, ["leader"], "doc_id", "left")
+    members = stored(housed.select(F.coalesce("home", "leader").alias("family"), "band", "doc_id").distinct())
     sizes = members.groupBy(*_FAMILY).agg(F.count("*").alias("n_members")).where(F.col("n_members") > 1)
     return stored(lookup_join(members, sizes, _FAMILY, "doc_id"))
 

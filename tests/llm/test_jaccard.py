@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airskill.llm.jaccard import Similarity, Tile, near_duplicate_components, similar_pairs
+from airskill.llm import jaccard
+from airskill.llm.jaccard import Similarity, Tile, n_spare, near_duplicate_components, similar_pairs
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words
 
@@ -42,13 +43,14 @@ def texts():
 
 @settings(deadline=None, max_examples=400)
 @given(st.integers(1, 300), st.sampled_from([0.3, 0.5, 0.8, 0.85, 1.0]), st.floats(0, 1), st.integers(0, 2**32))
-def test_sets_on_the_threshold_share_a_signature_and_pass_the_bitmaps(n_shared, threshold, split, seed):
+def test_sets_on_the_threshold_share_enough_signatures_and_pass_the_bitmaps(n_shared, threshold, split, seed):
     similarity = Similarity.of(5, threshold)
     n_union = similarity.largest_partner(n_shared)
     values = np.random.default_rng(seed).integers(2**64, size=n_union, dtype=np.uint64)
     own = round(split * (n_union - n_shared))
     sets = np.sort(values[: own + n_shared]), np.sort(values[own:])
-    assert set(similarity.signatures(sets[0])) & set(similarity.signatures(sets[1]))
+    band = max(map(len, sets)).bit_length()
+    assert np.count_nonzero(np.intersect1d(*map(similarity.signatures, sets)) % 32 == band) > n_spare(band)
     tile = Tile(pa.table({"label": [1, 2], "shingles": [each.tobytes() for each in sets]}), similarity)
     assert tile.all_links().tolist() == [[1, 2, n_shared, n_union]]
 
@@ -60,6 +62,14 @@ def test_bitmaps_rule_out_texts_that_only_share_a_passage():
     assert not Tile(pa.table({"label": range(50), "shingles": sets}), similarity).candidates(0).size
 
 
+def test_a_passage_in_every_document_brings_hardly_any_into_a_tile(spark):
+    random = Random(3)
+    passage = prose(random, 100)
+    docs = documents(spark, [f"{prose(random, random.randrange(200, 500))} {passage}" for _ in range(500)])
+    sketches = jaccard._sketches(docs, Similarity.of(5, 0.8))
+    assert jaccard._family_members(sketches, jaccard._originals(sketches)).count() < 5
+
+
 @pytest.mark.parametrize(("width", "percent", "block_sets"), [(4, 85, 2048), (5, 80, 2)])
 def test_components_are_those_of_brute_force(spark, texts, width, percent, block_sets):
     sets = {key: shingles(text, width) for key, text in enumerate(texts)}
