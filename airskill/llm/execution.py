@@ -1,9 +1,10 @@
-"""How the corpus operators read tables, run Python in tasks and keep intermediate results."""
+"""How the corpus operators read tables, run Python in tasks, join on hot keys and keep intermediate results."""
 
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
@@ -11,6 +12,9 @@ from airskill.session import materialize
 
 SLICE_BYTES = 4 << 20
 SMALL_TABLE_BYTES = 64 << 20
+ROWS_PER_SALT = 4096
+MAX_SALTS = 1 << 20
+SALTED_KEYS = 1 << 17
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,6 +39,25 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to ``lookup`` on keys of which any may be hot. ``counts`` has the number ``n`` of rows per key.
+
+    The rows of a hot key are salted by their column ``spread_by`` into up to ``MAX_SALTS`` parts of about
+    ``ROWS_PER_SALT``, and only its lookup rows are copied. At most the ``SALTED_KEYS`` commonest keys are broadcast
+    for this; any other has under 1 / ``SALTED_KEYS`` of the rows and stays in one part. Counts affect the work,
+    never the result.
+    """
+    hottest = counts.where(F.col("n") > ROWS_PER_SALT).orderBy(F.desc("n"), *keys).limit(SALTED_KEYS)
+    n_parts = F.least(F.ceil(F.col("n") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
+    hot, n_salts = F.broadcast(hottest.select(*keys, n_parts.alias("n_salts"))), F.coalesce("n_salts", F.lit(1))
+    salted = rows.join(hot, list(keys), "left").withColumn("salt", F.pmod(F.hash(spread_by), n_salts))
+    copies = lookup.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    joined = salted.drop("n_salts").join(copies.drop("n_salts").hint("shuffle_hash"), [*keys, "salt"], how)
+    return joined.drop("salt")
+
+
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of at most ``SLICE_BYTES`` or one row, which bounds a Python worker's memory."""
     if batch.nbytes > SLICE_BYTES and batch.num_rows > 1:
