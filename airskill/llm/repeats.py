@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from airskill.llm.execution import slices, stored, utf8, with_computed
+from airskill.llm.execution import slices, spread_join, stored, utf8, with_computed
 
 SHARD_BYTES = 1 << 18
 BUCKET_BYTES = 2 << 20
@@ -117,16 +117,16 @@ def _shared_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
 
     fields = "owner long, version long, anchor long, digest long, size int, starts array<int>"
     segments = stored(texts.select(*_TEXT, "bytes").mapInArrow(cut, fields))
-    shared = segments.groupBy("anchor").agg(F.sum(F.size("starts")).alias("n")).where(F.col("n") > 1)
-    return stored(segments.join(stored(shared.drop("n")).hint("shuffle_hash"), "anchor", "left_semi"))
+    shared = stored(segments.groupBy("anchor").agg(F.sum(F.size("starts")).alias("n")).where(F.col("n") > 1))
+    return stored(spread_join(segments, shared, ["anchor"], shared, "owner", "left_semi"))
 
 
 def _undecided(variants: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int]:
     """The variants of the anchors that have one that occurs only once, and their total size."""
-    buckets = variants.groupBy("anchor").agg(F.sum("size").alias("n_bytes"), F.every("whole").alias("decided"))
-    buckets = stored(buckets.where(~F.col("decided")).drop("decided"))
+    totals = F.count("*").alias("n"), F.sum("size").alias("n_bytes"), F.every("whole").alias("decided")
+    buckets = stored(variants.groupBy("anchor").agg(*totals).where(~F.col("decided")).drop("decided"))
     crowded = buckets.select("anchor", (F.col("n_bytes") > bucket_bytes).alias("crowded"))
-    return variants.join(crowded, "anchor"), buckets.agg(F.sum("n_bytes")).first()[0] or 0
+    return spread_join(variants, crowded, ["anchor"], buckets, "digest"), buckets.agg(F.sum("n_bytes")).first()[0] or 0
 
 
 def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
@@ -149,8 +149,8 @@ def _crowded_ranges(variants: DataFrame, min_bytes: int) -> DataFrame:
     offsets = F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes)).alias("low")
     window = F.xxhash64(F.substring("content", F.col("low") + 1, min_bytes)).alias("window")
     windows = variants.select("*", offsets).select(*_VARIANT, "low", window)
-    twice = stored(windows.groupBy("anchor", "window").count().where(F.col("count") > 1).drop("count"))
-    repeated = windows.join(twice.hint("shuffle_hash"), ["anchor", "window"], "left_semi")
+    twice = stored(windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where(F.col("n") > 1))
+    repeated = spread_join(windows, twice, ["anchor", "window"], twice, "digest", "left_semi")
     return repeated.select(*_VARIANT, "low", (F.col("low") + min_bytes).alias("high"))
 
 
@@ -158,7 +158,8 @@ def _covered_ranges(texts: DataFrame, min_bytes: int, bucket_bytes: int) -> Data
     """Per text with repeats, ranges ``start << 32 | end`` that together hold exactly its repeated windows."""
     segments = _shared_segments(texts, min_bytes)
     place = F.min(F.struct(*_TEXT, F.col("starts")[0].alias("start"))).alias("place")
-    variants = stored(segments.groupBy(*_VARIANT, "size").agg((F.sum(F.size("starts")) > 1).alias("whole"), place))
+    variants = segments.groupBy(*_VARIANT, "size").agg(F.sum(F.size("starts")).alias("n"), place)
+    variants = stored(variants).withColumn("whole", F.col("n") > 1)
     undecided, n_bytes = _undecided(variants, bucket_bytes)
     undecided = stored(_with_bytes(undecided, texts))
     ranges = (
@@ -167,7 +168,8 @@ def _covered_ranges(texts: DataFrame, min_bytes: int, bucket_bytes: int) -> Data
         .unionByName(_refined_ranges(undecided.where(~F.col("crowded")), n_bytes // SHARD_BYTES + 1, min_bytes))
         .unionByName(_crowded_ranges(undecided.where("crowded"), min_bytes))
     )
-    found = segments.join(stored(ranges), _VARIANT).select(*_TEXT, "low", "high", F.explode("starts").alias("start"))
+    found = spread_join(segments, stored(ranges), _VARIANT, variants, "owner")
+    found = found.select(*_TEXT, "low", "high", F.explode("starts").alias("start"))
     packed = F.shiftleft(F.col("start") + F.col("low"), 32) + F.col("start") + F.col("high")
     return stored(found.groupBy(*_TEXT).agg(F.collect_set(packed).alias("removed")))
 
