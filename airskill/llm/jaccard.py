@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from airskill.llm.execution import stored, utf8, with_computed
+from airskill.llm.execution import spread_join, stored, utf8, with_computed
 from airskill.operators.components import connected_components
 from airskill.operators.relational import lookup_join
 
@@ -160,8 +160,15 @@ def _linkable(sketches: DataFrame) -> DataFrame:
 
 
 def _originals(sketches: DataFrame) -> DataFrame:
-    """For each distinct set, the lowest id that has it."""
-    return stored(_linkable(sketches).groupBy("fingerprint").agg(F.min("doc_id").alias("original_id")))
+    """For each distinct set, the lowest id and the number of rows that have it."""
+    groups = _linkable(sketches).groupBy("fingerprint")
+    return stored(groups.agg(F.min("doc_id").alias("original_id"), F.count("*").alias("n")))
+
+
+def _with_original(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``original_id`` of each row whose set is one of ``originals``."""
+    rows = _linkable(sketches).select("doc_id", "fingerprint")
+    return spread_join(rows, originals, ["fingerprint"], originals, "doc_id").select("doc_id", "original_id")
 
 
 def _followed_leaders(sketches: DataFrame) -> DataFrame:
@@ -172,7 +179,8 @@ def _followed_leaders(sketches: DataFrame) -> DataFrame:
     """
     postings = _linkable(sketches).select("doc_id", F.explode("signatures").alias("signature"))
     leaders = postings.groupBy("signature").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    shared = postings.join(stored(leaders.where(F.col("n") > 1)).hint("shuffle_hash"), "signature")
+    leaders = stored(leaders.where(F.col("n") > 1))
+    shared = spread_join(postings, leaders, ["signature"], leaders, "doc_id")
     shared = shared.withColumn("band", F.col("signature").bitwiseAND((1 << _BAND_BITS) - 1).cast("int"))
     place = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("n"), "signature"))
     spare = F.lit([n_spare(band) for band in range(1 << _BAND_BITS)])[F.col("band")]
@@ -268,7 +276,7 @@ def near_duplicate_components(
         return _compare(dealt, n_open, sets, similarity, Tile.spanning_links, ["node", "component"])
 
     # First every block meets its family's first block, which connects nearly all that can be connected.
-    copies = _linkable(sketches).join(originals, "fingerprint").select("doc_id", "original_id")
+    copies = _with_original(sketches, originals.where(F.col("n") > 1))
     components = connected_components(connect(blocks, F.lit(1)).union(copies))
     # Of the pairs that have not met yet, only those with a member outside the largest component matter.
     unmet = blocks.where((F.col("n_blocks") > 2) & (F.col("block") > 0))
@@ -295,4 +303,4 @@ def similar_pairs(
     sets, blocks = _shingle_sets(docs, members, similarity), _in_blocks(members, block_sets)
     columns = ["left_id", "right_id", "n_shared", "n_union"]
     links = _compare(blocks, F.col("n_blocks"), sets, similarity, Tile.all_links, columns).distinct()
-    return links, _linkable(sketches).join(originals, "fingerprint").select("doc_id", "original_id")
+    return links, _with_original(sketches, originals)
