@@ -44,15 +44,17 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on keys of which any may be hot. ``counts`` has the number ``n`` of rows per key.
 
-    The rows of a hot key are salted by their column ``spread_by`` into up to ``MAX_SALTS`` parts of about
-    ``ROWS_PER_SALT``, and only its lookup rows are copied. At most the ``SALTED_KEYS`` commonest keys are broadcast
+    The rows of a hot key are salted into up to ``MAX_SALTS`` parts of about ``ROWS_PER_SALT``, and only its lookup
+    rows are copied. The salt comes from the column ``spread_by`` and the row's partition, so that it splits a mass
+    of repeated rows too and is the same in a retried task. At most the ``SALTED_KEYS`` commonest keys are broadcast
     for this; any other has under 1 / ``SALTED_KEYS`` of the rows and stays in one part. Counts affect the work,
     never the result.
     """
     hottest = counts.where(F.col("n") > ROWS_PER_SALT).orderBy(F.desc("n"), *keys).limit(SALTED_KEYS)
     n_parts = F.least(F.ceil(F.col("n") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
     hot, n_salts = F.broadcast(hottest.select(*keys, n_parts.alias("n_salts"))), F.coalesce("n_salts", F.lit(1))
-    salted = rows.join(hot, list(keys), "left").withColumn("salt", F.pmod(F.hash(spread_by), n_salts))
+    salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), n_salts)
+    salted = rows.join(hot, list(keys), "left").withColumn("salt", salt)
     copies = lookup.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     joined = salted.drop("n_salts").join(copies.drop("n_salts").hint("shuffle_hash"), [*keys, "salt"], how)
     return joined.drop("salt")

@@ -175,14 +175,16 @@ def _followed_leaders(sketches: DataFrame) -> DataFrame:
     """Per document and band, the ``leader`` of each signature that it shares and needs: the lowest id that has it.
 
     The spare signatures are the commonest. The rarest that two similar sets share is spare for neither, because
-    both have all their other shared ones ahead of it.
+    both have all their other shared ones ahead of it. Rows are ranked within the ``lot`` that they were read in, so
+    a mass of rows with one id does not meet in a task.
     """
-    postings = _linkable(sketches).select("doc_id", F.explode("signatures").alias("signature"))
+    rows = _linkable(sketches).select("doc_id", "signatures", F.spark_partition_id().alias("lot"))
+    postings = rows.select("doc_id", "lot", F.explode("signatures").alias("signature"))
     leaders = postings.groupBy("signature").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
     leaders = stored(leaders.where(F.col("n") > 1))
     shared = spread_join(postings, leaders, ["signature"], leaders, "doc_id")
     shared = shared.withColumn("band", F.col("signature").bitwiseAND((1 << _BAND_BITS) - 1).cast("int"))
-    place = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("n"), "signature"))
+    place = F.row_number().over(Window.partitionBy("doc_id", "lot", "band").orderBy(F.desc("n"), "signature"))
     spare = F.lit([n_spare(band) for band in range(1 << _BAND_BITS)])[F.col("band")]
     needed = shared.withColumn("needed", place > spare).where("needed")
     return stored(needed.select("doc_id", "leader", "band").distinct())

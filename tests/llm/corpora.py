@@ -1,6 +1,7 @@
 """Small corpora for tests. All their words, names, numbers and keys are made up."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,3 +40,21 @@ def in_order(rows: DataFrame, *columns: str) -> list:
     """The values of one column, or tuples of several, by ``doc_id``."""
     ordered = sorted(rows.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
     return [row[columns[0]] if len(columns) == 1 else tuple(row[column] for column in columns) for row in ordered]
+
+
+@contextmanager
+def as_at_scale(spark: SparkSession) -> Iterator[None]:
+    """Plan as for large tables: nothing is small enough to broadcast, and shuffles keep many partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

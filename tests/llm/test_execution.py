@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from airskill.llm import execution
 from airskill.llm.execution import spread_join
+from tests.llm.corpora import as_at_scale
 
 N_ROWS = 30_000
-COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.fixture
@@ -29,13 +29,12 @@ def test_a_spread_join_gives_the_rows_of_a_plain_one(tables, monkeypatch, how, s
     assert Counter(spread.collect()) == Counter(rows.join(lookup, "key", how).collect())
 
 
-def test_no_task_gets_much_of_a_hot_key(spark, tables):
+@pytest.mark.parametrize("repeated", [False, True])
+def test_no_task_gets_much_of_a_hot_key(spark, tables, repeated):
     rows, lookup, counts = tables
+    rows = rows.repartition(32, "id").withColumn("id", F.lit(0)) if repeated else rows
     joined = spread_join(rows, lookup, ["key"], counts, "id", "left_semi")
-    spark.conf.set(COALESCING, "false")
-    try:
+    with as_at_scale(spark):
         placed = joined.select("key", F.spark_partition_id()).collect()
-    finally:
-        spark.conf.unset(COALESCING)
     per_task = Counter(task for key, task in placed if key == 0)
     assert per_task.total() == N_ROWS // 2 and max(per_task.values()) < per_task.total() / 4

@@ -98,6 +98,13 @@ def test_repeated_and_null_ids_a_hot_group_long_texts_and_clashing_columns(spark
     assert found[8:] == [(key, 100) for key, _ in hot]
 
 
+def test_rows_repeated_in_many_partitions_link_like_one(spark):
+    text = prose(Random(4), 90)
+    rows = [(9, text)] * 400 + [(4, f"{text} end"), (5, prose(Random(5), 90))]
+    found = rows_of(near_duplicate_components(documents(spark, rows).repartition(16)), "doc_id", "component_id")
+    assert found == [(4, 4), (5, 5)] + [(9, 4)] * 400
+
+
 def test_no_rows_and_bad_settings(spark):
     assert near_duplicate_components(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
