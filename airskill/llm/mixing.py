@@ -2,7 +2,8 @@
 
 A source is taken whole as often as fits its target. For what remains, its documents are counted by exact
 length; most of that budget is shared out in proportion, which keeps the distribution of lengths, and a
-bounded knapsack fills the rest to the word. Seeded draws then pick so many documents of each length.
+bounded knapsack fills the rest to the word. Of each length, so many documents are taken in the order of a
+seeded draw. The plan holds only the last draw that is taken, so every row can be decided where it lies.
 """
 
 from collections.abc import Sequence
@@ -13,10 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airskill.functions.text import named
-from airskill.llm.execution import stored
+from airskill.llm.execution import spread_join, stored
+from airskill.operators.sequences import Ordering, with_row_number
+from airskill.session import fits_broadcast
 
 KNAPSACK_WORDS = 1 << 16
-DRAW_SLICES = 4096
+SLICE_BITS = 12
+
+_LENGTH = ["group", "size"]
 
 
 def _size() -> Column:
@@ -95,7 +100,7 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFra
 
 
 def _plan_lengths(histogram: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """Per source and length, the whole passes and the number of documents to take once more."""
+    """Per source and length, the whole passes (``epochs``) and how many documents to take once more (``quota``)."""
 
     def plan(source: pa.Table) -> pa.Table:
         source = source.sort_by("size")
@@ -109,6 +114,45 @@ def _plan_lengths(histogram: DataFrame, targets: DataFrame, seed: int) -> DataFr
     return histogram.join(targets, "group").groupBy("group").applyInArrow(plan, fields)
 
 
+def _where_quota_ends(counts: DataFrame, order: str) -> DataFrame:
+    """Of each length's counts ``n``, taken in ``order``, that in which the ``quota`` ends, with what is left of it."""
+    earlier, last = F.col("earlier"), F.greatest("quota", F.lit(1))
+    running = counts.withColumn("earlier", F.sum("n").over(Window.partitionBy(*_LENGTH).orderBy(order)) - F.col("n"))
+    ending = running.where((earlier < last) & (last <= earlier + F.col("n")))
+    return ending.withColumn("quota", F.col("quota") - earlier).drop("earlier")
+
+
+def _with_cutoffs(plan: DataFrame, draws: DataFrame) -> DataFrame:
+    """Add each length's ``cutoff``: all lower draws are taken, and ``quota`` of the ``n`` rows with that very draw.
+
+    Counts by the leading bits of the draw lead to the one slice that must be ranked, so no task gets a hot length.
+    """
+    draws = draws.withColumn("slice", F.shiftright("draw", 64 - SLICE_BITS))
+    slices = draws.groupBy(*_LENGTH, "slice").agg(F.sum("n").alias("n"))
+    last_slices = _where_quota_ends(slices.join(plan, _LENGTH), "slice").drop("n")
+    last_draws = _where_quota_ends(draws.join(last_slices, [*_LENGTH, "slice"]), "draw")
+    return last_draws.drop("slice").withColumnRenamed("draw", "cutoff")
+
+
+def _with_choice(rows: DataFrame, plan: DataFrame, histogram: DataFrame) -> DataFrame:
+    """Add the plan of each row's length, and whether the row is ``chosen`` for the last, partial pass."""
+    if fits_broadcast(plan):
+        planned = rows.join(F.broadcast(plan), _LENGTH)
+    else:
+        planned = spread_join(rows, plan, _LENGTH, histogram, "draw")
+    draw, cutoff, quota = F.col("draw"), F.col("cutoff"), F.col("quota")
+    decided = planned.withColumn("chosen", (draw < cutoff) | ((draw == cutoff) & (quota > 0)))
+    ends_among_repeats = (quota > 0) & (quota < F.col("n"))
+    if plan.where(ends_among_repeats).isEmpty():
+        return decided
+    # Repeated rows have one draw. Where only some of them are wanted, they are numbered block by block.
+    is_tied = ends_among_repeats & (draw == cutoff)
+    places = {"position": F.monotonically_increasing_id(), "block": F.spark_partition_id()}
+    tied = stored(planned.where(is_tied).withColumns(places))
+    numbered = with_row_number(tied, Ordering(_LENGTH, F.col("position"), F.col("block")), "number")
+    return decided.where(~is_tied).union(numbered.select(*planned.columns, F.col("number") <= quota))
+
+
 def mix_sources(
     docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_epochs: int = 1, seed: int = 0
 ) -> DataFrame:
@@ -118,25 +162,22 @@ def mix_sources(
     ``weight`` rows of ``weights``, none getting more than ``max_epochs`` times its own. Null is a source like
     any other, and one without a weight gets nothing. A null text has size 0 and is taken only with whole
     passes. Repeated rows count separately. The choice depends on ``seed``, ids and texts, not on partitioning.
+    Further columns pass through, and an empty table stays empty. Texts are not shuffled as long as the plan,
+    one row per source and length, is small enough to broadcast.
     """
-    draw = F.xxhash64("doc_id", "text", F.lit(seed))
-    # The documents of a source and length are ranked in slices, so that no task gets a whole hot group.
-    cell = [_group(), _size(), F.pmod(draw, F.lit(DRAW_SLICES)).alias("slice")]
-    cells = stored(docs.select(*cell).groupBy("group", "size", "slice").agg(F.count("*").alias("n")))
-    histogram = cells.groupBy("group", "size").agg(F.sum("n").alias("n"))
+    drawn = [_group(), _size(), F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")]
+    draws = stored(docs.select(*drawn).groupBy(*_LENGTH, "draw").agg(F.count("*").alias("n")))
+    histogram = stored(draws.groupBy(*_LENGTH).agg(F.sum("n").alias("n")))
 
     weights = weights.groupBy(_group()).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = cells.groupBy("group").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
+    sources = histogram.groupBy("group").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     sources = stored(sources.join(weights, "group", "left").fillna(0, "weight"))
-    plan = _plan_lengths(histogram, _with_targets(sources, volume, max_epochs), seed)
-    earlier = F.sum("n").over(Window.partitionBy("group", "size").orderBy("slice")) - F.col("n")
-    plan = stored(cells.join(plan, ["group", "size"]).withColumn("quota", F.col("quota") - earlier).drop("n"))
+    plan = stored(_with_cutoffs(_plan_lengths(histogram, _with_targets(sources, volume, max_epochs), seed), draws))
 
-    keys, added = ["group", "size", "slice"], ["size", "source_size", "target", "n_copies"]
+    added = ["size", "source_size", "target", "n_copies"]
     kept = {f"c{index}": name for index, name in enumerate(docs.columns) if name.lower() not in added}
-    rows = docs.select(*(named(name).alias(alias) for alias, name in kept.items()), *cell, draw.alias("draw"))
-    chosen = F.row_number().over(Window.partitionBy(*keys).orderBy("draw")) <= F.col("quota")
-    rows = rows.join(plan.hint("shuffle_hash"), keys).withColumn("n_copies", F.col("epochs") + chosen.cast("long"))
+    rows = docs.select(*(named(name).alias(alias) for alias, name in kept.items()), *drawn)
+    rows = _with_choice(rows, plan, histogram).withColumn("n_copies", F.col("epochs") + F.col("chosen").cast("long"))
     return rows.select(*kept, *added).toDF(*kept.values(), *added)
 
 

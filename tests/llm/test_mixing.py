@@ -5,12 +5,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from airskill.llm import queries
+from airskill.llm import execution, mixing, queries
 from airskill.llm.mixing import fit_subset_sum, length_quotas, mix_sources, repeat_rows, weights_in_turn
 from tests.building import table
 from tests.comparing import rows_of
-from tests.llm.corpora import documents, in_order, with_clashes
+from tests.llm.corpora import as_at_scale, documents, in_order, with_clashes
 
 WEIGHTS = "source string, weight double"
 
@@ -69,6 +70,34 @@ def test_the_choice_follows_the_seed_and_not_the_partitioning(spark):
     assert sum(size * n for size, n in first) == round(0.4 * sum(size for size, _ in first))
 
 
+def test_the_lowest_draws_of_each_length_are_taken_whether_or_not_the_plan_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLICE_BITS", 3)
+    random = Random(2)
+    docs = documents(spark, ["w " * random.choice([3, 4, 7]) for _ in range(2000)])
+    docs = docs.withColumn("own_draw", F.xxhash64("doc_id", "text", F.lit(0)))
+    weights = table(spark, WEIGHTS, [(None, 1.0)])
+    mixed = in_order(mix_sources(docs, weights, 0.45), "size", "own_draw", "n_copies")
+    with as_at_scale(spark):
+        assert in_order(mix_sources(docs, weights, 0.45), "size", "own_draw", "n_copies") == mixed
+    assert sorted(mixed) == sorted(mixed, key=lambda row: (row[0], -row[2], row[1]))
+    assert sum(size * n for size, _, n in mixed) == round(0.45 * sum(size for size, *_ in mixed))
+
+
+def test_texts_are_not_shuffled(spark):
+    mixed = mix_sources(documents(spark, ["a b", "c", "d e f"]), table(spark, WEIGHTS, [(None, 1.0)]), 0.5)
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_quota_can_end_amid_a_mass_of_repeated_rows_without_gathering_them(spark, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_SALT", 100)
+    docs = spark.range(0, 32_000, 1, 32).selectExpr("1L AS doc_id", "'a b' AS text", "string(NULL) AS source")
+    with as_at_scale(spark):
+        mixed = mix_sources(docs, table(spark, WEIGHTS, [(None, 1.0)]), 1.3, max_epochs=2)
+        placed = mixed.select("n_copies", F.spark_partition_id()).collect()
+    assert Counter(n_copies for n_copies, _ in placed) == {1: 22_400, 2: 9_600}
+    assert max(Counter(task for _, task in placed).values()) < 32_000 / 3
+
+
 def test_odd_rows_unweighted_sources_clashing_columns_and_no_rows(spark):
     rows = [(1, "a b", None, "x")] * 3 + [(None, "a b", None, "x")]
     rows += [(2, "w " * 200_000, None, "y"), (3, None, None, "z")]
