@@ -103,7 +103,7 @@ class ByteNetwork:
 def _sample_excerpts(labelled: DataFrame, max_documents: int) -> list[tuple[str, str]]:
     """Language and excerpt of up to ``max_documents`` rows, drawn by hash and evenly over the languages."""
     labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-    counts = labelled.groupBy("lang").count().collect()
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_documents).collect()
     if not counts:
         return []
     rows_of = F.create_map(*(F.lit(value) for lang, count in counts for value in (lang, float(count))))
@@ -121,7 +121,8 @@ def train_language_model(
     """Fit the network to ``text`` and ``lang``, on one excerpt each of at most ``max_documents`` rows.
 
     Rows without a language or without a letter teach nothing. With no other rows, the model knows no
-    language. The result does not depend on the order or partitioning of the rows.
+    language. Should there be more languages than ``max_documents``, the sample is of the commonest. The result
+    does not depend on the order or partitioning of the rows.
     """
     sample, random = _sample_excerpts(labelled, max_documents), np.random.default_rng(seed)
     network = ByteNetwork.untrained(sorted({lang for lang, _ in sample}), filters, random)

@@ -45,9 +45,12 @@ def _keeps_columns(stage: Stage) -> Stage:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those that are not clearly in a language of the labelled ones.
 
-    A document needs no label of its own, but if none has one, no language is known and all go.
+    A document needs no label of its own. If none has one, no language can be rejected and all with a letter stay.
     """
-    identified = identify_language(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_language(docs, model)
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE))
 
 

@@ -41,6 +41,11 @@ def test_texts_without_a_language_go_and_then_all_but_one_of_each_group(stages):
     assert in_order(stages["jaccard_join"], "doc_id") == [*range(40), 44, 45, None]
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_a_letter(spark):
+    docs = documents(spark, ["Some words.", None, "12 34 !", "ß"])
+    assert in_order(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [0, 3]
+
+
 def test_only_personal_data_is_rewritten(stages):
     before, after = (in_order(stages[name], "text", "n_chars") for name in ("jaccard_join", "pii"))
     assert [new for old, new in zip(before, after, strict=True) if old != new] == [("Thing on [EMAIL] there wher.", 28)]
