@@ -165,7 +165,7 @@ def _compact(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     compact_staging(warehouse)
     for table in (warehouse.load_runs, warehouse.test_results):
-        table.replace(table.read().hint("rebalance"))
+        table.rewrite(lambda stored: stored.hint("rebalance"))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -32,6 +32,7 @@ def compact_staging(warehouse: Warehouse) -> None:
 
     def compact(feed: Feed, archive: PartitionedTable) -> None:
         staging = warehouse.tables[feed.staging_table]
+        staging.recover()
         judged = materialize(with_obsolete(staging.read(), warehouse.load_runs.read(), feed))
         runs = archive.merge(judged.where("obsolete"), partial(overwrite_rows, keys=["run_id", "loaded_at", *feed.key]))
         staging.replace_partitions(select_members(judged.where(~F.col("obsolete")), "run_id", runs), runs)

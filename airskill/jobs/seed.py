@@ -18,8 +18,8 @@ def seed_stations(
     """Upsert each station's newest usable feature, if its code is among ``station_codes`` (None for all)."""
     newest = newest_entries(usable_stations(parse_stations(payloads)), "station_id")
     batch = select_members(newest, "station_code", station_codes)
-    table = warehouse.dim_station
-    table.replace(upsert_dimension(table.read(), batch, "station_id", as_of, defaults={"is_active": True}))
+    defaults = {"is_active": True}
+    warehouse.dim_station.rewrite(lambda stored: upsert_dimension(stored, batch, "station_id", as_of, defaults))
 
 
 def seed_indicators(
@@ -31,5 +31,5 @@ def seed_indicators(
 ) -> None:
     """Upsert the newest named item of each selected indicator. One without a forecast code is an error."""
     named_items = complete_rows(parse_indicators(payloads, indicator_ids, codes), ["indicator_name"])
-    table = warehouse.dim_indicator
-    table.replace(upsert_dimension(table.read(), newest_entries(named_items, "indicator_id"), "indicator_id", as_of))
+    batch = newest_entries(named_items, "indicator_id")
+    warehouse.dim_indicator.rewrite(lambda stored: upsert_dimension(stored, batch, "indicator_id", as_of))

@@ -1,4 +1,4 @@
-"""Listing, creating and moving files on any file system that Spark can reach. Nothing here deletes."""
+"""Listing, creating and moving files on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +32,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that the caller has just made, with what is left in it."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not in use."""
     (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)

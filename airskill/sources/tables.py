@@ -2,8 +2,9 @@
 
 Rows are appended by Spark's writer. To rewrite a table or some of its partitions, Spark writes them beside the
 table and the folders then change places, as in a dynamic partition overwrite. Unlike that, the rows are written
-only once and nothing is deleted: earlier files are kept under ``_replaced``. A failed write leaves the table as it
-was, but changing places is not atomic, so there must be one writer per table and readers must start anew.
+only once and none is deleted: earlier files are kept under ``_replaced``. A failed write leaves the table as it
+was. Changing places takes two renames, so there must be one writer per table and readers must start anew; if
+the writer stops between the two, the next one makes up the second.
 """
 
 import time
@@ -60,8 +61,17 @@ class Table:
 
     def create(self) -> None:
         """Create the table unless it exists."""
+        self.recover()
         files.make_folder(self.spark, self.path)
 
+    def recover(self) -> None:
+        """Put in place any new folder whose predecessor a stopped writer had already moved aside."""
+        for written in files.matching_paths(self.spark, self._side_folders("*")[0]):
+            incoming, replaced = self._side_folders(written.rpartition("/")[2])
+            for part in self._parts_in(written):
+                if files.exists(self.spark, replaced + part) and not files.exists(self.spark, self.path + part):
+                    files.move(self.spark, incoming + part, self.path + part)
+
     def scan(self) -> DataFrame:
         """The rows with all columns that the folder has."""
         if not self.exists():
@@ -74,24 +84,34 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
+        self.recover()
         self._writer(rows).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table, its whole content."""
-        incoming, replaced = self._side_folders()
+        incoming, replaced = self._side_folders(time.time_ns())
         self._writer(rows).parquet(incoming)
         self._change_places(incoming, self.path, replaced)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Make ``change(stored rows)`` the whole content."""
+        self.recover()
+        self.replace(change(self.read()))
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.fields))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._conformed(rows).write
 
-    def _side_folders(self) -> list[str]:
-        (layer, _, name), stamp = self.path.rpartition("/"), time.time_ns()
+    def _side_folders(self, stamp: int | str) -> list[str]:
+        layer, _, name = self.path.rpartition("/")
         return [f"{layer}/{side}/{name}/{stamp}" for side in ("_incoming", "_replaced")]
 
+    def _parts_in(self, folder: str) -> list[str]:
+        """The endings of the paths under ``folder`` that change places one by one."""
+        return [""]
+
     def _change_places(self, incoming: str, current: str, replaced: str) -> None:
         for source, target in ((current, replaced), (incoming, current)):
             if files.exists(self.spark, source):
@@ -135,11 +155,14 @@ class PartitionedTable(Table):
         Rebalancing splits a large partition over many tasks and gives a small one a single file. Rows
         that were just shuffled and fall into few partitions can do without it.
         """
-        incoming, replaced = self._side_folders()
-        if partitions and rows is not None:
+        incoming, replaced = self._side_folders(time.time_ns())
+        if written := bool(partitions) and rows is not None:
             self._writer(rows, rebalance).parquet(incoming)
         for value in set(partitions):
             self._change_places(*(self._folder(root, value) for root in (incoming, self.path, replaced)))
+        if written:
+            # The write above made this folder. Without it, recovery lists only the writes that were stopped.
+            files.remove_folder(self.spark, incoming)
 
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], touched: Collection | None = None
@@ -150,6 +173,7 @@ class PartitionedTable(Table):
         """
         touched = self.partitions_of(batch) if touched is None else sorted(touched)
         if touched:
+            self.recover()
             self.replace_partitions(combine(self.read(touched), batch), touched)
         return touched
 
@@ -159,5 +183,8 @@ class PartitionedTable(Table):
         placed = placed.hint("rebalance", name) if rebalance else placed
         return placed.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
 
+    def _parts_in(self, folder: str) -> list[str]:
+        return [path[path.rindex("/") :] for path in files.matching_paths(self.spark, self._folder(folder, "*"))]
+
     def _folder(self, root: str, value: int | str) -> str:
         return f"{root}/{self.partitioning.name}={value}"

@@ -103,6 +103,7 @@ class Warehouse:
 
         def copy(name: str) -> None:
             table, rows = self.tables[name], scan_table(self.spark, data_dir, name)
+            table.recover()
             if not (table.exists() and table.scan().inputFiles()):
                 table.replace(rows.withColumns({c: F.lit(None) for c in table.fields.names if c not in rows.columns}))
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airskill.schemas import TABLES
 from airskill.session import cached, fit_to_local_cores
 from airskill.sources import files
+from airskill.sources.tables import Table
 from airskill.sources.warehouse import Warehouse
 
 Clock = Callable[[], datetime]
@@ -78,6 +79,9 @@ class StreamJob(ABC):
             with cached(batch) if self.cache_batches else nullcontext():
                 self.store(batch, batch_id)
 
+        for table in vars(self).values():
+            if isinstance(table, Table):
+                table.recover()
         # Adaptive execution cannot merge state partitions, and each one costs a commit per batch.
         fit_to_local_cores(self.spark)
         writer = self.stream().writeStream.foreachBatch(store)

@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airskill.session import shared_folder
+from airskill.sources import files
 from airskill.sources.tables import ByDay, ByNumber, PartitionedTable, Table
 from tests.building import at, table
 from tests.comparing import rows_of
@@ -17,6 +19,21 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).withColumn("value", F.when(F.col("value") > 5, F.raise_error("lost")).otherwise(1.0))
 
 
+@contextmanager
+def stopped_between_renames():
+    """Let a writer move a folder aside, and stop it before the new one is in place."""
+    move = files.move
+
+    def move_aside_only(spark, source: str, target: str) -> None:
+        if "/_incoming/" in source:
+            raise OSError("stopped")
+        move(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "move", move_aside_only)
+        yield
+
+
 def test_a_table_is_appended_to_and_rewritten_from_itself_and_its_earlier_files_are_kept(spark, tmp_path):
     stored = Table(spark, f"{tmp_path}/values", SCHEMA)
     assert stored.read().isEmpty()
@@ -56,6 +73,33 @@ def test_a_failed_write_changes_nothing_and_a_partition_can_be_emptied(spark, tm
     assert stored.read([1]).isEmpty() and stored.partitions() == [3]
 
 
+def test_a_day_that_a_stopped_merge_moved_aside_is_not_lost_to_the_next(spark, tmp_path):
+    stored = PartitionedTable(spark, f"{tmp_path}/days", SCHEMA, ByDay("moment"))
+    rows = [(run, at(run), 1.0) for run in (1, 2, 3)]
+    stored.replace(table(spark, SCHEMA, rows[:1]))
+    with stopped_between_renames():
+        stored.merge(table(spark, SCHEMA, rows[1:2]), DataFrame.union)
+    assert stored.partitions() == []
+
+    stored.merge(table(spark, SCHEMA, rows[2:]), DataFrame.union)
+    assert rows_of(stored.read()) == rows
+    assert len(list((tmp_path / "_incoming/days").iterdir())) == 1
+
+
+def test_a_whole_table_is_recovered_too_but_never_from_a_failed_write(spark, tmp_path):
+    stored, rows = Table(spark, f"{tmp_path}/values", SCHEMA), [(1, at(0), 2.0), (2, at(0), 9.0)]
+    with pytest.raises(PySparkException, match="lost"):
+        stored.replace(failing(table(spark, SCHEMA, rows)))
+    stored.recover()
+    assert not stored.exists()
+
+    stored.replace(table(spark, SCHEMA, rows[:1]))
+    with stopped_between_renames():
+        stored.replace(table(spark, SCHEMA, rows))
+    stored.rewrite(lambda current: current)
+    assert rows_of(stored.read()) == rows
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
