@@ -1,13 +1,15 @@
 """Preparing text corpora for training language models. Nothing else in the library imports this package.
 
-``licenses``  licence notices and texts        ``bpe``      byte-level BPE encoding and decoding
-``language``  language identification          ``secrets``  keys, tokens and passwords
-``jaccard``   near-duplicate documents         ``pii``      personal data
-``repeats``   passages that occur twice        ``search``   exact top-k vector search
-``quality``   content and boilerplate lines    ``mixing``   sources mixed to target weights
-
-Documents have an integer ``doc_id`` and a ``text``. An operator that adds columns replaces those of the
-same name. ``queries`` applies each operator to a folder of Parquet tables.
+``licenses``  licence notices and texts         ``bpe``           byte-level BPE encoding and decoding
+``language``  language identification           ``token_counts``  tokens per document, without encoding
+``jaccard``   near-duplicate documents          ``mixing``        sources mixed to target weights
+``repeats``   passages that occur twice         ``search``        exact top-k vector search
+``quality``   content and boilerplate lines     ``whitening``     embeddings with identity covariance
+``secrets``   keys, tokens and passwords        ``negatives``     hard negatives for contrastive training
+``pii``       personal data
+
+Documents have an integer ``doc_id`` and a ``text``, vectors an integer ``vec_id`` and an ``embedding``. An operator
+that adds columns replaces those of the same name. ``queries`` applies each operator to a folder of Parquet tables.
 """
 
 from airskill.session import ship_with_tasks

@@ -12,7 +12,7 @@ from tests.llm.corpora import in_order
 from tests.llm.test_pii import PLAIN_PATTERNS, verified_spans
 
 
-@pytest.mark.parametrize("name", ["jaccard_join", "exact_search"])
+@pytest.mark.parametrize("name", ["jaccard_join", "exact_search", "hard_negatives"])
 def test_a_report_matches_its_sql(spark, sample_dir, name):
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings"):
