@@ -20,7 +20,11 @@ from airskill.operators.relational import with_evaluated
 from airskill.session import materialize
 from airskill.sources.responses import distinct_payloads
 
+MAX_COLUMNS = 10_000
+OTHER_FIELDS = "other_fields"
+
 _RECORD_KEY = ["payload_id", "position"]
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 def _documents(payloads: DataFrame) -> DataFrame:
@@ -39,8 +43,9 @@ def json_records(payloads: DataFrame, record_path: str | None = None) -> DataFra
         records = json_elements(json_field(document, record_path))
     else:
         # A variant sorts its members by name, so their order is taken from the text.
-        members = F.transform(F.json_object_keys("payload"), lambda key: json_members(document)[key])
-        first_array = F.get(F.array_compact(F.transform(members, json_elements)), 0)
+        arrays = F.map_filter(json_members(document), lambda _, member: json_elements(member).isNotNull())
+        in_text_order = F.array_intersect(F.json_object_keys("payload"), F.map_keys(arrays))
+        first_array = json_elements(arrays[F.get(in_text_order, 0)])
         in_object = F.when(json_members(document).isNotNull(), F.coalesce(first_array, F.array(document)))
         records = F.coalesce(json_elements(document), in_object)
     return _documents(payloads).select("payload_id", "loaded_at", F.posexplode(records).alias("position", "record"))
@@ -54,6 +59,20 @@ def unreadable_documents(payloads: DataFrame) -> DataFrame:
     return _documents(payloads).where(~nested).select("payload_id", "loaded_at", problem.alias("problem"))
 
 
+def _depth(value: Column) -> Column:
+    """How deep the objects of a variant are nested, from the braces outside its strings."""
+
+    def state(level: Column, deepest: Column) -> Column:
+        return F.struct(level.alias("level"), deepest.alias("deepest"))
+
+    def follow(last: Column, brace: Column) -> Column:
+        level = last["level"] + F.when(brace == "{", 1).otherwise(-1)
+        return state(level, F.greatest(level, last["deepest"]))
+
+    braces = F.regexp_replace(F.to_json(value), r'"(?:[^"\\]++|\\.)*+"|[^{}"]++', "")
+    return F.aggregate(F.split(braces, ""), state(F.lit(0), F.lit(0)), follow)["deepest"]
+
+
 def leaf_fields(record: Column) -> Column:
     """A variant object as an array of its values, each with its dotted ``field_name``.
 
@@ -73,30 +92,70 @@ def leaf_fields(record: Column) -> Column:
         nested = F.exists(fields, lambda field: json_members(field["value"]).isNotNull())
         return F.when(nested, F.flatten(F.transform(fields, opened))).otherwise(fields)
 
-    # A record is no deeper than the number of objects in its type.
-    levels = F.array_repeat(F.lit(0), F.regexp_count(F.schema_of_variant(record), F.lit("OBJECT<")) - 1)
-    leaves = F.aggregate(levels, members(record, F.lit("")), open_level)
+    leaves = F.aggregate(F.array_repeat(F.lit(0), _depth(record) - 1), members(record, F.lit("")), open_level)
     return F.filter(leaves, lambda field: json_kind(field["value"]).isNotNull())
 
 
-def flatten_json(payloads: DataFrame, record_path: str | None = None) -> DataFrame:
+def with_fields(records: DataFrame) -> DataFrame:
+    """Put ``fields`` in the place of ``record``: its :func:`leaf_fields` by name, each with a number ``repeat``.
+
+    A key may hold dots itself, so a name can recur within a record; ``repeat`` counts from 0. One sort brings equal
+    names together, which keeps the work close to linear in the number of fields.
+    """
+    order, starts = F.col("order"), F.col("starts")
+
+    def is_start(at: Column) -> Column:
+        return ~F.get(order, at)["field_name"].eqNullSafe(F.get(order, at - 1)["field_name"])
+
+    def namesakes(start: Column, number: Column) -> Column:
+        def field(_: Column, repeat: Column) -> Column:
+            return F.col("leaves")[order[start + repeat]["at"]].withField("repeat", repeat)
+
+        return F.transform(F.array_repeat(start, F.coalesce(F.get(starts, number + 1), start) - start), field)
+
+    names = F.transform("leaves", lambda leaf, at: F.struct(leaf["field_name"].alias("field_name"), at.alias("at")))
+    rows = with_evaluated(records, leaves=leaf_fields(F.col("record")))
+    rows = with_evaluated(rows, order=F.sort_array(names))
+    rows = with_evaluated(rows, starts=F.filter(F.sequence(F.lit(0), F.array_size(order)), is_start))
+    rows = with_evaluated(rows, fields=F.flatten(F.transform(starts, namesakes)))
+    return rows.drop("record", "leaves", "order", "starts")
+
+
+def flatten_json(payloads: DataFrame, record_path: str | None = None, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """The :func:`json_records` as a table with one text column per dotted field name; arrays become JSON.
 
-    The documents are parsed once, into a map per record. Its keys, however many, become the columns.
+    The documents are parsed once. Should they have more than ``max_columns`` fields, as where keys are ids, the
+    commonest become columns and a last column ``other_fields`` holds each record's remaining ones as JSON.
     """
-    records = with_evaluated(json_records(payloads, record_path), fields=leaf_fields(F.col("record")))
-    keys = F.transform("fields", lambda field, index: F.concat_ws("#", field["field_name"], _repeats(field, index)))
-    cells = F.map_from_arrays(keys, F.transform("fields.value", json_text))
-    records = materialize(records.select(*_RECORD_KEY, cells.alias("cells")))
-    found = (key.rpartition("#") for (key,) in records.select(F.explode(F.map_keys("cells"))).distinct().collect())
-    columns = sorted((name, int(repeat)) for name, _, repeat in found)
-    flat = records.select(*_RECORD_KEY, *(F.col("cells")[f"{name}#{repeat}"] for name, repeat in columns))
-    return flat.toDF(*_unambiguous([*_RECORD_KEY, *(name for name, _ in columns)]))
+
+    def cell(field: Column) -> Column:
+        name, repeat = field["field_name"], field["repeat"]
+        key = F.concat(F.lit("c"), F.sha2(F.concat_ws("#", name, repeat), 224))
+        parts = {"key": key, "field_name": name, "repeat": repeat, "value": json_text(field["value"])}
+        return F.struct(*(part.alias(alias) for alias, part in parts.items()))
+
+    records = with_fields(json_records(payloads, record_path))
+    records = materialize(records.select(*_RECORD_KEY, F.transform("fields", cell).alias("cells")))
+    found = records.select(F.inline("cells")).groupBy("field_name", "repeat", "key").count()
+    commonest = found.orderBy(F.desc("count"), "field_name", "repeat").limit(max_columns + 1).collect()
+    columns = sorted(commonest[:max_columns])
+    keys, names = [column.key for column in columns], [column.field_name for column in columns]
+    parts = [_spread(keys)] if keys else []
+    if len(commonest) > max_columns:
+        parts, names = [*parts, _remainder(keys)], [*names, OTHER_FIELDS]
+    return records.select(*_RECORD_KEY, *parts).toDF(*_unambiguous([*_RECORD_KEY, *names]))
+
+
+def _spread(keys: Sequence[str]) -> Column:
+    """The values of ``cells`` as one column per key. The JSON reader finds a column by hash; a map would search."""
+    text = F.to_json(F.map_from_arrays("cells.key", "cells.value"))
+    return F.inline(F.array(F.from_json(text, ", ".join(f"{key} string" for key in keys), _ANY_LENGTH)))
 
 
-def _repeats(field: Column, index: Column) -> Column:
-    """How often the name of one of a record's ``fields`` came before: a key may hold dots itself."""
-    return index - F.array_size(F.array_remove(F.slice("fields.field_name", 1, index), field["field_name"]))
+def _remainder(keys: Sequence[str]) -> Column:
+    """The ``field_name`` and ``value`` of the ``cells`` with other keys as JSON, or null if there are none."""
+    others = F.filter("cells", lambda cell: ~cell["key"].isin(keys))
+    return F.nullif(F.to_json(F.transform(others, lambda cell: cell.dropFields("key", "repeat"))), F.lit("[]"))
 
 
 def _unambiguous(names: Sequence[str]) -> list[str]:
@@ -112,12 +171,10 @@ def field_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and dotted field: how many records fill it, with which JSON kinds, and since when."""
     per_feed = [json_records(payloads).withColumn("feed", F.lit(feed)) for feed, payloads in feeds.items()]
     records = reduce(DataFrame.unionByName, per_feed).where(json_members(F.col("record")).isNotNull())
-    leaves = with_evaluated(records, fields=leaf_fields(F.col("record"))).select("*", F.posexplode("fields"))
-    is_first = _repeats(F.col("col"), F.col("pos")) == 0
-    values = leaves.select("feed", "loaded_at", "col.*", is_first.alias("is_first"))
+    values = with_fields(records).select("feed", "loaded_at", F.inline("fields"))
     kinds = [F.when(F.bool_or(F.col("kind") == kind), kind) for kind in ("array", "boolean", "number", "string")]
     fields = values.withColumn("kind", json_kind(F.col("value"))).groupBy("feed", "field_name").agg(
-        F.count_if("is_first").alias("n_filled"),
+        F.count_if(F.col("repeat") == 0).alias("n_filled"),
         F.concat_ws(",", *kinds).alias("kinds"),
         F.min("loaded_at").alias("first_seen"),
     )

@@ -13,6 +13,7 @@ from airskill.plans import catalogs, steps
 from airskill.sources.catalogs import STATION_CSV_COLUMNS, parse_stations
 from airskill.sources.exchange import bundle_csv_files, export_csv, read_catalog_csv
 from airskill.sources.flatten import field_profile
+from airskill.sources.flatten import flatten_json
 from airskill.sources.layers import read_layer
 from airskill.sources.responses import inspect_measurements
 from tests.awkward import TRICKY_TEXT, write_tables
@@ -134,6 +135,32 @@ def test_flattening_agrees_with_recursion_in_python(spark, request, tables):
         assert decoded == fields
 
 
+def pages(spark, *documents):
+    return table(spark, "station_payloads", [(key, START, json.dumps(page)) for key, page in enumerate(documents)])
+
+
+def test_names_that_recur_in_a_record_or_differ_only_in_case_get_columns_of_their_own(spark):
+    records = [{"a": {"b": {"c": 1}, "b.c": 2}, "a.b.c": 3, "Z": 4, "z": 5, "position": 6}, {"a.b": {"c": 7}}, 8, {}]
+    flat = flatten_json(pages(spark, records))
+    assert flat.columns == ["payload_id", "position", "Z", "a.b.c", "a.b.c#2", "a.b.c#3", "position#2", "z#2"]
+    cells = [row[2:] for row in rows_of(flat)]
+    assert cells == [("4", "1", "2", "3", "6", "5"), (None, "7", *[None] * 4), (None,) * 6, (None,) * 6]
+
+
+def test_fields_beyond_the_commonest_are_kept_in_one_column(spark):
+    flat = flatten_json(pages(spark, [{"id": 1, "by": {"17": "x", "23": [1]}}, {"id": 2}]), max_columns=1)
+    (*_, first, others), second = rows_of(flat)
+    assert flat.columns[2:] == ["id", "other_fields"] and (first, second) == ("1", (0, 1, "2", None))
+    assert json.loads(others) == [{"field_name": "by.17", "value": "x"}, {"field_name": "by.23", "value": "[1]"}]
+
+
+def test_a_record_with_tens_of_thousands_of_fields_and_objects_is_flattened_whole(spark):
+    record = {f"k{number}": {"v": number} if number % 2 else number for number in range(30_000)}
+    ((*_, first, others),) = rows_of(flatten_json(pages(spark, record), max_columns=1))
+    found = {"k0": int(first)} | {field["field_name"]: int(field["value"]) for field in json.loads(others)}
+    assert found == leaves(record)
+
+
 @pytest.fixture
 def odd_csv_dir(spark, tmp_path):
     def content(*records) -> str:
