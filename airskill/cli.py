@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airskill.domain import FORECAST_SOURCE, LOOK_BACK_DAYS, MONITORING_SOURCE, POLLUTANTS
 from airskill.jobs.checks import record_quality_results
-from airskill.jobs.compact import compact_staging
+from airskill.jobs.compact import compact_staging, gather_small_files
 from airskill.jobs.fetch import fetch_and_load
+from airskill.jobs.imports import import_facts
 from airskill.jobs.load import feed_of
 from airskill.jobs.mart import publish_mart
-from airskill.jobs.merge import replay_successful_runs
+from airskill.jobs.merge import merge_latest_runs, replay_successful_runs
 from airskill.jobs.providers import URL_SETTINGS, Recordings, WebServices
 from airskill.jobs.refresh import hourly_refresh, work_off_backlog
 from airskill.jobs.report import station_report
 from airskill.operators.series import EVERYTHING, Selection
 from airskill.plans import AREAS, all_queries, queries_of
-from airskill.schemas import PRIMARY_KEYS
+from airskill.schemas import PRIMARY_KEYS, TABLES
 from airskill.session import build_session
 from airskill.sources.exchange import export_csv
+from airskill.sources.folders import TableUnavailable
 from airskill.sources.layers import read_layer
 from airskill.sources.transports import RecordedTransport
 from airskill.sources.warehouse import Warehouse, is_warehouse
@@ -135,6 +137,33 @@ def _backlog(args: argparse.Namespace) -> None:
     work_off_backlog(warehouse, Recordings.from_folder(warehouse.spark, args.recordings), args.as_of)
 
 
+def _merge(args: argparse.Namespace) -> int:
+    """Merge each feed's newest successful run into the facts. Ends with status 1 if a batch was rejected."""
+    return int(bool(merge_latest_runs(_warehouse(args), args.strict, as_of=args.as_of)))
+
+
+def _import(args: argparse.Namespace) -> None:
+    """Add hand-made rows to the facts, put invalid ones in quarantine, and tell what became of each."""
+    warehouse = _warehouse(args)
+    imported = warehouse.spark.read.schema(TABLES["fact_imports"]).parquet(args.source)
+    _emit(import_facts(warehouse, imported, args.as_of), args)
+
+
+def _changes(args: argparse.Namespace) -> None:
+    """List the days that each write of the facts changed, the newest first."""
+    _emit(_warehouse(args).fact_changes.read().orderBy("change_id", "day", ascending=False), args)
+
+
+def _recover(args: argparse.Namespace) -> None:
+    """Finish the writes that were stopped halfway, as every writing job does first, and name their tables."""
+    print("\n".join(_warehouse(args).recover()) or "nothing to recover")
+
+
+def _storage(args: argparse.Namespace) -> None:
+    """Show the bytes that each table takes, and those that a retention policy may expire."""
+    _emit(_warehouse(args).storage(), args)
+
+
 def _replay(args: argparse.Namespace) -> None:
     """Fold every successful staged run into the facts."""
     replay_successful_runs(_warehouse(args))
@@ -142,7 +171,7 @@ def _replay(args: argparse.Namespace) -> None:
 
 def _check(args: argparse.Namespace) -> None:
     """Run the standing checks and add them to the check history."""
-    record_quality_results(_warehouse(args), args.as_of).show(truncate=False)
+    record_quality_results(_warehouse(args), args.as_of, recount=args.recount).show(truncate=False)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -156,35 +185,36 @@ def _stream(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     """Run SQL on the tables and views of the mart."""
     warehouse = _warehouse(args)
-    publish_mart(warehouse)
+    publish_mart(warehouse, args.start, args.end)
     _emit(warehouse.spark.sql(args.text, dict(args.param)), args)
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Archive the staged rows that no merge needs, and gather the small files of the ledger and the check history."""
+    """Archive the staged rows that no merge needs, and gather the small files of the ledger and the logs."""
     warehouse = _warehouse(args)
     compact_staging(warehouse)
-    for table in (warehouse.load_runs, warehouse.test_results):
-        table.rewrite(lambda stored: stored.hint("rebalance"))
+    gather_small_files(warehouse)
 
 
 def _parser() -> argparse.ArgumentParser:
-    root, as_of, output, selection, loading = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    root, as_of, output, period, loading, merging = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     root.add_argument("root", help="the warehouse folder")
     as_of.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="UTC; default now")
     target = output.add_mutually_exclusive_group()
     target.add_argument("--parquet", metavar="FOLDER", help="write the result to a new folder")
     target.add_argument("--csv", metavar="FOLDER", help="write the result to a new folder")
     target.add_argument("--rows", type=int, default=20, help="otherwise show this many rows")
+    period.add_argument("--start", type=date.fromisoformat, help="first local date; default open")
+    period.add_argument("--end", type=date.fromisoformat, help="last local date; default open")
+    selection = argparse.ArgumentParser(add_help=False, parents=[period])
     selection.add_argument("--stations", nargs="+", metavar="CODE", default=[], help="default all")
     selection.add_argument("--station-ids", nargs="+", metavar="ID", type=int, default=[])
     selection.add_argument("--indicators", nargs="+", metavar="ID", type=int, help="default all")
-    selection.add_argument("--start", type=date.fromisoformat, help="first local date; default open")
-    selection.add_argument("--end", type=date.fromisoformat, help="last local date; default open")
     loading.add_argument("--recordings", metavar="FOLDER", help="take recorded documents instead of fetching")
     loading.add_argument("--stations", nargs="+", metavar="CODE", help="default all")
     loading.add_argument("--indicators", nargs="+", metavar="ID", type=int, help="default the five pollutants")
     loading.add_argument("--days", type=int, default=LOOK_BACK_DAYS, help="how many days to look back")
+    merging.add_argument("--strict", action="store_true", help="reject a batch with two readings in one hour")
 
     parser = argparse.ArgumentParser(prog="airskill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -206,18 +236,22 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, root, as_of, loading)
     load.add_argument("feed", choices=(MONITORING_SOURCE, FORECAST_SOURCE))
     load.add_argument("--resume", metavar="RUN", type=int, help="finish an interrupted run with the same options")
-    refresh = command("refresh", _refresh, root, as_of, loading)
-    refresh.add_argument("--strict", action="store_true", help="reject a batch with two readings in one hour")
+    command("refresh", _refresh, root, as_of, loading, merging)
     command("backlog", _backlog, root, as_of).add_argument("recordings")
+    command("merge", _merge, root, as_of, merging)
     command("replay", _replay, root)
-    command("check", _check, root, as_of)
+    command("import", _import, root, as_of, output).add_argument("source", help="Parquet rows like fact_imports")
+    command("changes", _changes, root, output)
+    command("check", _check, root, as_of).add_argument("--recount", action="store_true", help="read all days again")
     stream = command("stream", _stream, root, output)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--landing", metavar="FOLDER", help="where files are delivered; default <root>/landing")
-    sql = command("sql", _sql, root, output)
+    sql = command("sql", _sql, root, period, output)
     sql.add_argument("text")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="fills :NAME")
     command("compact", _compact, root)
+    command("recover", _recover, root)
+    command("storage", _storage, root, output)
     return parser
 
 
@@ -225,4 +259,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     args = _parser().parse_args(argv)
-    return args.run(args) or 0
+    try:
+        return args.run(args) or 0
+    except TableUnavailable as problem:
+        raise SystemExit(str(problem)) from problem

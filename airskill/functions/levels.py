@@ -12,11 +12,16 @@ def index_level(value: str = "value", breakpoints: Breakpoints = BREAKPOINTS) ->
     Null for a null value or an indicator without breakpoints. A sum of comparisons, unlike
     :func:`classify_by_boundaries`, stays inside generated code.
     """
+    return F.expr(index_level_sql(value, breakpoints))
+
+
+def index_level_sql(value: str = "value", breakpoints: Breakpoints = BREAKPOINTS) -> str:
+    """:func:`index_level` as the text of a SQL expression."""
     arms = [
         f"WHEN {int(indicator)} THEN 1" + "".join(f" + int({value} >= {float(limit)!r}D)" for limit in limits)
         for indicator, limits in breakpoints.items()
     ]
-    return F.expr(f"CASE indicator_id {' '.join(arms)} END")
+    return f"CASE indicator_id {' '.join(arms)} END"
 
 
 def breakpoints_of(indicator_id: Column, breakpoints: Breakpoints = BREAKPOINTS) -> Column:

@@ -1,42 +1,36 @@
 """Running the standing checks and keeping their history.
 
-The checks add up one stored summary per day and indicator. Only days whose files have changed are read again,
-so their cost follows the size of the last merge and not that of the history.
+The checks add up one stored summary per day and indicator. The summaries note how far they have followed the log of
+changed days, and only the days logged since are listed and read again. So the cost of the checks follows the size
+of the last merges and not that of the history.
 """
 
-import hashlib
-from collections import defaultdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airskill.operators.quality import STANDING_CHECKS, standing_checks, summarize_facts
-from airskill.session import literal_table
-from airskill.sources.tables import PartitionedTable, Table
+from airskill.sources.tables import Table
 from airskill.sources.warehouse import Warehouse
 
 
-def _file_digests(facts: PartitionedTable) -> dict[str, str]:
-    """For each day a digest of the names of its files, which Spark never gives twice."""
-    digests = defaultdict(hashlib.sha256)
-    for path in sorted(facts.scan().inputFiles()):
-        folder, name = path.split("/")[-2:]
-        digests[folder.partition("=")[2]].update(name.encode())
-    return {day: digest.hexdigest() for day, digest in digests.items()}
+def refresh_summaries(warehouse: Warehouse, recount: bool = False) -> list[str]:
+    """Bring the stored summaries up to date with the facts, and return the days that had to be read.
 
-
-def refresh_summaries(warehouse: Warehouse) -> list[str]:
-    """Bring the stored summaries up to date with the facts, and return the days that had to be read."""
-    table, current = warehouse.fact_summaries, _file_digests(warehouse.hourly_facts)
-    known = dict(table.read().select("day", "files").distinct().collect())
-    changed = sorted(day for day in current.keys() | known.keys() if current.get(day) != known.get(day))
-    if changed:
-        digests = [{"day": day, "files": current.get(day)} for day in changed]
-        fresh = summarize_facts(warehouse.hourly_facts.read(changed if known else None))
-        fresh = fresh.join(literal_table(table.spark, "day string, files string", digests), "day")
-        table.replace(table.read().where(~F.col("day").isin(sorted(known.keys() & changed))).unionByName(fresh))
-    return changed
+    ``recount`` reads all days, as is needed after other tools have changed the files of the fact table.
+    """
+    warehouse.recover()
+    table, facts = warehouse.fact_summaries, warehouse.hourly_facts
+    followed = None if recount or not table.is_written() else table.read().select("change_id").dropna().first()
+    change_id, days = facts.changes_since(followed.change_id if followed else 0)
+    if followed is None or days is None:
+        table.replace(summarize_facts(facts.read()).withColumn("change_id", F.lit(change_id)))
+        return facts.partitions()
+    if days:
+        kept = table.read().where(~F.col("day").isin(days)).drop("change_id")
+        table.replace(kept.unionByName(summarize_facts(facts.read(days))).withColumn("change_id", F.lit(change_id)))
+    return days
 
 
 def append_results(history: Table, results: DataFrame, occasion: str | None = None) -> DataFrame:
@@ -51,8 +45,10 @@ def append_results(history: Table, results: DataFrame, occasion: str | None = No
     return history.read().where(F.col("test_id") > (last_id or 0)).drop("occasion")
 
 
-def record_quality_results(warehouse: Warehouse, as_of: datetime, occasion: str | None = None) -> DataFrame:
+def record_quality_results(
+    warehouse: Warehouse, as_of: datetime, occasion: str | None = None, recount: bool = False
+) -> DataFrame:
     """Check the stored facts and :func:`append_results` to the history. A failed check stops nothing."""
-    refresh_summaries(warehouse)
+    refresh_summaries(warehouse, recount)
     results = standing_checks(warehouse.fact_summaries.read(), warehouse.dim_indicator.read(), as_of)
     return append_results(warehouse.test_results, results, occasion)

@@ -32,10 +32,18 @@ def compact_staging(warehouse: Warehouse) -> None:
 
     def compact(feed: Feed, archive: PartitionedTable) -> None:
         staging = warehouse.tables[feed.staging_table]
-        staging.recover()
         judged = materialize(with_obsolete(staging.read(), warehouse.load_runs.read(), feed))
         runs = archive.merge(judged.where("obsolete"), partial(overwrite_rows, keys=["run_id", "loaded_at", *feed.key]))
         staging.replace_partitions(select_members(judged.where(~F.col("obsolete")), "run_id", runs), runs)
 
+    warehouse.recover()
     archives = (MEASUREMENTS, warehouse.archived_measurements), (FORECASTS, warehouse.archived_forecasts)
     run_together(warehouse.spark, [partial(compact, *pair) for pair in archives])
+
+
+def gather_small_files(warehouse: Warehouse) -> None:
+    """Rewrite, with the same rows, the tables to which every run or merge adds a file."""
+    warehouse.recover()
+    for table in (warehouse.load_runs, warehouse.fact_changes, warehouse.rejected_batches, warehouse.test_results):
+        if table.is_written():
+            table.rewrite(lambda stored: stored.hint("rebalance"))

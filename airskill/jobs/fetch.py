@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from airskill.domain import LOOK_BACK_DAYS, MONITORING_SOURCE, POLLUTANTS
 from airskill.jobs.load import Load, Run, feed_of
 from airskill.operators.sequences import number_rows
-from airskill.session import materialize
+from airskill.session import scratch_folder
+from airskill.sources import files
 from airskill.sources.requests import Transport, fetch_payloads, forecast_requests, measurement_requests
 from airskill.sources.tables import PartitionedTable
 from airskill.sources.warehouse import Warehouse
@@ -37,6 +38,18 @@ def plan_requests(source: str, stations: DataFrame, indicators: DataFrame, *sele
     return forecast_requests(stations, indicators, *selection)
 
 
+def _in_chunks(requests: DataFrame, chunk_requests: int) -> Iterator[DataFrame]:
+    """Numbered requests in order, at most ``chunk_requests`` at a time. Each chunk is read from its own folder."""
+    spark = requests.sparkSession
+    folder, chunk = scratch_folder(spark, "requests"), F.floor((F.col("number") - 1) / chunk_requests)
+    requests.withColumn("chunk", chunk).repartition("chunk").write.partitionBy("chunk").parquet(folder)
+    reader = spark.read.schema(requests.schema)
+    first, last = reader.parquet(folder).agg(F.min(chunk), F.max(chunk)).first()
+    for number in () if first is None else range(first, last + 1):
+        if files.exists(spark, path := f"{folder}/chunk={number}"):
+            yield reader.parquet(path)
+
+
 def record_answers(
     archive: PartitionedTable,
     run_id: int,
@@ -47,21 +60,20 @@ def record_answers(
 ) -> DataFrame:
     """Send the requests of a run that have no recorded answer yet, and return all its answers as recorded.
 
-    They go out in chunks, each stored before the next begins. A lost task thus repeats a part of one chunk,
-    and calling again after a crash sends only what is missing.
+    A transport that replays recordings answers them all in one join, which scans the recordings once. To any
+    other they go out in chunks, each stored before the next begins. A lost task thus repeats a part of one chunk,
+    and calling again after a crash sends only what is missing, even if stations were added in between.
     """
-    numbered = number_rows(requests, requests.columns, "payload_id").withColumns(
-        {
-            "chunk": F.floor((F.col("payload_id") - 1) / chunk_requests),
-            "payload_id": F.col("payload_id") + (run_id << _REQUEST_BITS),
-        }
-    )
-    unanswered = numbered.join(archive.read([run_id]), "payload_id", "left_anti")
-    unanswered = materialize(unanswered.withColumnRenamed("payload_id", "request_id").sortWithinPartitions("chunk"))
-    stamps = {"payload_id": F.col("request_id"), "run_id": F.lit(run_id), "fetched_at": F.current_timestamp()}
-    for (chunk,) in sorted(unanswered.select("chunk").distinct().collect()):
-        answers = fetch_payloads(unanswered.where(F.col("chunk") == chunk), transport, max_in_flight)
-        archive.append(answers.withColumns(stamps))
+    archive.recover()
+    answered, last_id = archive.read([run_id]), run_id << _REQUEST_BITS
+    if answered.inputFiles():
+        asked = [column for column in requests.columns if column in answered.columns]
+        as_asked = answered.select(*(F.col(column).cast(requests.schema[column].dataType) for column in asked))
+        requests, last_id = requests.join(as_asked, asked, "left_anti"), answered.agg(F.max("payload_id")).first()[0]
+    numbered = number_rows(requests, requests.columns, "number")
+    stamps = {"payload_id": F.col("number") + last_id, "run_id": F.lit(run_id), "fetched_at": F.current_timestamp()}
+    for chunk in [numbered] if getattr(transport, "replays", False) else _in_chunks(numbered, chunk_requests):
+        archive.append(fetch_payloads(chunk, transport, max_in_flight).withColumns(stamps))
     return archive.read([run_id])
 
 
@@ -79,16 +91,21 @@ def fetch_and_load(
     """Load one feed for the active stations as a new run, or resume the interrupted ``run_id``.
 
     The ledger shows the run as ``running`` before its first request. A missing or bad answer fails the run,
-    which its ``exit_code`` tells. An exception fails it too, and is then raised.
+    which its ``exit_code`` tells. An exception fails it too, and is then raised. Without the dimensions that
+    the requests are planned from, no run is opened at all.
     """
-    feed, run_id = feed_of(source, indicator_ids), run_id or next_run_id(warehouse)
+    feed = feed_of(source, indicator_ids)
+    warehouse.recover()
+    warehouse.require(*feed.planned_from)
+    dimensions = warehouse.dim_station.read().where("is_active"), warehouse.dim_indicator.read()
+    requests = plan_requests(source, *dimensions, as_of, station_codes, indicator_ids, days)
+
+    run_id = run_id or next_run_id(warehouse)
     codes = None if station_codes is None else sorted(station_codes)
     params = json.dumps({"stations": codes, "indicators": sorted(indicator_ids), "look_back_days": days})
     load, opened = Load(warehouse, feed, as_of), Run(run_id, params, n_responses=0, rows_offered=0)
     load.open([opened])
     with load.failing_on_error([opened]):
-        dimensions = warehouse.dim_station.read().where("is_active"), warehouse.dim_indicator.read()
-        requests = plan_requests(source, *dimensions, as_of, station_codes, indicator_ids, days)
         answers = record_answers(warehouse.tables[feed.raw_table], run_id, requests, transport, max_in_flight)
         decoded, (run,) = load.judge(answers, [opened])
         load.stage(decoded, [run])

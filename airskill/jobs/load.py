@@ -20,7 +20,7 @@ from airskill.functions.documents import raw_json
 from airskill.functions.times import as_utc
 from airskill.operators.facts import append_staging
 from airskill.operators.relational import select_members
-from airskill.schemas import FORECAST_KEY, READING_KEY, STORED_RUNS
+from airskill.schemas import DIMENSIONS, FORECAST_KEY, READING_KEY, STORED_RUNS
 from airskill.session import literal_table, materialize
 from airskill.sources import responses
 from airskill.sources.warehouse import Warehouse
@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 MAX_ERROR_LENGTH = 500
 
+_RESPONSE_COLUMNS = ("payload_id", "run_id", "http_status", "body")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -39,6 +41,7 @@ class Feed:
     staging_table: str
     key: Sequence[str]
     request_columns: Sequence[str]
+    planned_from: Sequence[str]
     inspect: Callable[[DataFrame], DataFrame]
     parse: Callable[[DataFrame], DataFrame]
 
@@ -51,6 +54,7 @@ def forecast_feed(codes: Collection[str]) -> Feed:
         staging_table="stg_forecasts",
         key=FORECAST_KEY,
         request_columns=["station_id", "start_date", "end_date"],
+        planned_from=DIMENSIONS,
         inspect=lambda payloads: responses.inspect_forecasts(payloads, codes),
         parse=lambda good: responses.parse_forecasts(good, codes),
     )
@@ -62,6 +66,7 @@ MEASUREMENTS = Feed(
     staging_table="stg_measurements",
     key=READING_KEY,
     request_columns=["station_id", "indicator_id", "date_range"],
+    planned_from=["dim_station"],
     inspect=lambda payloads: responses.with_raw_items(responses.inspect_measurements(payloads)),
     parse=responses.parse_measurements,
 )
@@ -109,9 +114,17 @@ class Load:
         self.started_at, self._started_tick = as_utc(as_of), time.monotonic()
 
     def runs_in(self, payloads: DataFrame) -> list[Run]:
-        """The runs that responses belong to, with the extent of their requests. No body is read."""
+        """The runs that responses belong to, with the extent of their requests. No body is read.
+
+        A table that is not one of this feed's responses is refused here, before it could fail a good run.
+        """
+        if missing := sorted({*_RESPONSE_COLUMNS, *self.feed.request_columns} - set(payloads.columns)):
+            raise ValueError(f"responses of the {self.feed.source} feed need the columns {missing}")
         extents = {c: F.struct(F.min(c).alias("min"), F.max(c).alias("max")) for c in self.feed.request_columns}
-        return [Run(*row) for row in sorted(payloads.groupBy("run_id").agg(raw_json(**extents)).collect())]
+        params = dict(payloads.groupBy("run_id").agg(raw_json(**extents)).collect())
+        if None in params:
+            raise ValueError(f"some responses of the {self.feed.source} feed belong to no run")
+        return [Run(*entry) for entry in sorted(params.items())]
 
     def open(self, runs: Sequence[Run]) -> None:
         """Enter the runs in the ledger as running."""
@@ -183,6 +196,7 @@ def audited_load(warehouse: Warehouse, feed: Feed, payloads: DataFrame, as_of: d
     One run's failure never changes another's outcome. Once all are recorded, failures are raised as
     :class:`LoadFailed`. An error while reading or writing fails all runs and is raised as it is.
     """
+    warehouse.recover()
     load = Load(warehouse, feed, as_of)
     opened = load.runs_in(payloads)
     load.open(opened)

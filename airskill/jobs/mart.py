@@ -1,17 +1,47 @@
 """Storing the star schema, and publishing it under stable names for SQL users."""
 
-from functools import partial
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airskill.domain import LOCAL_ZONE
+from airskill.functions.levels import index_level_sql
+from airskill.functions.times import hour_start
+from airskill.jobs.merge import store_changed_days
+from airskill.operators.facts import upsert_facts
 from airskill.operators.index import index_match, overall_index, pollutant_index
-from airskill.operators.relational import overwrite_rows
-from airskill.operators.series import comparison
+from airskill.operators.series import comparison, filter_local_dates
 from airskill.operators.verification import forecast_metrics, hourly_error
-from airskill.schemas import FACT_COLUMNS, FACT_KEY
+from airskill.schemas import FACT_COLUMNS
+from airskill.sources.tables import PartitionedTable
 from airskill.sources.warehouse import Warehouse
 
+LEVEL_FUNCTION = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION index_level(indicator_id BIGINT, value DOUBLE) RETURNS INT
+RETURN {index_level_sql()}"""
+
+NETWORK_HOURS = """
+WITH hours AS (
+    SELECT ts_hour, indicator_id, count(*) AS n_stations, avg(abs_error) AS mae, avg(diff) AS bias,
+           CASE WHEN min(forecast_value) < max(forecast_value) AND min(measured_value) < max(measured_value)
+                THEN try_divide(covar_pop(forecast_value, measured_value),
+                                sqrt(var_pop(forecast_value) * var_pop(measured_value))) END AS r,
+           min(struct(0 - measured_value AS lowest_first, station_id, measured_value, forecast_value)) AS peak
+    FROM fact_air_quality_comparison
+    WHERE diff IS NOT NULL
+      AND floor(unix_seconds(from_utc_timestamp(ts_hour, :zone)) / 86400)
+          BETWEEN unix_date(date(:first_date)) AND unix_date(date(:last_date))
+    GROUP BY ts_hour, indicator_id)
+SELECT ts_hour, hours.indicator_id, indicator_name, n_stations, mae, bias,
+       CASE WHEN abs(r) > 1 THEN signum(r) ELSE r END AS correlation,
+       peak.station_id AS peak_station_id, station_name AS peak_station_name,
+       peak.measured_value AS peak_measured, peak.forecast_value AS peak_forecast,
+       index_level(hours.indicator_id, peak.measured_value) AS peak_index
+FROM hours
+LEFT JOIN dim_indicator ON dim_indicator.indicator_id = hours.indicator_id
+LEFT JOIN dim_station ON dim_station.station_id = peak.station_id"""
+
 
 def mart_relations(facts: DataFrame, dim_station: DataFrame, dim_indicator: DataFrame) -> dict[str, DataFrame]:
     """The three tables and six analysis views of the mart, by their SQL names."""
@@ -30,20 +60,54 @@ def mart_relations(facts: DataFrame, dim_station: DataFrame, dim_indicator: Data
 
 
 def store_mart(warehouse: Warehouse, facts: DataFrame, dim_station: DataFrame, dim_indicator: DataFrame) -> None:
-    """Write both dimensions, and the facts partitioned by day and sorted by series."""
+    """Write both dimensions, and add the facts or put them in the place of stored ones."""
     warehouse.dim_station.replace(dim_station)
     warehouse.dim_indicator.replace(dim_indicator)
-    imported = facts.select(*FACT_COLUMNS, F.lit(None).alias("observed_at"))
-    warehouse.hourly_facts.merge(imported, partial(overwrite_rows, keys=FACT_KEY))
+    table, given = warehouse.hourly_facts, facts.select(FACT_COLUMNS)
+    if table.is_written():
+        table.recover()
+        store_changed_days(warehouse, upsert_facts(table.read(table.partitions_of(given)), given, with_change=True))
+    else:
+        table.replace(given.withColumn("observed_at", F.lit(None)))
+
+
+def _indexed_by_hour(facts: PartitionedTable, start: date | None, end: date | None) -> DataFrame:
+    """The facts of a period in a form that opens only the days whose hours pass a later filter on ``ts_hour``.
+
+    They are matched with the 24 hours of each stored day, which drops none. Catalyst copies any filter on the hour
+    to that small side, and prunes the day folders by what is left of it. The side is broadcast: it has 8,784 rows
+    per year at most, however many stations there are.
+    """
+    rows, days = filter_local_dates(facts.scan(), start, end), F.lit(" ".join(facts.partitions()))
+    day = F.explode(F.split(days, " ").try_cast("array<date>")).alias("day")
+    hours = facts.spark.range(24, numPartitions=1).select("id", day)
+    hours = hours.select("day", hour_start(F.unix_date("day") * 24 + F.col("id")).alias("ts_hour"))
+    return rows.join(F.broadcast(hours), ["day", "ts_hour"], "left_semi").select(FACT_COLUMNS)
 
 
-def publish_mart(warehouse: Warehouse) -> list[str]:
+def publish_mart(warehouse: Warehouse, start: date | None = None, end: date | None = None) -> list[str]:
     """Register the stored mart as views of the session, replacing earlier ones, and return their names.
 
-    The views show the tables as they are now, and can be queried with ``spark.sql(text, args)``.
+    The views show the tables as they are now, and can be queried with ``spark.sql(text, args)``. A condition on
+    ``ts_hour`` keeps a query from reading the facts of other days. With a period of local dates, both included, all
+    views cover only that, also those of error figures. SQL also gets the function ``index_level(indicator_id, value)``.
     """
-    tables = warehouse.hourly_facts, warehouse.dim_station, warehouse.dim_indicator
-    relations = mart_relations(*(table.read() for table in tables))
+    facts = _indexed_by_hour(warehouse.hourly_facts, start, end)
+    relations = mart_relations(facts, warehouse.dim_station.read(), warehouse.dim_indicator.read())
     for name, relation in relations.items():
         relation.createOrReplaceTempView(name)
+    warehouse.spark.sql(LEVEL_FUNCTION)
     return list(relations)
+
+
+def network_hours(
+    spark: SparkSession, start: date | None = None, end: date | None = None, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Ask the published mart how the forecast fitted across all stations, per hour of a period and indicator.
+
+    Complete pairs give the error figures and the ``correlation`` across stations, which is null if either side is
+    constant. The peak is the pair with the highest measured value and then the lowest station id. Only the days
+    that overlap the local dates from ``start`` to ``end`` are read; None leaves that end open.
+    """
+    period = {"first_date": (start or date.min).isoformat(), "last_date": (end or date.max).isoformat()}
+    return spark.sql(NETWORK_HOURS, {"zone": zone, **period})

@@ -1,8 +1,14 @@
-"""Merging staged runs into the stored fact table. Only the days that a batch touches are rewritten."""
+"""Merging staged runs into the stored fact table.
+
+A merge reads only the days that its batch touches, rewrites only those of them that change, and enters these in the
+log ``fact_changes``. Merging a batch again therefore writes nothing.
+"""
 
 import logging
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -10,16 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airskill.domain import FORECAST_SOURCE, MONITORING_SOURCE
-from airskill.functions.times import utc_date
+from airskill.functions.times import as_utc, instant, utc_date
 from airskill.operators import facts
 from airskill.operators.constraints import ForeignKey, NotNull, UniqueKey, check_constraints
 from airskill.operators.relational import overwrite_rows
-from airskill.schemas import FACT_KEY, OBSERVATION_KEY, REJECTED_BATCHES
-from airskill.session import literal_table
+from airskill.schemas import DIMENSIONS, FACT_KEY, OBSERVATION_KEY, REJECTED_BATCHES
+from airskill.session import cached, literal_table
 from airskill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LOGGED_COUNTS = ("n_added", "n_revised", "n_restamped")
+
 
 @dataclass(frozen=True)
 class Rejection:
@@ -42,9 +50,38 @@ class Staging(NamedTuple):
     def of(cls, warehouse: Warehouse) -> "Staging":
         return cls(warehouse.stg_measurements.read(), warehouse.stg_forecasts.read(), warehouse.load_runs.read())
 
+    def as_known_at(self, moment: datetime) -> "Staging":
+        """The same tables with a ledger of only the runs that started before ``moment``."""
+        return self._replace(runs=self.runs.where(F.col("started_at") < instant(moment)))
+
+
+def store_changed_days(
+    warehouse: Warehouse,
+    upserted: DataFrame,
+    as_of: datetime | None = None,
+    worth_storing: Collection[str] = LOGGED_COUNTS,
+) -> list[str]:
+    """Of whole days of facts with their ``change``, store and return those with a change ``worth_storing``.
+
+    The log gets their counts under the time ``as_of``, by default now, in the same commit.
+    """
+    merged_at = as_utc(as_of or datetime.now(UTC))
+    with cached(upserted):
+        counted = [row.asDict() for row in facts.changes_by_day(upserted).collect()]
+        days = sorted(row["day"] for row in counted if any(map(row.get, worth_storing)))
+        if days:
+            entries = [{**row, "merged_at": merged_at} for row in counted if any(map(row.get, LOGGED_COUNTS))]
+            changed = upserted.where(utc_date("ts_hour").isin([F.lit(day).cast("date") for day in days]))
+            warehouse.hourly_facts.replace_days(changed, days, entries)
+    return days
+
 
 def merge_batches(
-    warehouse: Warehouse, measurements: DataFrame, forecasts: DataFrame, strict: bool = False
+    warehouse: Warehouse,
+    measurements: DataFrame,
+    forecasts: DataFrame,
+    strict: bool = False,
+    as_of: datetime | None = None,
 ) -> list[Rejection]:
     """Upsert one staged run of each feed, and store and return the reasons why any was rejected.
 
@@ -52,6 +89,7 @@ def merge_batches(
     other feed's batch goes ahead. Of several readings in one hour the latest wins, unless ``strict``
     makes that a rejection too.
     """
+    warehouse.require(*DIMENSIONS)
     dim_indicator = warehouse.dim_indicator.read()
     observations = facts.staged_observations(measurements, forecasts, dim_indicator)
     rules = [
@@ -76,28 +114,34 @@ def merge_batches(
         warehouse.rejected_batches.append(reasons.withColumn("rejected_at", F.current_timestamp()).coalesce(1))
 
     rejected = [rejection.observation_type for rejection in rejections]
-    days = {result.day for result in results if result.observation_type not in rejected}
-    accepted = observations.where(~F.col("observation_type").isin(rejected))
-    warehouse.hourly_facts.merge(accepted, facts.upsert_facts, days)
+    if days := {result.day for result in results if result.observation_type not in rejected}:
+        accepted = observations.where(~F.col("observation_type").isin(rejected))
+        upserted = facts.upsert_facts(warehouse.hourly_facts.read(days), accepted, with_change=True)
+        store_changed_days(warehouse, upserted, as_of)
     return rejections
 
 
-def merge_latest_runs(warehouse: Warehouse, strict: bool = False, staging: Staging | None = None) -> list[Rejection]:
+def merge_latest_runs(
+    warehouse: Warehouse, strict: bool = False, staging: Staging | None = None, as_of: datetime | None = None
+) -> list[Rejection]:
     """:func:`merge_batches` for the highest successful run of each feed, by default of the warehouse's own staging."""
+    warehouse.recover()
     measurements, forecasts, runs = staging or Staging.of(warehouse)
     return merge_batches(
         warehouse,
         facts.latest_successful_batch(measurements, runs, MONITORING_SOURCE),
         facts.latest_successful_batch(forecasts, runs, FORECAST_SOURCE),
         strict,
+        as_of,
     )
 
 
-def fold_observations(warehouse: Warehouse, observations: DataFrame) -> None:
+def fold_observations(warehouse: Warehouse, observations: DataFrame, as_of: datetime | None = None) -> None:
     """Upsert observations of any runs in any order: the newest run wins, and repeating changes nothing.
 
     Observations of unknown stations or indicators are set aside singly, in the quarantine table.
     """
+    warehouse.require(*DIMENSIONS)
     dimensions = warehouse.dim_station.read(), warehouse.dim_indicator.read()
     judged = facts.with_unknown_members(observations, *dimensions, spread_by="observed_at")
     known = F.col("reason").isNull()
@@ -106,11 +150,15 @@ def fold_observations(warehouse: Warehouse, observations: DataFrame) -> None:
     targets = targets.withColumn("day", F.col("day").cast("string")).collect()
     days, runs = {target.day for target in targets} - {None}, {target.run for target in targets} - {None}
     warehouse.quarantined_facts.merge(judged.where(~known), partial(overwrite_rows, keys=OBSERVATION_KEY), runs)
-    warehouse.hourly_facts.merge(judged.where(known).drop("reason"), facts.upsert_newer_facts, days)
+    if days:
+        upserted = facts.upsert_newer_facts(warehouse.hourly_facts.read(days), judged.where(known), with_change=True)
+        # The rest of a run may come later, and is then held against the exact time that is stored.
+        store_changed_days(warehouse, upserted, as_of, [*LOGGED_COUNTS, "n_retimed"])
 
 
 def replay_successful_runs(warehouse: Warehouse, staging: Staging | None = None) -> None:
     """Catch up on missed merges by folding in every successful run that is still staged."""
+    warehouse.recover()
     measurements, forecasts, runs = staging or Staging.of(warehouse)
     measurements = facts.successful_rows(measurements, runs, MONITORING_SOURCE)
     forecasts = facts.successful_rows(forecasts, runs, FORECAST_SOURCE)

@@ -58,7 +58,7 @@ def hourly_refresh(
     run_together(spark, [indicators, partial(seed_stations, warehouse, station_pages, as_of, station_codes)])
     provider.load(warehouse, as_of, station_codes, indicator_ids)
 
-    rejections = merge_latest_runs(warehouse, strict)
+    rejections = merge_latest_runs(warehouse, strict, as_of=as_of)
     last_steps = _failed_feeds, publish_mart, partial(record_quality_results, as_of=as_of)
     failed_feeds, *_ = run_together(spark, [partial(step, warehouse) for step in last_steps])
     return Refresh(warehouse, failed_feeds, rejections)
@@ -103,7 +103,7 @@ def _backlog_steps(warehouse: Warehouse, recordings: Recordings, as_of: datetime
     last = finished.orderBy(F.desc("run_id"), F.desc("source")).select("run_id", "source", "status").first()
     if last and last.status == SUCCESS:
         # The last job may have stopped between closing and merging this run, and merging twice is harmless.
-        _merge_run(warehouse, last.source, last.run_id)
+        _merge_run(warehouse, last.source, last.run_id, as_of)
 
     pending = []
     for feed, payloads in ((MEASUREMENTS, recordings.measurement_payloads), (FORECASTS, recordings.forecast_payloads)):
@@ -122,13 +122,13 @@ def _backlog_steps(warehouse: Warehouse, recordings: Recordings, as_of: datetime
         load.close([run])
         yield Progress(run.run_id, source, "closed")
         if run.error is None:
-            _merge_run(warehouse, source, run.run_id)
+            _merge_run(warehouse, source, run.run_id, as_of)
             yield Progress(run.run_id, source, "merged")
 
 
-def _merge_run(warehouse: Warehouse, source: str, run_id: int) -> None:
+def _merge_run(warehouse: Warehouse, source: str, run_id: int, as_of: datetime) -> None:
     batches = [
         warehouse.tables[feed.staging_table].read([run_id] if feed.source == source else [])
         for feed in (MEASUREMENTS, FORECASTS)
     ]
-    merge_batches(warehouse, *batches)
+    merge_batches(warehouse, *batches, as_of=as_of)

@@ -19,6 +19,7 @@ def seed_stations(
     newest = newest_entries(usable_stations(parse_stations(payloads)), "station_id")
     batch = select_members(newest, "station_code", station_codes)
     defaults = {"is_active": True}
+    warehouse.recover()
     warehouse.dim_station.rewrite(lambda stored: upsert_dimension(stored, batch, "station_id", as_of, defaults))
 
 
@@ -32,4 +33,5 @@ def seed_indicators(
     """Upsert the newest named item of each selected indicator. One without a forecast code is an error."""
     named_items = complete_rows(parse_indicators(payloads, indicator_ids, codes), ["indicator_name"])
     batch = newest_entries(named_items, "indicator_id")
+    warehouse.recover()
     warehouse.dim_indicator.rewrite(lambda stored: upsert_dimension(stored, batch, "indicator_id", as_of))

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from airskill.domain import FORECAST, FORECAST_SOURCE, MEASURED, MONITORING_SOURCE, NOISE_TOLERANCE, SUCCESS
 from airskill.functions.numbers import clamp_noise
-from airskill.functions.times import hour_bucket, instant
-from airskill.operators.relational import keep_first, keep_last, select_members, with_membership
+from airskill.functions.times import hour_bucket, instant, utc_date
+from airskill.operators.relational import keep_first, keep_last, lookup_join, select_members, with_membership
 from airskill.schemas import FACT_KEY
 
 OnCollision = Literal["error", "latest"]
 
+ADDED = "added"
+_CHANGES = {"value": "revised", "source_run_id": "restamped", "observed_at": "retimed"}
+
 
 def successful_runs(runs: DataFrame, source: str) -> DataFrame:
     """The ledger rows of a feed's successful runs."""
@@ -47,7 +50,7 @@ def append_staging(
     return existing.unionByName(new.withColumn("loaded_at", instant(loaded_at)).select(existing.columns))
 
 
-def _observations(staged: DataFrame, observation_type: str, time_column: str, value: Column) -> DataFrame:
+def _observations(staged: DataFrame, observation_type: str, time_column: str, value: Column, *kept: str) -> DataFrame:
     return staged.select(
         "station_id",
         "indicator_id",
@@ -56,6 +59,7 @@ def _observations(staged: DataFrame, observation_type: str, time_column: str, va
         value.alias("value"),
         F.col("run_id").alias("source_run_id"),
         F.col(time_column).alias("observed_at"),
+        *kept,
     )
 
 
@@ -81,10 +85,25 @@ def combine_observations(measured: DataFrame, forecast: DataFrame) -> DataFrame:
 
 
 def staged_observations(measurements: DataFrame, forecasts: DataFrame, dim_indicator: DataFrame) -> DataFrame:
-    """The staged rows of both feeds, which may be streams, as observations."""
+    """The staged rows of both feeds as observations."""
     return combine_observations(measured_observations(measurements), forecast_observations(forecasts, dim_indicator))
 
 
+def stack_feeds(measurements: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Both staged feeds as one table or stream of observations, forecasts still under their ``indicator_code``."""
+    uncoded = forecasts.withColumn("indicator_id", F.lit(None))
+    forecast = _observations(uncoded, FORECAST, "forecast_at", F.col("value"), "indicator_code")
+    return measured_observations(measurements).unionByName(forecast, allowMissingColumns=True)
+
+
+def stacked_observations(stacked: DataFrame, dim_indicator: DataFrame) -> DataFrame:
+    """The :func:`staged_observations` of the rows of :func:`stack_feeds`, from one pass over them."""
+    codes = dim_indicator.select(F.col("indicator_id").alias("coded"), F.col("forecast_code").alias("indicator_code"))
+    joined = lookup_join(stacked, codes, ["indicator_code"], "observed_at", "left")
+    kept = joined.where((F.col("observation_type") == MEASURED) | F.col("coded").isNotNull())
+    return kept.withColumn("indicator_id", F.coalesce("coded", "indicator_id")).drop("coded", "indicator_code")
+
+
 def source_of_observation() -> Column:
     """The feed that a row's ``observation_type`` comes from."""
     return F.when(F.col("observation_type") == MEASURED, MONITORING_SOURCE).otherwise(FORECAST_SOURCE)
@@ -130,15 +149,47 @@ def with_unknown_members(
     return marked.select(*rows.columns, F.when(~known, F.concat_ws(",", *reasons)).alias("reason"))
 
 
-def upsert_facts(existing: DataFrame, batch: DataFrame) -> DataFrame:
+def _upsert(existing: DataFrame, batch: DataFrame, precedence: Column, with_change: bool) -> DataFrame:
+    """Per key the row of highest ``precedence``. The same aggregation tells how it differs from the stored one."""
+    details, is_new = [column for column in existing.columns if column not in FACT_KEY], F.col("is_new")
+    offered = batch.withColumn("is_new", F.lit(True))
+    both = existing.withColumn("is_new", F.lit(False)).unionByName(offered, allowMissingColumns=True)
+    merged = both.groupBy(*FACT_KEY).agg(
+        *(F.max_by(column, precedence).alias(column) for column in details),
+        *(F.max(F.when(~is_new, F.col(column))).alias(f"stored_{column}") for column in details),
+        F.bool_and(is_new).alias("is_new"),
+    )
+    change = F.when(is_new, ADDED)
+    for column in (column for column in _CHANGES if column in details):
+        change = change.when(~F.col(column).eqNullSafe(F.col(f"stored_{column}")), _CHANGES[column])
+    return merged.select(*existing.columns, *([change.alias("change")] if with_change else []))
+
+
+def upsert_facts(existing: DataFrame, batch: DataFrame, with_change: bool = False) -> DataFrame:
     """Add the latest observation of each hour in ``batch``, or put it in place of the stored fact.
 
-    A null value replaces a number like any other, and facts that the batch lacks stay.
+    A null value replaces a number like any other, and facts that the batch lacks stay. ``with_change`` adds
+    ``change``, the first that applies: ``added`` for a new key, ``revised`` for another value, ``restamped`` for
+    another run, ``retimed`` for another exact time, or null.
+    """
+    time = F.unix_micros(F.coalesce(*(column for column in ("observed_at", "ts_hour") if column in batch.columns)))
+    precedence = F.when(F.col("is_new"), time).otherwise(F.unix_micros("ts_hour") - 1)
+    return _upsert(existing, batch, precedence, with_change)
+
+
+def upsert_newer_facts(existing: DataFrame, observations: DataFrame, with_change: bool = False) -> DataFrame:
+    """Like :func:`upsert_facts`, but an older run never replaces a newer one, so order does not matter.
+
+    A stored fact without a run, or without an exact time, counts as older than any that has one.
     """
-    stored = existing.withColumn("rank", F.unix_micros("ts_hour") - 1)
-    times = [column for column in ("observed_at", "ts_hour") if column in batch.columns]
-    both = stored.unionByName(batch.withColumn("rank", F.unix_micros(F.coalesce(*times))), allowMissingColumns=True)
-    return keep_last(both, FACT_KEY, F.col("rank")).select(existing.columns)
+    return _upsert(existing, observations, F.struct("source_run_id", "observed_at", "is_new"), with_change)
+
+
+def changes_by_day(upserted: DataFrame) -> DataFrame:
+    """Per UTC ``day``, as text, ``n_facts`` and the number with each ``change``, such as ``n_added``."""
+    counts = (F.count_if(F.col("change") == kind).alias(f"n_{kind}") for kind in (ADDED, *_CHANGES.values()))
+    days = upserted.groupBy(utc_date("ts_hour").alias("day")).agg(*counts, F.count("*").alias("n_facts"))
+    return days.withColumn("day", F.col("day").cast("string"))
 
 
 def merge_preview(
@@ -166,11 +217,3 @@ def merge_preview(
     latest = runs.where(F.col("status") == SUCCESS).groupBy("source").agg(F.max("run_id").alias("run_id"))
     previews = feeds.join(latest, "source", "left").join(counts, "source", "left").fillna(0, list(cases))
     return previews.select("source", "run_id", (F.col("n_unknown") > 0).alias("rejected"), *cases)
-
-
-def upsert_newer_facts(existing: DataFrame, observations: DataFrame) -> DataFrame:
-    """Like :func:`upsert_facts`, but an older run never replaces a newer one, so order does not matter.
-
-    A stored fact without a run, or without an exact time, counts as older than any that has one.
-    """
-    return one_per_hour(existing.unionByName(observations, allowMissingColumns=True)).select(existing.columns)

@@ -13,7 +13,8 @@ from airskill.jobs import fetch
 from airskill.jobs.load import FORECASTS, MEASUREMENTS, Feed, load_and_go_on
 from airskill.jobs.providers import WebServices
 from airskill.operators.dimensions import advertised_indicators, station_indicator_pairs
-from airskill.plans.common import DIMENSIONS, REFRESH_TIME, REQUEST_TIME, new_warehouse, read_stations
+from airskill.plans.common import REFRESH_TIME, REQUEST_TIME, new_warehouse, read_stations
+from airskill.schemas import DIMENSIONS
 from airskill.session import literal_table
 from airskill.sources import harvest, requests
 from airskill.sources.catalogs import parse_stations

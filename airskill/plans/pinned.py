@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from airskill.operators.series import Selection
-from airskill.plans import index, reports
+from airskill.plans import index, reports, warehouse
 
 YEAR_2025_TO_WINTER_TIME = Selection(start=date(2025, 1, 1), end=date(2025, 10, 26))
 WEEK_43_OF_2025 = Selection(start=date(2025, 10, 20), end=date(2025, 10, 26))
@@ -29,3 +29,8 @@ def index_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report for the last week of summer time in 2025."""
     return reports.station_report(spark, data_dir, WEEK_43_OF_2025)
+
+
+def network_hours_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's fit across all stations in each hour of the last week of summer time in 2025."""
+    return warehouse.network_hours_sql(spark, data_dir, WEEK_43_OF_2025)

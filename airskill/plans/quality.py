@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airskill.jobs.checks import append_results
 from airskill.operators import loads, quality
-from airskill.plans.common import CHECK_TIME, DIMENSIONS, STAGING, new_warehouse
-from airskill.schemas import IMPORTED_FACTS, PRIMARY_KEYS
+from airskill.plans.common import CHECK_TIME, STAGING, new_warehouse
+from airskill.schemas import DIMENSIONS, PRIMARY_KEYS
 from airskill.sources.layers import read_layer, read_tables
-from airskill.sources.warehouse import table_path
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME) -> DataFrame:
@@ -22,8 +21,7 @@ def run_quality_checks(spark: SparkSession, data_dir: str, as_of: datetime = CHE
 
 def check_fact_imports(spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME) -> DataFrame:
     """Which checks and rules of the fact table the hand-made rows in ``fact_imports.parquet`` would fail."""
-    imported = spark.read.schema(IMPORTED_FACTS).parquet(table_path(data_dir, "fact_imports"))
-    return quality.check_imports(imported, *read_tables(spark, data_dir, *DIMENSIONS), as_of)
+    return quality.check_imports(*read_tables(spark, data_dir, "fact_imports", *DIMENSIONS), as_of)
 
 
 def quality_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from airskill.operators import reports, segments
 from airskill.operators.relational import select_members
 from airskill.operators.series import EVERYTHING, Selection, comparison
 from airskill.operators.verification import forecast_metrics
-from airskill.plans.common import DIMENSIONS, read_complete_pairs, read_facts, read_pairs, read_stations
+from airskill.plans.common import read_complete_pairs, read_facts, read_pairs, read_stations
+from airskill.schemas import DIMENSIONS
 from airskill.session import scratch_folder
 from airskill.sources.layers import read_tables
 

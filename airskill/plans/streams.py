@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airskill.plans.common import DIMENSIONS, STAGING, STREAM_TIME, new_warehouse
+from airskill.plans.common import STAGING, STREAM_TIME, new_warehouse
+from airskill.schemas import DIMENSIONS
 from airskill.sources.layers import read_layer
 from airskill.streaming.base import StreamJob, backfill
 from airskill.streaming.comparison import LiveComparison

@@ -2,20 +2,22 @@
 
 from collections.abc import Collection
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airskill.domain import FORECAST_SOURCE, MONITORING_SOURCE
-from airskill.jobs import compact, mart, merge, refresh
+from airskill.jobs import compact, drill, imports, mart, merge, refresh, seed
 from airskill.jobs.load import FORECASTS, MEASUREMENTS, Feed
 from airskill.jobs.providers import Recordings
 from airskill.operators import dimensions, facts
-from airskill.plans.common import DIMENSIONS, REFRESH_TIME, STAGING, new_warehouse, read_facts
-from airskill.schemas import FACT_COLUMNS
-from airskill.sources.layers import read_tables
-from airskill.sources.warehouse import Warehouse
+from airskill.operators.relational import select_members
+from airskill.operators.series import EVERYTHING, Selection
+from airskill.plans.common import MERGE_TIMES, REFRESH_TIME, STAGING, new_warehouse, read_facts
+from airskill.schemas import DIMENSIONS, FACT_COLUMNS
+from airskill.sources.layers import read_layer, read_payloads, read_tables
+from airskill.sources.warehouse import Warehouse, is_warehouse
 
 _LOADED = (*DIMENSIONS, *STAGING, "load_runs", "hourly_facts")
 _ROW_COUNT = "SELECT :name AS relation_name, count(*) AS row_count FROM IDENTIFIER(:name)"
@@ -48,6 +50,19 @@ def refresh_restart(spark: SparkSession, data_dir: str, as_of: datetime = REFRES
     return _stored_facts(restarted)
 
 
+def recover_warehouse(spark: SparkSession, data_dir: str, as_of: datetime = REFRESH_TIME) -> DataFrame:
+    """A recovery drill: stop both seeds and a merge halfway, and tell which state of each table the next job reads."""
+    warehouse = new_warehouse(spark, data_dir, "hourly_facts", *DIMENSIONS)
+    stations, indicators = (read_payloads(spark, data_dir, f"{kind}_payloads") for kind in ("station", "indicator"))
+    merging = partial(merge.merge_latest_runs, staging=_staging(spark, data_dir), as_of=as_of)
+    drills = [
+        ("dim_station", partial(seed.seed_stations, payloads=stations, as_of=as_of), drill.HALFWAY_RENAMES),
+        ("dim_indicator", partial(seed.seed_indicators, payloads=indicators, as_of=as_of), drill.HALFWAY_RENAMES),
+        ("hourly_facts", merging, drill.HALFWAY_FACT_RENAMES),
+    ]
+    return reduce(DataFrame.union, [drill.drill_write(warehouse, *steps) for steps in drills])
+
+
 def merge_facts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Merge each feed's newest successful run, and return the facts afterwards."""
     warehouse = new_warehouse(spark, data_dir, "hourly_facts", *DIMENSIONS)
@@ -55,6 +70,20 @@ def merge_facts(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
     return _stored_facts(warehouse)
 
 
+def changed_days_log(spark: SparkSession, data_dir: str, times: Collection[datetime] = MERGE_TIMES) -> DataFrame:
+    """Merge at several times the runs known by then, and return the log of the days that each merge changed."""
+    warehouse, staging = new_warehouse(spark, data_dir, "hourly_facts", *DIMENSIONS), _staging(spark, data_dir)
+    for moment in sorted(times):
+        merge.merge_latest_runs(warehouse, staging=staging.as_known_at(moment), as_of=moment)
+    return warehouse.fact_changes.read().drop("change_id")
+
+
+def import_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the hand-made rows in ``fact_imports.parquet`` into the facts, and tell what became of each."""
+    warehouse = new_warehouse(spark, data_dir, "hourly_facts", *DIMENSIONS)
+    return imports.import_facts(warehouse, read_layer(spark, data_dir, "fact_imports"))
+
+
 def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, how many facts the next merge would add, revise, blank out or leave. Nothing is written."""
     measurements, forecasts, runs = _staging(spark, data_dir)
@@ -96,6 +125,20 @@ def publish_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (spark.sql(_ROW_COUNT, {"name": name}) for name in mart.publish_mart(warehouse)))
 
 
+def network_hours_sql(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Ask the published mart in SQL how the forecast fitted across the stations in each hour of a period.
+
+    A warehouse is asked as it is. Other tables, or a choice of stations, are first stored as a mart of their own.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if selection.stations is not None or not is_warehouse(spark, data_dir):
+        warehouse, history = new_warehouse(spark, data_dir), read_facts(spark, data_dir, Selection(selection.stations))
+        mart.store_mart(warehouse, history, *read_tables(spark, data_dir, *DIMENSIONS))
+    mart.publish_mart(warehouse)
+    hours = mart.network_hours(spark, selection.start, selection.end)
+    return select_members(hours, "indicator_id", selection.indicator_ids)
+
+
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly time dimension over the span of the facts, and return it as stored."""
     warehouse = new_warehouse(spark, data_dir)

@@ -2,7 +2,18 @@
 
 from airskill.plans import index_sql, verification_sql
 from airskill.plans.catalogs_sql import SEEDED_DIMENSIONS
-from airskill.plans.common_sql import FACT_KEY, LOCAL_TIME, SUCCESSFUL_ROWS, observations, winners
+from airskill.plans.common_sql import (
+    CLAMPED_VALUE,
+    CORRELATION,
+    FACT_KEY,
+    IN_REPORT_WEEK,
+    LEVELS,
+    LOCAL_TIME,
+    PAIRS,
+    SUCCESSFUL_ROWS,
+    observations,
+    winners,
+)
 from airskill.plans.feeds_sql import LOADS
 
 _UPSERTED = f"SELECT * FROM winners UNION ALL SELECT * FROM hourly_facts ANTI JOIN winners USING ({FACT_KEY})"
@@ -28,10 +39,11 @@ def _accepted(stations: str, indicators: str) -> str:
                 OVER (PARTITION BY observation_type, source_run_id))"""
 
 
-STORED_BATCHES = observations(
+_LATEST_BATCHES = (
     latest_batch("stg_measurements", "load_runs", "monitoring"),
     latest_batch("stg_forecasts", "load_runs", "forecast"),
 )
+STORED_BATCHES = observations(*_LATEST_BATCHES)
 _RELOADED_BATCHES = observations(
     latest_batch(_restaged("measurements", "monitoring"), "ledger", "monitoring"),
     latest_batch(_restaged("forecasts", "forecast"), "ledger", "forecast"),
@@ -40,6 +52,86 @@ _RELOADED_BATCHES = observations(
 
 MERGE_FACTS = f"WITH {STORED_BATCHES}, {winners(_accepted('dim_station', 'dim_indicator'))} {_UPSERTED}"
 
+_MERGE_TIMES = ("2025-10-27 19:00", "2025-10-28 07:00", "2025-10-29 08:00", "2025-10-30 07:00", "2025-10-30 08:00")
+
+
+def _merge_step(step: int, time: str) -> str:
+    """Defines ``facts_<step>`` and ``changes_<step>``, by one merge into the facts of the step before."""
+    merged_at = f"TIMESTAMPTZ '{time}:00+00'"
+    known = f"(FROM load_runs WHERE started_at < {merged_at})"
+    batches = latest_batch("stg_measurements", known, "monitoring"), latest_batch("stg_forecasts", known, "forecast")
+    return f"""
+facts_{step} AS MATERIALIZED (
+    WITH {observations(*batches)}, {winners(_accepted("dim_station", "dim_indicator"))}
+    FROM winners UNION ALL FROM facts_{step - 1} ANTI JOIN winners USING ({FACT_KEY})),
+changes_{step} AS (
+    SELECT {merged_at} AS merged_at, (ts_hour AT TIME ZONE 'UTC')::DATE AS day,
+           count(*) FILTER (a.station_id IS NULL) AS n_added,
+           count(a.station_id) FILTER (a.value IS DISTINCT FROM b.value) AS n_revised,
+           count(a.station_id) FILTER (a.value IS NOT DISTINCT FROM b.value
+                                       AND a.source_run_id IS DISTINCT FROM b.source_run_id) AS n_restamped,
+           count(*) AS n_facts
+    FROM facts_{step} b LEFT JOIN facts_{step - 1} a USING ({FACT_KEY}) GROUP BY day)"""
+
+
+CHANGED_DAYS_LOG = f"""
+WITH facts_0 AS (FROM hourly_facts), {",".join(_merge_step(*step) for step in enumerate(_MERGE_TIMES, 1))}
+FROM ({" UNION ALL ".join(f"FROM changes_{step}" for step, _ in enumerate(_MERGE_TIMES, 1))})
+WHERE n_added + n_revised + n_restamped > 0"""
+
+
+def _drilled(table: str, final: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_before,
+           (SELECT count(*) FROM {final}) AS rows_after,
+           (SELECT count(*) FROM (FROM {final} EXCEPT FROM {table})) AS rows_changed"""
+
+
+# A write that is stopped after its commit is finished by recovery, so the next job reads the final rows.
+RECOVER_WAREHOUSE = f"""
+WITH {SEEDED_DIMENSIONS}, {observations(*_LATEST_BATCHES, "seeded_indicators")},
+{winners(_accepted("seeded_stations", "seeded_indicators"))}, merged AS ({_UPSERTED})
+SELECT *, CASE rows_changed WHEN 0 THEN 'before' ELSE 'after' END AS state_seen, rows_after AS rows_seen
+FROM ({_drilled("dim_station", "seeded_stations")} UNION ALL {_drilled("dim_indicator", "seeded_indicators")}
+      UNION ALL {_drilled("hourly_facts", "merged")})"""
+
+IMPORT_FACTS = f"""
+WITH keyed AS (SELECT * REPLACE (to_timestamp(floor(epoch(ts_hour) / 3600) * 3600) AS ts_hour) FROM fact_imports),
+stored AS (SELECT {FACT_KEY}, value AS old_value, true AS is_stored FROM hourly_facts),
+judged AS (
+    SELECT row_id, old_value,
+           CASE WHEN station_id IS NULL OR indicator_id IS NULL OR ts_hour IS NULL OR observation_type IS NULL
+                THEN 'null_key'
+                WHEN observation_type NOT IN ('measured', 'forecast') THEN 'bad_type'
+                WHEN station_id NOT IN (SELECT station_id FROM dim_station) THEN 'unknown_station'
+                WHEN indicator_id NOT IN (SELECT indicator_id FROM dim_indicator) THEN 'unknown_indicator'
+                WHEN is_stored THEN 'already_stored'
+                WHEN row_number() OVER same_key > 1 THEN 'repeated' ELSE 'added' END AS outcome,
+           first_value(CASE observation_type WHEN 'measured' THEN {CLAMPED_VALUE} ELSE value END)
+               OVER same_key AS new_value
+    FROM keyed LEFT JOIN stored USING ({FACT_KEY})
+    WINDOW same_key AS (PARTITION BY {FACT_KEY} ORDER BY row_id))
+SELECT row_id, outcome,
+       CASE WHEN outcome = 'already_stored' THEN old_value
+            WHEN outcome IN ('added', 'repeated') THEN new_value END AS stored_value
+FROM judged"""
+
+NETWORK_HOURS_SQL = f"""
+WITH {PAIRS}, {LEVELS},
+in_week AS (SELECT * FROM scored WHERE {IN_REPORT_WEEK}),
+fits AS (
+    SELECT ts_hour, indicator_id, count(*) AS n_stations, avg(abs_error) AS mae, avg(diff) AS bias,
+           {CORRELATION} AS correlation
+    FROM in_week GROUP BY ts_hour, indicator_id),
+peaks AS (
+    SELECT *, 'measured' AS observation_type FROM in_week
+    QUALIFY row_number() OVER (PARTITION BY ts_hour, indicator_id ORDER BY measured_value DESC, station_id) = 1)
+SELECT ts_hour, indicator_id, indicator_name, n_stations, mae, bias, correlation, station_id AS peak_station_id,
+       station_name AS peak_station_name, measured_value AS peak_measured, forecast_value AS peak_forecast,
+       level AS peak_index
+FROM fits JOIN peaks USING (ts_hour, indicator_id) JOIN levelled USING ({FACT_KEY})
+LEFT JOIN dim_indicator USING (indicator_id) LEFT JOIN dim_station USING (station_id)"""
+
 MERGE_DRY_RUN = f"""
 WITH {STORED_BATCHES}, {winners("observations")},
 changes AS (

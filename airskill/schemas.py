@@ -10,6 +10,8 @@ OBSERVATION_KEY = [*FACT_KEY, "source_run_id", "observed_at"]
 READING_KEY = [*SERIES_KEY, "measured_at"]
 FORECAST_KEY = ["station_id", "indicator_code", "forecast_at"]
 
+DIMENSIONS = ("dim_station", "dim_indicator")
+
 ANSWER = "http_status int, error_text string, body string"
 _CATALOG_PAGE = "payload_id bigint, loaded_at timestamp, payload string"
 
@@ -41,6 +43,10 @@ TABLES = {
         "station_id bigint, indicator_id bigint, ts_hour timestamp, observation_type string, "
         "value double, source_run_id bigint"
     ),
+    "fact_imports": (
+        "row_id bigint, station_id bigint, indicator_id bigint, ts_hour timestamp, observation_type string, "
+        "value double"
+    ),
     "dim_station": (
         "station_id bigint, station_name string, station_code string, station_type string, "
         "lat double, lon double, is_active boolean, updated_at timestamp"
@@ -95,11 +101,16 @@ RUN_EVENTS = f"{STORED_RUNS}, recorded_ns bigint"
 REJECTED_BATCHES = "observation_type string, run_id bigint, rule string, rows_failing bigint, rejected_at timestamp"
 FACT_SUMMARIES = (
     "day string, indicator_id bigint, n_rows bigint, n_values bigint, n_negative bigint, n_repeated bigint, "
-    "newest_measured timestamp, files string"
+    "newest_measured timestamp, change_id bigint"
+)
+FACT_CHANGES = (
+    "change_id bigint, merged_at timestamp, day date, "
+    "n_added bigint, n_revised bigint, n_restamped bigint, n_facts bigint"
 )
-IMPORTED_FACTS = "station_id bigint, indicator_id bigint, ts_hour timestamp, observation_type string, value double"
+QUARANTINED_IMPORTS = f"{TABLES['fact_imports']}, outcome string"
 QUARANTINED_FACTS = f"{STORED_FACTS}, reason string"
 TIME_DIMENSION = (
     "ts_hour timestamp, local_date date, hour_local int, weekday int, utc_offset_hours int, "
     "n_measured bigint, n_forecast bigint"
 )
+STORAGE = "table_name string, live_bytes bigint, replaced_bytes bigint, incoming_bytes bigint, needs_recovery boolean"

@@ -72,13 +72,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/airskill/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which survives the loss of executors.
 
     Unlike ``checkpoint()``, which inherits the guesses made about its input, a table tells Spark its true size.
+    ``options`` are those of the Parquet writer.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

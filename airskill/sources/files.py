@@ -1,5 +1,7 @@
 """Listing, creating and moving files on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -8,22 +10,44 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _statuses(spark: SparkSession, folder: str):
+    file_system, path = _resolve(spark, folder)
+    return file_system.listStatus(path) if file_system.exists(path) else []
+
+
 def exists(spark: SparkSession, file: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = _resolve(spark, file)
     return file_system.exists(path)
 
 
-def qualified(spark: SparkSession, file: str) -> str:
-    """A path in a form that means the same from any working directory."""
+def has_content(spark: SparkSession, file: str) -> bool:
+    """Whether a path is a file, or a folder with anything in it."""
+    return len(_statuses(spark, file)) > 0
+
+
+def modified_at(spark: SparkSession, file: str) -> int | None:
+    """When a file or the list of a folder's entries last changed, in milliseconds; None if there is none."""
     file_system, path = _resolve(spark, file)
-    return file_system.makeQualified(path).toString()
+    return file_system.getFileStatus(path).getModificationTime() if file_system.exists(path) else None
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder; 0 if there is none."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries in order; none if there is no such folder."""
+    return sorted(status.getPath().getName() for status in _statuses(spark, folder))
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+def file_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The name of a file, or those of the files under a folder. Subfolders are listed only as they are needed."""
+    for status in _statuses(spark, folder):
+        name = status.getPath().getName()
+        yield from file_names(spark, f"{folder}/{name}") if status.isDirectory() else [name]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

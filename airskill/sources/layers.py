@@ -14,9 +14,15 @@ from airskill.schemas import FACT_COLUMNS, TABLES
 from airskill.sources.warehouse import scan_table
 
 
-def read_layer(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Scan one table, or only some of its columns."""
-    return scan_table(spark, data_dir, table).select(*(columns or StructType.fromDDL(TABLES[table]).names))
+def read_layer(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None, required: bool = False
+) -> DataFrame:
+    """Scan one table, or only some of its columns.
+
+    A warehouse gives the last committed rows, all of them, even if their writer was stopped halfway. A table that it
+    never had is empty, unless it is ``required``; one whose folder has vanished is always an error.
+    """
+    return scan_table(spark, data_dir, table, required).select(*(columns or StructType.fromDDL(TABLES[table]).names))
 
 
 def read_selected_facts(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:

@@ -71,7 +71,7 @@ def forecast_requests(
 
 
 class Transport(Protocol):
-    """A way of getting requests answered."""
+    """A way of getting requests answered. One that sends nothing says so with a true attribute ``replays``."""
 
     def __call__(self, requests: DataFrame, max_in_flight: int) -> DataFrame:
         """Every request once, with ``http_status``, ``error_text`` and ``body`` added."""

@@ -1,16 +1,13 @@
-"""Plain Parquet tables with declared schemas. Any reader of a table's folder sees exactly its current rows.
+"""Plain Parquet tables with declared schemas, whose writes take effect as a whole or not at all.
 
-Rows are appended by Spark's writer. To rewrite a table or some of its partitions, Spark writes them beside the
-table and the folders then change places, as in a dynamic partition overwrite. Unlike that, the rows are written
-only once and none is deleted: earlier files are kept under ``_replaced``. A failed write leaves the table as it
-was. Changing places takes two renames, so there must be one writer per table and readers must start anew; if
-the writer stops between the two, the next one makes up the second.
+Between writes, any reader of a table's folder sees exactly its rows. The readers here see the last committed rows
+at any time, also while a writer is stopped halfway; :mod:`airskill.sources.folders` tells how. A DataFrame is
+bound to the files of the moment, so it must be read anew after a rewrite.
 """
 
-import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +16,7 @@ from pyspark.sql.types import StructType
 from airskill.functions.times import utc_date
 from airskill.session import literal_table
 from airskill.sources import files
+from airskill.sources.folders import COMMITTED, INCOMING, SUCCESS_MARK, Change, TableFolder
 
 
 @dataclass(frozen=True)
@@ -46,37 +44,26 @@ class ByNumber:
         return F.col(self.name)
 
 
-class Table:
+class Table(TableFolder):
     """A folder of Parquet files. One that was never written reads as empty."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+        super().__init__(spark, path)
+        self.schema = schema
 
     @cached_property
     def fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
-
     def create(self) -> None:
-        """Create the table unless it exists."""
+        """Create the table's folder unless it exists."""
         self.recover()
+        self._refuse_if_lost()
         files.make_folder(self.spark, self.path)
 
-    def recover(self) -> None:
-        """Put in place any new folder whose predecessor a stopped writer had already moved aside."""
-        for written in files.matching_paths(self.spark, self._side_folders("*")[0]):
-            incoming, replaced = self._side_folders(written.rpartition("/")[2])
-            for part in self._parts_in(written):
-                if files.exists(self.spark, replaced + part) and not files.exists(self.spark, self.path + part):
-                    files.move(self.spark, incoming + part, self.path + part)
-
     def scan(self) -> DataFrame:
         """The rows with all columns that the folder has."""
-        if not self.exists():
-            return literal_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._scan([""], self.schema)
 
     def read(self) -> DataFrame:
         """The rows with their declared columns."""
@@ -84,38 +71,39 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
-        self.recover()
-        self._writer(rows).mode("append").parquet(self.path)
+        self._commit(self._write(Change.NOTHING, self._writer(rows)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table, its whole content."""
-        incoming, replaced = self._side_folders(time.time_ns())
-        self._writer(rows).parquet(incoming)
-        self._change_places(incoming, self.path, replaced)
+        write = self._write(Change.TABLE, self._writer(rows))
+        if not files.has_content(self.spark, incoming := self.side(INCOMING, write)):
+            files.create_file(self.spark, f"{incoming}/{SUCCESS_MARK}")
+        self._commit(write)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Make ``change(stored rows)`` the whole content."""
-        self.recover()
         self.replace(change(self.read()))
 
+    def _scan(self, parts: Sequence[str], schema: str) -> DataFrame:
+        def read(paths: dict[str, list[str]]) -> DataFrame:
+            reader = self.spark.read.schema(schema)
+            found = [reader.option("basePath", root).parquet(*own) for root, own in paths.items() if own]
+            return reduce(DataFrame.unionByName, found) if found else literal_table(self.spark, schema)
+
+        return self._look(parts, read)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.fields))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._conformed(rows).write
 
-    def _side_folders(self, stamp: int | str) -> list[str]:
-        layer, _, name = self.path.rpartition("/")
-        return [f"{layer}/{side}/{name}/{stamp}" for side in ("_incoming", "_replaced")]
-
-    def _parts_in(self, folder: str) -> list[str]:
-        """The endings of the paths under ``folder`` that change places one by one."""
-        return [""]
-
-    def _change_places(self, incoming: str, current: str, replaced: str) -> None:
-        for source, target in ((current, replaced), (incoming, current)):
-            if files.exists(self.spark, source):
-                files.move(self.spark, source, target)
+    def _write(self, change: Change, writer: DataFrameWriter | None) -> str:
+        """Write files beside the table, and return the name under which they can be committed."""
+        write = self._new_write(change)
+        if writer is not None:
+            writer.parquet(self.side(INCOMING, write))
+        return write
 
 
 class PartitionedTable(Table):
@@ -129,8 +117,12 @@ class PartitionedTable(Table):
 
     def partitions(self) -> list:
         """The days or numbers that have rows, in ascending order."""
-        folders = files.matching_paths(self.spark, self._folder(self.path, "*"))
-        return sorted(self.partitioning.parse(folder.rpartition("=")[2]) for folder in folders)
+
+        def listed(paths: dict[str, list[str]]) -> list[str]:
+            folders = [path for own in paths.values() for path in own]
+            return self._entries(self.path) if folders == [self.path] else folders
+
+        return sorted({self.partitioning.parse(folder.rpartition("=")[2]) for folder in self._look([""], listed)})
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The days or numbers that ``rows`` fall into: one per folder, however many rows there are."""
@@ -141,28 +133,19 @@ class PartitionedTable(Table):
         """All rows with their partition column, or those of some partitions, in which case no other is listed."""
         name, kind = self.partitioning.name, self.partitioning.kind
         schema = self.schema if name in self.fields.names else f"{self.schema}, {name} {kind}"
-        wanted = [self.path] if partitions is None else [self._folder(self.path, value) for value in partitions]
-        if folders := [folder for folder in wanted if files.exists(self.spark, folder)]:
-            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return literal_table(self.spark, schema)
+        return self._scan([""] if partitions is None else sorted(set(map(self._part, partitions))), schema)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         return self.scan(partitions).selectExpr(*self.fields.names)
 
     def replace_partitions(self, rows: DataFrame | None, partitions: Collection, rebalance: bool = True) -> None:
-        """Make ``rows`` the whole content of the given partitions. None empties them.
+        """Make ``rows``, which must all fall into the given partitions, their whole content. None empties them.
 
         Rebalancing splits a large partition over many tasks and gives a small one a single file. Rows
         that were just shuffled and fall into few partitions can do without it.
         """
-        incoming, replaced = self._side_folders(time.time_ns())
-        if written := bool(partitions) and rows is not None:
-            self._writer(rows, rebalance).parquet(incoming)
-        for value in set(partitions):
-            self._change_places(*(self._folder(root, value) for root in (incoming, self.path, replaced)))
-        if written:
-            # The write above made this folder. Without it, recovery lists only the writes that were stopped.
-            files.remove_folder(self.spark, incoming)
+        if partitions:
+            self._commit(self._write_partitions(rows, partitions, rebalance))
 
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], touched: Collection | None = None
@@ -173,7 +156,6 @@ class PartitionedTable(Table):
         """
         touched = self.partitions_of(batch) if touched is None else sorted(touched)
         if touched:
-            self.recover()
             self.replace_partitions(combine(self.read(touched), batch), touched)
         return touched
 
@@ -183,8 +165,67 @@ class PartitionedTable(Table):
         placed = placed.hint("rebalance", name) if rebalance else placed
         return placed.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
 
-    def _parts_in(self, folder: str) -> list[str]:
-        return [path[path.rindex("/") :] for path in files.matching_paths(self.spark, self._folder(folder, "*"))]
-
-    def _folder(self, root: str, value: int | str) -> str:
-        return f"{root}/{self.partitioning.name}={value}"
+    def _write_partitions(self, rows: DataFrame | None, partitions: Collection, rebalance: bool = True) -> str:
+        write = self._write(Change.PARTITIONS, None if rows is None else self._writer(rows, rebalance))
+        incoming, parts = self.side(INCOMING, write), set(map(self._part, partitions))
+        written = set(self._entries(incoming))
+        if strays := sorted(written - parts):
+            raise ValueError(f"rows for {self.path} lie outside the partitions to replace: {strays}")
+        for part in parts - written:
+            files.make_folder(self.spark, incoming + part)
+        return write
+
+    def _part(self, value: int | str) -> str:
+        return f"/{self.partitioning.name}={value}"
+
+
+class LoggedTable(PartitionedTable):
+    """A table of days with a ``log`` of those that each write changed, so that later jobs revisit only these.
+
+    The log has ``change_id``, which counts the writes, and ``day``, which is null if all were replaced. Its rows are
+    committed by the same rename as the days that they tell of. The first filling of the table is not a change.
+    """
+
+    _ENTRIES = "_log"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, days: ByDay, sort_by: Sequence[str], log: Table):
+        super().__init__(spark, path, schema, days, sort_by)
+        self.log = log
+
+    def replace_days(self, rows: DataFrame, days: Collection[str], entries: Sequence[dict]) -> None:
+        """:meth:`replace_partitions`, with ``entries`` that tell the log more than the ``day``."""
+        write = self._write_partitions(rows, days)
+        self._write_entries(write, entries)
+        super()._commit(write)
+
+    def changes_since(self, change_id: int) -> tuple[int, list[str] | None]:
+        """The last ``change_id``, and the days that changed after the given one, or None if all did."""
+        later = self.log.read().where(F.col("change_id") > change_id)
+        days = dict(later.groupBy(F.col("day").cast("string")).agg(F.max("change_id")).collect())
+        return max(days.values(), default=change_id), None if None in days else sorted(days)
+
+    def _commit(self, write: str) -> None:
+        if not write.endswith(Change.TABLE):
+            days = (part.rpartition("=")[2] for part in self._entries(self.side(INCOMING, write)))
+            self._write_entries(write, [{"day": day} for day in days])
+        elif self.is_written():
+            self._write_entries(write, [{"day": None}])
+        super()._commit(write)
+
+    def _write_entries(self, write: str, entries: Sequence[dict]) -> None:
+        if entries:
+            self.recover()
+            change_id = (self.log.read().agg(F.max("change_id")).first()[0] or 0) if self.log.is_written() else 0
+            numbered = [{**entry, "change_id": change_id + 1} for entry in entries]
+            # Days are given as text, which the writer casts.
+            rows = literal_table(self.spark, self.log.schema.replace("day date", "day string"), numbered)
+            self.log._writer(rows.coalesce(1)).parquet(f"{self.side(INCOMING, write)}/{self._ENTRIES}")
+
+    def _is_one_rename(self, incoming: str, parts: Sequence[str]) -> bool:
+        return super()._is_one_rename(incoming, parts) and not files.exists(self.spark, f"{incoming}/{self._ENTRIES}")
+
+    def _put_in_place(self, write: str) -> None:
+        self.log.recover()
+        for file in self._entries(entries := f"{self.side(COMMITTED, write)}/{self._ENTRIES}"):
+            self._rename(entries + file, self.log.path + file)
+        super()._put_in_place(write)

@@ -42,6 +42,7 @@ class RecordedTransport:
 
     recordings: DataFrame
     keys: Sequence[str]
+    replays = True
 
     def __call__(self, requests: DataFrame, max_in_flight: int) -> DataFrame:
         keys, types = list(self.keys), dict(requests.dtypes)

@@ -1,6 +1,5 @@
 """The layout of a warehouse folder: recorded responses, staging, mart and quality tables."""
 
-import threading
 import time
 from collections.abc import Collection
 from functools import partial
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 from airskill import schemas
 from airskill.operators.relational import keep_last
 from airskill.schemas import FACT_KEY, FORECAST_KEY, PAIR_KEY, READING_KEY, TABLES
-from airskill.session import run_together
+from airskill.session import literal_table, run_together
 from airskill.sources import files
-from airskill.sources.tables import ByDay, ByNumber, PartitionedTable, Table
+from airskill.sources.folders import COMMITTED, INCOMING, REPLACED, TableFolder, TableUnavailable
+from airskill.sources.tables import ByDay, ByNumber, LoggedTable, PartitionedTable, Table
 
 # Most scans want one observation type, and this order lets them skip the pages of the other.
 _FACT_ORDER = ["observation_type", *PAIR_KEY]
@@ -29,23 +29,19 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def scan_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: str, table: str, required: bool = False) -> DataFrame:
     """A table of either kind of folder. In a warehouse it may have further columns, such as ``day``."""
-    if is_warehouse(spark, data_dir):
-        return Warehouse(spark, data_dir).tables[table].scan()
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    warehouse = Warehouse(spark, data_dir)
+    if table not in warehouse.tables or not is_warehouse(spark, data_dir):
+        return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    if required:
+        warehouse.require(table)
+    return warehouse.tables[table].scan()
 
 
 class Ledger(Table):
     """A row is appended whenever a run changes its state. Reading gives the latest of each run."""
 
-    # The loads of both feeds run side by side, but Spark's writers cannot share a folder.
-    _turn = threading.Lock()
-
-    def append(self, rows: DataFrame) -> None:
-        with self._turn:
-            super().append(rows)
-
     def scan(self) -> DataFrame:
         return keep_last(super().scan(), ["source", "run_id"], ["recorded_ns"]).drop("recorded_ns")
 
@@ -80,11 +76,15 @@ class Warehouse:
         self.dim_station = table("mart/dim_station")
         self.dim_indicator = table("mart/dim_indicator")
         self.dim_time = table("mart/dim_time", schemas.TIME_DIMENSION)
-        self.hourly_facts = table("mart/hourly_facts", schemas.STORED_FACTS, ByDay("ts_hour"), _FACT_ORDER)
+        self.fact_changes = table("mart/fact_changes", schemas.FACT_CHANGES)
+        self.hourly_facts = LoggedTable(
+            spark, f"{root}/mart/hourly_facts", schemas.STORED_FACTS, ByDay("ts_hour"), _FACT_ORDER, self.fact_changes
+        )
 
         self.test_results = table("quality/test_results", schemas.STORED_RESULTS)
         self.fact_summaries = table("quality/fact_summaries", schemas.FACT_SUMMARIES)
         self.rejected_batches = table("quality/rejected_batches", schemas.REJECTED_BATCHES)
+        self.quarantined_imports = table("quality/quarantined_imports", schemas.QUARANTINED_IMPORTS)
         self.quarantined_facts = table(
             "quality/quarantined_facts", schemas.QUARANTINED_FACTS, ByNumber("source_run_id"), FACT_KEY
         )
@@ -93,8 +93,48 @@ class Warehouse:
     def tables(self) -> dict[str, Table]:
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
+    def folders(self) -> dict[str, TableFolder]:
+        """The tables, and as ``<job>/<table>`` those that streaming jobs have made for themselves."""
+        found = dict(self.tables)
+        for job in files.names_in(self.spark, streams := f"{self.root}/streams"):
+            for side in (INCOMING, COMMITTED):
+                for name in files.names_in(self.spark, f"{streams}/{job}/{side}"):
+                    found[f"{job}/{name}"] = TableFolder(self.spark, f"{streams}/{job}/{name}")
+        return found
+
+    def recover(self) -> list[str]:
+        """Finish every write that was stopped halfway, and name the tables that had one.
+
+        Every job that writes the warehouse begins with this. It changes no row that a reader sees, and can itself
+        be stopped and repeated.
+        """
+        return [name for name, folder in self.folders().items() if folder.recover()]
+
+    def require(self, *names: str) -> None:
+        """Raise :class:`TableUnavailable` unless the named tables were written, if only without rows.
+
+        A job that took a missing dimension for an empty one would drop or ask for nothing, and call that a success.
+        """
+        if missing := [name for name in names if not self.tables[name].is_written()]:
+            raise TableUnavailable(f"{self.root} has no {' and no '.join(missing)} yet")
+
+    def storage(self) -> DataFrame:
+        """Per table, the bytes of its rows, of replaced files, and of writes that are running or were given up."""
+        sizes = [
+            {
+                "table_name": name,
+                "live_bytes": sum(files.size_of(self.spark, path) for path in (folder.path, folder.side(COMMITTED))),
+                "replaced_bytes": files.size_of(self.spark, folder.side(REPLACED)),
+                "incoming_bytes": files.size_of(self.spark, folder.side(INCOMING)),
+                "needs_recovery": folder.unfinished_write() is not None,
+            }
+            for name, folder in self.folders().items()
+        ]
+        return literal_table(self.spark, schemas.STORAGE, sizes)
+
     def create_missing(self) -> None:
-        """Create every table that does not exist yet, and keep those that do."""
+        """Recover, create every table that does not exist yet, and keep those that do."""
+        self.recover()
         for table in self.tables.values():
             table.create()
 
@@ -103,8 +143,7 @@ class Warehouse:
 
         def copy(name: str) -> None:
             table, rows = self.tables[name], scan_table(self.spark, data_dir, name)
-            table.recover()
-            if not (table.exists() and table.scan().inputFiles()):
+            if not (table.is_written() and table.scan().inputFiles()):
                 table.replace(rows.withColumns({c: F.lit(None) for c in table.fields.names if c not in rows.columns}))
 
         run_together(self.spark, [partial(copy, name) for name in names])

@@ -1,7 +1,7 @@
 """The landing folder, the frame of a streaming job, and backfilling a job from stored tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from airskill.schemas import TABLES
 from airskill.session import cached, fit_to_local_cores
 from airskill.sources import files
-from airskill.sources.tables import Table
 from airskill.sources.warehouse import Warehouse
 
 Clock = Callable[[], datetime]
@@ -52,6 +51,8 @@ class StreamJob(ABC):
     """A stream from a landing folder, by default the warehouse's ``landing``, into stored tables."""
 
     name: str
+    # Tables of the warehouse without which a batch would lose rows.
+    needs: Sequence[str] = ()
     # Whether a batch is kept for its several uses. A plain scan is cheaper to repeat than to cache.
     cache_batches = True
 
@@ -73,15 +74,19 @@ class StreamJob(ABC):
         """What has been stored so far."""
 
     def run(self) -> StreamingQuery:
-        """Process everything that has landed since the last run, with the ledger and dimensions as they are now."""
+        """Recover the warehouse and process everything that has landed since the last run.
+
+        Every batch reads the ledger and the dimensions as they are then. If it cannot have them whole, it fails
+        before the checkpoint moves, and the next run takes it again.
+        """
 
         def store(batch: DataFrame, batch_id: int) -> None:
+            self.warehouse.require(*self.needs)
             with cached(batch) if self.cache_batches else nullcontext():
                 self.store(batch, batch_id)
 
-        for table in vars(self).values():
-            if isinstance(table, Table):
-                table.recover()
+        self.warehouse.recover()
+        self.warehouse.require(*self.needs)
         # Adaptive execution cannot merge state partitions, and each one costs a commit per batch.
         fit_to_local_cores(self.spark)
         writer = self.stream().writeStream.foreachBatch(store)

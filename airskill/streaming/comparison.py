@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from airskill.domain import FORECAST, LATENESS_HOURS, MEASURED
 from airskill.functions.times import HOUR_SECONDS
-from airskill.operators.facts import staged_observations
 from airskill.operators.relational import complete_rows
 from airskill.operators.series import with_errors
 from airskill.schemas import PAIR_KEY
 from airskill.sources.tables import ByDay, PartitionedTable
 from airskill.sources.warehouse import Warehouse
 from airskill.streaming.base import Landing
-from airskill.streaming.runs import ObservationJob
+from airskill.streaming.runs import BothFeedsJob
 
 _SIDES = (MEASURED, FORECAST)
 _VERSION = "struct<source_run_id:bigint,observed_at:timestamp,value:double>"
@@ -23,7 +22,7 @@ def _newest_versions(stored: DataFrame, landed: DataFrame) -> DataFrame:
     return stored.unionByName(landed).groupBy(*PAIR_KEY).agg(*(F.max(side).alias(side) for side in _SIDES))
 
 
-class LiveComparison(ObservationJob):
+class LiveComparison(BothFeedsJob):
     """Shows a pair once both sides exist, and revises it when either is loaded anew.
 
     The newest version of each side is kept in the stored table, so the feeds may land in any order and at any
@@ -38,14 +37,10 @@ class LiveComparison(ObservationJob):
         self.lateness_hours = lateness_hours
         self.hours = PartitionedTable(self.spark, f"{self.folder}/hours", _HOURS, ByDay("ts_hour"), PAIR_KEY)
 
-    def _timely(self, table: str, time_column: str) -> DataFrame:
+    def landed(self, table: str, time_column: str) -> DataFrame:
         age = F.unix_micros("loaded_at") - F.unix_micros(time_column)
         return self.landing.stream(table).where(age <= self.lateness_hours * HOUR_SECONDS * 1_000_000)
 
-    def stream(self) -> DataFrame:
-        staged = self._timely("stg_measurements", "measured_at"), self._timely("stg_forecasts", "forecast_at")
-        return staged_observations(*staged, self.warehouse.dim_indicator.read())
-
     def fold(self, observations: DataFrame, occasion: str) -> None:
         version = F.struct("source_run_id", "observed_at", "value")
         sides = (F.when(F.col("observation_type") == side, version).alias(side) for side in _SIDES)

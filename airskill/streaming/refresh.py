@@ -4,32 +4,30 @@ from pyspark.sql import DataFrame
 
 from airskill.jobs.checks import record_quality_results
 from airskill.jobs.merge import fold_observations
-from airskill.operators.facts import staged_observations
-from airskill.schemas import FACT_COLUMNS
+from airskill.schemas import DIMENSIONS, FACT_COLUMNS
 from airskill.sources.warehouse import Warehouse
 from airskill.streaming.base import Clock, Landing, utc_now
-from airskill.streaming.runs import ObservationJob
+from airskill.streaming.runs import BothFeedsJob
 
 
-class IncrementalRefresh(ObservationJob):
+class IncrementalRefresh(BothFeedsJob):
     """Upserts both feeds into the stored facts, and records the standing checks after every batch.
 
-    The newest run wins whenever it arrives, so the job needs neither a watermark nor state of its own.
+    The newest run wins whenever it arrives, so the job needs neither a watermark nor state of its own. A batch
+    rewrites only the days that it changes, and the checks read only those again.
     """
 
     name = "incremental_refresh"
+    needs = DIMENSIONS
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None, clock: Clock = utc_now):
         super().__init__(warehouse, landing)
         self.clock = clock
 
-    def stream(self) -> DataFrame:
-        staged = self.landing.stream("stg_measurements"), self.landing.stream("stg_forecasts")
-        return staged_observations(*staged, self.warehouse.dim_indicator.read())
-
     def fold(self, observations: DataFrame, occasion: str) -> None:
-        fold_observations(self.warehouse, observations)
-        record_quality_results(self.warehouse, self.clock(), occasion)
+        now = self.clock()
+        fold_observations(self.warehouse, observations, now)
+        record_quality_results(self.warehouse, now, occasion)
 
     def result(self) -> DataFrame:
         return self.warehouse.hourly_facts.read().select(FACT_COLUMNS)

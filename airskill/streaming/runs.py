@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airskill.domain import FAILED, SUCCESS
-from airskill.operators.facts import source_of_observation
+from airskill.operators.facts import source_of_observation, stack_feeds, stacked_observations
 from airskill.operators.relational import lookup_join, overwrite_rows
 from airskill.schemas import OBSERVATION_KEY, STORED_FACTS
 from airskill.session import literal_table
@@ -69,3 +69,19 @@ class ObservationJob(StreamJob):
         outcomes = literal_table(self.spark, schema, [run.asDict() for run in runs])
         ids = {name: {run.source_run_id for run in runs if run.outcome == name} for name in (SUCCESS, FAILED, _OPEN)}
         return lookup_join(observations, outcomes, _RUN, "observed_at"), ids
+
+
+class BothFeedsJob(ObservationJob):
+    """A job over both feeds. Forecast codes are looked up per batch, so a seed between two batches takes effect."""
+
+    needs = ("dim_indicator",)
+
+    def landed(self, table: str, time_column: str) -> DataFrame:
+        """The stream of a staging table's rows that count."""
+        return self.landing.stream(table)
+
+    def stream(self) -> DataFrame:
+        return stack_feeds(self.landed("stg_measurements", "measured_at"), self.landed("stg_forecasts", "forecast_at"))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        super().store(stacked_observations(batch, self.warehouse.dim_indicator.read()), batch_id)

@@ -167,6 +167,18 @@ def _test_results(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _fact_imports(rng: random.Random) -> list[tuple]:
+    """Most keys come several times, some are stored already, and some hours lie before 1970."""
+    choices = (
+        [1, 1, 1, 2, 12, 99, None],
+        [23, 23, 23, 1, 777, None],
+        [*map(at, (0, 0.5, 60, 60.99, 61, 400, -489_300.5, -489_301)), None],
+        [*["measured", "forecast"] * 4, "Measured", "forecast ", "", None],
+        [None, -0.6, -0.5, -0.1, 0.0, 7.5],
+    )
+    return [(row_id, *map(rng.choice, choices)) for row_id in rng.sample(range(-50, 5000), 400)]
+
+
 def write_tables(spark: SparkSession, data_dir: str, tables: dict[str, list[tuple]]) -> str:
     """Write a folder with all tables; those that are not given are empty."""
     for name in TABLES:
@@ -192,4 +204,5 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "station_payloads": _station_payloads(),
         "indicator_payloads": _indicator_payloads(),
         "test_results": _test_results(rng),
+        "fact_imports": _fact_imports(rng),
     }

@@ -3,7 +3,7 @@ import pytest
 from airskill import cli
 from airskill.plans import all_queries, warehouse_sql
 from airskill.sources.layers import read_layer
-from tests.building import series, table
+from tests.building import START, at, series, table
 from tests.comparing import assert_matches_sql, rows_of
 
 
@@ -74,3 +74,26 @@ def test_a_mistyped_folder_is_not_taken_for_an_empty_warehouse(tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         cli.main(["check", f"{tmp_path}/mistyped"])
     assert not list(tmp_path.iterdir())
+
+
+def test_rows_are_imported_and_show_in_the_log_and_in_sql_for_a_period(spark, warehouse, tmp_path, capsys):
+    def result(*arguments: str) -> list[tuple]:
+        assert cli.main([*arguments, "--parquet", f"{tmp_path}/{arguments[0]}"]) == 0
+        return rows_of(spark.read.parquet(f"{tmp_path}/{arguments[0]}"))
+
+    imported = [(key, 1, 23, at(hour), "measured", 1.0) for key, hour in enumerate((0, 21))]
+    table(spark, "fact_imports", imported).write.parquet(source := f"{tmp_path}/by hand")
+    assert result("import", warehouse.root, source, "--as-of", "2025-10-21") == [(0, "added", 1.0), (1, "added", 1.0)]
+    assert result("changes", warehouse.root) == [(1, at(24), START.date(), 2, 0, 0, 2)]
+    hours = "SELECT ts_hour FROM fact_pollutant_index"
+    assert result("sql", warehouse.root, hours, "--start", "2025-10-21") == [(at(21),)]
+    sizes = {name: size for name, size, *_ in result("storage", warehouse.root)}
+    assert sizes["hourly_facts"] > 0 == sizes["test_results"]
+    assert cli.main(["merge", warehouse.root]) == cli.main(["recover", warehouse.root]) == 0
+    assert capsys.readouterr().out == "nothing to recover\n"
+
+
+def test_a_load_into_a_warehouse_that_was_never_seeded_says_so(tmp_path, empty_dir):
+    cli.main(["init", str(tmp_path)])
+    with pytest.raises(SystemExit, match="has no dim_station yet"):
+        cli.main(["load", str(tmp_path), "monitoring", "--recordings", empty_dir])

@@ -19,7 +19,7 @@ from airskill.plans import feeds
 from airskill.session import ship_with_tasks
 from airskill.sources.harvest import harvest_requests
 from airskill.sources.requests import fetch_payloads, measurement_requests
-from airskill.sources.transports import MEASUREMENT_PARAMETERS, HttpTransport
+from airskill.sources.transports import MEASUREMENT_PARAMETERS, HttpTransport, RecordedTransport
 from tests.awkward import write_tables
 from tests.building import at, feature, indicators, measurement_response, station, station_page, table
 from tests.comparing import rows_of
@@ -152,6 +152,28 @@ def test_a_retry_sends_only_the_unfinished_chunks(spark, warehouse):
     assert chunks == [[1, 2], [3, 4], [3, 4], [5]]
 
 
+def test_a_resumed_run_asks_once_for_everything_even_if_a_station_has_come_in_front(spark, warehouse):
+    archive, requests = warehouse.measurement_payloads, requests_for(spark, 4)
+    record_answers(archive, 1, requests.where("station_id IN (2, 3)"), transport(made_up_services))
+    answers = rows_of(record_answers(archive, 1, requests, transport(made_up_services)), "payload_id", "station_id")
+    assert [(key - answers[0][0], station_id) for key, station_id in answers] == [(0, 2), (1, 3), (2, 1), (3, 4)]
+
+
+def test_recordings_are_scanned_once_however_many_requests_there_are(spark, warehouse):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    rows = table(spark, "measurement_payloads", [measurement_response(key, 1, [], station_id=key) for key in range(9)])
+    replay = RecordedTransport(rows.mapInArrow(counting, rows.schema), ["station_id"])
+    answers = record_answers(warehouse.measurement_payloads, 1, requests_for(spark, 20), replay, chunk_requests=2)
+    assert rows_of(answers, "station_id", "http_status") == [(key, 200 if key < 9 else None) for key in range(1, 21)]
+    assert scanned.value == 9
+
+
 def test_scheduled_loads_succeed_only_if_every_active_station_has_a_good_answer(spark, tmp_path):
     twice = [("2025-10-30 03:00:00", 1), ("2025-10-30 03:00:00", 2)]
     bodies = [(23, "cut"), *((row[0], twice) for row in indicators())]

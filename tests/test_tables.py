@@ -1,4 +1,4 @@
-from contextlib import contextmanager
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
@@ -6,8 +6,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airskill.jobs.drill import stop_after
 from airskill.session import shared_folder
-from airskill.sources import files
+from airskill.sources import folders
+from airskill.sources.folders import TableUnavailable
 from airskill.sources.tables import ByDay, ByNumber, PartitionedTable, Table
 from tests.building import at, table
 from tests.comparing import rows_of
@@ -19,19 +21,12 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).withColumn("value", F.when(F.col("value") > 5, F.raise_error("lost")).otherwise(1.0))
 
 
-@contextmanager
-def stopped_between_renames():
-    """Let a writer move a folder aside, and stop it before the new one is in place."""
-    move = files.move
+def runs(spark, *keys: int, value: float) -> DataFrame:
+    return table(spark, SCHEMA, [(key, at(0), value) for key in keys]).repartition(2)
 
-    def move_aside_only(spark, source: str, target: str) -> None:
-        if "/_incoming/" in source:
-            raise OSError("stopped")
-        move(spark, source, target)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(files, "move", move_aside_only)
-        yield
+def data_files(folder) -> set[str]:
+    return {path.name for path in folder.rglob("*.parquet")}
 
 
 def test_a_table_is_appended_to_and_rewritten_from_itself_and_its_earlier_files_are_kept(spark, tmp_path):
@@ -73,31 +68,100 @@ def test_a_failed_write_changes_nothing_and_a_partition_can_be_emptied(spark, tm
     assert stored.read([1]).isEmpty() and stored.partitions() == [3]
 
 
+WRITES = {
+    "replace": (lambda stored, rows: stored.replace(rows), [(2, 2.0), (4, 2.0)]),
+    "append": (lambda stored, rows: stored.append(rows), [(1, 1.0), (2, 1.0), (2, 2.0), (3, 1.0), (4, 2.0)]),
+    "partitions": (lambda stored, rows: stored.replace_partitions(rows, [1, 2, 4]), [(2, 2.0), (3, 1.0), (4, 2.0)]),
+}
+
+
+@pytest.mark.parametrize(
+    ("kind", "partitioned"), [*((kind, True) for kind in WRITES), ("replace", False), ("append", False)]
+)
+def test_after_a_stop_at_any_rename_readers_see_the_whole_write(spark, tmp_path, kind, partitioned):
+    def opened(renames: int) -> Table:
+        path = f"{tmp_path}/{renames}/values"
+        return PartitionedTable(spark, path, SCHEMA, ByNumber("run_id")) if partitioned else Table(spark, path, SCHEMA)
+
+    write, expected = WRITES[kind]
+    for renames in count(1):
+        stopped, later = opened(renames), opened(renames)
+        stopped.replace(runs(spark, 1, 2, 3, value=1.0))
+        if not stop_after(renames, stopped, lambda: write(stopped, runs(spark, 2, 4, value=2.0))):
+            break
+        assert rows_of(later.read(), "run_id", "value") == expected
+        if partitioned:
+            assert later.partitions() == sorted({key for key, _ in expected})
+            assert rows_of(later.read([1, 2]), "run_id", "value") == [row for row in expected if row[0] <= 2]
+        while stop_after(1, later, later.recover):
+            pass
+        assert not later.recover() and rows_of(spark.read.parquet(later.path), "run_id", "value") == expected
+    assert renames > 3
+
+
 def test_a_day_that_a_stopped_merge_moved_aside_is_not_lost_to_the_next(spark, tmp_path):
     stored = PartitionedTable(spark, f"{tmp_path}/days", SCHEMA, ByDay("moment"))
     rows = [(run, at(run), 1.0) for run in (1, 2, 3)]
     stored.replace(table(spark, SCHEMA, rows[:1]))
-    with stopped_between_renames():
-        stored.merge(table(spark, SCHEMA, rows[1:2]), DataFrame.union)
-    assert stored.partitions() == []
+    assert stop_after(2, stored, lambda: stored.merge(table(spark, SCHEMA, rows[1:2]), DataFrame.union))
+    assert not data_files(tmp_path / "days")
 
     stored.merge(table(spark, SCHEMA, rows[2:]), DataFrame.union)
-    assert rows_of(stored.read()) == rows
-    assert len(list((tmp_path / "_incoming/days").iterdir())) == 1
+    assert rows_of(spark.read.parquet(stored.path).drop("day")) == rows
 
 
-def test_a_whole_table_is_recovered_too_but_never_from_a_failed_write(spark, tmp_path):
+def test_a_write_that_failed_before_its_commit_is_never_recovered(spark, tmp_path):
     stored, rows = Table(spark, f"{tmp_path}/values", SCHEMA), [(1, at(0), 2.0), (2, at(0), 9.0)]
-    with pytest.raises(PySparkException, match="lost"):
-        stored.replace(failing(table(spark, SCHEMA, rows)))
-    stored.recover()
-    assert not stored.exists()
+    for write in (stored.replace, stored.append):
+        with pytest.raises(PySparkException, match="lost"):
+            write(failing(table(spark, SCHEMA, rows)))
+        assert not stored.recover() and not stored.is_written()
+    stored.append(table(spark, SCHEMA, rows[:1]))
+    assert rows_of(stored.read()) == rows[:1]
 
-    stored.replace(table(spark, SCHEMA, rows[:1]))
-    with stopped_between_renames():
-        stored.replace(table(spark, SCHEMA, rows))
-    stored.rewrite(lambda current: current)
-    assert rows_of(stored.read()) == rows
+
+def test_a_table_that_has_lost_its_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    stored = Table(spark, f"{tmp_path}/values", SCHEMA)
+    runs(spark, 1, value=1.0).write.parquet(f"{tmp_path}/_replaced/values/1")
+    for step in (stored.read, stored.create):
+        with pytest.raises(TableUnavailable, match="folder is gone"):
+            step()
+
+
+def test_a_reader_looks_again_if_a_writer_moves_a_partition_while_it_lists(spark, tmp_path):
+    writer, reader = (PartitionedTable(spark, f"{tmp_path}/runs", SCHEMA, ByNumber("run_id")) for _ in range(2))
+    writer.replace(runs(spark, 1, 2, value=1.0))
+    find_paths = reader._paths
+
+    def overtaken(*arguments):
+        paths, reader._paths = find_paths(*arguments), find_paths
+        assert stop_after(2, writer, lambda: writer.replace_partitions(runs(spark, 1, value=2.0), [1]))
+        return paths
+
+    reader._paths = overtaken
+    assert rows_of(reader.read(), "run_id", "value") == [(1, 2.0), (2, 1.0)]
+
+
+def test_only_what_this_process_wrote_is_removed_when_it_is_replaced(spark, tmp_path, monkeypatch):
+    stored = PartitionedTable(spark, f"{tmp_path}/runs", SCHEMA, ByNumber("run_id"))
+    stored.replace(runs(spark, 1, 2, value=0.0))
+    of_an_earlier_process = data_files(tmp_path)
+    monkeypatch.setattr(folders, "_own_folders", {})
+    for value in (1.0, 2.0, 3.0):
+        stored.replace_partitions(runs(spark, 1, 2, value=value), [1, 2])
+        assert data_files(tmp_path) - data_files(tmp_path / "runs") == of_an_earlier_process
+    assert len(list((tmp_path / "_replaced/runs").iterdir())) == 1
+
+    (tmp_path / "runs/run_id=1/_notes.txt").write_text("left here by hand")
+    stored.replace_partitions(None, [1, 2])
+    assert len(list(tmp_path.rglob("_notes.txt"))) == 1 and len(data_files(tmp_path) - of_an_earlier_process) == 1
+
+
+def test_rows_outside_the_named_partitions_are_refused(spark, tmp_path):
+    stored = PartitionedTable(spark, f"{tmp_path}/runs", SCHEMA, ByNumber("run_id"))
+    with pytest.raises(ValueError, match="run_id=2"):
+        stored.replace_partitions(runs(spark, 1, 2, value=1.0), [1])
+    assert not stored.is_written()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -6,7 +6,6 @@ import pytest
 
 from airskill.operators.series import Selection
 from airskill.plans import catalogs, feeds, index, quality, reports, sensors, staging, verification, warehouse
-from airskill.schemas import IMPORTED_FACTS
 from airskill.sources.warehouse import table_path
 from tests.building import START, at, feature, indicators, measurement_response, series, station, station_page, table
 from tests.comparing import assert_same_rows, rows_of
@@ -19,8 +18,7 @@ def answer(spark, tmp_path_factory):
     def run(query, *arguments, **tables) -> list[tuple]:
         folder = str(tmp_path_factory.mktemp("example"))
         for name, rows in tables.items():
-            schema = IMPORTED_FACTS if name == "fact_imports" else name
-            table(spark, schema, rows).coalesce(1).write.parquet(table_path(folder, name))
+            table(spark, name, rows).coalesce(1).write.parquet(table_path(folder, name))
         return rows_of(query(spark, folder, *arguments))
 
     return run
@@ -180,7 +178,7 @@ def test_a_report_page_scores_the_whole_history_and_grades_all_pollutants(answer
 def test_imported_rows_fail_the_checks_that_they_break(answer):
     rows = [*series([-1.0]) * 2, (None, 23, at(0), "measured", None), (1, 99, at(0), "Measured", 1.0)]
     dimensions = {"dim_station": [station(1)], "dim_indicator": indicators()}
-    found = answer(quality.check_fact_imports, at(6), fact_imports=rows, **dimensions)
+    found = answer(quality.check_fact_imports, at(6), fact_imports=[(0, *row) for row in rows], **dimensions)
     assert {name: counts for name, _, *counts, _ in found} == {
         "fact_no_negative_values": [3, 2],
         "fact_pk_unique": [4, 2],
