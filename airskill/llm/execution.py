@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows.repartition(cores) if size < SMALL_TABLE_BYTES and len(rows.inputFiles()) < cores else rows
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, **options: str) -> DataFrame:
     """Write ``rows`` to the shared folder and let Spark free the shuffle files that led to them.
 
     The table survives lost executors, and their disks hold the shuffles of one step at a time.
@@ -34,7 +34,7 @@ def stored(rows: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, **options)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

@@ -3,18 +3,22 @@
 A tokenizer splits a text into pre-tokens, roughly words, and each of these into pieces on its own. A corpus has
 far fewer distinct pre-tokens than occurrences, so:
 
-1. One pass over the texts stores how often each document has each pre-token.
-2. The tokenizer's model sees every distinct pre-token of the corpus once, and only its number of pieces is kept.
-3. These numbers are joined to the frequencies and summed per document. No document's ids ever exist.
+1. One pass over the texts gathers the distinct pre-tokens. The tokenizer's model sees each of them once, and only
+   its number of pieces is kept.
+2. A second pass finds how often each document has each pre-token. These frequencies are joined to the numbers of
+   pieces and summed. No document's ids ever exist.
 
-The commonest pre-tokens, which would be hot keys, are broadcast and summed where the frequencies lie. Only the
-rare ones are shuffled.
+The commonest pre-tokens, which would be hot keys, are broadcast and joined where the texts lie. Only the frequencies
+of the rare ones are stored and shuffled; all of them would take as much room as the texts.
 """
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -23,33 +27,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airskill.llm.execution import stored, with_computed
+from airskill.llm.execution import slices, spread_join, stored, with_computed
 
 COMMON_PRE_TOKENS = 1 << 16
 KEY_BYTES = 32
 
-_ASCII_SPACE = 0x20
-_LAST_ASCII = 0x7F
+_SPACE = 0x20
+_STOPS = b".,;:!?\n"
 # The last bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_ENDS = [*range(0x80, 0x8B), 0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
-_REMEMBERED_WORDS = 1 << 18
-_REMEMBERED_CHARS = 64
-_PROBE = "It's  a probe, \n\n 12345 İ ΣΑΣ é\t«wide»  x  \r\n"
+_PROBE = "It's  a probe, \n\n 12345 İ ΣΑΣ é\t«wide»  x  \r\nthe.end,of;a:line!and?more\nwords"
 
 
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that follows something else than white space, and the row of each part.
+    """The texts cut where a pre-token surely ends, and the row of each part.
 
-    No pre-token reaches across such a cut. Leaving a cut out does no harm, so the last byte alone decides.
+    That is before a space that follows something else than white space, and before one of ``_STOPS`` that follows a
+    letter. Leaving a cut out does no harm, so single bytes decide.
     """
     texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
     content = np.frombuffer(data, np.uint8)[: offsets[-1]]
-    is_solid = np.arange(256) > _ASCII_SPACE
-    is_solid[[_LAST_ASCII, *_WIDE_SPACE_ENDS]] = False
+    # A bit stands for a kind of cut, which the byte before must allow and the byte after must ask for.
+    allows, asks = (np.arange(256) > _SPACE).astype(np.uint8), np.zeros(256, np.uint8)
+    allows[_WIDE_SPACE_ENDS], allows[list(ascii_letters.encode())] = 0, 3
+    asks[_SPACE], asks[list(_STOPS)] = 1, 2
     opens = np.zeros(len(content) + 1, bool)
-    opens[1:-1] = (content[1:] == _ASCII_SPACE) & is_solid[content[:-1]]
+    opens[1:-1] = allows[content[:-1]] & asks[content[1:]]
     opens[offsets] = True
     cuts = np.flatnonzero(opens)
     words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
@@ -82,45 +87,40 @@ class PieceCounter:
         longest_first = sorted(self.special, key=len, reverse=True)
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    @cached_property
-    def _remembered(self) -> dict[str, list[str]]:
-        return {}
-
-    def pre_tokens(self, text: str) -> list[str]:
-        """The special strings and pre-tokens of a text, in the form that the model reads."""
-        normalizer, splitter, found = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, []
-        for part in filter(None, self._around_special.split(text)):
-            if part in self.special:
-                found.append(part)
-            else:
-                normal = normalizer.normalize_str(part) if normalizer else part
-                found += (pre_token for pre_token, _ in splitter.pre_tokenize_str(normal))
+    def pre_tokens(self, word: str) -> list[str]:
+        """A word cut into its special strings and pre-tokens. A normalizer could move these cuts, so it stays whole."""
+        if self.tokenizer.normalizer:
+            return [word]
+        found, split = [], self.tokenizer.pre_tokenizer.pre_tokenize_str
+        for part in filter(None, self._around_special.split(word)):
+            starts = [] if part in self.special else [start for _, (start, _) in split(part)[1:]]
+            found += (part[start:end] for start, end in pairwise([0, *starts, len(part)]))
         return found
 
-    def n_pieces(self, pre_token: str) -> int:
-        """Into how many tokens the model splits one of :meth:`pre_tokens`."""
-        return 1 if pre_token in self.special else len(self.tokenizer.model.tokenize(pre_token))
+    def n_pieces(self, pre_tokens: list[str]) -> list[int]:
+        """Into how many tokens each pre-token falls."""
+        return [len(self.tokenizer.encode(pre_token, add_special_tokens=False)) for pre_token in pre_tokens]
 
     def frequencies(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
-        """The distinct pre-tokens of each text, and how often it has them. Each distinct word is split once."""
+        """The distinct pre-tokens of each text, and how often it has them.
+
+        A word of nothing but letters is one as it stands. The tokenizer splits each other distinct word once.
+        """
         words, rows = cut_words(texts)
         words = words.dictionary_encode()
-        split = pa.array(map(self._split_word, words.dictionary.to_pylist()), pa.list_(pa.string()))
-        names = split.values.dictionary_encode()
-        in_order = pa.ListArray.from_arrays(split.offsets, names.indices).take(words.indices)
+        distinct = words.dictionary.cast(pa.string())
+        mixed = np.flatnonzero(pc.invert(pc.match_substring_regex(distinct, r"^ ?\p{L}+\z")))
+        alone = pa.ListArray.from_arrays(np.arange(len(distinct) + 1, dtype=np.int32), distinct)
+        split = pa.concat_arrays([alone, pa.array(map(self.pre_tokens, distinct.take(mixed).to_pylist()), alone.type)])
+        places, names = np.arange(len(distinct)), split.values.dictionary_encode()
+        places[mixed] = np.arange(len(distinct), len(split))
+        in_order = pa.ListArray.from_arrays(split.offsets, names.indices).take(places[words.indices.to_numpy()])
         owners = np.repeat(rows, pc.list_value_length(in_order).to_numpy())
         pairs, times = np.unique(owners << 32 | in_order.values.to_numpy(), return_counts=True)
         offsets = pa.array((pairs >> 32).searchsorted(np.arange(len(texts) + 1)), pa.int32())
         columns = names.dictionary.take(pairs & 0xFFFFFFFF), pa.array(times, pa.int32())
         return tuple(pa.ListArray.from_arrays(offsets, values) for values in columns)
 
-    def _split_word(self, word: str) -> list[str]:
-        if (found := self._remembered.get(word)) is None:
-            found = self.pre_tokens(word)
-            if len(word) <= _REMEMBERED_CHARS and len(self._remembered) < _REMEMBERED_WORDS:
-                self._remembered[word] = found
-        return found
-
 
 def load_piece_counter(name: str, folder: str | None = None) -> PieceCounter:
     """Read a tokenizer's JSON file from ``folder``, by default ``$TOKENIZER_DIR``, on the submitting machine.
@@ -137,14 +137,14 @@ def load_piece_counter(name: str, folder: str | None = None) -> PieceCounter:
 def _works_word_by_word(counter: PieceCounter) -> bool:
     tokenizer = counter.tokenizer
     for token in tokenizer.get_added_tokens_decoder().values():
-        depends_on_neighbours = token.lstrip or token.rstrip or token.single_word or " " in token.content
-        if depends_on_neighbours or (token.normalized and tokenizer.normalizer):
+        depends_on_neighbours = token.lstrip or token.rstrip or token.single_word
+        may_be_cut = not {_SPACE, *_STOPS}.isdisjoint(token.content.encode())
+        if depends_on_neighbours or may_be_cut or (token.normalized and tokenizer.normalizer):
             return False
     if tokenizer.pre_tokenizer is None:
         return False
     (pre_tokens,), (times,) = (column.to_pylist() for column in counter.frequencies(pa.array([_PROBE])))
-    counted = sum(n * counter.n_pieces(pre_token) for pre_token, n in zip(pre_tokens, times))
-    return counted == len(tokenizer.encode(_PROBE, add_special_tokens=False))
+    return np.dot(counter.n_pieces(pre_tokens), times) == len(tokenizer.encode(_PROBE, add_special_tokens=False))
 
 
 def _key() -> Column:
@@ -153,24 +153,50 @@ def _key() -> Column:
     return F.when(F.length(content) < KEY_BYTES, content).otherwise(F.unhex(F.sha2(content, 256))).alias("key")
 
 
-def _vocabulary(frequencies: DataFrame, counter: PieceCounter) -> DataFrame:
-    """The ``key`` of each distinct pre-token, its ``n_pieces``, and in how many rows it occurs."""
+def _vocabulary(rows: DataFrame, counter: PieceCounter) -> DataFrame:
+    """Each distinct ``pre_token``, the number ``n`` of rows that have it, and its ``n_pieces``."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch)):
+            pre_tokens, _ = counter.frequencies(part[0])
+            yield pa.record_batch(pc.value_counts(pre_tokens.values).flatten(), ["pre_token", "n"])
 
     def count(pre_tokens: pa.Array) -> list[list[int]]:
-        return [list(map(counter.n_pieces, pre_tokens.to_pylist()))]
+        return [counter.n_pieces(pre_tokens.to_pylist())]
+
+    gathered = rows.select("text").mapInArrow(gather, "pre_token string, n long")
+    distinct = gathered.groupBy("pre_token").agg(F.sum("n").alias("n"))
+    return stored(with_computed(distinct, ["pre_token"], count, "n_pieces long"), compression="zstd")
 
-    distinct = frequencies.select(F.explode("pre_tokens").alias("pre_token")).groupBy("pre_token").count()
-    return stored(with_computed(distinct, ["pre_token"], count, "n_pieces long").select(_key(), "n_pieces", "count"))
 
+def _with_common_summed(rows: DataFrame, vocabulary: DataFrame, counter: PieceCounter, n_common: int) -> DataFrame:
+    """Per text ``n_bytes``, the ``n_tokens`` of its common pre-tokens, and its ``rare`` ones with their ``times``."""
+    short = vocabulary.where(F.octet_length("pre_token") < KEY_BYTES)
+    common = rows.sparkSession.sparkContext.broadcast(short.orderBy(F.desc("n"), "pre_token").limit(n_common).toArrow())
 
-def _sums(frequencies: DataFrame, vocabulary: DataFrame, n_common: int) -> DataFrame:
-    """``n_tokens`` of each ``row`` that has any. A key that is shuffled has under 1 / ``n_common`` of all entries."""
-    entries = frequencies.select("row", F.inline(F.arrays_zip("pre_tokens", "times")).alias("pre_token", "n"))
-    entries = entries.select("row", _key(), "n")
-    common = F.broadcast(stored(vocabulary.orderBy(F.desc("count"), "key").limit(n_common).drop("count")))
-    rare = entries.join(common, "key", "left_anti").join(vocabulary.drop("count").hint("shuffle_hash"), "key")
-    counted = entries.join(common, "key").unionByName(rare)
-    return counted.groupBy("row").agg(F.sum(F.col("n") * F.col("n_pieces")).alias("n_tokens"))
+    def sum_common(texts: pa.Array) -> tuple:
+        pre_tokens, times = counter.frequencies(texts)
+        places = pc.index_in(pre_tokens.values, common.value["pre_token"])
+        tokens = common.value["n_pieces"].take(places).fill_null(0).to_numpy() * times.values.to_numpy()
+        rare, offsets = np.flatnonzero(places.is_null()), times.offsets.to_numpy()
+        rare_offsets = pa.array(rare.searchsorted(offsets), pa.int32())
+        return (
+            pc.binary_length(texts).fill_null(0),
+            np.diff(np.concatenate([[0], tokens.cumsum()])[offsets]),
+            *(pa.ListArray.from_arrays(rare_offsets, lists.values.take(rare)) for lists in (pre_tokens, times)),
+        )
+
+    fields = "n_bytes long, n_tokens long, rare array<string>, times array<int>"
+    return with_computed(rows, ["text"], sum_common, fields).drop("text")
+
+
+def _rare_sums(partly: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The tokens of each ``row``'s rare pre-tokens. Only one that was too long to be broadcast can be hot."""
+    entries = partly.select("row", F.inline(F.arrays_zip("rare", "times")).alias("pre_token", "times"))
+    long_ones = vocabulary.where(F.octet_length("pre_token") >= KEY_BYTES).select(_key(), "n")
+    pieces = vocabulary.select(_key(), "n_pieces")
+    joined = spread_join(entries.select("row", _key(), "times"), pieces, ["key"], long_ones, "row")
+    return joined.groupBy("row").agg(F.sum(F.col("times") * F.col("n_pieces")).alias("n_rare"))
 
 
 def count_tokens(docs: DataFrame, counter: PieceCounter, n_common: int = COMMON_PRE_TOKENS) -> DataFrame:
@@ -181,17 +207,14 @@ def count_tokens(docs: DataFrame, counter: PieceCounter, n_common: int = COMMON_
     and rows may repeat. Columns of these two names are replaced, all others pass through, and an empty table stays
     empty. ``n_common`` pre-tokens of at most ``KEY_BYTES`` each are broadcast, ties by key; this affects only the work.
     """
-
-    def describe(texts: pa.Array) -> tuple[pa.Array, ...]:
-        return pc.binary_length(texts).fill_null(0), *counter.frequencies(texts)
-
     replaced = ("text", "n_bytes", "n_tokens")
     aliases = [name.lower() if name.lower() in replaced else f"kept_{index}" for index, name in enumerate(docs.columns)]
     kept = {alias: name for alias, name in zip(aliases, docs.columns) if alias not in replaced}
     rows = docs.toDF(*aliases).select(*kept, "text")
-    described = with_computed(rows, ["text"], describe, "n_bytes long, pre_tokens array<string>, times array<int>")
+    vocabulary = _vocabulary(rows, counter)
+    partly = _with_common_summed(rows, vocabulary, counter, n_common)
     # Once stored, the row numbers stay the same whichever task is run again.
-    frequencies = stored(described.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    sums = _sums(frequencies, _vocabulary(frequencies, counter), n_common)
-    counted = frequencies.join(sums.hint("shuffle_hash"), "row", "left")
-    return counted.select(*kept, "n_bytes", F.coalesce("n_tokens", F.lit(0))).toDF(*kept.values(), *replaced[1:])
+    partly = stored(partly.withColumn("row", F.monotonically_increasing_id()), compression="zstd")
+    counted = partly.join(_rare_sums(partly, vocabulary).hint("shuffle_hash"), "row", "left")
+    n_tokens = F.col("n_tokens") + F.coalesce("n_rare", F.lit(0))
+    return counted.select(*kept, "n_bytes", n_tokens).toDF(*kept.values(), *replaced[1:])

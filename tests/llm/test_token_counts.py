@@ -1,6 +1,7 @@
 import json
 import os
 import sys
+from operator import mul
 from random import Random
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ def library_counts(texts: list[str | None], name: str = queries.TOKENIZER_FILE)
 
 def summed(counter: PieceCounter, texts: pa.Array) -> list[int]:
     rows = zip(*(column.to_pylist() for column in counter.frequencies(texts)))
-    return [sum(n * counter.n_pieces(pre_token) for pre_token, n in zip(*row)) for row in rows]
+    return [sum(map(mul, counter.n_pieces(pre_tokens), times)) for pre_tokens, times in rows]
 
 
 @pytest.fixture(scope="module", params=FILES)
@@ -71,13 +72,13 @@ def test_the_model_sees_each_distinct_pre_token_of_the_corpus_once(spark, counte
     calls = spark.sparkContext.accumulator(0)
 
     class Watched(PieceCounter):
-        def n_pieces(self, pre_token: str) -> int:
-            calls.add(1)
-            return super().n_pieces(pre_token)
+        def n_pieces(self, pre_tokens: list[str]) -> list[int]:
+            calls.add(len(pre_tokens))
+            return super().n_pieces(pre_tokens)
 
-    docs = documents(spark, ["one two two, three"] * 200).repartition(8)
+    docs = documents(spark, ["one two two, three", "one two three) two"] * 100).repartition(8)
     assert set(in_order(count_tokens(docs, Watched(counter.definition)), "n_tokens")) == {5}
-    assert calls.value == 4
+    assert calls.value == 5
 
 
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark, counter):
