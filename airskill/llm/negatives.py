@@ -141,6 +141,14 @@ class Meeting:
         return [(anchors[row], place, *entry) for (row, place), heap in self.heaps.items() for entry in heap.rows()]
 
 
+def _with_grid(rows: DataFrame, grid: DataFrame) -> DataFrame:
+    """The rows of the lanes in ``grid`` with their numbers of blocks and shards. A single lane needs no join."""
+    if len(lanes := grid.take(2)) != 1:
+        return lookup_join(rows, grid, ["lane"], "vec_id")
+    sizes = {name: F.lit(lanes[0][name]).cast("long") for name in ("n_blocks", "n_shards")}
+    return rows.where(F.col("lane") == lanes[0].lane).withColumns(sizes)
+
+
 def _meet(
     anchors: DataFrame, candidates: DataFrame, lane: Column, find: Callable, k: int, block_rows: int, shard_rows: int
 ) -> DataFrame:
@@ -162,7 +170,7 @@ def _meet(
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         part = F.pmod(F.xxhash64("vec_id", "label", "vector"), F.col(f"n_{own}s"))
         partners = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1))
-        return lookup_join(rows, grid, ["lane"], "vec_id").select(*rows.columns, part.alias(own), partners.alias(other))
+        return _with_grid(rows, grid).select(*rows.columns, part.alias(own), partners.alias(other))
 
     anchors, candidates = anchors.withColumn("lane", lane), candidates.withColumn("lane", lane)
     grid = stored(n_parts(anchors, "block", block_rows).join(n_parts(candidates, "shard", shard_rows), "lane"))

@@ -84,3 +84,8 @@ def test_no_rows_scores_that_do_not_fit_and_bad_settings(spark):
         mine_hard_negatives(huge, huge, steps=1)
     with pytest.raises(ValueError, match="window"):
         mine_hard_negatives(huge, huge, window=(1.0, 0.8))
+
+
+def test_the_plan_of_the_report_has_no_join_without_keys(spark, data_root):
+    plan = queries.hard_negatives(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
