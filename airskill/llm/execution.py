@@ -15,6 +15,7 @@ SMALL_TABLE_BYTES = 64 << 20
 ROWS_PER_SALT = 4096
 MAX_SALTS = 1 << 20
 SALTED_KEYS = 1 << 17
+FILTER_WORDS = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -60,6 +61,21 @@ def spread_join(
     return joined.drop("salt")
 
 
+def split_by_filter(rows: DataFrame, members: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose integer ``key`` may be in ``members``, and those whose key is not. No row is shuffled.
+
+    This spares an exact join most of its wide rows. A Bloom filter sets three bits of one word per member. Its at most
+    ``FILTER_WORDS`` words are broadcast, so beyond some ten million members it passes ever more rows.
+    """
+    code = f"xxhash64(bigint({key}))"
+    word = F.expr(f"pmod({code} >> 18, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({code} >> {shift}) & 63))" for shift in (0, 6, 12)))
+    words = stored(members.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))
+    marked = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
+    passes = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).drop(*words.columns), marked.where(~passes).drop(*words.columns)
+
+
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of at most ``SLICE_BYTES`` or one row, which bounds a Python worker's memory."""
     if batch.nbytes > SLICE_BYTES and batch.num_rows > 1:

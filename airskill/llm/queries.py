@@ -58,14 +58,19 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the passages of 400 bytes that occur twice."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes=400)
+    """What is left of each document without the passages of 400 bytes that occur twice.
+
+    ``n_repeated`` counts the bytes under repeats of 200 or more, which shows shared paragraphs too short to be removed.
+    """
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes=400, report_bytes=200)
+    n_repeated = F.aggregate("repeated", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cleaned.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("bytes", 256).alias("kept_sha256"),
+        n_repeated.alias("n_repeated"),
     )
 
 

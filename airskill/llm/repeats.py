@@ -1,33 +1,39 @@
 """Removing every passage that occurs twice in a corpus, by bucket-pointer refinement of its suffixes.
 
-The suffixes of the corpus are sorted only as far as needed to tell which share their first ``min_bytes``
-bytes, here called a window.
+The suffixes of the corpus are sorted only as far as needed to tell which share their first bytes, here called a
+window. Windows may have several lengths: one refinement passes through the shorter on its way to the longer.
 
-1. A window's anchor is its q-gram of least hash, so equal windows have equal anchors. Consecutive windows
-   with one anchor travel together as a segment, described by hashes. Most anchors occur once and are dropped.
+1. A suffix's anchor is the q-gram of least hash in its shortest window, so equal windows have equal anchors.
+   Consecutive suffixes with one anchor travel together as a segment, described by hashes. Most anchors occur once
+   and are dropped.
 2. Equal segments are counted before the shuffle. One that occurs twice is repeated as a whole.
 3. The bytes of the different segments of an anchor meet in one task. Their suffixes start in buckets by
    q-gram, and each bucket is split by the bucket pointers of later offsets (Schürmann and Stoye, 2007).
 
-An anchor with too many different segments for a task, as at the edge of a very common passage, is split
-into its single windows, which are grouped by digest. Results are exact but for a hash collision.
+An anchor with too many different segments for a task, as at the edge of a very common passage, is refined in
+parts. One copy of each window of a part is then dealt anew by its later bytes, and refined with those of the other
+parts. Results are exact but for a hash collision.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from airskill.llm.execution import slices, spread_join, stored, utf8, with_computed
+from airskill.llm.execution import slices, split_by_filter, spread_join, stored, utf8, with_computed
 
 SHARD_BYTES = 1 << 18
 BUCKET_BYTES = 2 << 20
 
 _TEXT = ["owner", "version"]
 _VARIANT = ["anchor", "digest"]
+_SHAPE = ["size", "n_suffixes"]
+_RANGE = [*_VARIANT, "length", "low", "high"]
+_SPANS = "array<struct<start: long, end: long>>"
 _STRETCH = 1 << 18
 _FIRST_DEPTH = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -51,160 +57,197 @@ def _anchors(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, hashes[least[starts] & 0xFFFFFFFF].view(np.int64)
 
 
-def cut_segments(text: bytes, min_bytes: int) -> dict[tuple[int, int, int], list[int]]:
-    """The starts of a text's segments by anchor, digest and size. Every window lies in exactly one."""
-    segments = {}
-    for origin in range(0, len(text) - min_bytes + 1, _STRETCH):
-        data = text[origin : origin + _STRETCH + min_bytes - 1]
-        starts, anchors = _anchors(data, min_bytes)
-        ends = [*(starts[1:] + min_bytes - 1).tolist(), len(data)]
-        for anchor, start, end in zip(anchors.tolist(), starts.tolist(), ends):
-            digest = xxh3_64_intdigest(data[start:end]) - (1 << 63)
-            segments.setdefault((anchor, digest, end - start), []).append(origin + start)
+def cut_segments(text: bytes, lengths: Sequence[int]) -> dict[tuple[int, int, int, int], list[int]]:
+    """The starts of a text's segments by anchor, digest, size and number of suffixes, for ascending ``lengths``.
+
+    Every suffix with a window is among the first of exactly one segment, which has the bytes of all its windows.
+    """
+    segments, shortest, longest = {}, lengths[0], lengths[-1]
+    for origin in range(0, len(text) - shortest + 1, _STRETCH):
+        data = text[origin : origin + _STRETCH + longest - 1]
+        starts, anchors = (found.tolist() for found in _anchors(data[: _STRETCH + shortest - 1], shortest))
+        for anchor, start, end in zip(anchors, starts, [*starts[1:], min(_STRETCH, len(data) - shortest + 1)]):
+            content = data[start : end + longest - 1]
+            digest = xxh3_64_intdigest(content) ^ (end - start)
+            segments.setdefault((anchor, digest - (1 << 63), len(content), end - start), []).append(origin + start)
     return segments
 
 
-def _refine(suffixes: np.ndarray, keys: np.ndarray, depth: int, room: np.ndarray, min_bytes: int) -> np.ndarray:
-    """Of suffixes whose ``keys`` stand for their first ``depth`` bytes, those that share ``min_bytes`` with another.
+def _refine(suffixes: np.ndarray, keys: np.ndarray, depth: int, room: np.ndarray, lengths: Sequence[int]) -> list:
+    """From suffixes whose ``keys`` stand for their first ``depth`` bytes, their bucket pointers at each of ``lengths``.
 
     Suffixes are sorted into buckets by key and point to their bucket, or to 0 if they are alone in it. The
     updated pointers of a suffix and of a later offset make its next key, which doubles the depth.
     """
+    pointers = np.zeros(len(room), np.int32)
     if not len(suffixes):
-        return suffixes
+        return [pointers] * len(lengths)
     order = np.argsort(keys)
     keys = keys[order]
     opens = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
-    pointers = np.zeros(len(room), np.int32)
     pointers[suffixes[order]] = np.cumsum(opens[:-1], dtype=np.int32) * ~(opens[:-1] & opens[1:])
-    if depth == min_bytes:
-        return np.flatnonzero(pointers)
-    offset = min(depth, min_bytes - depth)
+    reached = [pointers] if depth == lengths[0] else []
+    if not (lengths := lengths[len(reached) :]):
+        return reached
+    offset = min(depth, lengths[0] - depth)
     shared = pointers > 0
     suffixes = np.flatnonzero(shared[:-offset] & shared[offset:] & (room[:-offset] >= depth + offset))
     keys = pointers[suffixes].astype(np.int64) << 32 | pointers[suffixes + offset]
     del order, opens, pointers, shared
-    return _refine(suffixes, keys, depth + offset, room, min_bytes)
+    return reached + _refine(suffixes, keys, depth + offset, room, lengths)
 
 
-def repeated_ranges(segments: list[bytes], min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Segment number, start and end of the bytes under each run of windows that occur twice among ``segments``."""
+def repeated_ranges(segments: list[bytes], n_suffixes: Sequence[int], lengths: Sequence[int]) -> np.ndarray:
+    """Segment number, length, start and end of the bytes under each run of windows that occur twice in ``segments``.
+
+    Only the windows of each segment's first ``n_suffixes`` count, since later ones belong to the next segment.
+    """
     sizes = np.array([len(segment) for segment in segments], np.int32)
     ends = np.cumsum(sizes, dtype=np.int32)
     room = np.repeat(ends, sizes) - np.arange(ends[-1], dtype=np.int32)
-    suffixes = np.flatnonzero(room >= _FIRST_DEPTH)
-    windows = _refine(suffixes, _leading_bytes(b"".join(segments))[suffixes], _FIRST_DEPTH, room, min_bytes)
-    first, last = windows[np.diff(windows, prepend=-2) > 1], windows[np.diff(windows, append=ends[-1]) > 1]
-    numbers = ends.searchsorted(first, "right")
-    origins = (ends - sizes)[numbers]
-    return numbers, first - origins, last - origins + min_bytes
-
-
-def _shared_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
+    own = np.flatnonzero(room > np.repeat(sizes - np.array(n_suffixes, np.int32), sizes))
+    suffixes, found = np.flatnonzero(room >= _FIRST_DEPTH), []
+    keys = _leading_bytes(b"".join(segments))[suffixes]
+    for length, pointers in zip(lengths, _refine(suffixes, keys, _FIRST_DEPTH, room, lengths)):
+        buckets = pointers[own]
+        windows = own[(buckets > 0) & (np.bincount(buckets)[buckets] > 1)]
+        first, last = windows[np.diff(windows, prepend=-2) > 1], windows[np.diff(windows, append=ends[-1]) > 1]
+        numbers = ends.searchsorted(first, "right")
+        origins = (ends - sizes)[numbers]
+        found.append(np.column_stack([numbers, np.full(len(first), length), first - origins, last - origins + length]))
+    return np.concatenate(found)
+
+
+def _shared_segments(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """The segments whose anchor occurs more than once."""
-    names = [*_TEXT, *_VARIANT, "size", "starts"]
-    schema = pa.schema(zip(names, [pa.int64()] * 4 + [pa.int32(), pa.list_(pa.int32())]))
+    names = [*_TEXT, *_VARIANT, *_SHAPE, "starts"]
+    schema = pa.schema(zip(names, [pa.int64()] * 4 + [pa.int32()] * 2 + [pa.list_(pa.int32())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch)):
             rows = [
                 (owner, version, *segment, starts)
                 for owner, version, text in zip(part[0].to_pylist(), part[1].to_pylist(), utf8(part[2]))
-                for segment, starts in cut_segments(text, min_bytes).items()
+                for segment, starts in cut_segments(text, lengths).items()
             ]
             if rows:
                 yield pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
 
-    fields = "owner long, version long, anchor long, digest long, size int, starts array<int>"
+    fields = "owner long, version long, anchor long, digest long, size int, n_suffixes int, starts array<int>"
     segments = stored(texts.select(*_TEXT, "bytes").mapInArrow(cut, fields))
     shared = stored(segments.groupBy("anchor").agg(F.sum(F.size("starts")).alias("n")).where(F.col("n") > 1))
     return stored(spread_join(segments, shared, ["anchor"], shared, "owner", "left_semi"))
 
 
-def _undecided(variants: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int]:
-    """The variants of the anchors that have one that occurs only once, and their total size."""
+def _undecided(variants: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The variants of the anchors that have one that occurs only once, with the ``n_parts`` that each anchor needs."""
     totals = F.count("*").alias("n"), F.sum("size").alias("n_bytes"), F.every("whole").alias("decided")
     buckets = stored(variants.groupBy("anchor").agg(*totals).where(~F.col("decided")).drop("decided"))
-    crowded = buckets.select("anchor", (F.col("n_bytes") > bucket_bytes).alias("crowded"))
-    return spread_join(variants, crowded, ["anchor"], buckets, "digest"), buckets.agg(F.sum("n_bytes")).first()[0] or 0
+    parts = buckets.select("anchor", F.ceil(F.col("n_bytes") / bucket_bytes).alias("n_parts"))
+    return stored(spread_join(variants, parts, ["anchor"], buckets, "digest"))
 
 
 def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = variants.select(*_VARIANT, "crowded", "size", "place.*")
-    sources = texts.select(*_TEXT, "bytes").dropDuplicates(_TEXT)
+    """The variants with their ``content`` and their ``part`` of their anchor."""
+    wanted = variants.select(*_VARIANT, *_SHAPE, "n_parts", "place.*")
+    owners, _ = split_by_filter(texts.select(*_TEXT, "bytes"), wanted, "owner")
     content = F.substring("bytes", F.col("start") + 1, F.col("size")).alias("content")
-    return wanted.join(sources.hint("merge"), _TEXT).select(*_VARIANT, "crowded", content)
+    filled = wanted.join(owners.dropDuplicates(_TEXT).hint("merge"), _TEXT)
+    return filled.select(*_VARIANT, *_SHAPE, "n_parts", F.pmod("digest", "n_parts").alias("part"), content)
 
 
-def _refined_ranges(variants: DataFrame, n_shards: int, min_bytes: int) -> DataFrame:
-    def refine(shard: pa.Table) -> pa.Table:
-        numbers, starts, ends = repeated_ranges(shard["content"].to_pylist(), min_bytes)
-        return pa.table([*shard.select(_VARIANT).take(numbers).columns, starts, ends], [*_VARIANT, "low", "high"])
-
-    shards = variants.select(*_VARIANT, "content", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"))
-    return shards.groupBy("shard").applyInArrow(refine, "anchor long, digest long, low long, high long")
-
-
-def _crowded_ranges(variants: DataFrame, min_bytes: int) -> DataFrame:
-    offsets = F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes)).alias("low")
-    window = F.xxhash64(F.substring("content", F.col("low") + 1, min_bytes)).alias("window")
-    windows = variants.select("*", offsets).select(*_VARIANT, "low", window)
-    twice = stored(windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where(F.col("n") > 1))
-    repeated = spread_join(windows, twice, ["anchor", "window"], twice, "digest", "left_semi")
-    return repeated.select(*_VARIANT, "low", (F.col("low") + min_bytes).alias("high"))
+def _refined_ranges(pieces: DataFrame, company: Column, lengths: Sequence[int]) -> DataFrame:
+    """Refine stored ``pieces`` of variants, which begin at ``low``. Those of one ``company`` are sure to meet."""
 
-
-def _covered_ranges(texts: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
-    """Per text with repeats, ranges ``start << 32 | end`` that together hold exactly its repeated windows."""
-    segments = _shared_segments(texts, min_bytes)
+    def refine(shard: pa.Table) -> pa.Table:
+        found = repeated_ranges(shard["content"].to_pylist(), shard["n_suffixes"].to_numpy(), lengths)
+        owners = shard.select([*_VARIANT, "low"]).take(found[:, 0])
+        bounds = (found[:, edge] + owners["low"].to_numpy() for edge in (2, 3))
+        return pa.table([owners["anchor"], owners["digest"], found[:, 1], *bounds], _RANGE)
+
+    n_shards = (pieces.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES + 1
+    shards = pieces.select(*_VARIANT, "low", "n_suffixes", "content", F.pmod(company, F.lit(n_shards)).alias("shard"))
+    return shards.groupBy("shard").applyInArrow(refine, ", ".join(f"{name} long" for name in _RANGE))
+
+
+def _ranges_across_parts(variants: DataFrame, lengths: Sequence[int]) -> list[DataFrame]:
+    """The windows that recur in another part of their anchor. Each part sends one copy of a window, so none is hot."""
+    lows = F.sequence(F.lit(0), F.least(F.col("n_suffixes") - 1, F.col("size") - F.col("length")))
+    fitting = variants.withColumn("length", F.explode(F.lit(lengths))).where("length <= size")
+    window = F.substring("content", F.col("low") + 1, F.col("length"))
+    windows = fitting.withColumn("low", F.explode(lows)).withColumn("route", F.xxhash64(window))
+    ones = windows.groupBy("anchor", "part", "length", "route").agg(F.min(F.struct("digest", "low")).alias("first"))
+    n_parts = F.count("*").over(Window.partitionBy("anchor", "length", "route"))
+    met = ones.withColumn("n", n_parts).where("n > 1").select("anchor", "length", "route", "first.*")
+    pieces = stored(met.join(variants, _VARIANT).withColumns({"content": window, "size": F.col("length")}))
+    pieces = pieces.withColumn("n_suffixes", F.lit(1))
+    return [_refined_ranges(pieces.where(F.col("length") == length), F.col("route"), [length]) for length in lengths]
+
+
+def _covered_ranges(texts: DataFrame, lengths: list[int], bucket_bytes: int) -> DataFrame:
+    """Per text with repeats, the ranges ``start << 32 | end`` under its repeated shortest and longest windows."""
+    segments = _shared_segments(texts, lengths)
     place = F.min(F.struct(*_TEXT, F.col("starts")[0].alias("start"))).alias("place")
-    variants = segments.groupBy(*_VARIANT, "size").agg(F.sum(F.size("starts")).alias("n"), place)
+    variants = segments.groupBy(*_VARIANT, *_SHAPE).agg(F.sum(F.size("starts")).alias("n"), place)
     variants = stored(variants).withColumn("whole", F.col("n") > 1)
-    undecided, n_bytes = _undecided(variants, bucket_bytes)
-    undecided = stored(_with_bytes(undecided, texts))
-    ranges = (
-        variants.where("whole")
-        .select(*_VARIANT, F.lit(0).alias("low"), F.col("size").alias("high"))
-        .unionByName(_refined_ranges(undecided.where(~F.col("crowded")), n_bytes // SHARD_BYTES + 1, min_bytes))
-        .unionByName(_crowded_ranges(undecided.where("crowded"), min_bytes))
-    )
-    found = spread_join(segments, stored(ranges), _VARIANT, variants, "owner")
-    found = found.select(*_TEXT, "low", "high", F.explode("starts").alias("start"))
+    whole = variants.where("whole").withColumn("length", F.explode(F.lit(lengths))).where("length <= size")
+    undecided = stored(_with_bytes(_undecided(variants, bucket_bytes), texts))
+    ranges = [
+        whole.select(*_VARIANT, "length", F.lit(0).alias("low"), F.col("size").alias("high")),
+        _refined_ranges(undecided.withColumn("low", F.lit(0)), F.xxhash64("anchor", "part"), lengths),
+    ]
+    if not (parted := undecided.where("n_parts > 1")).isEmpty():
+        ranges += _ranges_across_parts(parted, lengths)
+    found = spread_join(segments, stored(reduce(DataFrame.union, ranges)), _VARIANT, variants, "owner")
+    found = found.select(*_TEXT, "length", "low", "high", F.explode("starts").alias("start"))
     packed = F.shiftleft(F.col("start") + F.col("low"), 32) + F.col("start") + F.col("high")
-    return stored(found.groupBy(*_TEXT).agg(F.collect_set(packed).alias("removed")))
+    names = {"repeated": lengths[0], "removed": lengths[-1]}
+    gathered = (F.collect_set(F.when(F.col("length") == length, packed)).alias(name) for name, length in names.items())
+    return stored(found.groupBy(*_TEXT).agg(*gathered))
 
 
-def _cut_out(text: bytes, ranges: list[int] | None) -> tuple[int, list[tuple[int, int]], bytes]:
-    """The size of a text, the maximal runs of its ``ranges``, and the bytes outside them."""
+def _runs(ranges: list[int] | None) -> list[tuple[int, int]]:
     spans = []
     for start, end in (divmod(packed, 1 << 32) for packed in sorted(ranges or ())):
         if spans and start <= spans[-1][1]:
             spans[-1] = spans[-1][0], max(end, spans[-1][1])
         else:
             spans.append((start, end))
+    return spans
+
+
+def _cut_out(text: bytes, removed: list[int] | None, repeated: list[int] | None) -> tuple:
+    """The size of a text, the maximal runs of both kinds of ranges, and the bytes that are not ``removed``."""
+    spans = _runs(removed)
     edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return len(text), spans, b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    return len(text), spans, _runs(repeated), b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_bytes: int = 400, report_bytes: int | None = None, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Cut out each byte under a string of ``min_bytes`` bytes that also starts elsewhere, in any row.
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (UTF-8 offsets, end exclusive), the
-    remaining ``bytes``, and these as ``text``, where a character that was cut in two becomes U+FFFD. All
+    remaining ``bytes``, and these as ``text``, where a character that was cut in two becomes U+FFFD. The spans
+    ``repeated`` show what the lower limit ``report_bytes`` would remove, and by default equal ``removed``. All
     occurrences go, also overlapping ones and those in a repeated row; none reaches across rows. A null text
-    is empty. Ids may be null or repeated, and other columns are ignored. ``bucket_bytes`` bounds what one
-    anchor brings to a task and does not change the result.
+    is empty. Ids may be null or repeated, other columns are ignored, and an empty table stays empty.
+    ``bucket_bytes`` bounds what one anchor brings to a task and does not change the result.
     """
-    if min_bytes < _FIRST_DEPTH:
-        raise ValueError(f"passages need at least {_FIRST_DEPTH} bytes")
+    lengths = sorted({report_bytes or min_bytes, min_bytes})
+    if lengths[0] < _FIRST_DEPTH or lengths[-1] > min_bytes:
+        raise ValueError(f"passages need at least {_FIRST_DEPTH} bytes, and reported ones at most min_bytes")
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("owner")
     content = F.col("text").cast("binary").alias("bytes")
     texts = docs.select("doc_id", owner, F.xxhash64("text").alias("version"), content)
-    marked = texts.join(_covered_ranges(texts, min_bytes, bucket_bytes).hint("shuffle_hash"), _TEXT, "left")
+    covered = _covered_ranges(texts, lengths, bucket_bytes)
+    affected, untouched = split_by_filter(texts, covered, "owner")
+    marked = affected.join(covered.hint("shuffle_hash"), _TEXT, "left").unionByName(untouched, allowMissingColumns=True)
 
-    def cut_out(contents: pa.Array, ranges: pa.Array) -> list[tuple]:
-        return list(zip(*map(_cut_out, utf8(contents), ranges.to_pylist())))
+    def cut_out(contents: pa.Array, removed: pa.Array, repeated: pa.Array) -> list[tuple]:
+        return list(zip(*map(_cut_out, utf8(contents), removed.to_pylist(), repeated.to_pylist())))
 
-    fields = "n_bytes long, removed array<struct<start: long, end: long>>, bytes binary"
-    cleaned = with_computed(marked.drop(*_TEXT), ["bytes", "removed"], cut_out, fields)
+    fields = f"n_bytes long, removed {_SPANS}, repeated {_SPANS}, bytes binary"
+    cleaned = with_computed(marked.drop(*_TEXT), ["bytes", "removed", "repeated"], cut_out, fields)
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airskill.llm import execution
-from airskill.llm.execution import spread_join
+from airskill.llm.execution import split_by_filter, spread_join
 from tests.llm.corpora import as_at_scale
 
 N_ROWS = 30_000
@@ -38,3 +38,12 @@ def test_no_task_gets_much_of_a_hot_key(spark, tables, repeated):
         placed = joined.select("key", F.spark_partition_id()).collect()
     per_task = Counter(task for key, task in placed if key == 0)
     assert per_task.total() == N_ROWS // 2 and max(per_task.values()) < per_task.total() / 4
+
+
+@pytest.mark.parametrize(("n_words", "most_passing"), [(1, N_ROWS), (1 << 20, 1010)])
+def test_a_filter_passes_every_member_and_unless_it_is_full_few_others(spark, monkeypatch, n_words, most_passing):
+    monkeypatch.setattr(execution, "FILTER_WORDS", n_words)
+    rows, members = spark.range(N_ROWS).selectExpr("nullif(id, 1) AS id"), spark.range(0, N_ROWS, 30)
+    passing, others = ([key for (key,) in part.collect()] for part in split_by_filter(rows, members, "id"))
+    assert set(range(0, N_ROWS, 30)) <= set(passing) and len(passing) <= most_passing
+    assert Counter(passing + others) == Counter([0, None, *range(2, N_ROWS)])

@@ -13,6 +13,7 @@ from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, with_clashes
 
 REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"abababab", b"\0" * 9, b"abcdefgh"]), max_size=14).map(b"".join)
+LENGTHS = st.sets(st.integers(8, 70), min_size=1, max_size=2).map(sorted)
 
 
 def covered(texts: list[bytes], size: int) -> list[bytearray]:
@@ -44,41 +45,50 @@ def corpus(size: int) -> list[str | None]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(REPETITIVE, min_size=1, max_size=4), st.integers(8, 40))
-def test_refinement_finds_the_repeats_of_brute_force(segments, size):
-    segments = [segment.ljust(size, b"z") for segment in segments]
-    masks = [bytearray(len(segment)) for segment in segments]
-    for number, start, end in zip(*repeated_ranges(segments, size)):
-        masks[number][start:end] = b"\1" * (end - start)
-    assert masks == covered(segments, size)
+@given(st.lists(REPETITIVE, min_size=1, max_size=4), LENGTHS)
+def test_refinement_finds_the_repeats_of_brute_force_at_every_length(texts, lengths):
+    texts = [text.ljust(lengths[0], b"z") for text in texts]
+    pieces = [
+        (number, start, text[start : start + size], n_suffixes)
+        for number, text in enumerate(texts)
+        for (_, _, size, n_suffixes), starts in cut_segments(text, lengths).items()
+        for start in starts
+    ]
+    numbers, starts, contents, n_suffixes = zip(*pieces)
+    masks = {length: [bytearray(len(text)) for text in texts] for length in lengths}
+    for piece, length, low, high in repeated_ranges(contents, n_suffixes, lengths):
+        masks[length][numbers[piece]][starts[piece] + low : starts[piece] + high] = b"\1" * (high - low)
+    assert masks == {length: covered(texts, length) for length in lengths}
 
 
 @settings(deadline=None, max_examples=200)
-@given(REPETITIVE, REPETITIVE, st.integers(8, 70))
-def test_every_window_is_in_one_segment_and_equal_windows_have_equal_anchors(first, second, size):
-    text, anchors, starts = first + second + first + first, {}, []
-    for (anchor, _, length), origins in cut_segments(text, size).items():
-        for at in (origin + step for origin in origins for step in range(length - size + 1)):
+@given(REPETITIVE, REPETITIVE, LENGTHS)
+def test_every_window_is_in_one_segment_and_equal_windows_have_equal_anchors(first, second, lengths):
+    text, size, anchors, starts = first + second + first + first, lengths[0], {}, []
+    for (anchor, *_, n_suffixes), origins in cut_segments(text, lengths).items():
+        for at in (origin + step for origin in origins for step in range(n_suffixes)):
             assert anchors.setdefault(text[at : at + size], anchor) == anchor
             starts.append(at)
     assert sorted(starts) == list(range(len(text) - size + 1))
 
 
 def test_the_report_is_that_of_brute_force(spark, tmp_path):
-    texts = corpus(400)
+    texts = corpus(400) + corpus(200)
     encoded, expected = [(text or "").encode() for text in texts], []
-    for key, (text, mask) in enumerate(zip(encoded, covered(encoded, 400))):
-        n_spans = sum(gone for gone, _ in groupby(mask))
-        expected.append((key, len(text), sum(mask), n_spans, hashlib.sha256(remainder(text, mask)).hexdigest()))
+    for key, (text, mask, shorter) in enumerate(zip(encoded, covered(encoded, 400), covered(encoded, 200))):
+        n_spans, digest = sum(gone for gone, _ in groupby(mask)), hashlib.sha256(remainder(text, mask)).hexdigest()
+        expected.append((key, len(text), sum(mask), n_spans, digest, sum(shorter)))
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(queries.passage_dedup(spark, str(tmp_path))) == expected
 
 
-def test_crowded_anchors_give_the_same_result(spark):
+def test_anchors_that_are_refined_in_parts_give_the_same_result(spark):
     texts = corpus(50)
     encoded = [(text or "").encode() for text in texts]
-    cleaned = remove_repeated_passages(documents(spark, texts), 50, bucket_bytes=200)
-    assert in_order(cleaned, "bytes") == list(map(remainder, encoded, covered(encoded, 50)))
+    cleaned = remove_repeated_passages(documents(spark, texts), 50, report_bytes=20, bucket_bytes=200)
+    remaining, repeated = zip(*in_order(cleaned, "bytes", "repeated"))
+    assert remaining == tuple(map(remainder, encoded, covered(encoded, 50)))
+    assert [sum(end - start for start, end in spans) for spans in repeated] == list(map(sum, covered(encoded, 20)))
 
 
 def test_repeated_and_null_ids_cut_characters_long_texts_and_clashing_columns(spark):
