@@ -3,12 +3,16 @@
 Filters of several widths slide over a window of one-hot bytes, each keeps its maximum, and a softmax layer
 names the language (the architecture of Kim, 2014). A text is cut into windows of one length, which are
 scored in batches; its result is their mean, weighted by the bytes they hold.
+
+A softmax names one of its languages for any text, often with confidence. So the model also remembers which runs of
+four bytes it has seen, and a text with many others is in none of its languages.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +23,13 @@ UNDETERMINED = "und"
 WINDOW = 64
 FILTER_WIDTHS = (2, 3, 4)
 FILTERS_PER_WIDTH = 16
-EXCERPT_CHARS = 512
+PASSAGE_CHARS = 4 * WINDOW
 
 _PADDING = b"\xff"
 _BATCH = 128
+_GRAM_BITS = 22
+# So many seen runs are added to every text, since a word or two say little.
+_BENEFIT_OF_DOUBT = 16
 
 
 def _as_windows(data: bytes) -> np.ndarray:
@@ -33,6 +40,12 @@ def _normalized(text: str) -> bytes:
     return f" {text.lower()} ".encode()
 
 
+def _grams(data: bytes) -> np.ndarray:
+    """A hash of each run of four bytes."""
+    runs = np.ndarray(max(len(data) - 3, 0), "<u4", data, strides=1)
+    return runs * np.uint32(0x9E3779B1) >> (32 - _GRAM_BITS)
+
+
 def _convolve(kernel: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Activations by position, window and filter. On one-hot bytes a convolution is a sum of table rows."""
     positions = WINDOW - len(kernel) + 1
@@ -44,12 +57,16 @@ def _convolve(kernel: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ByteNetwork:
-    """One kernel (offset, byte, filter) per width, and the softmax layer over the pooled filters."""
+    """One kernel (offset, byte, filter) per width, and the softmax layer over the pooled filters.
+
+    ``seen`` has a bit for each hash of :func:`_grams`, set if the training sample had it.
+    """
 
     languages: tuple[str, ...]
     kernels: tuple[np.ndarray, ...]
     weights: np.ndarray
     bias: np.ndarray
+    seen: np.ndarray = field(default_factory=lambda: np.zeros(1 << (_GRAM_BITS - 3), np.uint8))
 
     @classmethod
     def untrained(cls, languages: Sequence[str], filters: int, random: np.random.Generator) -> "ByteNetwork":
@@ -99,35 +116,46 @@ class ByteNetwork:
             names[row], scores[row] = self.languages[totals.argmax()], totals.max() / totals.sum()
         return names, scores.round(4)
 
+    def novelty(self, texts: Sequence[str | None]) -> list[float]:
+        """The share of each whole text's runs of four bytes that training never saw."""
+        unseen = np.unpackbits(~self.seen)
+        grams = (_grams(_normalized(text or "")) for text in texts)
+        return [round(np.count_nonzero(unseen.take(own)) / (len(own) + _BENEFIT_OF_DOUBT), 4) for own in grams]
 
-def _sample_excerpts(labelled: DataFrame, max_documents: int) -> list[tuple[str, str]]:
-    """Language and excerpt of up to ``max_documents`` rows, drawn by hash and evenly over the languages."""
-    labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_documents).collect()
+
+def sample_passages(labelled: DataFrame, max_passages: int) -> list[tuple[str, str]]:
+    """Up to ``max_passages`` of the consecutive passages that whole texts are cut into, each with its language.
+
+    They are drawn by hash and evenly over the languages, so any part of any text is as likely as another.
+    """
+    n_passages = F.ceil(F.length("text") / PASSAGE_CHARS).cast("int").alias("n")
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    texts = usable.select(F.col("lang").cast("string"), "text", n_passages, F.xxhash64("doc_id", "text").alias("seed"))
+    counts = texts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(max_passages).collect()
     if not counts:
         return []
-    rows_of = F.create_map(*(F.lit(value) for lang, count in counts for value in (lang, float(count))))
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52))
-    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
-    place = draw / (1 << 52) * rows_of[F.col("lang")]
-    drawn = labelled.where((place < max_documents / len(counts)) & F.col("text").rlike(r"\p{L}"))
-    excerpts = drawn.select("lang", F.substring("text", start.cast("int"), EXCERPT_CHARS), place.alias("place"))
-    return sorted({(lang, text) for lang, text, _ in excerpts.orderBy("place").limit(max_documents).collect()})
+    passages_of = F.create_map(*(F.lit(value) for lang, count in counts for value in (lang, float(count))))
+    place = F.pmod(F.xxhash64("seed", "number"), F.lit(1 << 52)) / (1 << 52) * passages_of[F.col("lang")]
+    numbered = texts.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    passage = F.substring("text", F.col("number") * PASSAGE_CHARS + 1, PASSAGE_CHARS)
+    drawn = numbered.where(place < max_passages / len(counts)).select("lang", passage, place.alias("place"))
+    return sorted({(lang, text) for lang, text, _ in drawn.orderBy("place").limit(max_passages).collect()})
 
 
 def train_language_model(
-    labelled: DataFrame, max_documents: int = 8000, steps: int = 400, filters: int = FILTERS_PER_WIDTH, seed: int = 0
+    labelled: DataFrame, max_passages: int = 16_000, steps: int = 400, filters: int = FILTERS_PER_WIDTH, seed: int = 0
 ) -> ByteNetwork:
-    """Fit the network to ``text`` and ``lang``, on one excerpt each of at most ``max_documents`` rows.
+    """Fit the network to ``text`` and ``lang``, on at most ``max_passages`` rows of :func:`sample_passages`.
 
     Rows without a language or without a letter teach nothing. With no other rows, the model knows no
-    language. Should there be more languages than ``max_documents``, the sample is of the commonest. The result
+    language. Should there be more languages than ``max_passages``, the sample is of the commonest. The result
     does not depend on the order or partitioning of the rows.
     """
-    sample, random = _sample_excerpts(labelled, max_documents), np.random.default_rng(seed)
+    sample, random = sample_passages(labelled, max_passages), np.random.default_rng(seed)
     network = ByteNetwork.untrained(sorted({lang for lang, _ in sample}), filters, random)
     targets = np.array([network.languages.index(lang) for lang, _ in sample])
     excerpts = [_normalized(text) for _, text in sample]
+    network.seen[:] = np.packbits(np.bincount(_grams(b"".join(excerpts)), minlength=1 << _GRAM_BITS) > 0)
     sizes = np.array([len(excerpt) for excerpt in excerpts])
 
     def gradients() -> list[np.ndarray]:
@@ -144,10 +172,16 @@ def train_language_model(
 
 
 def identify_language(docs: DataFrame, model: ByteNetwork) -> DataFrame:
-    """Add ``lang_pred`` and its probability ``lang_score``, judged from each row's whole text alone.
+    """Add ``lang_pred``, its probability ``lang_score`` and ``lang_novelty``, judged from each row's whole text alone.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no
-    language. Ties go to the language that sorts first. Repeated rows stay.
+    Novelty is near 0 for a text like those of the training sample and near 1 for a foreign script. A text that is
+    null or has no letter is ``und`` with score 0, as is every text if the model knows no language. Ties go to the
+    language that sorts first. Repeated rows stay, columns of the added names are replaced, and an empty table
+    stays empty.
     """
-    fields = "lang_pred string, lang_score double"
-    return with_computed(docs, ["text"], lambda texts: model.identify(texts.to_pylist()), fields)
+
+    def judge(texts: pa.Array) -> list:
+        texts = texts.to_pylist()
+        return [*model.identify(texts), model.novelty(texts)]
+
+    return with_computed(docs, ["text"], judge, "lang_pred string, lang_score double, lang_novelty double")

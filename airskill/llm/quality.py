@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from airskill.llm.execution import utf8, with_computed
 from airskill.llm.learning import minimize
 
-TRAINING_LINES = 24
+RUN_LINES = 24
 
 _SYMBOLS = b"#*$%&|<>"
 _NOT_CHARACTERS = string.whitespace.encode() + bytes(range(0x80, 0xC0))
@@ -120,32 +120,32 @@ class LineModel:
         )
 
 
-def _sample_lines(docs: DataFrame, labels: DataFrame, max_documents: int) -> list[tuple[np.ndarray, bool]]:
-    """The features of some consecutive lines and the grade of each of up to ``max_documents`` documents."""
+def sample_runs(docs: DataFrame, labels: DataFrame, max_runs: int) -> list[tuple[np.ndarray, bool]]:
+    """Up to ``max_runs`` of the consecutive runs of lines that whole graded texts are cut into: features and grade."""
 
-    def describe(texts: pa.Array) -> list[list[bytes]]:
+    def describe(texts: pa.Array) -> list[list[list[bytes]]]:
         features = (Lines(text).features for text in utf8(texts))
-        return [[rows[max(len(rows) - TRAINING_LINES, 0) // 2 :][:TRAINING_LINES].tobytes() for rows in features]]
+        return [[[rows[at : at + RUN_LINES].tobytes() for at in range(0, len(rows), RUN_LINES)] for rows in features]]
 
     grades = labels.select("doc_id", (F.col("quality") > 0).alias("good")).dropna()
-    grades = grades.orderBy(F.xxhash64("doc_id"), "good").limit(max_documents)
+    grades = grades.orderBy(F.xxhash64("doc_id"), "good").limit(max_runs)
     graded = docs.select("doc_id", "text").join(F.broadcast(grades), "doc_id")
-    described = with_computed(graded, ["text"], describe, "lines binary").select("lines", "good")
-    sample = described.orderBy(F.xxhash64("lines"), "good").limit(max_documents).collect()
-    return [(np.frombuffer(lines).reshape(-1, _N_FEATURES), good) for lines, good in sample if lines]
+    runs = with_computed(graded, ["text"], describe, "runs array<binary>").select(F.explode("runs"), "good")
+    sample = runs.orderBy(F.xxhash64("col"), "good").limit(max_runs).collect()
+    return [(np.frombuffer(lines).reshape(-1, _N_FEATURES), good) for lines, good in sample]
 
 
 def train_line_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 2000, steps: int = 300, seed: int = 0
+    docs: DataFrame, labels: DataFrame, max_runs: int = 2000, steps: int = 300, seed: int = 0
 ) -> LineModel:
-    """Fit the field to at most ``max_documents`` of the documents that ``labels`` grades (``doc_id``, ``quality``).
+    """Fit the field to at most ``max_runs`` rows of :func:`sample_runs`. ``labels`` has ``doc_id`` and ``quality``.
 
     Lines of a document of quality 0 are boilerplate, as is a line that repeats an earlier one; all others are
-    content. Each document gives up to ``TRAINING_LINES`` lines, and training sequences run across documents,
-    which teaches the field how labels change. Without examples of both grades, all lines are content.
+    content. Training sequences reach across runs, which teaches the field how labels change. Without examples of
+    both grades, all lines are content.
     """
     model, random = LineModel(np.zeros((_N_FEATURES, 2)), np.zeros((2, 2))), np.random.default_rng(seed)
-    sample = _sample_lines(docs, labels, max_documents)
+    sample = sample_runs(docs, labels, max_runs)
     if len({good for _, good in sample}) < 2:
         return model
     features = np.vstack([lines for lines, _ in sample])
@@ -173,6 +173,7 @@ def judge_quality(
     to an earlier line) and ``n_repeat_words`` (in a window of three that occurs twice). ``base_failed`` tells
     whether there are too few or too many repeated words, and ``kept`` also asks for enough content. Every row is
     judged on its own whole text, so repeated rows stay; a null or empty text has no words and no content.
+    Columns of the added names are replaced, and an empty table stays empty.
     """
     rows = with_computed(docs, ["text"], lambda texts: list(zip(*map(model.measure, utf8(texts)))), _FIELDS)
     n_words = F.col("n_words")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from airskill.llm import queries
-from airskill.llm.language import WINDOW, ByteNetwork, identify_language, train_language_model
+from airskill.llm.language import WINDOW, ByteNetwork, identify_language, sample_passages, train_language_model
 from tests.llm.corpora import SYLLABLES, documents, in_order, prose, with_clashes
 
 
@@ -34,6 +34,33 @@ def test_gradients_match_finite_differences():
         assert (losses[0] - losses[1]) / 2e-7 == pytest.approx(gradient.flat[steepest], rel=1e-4)
 
 
+def test_a_text_scores_as_by_a_plain_convolution_of_one_hot_bytes(model):
+    text = prose(Random(6), 12, "en") + prose(Random(6), 14, "de")
+    data, votes = f" {text.lower()} ".encode(), 0
+    for window in (data[at : at + WINDOW] for at in range(0, len(data), WINDOW)):
+        one_hot = np.eye(256)[list(window.ljust(WINDOW, b"\xff"))]
+        pooled = [
+            max((one_hot[at : at + len(kernel)] * kernel[..., number]).sum() for at in range(WINDOW - len(kernel) + 1))
+            for kernel in model.kernels
+            for number in range(kernel.shape[2])
+        ]
+        odds = np.exp(pooled @ model.weights + model.bias)
+        votes += odds / odds.sum() * len(window) / len(data)
+    (name,), (score,) = model.identify([text])
+    assert (name, score) == (model.languages[votes.argmax()], pytest.approx(votes.max(), abs=1e-4))
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    undecided = ByteNetwork(model.languages, model.kernels, model.weights * 0, model.bias * 0)
+    assert undecided.identify(["стно"])[0] == ["de"]
+
+
+def test_training_can_draw_every_part_of_a_long_text(spark):
+    docs = documents(spark, [(1, text := f"First {prose(Random(7), 5000)} last", "en")])
+    passages = sorted((passage for _, passage in sample_passages(docs, 1000)), key=text.index)
+    assert "".join(passages) == text and len(sample_passages(docs, 20)) <= 20
+
+
 def test_unseen_texts_are_identified(spark, model):
     assert model.languages == ("de", "en", "ru")
     unseen = documents(spark, labelled_rows(2, 30))
@@ -60,7 +87,7 @@ def test_odd_rows_clashing_columns_and_no_rows(spark, model):
 
 def test_training_does_not_depend_on_partitioning(spark):
     docs = documents(spark, labelled_rows(4, 30))
-    first, second = (train_language_model(docs.repartition(n), max_documents=30, steps=3) for n in (1, 5))
+    first, second = (train_language_model(docs.repartition(n), max_passages=30, steps=3) for n in (1, 5))
     assert np.array_equal(first.weights, second.weights)
 
 

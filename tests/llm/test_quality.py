@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from airskill.llm.quality import LineModel, judge_quality, train_line_model
+from airskill.llm.quality import LineModel, Lines, judge_quality, sample_runs, train_line_model
 from tests.building import table
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, with_clashes, words
 
@@ -84,6 +84,14 @@ def test_unseen_boilerplate_is_marked_and_the_share_of_content_decides(spark, mo
     assert judged[0][2:] == ([0, 1, 11], "\n".join(["", *body]))
 
 
+def test_training_can_draw_every_line_of_a_long_text(spark):
+    text = "\n".join(junk(Random(5), 2) + article(Random(5), 300) + junk(Random(6), 2))
+    docs, labels = documents(spark, [text]), table(spark, "doc_id bigint, quality int", [(0, 1)])
+    drawn = np.vstack([lines for lines, _ in sample_runs(docs, labels, 100)])
+    assert sorted(drawn.tolist()) == sorted(Lines(text.encode()).features.tolist())
+    assert len(sample_runs(docs, labels, 3)) == 3
+
+
 def test_odd_rows_clashing_columns_and_no_rows(spark, model):
     menu = "\n".join(junk(Random(4), 9))
     docs = with_clashes(documents(spark, [(1, menu), (1, menu), (None, None)]), "kept", "n_words", "quality")
