@@ -49,6 +49,8 @@ KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 # The kinds of the first generators, whose exact check alone settles a match.
 VERIFIED_KINDS = KINDS[:4]
 
+_ALL_CUES = [cue for cues in (*CUES.values(), COUNTER_CUES) for cue in cues]
+
 
 def _kind(candidate: Column) -> Column:
     return F.lit([generator.kind for generator in GENERATORS])[candidate["generator"]]
@@ -89,7 +91,10 @@ def _is_well_formed(kind: Column, value: Column) -> Column:
 def _features(candidate: Column) -> list[Column]:
     """The kind's number and the exact check, then the candidate's format and context."""
     kind, value, before, after = _kind(candidate), candidate["value"], candidate["before"], candidate["after"]
-    cued = F.coalesce(*(F.when(kind == name, mentions(before, CUES[name])) for name in KINDS))
+    # The nearest words decide. If they say nothing, the last cue before the earlier values of a list does.
+    from_last_cue = F.regexp_replace(candidate["lead"], rf"(?isU)^.*(?=\b(?:{'|'.join(_ALL_CUES)})\b)", "")
+    context = F.when(mentions(before, _ALL_CUES), before).otherwise(from_last_cue)
+    cued = F.coalesce(*(F.when(kind == name, mentions(context, CUES[name])) for name in KINDS))
     return [
         F.array_position(F.lit(list(KINDS)), kind) - 1,
         _is_well_formed(kind, value),
@@ -97,7 +102,7 @@ def _features(candidate: Column) -> list[Column]:
         F.length(value),
         *(count_of(value, characters) for characters in ("0-9", "A-Za-z", " ", ".", r"\-", r"(\[")),
         cued,
-        mentions(before, COUNTER_CUES),
+        mentions(context, COUNTER_CUES),
         mentions(F.left(after, F.lit(12)), COUNTER_CUES),
         before.rlike(r"(?:[\w#$€£]|[0-9][ .,/-])\z"),
         after.rlike(r"^(?:[\w%]|[ .,/-][0-9])"),
@@ -163,7 +168,7 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     Spans have ``start`` and ``end`` (code points, end exclusive), ``kind``, ``probability`` and ``verified``.
     They are ordered by start, ties as in ``GENERATORS``; one that is neither verified nor reaches beyond the
     earlier ones is left out. Every row is judged on its own whole text, so repeated rows stay. A null or empty
-    text has no spans and stays as it is.
+    text has no spans and stays as it is. Columns of the added names are replaced, and an empty table stays empty.
     """
 
     def judge(candidate: Column) -> Column:

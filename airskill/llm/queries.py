@@ -118,6 +118,7 @@ def pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(count, VERIFIED_KINDS),
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
         _listed(F.col("pii_spans")).alias("spans"),
+        F.size("pii_spans").cast("long").alias("n_spans"),
         F.sha2(F.coalesce("redacted", F.lit("")), 256).alias("redacted_sha256"),
     )
 

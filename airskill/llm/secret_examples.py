@@ -27,7 +27,8 @@ version view with write your
 
 _HEX = "0123456789abcdef"
 _ALPHANUMERIC = string.ascii_letters + string.digits
-_ASSIGNMENTS = ('{} = "', "{}=", "{}: ", '"{}": "', "{} = '", "export {}=")
+_ASSIGNMENTS = ('{} = "', "{}=", "{}: ", '"{}": "', "{} = '", "export {}=", "'{}' => '", "{}:    ", "<{}>", "--{} ")
+_KEY_KINDS = ("PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
 
 
 def _draw(random: Random, alphabet: str, *lengths: int) -> str:
@@ -52,6 +53,12 @@ def _service_key(random: Random) -> str:
     return prefix + ".".join(_draw(random, _ALPHANUMERIC, 24, 36, 48) for _ in range(3 if prefix == "eyJ" else 1))
 
 
+def _key_file(random: Random) -> str:
+    kind, header = random.choice(_KEY_KINDS), random.choice([[], [], ["Proc-Type: 4,ENCRYPTED", ""]])
+    body = [_draw(random, _ALPHANUMERIC + "+/", 64) for _ in range(random.randrange(1, 4))]
+    return random.choice(["\n", "\n", r"\n"]).join([f"-----BEGIN {kind}-----", *header, *body, f"-----END {kind}-----"])
+
+
 def _password(random: Random) -> str:
     memorable = _word(random, 3).capitalize() + _draw(random, string.digits, 2, 4) + random.choice(["", "!", "#"])
     return random.choice([memorable, _draw(random, _ALPHANUMERIC, 10, 12, 16)])
@@ -78,14 +85,13 @@ def _named(random: Random, names: tuple[str, ...] | list[str]) -> str:
 def _case(random: Random) -> tuple[str, str, str, bool]:
     """What stands before a value, the value, what follows it, and whether it is a secret."""
     prose, address = f"{_word(random, 2)} ", f"postgres://{_word(random, 2)}:"
-    body = "\n".join(_draw(random, _ALPHANUMERIC + "+/", 64) for _ in range(random.randrange(1, 4)))
     setting = random.choice([f"2024-0{random.randrange(1, 10)}-12", _draw(random, string.digits, 8, 13, 24)])
     cases = [
         (5, _named(random, SECRET_NAMES), _opaque(random), "", True),
         (2, _named(random, SECRET_NAMES[2:5]), _password(random), "", True),
         (3, random.choice([prose, _named(random, DICTIONARY)]), _service_key(random), "", True),
         (1, address, _password(random), "@db.example.org/main", True),
-        (1, "\n", f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----", "", True),
+        (1, "\n", _key_file(random), "", True),
         (4, _named(random, SECRET_NAMES), random.choice([_placeholder(random), _wordy(random)]), "", False),
         (1, address, _placeholder(random), "@localhost/main", False),
         (4, random.choice([prose, _named(random, HARMLESS_NAMES)]), _opaque(random), "", False),
@@ -98,7 +104,8 @@ def _case(random: Random) -> tuple[str, str, str, bool]:
 def _example(random: Random) -> dict:
     lead, value, tail, secret = _case(random)
     before = _word(random, 3) + random.choice(" \n") + lead
-    after = (lead[-1] if lead[-1] in "\"'" else tail) + random.choice(" \n") + _word(random, 3)
+    closing = {'"': '"', "'": "'", ">": f"</{lead[1:]}"}.get(lead[-1], tail)
+    after = closing + random.choice(" \n") + _word(random, 3)
     folders = random.choices([SENSITIVE_PATH_WORDS, HARMLESS_PATH_WORDS, ["src"]], [3, 1, 4] if secret else [1, 3, 4])
     findings = [{"start": len(before), "end": len(before) + len(value)}] if secret else []
     path = f"{random.choice(folders[0])}/{_word(random, 2)}"

@@ -25,14 +25,20 @@ from airskill.llm.spans import (
 )
 from airskill.llm.trees import Ensemble, collect_sample, example_table, fit_forest
 
-_KEY_MARK = "-----{} [A-Z ]{{0,20}}PRIVATE KEY-----"
+_KEY_BEGINS, _KEY_ENDS = (f"-----{edge} [A-Z0-9 ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----" for edge in ("BEGIN", "END"))
+# All up to the end mark, whatever headers or escapes it has. A key that was cut off ends where its characters do.
+_KEY_BODY = rf"(?:(?:[^-]++|-(?!----))*+{_KEY_ENDS}|[A-Za-z0-9+/=\s\\]*+)"
+# Looking far back is slow, so the character before a value and its length are tested first.
+_ASSIGNED = r"""(?<=[:=> \t"'])(?=[^\s"',;&>][^\s"',;&]{7})(?<=(?:[:=]|=>)[ \t]{0,16}["']?)"""
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _LONG_RUN = f"{_TOKEN_CHARACTER}{{20,}}+"
 
 GENERATORS = (
-    Generator("private_key", "-----", rf"{_KEY_MARK.format('BEGIN')}[A-Za-z0-9+/=\s]*+(?:{_KEY_MARK.format('END')})?"),
+    Generator("private_key", "-----", _KEY_BEGINS + _KEY_BODY),
     Generator("password", "[:=]", r"(?<=:)(?<=://[^\s:/@]{1,32}:)[^\s@/]{4,}+(?=@)"),
-    Generator("credential", "[:=]", r"""(?<=[:=] {0,2}["']?)(?!//)[^\s"',;&]{8,}+"""),
+    Generator("credential", "[:=]", _ASSIGNED + r"""(?!//)[^\s"',;&]++"""),
+    Generator("credential", "</", r"(?<=>)[^\s<>]{8,}+(?=</)"),
+    Generator("credential", "--", r"""(?<=[ "'])(?=[^\s"'-][^\s"']{7})(?<=--[\w-]{2,24} ["']?)[^\s"']++"""),
     Generator("token", "", rf"(?<!{_TOKEN_CHARACTER}){_LONG_RUN}(?:\.{_LONG_RUN})*+={{0,2}}"),
 )
 
@@ -54,7 +60,7 @@ def _features(candidate: Column, path: Column) -> list[Column]:
         mentions(path, words.HARMLESS_PATH_WORDS),
         mentions(before, words.SECRET_NAMES),
         mentions(F.concat_ws(" ", before, F.left(after, F.lit(12))), words.HARMLESS_NAMES),
-        before.rlike(r"""[:=] *["']?\z"""),
+        before.rlike(r"""(?:[:=>]|--[\w-]+)[ \t]*["']?\z"""),
     ]
 
 
@@ -86,7 +92,7 @@ def scan_secrets(docs: DataFrame, model: Ensemble, path_column: str | None = Non
     Secrets have ``start`` and ``end`` (code points, end exclusive), ``kind`` and ``probability``. They are
     ordered by start, ties as in ``GENERATORS``, and one that lies within earlier ones is left out. Every row is
     judged on its own whole text and path, so repeated rows stay. A null or empty text has no secrets and stays
-    as it is, and a null path counts as empty.
+    as it is, and a null path counts as empty. Columns of the added names are replaced, and an empty table stays empty.
     """
 
     def judge(candidate: Column) -> Column:

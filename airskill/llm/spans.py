@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
+LIST_MATCHES = 4
 
 
 class Generator(NamedTuple):
@@ -49,6 +50,10 @@ def _locate(found: Column) -> Column:
     """The candidates of one generator. Offsets are sums of the lengths of matches and the gaps between them."""
     values, gaps = found["values"], found["gaps"]
 
+    def lead(index: Column) -> Column:
+        earlier = (F.right(F.get(gaps, index - back), F.lit(CONTEXT_CHARS)) for back in range(LIST_MATCHES, -1, -1))
+        return F.right(F.concat_ws(" ", *earlier), F.lit(CONTEXT_CHARS))
+
     def candidate(end: Column, index: Column) -> Column:
         return F.struct(
             (end - F.length(values[index])).alias("start"),
@@ -57,6 +62,7 @@ def _locate(found: Column) -> Column:
             values[index].alias("value"),
             F.right(gaps[index], F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(gaps[index + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+            lead(index).alias("lead"),
         )
 
     strides = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
@@ -67,7 +73,8 @@ def propose(text: Column, generators: Sequence[Generator]) -> Column:
     """The leftmost non-overlapping matches of each generator; none for null.
 
     Each has ``start`` and ``end`` in code points, the ``generator``'s position, its ``value`` and the text
-    ``before`` and ``after`` it, up to the generator's neighbouring match.
+    ``before`` and ``after`` it, up to the generator's neighbouring match. Its ``lead`` is the text before it
+    without the last ``LIST_MATCHES`` matches, so that every value of a list has the words that announce the list.
     """
 
     def matches(number: int, generator: Generator) -> Column:

@@ -24,6 +24,8 @@ REDACTIONS = {
     "1.2.3.4@example.org is one span": "[EMAIL] is one span",
     "Write to ann [at] example [dot] org soon": "Write to [EMAIL] soon",
     "Please call 5550109999 today": "Please call [PHONE] today",
+    "Call 415 555 0132 or 415 555 0199": "Call [PHONE] or [PHONE]",
+    "Call 5550109999 about order 5550109998 and 5550109997": "Call [PHONE] about order 5550109998 and 5550109997",
     "We are at (555) 210-9999 all day": "We are at [PHONE] all day",
     "Her SSN is 219-09-9999.": "Her SSN is [SSN].",
     "Pay to DE89 3704 0044 0532 0130 00 by May": "Pay to [IBAN] by May",
