@@ -189,7 +189,8 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, counted from 0.
     A span names its template by position in ``templates``. Every row is judged on its own whole text, so
-    repeated rows stay; a null or empty text has no words, no spans and score 0.
+    repeated rows stay; a null or empty text has no words, no spans and score 0. Of overlapping spans that fit
+    equally well the first stays. Columns of the added names are replaced, and an empty table stays empty.
     """
     matcher = LicenseMatcher(templates, min_match, max_gap)
     return with_computed(docs, ["text"], lambda texts: list(zip(*map(matcher.scan, utf8(texts)))), _FIELDS)

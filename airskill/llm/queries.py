@@ -124,16 +124,16 @@ def pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 largest inner products of every twentieth vector with all others, in whole steps of 1/64."""
+    """The 20 largest inner products of every twentieth vector with all others, in whole steps of 1/64.
 
-    def quantized(component: Column) -> Column:
-        scaled = component.cast("double") * 64
-        # Larger doubles are whole already, and rounding would hide that one is not finite.
-        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
-
-    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", quantized))
+    A vector so long that its products might not be exact is an error.
+    """
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    exact = F.when(square >= 2.0**53, F.raise_error("a vector is too large for exact products"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantized(F.col("embedding"), 64))
+    vectors = vectors.withColumn("embedding", exact.otherwise(F.col("embedding")))
     best = top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
-    return best.withColumn("score", F.col("score").try_cast("long"))
+    return best.withColumn("score", F.col("score").cast("long"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,7 +149,8 @@ def top_inner_products(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Ties go to the smaller id. A row
     takes no part if its id or vector is null or a component is null or not finite. Shorter vectors count as
     padded with zeros. A repeated candidate is listed as often as it occurs, a repeated query once. Scores are
-    doubles, which are exact for whole numbers up to 2^53. Shard and block sizes do not change the result.
+    doubles, which are exact for whole numbers up to 2^53. If either table is empty, so is the result. Shard and
+    block sizes do not change it.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from airskill.llm import queries
 from airskill.llm.search import MTree, top_inner_products
@@ -46,10 +47,17 @@ def test_shards_and_blocks_give_the_result_of_brute_force(spark):
 
 def test_the_report_on_unusable_uneven_and_repeated_vectors(spark, tmp_path):
     unusable = [(20, None), (40, [1.0, None]), (60, [float("nan")]), (80, [float("-inf")]), (None, [9.0])]
-    rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 7.0]), (4, [1e30])]
+    rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 7.0]), (4, [1e6])]
     table(spark, VECTORS, rows + unusable).write.parquet(f"{tmp_path}/embeddings.parquet")
     found = rows_of(queries.exact_search(spark, str(tmp_path)))
-    assert found == [(0, 1, 4, None), (0, 2, 1, 2048), (0, 3, 1, 2048), (0, 4, 2, 0), (0, 5, 3, -64)]
+    assert found == [(0, 1, 4, 4_096_000_000), (0, 2, 1, 2048), (0, 3, 1, 2048), (0, 4, 2, 0), (0, 5, 3, -64)]
+
+
+@pytest.mark.parametrize("component", [1e7, 1e30])
+def test_the_report_refuses_products_that_would_be_rounded(spark, tmp_path, component):
+    table(spark, VECTORS, [(0, [component])]).write.parquet(f"{tmp_path}/embeddings.parquet")
+    with pytest.raises(PySparkException, match="too large"):
+        queries.exact_search(spark, str(tmp_path))
 
 
 def test_no_candidates_no_queries_and_bad_settings(spark):
