@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from airskill.llm.execution import spread_join, stored, utf8, with_computed
+from airskill.llm.execution import split_by_filter, spread_join, stored, utf8, with_computed
 from airskill.operators.components import connected_components
-from airskill.operators.relational import lookup_join
+from airskill.operators.relational import keep_first, lookup_join
 
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 1 << 21
@@ -211,7 +211,8 @@ def _shingle_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -
     def shingle(texts: pa.Array) -> list[list[bytes]]:
         return [[similarity.shingles(text).tobytes() for text in utf8(texts)]]
 
-    needed = _identified(docs).join(members.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+    possible, _ = split_by_filter(_identified(docs), members, "doc_id")
+    needed = possible.join(members.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
     return stored(with_computed(needed, ["text"], shingle, "shingles binary").drop("text").distinct())
 
 
@@ -265,8 +266,8 @@ def near_duplicate_components(
 
     Words are split at ASCII white space, with A-Z lower-cased; a text with fewer than ``shingle_words`` is one
     shingle. A similarity equal to ``threshold`` links. A null or wordless text links with nothing. Rows that
-    share an id are one document, and a row without an id has no component. Other columns are ignored.
-    ``block_sets`` bounds the work of a task and does not change the result.
+    share an id are one document, and a row without an id has no component. Other columns are ignored, and an
+    empty table stays empty. ``block_sets`` bounds the work of a task and does not change the result.
     """
     similarity = Similarity.of(shingle_words, threshold)
     sketches = _sketches(docs, similarity)
@@ -290,6 +291,21 @@ def near_duplicate_components(
     return rows.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def keep_one_per_group(docs: DataFrame, components: DataFrame) -> DataFrame:
+    """Of each group of :func:`near_duplicate_components`, one row of ``docs``: one with the lowest id.
+
+    Rows that share an id are one document even if their texts differ, and the one with the least hash stands for
+    it. Rows without an id all stay. Columns stay as they are, whatever their names, and an empty table stays empty.
+    Only rows that may have to go are shuffled.
+    """
+    ids = components.groupBy("doc_id").agg(F.count("*").alias("n"), F.expr("any(doc_id > component_id) AS goes"))
+    ids = stored(ids.where("doc_id IS NOT NULL AND (goes OR n > 1)"))
+    aliases = [name if name in ("doc_id", "text") else f"kept_{index}" for index, name in enumerate(docs.columns)]
+    doubtful, safe = split_by_filter(docs.toDF(*aliases).dropna(subset="doc_id"), ids, "doc_id")
+    firsts = keep_first(doubtful, ["doc_id"], F.xxhash64("text")).join(ids.where("goes"), "doc_id", "left_anti")
+    return docs.where(F.col("doc_id").isNull()).union(safe).union(firsts.select(aliases))
+
+
 def similar_pairs(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS
 ) -> tuple[DataFrame, DataFrame]:

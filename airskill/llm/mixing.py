@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airskill.functions.text import named
-from airskill.llm.execution import spread_join, stored
+from airskill.llm.execution import stored
 from airskill.operators.sequences import Ordering, with_row_number
-from airskill.session import fits_broadcast
 
 KNAPSACK_WORDS = 1 << 16
 SLICE_BITS = 12
+# A row of the plan takes about 100 bytes, whatever its source is called.
+BROADCAST_LENGTHS = 1 << 19
 
 _LENGTH = ["group", "size"]
 
@@ -29,8 +30,8 @@ def _size() -> Column:
 
 
 def _group() -> Column:
-    """The source in a form under which null joins like any other value."""
-    return F.struct(F.col("source").cast("string").alias("name")).alias("group")
+    """The source as a digest of fixed size, under which null joins like any other value."""
+    return F.coalesce(F.unhex(F.sha2(F.col("source").cast("string"), 256)), F.lit(b"")).alias("group")
 
 
 def fit_subset_sum(lengths: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
@@ -107,10 +108,10 @@ def _plan_lengths(histogram: DataFrame, targets: DataFrame, seed: int) -> DataFr
         total, target = source["source_size"][0].as_py(), source["target"][0].as_py()
         epochs, budget = divmod(round(target), total) if total else (0, 0)
         quotas = length_quotas(source["size"].to_numpy(), source["n"].to_numpy(), budget, seed)
-        source = source.select(["group", "size", "source_size", "target"])
+        source = source.select(["group", "size", "n", "source_size", "target"]).rename_columns({"n": "n_rows"})
         return source.append_column("epochs", [np.full(len(quotas), epochs)]).append_column("quota", [quotas])
 
-    fields = "group struct<name: string>, size long, source_size long, target double, epochs long, quota long"
+    fields = "group binary, size long, n_rows long, source_size long, target double, epochs long, quota long"
     return histogram.join(targets, "group").groupBy("group").applyInArrow(plan, fields)
 
 
@@ -134,12 +135,21 @@ def _with_cutoffs(plan: DataFrame, draws: DataFrame) -> DataFrame:
     return last_draws.drop("slice").withColumnRenamed("draw", "cutoff")
 
 
-def _with_choice(rows: DataFrame, plan: DataFrame, histogram: DataFrame) -> DataFrame:
+def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the plan of each row's length. That of the ``BROADCAST_LENGTHS`` commonest comes to the rows where they lie.
+
+    Only the rows of any rarer lengths are shuffled, and none of these lengths can be hot.
+    """
+    if plan.count() <= BROADCAST_LENGTHS:
+        return rows.join(F.broadcast(plan), _LENGTH)
+    common = F.broadcast(stored(plan.orderBy(F.desc("n_rows"), *_LENGTH).limit(BROADCAST_LENGTHS)))
+    rare = rows.join(common, _LENGTH, "left_anti").join(plan.hint("shuffle_hash"), _LENGTH)
+    return rows.join(common, _LENGTH).unionByName(rare)
+
+
+def _with_choice(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Add the plan of each row's length, and whether the row is ``chosen`` for the last, partial pass."""
-    if fits_broadcast(plan):
-        planned = rows.join(F.broadcast(plan), _LENGTH)
-    else:
-        planned = spread_join(rows, plan, _LENGTH, histogram, "draw")
+    planned = _with_plan(rows, plan)
     draw, cutoff, quota = F.col("draw"), F.col("cutoff"), F.col("quota")
     decided = planned.withColumn("chosen", (draw < cutoff) | ((draw == cutoff) & (quota > 0)))
     ends_among_repeats = (quota > 0) & (quota < F.col("n"))
@@ -162,8 +172,8 @@ def mix_sources(
     ``weight`` rows of ``weights``, none getting more than ``max_epochs`` times its own. Null is a source like
     any other, and one without a weight gets nothing. A null text has size 0 and is taken only with whole
     passes. Repeated rows count separately. The choice depends on ``seed``, ids and texts, not on partitioning.
-    Further columns pass through, and an empty table stays empty. Texts are not shuffled as long as the plan,
-    one row per source and length, is small enough to broadcast.
+    Columns of the added names are replaced, others pass through, and an empty table stays empty. Texts are not
+    shuffled, but for those of the rarest lengths where sources and lengths make over ``BROADCAST_LENGTHS`` pairs.
     """
     drawn = [_group(), _size(), F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")]
     draws = stored(docs.select(*drawn).groupBy(*_LENGTH, "draw").agg(F.count("*").alias("n")))
@@ -177,7 +187,7 @@ def mix_sources(
     added = ["size", "source_size", "target", "n_copies"]
     kept = {f"c{index}": name for index, name in enumerate(docs.columns) if name.lower() not in added}
     rows = docs.select(*(named(name).alias(alias) for alias, name in kept.items()), *drawn)
-    rows = _with_choice(rows, plan, histogram).withColumn("n_copies", F.col("epochs") + F.col("chosen").cast("long"))
+    rows = _with_choice(rows, plan).withColumn("n_copies", F.col("epochs") + F.col("chosen").cast("long"))
     return rows.select(*kept, *added).toDF(*kept.values(), *added)
 
 

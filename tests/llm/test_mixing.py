@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import cycle
 from random import Random
 
 import numpy as np
@@ -7,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airskill.llm import execution, mixing, queries
+from airskill.llm import mixing, queries
+from airskill.llm.execution import read_table
 from airskill.llm.mixing import fit_subset_sum, length_quotas, mix_sources, repeat_rows, weights_in_turn
 from tests.building import table
 from tests.comparing import rows_of
@@ -77,19 +79,39 @@ def test_the_lowest_draws_of_each_length_are_taken_whether_or_not_the_plan_is_br
     docs = docs.withColumn("own_draw", F.xxhash64("doc_id", "text", F.lit(0)))
     weights = table(spark, WEIGHTS, [(None, 1.0)])
     mixed = in_order(mix_sources(docs, weights, 0.45), "size", "own_draw", "n_copies")
+    monkeypatch.setattr(mixing, "BROADCAST_LENGTHS", 1)
     with as_at_scale(spark):
         assert in_order(mix_sources(docs, weights, 0.45), "size", "own_draw", "n_copies") == mixed
     assert sorted(mixed) == sorted(mixed, key=lambda row: (row[0], -row[2], row[1]))
     assert sum(size * n for size, _, n in mixed) == round(0.45 * sum(size for size, *_ in mixed))
 
 
-def test_texts_are_not_shuffled(spark):
-    mixed = mix_sources(documents(spark, ["a b", "c", "d e f"]), table(spark, WEIGHTS, [(None, 1.0)]), 0.5)
-    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
-
-
-def test_a_quota_can_end_amid_a_mass_of_repeated_rows_without_gathering_them(spark, monkeypatch):
-    monkeypatch.setattr(execution, "ROWS_PER_SALT", 100)
+def test_texts_are_not_shuffled_even_if_spark_would_broadcast_nothing(spark):
+    with as_at_scale(spark):
+        mixed = mix_sources(documents(spark, ["a b", "c", "d e f"]), table(spark, WEIGHTS, [(None, 1.0)]), 0.5)
+        assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_report_has_the_targets_of_plain_resharing_on_the_sample(spark, sample_dir):
+    docs, sizes = in_order(read_table(spark, sample_dir, "documents"), "source", "text"), Counter()
+    for source, text in docs:
+        sizes[source] += len(text.encode().split())
+    weights, targets = dict(zip(sorted(sizes), cycle((5, 2, 1)))), {}
+    while weights:
+        share = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = {source: 2 * sizes[source] for source, weight in weights.items() if weight * share > 2 * sizes[source]}
+        targets |= full or {source: weight * share for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+
+    report, taken = in_order(queries.source_mix(spark, sample_dir), "size", "source_size", "target", "taken"), Counter()
+    for (source, text), (size, source_size, target, words) in zip(docs, report, strict=True):
+        assert (size, source_size) == (len(text.encode().split()), sizes[source])
+        assert target == pytest.approx(targets[source]) and words in (0, size, 2 * size)
+        taken[source] += words
+    assert dict(taken) == pytest.approx(targets, rel=0.002)
+
+
+def test_a_quota_can_end_amid_a_mass_of_repeated_rows_without_gathering_them(spark):
     docs = spark.range(0, 32_000, 1, 32).selectExpr("1L AS doc_id", "'a b' AS text", "string(NULL) AS source")
     with as_at_scale(spark):
         mixed = mix_sources(docs, table(spark, WEIGHTS, [(None, 1.0)]), 1.3, max_epochs=2)

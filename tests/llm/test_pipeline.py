@@ -1,11 +1,22 @@
+import base64
 from collections import Counter
 from random import Random
 
 import pytest
 
 import corpus_pipeline
+from airskill.llm.execution import read_table
 from tests.llm.corpora import documents, in_order, prose, with_clashes
 
+ODD_ROWS = [(1, None), (1, None), (2, ""), (3, ""), (4, "a"), (4, "a"), (5, "b"), (5, "c"), (None, "a"), (None, "a")]
+STRANGERS = [
+    "اللغة العربية هي أكثر اللغات السامية تحدثا وإحدى أكثر اللغات انتشارا في العالم",
+    "Сегодня в городе тепло, и люди гуляют по набережной до позднего вечера.",
+    "Hyvää huomenta, tänään järvellä on kylmä tuuli ja lapset hiihtävät metsässä koulun jälkeen.",
+    "今天天气很好，我们一起去公园散步，然后在湖边吃午饭。",
+    base64.b64encode(Random(0).randbytes(150)).decode(),
+]
+
 
 @pytest.fixture(scope="module")
 def stages(spark, tmp_path_factory):
@@ -60,3 +71,28 @@ def test_the_mix_repeats_small_sources_and_every_row_of_it_is_encoded(stages):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_foreign_texts_and_noise_go_while_the_sample_stays(spark, sample_dir):
+    sample = read_table(spark, sample_dir, "documents")
+    strangers = documents(spark, [(-key, text) for key, text in enumerate(STRANGERS, 1)])
+    kept = set(in_order(corpus_pipeline.keep_known_languages(spark, sample.union(strangers), ""), "doc_id"))
+    good = read_table(spark, sample_dir, "labels").where("quality = 1")
+    assert min(kept) >= 0 and kept >= set(in_order(good, "doc_id")) and len(kept) > 0.99 * sample.count()
+
+
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("jaccard_join", [1, 2, 3, 4, 5, None, None]),
+        ("pii", [1, 1, 2, 3, 4, 4, 5, 5, None, None]),
+        ("bpe", [1, 1, 2, 3, 4, 4, 5, 5, None, None]),
+    ],
+)
+def test_a_stage_alone_on_null_empty_and_repeated_rows(spark, name, ids):
+    assert in_order(dict(corpus_pipeline.STAGES)[name](spark, documents(spark, ODD_ROWS), ""), "doc_id") == ids
+
+
+def test_the_mix_alone_on_null_empty_and_repeated_rows(spark):
+    texts = in_order(corpus_pipeline.mix_to_weights(spark, documents(spark, ODD_ROWS), ""), "text")
+    assert Counter(map(bool, texts)) == {True: 9, False: 4}
