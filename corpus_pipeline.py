@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from airskill.llm.bpe import encode_texts, load_vocabulary
 from airskill.llm.execution import read_table, stored
-from airskill.llm.jaccard import near_duplicate_components
+from airskill.llm.jaccard import keep_one_per_group, near_duplicate_components
 from airskill.llm.language import UNDETERMINED, identify_language, train_language_model
 from airskill.llm.mixing import mix_sources, repeat_rows, weights_in_turn
 from airskill.llm.pii import redact_pii, starter_pii_model
 from airskill.llm.queries import VOCABULARY_FILE
-from airskill.operators.relational import keep_first
 from airskill.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.4
+MAX_NOVELTY = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
@@ -50,22 +50,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = identify_language(docs, model)
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE))
+    is_clear = (F.col("lang_score") >= MIN_LANGUAGE_SCORE) & (F.col("lang_novelty") <= MAX_NOVELTY)
+    return identify_language(docs, model).where((F.col("lang_pred") != UNDETERMINED) & is_clear)
 
 
 @_keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the lowest id. Rows without an id all stay."""
-    components = near_duplicate_components(docs, shingle_words=5, threshold=0.8)
-    firsts = stored(components.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct())
-    unique = keep_first(docs, ["doc_id"], F.xxhash64(*DOCUMENT_COLUMNS))
-    return unique.join(firsts, "doc_id", "left_semi").unionByName(docs.where(F.col("doc_id").isNull()))
+    """Keep one row of each group of near duplicates, one with the lowest id.
+
+    Rows that share an id are one document, even with different texts. Rows without an id all stay, and a null or
+    wordless text is a duplicate of nothing.
+    """
+    return keep_one_per_group(docs, near_duplicate_components(docs, shingle_words=5, threshold=0.8))
 
 
 @_keeps_columns
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers such as ``[EMAIL]``, and count the characters of changed texts again."""
+    """Replace personal data by markers such as ``[EMAIL]``, and count the characters of changed texts again.
+
+    Every row stays, and a null or empty text stays as it is.
+    """
     scanned = redact_pii(docs, starter_pii_model(spark))
     n_chars = F.when(F.col("redacted") != F.col("text"), F.length("redacted")).otherwise(F.col("n_chars"))
     return scanned.withColumn("n_chars", n_chars).withColumn("text", F.col("redacted"))
@@ -73,7 +77,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 @_keeps_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until every source, null included, has its share of the words."""
+    """Drop and repeat documents until every source, null included, has its share of the words.
+
+    Repeated rows count separately. A null or empty text is taken once for each whole pass over its source.
+    """
     return repeat_rows(mix_sources(docs, weights_in_turn(docs, SOURCE_WEIGHTS), MIX_VOLUME, MAX_EPOCHS))
 
 
