@@ -14,6 +14,7 @@ of the rare ones are stored and shuffled; all of them would take as much room as
 
 import os
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from airskill.llm.execution import slices, spread_join, stored, with_computed
@@ -62,51 +64,40 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class PieceCounter:
-    """The two halves of a tokenizer of the ``tokenizers`` library, which is built where it is first used."""
+class PieceCounter(ABC):
+    """A tokenizer by the content of its file. It is built where it is first used."""
 
-    definition: str
+    definition: bytes
 
     def __getstate__(self) -> dict:
         return {"definition": self.definition}
 
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    @abstractmethod
+    def n_tokens(self, text: str) -> int:
+        """The tokenizer's own count for a whole text."""
 
-    @cached_property
-    def special(self) -> frozenset[str]:
-        """The strings that are one token wherever they stand."""
-        return frozenset(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+    @abstractmethod
+    def survives_cuts(self) -> bool:
+        """Whether nothing in the definition reaches across the cuts of :func:`cut_words`."""
 
-    @cached_property
-    def _around_special(self) -> re.Pattern:
-        longest_first = sorted(self.special, key=len, reverse=True)
-        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+    def prepared(self, texts: pa.Array) -> pa.Array:
+        """The texts with whatever the tokenizer adds to each."""
+        return texts
 
     def pre_tokens(self, word: str) -> list[str]:
-        """A word cut into its special strings and pre-tokens. A normalizer could move these cuts, so it stays whole."""
-        if self.tokenizer.normalizer:
-            return [word]
-        found, split = [], self.tokenizer.pre_tokenizer.pre_tokenize_str
-        for part in filter(None, self._around_special.split(word)):
-            starts = [] if part in self.special else [start for _, (start, _) in split(part)[1:]]
-            found += (part[start:end] for start, end in pairwise([0, *starts, len(part)]))
-        return found
+        """A word cut further where the tokenizer does so."""
+        return [word]
 
     def n_pieces(self, pre_tokens: list[str]) -> list[int]:
-        """Into how many tokens each pre-token falls."""
-        return [len(self.tokenizer.encode(pre_token, add_special_tokens=False)) for pre_token in pre_tokens]
+        """Into how many tokens each pre-token falls within a text."""
+        return list(map(self.n_tokens, pre_tokens))
 
     def frequencies(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
         """The distinct pre-tokens of each text, and how often it has them.
 
         A word of nothing but letters is one as it stands. The tokenizer splits each other distinct word once.
         """
-        words, rows = cut_words(texts)
+        words, rows = cut_words(self.prepared(texts))
         words = words.dictionary_encode()
         distinct = words.dictionary.cast(pa.string())
         mixed = np.flatnonzero(pc.invert(pc.match_substring_regex(distinct, r"^ ?\p{L}+\z")))
@@ -122,29 +113,78 @@ class PieceCounter:
         return tuple(pa.ListArray.from_arrays(offsets, values) for values in columns)
 
 
+class TokenizersCounter(PieceCounter):
+    """A JSON file of the ``tokenizers`` library. A special string in a text is one token."""
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _special(self) -> re.Pattern:
+        strings = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        return re.compile(f"({'|'.join(map(re.escape, sorted(strings, key=len, reverse=True))) or '(?!)'})")
+
+    def n_tokens(self, text: str) -> int:
+        return len(self.tokenizer.encode(text, add_special_tokens=False))
+
+    def survives_cuts(self) -> bool:
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            depends_on_neighbours = token.lstrip or token.rstrip or token.single_word
+            may_be_cut = not {_SPACE, *_STOPS}.isdisjoint(token.content.encode())
+            if depends_on_neighbours or may_be_cut or (token.normalized and self.tokenizer.normalizer):
+                return False
+        return self.tokenizer.pre_tokenizer is not None
+
+    def pre_tokens(self, word: str) -> list[str]:
+        # A normalizer could move the cuts, and then the word is counted as a whole.
+        if self.tokenizer.normalizer:
+            return [word]
+        found, split = [], self.tokenizer.pre_tokenizer.pre_tokenize_str
+        for number, part in enumerate(self._special.split(word)):
+            starts = [] if number % 2 else [start for _, (start, _) in split(part)[1:]]
+            found += (part[start:end] for start, end in pairwise([0, *starts, len(part)]) if part)
+        return found
+
+
+class SentencePieceCounter(PieceCounter):
+    """A SentencePiece model that puts a space before every text. Special strings in a text are ordinary text."""
+
+    @cached_property
+    def processor(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.definition)
+
+    def n_tokens(self, text: str) -> int:
+        return len(self.processor.encode(text))
+
+    def survives_cuts(self) -> bool:
+        pieces = [self.processor.id_to_piece(number).replace("▁", " ") for number in range(len(self.processor))]
+        return len(cut_words(pa.array(pieces))[0]) == len(pieces)
+
+    def prepared(self, texts: pa.Array) -> pa.Array:
+        return pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
+
+    def n_pieces(self, pre_tokens: list[str]) -> list[int]:
+        # Behind a line break, which merges with nothing, a pre-token gets no further space.
+        n_before = self.n_tokens("\n")
+        return [self.n_tokens(f"\n{pre_token}") - n_before for pre_token in pre_tokens]
+
+
 def load_piece_counter(name: str, folder: str | None = None) -> PieceCounter:
-    """Read a tokenizer's JSON file from ``folder``, by default ``$TOKENIZER_DIR``, on the submitting machine.
+    """Read a ``.json`` or ``.model`` file from ``folder``, by default ``$TOKENIZER_DIR``, on the submitting machine.
 
     A tokenizer that does not work word by word cannot be counted this way, and is refused.
     """
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
-        counter = PieceCounter(file.read())
-    if not _works_word_by_word(counter):
-        raise ValueError(f"the tokens of {name} are not those of each word on its own")
-    return counter
-
-
-def _works_word_by_word(counter: PieceCounter) -> bool:
-    tokenizer = counter.tokenizer
-    for token in tokenizer.get_added_tokens_decoder().values():
-        depends_on_neighbours = token.lstrip or token.rstrip or token.single_word
-        may_be_cut = not {_SPACE, *_STOPS}.isdisjoint(token.content.encode())
-        if depends_on_neighbours or may_be_cut or (token.normalized and tokenizer.normalizer):
-            return False
-    if tokenizer.pre_tokenizer is None:
-        return False
-    (pre_tokens,), (times,) = (column.to_pylist() for column in counter.frequencies(pa.array([_PROBE])))
-    return np.dot(counter.n_pieces(pre_tokens), times) == len(tokenizer.encode(_PROBE, add_special_tokens=False))
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        counter = (SentencePieceCounter if name.endswith(".model") else TokenizersCounter)(file.read())
+    if counter.survives_cuts():
+        (pre_tokens,), (times,) = (column.to_pylist() for column in counter.frequencies(pa.array([_PROBE])))
+        if np.dot(counter.n_pieces(pre_tokens), times) == counter.n_tokens(_PROBE):
+            return counter
+    raise ValueError(f"the tokens of {name} are not those of each word on its own")
 
 
 def _key() -> Column:
@@ -202,10 +242,10 @@ def _rare_sums(partly: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def count_tokens(docs: DataFrame, counter: PieceCounter, n_common: int = COMMON_PRE_TOKENS) -> DataFrame:
     """Put ``n_bytes`` (UTF-8) and ``n_tokens`` in the place of each row's whole ``text``.
 
-    The count is the tokenizer's own without added begin or end tokens, truncation or padding; a special string
-    in a text is one token. A null or empty text has 0 of both. Every row is counted on its own, so ids may be null
-    and rows may repeat. Columns of these two names are replaced, all others pass through, and an empty table stays
-    empty. ``n_common`` pre-tokens of at most ``KEY_BYTES`` each are broadcast, ties by key; this affects only the work.
+    The count is the tokenizer's own without added begin or end tokens, truncation or padding. A null or empty text
+    has 0 of both. Every row is counted on its own, so ids may be null and rows may repeat. Columns of these two names
+    are replaced, all others pass through, and an empty table stays empty. ``n_common`` pre-tokens of under
+    ``KEY_BYTES`` each are broadcast, the first in order of those that tie; this affects only the work.
     """
     replaced = ("text", "n_bytes", "n_tokens")
     aliases = [name.lower() if name.lower() in replaced else f"kept_{index}" for index, name in enumerate(docs.columns)]

@@ -144,10 +144,13 @@ def scaled_deviation(vector: Column, centre: Centre) -> Column:
 
     Null where that number is too large for a long.
     """
-    sums = F.lit(list(map(str, centre.sums))).cast("array<decimal(38,0)>")
+    # With each sum as n * whole + rest, no step is larger than the result.
+    parts = zip(*(divmod(total, centre.n) for total in centre.sums)) if centre.sums else ((), ())
+    wholes, rests = (F.lit(np.array(part, np.int64)) for part in parts)
 
-    def offset(x: Column, total: Column) -> Column:
-        return (F.coalesce(x, F.lit(0)).cast("decimal(19,0)") * centre.n - total).try_cast("long")
+    def offset(whole: Column, at: Column) -> Column:
+        above_whole = F.try_subtract(F.coalesce(F.get(vector, at), F.lit(0)), whole)
+        return F.try_subtract(F.try_multiply(above_whole, F.lit(centre.n)), rests[at])
 
-    offsets = F.zip_with(vector, sums, offset)
+    offsets = F.transform(wholes, offset)
     return F.aggregate(offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))

@@ -12,16 +12,16 @@ from tokenizers import Tokenizer
 
 from airskill.llm import queries
 from airskill.llm.execution import read_table
-from airskill.llm.token_counts import PieceCounter, count_tokens, cut_words, load_piece_counter
+from airskill.llm.token_counts import PieceCounter, TokenizersCounter, count_tokens, cut_words, load_piece_counter
 from airskill.session import ship_with_tasks
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, as_at_scale, documents, in_order, prose, with_clashes
 
 ship_with_tasks(__name__)
 
-FILES = [queries.TOKENIZER_FILE, "word_bpe_49k.json"]
+FILES = [queries.TOKENIZER_FILE, "word_bpe_49k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x1f", "'", "'s", "ll", "a", "Σ", "à", "́", "7", "!", "<|"]
-TRICKY = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=3), max_size=12).map("".join)
+TRICKY = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "▁"]) | st.text(max_size=3), max_size=12).map("".join)
 
 
 def library_counts(texts: list[str | None], name: str = queries.TOKENIZER_FILE) -> list[int]:
@@ -47,7 +47,7 @@ def counter():
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.none() | TRICKY, min_size=1, max_size=4))
 def test_frequencies_times_pieces_are_the_count_of_the_tokenizer(any_counter, texts):
-    expected = [len(any_counter.tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+    expected = [any_counter.n_tokens(text or "") for text in texts]
     assert summed(any_counter, pa.array(["cut off", *texts], pa.string())[1:]) == expected
 
 
@@ -71,7 +71,7 @@ def test_counts_are_the_same_however_many_pre_tokens_are_broadcast(spark, counte
 def test_the_model_sees_each_distinct_pre_token_of_the_corpus_once(spark, counter):
     calls = spark.sparkContext.accumulator(0)
 
-    class Watched(PieceCounter):
+    class Watched(TokenizersCounter):
         def n_pieces(self, pre_tokens: list[str]) -> list[int]:
             calls.add(len(pre_tokens))
             return super().n_pieces(pre_tokens)
