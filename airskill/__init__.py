@@ -9,4 +9,4 @@
 ``llm``        preparation of text corpora, which nothing else depends on
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

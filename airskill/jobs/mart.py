@@ -1,6 +1,6 @@
 """Storing the star schema, and publishing it under stable names for SQL users."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +78,11 @@ def _indexed_by_hour(facts: PartitionedTable, start: date | None, end: date | No
     to that small side, and prunes the day folders by what is left of it. The side is broadcast: it has 8,784 rows
     per year at most, however many stations there are.
     """
-    rows, days = filter_local_dates(facts.scan(), start, end), F.lit(" ".join(facts.partitions()))
-    day = F.explode(F.split(days, " ").try_cast("array<date>")).alias("day")
+    # Local time is ahead of UTC, so a period may reach into the day before its first.
+    days = [day for day in facts.partitions() if not start or day >= str(start - timedelta(1))]
+    days = [day for day in days if not end or day <= str(end)]
+    rows = filter_local_dates(facts.scan(days if start or end else None), start, end)
+    day = F.explode(F.split(F.lit(" ".join(days)), " ").try_cast("array<date>")).alias("day")
     hours = facts.spark.range(24, numPartitions=1).select("id", day)
     hours = hours.select("day", hour_start(F.unix_date("day") * 24 + F.col("id")).alias("ts_hour"))
     return rows.join(F.broadcast(hours), ["day", "ts_hour"], "left_semi").select(FACT_COLUMNS)

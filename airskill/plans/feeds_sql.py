@@ -112,6 +112,50 @@ SELECT station_id, indicator_id, payload_id, http_status,
        CASE WHEN http_status = 200 THEN body END AS body
 FROM ({MEASUREMENT_REQUESTS}) LEFT JOIN answers USING (station_id, indicator_id)"""
 
+# The answers of a run are numbered in the order of its requests, from 2^36 times the run's id.
+FETCH_AND_LOAD = f"""
+WITH {VERDICTS},
+loads AS (
+    SELECT *, step + (SELECT coalesce(max(run_id), 0) FROM load_runs) AS run_id,
+           DATE '2025-10-30' - look_back_days AS first_date
+    FROM (VALUES (1, 'monitoring', 7), (2, 'forecast', 7), (3, 'monitoring', 0), (4, 'forecast', 0))
+         AS steps(step, source, look_back_days)),
+requests AS (
+    SELECT *, (run_id << 36) + row_number() OVER (PARTITION BY run_id ORDER BY station_id, indicator_id) AS answer_id
+    FROM (SELECT source, run_id, station_id, unnest(if(source = 'forecast', [0], [1, 3, 6, 21, 23])) AS indicator_id,
+                 strftime(first_date, '%d.%m.%Y') || ',30.10.2025' AS date_range
+          FROM loads, dim_station WHERE is_active)),
+recordings AS (
+    FROM (SELECT 'monitoring' AS source, station_id, indicator_id, date_range, payload_id, fetched_at
+          FROM measurement_payloads
+          UNION ALL
+          SELECT 'forecast', station_id, 0, strftime(start_date, '%d.%m.%Y,') || strftime(end_date, '%d.%m.%Y'),
+                 payload_id, fetched_at
+          FROM forecast_payloads)
+    QUALIFY row_number() OVER (PARTITION BY source, station_id, indicator_id, date_range
+                               ORDER BY fetched_at DESC, payload_id DESC) = 1),
+answered AS (
+    SELECT source, requests.run_id, answer_id, payload_id, coalesce(verdict, 'no_answer') AS verdict, n_entries
+    FROM requests LEFT JOIN recordings USING (source, station_id, indicator_id, date_range)
+    LEFT JOIN verdicts USING (source, payload_id)),
+staged AS (
+    SELECT run_id, count(DISTINCT (station_id, member, moment)) AS n_keys
+    FROM answered JOIN (
+        SELECT 'monitoring' AS source, payload_id, station_id, indicator_id::TEXT AS member, measured_at AS moment
+        FROM measurement_items
+        UNION ALL SELECT 'forecast', payload_id, station_id, indicator_code, forecast_at FROM forecast_items
+    ) USING (source, payload_id)
+    GROUP BY run_id)
+SELECT source, look_back_days, run_id, count(answer_id) AS n_requests,
+       if(bool_or(verdict <> 'ok'), 'failed', 'success') AS status,
+       CASE WHEN status = 'success' THEN coalesce(sum(n_entries), 0)::BIGINT END AS rows_loaded,
+       if(status = 'success', coalesce(any_value(n_keys), 0), 0) AS rows_staged,
+       count(*) FILTER (verdict <> 'ok') || ' of ' || count(*) || ' responses are unusable; the first is payload '
+       || arg_min(answer_id || ' with ' || verdict, answer_id) FILTER (verdict <> 'ok') AS error_message,
+       (status = 'failed')::INT AS exit_code
+FROM loads LEFT JOIN answered USING (source, run_id) LEFT JOIN staged USING (run_id)
+GROUP BY source, look_back_days, run_id"""
+
 PAYLOAD_SCHEMA_CHECK = f"WITH {VERDICTS} SELECT * FROM verdicts"
 
 LOAD_MEASUREMENTS = f"WITH {LOADS} SELECT * FROM loaded_measurements"

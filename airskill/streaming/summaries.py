@@ -42,6 +42,7 @@ class RunningMetrics(_ReadingsJob):
     """Keeps mean absolute error and bias per series current against the stored forecasts."""
 
     name = "running_metrics"
+    needs = ("hourly_facts",)
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None):
         super().__init__(warehouse, landing)
@@ -96,6 +97,7 @@ class StationFreshness(_ReadingsJob):
     """Keeps every station's newest hour, and whether it is recent, so that no silent station can hide."""
 
     name = "station_freshness"
+    needs = ("dim_station",)
 
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None, clock: Clock = utc_now):
         super().__init__(warehouse, landing)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from airskill.operators.series import Selection
-from airskill.plans import feeds, index, queries_of, reports, steps, verification
+from airskill.plans import feeds, index, pinned, queries_of, reports, steps, verification
 from airskill.sources.warehouse import Warehouse
 
 ANALYSES = {
@@ -56,6 +56,12 @@ def test_a_period_prunes_the_day_folders_of_a_warehouse(spark, data_root, tmp_pa
     assert stored.count() == given.count() > 0
 
 
+def test_sql_for_a_period_scans_the_facts_once_and_prunes_their_days(spark, data_root, plan_of):
+    plan = plan_of(pinned.network_hours_sql(spark, f"{data_root}/sf0.001"))
+    (pruning,) = re.findall("PartitionFilters: (.*)", plan)
+    assert "dynamicpruningexpression(day" in pruning and "NestedLoop" not in plan
+
+
 def test_level_segments_pair_the_facts_once(spark, sample_dir, plan_of):
     segments = reports.level_segments(spark, sample_dir)
     segments.collect()
