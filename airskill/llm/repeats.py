@@ -39,16 +39,22 @@ _FIRST_DEPTH = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _leading_bytes(data: bytes) -> np.ndarray:
-    """The first ``_FIRST_DEPTH`` bytes of each suffix that has as many, as a number."""
-    return np.ndarray(len(data) - _FIRST_DEPTH + 1, "<u8", data, strides=1)
+def _q_grams(data: bytes, min_bytes: int) -> tuple[np.ndarray, int]:
+    """A hash of the first q bytes of each suffix that has as many, and q: 8, or up to a third of ``min_bytes``."""
+    hashes, q = np.ndarray(len(data) - _FIRST_DEPTH + 1, "<u8", data, strides=1) * _MULTIPLIER, _FIRST_DEPTH
+    while 6 * q <= min_bytes:
+        mixed = hashes[:-q].copy()
+        for shift in (32, 29):
+            mixed ^= mixed >> shift
+            mixed *= _MULTIPLIER
+        mixed += hashes[q:]
+        hashes, q = mixed, 2 * q
+    return hashes, q
 
 
 def _anchors(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of windows with one anchor starts, and the hash of that anchor."""
-    hashes, q = _leading_bytes(data) * _MULTIPLIER, _FIRST_DEPTH
-    while 6 * q <= min_bytes:
-        hashes, q = (hashes[:-q] ^ hashes[:-q] >> 29) * _MULTIPLIER + hashes[q:], 2 * q
+    hashes, q = _q_grams(data, min_bytes)
     # The low bits hold the position, so that the leftmost of equal q-grams wins.
     least, span = hashes & ~np.uint64(0xFFFFFFFF) | np.arange(len(hashes), dtype=np.uint64), 1
     while (step := min(span, min_bytes - q + 1 - span)) > 0:
@@ -106,9 +112,9 @@ def repeated_ranges(segments: list[bytes], n_suffixes: Sequence[int], lengths: S
     ends = np.cumsum(sizes, dtype=np.int32)
     room = np.repeat(ends, sizes) - np.arange(ends[-1], dtype=np.int32)
     own = np.flatnonzero(room > np.repeat(sizes - np.array(n_suffixes, np.int32), sizes))
-    suffixes, found = np.flatnonzero(room >= _FIRST_DEPTH), []
-    keys = _leading_bytes(b"".join(segments))[suffixes]
-    for length, pointers in zip(lengths, _refine(suffixes, keys, _FIRST_DEPTH, room, lengths)):
+    hashes, q = _q_grams(b"".join(segments), lengths[0])
+    suffixes, found = np.flatnonzero(room >= q), []
+    for length, pointers in zip(lengths, _refine(suffixes, hashes[suffixes], q, room, lengths)):
         buckets = pointers[own]
         windows = own[(buckets > 0) & (np.bincount(buckets)[buckets] > 1)]
         first, last = windows[np.diff(windows, prepend=-2) > 1], windows[np.diff(windows, append=ends[-1]) > 1]
