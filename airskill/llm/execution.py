@@ -1,9 +1,11 @@
 """How the corpus operators read tables, run Python in tasks, join on hot keys and keep intermediate results."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -15,7 +17,8 @@ SMALL_TABLE_BYTES = 64 << 20
 ROWS_PER_SALT = 4096
 MAX_SALTS = 1 << 20
 SALTED_KEYS = 1 << 17
-FILTER_WORDS = 1 << 20
+FILTER_PAGES = 2048
+_PAGE_BITS = 1 << 15
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -64,16 +67,22 @@ def spread_join(
 def split_by_filter(rows: DataFrame, members: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose integer ``key`` may be in ``members``, and those whose key is not. No row is shuffled.
 
-    This spares an exact join most of its wide rows. A Bloom filter sets three bits of one word per member. Its at most
-    ``FILTER_WORDS`` words are broadcast, so beyond some ten million members it passes ever more rows.
+    This spares an exact join most of its wide rows. A Bloom filter sets three bits of one page per member. Its at most
+    ``FILTER_PAGES`` pages of 4 KB are broadcast, so beyond some ten million members it passes ever more rows.
     """
-    code = f"xxhash64(bigint({key}))"
-    word = F.expr(f"pmod({code} >> 18, {FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(({code} >> {shift}) & 63))" for shift in (0, 6, 12)))
-    words = stored(members.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))
-    marked = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
-    passes = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return marked.where(passes).drop(*words.columns), marked.where(~passes).drop(*words.columns)
+    value = F.col(key).cast("long")
+    page = F.pmod(F.xxhash64(value), F.lit(FILTER_PAGES))
+    bits = [F.pmod(F.xxhash64(value, F.lit(number)), F.lit(_PAGE_BITS)) for number in range(3)]
+
+    def is_set(bit: Column) -> Column:
+        byte = F.substring("filter_bits", F.shiftright(bit, 3).cast("int") + 1, 1)
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")).eqNullSafe(1)
+
+    marks = members.select(page.alias("filter_page"), F.explode(F.array(*bits)).alias("bit")).repartition("filter_page")
+    pages = stored(marks.groupBy("filter_page").agg(F.bitmap_construct_agg("bit").alias("filter_bits")))
+    marked = rows.join(F.broadcast(pages), page == F.col("filter_page"), "left")
+    passes = reduce(and_, map(is_set, bits))
+    return marked.where(passes).drop(*pages.columns), marked.where(~passes).drop(*pages.columns)
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

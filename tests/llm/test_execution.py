@@ -40,10 +40,10 @@ def test_no_task_gets_much_of_a_hot_key(spark, tables, repeated):
     assert per_task.total() == N_ROWS // 2 and max(per_task.values()) < per_task.total() / 4
 
 
-@pytest.mark.parametrize(("n_words", "most_passing"), [(1, N_ROWS), (1 << 20, 1010)])
-def test_a_filter_passes_every_member_and_unless_it_is_full_few_others(spark, monkeypatch, n_words, most_passing):
-    monkeypatch.setattr(execution, "FILTER_WORDS", n_words)
-    rows, members = spark.range(N_ROWS).selectExpr("nullif(id, 1) AS id"), spark.range(0, N_ROWS, 30)
+@pytest.mark.parametrize(("n_pages", "most_passing"), [(1, N_ROWS), (2048, N_ROWS // 3 + 10)])
+def test_a_filter_passes_every_member_and_unless_it_is_full_few_others(spark, monkeypatch, n_pages, most_passing):
+    monkeypatch.setattr(execution, "FILTER_PAGES", n_pages)
+    rows, members = spark.range(N_ROWS).selectExpr("nullif(id, 1) AS id"), spark.range(0, N_ROWS, 3)
     passing, others = ([key for (key,) in part.collect()] for part in split_by_filter(rows, members, "id"))
-    assert set(range(0, N_ROWS, 30)) <= set(passing) and len(passing) <= most_passing
+    assert set(range(0, N_ROWS, 3)) <= set(passing) and len(passing) <= most_passing
     assert Counter(passing + others) == Counter([0, None, *range(2, N_ROWS)])
