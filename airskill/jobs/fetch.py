@@ -12,7 +12,6 @@ from airskill.domain import LOOK_BACK_DAYS, MONITORING_SOURCE, POLLUTANTS
 from airskill.jobs.load import Load, Run, feed_of
 from airskill.operators.sequences import number_rows
 from airskill.session import scratch_folder
-from airskill.sources import files
 from airskill.sources.requests import Transport, fetch_payloads, forecast_requests, measurement_requests
 from airskill.sources.tables import PartitionedTable
 from airskill.sources.warehouse import Warehouse
@@ -43,11 +42,8 @@ def _in_chunks(requests: DataFrame, chunk_requests: int) -> Iterator[DataFrame]:
     spark = requests.sparkSession
     folder, chunk = scratch_folder(spark, "requests"), F.floor((F.col("number") - 1) / chunk_requests)
     requests.withColumn("chunk", chunk).repartition("chunk").write.partitionBy("chunk").parquet(folder)
-    reader = spark.read.schema(requests.schema)
-    first, last = reader.parquet(folder).agg(F.min(chunk), F.max(chunk)).first()
-    for number in () if first is None else range(first, last + 1):
-        if files.exists(spark, path := f"{folder}/chunk={number}"):
-            yield reader.parquet(path)
+    for number in range(-(-requests.count() // chunk_requests)):
+        yield spark.read.schema(requests.schema).parquet(f"{folder}/chunk={number}")
 
 
 def record_answers(

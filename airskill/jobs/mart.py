@@ -71,6 +71,12 @@ def store_mart(warehouse: Warehouse, facts: DataFrame, dim_station: DataFrame, d
         table.replace(given.withColumn("observed_at", F.lit(None)))
 
 
+def _days_in_period(facts: PartitionedTable, start: date | None, end: date | None) -> list[str]:
+    """Local time is ahead of UTC, so a period may reach into the day before its first."""
+    days = (day for day in facts.partitions() if not start or day >= str(start - timedelta(1)))
+    return [day for day in days if not end or day <= str(end)]
+
+
 def _indexed_by_hour(facts: PartitionedTable, start: date | None, end: date | None) -> DataFrame:
     """The facts of a period in a form that opens only the days whose hours pass a later filter on ``ts_hour``.
 
@@ -78,10 +84,11 @@ def _indexed_by_hour(facts: PartitionedTable, start: date | None, end: date | No
     to that small side, and prunes the day folders by what is left of it. The side is broadcast: it has 8,784 rows
     per year at most, however many stations there are.
     """
-    # Local time is ahead of UTC, so a period may reach into the day before its first.
-    days = [day for day in facts.partitions() if not start or day >= str(start - timedelta(1))]
-    days = [day for day in days if not end or day <= str(end)]
+    days = _days_in_period(facts, start, end)
     rows = filter_local_dates(facts.scan(days if start or end else None), start, end)
+    if _days_in_period(facts, start, end) != days:
+        # A merge has come in between, and the scan has its revisions but not its new days.
+        return _indexed_by_hour(facts, start, end)
     day = F.explode(F.split(F.lit(" ".join(days)), " ").try_cast("array<date>")).alias("day")
     hours = facts.spark.range(24, numPartitions=1).select("id", day)
     hours = hours.select("day", hour_start(F.unix_date("day") * 24 + F.col("id")).alias("ts_hour"))

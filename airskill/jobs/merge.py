@@ -65,14 +65,13 @@ def store_changed_days(
 
     The log gets their counts under the time ``as_of``, by default now, in the same commit.
     """
-    merged_at = as_utc(as_of or datetime.now(UTC))
+    table, merged_at = warehouse.hourly_facts, as_utc(as_of or datetime.now(UTC))
     with cached(upserted):
         counted = [row.asDict() for row in facts.changes_by_day(upserted).collect()]
         days = sorted(row["day"] for row in counted if any(map(row.get, worth_storing)))
         if days:
             entries = [{**row, "merged_at": merged_at} for row in counted if any(map(row.get, LOGGED_COUNTS))]
-            changed = upserted.where(utc_date("ts_hour").isin([F.lit(day).cast("date") for day in days]))
-            warehouse.hourly_facts.replace_days(changed, days, entries)
+            table.replace_days(table.within(upserted, days), days, entries)
     return days
 
 

@@ -77,6 +77,8 @@ class TableFolder:
             if write := self.unfinished_write():
                 self._put_in_place(write)
                 if files.exists(self.spark, emptied := self.side(COMMITTED, write)):
+                    # A first write may have had no rows, and the table must not look lost for that.
+                    files.make_folder(self.spark, self.path)
                     self._rename(emptied, f"{self.side(REPLACED, write)}/{COMMITTED}")
         return write is not None
 

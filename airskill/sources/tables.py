@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airskill.functions.times import utc_date
-from airskill.session import literal_table
+from airskill.session import cached, literal_table
 from airskill.sources import files
 from airskill.sources.folders import COMMITTED, INCOMING, SUCCESS_MARK, Change, TableFolder
 
@@ -159,6 +159,17 @@ class PartitionedTable(Table):
             self.replace_partitions(combine(self.read(touched), batch), touched)
         return touched
 
+    def update(self, rows: DataFrame, changed: Column) -> list:
+        """Of the new ``rows`` of some whole partitions, store and return the partitions with a ``changed`` row."""
+        with cached(rows):
+            partitions = self.partitions_of(rows.where(changed))
+            self.replace_partitions(self.within(rows, partitions), partitions)
+        return partitions
+
+    def within(self, rows: DataFrame, partitions: Collection) -> DataFrame:
+        """Those of ``rows`` that fall into the given partitions."""
+        return rows.where(self.partitioning.value().isin([F.lit(p).cast(self.partitioning.kind) for p in partitions]))
+
     def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         name = self.partitioning.name
         placed = self._conformed(rows).withColumn(name, self.partitioning.value())

@@ -19,7 +19,11 @@ _HOURS = f"station_id bigint, indicator_id bigint, ts_hour timestamp, {MEASURED}
 
 
 def _newest_versions(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    return stored.unionByName(landed).groupBy(*PAIR_KEY).agg(*(F.max(side).alias(side) for side in _SIDES))
+    """The newest version of both sides of each hour, and whether that is a change from the stored ones."""
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(landed, allowMissingColumns=True)
+    same = [F.max(side).eqNullSafe(F.max(F.when(F.col("is_stored"), F.col(side)))) for side in _SIDES]
+    newest = (F.max(side).alias(side) for side in _SIDES)
+    return both.groupBy(*PAIR_KEY).agg(*newest, (~(same[0] & same[1])).alias("changed"))
 
 
 class LiveComparison(BothFeedsJob):
@@ -27,7 +31,8 @@ class LiveComparison(BothFeedsJob):
 
     The newest version of each side is kept in the stored table, so the feeds may land in any order and at any
     pace. Only rows that are more than ``lateness_hours`` old when loaded are ignored. Hours beyond that bound
-    are thereby final: their days are never read again, and no state is held for them.
+    are thereby final: their days are never read again, and no state is held for them. A day is rewritten only if a
+    batch has something newer for it.
     """
 
     name = "live_comparison"
@@ -44,7 +49,9 @@ class LiveComparison(BothFeedsJob):
     def fold(self, observations: DataFrame, occasion: str) -> None:
         version = F.struct("source_run_id", "observed_at", "value")
         sides = (F.when(F.col("observation_type") == side, version).alias(side) for side in _SIDES)
-        self.hours.merge(observations.select(*PAIR_KEY, *sides), _newest_versions)
+        landed = observations.select(*PAIR_KEY, *sides)
+        if touched := self.hours.partitions_of(landed):
+            self.hours.update(_newest_versions(self.hours.read(touched), landed), F.col("changed"))
 
     def result(self) -> DataFrame:
         values = (F.col(f"{side}.value").alias(f"{side}_value") for side in _SIDES)

@@ -92,6 +92,18 @@ def test_a_pair_follows_revisions_up_to_the_lateness_bound_and_is_then_let_go(wa
     assert pairs() == [(2.0, 3.0)]
 
 
+def test_repeated_and_outdated_deliveries_rewrite_no_day_of_pairs(warehouse, landing):
+    job = LiveComparison(warehouse, landing)
+    land(landing, "stg_measurements", reading(3, 0, None), reading(3, 24, 1.0, loaded=25))
+    land(landing, "stg_forecasts", forecast(2, 0, 3.0), forecast(2, 24, 3.0))
+    job.run()
+    first_day = job.hours.read(["2025-10-20"]).inputFiles()
+    land(landing, "stg_measurements", reading(3, 0, None), reading(1, 0, 9.0), reading(5, 24, 2.0, loaded=26))
+    job.run()
+    assert job.hours.read(["2025-10-20"]).inputFiles() == first_day
+    assert rows_of(job.result(), "ts_hour", "measured_value") == [(at(0), None), (at(24), 2.0)]
+
+
 @pytest.mark.parametrize("max_bytes", [None, 1])
 def test_no_pair_is_lost_when_one_feed_runs_ahead_of_the_other(spark, warehouse, landing, max_bytes):
     land(landing, "stg_measurements", *(reading(1, hour, 1.0) for hour in range(5)))

@@ -128,6 +128,12 @@ def test_a_table_that_has_lost_its_folder_is_not_taken_for_an_empty_one(spark, t
             step()
 
 
+def test_a_stopped_first_write_without_rows_leaves_an_empty_table(spark, tmp_path):
+    stored = PartitionedTable(spark, f"{tmp_path}/runs", SCHEMA, ByNumber("run_id"))
+    assert stop_after(1, stored, lambda: stored.replace_partitions(None, [1]))
+    assert stored.recover() and stored.read().isEmpty()
+
+
 def test_a_reader_looks_again_if_a_writer_moves_a_partition_while_it_lists(spark, tmp_path):
     writer, reader = (PartitionedTable(spark, f"{tmp_path}/runs", SCHEMA, ByNumber("run_id")) for _ in range(2))
     writer.replace(runs(spark, 1, 2, value=1.0))
