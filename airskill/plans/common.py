@@ -18,6 +18,7 @@ STREAM_TIME = datetime(2025, 10, 30, 11, tzinfo=UTC)
 REFRESH_TIME = datetime(2025, 10, 30, 16, tzinfo=UTC)
 REQUEST_TIME = datetime(2025, 10, 30, 22, 30, tzinfo=UTC)
 MERGE_TIMES = tuple(datetime(2025, 10, *hour, tzinfo=UTC) for hour in ((27, 19), (28, 7), (29, 8), (30, 7), (30, 8)))
+DELIVERY_TIMES = tuple(datetime(2025, 10, day, tzinfo=UTC) for day in (28, 30))
 
 STAGING = ("stg_measurements", "stg_forecasts")
 

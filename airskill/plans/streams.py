@@ -1,13 +1,14 @@
 """The streaming jobs, each backfilled from the given tables in several deliveries with restarts between."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airskill.plans.common import STAGING, STREAM_TIME, new_warehouse
+from airskill.plans.common import DELIVERY_TIMES, STAGING, STREAM_TIME, new_warehouse
 from airskill.schemas import DIMENSIONS
 from airskill.sources.layers import read_layer
-from airskill.streaming.base import StreamJob, backfill
+from airskill.streaming.base import StreamJob, backfill, backfill_at
 from airskill.streaming.comparison import LiveComparison
 from airskill.streaming.episodes import PoorAirEpisodes
 from airskill.streaming.ingest import PayloadIngest
@@ -30,6 +31,13 @@ def stream_live_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(LiveComparison(new_warehouse(spark, data_dir, "load_runs", "dim_indicator")), data_dir, *STAGING)
 
 
+def stream_pair_updates(spark: SparkSession, data_dir: str, times: Sequence[datetime] = DELIVERY_TIMES) -> DataFrame:
+    """Stream both staged feeds up to several times and then to their end, and return every pair that was emitted."""
+    job = LiveComparison(new_warehouse(spark, data_dir, "load_runs", "dim_indicator"))
+    backfill_at(job, {table: read_layer(spark, data_dir, table) for table in STAGING}, "loaded_at", times)
+    return job.updates()
+
+
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded measurement responses, and return the readings of the good ones."""
     job = PayloadIngest(new_warehouse(spark, data_dir))

@@ -6,15 +6,40 @@ from airskill.plans.warehouse_sql import REPLAY_STAGED_RUNS
 
 STREAM_INCREMENTAL_REFRESH = REPLAY_STAGED_RUNS
 
-STREAM_LIVE_COMPARISON = f"""
-WITH {SUCCESSFUL_ROWS},
+_TIMELY_ROWS = f"""
+{SUCCESSFUL_ROWS},
 timely_measurements AS (SELECT * FROM good_measurements WHERE measured_at >= loaded_at - INTERVAL 192 HOUR),
-timely_forecasts AS (SELECT * FROM good_forecasts WHERE forecast_at >= loaded_at - INTERVAL 192 HOUR),
-{observations("timely_measurements", "timely_forecasts")}, {winners("observations")}
-SELECT station_id, indicator_id, ts_hour, m.value AS measured_value, f.value AS forecast_value,
-       f.value - m.value AS diff, abs(diff) AS abs_error
-FROM winners m JOIN winners f USING (station_id, indicator_id, ts_hour)
-WHERE m.observation_type = 'measured' AND f.observation_type = 'forecast'"""
+timely_forecasts AS (SELECT * FROM good_forecasts WHERE forecast_at >= loaded_at - INTERVAL 192 HOUR)"""
+
+
+def _live_pairs(loaded_before: str = "infinity") -> str:
+    known = f"WHERE loaded_at < TIMESTAMPTZ '{loaded_before}'"
+    return f"""(
+    WITH {observations(f"(FROM timely_measurements {known})", f"(FROM timely_forecasts {known})")},
+    {winners("observations")}
+    SELECT station_id, indicator_id, ts_hour, m.value AS measured_value, f.value AS forecast_value,
+           f.value - m.value AS diff, abs(diff) AS abs_error
+    FROM winners m JOIN winners f USING (station_id, indicator_id, ts_hour)
+    WHERE m.observation_type = 'measured' AND f.observation_type = 'forecast')"""
+
+
+STREAM_LIVE_COMPARISON = f"WITH {_TIMELY_ROWS} FROM {_live_pairs()}"
+
+STREAM_PAIR_UPDATES = f"""
+WITH {_TIMELY_ROWS},
+states AS (
+    SELECT 1 AS step, * FROM {_live_pairs("2025-10-28 00:00:00+00")} UNION ALL
+    SELECT 2, * FROM {_live_pairs("2025-10-30 00:00:00+00")} UNION ALL
+    SELECT 3, * FROM {_live_pairs()}),
+changes AS (
+    SELECT *, lag(diff) OVER history AS previous_diff,
+           CASE WHEN lag(step) OVER history IS NULL THEN 'paired'
+                WHEN lag(measured_value) OVER history IS DISTINCT FROM measured_value
+                  OR lag(forecast_value) OVER history IS DISTINCT FROM forecast_value THEN 'revised' END AS change
+    FROM states WINDOW history AS (PARTITION BY station_id, indicator_id, ts_hour ORDER BY step))
+SELECT dense_rank() OVER (ORDER BY step) AS update_id, station_id, indicator_id, ts_hour, change, previous_diff,
+       measured_value, forecast_value, diff, abs_error
+FROM changes WHERE change IS NOT NULL"""
 
 STREAM_PAYLOAD_INGEST = f"SELECT * EXCLUDE (raw) FROM ({PARSE_MEASUREMENTS})"
 

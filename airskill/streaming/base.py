@@ -1,5 +1,6 @@
 """The landing folder, the frame of a streaming job, and backfilling a job from stored tables."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
@@ -8,10 +9,11 @@ from datetime import UTC, datetime
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airskill.functions.times import instant
 from airskill.schemas import TABLES
 from airskill.session import cached, fit_to_local_cores
 from airskill.sources import files
@@ -60,6 +62,7 @@ class StreamJob(ABC):
         self.spark, self.warehouse = warehouse.spark, warehouse
         self.landing = landing or Landing(self.spark, f"{warehouse.root}/landing")
         self.folder = f"{warehouse.root}/streams/{self.name}"
+        self._turn = threading.Lock()
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -73,16 +76,42 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What has been stored so far."""
 
+    def settle(self) -> None:
+        """Do what has fallen due without a new file, because the ledger or a dimension has changed."""
+
     def run(self) -> StreamingQuery:
         """Recover the warehouse and process everything that has landed since the last run.
 
         Every batch reads the ledger and the dimensions as they are then. If it cannot have them whole, it fails
         before the checkpoint moves, and the next run takes it again.
         """
+        query = self._start(availableNow=True)
+        query.awaitTermination()
+        self.settle()
+        return query
 
+    def follow(self, seconds: int, should_stop: Callable[[], bool] = lambda: False) -> None:
+        """Like :meth:`run`, but stay up and look for work every so many ``seconds``, until it ``should_stop``.
+
+        Both share one checkpoint, so either carries on where the other ended. A job that stays up removes the files
+        that it wrote and has since replaced, which keeps its storage level.
+        """
+        if seconds < 1:
+            raise ValueError("a job must wait at least a second between two looks")
+        query = self._start(processingTime=f"{seconds} seconds")
+        try:
+            while not query.awaitTermination(seconds):
+                with self._turn:
+                    self.settle()
+                    if should_stop():
+                        return
+        finally:
+            query.stop()
+
+    def _start(self, **trigger) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
-            self.warehouse.require(*self.needs)
-            with cached(batch) if self.cache_batches else nullcontext():
+            with self._turn, cached(batch) if self.cache_batches else nullcontext():
+                self.warehouse.require(*self.needs)
                 self.store(batch, batch_id)
 
         self.warehouse.recover()
@@ -90,9 +119,16 @@ class StreamJob(ABC):
         # Adaptive execution cannot merge state partitions, and each one costs a commit per batch.
         fit_to_local_cores(self.spark)
         writer = self.stream().writeStream.foreachBatch(store)
-        query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+
+
+def _deliver_in_slices(job: StreamJob, tables: Mapping[str, DataFrame], time: Column, cuts: list[Column]) -> DataFrame:
+    for start, end in pairwise([None, *cuts, None]):
+        for table, rows in tables.items():
+            rows = rows if start is None else rows.where(time >= start)
+            job.landing.deliver(table, rows if end is None else rows.where(time < end))
+        job.run()
+    return job.result()
 
 
 def backfill(job: StreamJob, tables: Mapping[str, DataFrame], time_column: str, deliveries: int = 3) -> DataFrame:
@@ -105,10 +141,11 @@ def backfill(job: StreamJob, tables: Mapping[str, DataFrame], time_column: str,
     moments = reduce(DataFrame.union, (rows.select(moment.alias("moment")) for rows in tables.values()))
     shares = [step / deliveries for step in range(deliveries)]
     starts = sorted(set(moments.agg(F.percentile_approx("moment", shares, 100)).first()[0] or []))
-    for start, end in pairwise([None, *starts[1:], None]):
-        for table, rows in tables.items():
-            rows = rows if start is None else rows.where(F.col(time_column) >= F.timestamp_micros(F.lit(start)))
-            rows = rows if end is None else rows.where(F.col(time_column) < F.timestamp_micros(F.lit(end)))
-            job.landing.deliver(table, rows)
-        job.run()
-    return job.result()
+    return _deliver_in_slices(job, tables, F.col(time_column), [F.timestamp_micros(F.lit(at)) for at in starts[1:]])
+
+
+def backfill_at(
+    job: StreamJob, tables: Mapping[str, DataFrame], time_column: str, times: Sequence[datetime]
+) -> DataFrame:
+    """:func:`backfill` as if the job had run at each of ``times`` on the rows before it, and once more at the end."""
+    return _deliver_in_slices(job, tables, F.col(time_column), [instant(moment) for moment in sorted(times)])

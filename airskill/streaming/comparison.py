@@ -1,14 +1,16 @@
-"""Keeping each hour's pair of measurement and forecast current."""
+"""Keeping each hour's pair of measurement and forecast current, and telling others of every new or revised one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airskill.domain import FORECAST, LATENESS_HOURS, MEASURED
-from airskill.functions.times import HOUR_SECONDS
+from airskill.functions.times import HOUR_SECONDS, utc_date
 from airskill.operators.relational import complete_rows
 from airskill.operators.series import with_errors
 from airskill.schemas import PAIR_KEY
-from airskill.sources.tables import ByDay, PartitionedTable
+from airskill.session import cached
+from airskill.sources import files
+from airskill.sources.tables import ByDay, ByNumber, PartitionedTable
 from airskill.sources.warehouse import Warehouse
 from airskill.streaming.base import Landing
 from airskill.streaming.runs import BothFeedsJob
@@ -16,23 +18,41 @@ from airskill.streaming.runs import BothFeedsJob
 _SIDES = (MEASURED, FORECAST)
 _VERSION = "struct<source_run_id:bigint,observed_at:timestamp,value:double>"
 _HOURS = f"station_id bigint, indicator_id bigint, ts_hour timestamp, {MEASURED} {_VERSION}, {FORECAST} {_VERSION}"
+_UPDATES = f"update_id bigint, {_HOURS}, change string, previous_diff double"
+
+
+def _values() -> list[Column]:
+    return [F.col(f"{side}.value").alias(f"{side}_value") for side in _SIDES]
 
 
 def _newest_versions(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    """The newest version of both sides of each hour, and whether that is a change from the stored ones."""
+    """The newest version of both sides of each hour, whether either ``is_newer``, and any ``change`` of the pair."""
     both = stored.withColumn("is_stored", F.lit(True)).unionByName(landed, allowMissingColumns=True)
-    same = [F.max(side).eqNullSafe(F.max(F.when(F.col("is_stored"), F.col(side)))) for side in _SIDES]
-    newest = (F.max(side).alias(side) for side in _SIDES)
-    return both.groupBy(*PAIR_KEY).agg(*newest, (~(same[0] & same[1])).alias("changed"))
+    new, old = [F.max(side) for side in _SIDES], [F.max(F.when(F.col("is_stored"), F.col(side))) for side in _SIDES]
+    is_pair, was_pair = (measured.isNotNull() & forecast.isNotNull() for measured, forecast in (new, old))
+    same_values = new[0]["value"].eqNullSafe(old[0]["value"]) & new[1]["value"].eqNullSafe(old[1]["value"])
+    return both.groupBy(*PAIR_KEY).agg(
+        *(version.alias(side) for side, version in zip(_SIDES, new)),
+        (~(new[0].eqNullSafe(old[0]) & new[1].eqNullSafe(old[1]))).alias("is_newer"),
+        F.when(is_pair & ~was_pair, "paired").when(was_pair & ~same_values, "revised").alias("change"),
+        (old[1]["value"] - old[0]["value"]).alias("previous_diff"),
+    )
+
+
+def _published(updates: DataFrame) -> DataFrame:
+    return with_errors(updates.select("update_id", *PAIR_KEY, "change", "previous_diff", *_values()))
 
 
 class LiveComparison(BothFeedsJob):
-    """Shows a pair once both sides exist, and revises it when either is loaded anew.
+    """Emits a pair once both sides exist, and again whenever a later load changes one of its values.
 
     The newest version of each side is kept in the stored table, so the feeds may land in any order and at any
     pace. Only rows that are more than ``lateness_hours`` old when loaded are ignored. Hours beyond that bound
     are thereby final: their days are never read again, and no state is held for them. A day is rewritten only if a
     batch has something newer for it.
+
+    A batch emits its pairs before it stores its hours. If it is stopped in between, the emitted pairs are stored
+    first when the job resumes, so the repeated batch finds nothing to emit again.
     """
 
     name = "live_comparison"
@@ -41,6 +61,7 @@ class LiveComparison(BothFeedsJob):
         super().__init__(warehouse, landing)
         self.lateness_hours = lateness_hours
         self.hours = PartitionedTable(self.spark, f"{self.folder}/hours", _HOURS, ByDay("ts_hour"), PAIR_KEY)
+        self.emitted = PartitionedTable(self.spark, f"{self.folder}/updates", _UPDATES, ByNumber("update_id"), PAIR_KEY)
 
     def landed(self, table: str, time_column: str) -> DataFrame:
         age = F.unix_micros("loaded_at") - F.unix_micros(time_column)
@@ -49,10 +70,47 @@ class LiveComparison(BothFeedsJob):
     def fold(self, observations: DataFrame, occasion: str) -> None:
         version = F.struct("source_run_id", "observed_at", "value")
         sides = (F.when(F.col("observation_type") == side, version).alias(side) for side in _SIDES)
-        landed = observations.select(*PAIR_KEY, *sides)
-        if touched := self.hours.partitions_of(landed):
-            self.hours.update(_newest_versions(self.hours.read(touched), landed), F.col("changed"))
+        landed, update_id = observations.select(*PAIR_KEY, *sides), self._store_last_update() + 1
+        if not (touched := self.hours.partitions_of(landed)):
+            return
+        with cached(_newest_versions(self.hours.read(touched), landed)) as hours:
+            by_day = hours.where("is_newer").groupBy(utc_date("ts_hour").alias("day")).agg(F.count("change").alias("n"))
+            n_updates = dict(by_day.selectExpr("string(day)", "n").collect())
+            if any(n_updates.values()):
+                updates = complete_rows(hours, ["change"]).withColumn("update_id", F.lit(update_id))
+                self.emitted.replace_partitions(updates, [update_id], rebalance=False)
+            self.hours.replace_partitions(self.hours.within(hours, n_updates), n_updates)
+        if any(n_updates.values()):
+            files.create_file(self.spark, self._stored_mark(update_id))
 
     def result(self) -> DataFrame:
-        values = (F.col(f"{side}.value").alias(f"{side}_value") for side in _SIDES)
-        return with_errors(complete_rows(self.hours.read(), _SIDES).select(*PAIR_KEY, *values))
+        return with_errors(complete_rows(self.hours.read(), _SIDES).select(*PAIR_KEY, *_values()))
+
+    def updates(self, after: int = 0) -> DataFrame:
+        """The pairs emitted after an ``update_id``, which counts the batches that emitted any. No others are read.
+
+        ``change`` is ``paired`` for a pair's first row and ``revised`` for the rest. A reload with the same values
+        emits nothing. With ``previous_diff`` a consumer can take back the error that it counted before.
+        """
+        return _published(self.emitted.read([number for number in self.emitted.partitions() if number > after]))
+
+    def update_stream(self) -> DataFrame:
+        """The :meth:`updates` as a stream for other jobs. Each update appears whole."""
+        self.emitted.create()
+        reader = self.spark.readStream.schema(_UPDATES).option("recursiveFileLookup", "true")
+        # A stream that starts on an empty folder would not learn of the partition column.
+        update_id = F.regexp_extract("_metadata.file_path", r"=(\d+)/[^/]+$", 1).cast("long")
+        return _published(reader.parquet(self.emitted.path).withColumn("update_id", update_id))
+
+    def _stored_mark(self, update_id: int) -> str:
+        return f"{self.emitted.path}/update_id={update_id}/_STORED"
+
+    def _store_last_update(self) -> int:
+        """See to it that the stored hours have all that was emitted, and return the last ``update_id``."""
+        self.emitted.recover()
+        last = max(self.emitted.partitions(), default=0)
+        if last and not files.exists(self.spark, self._stored_mark(last)):
+            pairs = self.emitted.read([last]).select(self.hours.fields.names)
+            self.hours.merge(pairs, _newest_versions)
+            files.create_file(self.spark, self._stored_mark(last))
+        return last

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from airskill.domain import FAILED, SUCCESS
 from airskill.operators.facts import source_of_observation, stack_feeds, stacked_observations
@@ -23,8 +22,8 @@ _OPEN = "open"
 class ObservationJob(StreamJob):
     """Folds in the observations of successful runs and drops those of failed ones.
 
-    Rows usually land before their run is closed. They wait in the table ``pending``, and each later start of
-    the job folds in those whose run has succeeded since, whether or not anything new has landed.
+    Rows usually land before their run is closed. They wait in the table ``pending``, and the job folds in
+    those whose run has succeeded since, whether or not anything new has landed.
     """
 
     cache_batches = False
@@ -43,13 +42,9 @@ class ObservationJob(StreamJob):
         self.pending.merge(waiting, partial(overwrite_rows, keys=OBSERVATION_KEY), runs[_OPEN])
         self.fold(judged.where(F.col("outcome") == SUCCESS).drop("outcome"), f"{self.name} batch {batch_id}")
 
-    def run(self) -> StreamingQuery:
-        query = super().run()
-        if self.pending.partitions():
-            self._settle_closed_runs()
-        return query
-
-    def _settle_closed_runs(self) -> None:
+    def settle(self) -> None:
+        if not self.pending.partitions():
+            return
         judged, runs = self._with_outcome(self.pending.read())
         closed = sorted(runs[SUCCESS] | runs[FAILED])
         judged = judged.where(F.col("source_run_id").isin(closed))
