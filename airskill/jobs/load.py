@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airskill.domain import FAILED, FORECAST_CODES, FORECAST_SOURCE, MONITORING_SOURCE, RUNNING, SUCCESS
 from airskill.functions.documents import raw_json
-from airskill.functions.times import as_utc
+from airskill.functions.times import as_utc, instant
 from airskill.operators.facts import append_staging
 from airskill.operators.relational import select_members
 from airskill.schemas import DIMENSIONS, FORECAST_KEY, READING_KEY, STORED_RUNS
@@ -28,6 +28,7 @@ from airskill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 MAX_ERROR_LENGTH = 500
+ABANDONED_HOURS = 24
 
 _RESPONSE_COLUMNS = ("payload_id", "run_id", "http_status", "body")
 
@@ -215,3 +216,21 @@ def load_and_go_on(warehouse: Warehouse, feed: Feed, payloads: DataFrame, as_of:
         audited_load(warehouse, feed, payloads, as_of)
     except LoadFailed as failure:
         log.warning("%s", failure)
+
+
+def close_abandoned_runs(warehouse: Warehouse, as_of: datetime, hours: int = ABANDONED_HOURS) -> DataFrame:
+    """Close as failed the runs that have been running for more than ``hours``, and return their new ledger rows.
+
+    A process that is killed cannot close its run. Until that is done, streams hold the run's rows back and read them
+    at every start, and compaction keeps them in staging. A backlog no longer resumes a run that was given up.
+    """
+    if hours < 1:
+        raise ValueError("a run must be given at least an hour")
+    warehouse.recover()
+    overdue = (F.col("status") == RUNNING) & (F.col("started_at") < instant(as_of - timedelta(hours=hours)))
+    reason = F.lit(f"abandoned: still running after {hours} hours")
+    outcome = {"status": F.lit(FAILED), "finished_at": instant(as_of), "error_message": reason}
+    closed = materialize(warehouse.load_runs.read().where(overdue).withColumns(outcome))
+    if not closed.isEmpty():
+        warehouse.load_runs.append(closed.hint("rebalance"))
+    return closed

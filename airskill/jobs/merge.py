@@ -19,7 +19,7 @@ from airskill.domain import FORECAST_SOURCE, MONITORING_SOURCE
 from airskill.functions.times import as_utc, instant, utc_date
 from airskill.operators import facts
 from airskill.operators.constraints import ForeignKey, NotNull, UniqueKey, check_constraints
-from airskill.operators.relational import overwrite_rows
+from airskill.operators.relational import overwrite_rows, select_members
 from airskill.schemas import DIMENSIONS, FACT_KEY, OBSERVATION_KEY, REJECTED_BATCHES
 from airskill.session import cached, literal_table
 from airskill.sources.warehouse import Warehouse
@@ -155,6 +155,27 @@ def fold_observations(warehouse: Warehouse, observations: DataFrame, as_of: date
         store_changed_days(warehouse, upserted, as_of, [*LOGGED_COUNTS, "n_retimed"])
 
 
+def release_quarantine(warehouse: Warehouse, as_of: datetime | None = None) -> list[int]:
+    """Fold in the quarantined observations whose station and indicator are known by now, and return their runs.
+
+    The facts end up as if the dimensions had been seeded before the rows came. Rows leave the quarantine only after
+    they are folded in, so the job can be stopped and repeated at any point.
+    """
+    warehouse.recover()
+    quarantine = warehouse.quarantined_facts
+    if not quarantine.partitions():
+        return []
+    warehouse.require(*DIMENSIONS)
+    dimensions = warehouse.dim_station.read(), warehouse.dim_indicator.read()
+    judged = facts.with_unknown_members(quarantine.read().drop("reason"), *dimensions, spread_by="observed_at")
+    known = F.col("reason").isNull()
+    if runs := quarantine.partitions_of(judged.where(known)):
+        judged = select_members(judged, "source_run_id", runs)
+        fold_observations(warehouse, judged.where(known).drop("reason"), as_of)
+        quarantine.replace_partitions(judged.where(~known), runs)
+    return runs
+
+
 def replay_successful_runs(warehouse: Warehouse, staging: Staging | None = None) -> None:
     """Catch up on missed merges by folding in every successful run that is still staged."""
     warehouse.recover()

@@ -13,7 +13,7 @@ from airskill.domain import FAILED, POLLUTANTS, RUNNING, SUCCESS
 from airskill.jobs.checks import record_quality_results
 from airskill.jobs.load import FORECASTS, MEASUREMENTS, Load
 from airskill.jobs.mart import publish_mart
-from airskill.jobs.merge import Rejection, merge_batches, merge_latest_runs
+from airskill.jobs.merge import Rejection, merge_batches, merge_latest_runs, release_quarantine
 from airskill.jobs.providers import Provider, Recordings
 from airskill.jobs.seed import seed_indicators, seed_stations
 from airskill.session import run_together
@@ -48,7 +48,8 @@ def hourly_refresh(
     Failed runs, rejected batches and failed checks are recorded and stop nothing, so one broken feed cannot
     hold back the other. Running the job again gives the same facts. Without ``indicator_ids`` the five
     pollutants are seeded and asked for, and recordings of any indicator are loaded. ``strict`` rejects a batch
-    with several readings in one hour instead of taking the latest.
+    with several readings in one hour instead of taking the latest. Rows that were set aside for a station or
+    indicator which is now seeded join the facts.
     """
     warehouse = Warehouse(spark, root)
     warehouse.create_missing()
@@ -58,6 +59,7 @@ def hourly_refresh(
     run_together(spark, [indicators, partial(seed_stations, warehouse, station_pages, as_of, station_codes)])
     provider.load(warehouse, as_of, station_codes, indicator_ids)
 
+    release_quarantine(warehouse, as_of)
     rejections = merge_latest_runs(warehouse, strict, as_of=as_of)
     last_steps = _failed_feeds, publish_mart, partial(record_quality_results, as_of=as_of)
     failed_feeds, *_ = run_together(spark, [partial(step, warehouse) for step in last_steps])

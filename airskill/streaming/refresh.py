@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airskill.jobs.checks import record_quality_results
-from airskill.jobs.merge import fold_observations
+from airskill.jobs.merge import fold_observations, release_quarantine
 from airskill.schemas import DIMENSIONS, FACT_COLUMNS
 from airskill.sources.warehouse import Warehouse
 from airskill.streaming.base import Clock, Landing, utc_now
@@ -14,7 +14,8 @@ class IncrementalRefresh(BothFeedsJob):
     """Upserts both feeds into the stored facts, and records the standing checks after every batch.
 
     The newest run wins whenever it arrives, so the job needs neither a watermark nor state of its own. A batch
-    rewrites only the days that it changes, and the checks read only those again.
+    rewrites only the days that it changes, and the checks read only those again. Rows of unknown stations or
+    indicators wait in quarantine, which is looked through again once after every seed.
     """
 
     name = "incremental_refresh"
@@ -23,11 +24,19 @@ class IncrementalRefresh(BothFeedsJob):
     def __init__(self, warehouse: Warehouse, landing: Landing | None = None, clock: Clock = utc_now):
         super().__init__(warehouse, landing)
         self.clock = clock
+        self._dimension_files: set[str] | None = None
 
     def fold(self, observations: DataFrame, occasion: str) -> None:
         now = self.clock()
         fold_observations(self.warehouse, observations, now)
         record_quality_results(self.warehouse, now, occasion)
 
+    def settle(self) -> None:
+        super().settle()
+        current = {file for name in DIMENSIONS for file in self.warehouse.tables[name].read().inputFiles()}
+        if current != self._dimension_files and release_quarantine(self.warehouse, now := self.clock()):
+            record_quality_results(self.warehouse, now)
+        self._dimension_files = current
+
     def result(self) -> DataFrame:
         return self.warehouse.hourly_facts.read().select(FACT_COLUMNS)
