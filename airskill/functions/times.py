@@ -50,6 +50,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY_SECONDS).cast("int"))
 
 
+def week_number(day: Column) -> Column:
+    """Whole weeks from Monday 1969-12-29 to a date."""
+    return F.floor((F.unix_date(day) + 3) / 7)
+
+
 def local_date(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The calendar date of ``ts`` in ``zone``."""
     return utc_date(F.from_utc_timestamp(ts, zone))

@@ -44,6 +44,6 @@ def compact_staging(warehouse: Warehouse) -> None:
 def gather_small_files(warehouse: Warehouse) -> None:
     """Rewrite, with the same rows, the tables to which every run or merge adds a file."""
     warehouse.recover()
-    for table in (warehouse.load_runs, warehouse.fact_changes, warehouse.rejected_batches, warehouse.test_results):
-        if table.is_written():
+    for name in ("load_runs", "fact_changes", "scored_changes", "rejected_batches", "test_results"):
+        if (table := warehouse.tables[name]).is_written():
             table.rewrite(lambda stored: stored.hint("rebalance"))

@@ -9,6 +9,7 @@ from airskill.domain import LOCAL_ZONE
 from airskill.functions.levels import index_level_sql
 from airskill.functions.times import hour_start
 from airskill.jobs.merge import store_changed_days
+from airskill.jobs.scores import current_metrics
 from airskill.operators.facts import upsert_facts
 from airskill.operators.index import index_match, overall_index, pollutant_index
 from airskill.operators.series import comparison, filter_local_dates
@@ -100,10 +101,13 @@ def publish_mart(warehouse: Warehouse, start: date | None = None, end: date | No
 
     The views show the tables as they are now, and can be queried with ``spark.sql(text, args)``. A condition on
     ``ts_hour`` keeps a query from reading the facts of other days. With a period of local dates, both included, all
-    views cover only that, also those of error figures. SQL also gets the function ``index_level(indicator_id, value)``.
+    views cover only that, also those of error figures. Without one, the figures per series come from the weekly
+    scores as far as these are current. SQL also gets the function ``index_level(indicator_id, value)``.
     """
     facts = _indexed_by_hour(warehouse.hourly_facts, start, end)
     relations = mart_relations(facts, warehouse.dim_station.read(), warehouse.dim_indicator.read())
+    if not (start or end):
+        relations["fact_air_quality_metrics"] = current_metrics(warehouse)
     for name, relation in relations.items():
         relation.createOrReplaceTempView(name)
     warehouse.spark.sql(LEVEL_FUNCTION)

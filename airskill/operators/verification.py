@@ -4,6 +4,8 @@
 scored, and an error is the forecast minus the measured value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -75,8 +77,26 @@ def metrics_by_station_type(pairs: DataFrame, dim_station: DataFrame) -> DataFra
     pool_key = ["indicator_id", "scope", "station_type"]
     types = dim_station.select("station_id", F.col("station_type").alias("stored_type"))
     scopes = F.create_map(F.lit("type"), normal_station_type(F.col("stored_type")), F.lit("network"), F.lit("ALL"))
-    typed = _series_moments(complete_pairs(pairs)).join(types, "station_id", "left")
+    typed = score_moments(pairs).join(types, "station_id", "left")
     series = materialize(typed.select("*", F.explode(scopes).alias("scope", "station_type")))
+    return pooled_scores(series, pool_key, "station_id").withColumnRenamed("n_parts", "n_stations")
+
+
+def score_moments(pairs: DataFrame, *parts: Column) -> DataFrame:
+    """Per series, or ``parts`` of one, the moments of forecast ``f`` and measurement ``m`` that score any pool."""
+    sides = {"f": "forecast_value", "m": "measured_value"}
+    figures = {"mean": F.avg, "min": F.min, "max": F.max}
+    return complete_pairs(pairs).groupBy(*SERIES_KEY, *parts).agg(
+        F.count("*").alias("n"),
+        *mean_errors(),
+        F.avg(F.col("diff") * F.col("diff")).alias("mse"),
+        *(of(column).alias(f"{figure}_{side}") for side, column in sides.items() for figure, of in figures.items()),
+        *(F.covar_pop(sides[a], sides[b]).alias(f"cov_{a}{b}") for a, b in _MOMENTS),
+    )
+
+
+def pooled_scores(moments: DataFrame, pool_key: Sequence[str], spread_by: str) -> DataFrame:
+    """The error figures of all pairs behind each pool of :func:`score_moments`, which differ in ``spread_by``."""
 
     def pooled(figure: str) -> Column:
         return F.sum(F.col("n") * F.col(figure)) / F.sum("n")
@@ -84,16 +104,16 @@ def metrics_by_station_type(pairs: DataFrame, dim_station: DataFrame) -> DataFra
     def offset(side: str) -> Column:
         return F.col(f"mean_{side}") - F.col(f"centre_{side}")
 
-    # Taken about the pool's means instead of its own, a series' moments simply average into the pool's.
-    centres = series.groupBy(*pool_key).agg(pooled("mean_f").alias("centre_f"), pooled("mean_m").alias("centre_m"))
-    scoped = lookup_join(series, centres, pool_key, "station_id").withColumns(
+    # Taken about the pool's means instead of its own, a part's moments simply average into the pool's.
+    centres = moments.groupBy(*pool_key).agg(pooled("mean_f").alias("centre_f"), pooled("mean_m").alias("centre_m"))
+    scoped = lookup_join(moments, centres, pool_key, spread_by).withColumns(
         {f"cov_{a}{b}": F.col(f"cov_{a}{b}") + offset(a) * offset(b) for a, b in _MOMENTS}
     )
     both_vary = (F.min("min_f") < F.max("max_f")) & (F.min("min_m") < F.max("max_m"))
     r = correlation_from(pooled("cov_fm"), pooled("cov_ff"), pooled("cov_mm"))
     return scoped.groupBy(*pool_key).agg(
         F.sum("n").alias("n"),
-        F.count("*").alias("n_stations"),
+        F.count("*").alias("n_parts"),
         pooled("mae").alias("mae"),
         pooled("bias").alias("bias"),
         F.sqrt(pooled("mse")).alias("rmse"),
@@ -101,19 +121,6 @@ def metrics_by_station_type(pairs: DataFrame, dim_station: DataFrame) -> DataFra
     )
 
 
-def _series_moments(scored: DataFrame) -> DataFrame:
-    """Per series, the moments of forecast ``f`` and measurement ``m`` from which any pool can be scored."""
-    sides = {"f": "forecast_value", "m": "measured_value"}
-    figures = {"mean": F.avg, "min": F.min, "max": F.max}
-    return scored.groupBy(*SERIES_KEY).agg(
-        F.count("*").alias("n"),
-        *mean_errors(),
-        F.avg(F.col("diff") * F.col("diff")).alias("mse"),
-        *(of(column).alias(f"{figure}_{side}") for side, column in sides.items() for figure, of in figures.items()),
-        *(F.covar_pop(sides[a], sides[b]).alias(f"cov_{a}{b}") for a, b in _MOMENTS),
-    )
-
-
 def grid_cell_metrics(pairs: DataFrame, dim_station: DataFrame, cells_per_degree: int = 10) -> DataFrame:
     """Score the model at its own resolution: against the hourly mean of the stations in each grid cell.
 

@@ -107,6 +107,12 @@ FACT_CHANGES = (
     "change_id bigint, merged_at timestamp, day date, "
     "n_added bigint, n_revised bigint, n_restamped bigint, n_facts bigint"
 )
+WEEKLY_SCORES = (
+    "station_id bigint, indicator_id bigint, week bigint, n bigint, mae double, bias double, mse double, "
+    "mean_f double, min_f double, max_f double, mean_m double, min_m double, max_m double, "
+    "cov_ff double, cov_fm double, cov_mm double"
+)
+SCORED_CHANGES = "change_id bigint"
 QUARANTINED_IMPORTS = f"{TABLES['fact_imports']}, outcome string"
 QUARANTINED_FACTS = f"{STORED_FACTS}, reason string"
 TIME_DIMENSION = (

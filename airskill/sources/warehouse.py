@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airskill import schemas
 from airskill.operators.relational import keep_last
-from airskill.schemas import FACT_KEY, FORECAST_KEY, PAIR_KEY, READING_KEY, TABLES
+from airskill.schemas import FACT_KEY, FORECAST_KEY, PAIR_KEY, READING_KEY, SERIES_KEY, TABLES
 from airskill.session import literal_table, run_together
 from airskill.sources import files
 from airskill.sources.folders import COMMITTED, INCOMING, REPLACED, TableFolder, TableUnavailable
@@ -80,6 +80,8 @@ class Warehouse:
         self.hourly_facts = LoggedTable(
             spark, f"{root}/mart/hourly_facts", schemas.STORED_FACTS, ByDay("ts_hour"), _FACT_ORDER, self.fact_changes
         )
+        self.weekly_scores = table("mart/weekly_scores", schemas.WEEKLY_SCORES, ByNumber("week"), SERIES_KEY)
+        self.scored_changes = table("mart/scored_changes", schemas.SCORED_CHANGES)
 
         self.test_results = table("quality/test_results", schemas.STORED_RESULTS)
         self.fact_summaries = table("quality/fact_summaries", schemas.FACT_SUMMARIES)
