@@ -13,12 +13,13 @@ from airskill.jobs.checks import record_quality_results
 from airskill.jobs.compact import compact_staging, gather_small_files
 from airskill.jobs.fetch import fetch_and_load
 from airskill.jobs.imports import import_facts
-from airskill.jobs.load import feed_of
+from airskill.jobs.load import ABANDONED_HOURS, close_abandoned_runs, feed_of
 from airskill.jobs.mart import publish_mart
-from airskill.jobs.merge import merge_latest_runs, replay_successful_runs
+from airskill.jobs.merge import merge_latest_runs, release_quarantine, replay_successful_runs
 from airskill.jobs.providers import URL_SETTINGS, Recordings, WebServices
 from airskill.jobs.refresh import hourly_refresh, work_off_backlog
 from airskill.jobs.report import station_report
+from airskill.jobs.scores import refresh_scores
 from airskill.operators.series import EVERYTHING, Selection
 from airskill.plans import AREAS, all_queries, queries_of
 from airskill.schemas import PRIMARY_KEYS, TABLES
@@ -169,16 +170,34 @@ def _replay(args: argparse.Namespace) -> None:
     replay_successful_runs(_warehouse(args))
 
 
+def _release(args: argparse.Namespace) -> None:
+    """Fold in the quarantined rows whose station and indicator have been seeded since."""
+    print(f"released rows of {len(release_quarantine(_warehouse(args), args.as_of))} runs")
+
+
+def _abandon(args: argparse.Namespace) -> None:
+    """Close as failed the runs that have been open for too long, and list them."""
+    _emit(close_abandoned_runs(_warehouse(args), args.as_of, args.hours), args)
+
+
+def _score(args: argparse.Namespace) -> None:
+    """Store the scores of the weeks that have changed, so that error figures need not read their facts."""
+    print(f"scored {len(refresh_scores(_warehouse(args), args.recount))} weeks")
+
+
 def _check(args: argparse.Namespace) -> None:
     """Run the standing checks and add them to the check history."""
     record_quality_results(_warehouse(args), args.as_of, recount=args.recount).show(truncate=False)
 
 
 def _stream(args: argparse.Namespace) -> None:
-    """Process what has landed since a streaming job last ran."""
+    """Process what has landed since a streaming job last ran, or keep doing so."""
     warehouse = _warehouse(args)
     job = STREAM_JOBS[args.job](warehouse, Landing(warehouse.spark, args.landing) if args.landing else None)
-    job.run()
+    if args.every is None:
+        job.run()
+    else:
+        job.follow(args.every)
     _emit(job.result(), args)
 
 
@@ -240,12 +259,17 @@ def _parser() -> argparse.ArgumentParser:
     command("backlog", _backlog, root, as_of).add_argument("recordings")
     command("merge", _merge, root, as_of, merging)
     command("replay", _replay, root)
+    command("release", _release, root, as_of)
+    abandon = command("abandon", _abandon, root, as_of, output)
+    abandon.add_argument("--hours", type=int, default=ABANDONED_HOURS, help="how long a run may take")
+    command("score", _score, root).add_argument("--recount", action="store_true", help="read all weeks again")
     command("import", _import, root, as_of, output).add_argument("source", help="Parquet rows like fact_imports")
     command("changes", _changes, root, output)
     command("check", _check, root, as_of).add_argument("--recount", action="store_true", help="read all days again")
     stream = command("stream", _stream, root, output)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--landing", metavar="FOLDER", help="where files are delivered; default <root>/landing")
+    stream.add_argument("--every", metavar="SECONDS", type=int, help="stay up and look for work this often")
     sql = command("sql", _sql, root, period, output)
     sql.add_argument("text")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="fills :NAME")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airskill.domain import FORECAST_SOURCE, MONITORING_SOURCE
-from airskill.jobs import compact, drill, imports, mart, merge, refresh, seed
+from airskill.jobs import compact, drill, imports, load, mart, merge, refresh, scores, seed
 from airskill.jobs.load import FORECASTS, MEASUREMENTS, Feed
 from airskill.jobs.providers import Recordings
 from airskill.operators import dimensions, facts
@@ -118,6 +118,32 @@ def replay_staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_facts(warehouse)
 
 
+def release_quarantine(spark: SparkSession, data_dir: str, as_of: datetime = REFRESH_TIME) -> DataFrame:
+    """Fold in the staged runs, seed the dimensions only then, release the rows set aside, and return the facts."""
+    warehouse = new_warehouse(spark, data_dir, "hourly_facts", *DIMENSIONS)
+    merge.replay_successful_runs(warehouse, _staging(spark, data_dir))
+    seed.seed_stations(warehouse, read_payloads(spark, data_dir, "station_payloads"), as_of)
+    seed.seed_indicators(warehouse, read_payloads(spark, data_dir, "indicator_payloads"), as_of)
+    merge.release_quarantine(warehouse, as_of)
+    return _stored_facts(warehouse)
+
+
+def close_abandoned_runs(spark: SparkSession, data_dir: str, as_of: datetime = REFRESH_TIME) -> DataFrame:
+    """Close as failed the runs that have been open for over a day, and return the ledger afterwards."""
+    warehouse = new_warehouse(spark, data_dir, "load_runs")
+    load.close_abandoned_runs(warehouse, as_of)
+    return warehouse.load_runs.read().drop("n_responses")
+
+
+def maintained_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the facts by week, merge the newest runs, score the changed weeks again, and pool the error figures."""
+    warehouse = new_warehouse(spark, data_dir, "hourly_facts", *DIMENSIONS)
+    scores.refresh_scores(warehouse)
+    merge.merge_latest_runs(warehouse, staging=_staging(spark, data_dir))
+    scores.refresh_scores(warehouse)
+    return scores.current_metrics(warehouse)
+
+
 def publish_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and publish the mart, and return the row count that SQL sees under each of its names."""
     warehouse = new_warehouse(spark, data_dir)

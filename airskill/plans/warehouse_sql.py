@@ -175,13 +175,32 @@ WITH {SEEDED_DIMENSIONS}, {LOADS},
 {winners(_accepted("seeded_stations", "seeded_indicators"))}
 {_UPSERTED}"""
 
-REPLAY_STAGED_RUNS = f"""
-WITH {SUCCESSFUL_ROWS}, {observations("good_measurements", "good_forecasts")},
-{winners("observations SEMI JOIN dim_station USING (station_id) SEMI JOIN dim_indicator USING (indicator_id)")}
+
+def _replayed(stations: str, indicators: str) -> str:
+    return f"""
+{SUCCESSFUL_ROWS}, {observations("good_measurements", "good_forecasts")},
+{winners(f"observations SEMI JOIN {stations} USING (station_id) SEMI JOIN {indicators} USING (indicator_id)")}
 SELECT * EXCLUDE (is_staged)
 FROM (SELECT *, true AS is_staged FROM winners UNION ALL SELECT *, false FROM hourly_facts)
 QUALIFY row_number() OVER (PARTITION BY {FACT_KEY} ORDER BY source_run_id DESC NULLS LAST, is_staged DESC) = 1"""
 
+
+REPLAY_STAGED_RUNS = f"WITH {_replayed('dim_station', 'dim_indicator')}"
+
+RELEASE_QUARANTINE = f"WITH {SEEDED_DIMENSIONS}, {_replayed('seeded_stations', 'seeded_indicators')}"
+
+CLOSE_ABANDONED_RUNS = """
+WITH overdue AS (FROM load_runs WHERE status = 'running' AND started_at < TIMESTAMPTZ '2025-10-29 16:00:00+00')
+FROM load_runs ANTI JOIN overdue USING (run_id)
+UNION ALL
+SELECT * REPLACE (TIMESTAMPTZ '2025-10-30 16:00:00+00' AS finished_at, 'failed' AS status,
+                  'abandoned: still running after 24 hours' AS error_message)
+FROM overdue"""
+
+MAINTAINED_METRICS = f"""
+WITH merged AS MATERIALIZED ({MERGE_FACTS})
+FROM ({verification_sql.FORECAST_METRICS.replace("hourly_facts", "merged")})"""
+
 PUBLISH_MART = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS relation_name, count(*) AS row_count FROM ({relation})"
     for name, relation in {

@@ -97,3 +97,12 @@ def test_a_load_into_a_warehouse_that_was_never_seeded_says_so(tmp_path, empty_d
     cli.main(["init", str(tmp_path)])
     with pytest.raises(SystemExit, match="has no dim_station yet"):
         cli.main(["load", str(tmp_path), "monitoring", "--recordings", empty_dir])
+
+
+def test_the_upkeep_commands_say_what_they_did(spark, warehouse, capsys):
+    pair = series([1.0]) + series([2.0], "forecast")
+    warehouse.hourly_facts.replace(table(spark, warehouse.hourly_facts.schema, pair))
+    warehouse.load_runs.append(table(spark, warehouse.load_runs.schema, [(1, "forecast", START, None, "running")]))
+    assert [cli.main([command, warehouse.root]) for command in ("score", "release", "abandon")] == [0, 0, 0]
+    said = capsys.readouterr().out
+    assert said.startswith("scored 1 weeks\nreleased rows of 0 runs\n") and "abandoned: still running" in said
