@@ -9,7 +9,8 @@
    intersected, as sorted arrays.
 
 No link is lost, but for a collision of 64-bit shingle hashes. Exact copies take part once. A large family
-of near copies costs linear work, because sets that are known to be connected are not compared.
+of near copies costs linear work, because sets that are known to be connected are not compared. One whose
+members share much but do not link is split by :mod:`airskill.llm.deviations`.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from airskill.llm.deviations import FAMILY, split_families
 from airskill.llm.execution import split_by_filter, spread_join, stored, utf8, with_computed
 from airskill.operators.components import connected_components
 from airskill.operators.relational import keep_first, lookup_join
@@ -30,7 +32,6 @@ BLOCK_SETS = 2048
 BLOCK_SHINGLES = 1 << 21
 BITS_PER_SHINGLE = 4
 
-_FAMILY = ["family", "band"]
 _BAND_BITS = 5
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -201,8 +202,8 @@ def _family_members(sketches: DataFrame, originals: DataFrame) -> DataFrame:
     followed = followed.join(originals.select(F.col("original_id").alias("doc_id")), "doc_id", "left_semi")
     housed = lookup_join(followed, homes, ["leader"], "doc_id", "left")
     members = stored(housed.select(F.coalesce("home", "leader").alias("family"), "band", "doc_id").distinct())
-    sizes = members.groupBy(*_FAMILY).agg(F.count("*").alias("n_members")).where(F.col("n_members") > 1)
-    return stored(lookup_join(members, sizes, _FAMILY, "doc_id"))
+    sizes = members.groupBy(*FAMILY).agg(F.count("*").alias("n_members")).where(F.col("n_members") > 1)
+    return stored(lookup_join(members, sizes, FAMILY, "doc_id"))
 
 
 def _shingle_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,35 +229,60 @@ def _in_blocks(members: DataFrame, block_sets: int) -> DataFrame:
     return members.withColumns({"label": F.col("doc_id"), "n_blocks": n_blocks, "block": block})
 
 
-def _compare(
-    blocks: DataFrame, n_open: Column, sets: DataFrame, similarity: Similarity, find: Callable, columns: list[str]
-) -> DataFrame:
+def _n_tiles() -> Column:
+    """How many tiles a member is in, if each of its family's first ``n_open`` blocks meets each of its blocks."""
+    return F.when(F.col("block") < F.col("n_open"), F.col("n_blocks")).otherwise(F.col("n_open"))
+
+
+def _compare(blocks: DataFrame, sets: DataFrame, similarity: Similarity, find: Callable, columns: list) -> DataFrame:
     """Make a tile of each of a family's first ``n_open`` blocks with each of its blocks, and ``find`` links."""
 
     def compare(table: pa.Table) -> pa.Table:
         return pa.table(list(find(Tile(table, similarity)).T), columns)
 
-    n_partners = F.when(F.col("block") < n_open, F.col("n_blocks")).otherwise(n_open)
-    dealt = blocks.join(sets, "doc_id").withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    dealt = blocks.join(sets, "doc_id").withColumn("partner", F.explode(F.sequence(F.lit(0), _n_tiles() - 1)))
     corner = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    tiles = dealt.select(*_FAMILY, *corner, "label", "shingles").groupBy(*_FAMILY, "low", "high")
+    tiles = dealt.select(*FAMILY, *corner, "label", "shingles").groupBy(*FAMILY, "low", "high")
     return tiles.applyInArrow(compare, ", ".join(f"{column} long" for column in columns))
 
 
-def _strays_first(blocks: DataFrame, components: DataFrame, block_sets: int) -> DataFrame:
-    """Deal members anew, labelled by component: those outside their family's largest fill ``n_open`` blocks."""
-    labelled = blocks.join(components.toDF("doc_id", "component"), "doc_id", "left")
-    labelled = stored(labelled.select(*_FAMILY, "doc_id", F.coalesce("component", "doc_id").alias("label")))
-    sizes = labelled.groupBy(*_FAMILY, "label").count()
-    families = sizes.groupBy(*_FAMILY).agg(
-        F.max_by("label", F.struct("count", "label")).alias("main"),
-        _n_blocks(F.sum("count") - F.max("count"), block_sets).alias("n_open"),
-        _n_blocks(F.max("count"), block_sets).alias("n_main"),
+def _strays_first(members: DataFrame, camp: Column, block_sets: int) -> DataFrame:
+    """Deal members anew. Those of one ``camp`` need not meet, and those outside the largest fill ``n_open`` blocks.
+
+    A family that fits one block stays whole, and one whose members all have one label is left out.
+    """
+    members = stored(members.select("origin", *FAMILY, "doc_id", "label", camp.alias("camp")))
+    labels = F.min("label").alias("lowest"), F.max("label").alias("highest")
+    camps = members.groupBy(*FAMILY, "camp").agg(F.count("*").alias("n"), *labels)
+    families = camps.groupBy(*FAMILY).agg(
+        F.max_by("camp", F.struct("n", "camp")).alias("main"),
+        _n_blocks(F.sum("n") - F.max("n"), block_sets).alias("n_open"),
+        F.when(_n_blocks(F.sum("n"), block_sets) > 1, _n_blocks(F.max("n"), block_sets)).otherwise(0).alias("n_main"),
+        (F.min("lowest") < F.max("highest")).alias("is_divided"),
     )
     n_open, n_main, draw = F.col("n_open"), F.col("n_main"), F.xxhash64("doc_id", "band")
-    block = F.when(F.col("label") == F.col("main"), n_open + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_open))
-    unsettled = lookup_join(labelled, families.where(n_open > 0), _FAMILY, "doc_id")
-    return unsettled.withColumns({"block": block, "n_blocks": n_open + n_main})
+    in_main = F.col("camp").eqNullSafe(F.col("main")) & (n_main > 0)
+    block = F.when(in_main, n_open + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_open)).alias("block")
+    unsettled = lookup_join(members, families.where(F.col("is_divided") & (n_open > 0)), FAMILY, "doc_id")
+    return unsettled.select("origin", *FAMILY, "doc_id", "label", block, "n_open", (n_open + n_main).alias("n_blocks"))
+
+
+def _all_meetings(members: DataFrame, sets: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+    """Blocks in which any two similar members of a family meet, unless they have the same ``label``.
+
+    A family with several blocks of strays would cost quadratic work, and is split if that sends fewer sets to tiles.
+    """
+    whole = stored(_strays_first(members.withColumn("origin", F.col("family")), F.col("label"), block_sets))
+    crowded = whole.where(F.col("n_open") > 1)
+    if crowded.isEmpty():
+        return whole
+    parts = split_families(crowded, sets, similarity.shared, similarity.total)
+    split = _strays_first(parts, F.when(~F.col("is_late"), F.col("label")), block_sets)
+    ways = stored(crowded.withColumn("is_split", F.lit(False)).union(split.withColumn("is_split", F.lit(True))))
+    saving = F.sum(F.when(F.col("is_split"), -_n_tiles()).otherwise(_n_tiles()))
+    choices = stored(ways.groupBy("origin", "band").agg((saving > 0).alias("is_split")))
+    chosen = lookup_join(ways, choices, choices.columns, "doc_id").select(whole.columns)
+    return whole.where(F.col("n_open") == 1).union(chosen)
 
 
 def near_duplicate_components(
@@ -275,17 +301,18 @@ def near_duplicate_components(
     members = _family_members(sketches, originals)
     sets, blocks = _shingle_sets(docs, members, similarity), _in_blocks(members, block_sets)
 
-    def connect(dealt: DataFrame, n_open: Column) -> DataFrame:
-        return _compare(dealt, n_open, sets, similarity, Tile.spanning_links, ["node", "component"])
+    def connect(dealt: DataFrame) -> DataFrame:
+        return _compare(dealt, sets, similarity, Tile.spanning_links, ["node", "component"])
 
     # First every block meets its family's first block, which connects nearly all that can be connected.
     copies = _with_original(sketches, originals.where(F.col("n") > 1))
-    components = connected_components(connect(blocks, F.lit(1)).union(copies))
+    components = connected_components(connect(blocks.withColumn("n_open", F.lit(1))).union(copies))
     # Of the pairs that have not met yet, only those with a member outside the largest component matter.
     unmet = blocks.where((F.col("n_blocks") > 2) & (F.col("block") > 0))
     if not unmet.isEmpty():
-        further = connect(_strays_first(unmet, components, block_sets), F.col("n_open"))
-        components = connected_components(further.union(components))
+        unmet = unmet.join(components.toDF("doc_id", "component"), "doc_id", "left")
+        unmet = unmet.withColumn("label", F.coalesce("component", "doc_id"))
+        components = connected_components(connect(_all_meetings(unmet, sets, similarity, block_sets)).union(components))
 
     rows = sketches.join(components.toDF("doc_id", "component"), "doc_id", "left")
     return rows.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -319,6 +346,8 @@ def similar_pairs(
     originals = _originals(sketches)
     members = _family_members(sketches, originals)
     sets, blocks = _shingle_sets(docs, members, similarity), _in_blocks(members, block_sets)
-    columns = ["left_id", "right_id", "n_shared", "n_union"]
-    links = _compare(blocks, F.col("n_blocks"), sets, similarity, Tile.all_links, columns).distinct()
-    return links, _with_original(sketches, originals)
+    dealt = blocks.where(F.col("n_blocks") <= 2).withColumn("n_open", F.col("n_blocks"))
+    if not (large := blocks.where(F.col("n_blocks") > 2)).isEmpty():
+        dealt = dealt.unionByName(_all_meetings(large, sets, similarity, block_sets), allowMissingColumns=True)
+    links = _compare(dealt, sets, similarity, Tile.all_links, ["left_id", "right_id", "n_shared", "n_union"])
+    return links.distinct(), _with_original(sketches, originals)

@@ -1,3 +1,4 @@
+from collections.abc import Callable, Iterable
 from itertools import combinations
 from random import Random
 
@@ -6,9 +7,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from airskill.llm import jaccard
+from airskill.llm.deviations import split_families
 from airskill.llm.jaccard import Similarity, Tile, n_spare, near_duplicate_components, similar_pairs
+from tests.building import table
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words
 
@@ -88,6 +92,42 @@ def test_no_link_between_different_sets_is_lost(spark, texts):
     assert rows_of(membership) == [(key, sets.index(each)) for key, each in enumerate(sets) if each]
 
 
+def pages(count: int, slots: Callable[[Random], Iterable[int]], n_values: int, size: int = 200) -> list[str]:
+    """Copies of one text, each with one of ``n_values`` other words in each of its ``slots``."""
+    random, found = Random(6), []
+    for _ in range(count):
+        filled = {slot: f"value{random.randrange(n_values)}" for slot in slots(random)}
+        found.append(" ".join(filled.get(place, f"word{place}") for place in range(size)))
+    return found
+
+
+def one_family(spark, texts: list[str], similarity: Similarity) -> tuple:
+    members = [(0, 8, key, key) for key in range(len(texts))]
+    sets = enumerate(similarity.shingles(text.encode()).tobytes() for text in texts)
+    schemas = "family long, band int, doc_id long, label long", "doc_id long, shingles binary"
+    return tuple(table(spark, *each) for each in zip(schemas, (members, sets)))
+
+
+def test_a_split_keeps_every_similar_pair_in_a_part_where_not_both_are_late(spark):
+    filled = pages(300, lambda random: random.sample(range(0, 70, 5), random.randrange(1, 5)), n_values=2, size=70)
+    texts = [text.rsplit(" ", key % 7)[0] for key, text in enumerate(filled)]
+    similarity = Similarity.of(4, 0.85)
+    parts = [{} for _ in texts]
+    for row in split_families(*one_family(spark, texts, similarity), similarity.shared, similarity.total).collect():
+        parts[row.doc_id][row.family] = row.is_late
+    similar = links({key: shingles(text, 4) for key, text in enumerate(texts)}, 85)
+    assert len(similar) > 200
+    for a, b, *_ in similar:
+        assert any(not (parts[a][part] and parts[b][part]) for part in parts[a].keys() & parts[b].keys())
+
+
+def test_pages_of_one_template_that_do_not_link_hardly_reach_a_tile(spark):
+    texts, similarity = pages(2000, lambda random: (20, 60, 110, 170), n_values=50_000), Similarity.of(4, 0.85)
+    blocks = jaccard._all_meetings(*one_family(spark, texts, similarity), similarity, block_sets=50)
+    # Unsplit, each page would be in a tile with each of 40 blocks.
+    assert 0 < blocks.agg(F.sum(jaccard._n_tiles())).first()[0] < len(texts) / 2
+
+
 def test_repeated_and_null_ids_a_hot_group_long_texts_and_clashing_columns(spark):
     long = " ".join(map(str, range(150_000)))
     rows = [(None, "a b"), (-5, "a b"), (-5, "a b"), (2, "A  b"), (2, "c"), (3, "c"), (7, long), (8, f"x {long}")]
