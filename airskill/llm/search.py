@@ -1,12 +1,17 @@
 """Exact top-k search by inner product, best first through M-trees (Ciaccia et al., VLDB 1997).
 
 One more coordinate brings all candidates to the same norm. The largest inner product is then the smallest
-Euclidean distance, so the triangle inequality applies. Candidates are dealt into shards and queries into
-blocks, both of bounded size; a task searches one shard's tree for one block, and the best of all shards win.
+Euclidean distance, so the triangle inequality applies.
+
+The tree spans the cluster. Its root page is broadcast, and the cells of its routing objects are packed, near ones
+together, into shards of bounded size, each with a subtree of its own. A query first searches the shard of its nearest
+routing object, and then only those shards that its k-th best there does not rule out. A task gets one shard with one
+bounded block of its visitors.
 """
 
 import heapq
 import itertools
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,19 +19,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airskill.llm.execution import stored
-from airskill.operators.relational import top_rows
+from airskill.llm.execution import stored, with_computed
+from airskill.llm.vectors import as_matrix, is_usable
+from airskill.operators.relational import lookup_join, top_rows
 
 SHARD_ROWS = 16384
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 8192
+CELLS_PER_SHARD = 64
+# The root page has at most this many routing objects, and unless a single one is larger this many numbers.
+MAX_ROUTERS = 4096
+ROOT_VALUES = 1 << 22
 LEAF_ENTRIES = 128
 ROUTING_ENTRIES = 16
 
 _QUERIES_PER_WALK = 1024
+_ROWS_PER_ROUTING = 256
+_MAX_TASKS = 1 << 20
 # Bounds are loosened by this share of the norms, so that rounding never prunes a tie.
 _SLACK = 1e-6
 
 
+def _lifted(vectors: np.ndarray, square: float) -> np.ndarray:
+    """The vectors with one more coordinate, which brings each to the squared norm ``square``."""
+    return np.column_stack([vectors, np.sqrt(np.maximum(square - (vectors**2).sum(axis=1), 0))])
+
+
+def _distances(squares: np.ndarray | float, products: np.ndarray) -> np.ndarray:
+    """The distances of points from the sums of their squared norms and their inner products."""
+    return np.sqrt(np.maximum(squares - 2 * products, 0))
+
+
+def _reach(squares: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """As a column, how far from each query a candidate can be and still match its score."""
+    return (_distances(squares, scores) + _SLACK * np.sqrt(squares))[:, None]
+
+
 class Page(NamedTuple):
     """A node: its objects, their distances to the parent object, and unless it is a leaf their subtrees."""
 
@@ -41,9 +68,8 @@ class MTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_entries: int = LEAF_ENTRIES):
         self.ids, self.vectors, self.leaf_entries, self.n_products = ids, vectors, leaf_entries, 0
-        squares = (vectors**2).sum(axis=1)
-        self.square = squares.max()
-        self.lifted = np.column_stack([vectors, np.sqrt(self.square - squares)])
+        self.square = (vectors**2).sum(axis=1).max()
+        self.lifted = _lifted(vectors, self.square)
         self.random = np.random.default_rng(0)
         self.root = self._load(np.arange(len(ids)), np.zeros(len(ids)))
 
@@ -52,7 +78,7 @@ class MTree:
             return Page(rows, parent_distances, np.zeros(len(rows)), [])
         n_routers = min(ROUTING_ENTRIES, len(rows), 2 * len(rows) // self.leaf_entries)
         routers = self.random.choice(len(rows), n_routers, replace=False)
-        distances = np.sqrt(np.maximum(2 * (self.square - self.lifted[rows] @ self.lifted[rows[routers]].T), 0))
+        distances = _distances(2 * self.square, self.lifted[rows] @ self.lifted[rows[routers]].T)
         nearest = distances.argmin(axis=1)
         if np.bincount(nearest).max() > 0.9 * len(rows):
             # Equal vectors all choose one router. Any split is valid, and an even one keeps the tree shallow.
@@ -63,18 +89,20 @@ class MTree:
         children = [self._load(*share) for share in shares]
         return Page(rows[routers[used]], parent_distances[routers[used]], radii, children)
 
-    def search(self, queries: np.ndarray, k: int, excluded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, queries: np.ndarray, k: int, excluded: np.ndarray | None = None, floors: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Rows and scores of each query's best ``k``, leaving out its ``excluded`` id. Unfilled places score -inf.
 
         The queries walk the tree together. The page with the least lower bound is opened next, and only for
-        those queries whose k-th best it could still match.
+        those queries whose k-th best it could still match. Scores below a query's ``floors`` are not looked for.
         """
         rows, scores = np.zeros((len(queries), k), np.intp), np.full((len(queries), k), -np.inf)
         squares = (queries**2).sum(axis=1) + self.square
+        floors = np.full(len(queries), -np.inf) if floors is None else floors
 
         def reach(active: np.ndarray) -> np.ndarray:
-            kth_distance = np.sqrt(np.maximum(squares[active] - 2 * scores[active, -1], 0))
-            return (kth_distance + _SLACK * np.sqrt(squares[active]))[:, None]
+            return _reach(squares[active], np.maximum(scores[active, -1], floors[active]))
 
         turn = itertools.count()
         pending = [(0.0, next(turn), self.root, np.arange(len(queries)), np.zeros(len(queries)))]
@@ -88,9 +116,10 @@ class MTree:
             if not page.children:
                 if excluded is not None:
                     products[excluded[active, None] == self.ids[objects]] = -np.inf
+                products[products < floors[active, None]] = -np.inf
                 self._keep_best(rows, scores, active, objects, products)
                 continue
-            distances = np.sqrt(np.maximum(squares[active, None] - 2 * products, 0))
+            distances = _distances(squares[active, None], products)
             bounds = distances - page.covering_radii[entries]
             for entry, near, bound, distance in zip(entries, (bounds <= reach(active)).T, bounds.T, distances.T):
                 if near.any():
@@ -101,7 +130,7 @@ class MTree:
     def _keep_best(
         self, rows: np.ndarray, scores: np.ndarray, active: np.ndarray, objects: np.ndarray, products: np.ndarray
     ) -> None:
-        hits = products >= scores[active, -1:]
+        hits = products >= np.maximum(scores[active, -1:], np.finfo(float).min)
         improved = hits.any(axis=1)
         if not improved.any():
             return
@@ -114,26 +143,162 @@ class MTree:
         scores[active] = np.take_along_axis(pooled_scores, best, 1)
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Vectors as rows, cut or padded with zeros to ``width``, by default that of the longest."""
-    vectors = vectors.combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), width or 0)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+class RootPage(NamedTuple):
+    """The page above the shards: per routing object, its covering radius and the first and last shard of its cell."""
+
+    square: float
+    routers: np.ndarray
+    covering_radii: np.ndarray
+    first_shards: np.ndarray
+    last_shards: np.ndarray
+
+    def open_shards(self, queries: np.ndarray, floors: np.ndarray) -> pa.ListArray:
+        """For each query the stretches of shards, ``first`` to ``last``, that may hold a score of its floor."""
+        squares = (queries**2).sum(axis=1) + self.square
+        bounds = _distances(squares[:, None], queries @ self.routers.T) - self.covering_radii
+        owners, cells = np.nonzero(bounds <= _reach(squares, floors))
+        firsts, lasts, opens = self.first_shards[cells], self.last_shards[cells], np.ones(len(cells), bool)
+        opens[1:] = (owners[1:] != owners[:-1]) | (firsts[1:] > lasts[:-1] + 1)
+        stretches = pa.StructArray.from_arrays([firsts[opens], lasts[np.roll(opens, -1)]], ["first", "last"])
+        offsets = owners[opens].searchsorted(np.arange(len(queries) + 1))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), stretches)
+
+
+def _chain(points: np.ndarray) -> list[int]:
+    """An order of points of equal norm that always steps to the nearest one left, and so keeps a cluster together."""
+    order, taken = [0], np.zeros(len(points))
+    for _ in points[1:]:
+        taken[order[-1]] = -np.inf
+        order.append(int((points @ points[order[-1]] + taken).argmax()))
+    return order
+
+
+def _portions(n_rows: int, size: int = _ROWS_PER_ROUTING) -> Iterator[slice]:
+    return (slice(at, at + size) for at in range(0, n_rows, size))
 
 
 def _distinct_vectors(rows: DataFrame) -> DataFrame:
     """The usable rows, each once with its number of copies."""
     rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    return stored(rows.where(F.col("vec_id").isNotNull() & finite).groupBy("vec_id", "embedding").count())
+    return rows.dropna(subset="vec_id").where(is_usable(F.col("embedding"))).groupBy("vec_id", "embedding").count()
+
+
+class ShardedTree:
+    """An M-tree over a table of candidates, built once for any number of searches.
+
+    Cells lie end to end and are cut into shards wherever one is full, so a crowded cell gets more shards and not a
+    larger one. Candidates that fit one shard need no ``root`` above it. Routing objects are drawn by hash, and
+    their choice affects only the work.
+    """
+
+    def __init__(self, candidates: DataFrame, shard_rows: int = SHARD_ROWS):
+        rows, self.shard_rows, self.root = stored(_distinct_vectors(candidates)), shard_rows, None
+        squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
+        n_rows, width, square = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max(squares)).first()
+        self.n_shards, self.rows = -(-n_rows // shard_rows), rows.withColumn("shard", F.lit(0).cast("long"))
+        if self.n_shards > 1:
+            self._branch(rows, width, square)
+
+    def _branch(self, rows: DataFrame, width: int, square: float) -> None:
+        n_routers = min(self.n_shards * CELLS_PER_SHARD, MAX_ROUTERS, max(ROOT_VALUES // (width + 1), 1))
+        first_drawn = rows.orderBy(F.xxhash64("embedding", "vec_id")).limit(n_routers)
+        drawn = as_matrix(first_drawn.toArrow()["embedding"], width)
+        routers = drawn[_chain(_lifted(drawn, square))]
+        lifted = rows.sparkSession.sparkContext.broadcast(_lifted(routers, square))
+
+        def place(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            points = _lifted(as_matrix(vectors, width), square)
+            cells = np.concatenate([(points[some] @ lifted.value.T).argmax(axis=1) for some in _portions(len(points))])
+            return cells, np.linalg.norm(points - lifted.value[cells], axis=1)
+
+        placed = stored(with_computed(rows, ["embedding"], place, "cell long, distance double"))
+        extents = placed.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow().sort_by("cell")
+        cells, sizes, radii = (column.to_numpy() for column in extents.columns)
+        starts = sizes.cumsum() - sizes
+        shards = starts // self.shard_rows, (starts + sizes - 1) // self.shard_rows
+        self.root = rows.sparkSession.sparkContext.broadcast(RootPage(square, routers[cells], radii, *shards))
+        self.cells = pa.table({"cell": cells, "start": starts, "size": sizes})
+        self.rows = self._with_shard(placed).select(self.rows.columns)
+
+    def _with_shard(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows of each ``cell`` evenly over its places."""
+        place = F.col("start") + F.pmod(F.xxhash64("vec_id", "embedding"), F.col("size"))
+        joined = rows.join(F.broadcast(rows.sparkSession.createDataFrame(self.cells)), "cell")
+        return joined.select(*rows.columns, F.floor(place / self.shard_rows).alias("shard"))
+
+    def home_visits(self, queries: DataFrame) -> DataFrame:
+        """Each distinct ``query``, numbered, with the ``cell`` and a ``shard`` of its nearest routing object."""
+        queries = _distinct_vectors(queries).drop("count")
+        if self.root is None:
+            visits = queries.withColumns(dict.fromkeys(["cell", "shard"], F.lit(0).cast("long")))
+        else:
+            root, cells = self.root, self.cells["cell"].to_numpy()
+
+            def nearest(vectors: pa.Array) -> list[np.ndarray]:
+                matrix = as_matrix(vectors, root.value.routers.shape[1])
+                best = [(matrix[some] @ root.value.routers.T).argmax(axis=1) for some in _portions(len(matrix))]
+                return [cells[np.concatenate(best)]]
+
+            visits = self._with_shard(with_computed(queries, ["embedding"], nearest, "cell long"))
+        return stored(visits.withColumns({"query": F.monotonically_increasing_id(), "floor": F.lit(-np.inf)}))
+
+    def further_visits(self, home: DataFrame, found: DataFrame, k: int) -> DataFrame:
+        """The visits to other shards that may match the ``k``-th best of what each query has ``found`` at ``home``."""
+        root = self.root
+
+        def route(vectors: pa.Array, floors: pa.Array) -> list[pa.Array]:
+            matrix, floors = as_matrix(vectors, root.value.routers.shape[1]), floors.to_numpy()
+            return [pa.concat_arrays(root.value.open_shards(matrix[at], floors[at]) for at in _portions(len(matrix)))]
+
+        kth = found.groupBy("query").agg(F.when(F.count("*") >= k, F.min("score")).alias("kth"))
+        bounded = home.join(kth, "query", "left").withColumn("floor", F.coalesce("kth", "floor"))
+        routed = with_computed(bounded, ["embedding", "floor"], route, "open array<struct<first: long, last: long>>")
+        stretches = stored(routed).select(*home.columns, F.col("shard").alias("home"), F.inline("open"))
+        visits = stretches.withColumn("shard", F.explode(F.sequence("first", "last")))
+        return visits.where(F.col("shard") != F.col("home")).select(home.columns)
+
+    def visit(self, visits: DataFrame, k: int, exclude_own_id: bool = True, block_rows: int = BLOCK_ROWS) -> DataFrame:
+        """The best ``k`` of each visit that reach its ``floor``. A shard without visitors is not shuffled."""
+
+        def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+            found = [(*[np.empty(0, np.int64)] * 3, np.empty(0))]
+            if block.num_rows and shard.num_rows:
+                tree = MTree(shard["vec_id"].to_numpy(), as_matrix(shard["embedding"]))
+                # Queries of one cell open much the same pages, so they walk together.
+                copies, block = np.minimum(shard["count"].to_numpy(), k), block.sort_by("cell")
+                for walk in (block[some] for some in _portions(block.num_rows, _QUERIES_PER_WALK)):
+                    numbers, ids, floors = (walk[column].to_numpy() for column in ("query", "vec_id", "floor"))
+                    vectors = as_matrix(walk["embedding"], tree.vectors.shape[1])
+                    rows, scores = tree.search(vectors, k, ids if exclude_own_id else None, floors)
+                    times = (copies[rows] * (scores > -np.inf)).ravel()
+                    columns = np.repeat(numbers, k), np.repeat(ids, k), tree.ids[rows], scores
+                    found.append([np.repeat(column, times) for column in columns])
+            return pa.table(list(map(np.concatenate, zip(*found))), ["query", "query_id", "vec_id", "score"])
 
+        grid = stored(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks")))
+        # A visit is much work for few bytes, so Spark is kept from merging blocks by their size.
+        n_tasks = min(2 * (grid.agg(F.sum("n_blocks")).first()[0] or 1), _MAX_TASKS)
+        one, every = F.pmod(F.xxhash64("query"), "n_blocks"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+        blocks, shards = (
+            lookup_join(rows, grid, ["shard"], "vec_id").withColumn("block", block).drop("n_blocks")
+            .repartition(n_tasks, "shard", "block").groupBy("shard", "block")
+            for rows, block in ((visits, one), (self.rows, every))
+        )
+        return blocks.cogroup(shards).applyInArrow(search, "query long, query_id long, vec_id long, score double")
 
-def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Each row in one of ``n_own`` parts, once for each part of the other side."""
-    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own)).cast("int")
-    return rows.select("*", part.alias(own), F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+    def search(
+        self, queries: DataFrame, k: int, exclude_own_id: bool = True, block_rows: int = BLOCK_ROWS
+    ) -> DataFrame:
+        """The result of :func:`top_inner_products` for these candidates."""
+        if k < 1:
+            raise ValueError("k must be positive")
+        home = self.home_visits(queries)
+        found = self.visit(home, k, exclude_own_id, block_rows)
+        if self.root is not None:
+            found = stored(found)
+            found = found.union(self.visit(self.further_visits(home, found, k), k, exclude_own_id, block_rows))
+        best = top_rows(found.drop("query"), ["query_id"], [F.desc("score"), "vec_id"], k)
+        return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
 def top_inner_products(
@@ -152,26 +317,4 @@ def top_inner_products(
     doubles, which are exact for whole numbers up to 2^53. If either table is empty, so is the result. Shard and
     block sizes do not change it.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if block.num_rows and shard.num_rows:
-            tree = MTree(shard["vec_id"].to_numpy(), _matrix(shard["embedding"]))
-            copies = np.minimum(shard["count"].to_numpy(), k)
-            for at in range(0, block.num_rows, _QUERIES_PER_WALK):
-                walk = block.slice(at, _QUERIES_PER_WALK)
-                ids, vectors = walk["vec_id"].to_numpy(), _matrix(walk["embedding"], tree.vectors.shape[1])
-                rows, scores = tree.search(vectors, k, ids if exclude_own_id else None)
-                times = (copies[rows] * (scores > -np.inf)).ravel()
-                found.append([np.repeat(column, times) for column in (np.repeat(ids, k), tree.ids[rows], scores)])
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-    queries, candidates = _distinct_vectors(queries), _distinct_vectors(candidates)
-    n_blocks, n_shards = queries.count() // block_rows + 1, candidates.count() // shard_rows + 1
-    blocks = _dealt(queries, "block", n_blocks, "shard", n_shards).groupBy("block", "shard")
-    shards = _dealt(candidates, "shard", n_shards, "block", n_blocks).groupBy("block", "shard")
-    found = blocks.cogroup(shards).applyInArrow(search, "query_id long, vec_id long, score double")
-    best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    return ShardedTree(candidates, shard_rows).search(queries, k, exclude_own_id, block_rows)

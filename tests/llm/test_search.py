@@ -5,10 +5,10 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from airskill.llm import queries
-from airskill.llm.search import MTree, top_inner_products
+from airskill.llm.search import MTree, ShardedTree, top_inner_products
 from tests.building import table
 from tests.comparing import rows_of
-from tests.llm.corpora import with_clashes
+from tests.llm.corpora import as_at_scale, with_clashes
 
 VECTORS = "vec_id bigint, embedding array<float>"
 
@@ -45,6 +45,35 @@ def test_shards_and_blocks_give_the_result_of_brute_force(spark):
     assert rows_of(found) == expected
 
 
+def brute_force(rows: list[tuple], asked: list[tuple], k: int) -> list[tuple]:
+    expected = []
+    for query_id, query in asked:
+        scores = ((-sum(x * y for x, y in zip(query, vector)), key) for key, vector in rows if key != query_id)
+        expected += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], 1)]
+    return expected
+
+
+def test_queries_among_clustered_vectors_skip_most_shards_and_lose_nothing(spark):
+    random = np.random.default_rng(2)
+    centres = random.normal(size=(60, 32))
+    centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
+    vectors = centres[random.integers(60, size=6000)] + random.normal(0, 15, (6000, 32))
+    rows = list(enumerate(vectors.round().tolist()))
+    tree, asked = ShardedTree(table(spark, VECTORS, rows), shard_rows=400), table(spark, VECTORS, rows[::100])
+    home = tree.home_visits(asked)
+    assert tree.n_shards == 15 and tree.further_visits(home, tree.visit(home, 5), 5).count() < home.count()
+    assert rows_of(tree.search(asked, 5)) == brute_force(rows, rows[::100], 5)
+
+
+def test_uneven_repeated_and_zero_vectors_in_shards_smaller_than_the_result(spark):
+    random = np.random.default_rng(3)
+    distinct = [(key, random.integers(-2, 3, key % 4).astype(float).tolist()) for key in range(24)]
+    rows, asked = distinct + distinct[:9], [*distinct, (99, [1.0, -1.0, 2.0, 5.0])]
+    with as_at_scale(spark):
+        found = top_inner_products(table(spark, VECTORS, asked), table(spark, VECTORS, rows), 8, shard_rows=6)
+        assert rows_of(found) == brute_force(rows, asked, 8)
+
+
 def test_the_report_on_unusable_uneven_and_repeated_vectors(spark, tmp_path):
     unusable = [(20, None), (40, [1.0, None]), (60, [float("nan")]), (80, [float("-inf")]), (None, [9.0])]
     rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 7.0]), (4, [1e6])]
