@@ -6,10 +6,10 @@ Every key and password is drawn at random and opens nothing.
 import string
 from random import Random
 
-# Words near a value that speak for and against its being a secret.
+# The names under which the examples give secrets and their look-alikes.
 SECRET_NAMES = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "auth", "bearer", "credentials")
 HARMLESS_NAMES = ("commit", "sha", "checksum", "digest", "hash", "uuid", "etag", "integrity", "revision", "public")
-# Words of a path that do the same.
+# Words of a path that speak for and against a secret.
 SENSITIVE_PATH_WORDS = ("env", "config", "settings", "secrets", "credentials", "deploy", "prod")
 HARMLESS_PATH_WORDS = ("test", "tests", "example", "examples", "sample", "docs", "readme", "lock", "fixtures")
 # How the keys of some well-known services begin.
@@ -28,6 +28,11 @@ version view with write your
 _HEX = "0123456789abcdef"
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _ASSIGNMENTS = ('{} = "', "{}=", "{}: ", '"{}": "', "{} = '", "export {}=", "'{}' => '", "{}:    ", "<{}>", "--{} ")
+_PASSWORD_NAMES = ("password", "password", "passwd", "pwd", "pass", "passphrase", "passcode")
+_LABEL_NAMES = ("date", "size", "label", "id", "user", "host", "model", "version", "order", "serial")
+_SENTENCES = ("the {} is ", "my {} was ", "set the {} to ", "with {} ", "{} for it is ", 'use the {} "')
+_PASSWORD_COMMANDS = ("sshpass -p ", "redis-cli -a ", "login -p ", "IDENTIFIED BY '")
+_OTHER_COMMANDS = ("mkdir -p ", "git tag -a ", "cp -a ", "ORDER BY '")
 _KEY_KINDS = ("PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
 
 
@@ -86,9 +91,13 @@ def _case(random: Random) -> tuple[str, str, str, bool]:
     """What stands before a value, the value, what follows it, and whether it is a secret."""
     prose, address = f"{_word(random, 2)} ", f"postgres://{_word(random, 2)}:"
     setting = random.choice([f"2024-0{random.randrange(1, 10)}-12", _draw(random, string.digits, 8, 13, 24)])
+    sentence, subject = random.choice(_SENTENCES), random.choice([_word(random, 2), random.choice(_LABEL_NAMES)])
     cases = [
         (5, _named(random, SECRET_NAMES), _opaque(random), "", True),
-        (2, _named(random, SECRET_NAMES[2:5]), _password(random), "", True),
+        (3, _named(random, _PASSWORD_NAMES + SECRET_NAMES[:2]), _password(random), "", True),
+        (2, sentence.format(random.choice(_PASSWORD_NAMES)), _password(random), "", True),
+        (1, sentence.format(random.choice(SECRET_NAMES)), _opaque(random), "", True),
+        (2, random.choice(_PASSWORD_COMMANDS), _password(random), "", True),
         (3, random.choice([prose, _named(random, DICTIONARY)]), _service_key(random), "", True),
         (1, address, _password(random), "@db.example.org/main", True),
         (1, "\n", _key_file(random), "", True),
@@ -96,14 +105,17 @@ def _case(random: Random) -> tuple[str, str, str, bool]:
         (1, address, _placeholder(random), "@localhost/main", False),
         (4, random.choice([prose, _named(random, HARMLESS_NAMES)]), _opaque(random), "", False),
         (4, random.choice([prose, _named(random, DICTIONARY)]), _wordy(random), "", False),
-        (1, _named(random, ["date", "size", "label"]), random.choice([setting, _password(random)]), "", False),
+        (2, _named(random, _LABEL_NAMES), random.choice([setting, _password(random), _opaque(random)]), "", False),
+        (3, sentence.format(subject), random.choice([_password(random), _opaque(random)]), "", False),
+        (3, random.choice([prose, random.choice(_OTHER_COMMANDS)]), _password(random), "", False),
     ]
     return random.choices(cases, [weight for weight, *_ in cases])[0][1:]
 
 
 def _example(random: Random) -> dict:
     lead, value, tail, secret = _case(random)
-    before = _word(random, 3) + random.choice(" \n") + lead
+    other_field = random.choice(["", "", f"{random.choice(_LABEL_NAMES)}{random.choice(' =')}{_word(random, 2)} "])
+    before = _word(random, 3) + random.choice(" \n") + other_field + lead
     closing = {'"': '"', "'": "'", ">": f"</{lead[1:]}"}.get(lead[-1], tail)
     after = closing + random.choice(" \n") + _word(random, 3)
     folders = random.choices([SENSITIVE_PATH_WORDS, HARMLESS_PATH_WORDS, ["src"]], [3, 1, 4] if secret else [1, 3, 4])
@@ -112,7 +124,7 @@ def _example(random: Random) -> dict:
     return {"path": path, "text": before + value + after, "findings": findings}
 
 
-def made_up_examples(count: int = 2500, seed: int = 0) -> list[dict]:
+def made_up_examples(count: int = 4000, seed: int = 0) -> list[dict]:
     """Lines of files as ``path`` and ``text``, with the spans of their secrets as ``findings``."""
     random = Random(seed)
     return [_example(random) for _ in range(count)]

@@ -1,8 +1,9 @@
 """Finding keys, tokens and passwords, with built-in Spark functions only.
 
-Generous patterns propose every long token and every assigned value. Most of these are checksums, identifiers
-or placeholders, and a random forest removes them by length, changes between character classes, coverage by
-dictionary words, the file's path and the neighbouring words. Everything happens within the row, so a corpus
+Generous patterns propose every long token, every assigned value and every word that mixes letters and digits.
+Most of these are checksums, identifiers or placeholders, and a random forest removes them by length, changes
+between character classes, coverage by dictionary words, the file's path and the neighbouring words. Which words
+speak for a secret is learnt from the findings, in any language. Everything happens within the row, so a corpus
 is scanned once and never shuffled.
 """
 
@@ -23,7 +24,9 @@ from airskill.llm.spans import (
     redact,
     without_covered,
 )
-from airskill.llm.trees import Ensemble, collect_sample, example_table, fit_forest
+from airskill.llm.trees import WordForest, collect_sample, example_table, fit_word_forest, word_bucket
+
+WORDS_BEFORE = 5
 
 _KEY_BEGINS, _KEY_ENDS = (f"-----{edge} [A-Z0-9 ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----" for edge in ("BEGIN", "END"))
 # All up to the end mark, whatever headers or escapes it has. A key that was cut off ends where its characters do.
@@ -32,6 +35,7 @@ _KEY_BODY = rf"(?:(?:[^-]++|-(?!----))*+{_KEY_ENDS}|[A-Za-z0-9+/=\s\\]*+)"
 _ASSIGNED = r"""(?<=[:=> \t"'])(?=[^\s"',;&>][^\s"',;&]{7})(?<=(?:[:=]|=>)[ \t]{0,16}["']?)"""
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _LONG_RUN = f"{_TOKEN_CHARACTER}{{20,}}+"
+_MIXED_WORD = r"(?=[^\s0-9]{0,18}+[0-9])(?=[^\sA-Za-z]{0,18}+[A-Za-z])[A-Za-z0-9!#$%*+^_-]{8,19}+"
 
 GENERATORS = (
     Generator("private_key", "-----", _KEY_BEGINS + _KEY_BODY),
@@ -39,6 +43,7 @@ GENERATORS = (
     Generator("credential", "[:=]", _ASSIGNED + r"""(?!//)[^\s"',;&]++"""),
     Generator("credential", "</", r"(?<=>)[^\s<>]{8,}+(?=</)"),
     Generator("credential", "--", r"""(?<=[ "'])(?=[^\s"'-][^\s"']{7})(?<=--[\w-]{2,24} ["']?)[^\s"']++"""),
+    Generator("credential", "[0-9]", r"""(?<=[ \t"'`])""" + _MIXED_WORD + r"""(?=[.,;)]?(?:[\s"'`]|$))"""),
     Generator("token", "", rf"(?<!{_TOKEN_CHARACTER}){_LONG_RUN}(?:\.{_LONG_RUN})*+={{0,2}}"),
 )
 
@@ -47,6 +52,8 @@ def _features(candidate: Column, path: Column) -> list[Column]:
     value, after = candidate["value"], candidate["after"]
     before, size = F.substring_index(candidate["before"], "\n", -1), F.length(value)
     dictionary = "|".join(sorted(words.DICTIONARY, key=len, reverse=True))
+    parted = F.lower(F.regexp_replace(before, "(?<=[a-z])(?=[A-Z])", " "))
+    words_before = F.regexp_extract_all(parted, F.lit(r"\p{L}+"), 0)
     return [
         candidate["generator"],
         size,
@@ -54,13 +61,13 @@ def _features(candidate: Column, path: Column) -> list[Column]:
         F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")) / size,
         F.regexp_count(value, F.lit(r"(.)(?=\1)")) / size,
         1 - F.length(F.regexp_replace(F.lower(value), dictionary, "")) / size,
-        value.rlike(f"^(?:{'|'.join(words.KEY_PREFIXES)})"),
+        value.rlike(f"^(?:{'|'.join(words.KEY_PREFIXES)}|{_KEY_BEGINS})"),
         value.rlike(r"^[$<{%]|[(\[]"),
         mentions(path, words.SENSITIVE_PATH_WORDS),
         mentions(path, words.HARMLESS_PATH_WORDS),
-        mentions(before, words.SECRET_NAMES),
-        mentions(F.concat_ws(" ", before, F.left(after, F.lit(12))), words.HARMLESS_NAMES),
         before.rlike(r"""(?:[:=>]|--[\w-]+)[ \t]*["']?\z"""),
+        *(word_bucket(F.try_element_at(words_before, F.lit(-back))) for back in range(1, WORDS_BEFORE + 1)),
+        word_bucket(F.lower(F.regexp_extract(after, r"^[^\p{L}\n]*+(\p{L}+)", 1))),
     ]
 
 
@@ -71,22 +78,24 @@ def _candidates(path_column: str | None) -> Column:
 
 def train_secret_model(
     labelled: DataFrame, max_examples: int = 20_000, n_trees: int = 24, depth: int = 7, seed: int = 0
-) -> Ensemble:
+) -> WordForest:
     """Fit to at most ``max_examples`` candidates of rows with ``path``, ``text`` and true ``findings``.
 
     Findings have ``start`` and ``end``. Every other candidate in these texts is a false positive.
     """
     examples = labelled_candidates(labelled, _candidates("path"))
-    return fit_forest(*collect_sample(examples, max_examples), n_trees, depth, seed)
+    return fit_word_forest(*collect_sample(examples, max_examples), WORDS_BEFORE + 1, n_trees, depth, seed)
 
 
 @lru_cache(maxsize=1)
-def starter_secret_model(spark: SparkSession) -> Ensemble:
+def starter_secret_model(spark: SparkSession) -> WordForest:
     """A forest of made-up examples, for use until a corpus has labelled findings of its own."""
     return train_secret_model(example_table(spark, words.made_up_examples()))
 
 
-def scan_secrets(docs: DataFrame, model: Ensemble, path_column: str | None = None, threshold: float = 0.5) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: WordForest, path_column: str | None = None, threshold: float = 0.5
+) -> DataFrame:
     """Add the ``secrets`` that at least ``threshold`` of the forest votes for, and the ``redacted`` text.
 
     Secrets have ``start`` and ``end`` (code points, end exclusive), ``kind`` and ``probability``. They are

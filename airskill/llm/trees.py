@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from airskill.llm.spans import bind
 
+WORD_BUCKETS = 1 << 13
+
 _BINS = 32
+_ENDING_LETTERS = 8
+# A rarer word has no leaning. It would betray its own rows' labels, and mislead about the other words of its bucket.
+_MIN_SIGHTINGS = 10
 
 
 def _constants(values: np.ndarray, kind: str) -> Column:
@@ -112,6 +117,53 @@ def fit_forest(values: np.ndarray, labels: np.ndarray, n_trees: int, depth: int,
     return _ensemble(trees, 1 / n_trees)
 
 
+def word_bucket(word: Column) -> Column:
+    """The hash of a word as a feature, from 1; 0 for none. A long word counts by its end, as a compound does."""
+    ending = F.right(word, F.lit(_ENDING_LETTERS))
+    return F.when(word != "", F.pmod(F.hash(ending), F.lit(WORD_BUCKETS - 1)) + 1).otherwise(0)
+
+
+@dataclass(frozen=True)
+class WordForest:
+    """A forest for features of which the last ``n_words`` are each a :func:`word_bucket`, the nearest word first.
+
+    ``leanings`` tell, from -1 to 1, how far each bucket speaks for a true finding. In the place of the words the trees
+    see the leaning of the nearest one, the highest and the lowest.
+    """
+
+    forest: Ensemble
+    leanings: np.ndarray
+    n_words: int
+
+    def score(self, values: Column) -> Column:
+        """The forest's vote on an array of feature values."""
+
+        def with_leanings(own: Column) -> Column:
+            others = F.slice(values, 1, F.size(values) - self.n_words)
+            return F.concat(others, F.array(own[0], F.array_max(own), F.array_min(own)))
+
+        leanings, buckets = _constants(self.leanings, "double"), F.slice(values, -self.n_words, self.n_words)
+        own = F.transform(buckets, lambda bucket: leanings[bucket.cast("int")])
+        return bind(bind(own, with_leanings), self.forest.score)
+
+
+def _leanings(buckets: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    votes = np.bincount(buckets.ravel(), np.repeat(2 * labels - 1, buckets.shape[1]), WORD_BUCKETS)
+    votes[0], sightings = 0, np.bincount(buckets.ravel(), minlength=WORD_BUCKETS)
+    return np.divide(votes, sightings, np.zeros(WORD_BUCKETS), where=sightings >= _MIN_SIGHTINGS).round(2)
+
+
+def fit_word_forest(
+    values: np.ndarray, labels: np.ndarray, n_words: int, n_trees: int, depth: int, seed: int = 0
+) -> WordForest:
+    """Learn the leanings of the words, and then the trees."""
+    buckets = values[:, -n_words:].astype(int)
+    leanings = _leanings(buckets, labels)
+    own = leanings[buckets]
+    seen = np.column_stack([values[:, :-n_words], own[:, 0], own.max(axis=1), own.min(axis=1)])
+    return WordForest(fit_forest(seen, labels, n_trees, depth, seed), leanings, n_words)
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds."""
     return (1 + np.tanh(margins / 2)) / 2

@@ -38,6 +38,33 @@ CODE = [
     "secret_name: payment-service-config",
     "api_key: <your-api-key>",
 ]
+MORE_CODE = [
+    "CREATE USER report WITH PASSWORD '«m4Jv8Qs2Ld7k»';",
+    "Your temporary passcode is «Birch7742lane».",
+    "PGPASSWORD=«t9Hc3Vn6Qa1z» psql -h warehouse",
+    'client.setAccessToken("«c07e5b93a1d84f26b8e4d2a79c31f605»");',
+    "machine ftp.example.org login anna password «Gq5zR8wN2xTe»",
+    "  - SESSION_SECRET=«Yb3Kd8Wq1Zr6Nv4Tx9Lm2Hs7Pc5Fj0Ga»",
+    "wifi password: «Kastanie88Weg»",
+    "//registry.example.org/:_authToken=«2f6a9c14-7e3b-4d58-b1a0-8c5e7d93f462»",
+    "I reset her password to «Lumi2024sadu!» this morning",
+    "amqp://worker:«Zp6Tn1Bq8Ks3»@queue.example.org:5672/jobs",
+    "Authorization: Basic «bWFkZTp1cC1mb3ItdGhlLXRlc3Q5OQ==»",
+    "$db_pass = '«e7Wm2Xc9Rk4b»';",
+    "keytool -list -storepass «Vh8q2Ld5Nz7c» -keystore app.jks",
+    "signing_key: «8d1f4b7a02c95e36d7a8b0f1c4e69523»",
+    "mongosh -u admin -p «Ux4Ge9Tb2Mw7» inventory",
+    "image: registry.example.org/app@sha256:4c8e1d7b95a2f0634be7c19d82a5f3e06b4d7a91c2e8f5037a6b1d94c0e2f857",
+    "The laptop is a ThinkBook14G2 with 16 GB.",
+    "git checkout -b release2025q1",
+    "password_min_length: 12",
+    "trace_id=7a3e91c5d2b84f60a1c7e5d93b2f8046 status=200",
+    "Booking reference is K7QZ42MB, seat 14C.",
+    "the password is incorrect, please try again",
+    "key = settings.get_signing_key()",
+    "Content-Type: application/x-www-form-urlencoded",
+    'ETag: "5e2b8c41f7a93d06b2c4e81a7f59d3c0"',
+]
 PROSE = [
     "You can reach Maria at «maria.tamm@example.org» or on «+372 5555 0142».",
     "Tel. «(212) 555-0187», fax «(212) 555-0188»",
@@ -61,8 +88,8 @@ PROSE = [
     "The constant is 6.02214076 times ten to the 23rd.",
 ]
 SCANS = {
-    "secrets": (CODE, lambda docs: scan_secrets(docs, starter_secret_model(docs.sparkSession))),
-    "pii_spans": (PROSE, lambda docs: redact_pii(docs, starter_pii_model(docs.sparkSession))),
+    "secrets": lambda docs: scan_secrets(docs, starter_secret_model(docs.sparkSession)),
+    "pii_spans": lambda docs: redact_pii(docs, starter_pii_model(docs.sparkSession)),
 }
 
 
@@ -70,10 +97,9 @@ def marked_spans(line: str) -> list[range]:
     return [range(m.start() - 2 * n, m.end() - 2 * n - 2) for n, m in enumerate(re.finditer("«[^»]*»", line))]
 
 
-@pytest.mark.parametrize("column", SCANS)
-def test_most_marked_values_are_covered_and_most_findings_are_marked(spark, column, record_property):
-    lines, scan = SCANS[column]
-    found = in_order(scan(documents(spark, [re.sub("[«»]", "", line) for line in lines])), column)
+@pytest.mark.parametrize(("column", "lines"), [("secrets", CODE), ("secrets", MORE_CODE), ("pii_spans", PROSE)])
+def test_most_marked_values_are_covered_and_most_findings_are_marked(spark, column, lines, record_property):
+    found = in_order(SCANS[column](documents(spark, [re.sub("[«»]", "", line) for line in lines])), column)
     covered, justified = [], []
     for wanted, spans in zip(map(marked_spans, lines), found):
         covered += [all(any(span.start <= at < span.end for span in spans) for at in value) for value in wanted]
