@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airskill.jobs.merge import store_changed_days
+from airskill.jobs.merge import upsert_days
 from airskill.operators import imports
 from airskill.operators.facts import upsert_facts
 from airskill.schemas import DIMENSIONS, FACT_KEY
@@ -40,6 +40,11 @@ def import_facts(warehouse: Warehouse, imported: DataFrame, as_of: datetime | No
 
     _set_aside(warehouse.quarantined_imports, judged.where(F.col("outcome").isNotNull()))
     new = offered.where(~F.col("is_stored")).select(*FACT_KEY, "value")
+
+    def add_new(stored: DataFrame) -> DataFrame:
+        # A merge may have filled some of the keys since they were judged.
+        return upsert_facts(stored, new.join(stored, FACT_KEY, "left_anti"), with_change=True)
+
     if growing := table.partitions_of(new):
-        store_changed_days(warehouse, upsert_facts(table.read(growing), new, with_change=True), as_of)
+        upsert_days(warehouse, growing, add_new, as_of)
     return imports.import_outcomes(judged, offered, table.read(days))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airskill.domain import LOCAL_ZONE
 from airskill.functions.levels import index_level_sql
 from airskill.functions.times import hour_start
-from airskill.jobs.merge import store_changed_days
+from airskill.jobs.merge import upsert_days
 from airskill.jobs.scores import current_metrics
 from airskill.operators.facts import upsert_facts
 from airskill.operators.index import index_match, overall_index, pollutant_index
@@ -66,8 +66,7 @@ def store_mart(warehouse: Warehouse, facts: DataFrame, dim_station: DataFrame, d
     warehouse.dim_indicator.replace(dim_indicator)
     table, given = warehouse.hourly_facts, facts.select(FACT_COLUMNS)
     if table.is_written():
-        table.recover()
-        store_changed_days(warehouse, upsert_facts(table.read(table.partitions_of(given)), given, with_change=True))
+        upsert_days(warehouse, table.partitions_of(given), lambda stored: upsert_facts(stored, given, with_change=True))
     else:
         table.replace(given.withColumn("observed_at", F.lit(None)))
 

@@ -1,12 +1,12 @@
 """Merging staged runs into the stored fact table.
 
 A merge reads only the days that its batch touches, rewrites only those of them that change, and enters these in the
-log ``fact_changes``. Merging a batch again therefore writes nothing.
+log ``fact_changes``. Merging a batch again therefore writes nothing. A merge that another one overtakes starts over.
 """
 
 import logging
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -75,6 +75,18 @@ def store_changed_days(
     return days
 
 
+def upsert_days(
+    warehouse: Warehouse,
+    days: Collection[str],
+    upsert: Callable[[DataFrame], DataFrame],
+    as_of: datetime | None = None,
+    worth_storing: Collection[str] = LOGGED_COUNTS,
+) -> list[str]:
+    """:func:`store_changed_days` for ``upsert(the stored facts of the days)``, as these are when it commits."""
+    table = warehouse.hourly_facts
+    return table.revise(lambda: store_changed_days(warehouse, upsert(table.read(days)), as_of, worth_storing))
+
+
 def merge_batches(
     warehouse: Warehouse,
     measurements: DataFrame,
@@ -115,8 +127,7 @@ def merge_batches(
     rejected = [rejection.observation_type for rejection in rejections]
     if days := {result.day for result in results if result.observation_type not in rejected}:
         accepted = observations.where(~F.col("observation_type").isin(rejected))
-        upserted = facts.upsert_facts(warehouse.hourly_facts.read(days), accepted, with_change=True)
-        store_changed_days(warehouse, upserted, as_of)
+        upsert_days(warehouse, days, partial(facts.upsert_facts, batch=accepted, with_change=True), as_of)
     return rejections
 
 
@@ -150,9 +161,9 @@ def fold_observations(warehouse: Warehouse, observations: DataFrame, as_of: date
     days, runs = {target.day for target in targets} - {None}, {target.run for target in targets} - {None}
     warehouse.quarantined_facts.merge(judged.where(~known), partial(overwrite_rows, keys=OBSERVATION_KEY), runs)
     if days:
-        upserted = facts.upsert_newer_facts(warehouse.hourly_facts.read(days), judged.where(known), with_change=True)
+        upsert = partial(facts.upsert_newer_facts, observations=judged.where(known), with_change=True)
         # The rest of a run may come later, and is then held against the exact time that is stored.
-        store_changed_days(warehouse, upserted, as_of, [*LOGGED_COUNTS, "n_retimed"])
+        upsert_days(warehouse, days, upsert, as_of, [*LOGGED_COUNTS, "n_retimed"])
 
 
 def release_quarantine(warehouse: Warehouse, as_of: datetime | None = None) -> list[int]:

@@ -5,7 +5,8 @@ table is as it was, and after it the write counts as a whole. Its files then cha
 writer stops on the way, readers take what is left from ``_committed``, and the next writer finishes the renames.
 
 Replaced folders that this process wrote itself are removed. Any others stay under ``_replaced``, for a retention
-policy to expire. There must be one writing process per table at a time, on a file system with atomic renames.
+policy to expire. The file system must have atomic renames. A writer that was overtaken by another starts over, but
+nothing locks a table, so two processes must not commit to it in the same instant.
 """
 
 import threading
@@ -13,6 +14,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 from enum import StrEnum
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,9 @@ from airskill.sources import files
 
 INCOMING, COMMITTED, REPLACED = "_incoming", "_committed", "_replaced"
 SUCCESS_MARK = "_SUCCESS"
+ATTEMPTS = 3
+
+Result = TypeVar("Result")
 
 # Threads of one job write different tables, but any of them may start a recovery of all.
 _turn = threading.RLock()
@@ -31,6 +36,10 @@ class TableUnavailable(Exception):
     """A job needs a table that was never written, has lost its folder, or will not stay still."""
 
 
+class _Overtaken(Exception):
+    """Another writer has committed since the rows that a write derives from were read."""
+
+
 class Change(StrEnum):
     """What the files of a write take the place of."""
 
@@ -54,6 +63,7 @@ class TableFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self.after_rename: Callable[[], None] = lambda: None
+        self._read_by_thread: dict[int, tuple] = {}
 
     def side(self, side: str, write: str = "") -> str:
         """The folder of the table's incoming, committed or replaced files, or that of one write within it."""
@@ -82,6 +92,27 @@ class TableFolder:
                     self._rename(emptied, f"{self.side(REPLACED, write)}/{COMMITTED}")
         return write is not None
 
+    def revise(self, read_and_write: Callable[[], Result]) -> Result:
+        """Call a step that reads this table and then writes it once, and again if another writer came in between.
+
+        Committing rows that derive from an earlier state would silently undo the other's write.
+        """
+        for _ in range(ATTEMPTS):
+            with _turn:
+                self.recover()
+                self._read_by_thread[threading.get_ident()] = self._state()
+            try:
+                return read_and_write()
+            except _Overtaken:
+                continue
+            finally:
+                self._read_by_thread.pop(threading.get_ident(), None)
+        raise TableUnavailable(f"{self.path} was changed by other writers during {ATTEMPTS} attempts")
+
+    def _state(self) -> tuple:
+        """A value that every commit changes."""
+        return files.modified_at(self.spark, self.path), self._progress()
+
     def _new_write(self, change: Change) -> str:
         return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}.{change}"
 
@@ -93,6 +124,9 @@ class TableFolder:
         write_id = next(map(_write_id, names), None)
         with _turn:
             self.recover()
+            if (state := self._read_by_thread.pop(threading.get_ident(), None)) and state != self._state():
+                files.remove_folder(self.spark, incoming)
+                raise _Overtaken
             own = [part for part in parts if self._is_own(part)]
             if self._is_one_rename(incoming, parts):
                 self._rename(incoming + parts[0], self.path + parts[0])
@@ -151,7 +185,7 @@ class TableFolder:
 
         It is called again if another process renames files meanwhile, since a listing could then miss some.
         """
-        for _ in range(3):
+        for _ in range(ATTEMPTS):
             before = self._progress()
             result = use(self._paths(wanted, *before[1:]))
             if self._progress() == before:

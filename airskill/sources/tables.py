@@ -81,8 +81,8 @@ class Table(TableFolder):
         self._commit(write)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Make ``change(stored rows)`` the whole content."""
-        self.replace(change(self.read()))
+        """Make ``change(stored rows)`` the whole content, without undoing a write that came in between."""
+        self.revise(lambda: self.replace(change(self.read())))
 
     def _scan(self, parts: Sequence[str], schema: str) -> DataFrame:
         def read(paths: dict[str, list[str]]) -> DataFrame:
@@ -156,7 +156,7 @@ class PartitionedTable(Table):
         """
         touched = self.partitions_of(batch) if touched is None else sorted(touched)
         if touched:
-            self.replace_partitions(combine(self.read(touched), batch), touched)
+            self.revise(lambda: self.replace_partitions(combine(self.read(touched), batch), touched))
         return touched
 
     def within(self, rows: DataFrame, partitions: Collection) -> DataFrame:
