@@ -90,10 +90,11 @@ def staged_observations(measurements: DataFrame, forecasts: DataFrame, dim_indic
 
 
 def stack_feeds(measurements: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Both staged feeds as one table or stream of observations, forecasts still under their ``indicator_code``."""
-    uncoded = forecasts.withColumn("indicator_id", F.lit(None))
-    forecast = _observations(uncoded, FORECAST, "forecast_at", F.col("value"), "indicator_code")
-    return measured_observations(measurements).unionByName(forecast, allowMissingColumns=True)
+    """Both feeds as one table or stream of observations with ``loaded_at``, forecasts still by ``indicator_code``."""
+    uncoded, clamped = forecasts.withColumn("indicator_id", F.lit(None)), clamp_noise(F.col("value"), NOISE_TOLERANCE)
+    measured = _observations(measurements, MEASURED, "measured_at", clamped, "loaded_at")
+    forecast = _observations(uncoded, FORECAST, "forecast_at", F.col("value"), "loaded_at", "indicator_code")
+    return measured.unionByName(forecast, allowMissingColumns=True)
 
 
 def stacked_observations(stacked: DataFrame, dim_indicator: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def stacked_observations(stacked: DataFrame, dim_indicator: DataFrame) -> DataFr
     codes = dim_indicator.select(F.col("indicator_id").alias("coded"), F.col("forecast_code").alias("indicator_code"))
     joined = lookup_join(stacked, codes, ["indicator_code"], "observed_at", "left")
     kept = joined.where((F.col("observation_type") == MEASURED) | F.col("coded").isNotNull())
-    return kept.withColumn("indicator_id", F.coalesce("coded", "indicator_id")).drop("coded", "indicator_code")
+    return kept.withColumn("indicator_id", F.coalesce("coded", "indicator_id")).drop("coded", "indicator_code", "loaded_at")
 
 
 def source_of_observation() -> Column:

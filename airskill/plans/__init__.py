@@ -21,6 +21,7 @@ AREAS = (
     "catalogs",
     "steps",
     "warehouse",
+    "reconciliation",
     "streams",
 )
 

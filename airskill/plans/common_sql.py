@@ -68,6 +68,21 @@ winners AS (
     QUALIFY row_number() OVER (PARTITION BY {FACT_KEY} ORDER BY source_run_id DESC, observed_at DESC) = 1)"""
 
 
+def reconciled(stored: str, offered: str) -> str:
+    """A query of the newest ``offered`` observation of each fact key beside the newest ``stored`` one."""
+    newest = f"QUALIFY row_number() OVER (PARTITION BY {FACT_KEY} ORDER BY source_run_id DESC, observed_at DESC) = 1"
+    return f"""
+SELECT {FACT_KEY}, o.source_run_id AS offered_run_id, o.value AS offered_value,
+       s.source_run_id AS stored_run_id, s.value AS stored_value,
+       CASE WHEN s.ts_hour IS NULL THEN 'missing'
+            WHEN s.source_run_id > o.source_run_id
+              OR s.source_run_id = o.source_run_id AND s.observed_at > o.observed_at THEN 'superseded'
+            WHEN s.value IS NOT DISTINCT FROM o.value THEN 'current'
+            WHEN s.source_run_id = o.source_run_id THEN 'conflicting'
+            ELSE 'outdated' END AS state
+FROM (FROM {offered} {newest}) o LEFT JOIN (FROM {stored} {newest}) s USING ({FACT_KEY})"""
+
+
 def elements(array: str) -> str:
     """Select-list items that unnest a JSON array into ``position``, from 0, and ``item``."""
     items = f"CASE WHEN json_type({array}) = 'ARRAY' THEN json_extract({array}, '$[*]') END"

@@ -38,6 +38,13 @@ def stream_pair_updates(spark: SparkSession, data_dir: str, times: Sequence[date
     return job.updates()
 
 
+def stream_late_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both staged feeds into hourly pairs, and return the hours for which a row came too late to count."""
+    job = LiveComparison(new_warehouse(spark, data_dir, "load_runs", "dim_indicator"))
+    _backfill(job, data_dir, *STAGING)
+    return job.late_hours()
+
+
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded measurement responses, and return the readings of the good ones."""
     job = PayloadIngest(new_warehouse(spark, data_dir))

@@ -1,6 +1,6 @@
 """The final results of :mod:`airskill.plans.streams` in DuckDB SQL."""
 
-from airskill.plans.common_sql import CLAMPED_VALUE, LEVELS, SUCCESSFUL_ROWS, observations, winners
+from airskill.plans.common_sql import CLAMPED_VALUE, LEVELS, SUCCESSFUL_ROWS, observations, reconciled, winners
 from airskill.plans.steps_sql import PARSE_MEASUREMENTS
 from airskill.plans.warehouse_sql import REPLAY_STAGED_RUNS
 
@@ -41,6 +41,14 @@ SELECT dense_rank() OVER (ORDER BY step) AS update_id, station_id, indicator_id,
        measured_value, forecast_value, diff, abs_error
 FROM changes WHERE change IS NOT NULL"""
 
+STREAM_LATE_HOURS = f"""
+WITH {_TIMELY_ROWS},
+late_measurements AS (SELECT * FROM good_measurements WHERE measured_at < loaded_at - INTERVAL 192 HOUR),
+late_forecasts AS (SELECT * FROM good_forecasts WHERE forecast_at < loaded_at - INTERVAL 192 HOUR),
+timely AS (WITH {observations("timely_measurements", "timely_forecasts")} FROM observations),
+late AS (WITH {observations("late_measurements", "late_forecasts")} FROM observations)
+{reconciled("timely", "late")}"""
+
 STREAM_PAYLOAD_INGEST = f"SELECT * EXCLUDE (raw) FROM ({PARSE_MEASUREMENTS})"
 
 STREAM_RUNNING_METRICS = f"""

@@ -3,11 +3,13 @@
 The folder is either a warehouse or holds one ``<table>.parquet`` per table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airskill.functions.times import utc_date
 from airskill.operators.relational import select_members
 from airskill.operators.series import Selection, select_stations
 from airskill.schemas import FACT_COLUMNS, TABLES
@@ -33,6 +35,13 @@ def read_selected_facts(spark: SparkSession, data_dir: str, selection: Selection
     return select_members(facts, "indicator_id", selection.indicator_ids).select(FACT_COLUMNS)
 
 
+def read_fact_days(spark: SparkSession, data_dir: str, days: Collection[str]) -> DataFrame:
+    """The facts of some UTC days, given as ISO text, with all stored columns. A warehouse opens no other day."""
+    facts = scan_table(spark, data_dir, "hourly_facts")
+    day = F.col("day") if "day" in facts.columns else utc_date("ts_hour")
+    return facts.where(day.isin([F.lit(name).cast("date") for name in days])).drop("day")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Scan several tables."""
     return [read_layer(spark, data_dir, table) for table in tables]

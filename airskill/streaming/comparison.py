@@ -1,13 +1,17 @@
 """Keeping each hour's pair of measurement and forecast current, and telling others of every new or revised one."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airskill.domain import FORECAST, LATENESS_HOURS, MEASURED
+from airskill.domain import FORECAST, LATENESS_HOURS, MEASURED, SUCCESS
 from airskill.functions.times import HOUR_SECONDS, utc_date
-from airskill.operators.relational import complete_rows
+from airskill.operators.facts import stacked_observations
+from airskill.operators.reconciliation import reconcile
+from airskill.operators.relational import complete_rows, overwrite_rows
 from airskill.operators.series import with_errors
-from airskill.schemas import PAIR_KEY
+from airskill.schemas import OBSERVATION_KEY, PAIR_KEY, STORED_FACTS
 from airskill.session import cached
 from airskill.sources import files
 from airskill.sources.tables import ByDay, ByNumber, PartitionedTable
@@ -47,9 +51,9 @@ class LiveComparison(BothFeedsJob):
     """Emits a pair once both sides exist, and again whenever a later load changes one of its values.
 
     The newest version of each side is kept in the stored table, so the feeds may land in any order and at any
-    pace. Only rows that are more than ``lateness_hours`` old when loaded are ignored. Hours beyond that bound
-    are thereby final: their days are never read again, and no state is held for them. A day is rewritten only if a
-    batch has something newer for it.
+    pace. Only rows that are more than ``lateness_hours`` old when loaded do not count, and are set aside in ``late``.
+    Hours beyond that bound are thereby final: no batch reads their days again, and no state is held for them. A day
+    is rewritten only if a batch has something newer for it.
 
     A batch emits its pairs before it stores its hours. If it is stopped in between, the emitted pairs are stored
     first when the job resumes, so the repeated batch finds nothing to emit again.
@@ -62,10 +66,14 @@ class LiveComparison(BothFeedsJob):
         self.lateness_hours = lateness_hours
         self.hours = PartitionedTable(self.spark, f"{self.folder}/hours", _HOURS, ByDay("ts_hour"), PAIR_KEY)
         self.emitted = PartitionedTable(self.spark, f"{self.folder}/updates", _UPDATES, ByNumber("update_id"), PAIR_KEY)
+        self.late = PartitionedTable(self.spark, f"{self.folder}/late", STORED_FACTS, ByNumber("source_run_id"))
 
-    def landed(self, table: str, time_column: str) -> DataFrame:
-        age = F.unix_micros("loaded_at") - F.unix_micros(time_column)
-        return self.landing.stream(table).where(age <= self.lateness_hours * HOUR_SECONDS * 1_000_000)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        age = F.unix_micros("loaded_at") - F.unix_micros("observed_at")
+        is_late = age > self.lateness_hours * HOUR_SECONDS * 1_000_000
+        late = stacked_observations(batch.where(is_late), self.warehouse.dim_indicator.read())
+        self.late.merge(late, partial(overwrite_rows, keys=OBSERVATION_KEY))
+        super().store(batch.where(~is_late), batch_id)
 
     def fold(self, observations: DataFrame, occasion: str) -> None:
         version = F.struct("source_run_id", "observed_at", "value")
@@ -86,6 +94,18 @@ class LiveComparison(BothFeedsJob):
     def result(self) -> DataFrame:
         return with_errors(complete_rows(self.hours.read(), _SIDES).select(*PAIR_KEY, *_values()))
 
+    def late_hours(self) -> DataFrame:
+        """What the lateness bound has cost: each hour and side with a late row of a successful run, and its ``state``.
+
+        The states are those of :func:`~airskill.operators.reconciliation.reconcile`. Many that are ``missing`` or
+        ``outdated`` speak for a wider bound. Only the days that have late rows are read.
+        """
+        judged, runs = self._with_outcome(self.late.read())
+        hours = self.hours.read(self.hours.partitions_of(self.late.read(runs[SUCCESS])))
+        sides = complete_rows(hours.unpivot(PAIR_KEY, list(_SIDES), "observation_type", "version"), ["version"])
+        stored = sides.select(*PAIR_KEY, "observation_type", "version.*")
+        return reconcile(stored, judged.where(F.col("outcome") == SUCCESS))
+
     def updates(self, after: int = 0) -> DataFrame:
         """The pairs emitted after an ``update_id``, which counts the batches that emitted any. No others are read.
 

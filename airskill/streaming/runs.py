@@ -71,12 +71,8 @@ class BothFeedsJob(ObservationJob):
 
     needs = ("dim_indicator",)
 
-    def landed(self, table: str, time_column: str) -> DataFrame:
-        """The stream of a staging table's rows that count."""
-        return self.landing.stream(table)
-
     def stream(self) -> DataFrame:
-        return stack_feeds(self.landed("stg_measurements", "measured_at"), self.landed("stg_forecasts", "forecast_at"))
+        return stack_feeds(self.landing.stream("stg_measurements"), self.landing.stream("stg_forecasts"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         super().store(stacked_observations(batch, self.warehouse.dim_indicator.read()), batch_id)
