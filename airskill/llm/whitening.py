@@ -7,21 +7,28 @@ No vector is shuffled, and what is collected or broadcast depends on the dimensi
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from airskill.functions.text import named
 from airskill.llm.eigen import leading_eigenpairs
-from airskill.llm.execution import slices, with_computed
+from airskill.llm.execution import slices, stored, with_computed
 from airskill.llm.vectors import as_matrix, as_vectors, is_usable
+from airskill.session import literal_table
 
 # A covariance or a full projection of this dimension takes 128 MB.
 MAX_DIMENSION = 4096
 
+_MODEL = (
+    "n bigint, whole_sums array<decimal(38,0)>, sums array<double>, "
+    "components array<double>, variances array<double>, total_variance double"
+)
+
 
 @dataclass(frozen=True)
 class Centre:
@@ -116,6 +123,29 @@ def fit_whitening(rows: DataFrame, n_components: int, column: str = "embedding")
     return Whitening(centre, components, variances, float(matrix.trace()))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write a model to a new Parquet folder, so that vectors that come later are whitened into the same space."""
+    sums = model.centre.sums
+    is_whole = all(isinstance(total, int) for total in sums)
+    row = {
+        "n": model.centre.n,
+        "whole_sums": list(map(Decimal, sums)) if is_whole else None,
+        "sums": None if is_whole else sums,
+        "components": model.components.ravel(),
+        "variances": model.variances,
+        "total_variance": model.total_variance,
+    }
+    literal_table(spark, _MODEL, [row]).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that :func:`save_whitening` wrote, bit for bit."""
+    row = spark.read.schema(_MODEL).parquet(path).first()
+    sums = tuple(row.sums if row.whole_sums is None else map(int, row.whole_sums))
+    components = np.reshape(row.components, (len(row.variances), len(sums)))
+    return Whitening(Centre(row.n, sums), components, np.array(row.variances), row.total_variance)
+
+
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
     """Add ``whitened``: the centred vector along each component of the model, over the root of its variance.
 
@@ -154,3 +184,25 @@ def scaled_deviation(vector: Column, centre: Centre) -> Column:
 
     offsets = F.transform(wholes, offset)
     return F.aggregate(offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+
+
+def whitened_components(rows: DataFrame, n_components: int) -> DataFrame:
+    """Fit all the integer vectors in ``embedding``, and give one row per ``vec_id`` and ``component``, from 1.
+
+    It has the number ``n`` of vectors, the :func:`scaled_deviation` as ``deviation``, the ``whitened`` value, the
+    share of variance ``explained`` and the :func:`identity_error` of all. Vectors count as in :func:`fit_whitening`:
+    an unusable one has no rows, a repeated one repeats them, and an empty table gives none. Other columns are ignored.
+    """
+    vectors = stored(rows.select("vec_id", "embedding")).where(is_usable(F.col("embedding")))
+    model = fit_whitening(vectors, n_components)
+    deviation = scaled_deviation(F.col("embedding"), model.centre).alias("deviation")
+    whitened = stored(whiten(vectors, model).select("vec_id", deviation, "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )

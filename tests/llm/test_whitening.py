@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from airskill.llm import queries, whitening
 from airskill.llm.eigen import count_below, leading_eigenpairs, tridiagonalize
 from airskill.llm.execution import read_table
-from airskill.llm.whitening import Centre, covariance, fit_whitening, identity_error, scaled_deviation, whiten
+from airskill.llm.whitening import (
+    Centre,
+    covariance,
+    fit_whitening,
+    identity_error,
+    load_whitening,
+    save_whitening,
+    scaled_deviation,
+    whiten,
+)
 from tests.building import table
 from tests.comparing import rows_of
 from tests.llm.corpora import with_clashes
@@ -62,7 +71,7 @@ def test_a_huge_offset_costs_no_precision_whatever_the_partitioning(spark):
 
 def test_the_report_is_that_of_a_dense_decomposition(spark, sample_dir):
     ids, given = zip(*rows_of(read_table(spark, sample_dir, "embeddings"), "vec_id", "embedding"))
-    x = np.floor(64 * np.array(given)).astype(np.int64) + 1_000_000
+    x = np.floor(64 * np.array(given)).astype(np.int64)
     n, matrix = len(x), np.cov(x.T, bias=True)
     values, vectors = (part[..., ::-1][..., :32] for part in np.linalg.eigh(matrix))
     expected = (x - x.mean(axis=0)) @ vectors / np.sqrt(values)
@@ -102,6 +111,20 @@ def test_the_report_has_no_component_without_variance(spark, tmp_path, vectors,
     assert found == [pytest.approx((1, 0), abs=1e-12)] * n_components * len(vectors)
 
 
+@pytest.mark.parametrize(
+    ("kind", "vectors"),
+    [("bigint", [[2**62, 1], [2**62 + 1, 5], [2**62, 2]]), ("double", [[0.1, 1.0], [0.7, -2.0]]), ("double", [])],
+)
+def test_a_saved_model_comes_back_bit_for_bit_and_is_not_overwritten(spark, tmp_path, kind, vectors):
+    model = fit_whitening(table(spark, f"vec_id bigint, embedding array<{kind}>", enumerate(vectors)), 2)
+    save_whitening(spark, model, path := f"{tmp_path}/model")
+    loaded = load_whitening(spark, path)
+    assert (loaded.centre, loaded.total_variance) == (model.centre, model.total_variance)
+    assert np.array_equal(loaded.projection, model.projection)
+    with pytest.raises(PySparkException, match="already exists"):
+        save_whitening(spark, model, path)
+
+
 def test_numbers_that_do_not_fit_and_bad_settings(spark, tmp_path, monkeypatch):
     far, near = (scaled_deviation(F.lit([2**31] * 2), Centre(1, (0, total))) for total in (0, 2**31))
     assert tuple(spark.range(1).select(far, near).first()) == (None, 2**62)
