@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airskill.llm.bpe import decode_tokens, encode_texts, load_vocabulary
-from airskill.llm.execution import read_table, stored
+from airskill.llm.execution import read_table
 from airskill.llm.jaccard import near_duplicate_components
 from airskill.llm.language import identify_language, train_language_model
 from airskill.llm.license_templates import BASE_NOTICES
@@ -17,8 +17,8 @@ from airskill.llm.repeats import remove_repeated_passages
 from airskill.llm.search import top_inner_products
 from airskill.llm.secrets import scan_secrets, starter_secret_model
 from airskill.llm.token_counts import count_tokens, load_piece_counter
-from airskill.llm.vectors import is_usable, quantized
-from airskill.llm.whitening import fit_whitening, identity_error, scaled_deviation, whiten
+from airskill.llm.vectors import quantized
+from airskill.llm.whitening import whitened_components
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -152,27 +152,12 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector along its 32 leading components, from whole steps of 1/64 that are shifted by a million."""
-    usable = read_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
-    vectors = stored(usable.select("vec_id", quantized(F.col("embedding"), 64, 1_000_000).alias("embedding")))
-    model = fit_whitening(vectors, n_components=32)
-    deviation = scaled_deviation(F.col("embedding"), model.centre).alias("deviation")
-    whitened = stored(whiten(vectors, model).select("vec_id", deviation, "whitened"))
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
-        "vec_id",
-        (F.col("place") + 1).alias("component"),
-        F.lit(model.centre.n).cast("long").alias("n"),
-        "deviation",
-        "whitened",
-        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
-        F.lit(identity_error(whitened)).alias("identity_error"),
-    )
+    """Each vector along its 32 leading components, from whole steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantized(F.col("embedding"), 64))
+    return whitened_components(vectors, n_components=32)
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five negatives for each of the five positives of every hundredth vector, with every seventh label moved on."""
-    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
-    moved = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
-    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", moved)
-    anchors = vectors.where(vec_id % 100 == 0)
-    return mine_hard_negatives(anchors, vectors, n_positives=5, n_negatives=5, window=(0.8, 1.0), steps=256)
+    """Five negatives for each of the five positives of every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % 100 == 0), vectors)

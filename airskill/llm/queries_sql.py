@@ -49,8 +49,7 @@ QUALIFY rank <= 20
 
 HARD_NEGATIVES = """
 WITH vectors AS (
-    SELECT DISTINCT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label::BIGINT + 1) % 10 ELSE label END AS label,
-           [floor(256 * x::DOUBLE) FOR x IN embedding] AS steps
+    SELECT DISTINCT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS steps
     FROM embeddings
     WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (

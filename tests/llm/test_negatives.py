@@ -63,13 +63,13 @@ def test_many_tiles_give_brute_force_with_ties_and_a_hot_label(spark, monkeypatc
         assert rows_of(mined) == brute_force(rows[::5], rows, 3, 4, percents) != []
 
 
-def test_the_report_on_window_ends_moved_labels_and_unusable_uneven_and_repeated_rows(spark, tmp_path):
+def test_the_report_on_window_ends_and_unusable_uneven_and_repeated_rows(spark, tmp_path):
     def scoring(key: int | None, score: int, label: int | None) -> tuple:
         return key, [score / 256], label
 
-    anchors = [(0, [1 / 256, 0.0], 9)] * 2 + [scoring(100, 1, 5), scoring(200, 1, None)]
+    anchors = [(0, [1 / 256, 0.0], 0)] * 2 + [scoring(100, 1, 5), scoring(200, 1, None)]
     positives = [scoring(1, 101, 0), scoring(2, 0, 0), scoring(3, -10, 0)]
-    others = [scoring(4, 102, 1), scoring(7, 101, 0), scoring(6, 80, 1), (8, [], 1), scoring(9, -9, 1)]
+    others = [scoring(4, 102, 1), scoring(7, 101, 1), scoring(6, 80, 1), (8, [], 1), scoring(9, -9, 1)]
     others += [scoring(5, 81, 1)] * 2
     unusable = [scoring(10, 90, None), scoring(None, 90, 1), (11, None, 1), (12, [0.35, None], 1), (13, [np.nan], 1)]
     table(spark, VECTORS, anchors + positives + others + unusable).write.parquet(f"{tmp_path}/embeddings.parquet")
