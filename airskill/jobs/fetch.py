@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airskill.domain import LOOK_BACK_DAYS, MONITORING_SOURCE, POLLUTANTS
 from airskill.jobs.load import Load, Run, feed_of
+from airskill.operators.relational import in_tasks
 from airskill.operators.sequences import number_rows
 from airskill.session import scratch_folder
 from airskill.sources.requests import Transport, fetch_payloads, forecast_requests, measurement_requests
@@ -19,6 +20,8 @@ from airskill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 CHUNK_REQUESTS = 2000
+# A run's answers compress into so few files that one task would decode them all.
+ANSWERS_PER_TASK = 2000
 
 # A payload id is its run id followed by this many bits for the request's number in the run.
 _REQUEST_BITS = 36
@@ -103,7 +106,7 @@ def fetch_and_load(
     load.open([opened])
     with load.failing_on_error([opened]):
         answers = record_answers(warehouse.tables[feed.raw_table], run_id, requests, transport, max_in_flight)
-        decoded, (run,) = load.judge(answers, [opened])
+        decoded, (run,) = load.judge(in_tasks(answers, "payload_id", per_task=ANSWERS_PER_TASK), [opened])
         load.stage(decoded, [run])
     load.close([run])
     if run.error:

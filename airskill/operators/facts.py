@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from airskill.domain import FORECAST, FORECAST_SOURCE, MEASURED, MONITORING_SOURCE, NOISE_TOLERANCE, SUCCESS
 from airskill.functions.numbers import clamp_noise
 from airskill.functions.times import hour_bucket, instant, utc_date
-from airskill.operators.relational import keep_first, keep_last, lookup_join, select_members, with_membership
+from airskill.operators.relational import (
+    in_tasks,
+    keep_first,
+    keep_last,
+    lookup_join,
+    select_members,
+    with_membership,
+)
 from airskill.schemas import FACT_KEY
 
 OnCollision = Literal["error", "latest"]
@@ -43,10 +50,19 @@ def latest_successful_batch(staging: DataFrame, runs: DataFrame, source: str) ->
 
 
 def append_staging(
-    existing: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str], loaded_at: datetime
+    existing: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    loaded_at: datetime,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Insert or ignore: add the first row by ``order`` of each key in ``batch`` that is not staged yet."""
-    new = keep_first(batch, keys, order).join(existing.select(*keys), list(keys), "left_anti")
+    """Insert or ignore: add the first row by ``order`` of each key in ``batch`` that is not staged yet.
+
+    A caller that knows the size of the batch saves a pass by giving it as ``n_rows``.
+    """
+    firsts = keep_first(in_tasks(batch, *keys, n_rows=n_rows), keys, order)
+    new = firsts.join(existing.select(*keys), list(keys), "left_anti")
     return existing.unionByName(new.withColumn("loaded_at", instant(loaded_at)).select(existing.columns))
 
 

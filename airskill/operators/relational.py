@@ -1,5 +1,6 @@
 """General selections, rankings and merges that the other operators are built from."""
 
+import math
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,21 @@ from airskill.session import fits_broadcast
 SALTS = 16
 # Spark trims ranked rows before the shuffle only up to this rank.
 TRIMMED_RANKS = 1000
+# Sorting or grouping so many narrow rows takes about 100 MB.
+ROWS_PER_TASK = 500_000
+
+
+def in_tasks(rows: DataFrame, *keys: Column | str, n_rows: int | None = None, per_task: int | None = None) -> DataFrame:
+    """Shuffle by ``keys`` into tasks of about ``per_task`` rows at most, by default ``ROWS_PER_TASK``.
+
+    Spark sizes tasks by compressed bytes, and readings compress so well that a task would get many millions of them.
+    Aggregates, windows and joins on ``keys`` use this shuffle instead of their own. The rows are counted at once,
+    unless ``n_rows`` tells their number.
+    """
+    n_tasks = math.ceil((rows.count() if n_rows is None else n_rows) / (per_task or ROWS_PER_TASK))
+    if n_tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def select_members(rows: DataFrame, column: str, values: Collection | DataFrame | None) -> DataFrame:
