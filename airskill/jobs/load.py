@@ -162,7 +162,9 @@ class Load:
         staging, rows = self.warehouse.tables[self.feed.staging_table], None
         if good := [run.run_id for run in runs if run.error is None]:
             entries, key = self.feed.parse(select_members(decoded, "run_id", good)), ["run_id", *self.feed.key]
-            rows = append_staging(staging.read([]), entries, key, ["payload_id", "position"], self.started_at)
+            sizes = [run.rows_offered for run in runs if run.error is None]
+            n_rows = None if None in sizes else sum(sizes)
+            rows = append_staging(staging.read([]), entries, key, ["payload_id", "position"], self.started_at, n_rows)
         staging.replace_partitions(rows, [run.run_id for run in runs], rebalance=False)
 
     def close(self, runs: Sequence[Run], breakdown: str | None = None) -> None:

@@ -61,3 +61,13 @@ def test_a_fetched_run_is_staged_in_bounded_tasks(spark, warehouse, small_tasks)
     staged = warehouse.stg_forecasts.read()
     assert run.rows_offered == staged.count() == 3000
     assert most_in_one(staged, F.input_file_name()) < 2 * PER_TASK
+
+
+def test_readings_are_staged_in_bounded_tasks_and_the_first_answer_wins(spark, warehouse, small_tasks):
+    times = [at(minute / 60).strftime("%Y-%m-%d %H:%M:%S") for minute in range(1500)]
+    answers = [measurement_response(number, 7, [(time, number) for time in times]) for number in (2, 1)]
+    load.audited_load(warehouse, load.MEASUREMENTS, table(spark, "measurement_payloads", answers), at(30))
+    staged = warehouse.stg_measurements.read()
+    assert rows_of(staged.groupBy("value").count()) == [(1.0, 1500)]
+    assert rows_of(warehouse.load_runs.read(), "status", "rows_loaded") == [("success", 3000)]
+    assert most_in_one(staged, F.input_file_name()) < PER_TASK
