@@ -71,3 +71,9 @@ def test_readings_are_staged_in_bounded_tasks_and_the_first_answer_wins(spark, w
     assert rows_of(staged.groupBy("value").count()) == [(1.0, 1500)]
     assert rows_of(warehouse.load_runs.read(), "status", "rows_loaded") == [("success", 3000)]
     assert most_in_one(staged, F.input_file_name()) < PER_TASK
+
+
+def test_forecasts_are_staged_in_bounded_tasks(spark, warehouse, small_tasks):
+    load.audited_load(warehouse, load.FORECASTS, long_forecasts(spark), at(12))
+    staged = warehouse.stg_forecasts.read()
+    assert staged.count() == 3000 and most_in_one(staged, F.input_file_name()) < 2 * PER_TASK
