@@ -46,7 +46,7 @@ LEFT JOIN dim_station ON dim_station.station_id = peak.station_id"""
 
 def mart_relations(facts: DataFrame, dim_station: DataFrame, dim_indicator: DataFrame) -> dict[str, DataFrame]:
     """The three tables and six analysis views of the mart, by their SQL names."""
-    pairs = comparison(facts)
+    pairs = comparison(facts, as_view=True)
     return {
         "dim_station": dim_station,
         "dim_indicator": dim_indicator,

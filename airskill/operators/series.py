@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airskill.domain import LOCAL_ZONE, MEASURED
 from airskill.functions.scores import varies
 from airskill.functions.times import instant, utc_date
-from airskill.operators.relational import complete_rows, select_members
+from airskill.operators.relational import complete_rows, in_tasks, select_members
 from airskill.operators.sequences import hour_block
 from airskill.schemas import PAIR_KEY, SERIES_KEY
 from airskill.session import literal_table
@@ -108,16 +108,21 @@ def with_errors(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"diff": diff, "abs_error": F.abs(diff)})
 
 
-def side_by_side(facts: DataFrame) -> DataFrame:
+def side_by_side(facts: DataFrame, as_view: bool = False) -> DataFrame:
     """One row per hour of a series: ``measured_value``, ``forecast_value``, and ``is_pair`` if both facts exist.
 
     The only shuffle keeps each block of a series' hours together. Aggregates per series therefore shrink
     the rows a thousandfold before they move again, and windows within a block need no shuffle at all. A
     self-join would scan twice and scatter every series over all tasks.
+
+    The facts are counted at once, to give every task a bounded share. ``as_view`` leaves that to Spark and reads
+    nothing yet, for results of which later filters will pick a small part.
     """
     is_measured, value = F.col("is_measured"), F.col("value")
     flagged = facts.select(*PAIR_KEY, "value", (F.col("observation_type") == MEASURED).alias("is_measured"))
-    hours = flagged.repartition(*SERIES_KEY, hour_block()).groupBy(*PAIR_KEY, hour_block().alias("block"))
+    block_key = [*SERIES_KEY, hour_block()]
+    blocks = flagged.repartition(*block_key) if as_view else in_tasks(flagged, *block_key)
+    hours = blocks.groupBy(*PAIR_KEY, hour_block().alias("block"))
     return hours.agg(
         F.max(F.when(is_measured, value)).alias("measured_value"),
         F.max(F.when(~is_measured, value)).alias("forecast_value"),
@@ -125,9 +130,9 @@ def side_by_side(facts: DataFrame) -> DataFrame:
     ).drop("block")
 
 
-def comparison(facts: DataFrame) -> DataFrame:
+def comparison(facts: DataFrame, as_view: bool = False) -> DataFrame:
     """One row per hour of a series that has both a measured and a forecast fact, even with null values."""
-    return with_errors(side_by_side(facts).where("is_pair").drop("is_pair"))
+    return with_errors(side_by_side(facts, as_view).where("is_pair").drop("is_pair"))
 
 
 def complete_pairs(pairs: DataFrame) -> DataFrame:

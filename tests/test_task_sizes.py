@@ -77,3 +77,26 @@ def test_forecasts_are_staged_in_bounded_tasks(spark, warehouse, small_tasks):
     load.audited_load(warehouse, load.FORECASTS, long_forecasts(spark), at(12))
     staged = warehouse.stg_forecasts.read()
     assert staged.count() == 3000 and most_in_one(staged, F.input_file_name()) < 2 * PER_TASK
+
+
+@pytest.fixture(scope="module")
+def network_dir(spark, tmp_path_factory):
+    tables = {"hourly_facts": FACTS, "dim_station": list(map(station, range(1, 41))), "dim_indicator": indicators()}
+    return write_tables(spark, str(tmp_path_factory.mktemp("network")), tables)
+
+
+PAIRING = [
+    "stuck_sensor_spells",
+]
+
+
+@pytest.mark.parametrize("name", PAIRING)
+def test_pairing_takes_as_many_tasks_as_the_facts_need(spark, network_dir, monkeypatch, name):
+    def result():
+        return rows_of(all_queries()[name](spark, network_dir))
+
+    expected = result()
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", PER_TASK)
+    found, n_tasks = with_widest_stage(spark, result)
+    assert expected and n_tasks >= len(FACTS) / PER_TASK
+    assert_same_rows(found, expected)
