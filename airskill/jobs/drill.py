@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airskill.operators.relational import in_tasks
 from airskill.session import materialize
 from airskill.sources.folders import TableFolder
 from airskill.sources.layers import read_layer
@@ -46,7 +47,10 @@ def compare_states(before: DataFrame, after: DataFrame, seen: DataFrame) -> Data
     """
     states = {"before": before, "after": after, "seen": seen}
     tagged = reduce(DataFrame.unionByName, (rows.withColumn("state", F.lit(name)) for name, rows in states.items()))
-    copies = tagged.groupBy(before.columns).agg(*(F.count_if(F.col("state") == name).alias(name) for name in states))
+    # Spark normalises floating-point keys before grouping, and would shuffle by them a second time.
+    exact = [column for column, kind in before.dtypes if kind not in ("float", "double")]
+    equal_rows = in_tasks(tagged, *(exact or before.columns)).groupBy(before.columns)
+    copies = equal_rows.agg(*(F.count_if(F.col("state") == name).alias(name) for name in states))
     is_seen = {name: F.count_if(F.col(name) != F.col("seen")) == 0 for name in ("before", "after")}
     return copies.agg(
         F.sum("before").alias("rows_before"),

@@ -15,6 +15,7 @@ from airskill.domain import FORECAST, FORECAST_SOURCE, MEASURED, MONITORING_SOUR
 from airskill.functions.numbers import clamp_noise
 from airskill.functions.times import hour_bucket, instant, utc_date
 from airskill.operators.relational import (
+    in_ranges,
     in_tasks,
     keep_first,
     keep_last,
@@ -167,11 +168,16 @@ def with_unknown_members(
 
 
 def _upsert(existing: DataFrame, batch: DataFrame, precedence: Column, with_change: bool) -> DataFrame:
-    """Per key the row of highest ``precedence``. The same aggregation tells how it differs from the stored one."""
+    """Per key the row of highest ``precedence``. The same aggregation tells how it differs from the stored one.
+
+    The rows of a key come from different files, so combining them before the shuffle would only widen them. They are
+    shuffled as they are, into ranges of days and series, from which the days can be written without moving again.
+    """
     details, is_new = [column for column in existing.columns if column not in FACT_KEY], F.col("is_new")
     offered = batch.withColumn("is_new", F.lit(True))
     both = existing.withColumn("is_new", F.lit(False)).unionByName(offered, allowMissingColumns=True)
-    merged = both.groupBy(*FACT_KEY).agg(
+    day = utc_date("ts_hour")
+    merged = in_ranges(both, day, *FACT_KEY).groupBy(day, *FACT_KEY).agg(
         *(F.max_by(column, precedence).alias(column) for column in details),
         *(F.max(F.when(~is_new, F.col(column))).alias(f"stored_{column}") for column in details),
         F.bool_and(is_new).alias("is_new"),

@@ -28,6 +28,13 @@ def in_tasks(rows: DataFrame, *keys: Column | str, n_rows: int | None = None, pe
     return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Like :func:`in_tasks`, but each task gets one range of ``order``, and so few of a table's folders to write."""
+    full_tasks, cores = rows.count() / ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism
+    # Idle cores get a share too, if that is a tenth of a full task at least.
+    return rows.repartitionByRange(max(1, math.ceil(full_tasks), min(cores, int(10 * full_tasks))), *order)
+
+
 def select_members(rows: DataFrame, column: str, values: Collection | DataFrame | None) -> DataFrame:
     """Rows whose ``column`` exactly equals one of ``values``: a collection, a table, or None for all."""
     if values is None:

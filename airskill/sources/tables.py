@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airskill.functions.times import utc_date
+from airskill.operators.relational import in_ranges
 from airskill.session import literal_table
 from airskill.sources import files
 from airskill.sources.folders import COMMITTED, INCOMING, SUCCESS_MARK, Change, TableFolder
@@ -166,9 +167,12 @@ class PartitionedTable(Table):
     def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         name = self.partitioning.name
         placed = self._conformed(rows).withColumn(name, self.partitioning.value())
-        placed = placed.hint("rebalance", name) if rebalance else placed
+        placed = self._rebalanced(placed) if rebalance else placed
         return placed.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
 
+    def _rebalanced(self, placed: DataFrame) -> DataFrame:
+        return placed.hint("rebalance", self.partitioning.name)
+
     def _write_partitions(self, rows: DataFrame | None, partitions: Collection, rebalance: bool = True) -> str:
         write = self._write(Change.PARTITIONS, None if rows is None else self._writer(rows, rebalance))
         incoming, parts = self.side(INCOMING, write), set(map(self._part, partitions))
@@ -208,6 +212,9 @@ class LoggedTable(PartitionedTable):
         days = dict(later.groupBy(F.col("day").cast("string")).agg(F.max("change_id")).collect())
         return max(days.values(), default=change_id), None if None in days else sorted(days)
 
+    def _rebalanced(self, placed: DataFrame) -> DataFrame:
+        return in_ranges(placed, self.partitioning.name, *self.sort_by)
+
     def _commit(self, write: str) -> None:
         if not write.endswith(Change.TABLE):
             days = (part.rpartition("=")[2] for part in self._entries(self.side(INCOMING, write)))

@@ -100,3 +100,15 @@ def test_pairing_takes_as_many_tasks_as_the_facts_need(spark, network_dir, monke
     found, n_tasks = with_widest_stage(spark, result)
     assert expected and n_tasks >= len(FACTS) / PER_TASK
     assert_same_rows(found, expected)
+
+
+def test_states_are_compared_in_bounded_tasks(spark, small_tasks):
+    before, after = table(spark, "hourly_facts", FACTS[1:]), table(spark, "hourly_facts", FACTS)
+    found, n_tasks = with_widest_stage(spark, lambda: rows_of(drill.compare_states(before, after, after)))
+    assert found == [(4799, 4800, 1, "after", 4800)] and n_tasks >= 3 * len(FACTS) / PER_TASK
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, warehouse, small_tasks):
+    warehouse.hourly_facts.replace(table(spark, warehouse.hourly_facts.schema, FACTS))
+    stored = warehouse.hourly_facts.read()
+    assert stored.count() == len(FACTS) and most_in_one(stored, F.input_file_name()) < 2 * PER_TASK
