@@ -43,7 +43,8 @@ def import_facts(warehouse: Warehouse, imported: DataFrame, as_of: datetime | No
 
     def add_new(stored: DataFrame) -> DataFrame:
         # A merge may have filled some of the keys since they were judged.
-        return upsert_facts(stored, new.join(stored, FACT_KEY, "left_anti"), with_change=True)
+        still_new = materialize(imports.join_facts(new, stored.select(FACT_KEY), "left_anti"))
+        return upsert_facts(stored, still_new, with_change=True)
 
     if growing := table.partitions_of(new):
         upsert_days(warehouse, growing, add_new, as_of)

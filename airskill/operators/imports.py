@@ -21,7 +21,7 @@ from airskill.functions.numbers import clamp_noise
 from airskill.functions.times import hour_bucket
 from airskill.operators.constraints import AllowedValues, NotNull
 from airskill.operators.facts import ADDED
-from airskill.operators.relational import lookup_join, with_membership
+from airskill.operators.relational import in_tasks, lookup_join, with_membership
 from airskill.schemas import FACT_KEY
 
 ALREADY_STORED = "already_stored"
@@ -48,16 +48,26 @@ def offered_facts(judged: DataFrame) -> DataFrame:
 
     Measurements lose their noise below zero, as those of a load do.
     """
-    keys = _valid_rows(judged).groupBy(*FACT_KEY).agg(
+    keys = in_tasks(_valid_rows(judged), *FACT_KEY).groupBy(*FACT_KEY).agg(
         F.count("*").alias("n_rows"), F.min("row_id").alias("first_row_id"), F.min_by("value", "row_id").alias("value")
     )
     value = F.when(F.col("observation_type") == MEASURED, clamp_noise(F.col("value"))).otherwise(F.col("value"))
     return keys.withColumn("value", value)
 
 
+def join_facts(keys: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Join a table with one row per fact key to ``facts``, in tasks of bounded size.
+
+    Neither is broadcast: millions of facts fit into files so small that Spark would send them whole to every task.
+    """
+    n_rows = keys.count() + facts.count()
+    keys, facts = (in_tasks(side, *FACT_KEY, n_rows=n_rows) for side in (keys, facts))
+    return keys.join(facts.hint("merge"), FACT_KEY, how)
+
+
 def with_is_stored(offered: DataFrame, facts: DataFrame) -> DataFrame:
     """Add ``is_stored``: whether ``facts`` has the key."""
-    stored = offered.join(facts.select(*FACT_KEY, F.lit(True).alias("is_stored")), FACT_KEY, "left")
+    stored = join_facts(offered, facts.select(*FACT_KEY, F.lit(True).alias("is_stored")), "left")
     return stored.fillna(False, "is_stored")
 
 
@@ -67,7 +77,7 @@ def import_outcomes(judged: DataFrame, offered: DataFrame, facts: DataFrame) ->
     The first row of a key is settled by the key's own entry in ``offered``. Only the rows of repeated keys, of
     which one may be hot, are looked up.
     """
-    keys = offered.join(facts.select(*FACT_KEY, F.col("value").alias("stored_value")), FACT_KEY, "left")
+    keys = join_facts(offered, facts.select(*FACT_KEY, F.col("value").alias("stored_value")), "left")
     later = lookup_join(_valid_rows(judged).select("row_id", *FACT_KEY), keys.where("n_rows > 1"), FACT_KEY, "row_id")
 
     def settled(rows: DataFrame, row_id: str, otherwise: str) -> DataFrame:

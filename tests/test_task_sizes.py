@@ -112,3 +112,12 @@ def test_a_large_day_is_written_by_several_tasks(spark, warehouse, small_tasks):
     warehouse.hourly_facts.replace(table(spark, warehouse.hourly_facts.schema, FACTS))
     stored = warehouse.hourly_facts.read()
     assert stored.count() == len(FACTS) and most_in_one(stored, F.input_file_name()) < 2 * PER_TASK
+
+
+def test_an_import_meets_the_facts_in_bounded_tasks_and_broadcasts_neither(spark, small_tasks, capsys):
+    offered, stored = table(spark, "hourly_facts", FACTS[:10]), table(spark, "hourly_facts", FACTS[4:])
+    marked = imports.with_is_stored(offered, stored)
+    found, n_tasks = with_widest_stage(spark, lambda: rows_of(marked, "is_stored"))
+    assert found == [(False,)] * 4 + [(True,)] * 6 and n_tasks >= len(FACTS) / PER_TASK
+    marked.explain()
+    assert "Broadcast" not in capsys.readouterr().out
