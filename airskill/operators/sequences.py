@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airskill.functions.times import hour_number
+from airskill.operators.relational import in_tasks
 from airskill.session import materialize
 
 BLOCK_HOURS = 1024
@@ -100,7 +101,8 @@ def _with_nearest(
 
     candidate = F.when(eligible, F.struct(*columns))
     inside = F.last(candidate, ignorenulls=True).over(rows_before(block_key, direction(ordering.position)))
-    return blocked.join(carried, block_key).select(*rows.columns, F.coalesce(inside, "outside").alias(name))
+    joined = in_tasks(blocked, *block_key).join(carried, block_key)
+    return joined.select(*rows.columns, F.coalesce(inside, "outside").alias(name))
 
 
 def with_running_total(rows: DataFrame, ordering: Ordering, amount: Column, name: str) -> DataFrame:

@@ -121,3 +121,11 @@ def test_an_import_meets_the_facts_in_bounded_tasks_and_broadcasts_neither(spark
     assert found == [(False,)] * 4 + [(True,)] * 6 and n_tasks >= len(FACTS) / PER_TASK
     marked.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_lines_are_linked_in_bounded_tasks(spark, monkeypatch):
+    stored = table(spark, "hourly_facts", FACTS)
+    expected = rows_of(segments.threshold_crossings(stored))
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", PER_TASK)
+    found, n_tasks = with_widest_stage(spark, lambda: rows_of(segments.threshold_crossings(stored)))
+    assert found == expected and len(found) > len(FACTS) and n_tasks >= len(FACTS) / PER_TASK
