@@ -201,8 +201,11 @@ class LoggedTable(PartitionedTable):
         self.log = log
 
     def replace_days(self, rows: DataFrame, days: Collection[str], entries: Sequence[dict]) -> None:
-        """:meth:`replace_partitions`, with ``entries`` that tell the log more than the ``day``."""
-        write = self._write_partitions(rows, days)
+        """:meth:`replace_partitions`, with ``entries`` that tell the log more than the ``day``.
+
+        The rows are written from the tasks that hold them, so they should come in ranges of days, as an upsert's do.
+        """
+        write = self._write_partitions(rows, days, rebalance=False)
         self._write_entries(write, entries)
         super()._commit(write)
 

@@ -130,3 +130,19 @@ def test_lines_are_linked_in_bounded_tasks(spark, monkeypatch):
     monkeypatch.setattr(relational, "ROWS_PER_TASK", PER_TASK)
     found, n_tasks = with_widest_stage(spark, lambda: rows_of(segments.threshold_crossings(stored)))
     assert found == expected and len(found) > len(FACTS) and n_tasks >= len(FACTS) / PER_TASK
+
+
+def test_merged_days_are_written_without_a_second_shuffle(spark, warehouse, small_tasks, monkeypatch, capsys):
+    stored, write = warehouse.hourly_facts, DataFrameWriter.parquet
+    stored.replace(table(spark, stored.schema, FACTS[60:]))
+    batch = table(spark, stored.schema, FACTS)
+
+    def explained(writer, *arguments):
+        writer._df.explain()
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    days = merge.upsert_days(warehouse, stored.partitions(), lambda old: facts.upsert_facts(old, batch, True))
+    assert set(re.findall(r"Exchange (\w+)", capsys.readouterr().out)) == {"rangepartitioning"}
+    assert len(days) == 3 and stored.read().count() == len(FACTS)
+    assert len(stored.read().inputFiles()) < 2 * len(FACTS) / PER_TASK + len(days)
