@@ -88,6 +88,7 @@ def network_dir(spark, tmp_path_factory):
 PAIRING = [
     "stuck_sensor_spells",
     "grid_cell_metrics",
+    "level_segments",
 ]
 
 
