@@ -89,6 +89,7 @@ PAIRING = [
     "stuck_sensor_spells",
     "grid_cell_metrics",
     "level_segments",
+    "forecast_metrics",
 ]
 
 
