@@ -91,6 +91,7 @@ PAIRING = [
     "level_segments",
     "forecast_metrics",
     "forecast_scorecard",
+    "metrics_by_station_type",
 ]
 
 
