@@ -92,6 +92,7 @@ PAIRING = [
     "forecast_metrics",
     "forecast_scorecard",
     "metrics_by_station_type",
+    "screened_metrics",
 ]
 
 
