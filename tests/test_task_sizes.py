@@ -93,6 +93,7 @@ PAIRING = [
     "forecast_scorecard",
     "metrics_by_station_type",
     "screened_metrics",
+    "worst_forecast_misses",
 ]
 
 
