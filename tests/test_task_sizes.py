@@ -94,6 +94,7 @@ PAIRING = [
     "metrics_by_station_type",
     "screened_metrics",
     "worst_forecast_misses",
+    "approx_error_quantiles",
 ]
 
 
