@@ -95,6 +95,7 @@ PAIRING = [
     "screened_metrics",
     "worst_forecast_misses",
     "approx_error_quantiles",
+    "rolling_error",
 ]
 
 
