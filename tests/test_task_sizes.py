@@ -154,3 +154,12 @@ def test_merged_days_are_written_without_a_second_shuffle(spark, warehouse, smal
     assert set(re.findall(r"Exchange (\w+)", capsys.readouterr().out)) == {"rangepartitioning"}
     assert len(days) == 3 and stored.read().count() == len(FACTS)
     assert len(stored.read().inputFiles()) < 2 * len(FACTS) / PER_TASK + len(days)
+
+
+def test_observations_are_shuffled_once_and_as_narrow_as_they_come(spark, warehouse, small_tasks, capsys):
+    old, new = (table(spark, warehouse.hourly_facts.schema, [(*row, run) for row in FACTS]) for run in (1, 2))
+    folded = facts.upsert_newer_facts(new, old)
+    folded.explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert not re.search("Aggregate|Sort", before_the_shuffle)
+    assert rows_of(folded) == rows_of(new) and most_in_one(folded, F.spark_partition_id()) < 2 * PER_TASK
