@@ -96,6 +96,7 @@ PAIRING = [
     "worst_forecast_misses",
     "approx_error_quantiles",
     "rolling_error",
+    "adaptive_bias_correction",
 ]
 
 
