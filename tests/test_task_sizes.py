@@ -97,6 +97,7 @@ PAIRING = [
     "approx_error_quantiles",
     "rolling_error",
     "adaptive_bias_correction",
+    "pollutant_series",
 ]
 
 
