@@ -19,6 +19,7 @@ MAX_SALTS = 1 << 20
 SALTED_KEYS = 1 << 17
 FILTER_PAGES = 2048
 _PAGE_BITS = 1 << 15
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -85,6 +86,16 @@ def split_by_filter(rows: DataFrame, members: DataFrame, key: str) -> tuple[Data
     return marked.where(passes).drop(*pages.columns), marked.where(~passes).drop(*pages.columns)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python about ``SLICE_BYTES`` at a time, unless a size was chosen.
+
+    Spark's default lets a batch of texts reach 64 MB. Every running task holds several copies of it outside the heap,
+    in the JVM and in its Python worker, and both keep that memory for later tasks.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of at most ``SLICE_BYTES`` or one row, which bounds a Python worker's memory."""
     if batch.nbytes > SLICE_BYTES and batch.num_rows > 1:
@@ -120,5 +131,6 @@ def with_computed(rows: DataFrame, columns: Sequence[str], compute: Callable[...
                 arrays = [pa.array(value, kind) for value, kind in zip(values, arrow_types, strict=True)]
                 yield pa.record_batch([part.column(index) for index in kept] + arrays, numbered.names)
 
+    limit_batches(rows.sparkSession)
     anonymous = rows.toDF(*(f"c{index}" for index in range(len(names))))
     return anonymous.mapInArrow(extend, numbered).toDF(*(field.name for field in outputs))

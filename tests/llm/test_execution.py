@@ -47,3 +47,19 @@ def test_a_filter_passes_every_member_and_unless_it_is_full_few_others(spark, mo
     passing, others = ([key for (key,) in part.collect()] for part in split_by_filter(rows, members, "id"))
     assert set(range(0, N_ROWS, 3)) <= set(passing) and len(passing) <= most_passing
     assert Counter(passing + others) == Counter([0, None, *range(2, N_ROWS)])
+
+
+def test_python_is_sent_long_texts_a_few_at_a_time(spark):
+    session = spark.newSession()
+    texts = session.range(3000, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 10_000, "x").alias("text"))
+    # A slice of a batch still holds the whole batch's buffer.
+    held = execution.with_computed(texts, ["text"], lambda part: [[part.buffers()[2].size] * len(part)], "held long")
+    n_rows, most = held.agg(F.count("*"), F.max("held")).first()
+    assert n_rows == 3000 and most < 2 * execution.SLICE_BYTES
+
+
+def test_a_chosen_batch_size_is_kept(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "32m")
+    execution.limit_batches(session)
+    assert session.conf.get(setting) == "32m"
