@@ -106,7 +106,7 @@ def publish_mart(warehouse: Warehouse, start: date | None = None, end: date | No
     facts = _indexed_by_hour(warehouse.hourly_facts, start, end)
     relations = mart_relations(facts, warehouse.dim_station.read(), warehouse.dim_indicator.read())
     if not (start or end):
-        relations["fact_air_quality_metrics"] = current_metrics(warehouse)
+        relations["fact_air_quality_metrics"] = current_metrics(warehouse, as_view=True)
     for name, relation in relations.items():
         relation.createOrReplaceTempView(name)
     warehouse.spark.sql(LEVEL_FUNCTION)

@@ -28,13 +28,13 @@ def _changed_weeks(warehouse: Warehouse) -> tuple[int, list[int] | None]:
     return max(weeks.values(), default=followed or 0), None if followed is None or None in weeks else sorted(weeks)
 
 
-def _weekly_moments(warehouse: Warehouse, weeks: Collection[int] | None) -> DataFrame:
+def _weekly_moments(warehouse: Warehouse, weeks: Collection[int] | None, as_view: bool = False) -> DataFrame:
     """The moments of some weeks or of all, from the facts. No file of another week is opened."""
     if weeks is not None and not weeks:
         return literal_table(warehouse.spark, warehouse.weekly_scores.schema)
     facts = complete_rows(warehouse.hourly_facts.scan(), ["value"])
     facts = facts if weeks is None else facts.where(week_number(F.col("day")).isin(weeks))
-    return score_moments(comparison(facts), week_number(utc_date("ts_hour")).alias("week"))
+    return score_moments(comparison(facts, as_view), week_number(utc_date("ts_hour")).alias("week"))
 
 
 def refresh_scores(warehouse: Warehouse, recount: bool = False) -> list[int]:
@@ -59,14 +59,17 @@ def refresh_scores(warehouse: Warehouse, recount: bool = False) -> list[int]:
     return weeks
 
 
-def current_metrics(warehouse: Warehouse) -> DataFrame:
-    """The ``forecast_metrics`` of all stored facts, from the stored scores and the facts of the weeks changed since."""
+def current_metrics(warehouse: Warehouse, as_view: bool = False) -> DataFrame:
+    """The ``forecast_metrics`` of all stored facts, from the stored scores and the facts of the weeks changed since.
+
+    With ``as_view``, no fact is read until the result is used.
+    """
     facts, weeks = warehouse.hourly_facts, None
     # The days of a stopped write count already, but may not be in the log yet.
     if warehouse.scored_changes.is_written() and not facts.unfinished_write():
         _, weeks = _changed_weeks(warehouse)
     if weeks is None:
-        return forecast_metrics(comparison(complete_rows(facts.read(), ["value"])))
+        return forecast_metrics(comparison(complete_rows(facts.read(), ["value"]), as_view))
     kept = warehouse.weekly_scores.read().where(~F.col("week").isin(weeks))
-    pooled = pooled_scores(kept.unionByName(_weekly_moments(warehouse, weeks)), SERIES_KEY, "week")
+    pooled = pooled_scores(kept.unionByName(_weekly_moments(warehouse, weeks, as_view)), SERIES_KEY, "week")
     return pooled.select(*SERIES_KEY, F.col("n").alias("n_observations"), "mae", "bias", "correlation")
