@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from airskill.domain import FORECAST, LOCAL_ZONE, MEASURED
 from airskill.functions.scores import correlation_from, mean_errors, pearson
 from airskill.functions.text import normal_station_type
-from airskill.functions.times import local_date, local_hour
+from airskill.functions.times import local_date, local_hour, utc_date
 from airskill.operators.quantiles import beyond_fences, quartiles
-from airskill.operators.relational import complete_rows, lookup_join, top_rows
+from airskill.operators.relational import complete_rows, in_tasks, lookup_join, top_rows
 from airskill.operators.sequences import with_margins
 from airskill.operators.series import complete_pairs
 from airskill.schemas import FACT_KEY, PAIR_KEY, SERIES_KEY
@@ -121,10 +121,13 @@ def pooled_scores(moments: DataFrame, pool_key: Sequence[str], spread_by: str) -
     )
 
 
-def grid_cell_metrics(pairs: DataFrame, dim_station: DataFrame, cells_per_degree: int = 10) -> DataFrame:
+def grid_cell_metrics(
+    pairs: DataFrame, dim_station: DataFrame, cells_per_degree: int = 10, n_pairs: int | None = None
+) -> DataFrame:
     """Score the model at its own resolution: against the hourly mean of the stations in each grid cell.
 
-    ``mean_spread`` tells how much the stations of a cell disagree among themselves.
+    ``mean_spread`` tells how much the stations of a cell disagree among themselves. The pairs are counted at once to
+    size the tasks, unless ``n_pairs`` tells how many to expect.
     """
     cell_key = ["cell_lat", "cell_lon", "indicator_id"]
     cells = dim_station.select(
@@ -132,7 +135,9 @@ def grid_cell_metrics(pairs: DataFrame, dim_station: DataFrame, cells_per_degree
         *(F.floor(F.col(axis) * cells_per_degree + 0.5).alias(f"cell_{axis}") for axis in ("lat", "lon")),
     )
     scored = complete_pairs(pairs)
-    hours = lookup_join(scored, cells, ["station_id"], "ts_hour").groupBy(*cell_key, "ts_hour").agg(
+    located = lookup_join(scored, cells, ["station_id"], "ts_hour").withColumn("day", utc_date("ts_hour"))
+    # A cell's hours of one day share a task, so they shrink to one row before they move again.
+    hours = in_tasks(located, *cell_key, "day", n_rows=n_pairs).groupBy(*cell_key, "day", "ts_hour").agg(
         F.avg("diff").alias("error"), (F.max("measured_value") - F.min("measured_value")).alias("spread")
     )
     scores = hours.groupBy(*cell_key).agg(

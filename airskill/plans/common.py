@@ -38,6 +38,11 @@ def read_complete_pairs(spark: SparkSession, data_dir: str, selection: Selection
     return comparison(complete_rows(read_facts(spark, data_dir, selection), ["value"]))
 
 
+def count_possible_pairs(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> int:
+    """How many pairs the selected facts can make at most, found without pairing them."""
+    return read_facts(spark, data_dir, selection).count() // 2
+
+
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension."""
     return read_layer(spark, data_dir, "dim_station")

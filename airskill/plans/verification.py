@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airskill.operators import verification
 from airskill.operators.series import EVERYTHING, Selection
-from airskill.plans.common import read_complete_pairs, read_facts, read_pairs, read_stations
+from airskill.plans.common import count_possible_pairs, read_complete_pairs, read_facts, read_pairs, read_stations
 
 
 def forecast_comparison(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -39,7 +39,8 @@ def metrics_by_station_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_cell_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error figures per model grid cell, against the mean of the stations in it."""
-    return verification.grid_cell_metrics(read_complete_pairs(spark, data_dir), read_stations(spark, data_dir))
+    pairs, stations = read_complete_pairs(spark, data_dir), read_stations(spark, data_dir)
+    return verification.grid_cell_metrics(pairs, stations, n_pairs=count_possible_pairs(spark, data_dir))
 
 
 def calendar_trends(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -165,3 +165,12 @@ def test_observations_are_shuffled_once_and_as_narrow_as_they_come(spark, wareho
     _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
     assert not re.search("Aggregate|Sort", before_the_shuffle)
     assert rows_of(folded) == rows_of(new) and most_in_one(folded, F.spark_partition_id()) < 2 * PER_TASK
+
+
+def test_the_hours_of_a_crowded_grid_cell_are_averaged_in_bounded_tasks(spark, network_dir, small_tasks, capsys):
+    cells = all_queries()["grid_cell_metrics"](spark, network_dir)
+    cells.explain()
+    shuffles = re.findall(r"hashpartitioning\(cell_lat.*, (\d+)\)", capsys.readouterr().out)
+    assert max(map(int, shuffles)) >= len(FACTS) / 2 / PER_TASK
+    error = sum(hour // 8 * 1.5 for hour in range(60)) / 60
+    assert_same_rows(rows_of(cells), [(590, 240, 23, 40, 60, error, -error, 39.0)])
