@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airskill.functions.numbers import magnitude_band
-from airskill.operators.relational import lookup_join
+from airskill.operators.relational import complete_rows, in_tasks, lookup_join
 from airskill.operators.sequences import sort_into_blocks, with_running_total
 from airskill.session import materialize
 
@@ -27,9 +27,12 @@ def order_statistics(
     ``ranks`` maps each output column to a function from ``n`` to a place, counted from 1. A histogram
     tells which band of values holds each place, and only the distinct values of those bands are sorted.
     If a band has more than ``per_task`` of them, they are sorted across the cluster.
+
+    ``rows`` are read more than once, so costly ones should be materialised first.
     """
     band_key = [*keys, "band"]
-    distinct = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    # Most values of a group differ, so combining them before the shuffle would hold nearly all of them in memory.
+    distinct = in_tasks(complete_rows(rows, [*keys, value]), *keys, value).groupBy(*keys, value).count()
     distinct = distinct.withColumn("band", magnitude_band(F.col(value), _BAND_STEPS))
     places = {name: rank(F.col("n")) for name, rank in ranks.items()}
 

@@ -55,7 +55,7 @@ def screened_metrics(pairs: DataFrame, min_observations: int = 48, spread: float
 
     ``mae_all`` includes the dropped pairs, to show what the screening changed.
     """
-    scored = complete_pairs(pairs)
+    scored = materialize(complete_pairs(pairs))
     fenced = lookup_join(scored, quartiles(scored, SERIES_KEY, "measured_value"), SERIES_KEY, "ts_hour")
     marked = fenced.withColumn("is_kept", beyond_fences(F.col("measured_value"), spread).isNull())
 

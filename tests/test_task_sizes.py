@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from airskill.jobs import drill, fetch, load, merge
-from airskill.operators import facts, imports, relational, segments
+from airskill.operators import facts, imports, quantiles, relational, segments
 from airskill.plans import all_queries
 from airskill.sources.transports import RecordedTransport
 from tests.awkward import write_tables
@@ -174,3 +174,10 @@ def test_the_hours_of_a_crowded_grid_cell_are_averaged_in_bounded_tasks(spark, n
     assert max(map(int, shuffles)) >= len(FACTS) / 2 / PER_TASK
     error = sum(hour // 8 * 1.5 for hour in range(60)) / 60
     assert_same_rows(rows_of(cells), [(590, 240, 23, 40, 60, error, -error, 39.0)])
+
+
+def test_the_values_behind_quartiles_are_counted_in_bounded_tasks(spark, small_tasks):
+    measured = table(spark, "hourly_facts", [row for row in FACTS if "measured" in row])
+    found, n_tasks = with_widest_stage(spark, lambda: rows_of(quantiles.quartiles(measured, ["station_id"], "value")))
+    assert found == [(number, number + 9.0, number + 45.0) for number in range(1, 41)]
+    assert n_tasks >= len(FACTS) / 2 / PER_TASK
