@@ -133,15 +133,20 @@ def rows_before(keys: Sequence[str], order: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_margins(rows: DataFrame, keys: Sequence[str], before: int, after: int) -> tuple[DataFrame, WindowSpec]:
+def with_margins(
+    rows: DataFrame, keys: Sequence[str], before: int, after: int, n_rows: int | None = None
+) -> tuple[DataFrame, WindowSpec]:
     """Prepare hourly series for a window that reaches ``before`` hours back and ``after`` hours ahead.
 
     Rows near the edge of a block are copied into the adjacent one, with ``in_margin`` true. Returns these
     rows and a window over a block in hour order. Drop the margin rows after applying the window.
+
+    The rows are counted at once to size the tasks, unless ``n_rows`` tells how many to expect.
     """
     hours = max(BLOCK_HOURS, 4 * (before + after))
     hour = hour_number("ts_hour")
     blocks = F.sequence(F.floor((hour - after) / hours), F.floor((hour + before) / hours))
-    padded = rows.withColumn("block", F.explode(blocks))
+    n_rows = rows.count() if n_rows is None else n_rows
+    padded = in_tasks(rows.withColumn("block", F.explode(blocks)), *keys, "block", n_rows=n_rows)
     padded = padded.withColumns({"hour": hour, "in_margin": F.col("block") != hour_block(hours=hours)})
     return padded, Window.partitionBy(*keys, "block").orderBy("hour")

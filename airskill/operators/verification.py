@@ -184,10 +184,13 @@ def calendar_trends(pairs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return complete_rows(trends, ["n"])
 
 
-def rolling_error(pairs: DataFrame, hours: int = 24) -> DataFrame:
-    """For every complete pair, mean absolute error and bias over the trailing ``hours`` of its series."""
+def rolling_error(pairs: DataFrame, hours: int = 24, n_pairs: int | None = None) -> DataFrame:
+    """For every complete pair, mean absolute error and bias over the trailing ``hours`` of its series.
+
+    The pairs are counted at once to size the tasks, unless ``n_pairs`` tells how many to expect.
+    """
     errors = complete_pairs(pairs).select(*PAIR_KEY, "diff")
-    padded, block = with_margins(errors, SERIES_KEY, before=hours - 1, after=0)
+    padded, block = with_margins(errors, SERIES_KEY, before=hours - 1, after=0, n_rows=n_pairs)
     trailing = block.rangeBetween(1 - hours, 0)
     rolled = padded.select(
         *PAIR_KEY,

@@ -50,7 +50,8 @@ def calendar_trends(spark: SparkSession, data_dir: str, selection: Selection = E
 
 def rolling_error(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Mean absolute error and bias over the 24 hours up to each pair."""
-    return verification.rolling_error(read_complete_pairs(spark, data_dir, selection))
+    pairs = read_complete_pairs(spark, data_dir, selection)
+    return verification.rolling_error(pairs, n_pairs=count_possible_pairs(spark, data_dir, selection))
 
 
 def worst_forecast_misses(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -181,3 +181,12 @@ def test_the_values_behind_quartiles_are_counted_in_bounded_tasks(spark, small_t
     found, n_tasks = with_widest_stage(spark, lambda: rows_of(quantiles.quartiles(measured, ["station_id"], "value")))
     assert found == [(number, number + 9.0, number + 45.0) for number in range(1, 41)]
     assert n_tasks >= len(FACTS) / 2 / PER_TASK
+
+
+@pytest.mark.parametrize("name", ["rolling_error", "fill_short_gaps"])
+def test_windows_over_hours_are_sorted_in_bounded_tasks(spark, network_dir, monkeypatch, name):
+    expected = rows_of(all_queries()[name](spark, network_dir))
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", PER_TASK)
+    found = all_queries()[name](spark, network_dir)
+    assert len(expected) == len(FACTS) / 2 and most_in_one(found, F.spark_partition_id()) < 3 * PER_TASK
+    assert_same_rows(rows_of(found), expected)
