@@ -167,6 +167,19 @@ def with_unknown_members(
     return marked.select(*rows.columns, F.when(~known, F.concat_ws(",", *reasons)).alias("reason"))
 
 
+def _in_day_ranges(rows: DataFrame) -> DataFrame:
+    """Shuffle facts into ranges of days and series.
+
+    An exact time travels as its distance from the hour. That is mostly zero, and so compresses to nearly nothing.
+    """
+    order = [utc_date("ts_hour"), *FACT_KEY]
+    if "observed_at" not in rows.columns:
+        return in_ranges(rows, *order)
+    hour = F.coalesce(F.unix_micros("ts_hour"), F.lit(0))
+    placed = in_ranges(rows.withColumn("past_hour", F.unix_micros("observed_at") - hour).drop("observed_at"), *order)
+    return placed.withColumn("observed_at", F.timestamp_micros(hour + F.col("past_hour"))).drop("past_hour")
+
+
 def _upsert(existing: DataFrame, batch: DataFrame, precedence: Column, with_change: bool) -> DataFrame:
     """Per key the row of highest ``precedence``. The same aggregation tells how it differs from the stored one.
 
@@ -176,8 +189,7 @@ def _upsert(existing: DataFrame, batch: DataFrame, precedence: Column, with_chan
     details, is_new = [column for column in existing.columns if column not in FACT_KEY], F.col("is_new")
     offered = batch.withColumn("is_new", F.lit(True))
     both = existing.withColumn("is_new", F.lit(False)).unionByName(offered, allowMissingColumns=True)
-    day = utc_date("ts_hour")
-    merged = in_ranges(both, day, *FACT_KEY).groupBy(day, *FACT_KEY).agg(
+    merged = _in_day_ranges(both).groupBy(utc_date("ts_hour"), *FACT_KEY).agg(
         *(F.max_by(column, precedence).alias(column) for column in details),
         *(F.max(F.when(~is_new, F.col(column))).alias(f"stored_{column}") for column in details),
         F.bool_and(is_new).alias("is_new"),

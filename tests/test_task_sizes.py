@@ -190,3 +190,17 @@ def test_windows_over_hours_are_sorted_in_bounded_tasks(spark, network_dir, monk
     found = all_queries()[name](spark, network_dir)
     assert len(expected) == len(FACTS) / 2 and most_in_one(found, F.spark_partition_id()) < 3 * PER_TASK
     assert_same_rows(rows_of(found), expected)
+
+
+def test_exact_times_are_shuffled_as_distances_from_their_hour_and_come_back_whole(spark, warehouse, capsys):
+    def fact(hour, value, observed_at):
+        return 1, 23, at(hour), "measured", value, 7, observed_at
+
+    schema, late = warehouse.hourly_facts.schema, at(0.5).replace(microsecond=1)
+    stored = [fact(0, 1.0, at(0.5)), fact(1, 2.0, None)]
+    offered = [fact(0, 3.0, late), fact(0, 4.0, at(0)), fact(2, 5.0, at(2))]
+    folded = facts.upsert_newer_facts(table(spark, schema, stored), table(spark, schema, offered))
+    folded.explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "observed_at" not in before_the_shuffle
+    assert rows_of(folded) == rows_of(table(spark, schema, [offered[0], stored[1], offered[2]]))
