@@ -187,9 +187,9 @@ def test_the_values_behind_quartiles_are_counted_in_bounded_tasks(spark, small_t
 def test_windows_over_hours_are_sorted_in_bounded_tasks(spark, network_dir, monkeypatch, name):
     expected = rows_of(all_queries()[name](spark, network_dir))
     monkeypatch.setattr(relational, "ROWS_PER_TASK", PER_TASK)
-    found = all_queries()[name](spark, network_dir)
-    assert len(expected) == len(FACTS) / 2 and most_in_one(found, F.spark_partition_id()) < 3 * PER_TASK
-    assert_same_rows(rows_of(found), expected)
+    found = rows_of(all_queries()[name](spark, network_dir).withColumn("task", F.spark_partition_id()))
+    assert len(expected) == len(FACTS) / 2 and max(Counter(row[-1] for row in found).values()) < 3 * PER_TASK
+    assert_same_rows([row[:-1] for row in found], expected)
 
 
 def test_exact_times_are_shuffled_as_distances_from_their_hour_and_come_back_whole(spark, warehouse, capsys):
