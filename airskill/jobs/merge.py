@@ -12,14 +12,14 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from airskill.domain import FORECAST_SOURCE, MONITORING_SOURCE
 from airskill.functions.times import as_utc, instant, utc_date
 from airskill.operators import facts
 from airskill.operators.constraints import ForeignKey, NotNull, UniqueKey, check_constraints
-from airskill.operators.relational import overwrite_rows, select_members
+from airskill.operators.relational import hot_keys, overwrite_rows, select_members
 from airskill.schemas import DIMENSIONS, FACT_KEY, OBSERVATION_KEY, REJECTED_BATCHES
 from airskill.session import cached, literal_table
 from airskill.sources.warehouse import Warehouse
@@ -87,6 +87,17 @@ def upsert_days(
     return table.revise(lambda: store_changed_days(warehouse, upsert(table.read(days)), as_of, worth_storing))
 
 
+def _sized_upsert(
+    warehouse: Warehouse, upsert: Callable[..., DataFrame], batch: DataFrame, counts: Collection[Row], stored: DataFrame
+) -> DataFrame:
+    """``upsert`` a batch of which an earlier pass gave ``counts``: rows of ``day``, ``n_rows`` and ``hot_stations``."""
+    by_day = Counter(warehouse.hourly_facts.sizes({count.day for count in counts}))
+    for count in counts:
+        by_day[count.day] += count.n_rows
+    hot_stations = {station for count in counts for station in count.hot_stations}
+    return upsert(stored, batch, with_change=True, sizes=facts.Sizes(by_day, hot_stations))
+
+
 def merge_batches(
     warehouse: Warehouse,
     measurements: DataFrame,
@@ -156,12 +167,16 @@ def fold_observations(warehouse: Warehouse, observations: DataFrame, as_of: date
     judged = facts.with_unknown_members(observations, *dimensions, spread_by="observed_at")
     known = F.col("reason").isNull()
     day, run = F.when(known, utc_date("ts_hour")), F.when(~known, F.col("source_run_id"))
-    targets = judged.select(day.alias("day"), run.alias("run")).distinct()
+    by_station = judged.groupBy(day.alias("day"), run.alias("run"), "station_id").count()
+    targets = by_station.groupBy("day", "run").agg(
+        F.sum("count").alias("n_rows"), hot_keys("station_id", "count").alias("hot_stations")
+    )
     targets = targets.withColumn("day", F.col("day").cast("string")).collect()
     days, runs = {target.day for target in targets} - {None}, {target.run for target in targets} - {None}
     warehouse.quarantined_facts.merge(judged.where(~known), partial(overwrite_rows, keys=OBSERVATION_KEY), runs)
     if days:
-        upsert = partial(facts.upsert_newer_facts, observations=judged.where(known), with_change=True)
+        counts = [target for target in targets if target.day in days]
+        upsert = partial(_sized_upsert, warehouse, facts.upsert_newer_facts, judged.where(known), counts)
         # The rest of a run may come later, and is then held against the exact time that is stored.
         upsert_days(warehouse, days, upsert, as_of, [*LOGGED_COUNTS, "n_retimed"])
 

@@ -4,9 +4,9 @@ An *observation* is a staged row in the shape of a fact, plus the exact time ``o
 cut from. Several observations may compete for one fact.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from airskill.domain import FORECAST, FORECAST_SOURCE, MEASURED, MONITORING_SOUR
 from airskill.functions.numbers import clamp_noise
 from airskill.functions.times import hour_bucket, instant, utc_date
 from airskill.operators.relational import (
+    in_known_ranges,
     in_ranges,
     in_tasks,
     keep_first,
@@ -23,7 +24,7 @@ from airskill.operators.relational import (
     select_members,
     with_membership,
 )
-from airskill.schemas import FACT_KEY
+from airskill.schemas import FACT_KEY, SERIES_KEY
 
 OnCollision = Literal["error", "latest"]
 
@@ -31,6 +32,13 @@ ADDED = "added"
 _CHANGES = {"value": "revised", "source_run_id": "restamped", "observed_at": "retimed"}
 
 
+class Sizes(NamedTuple):
+    """The stored and offered rows of an upsert per UTC day, as text, and the stations with very many on some day."""
+
+    by_day: Mapping[str, int]
+    hot_stations: Collection[int]
+
+
 def successful_runs(runs: DataFrame, source: str) -> DataFrame:
     """The ledger rows of a feed's successful runs."""
     return runs.where((F.col("source") == source) & (F.col("status") == SUCCESS))
@@ -167,20 +175,34 @@ def with_unknown_members(
     return marked.select(*rows.columns, F.when(~known, F.concat_ws(",", *reasons)).alias("reason"))
 
 
-def _in_day_ranges(rows: DataFrame) -> DataFrame:
-    """Shuffle facts into ranges of days and series.
+def _shuffled_by_day(rows: DataFrame, sizes: Sizes | None) -> tuple[DataFrame, list[Column | str]]:
+    if sizes is None:
+        order = [utc_date("ts_hour"), *FACT_KEY]
+        return in_ranges(rows, *order), order
+    days = sorted(sizes.by_day)
+    day = F.array_position(F.lit(days).cast("array<date>"), utc_date("ts_hour")).cast("int") - 1
+    # The hours of a series compress best together, so only those of hot stations are spread.
+    hour = F.when(F.col("station_id").isin(sorted(sizes.hot_stations)), F.col("ts_hour"))
+    placed, task = in_known_ranges(rows, day, [sizes.by_day[name] for name in days], *SERIES_KEY, hour)
+    return placed, [*FACT_KEY, task]
+
+
+def _in_day_ranges(rows: DataFrame, sizes: Sizes | None) -> tuple[DataFrame, list[Column | str]]:
+    """Shuffle facts into ranges of days and series, and give the keys that group each fact without another shuffle.
 
     An exact time travels as its distance from the hour. That is mostly zero, and so compresses to nearly nothing.
     """
-    order = [utc_date("ts_hour"), *FACT_KEY]
     if "observed_at" not in rows.columns:
-        return in_ranges(rows, *order)
+        return _shuffled_by_day(rows, sizes)
     hour = F.coalesce(F.unix_micros("ts_hour"), F.lit(0))
-    placed = in_ranges(rows.withColumn("past_hour", F.unix_micros("observed_at") - hour).drop("observed_at"), *order)
-    return placed.withColumn("observed_at", F.timestamp_micros(hour + F.col("past_hour"))).drop("past_hour")
+    narrow = rows.withColumn("past_hour", F.unix_micros("observed_at") - hour).drop("observed_at")
+    placed, keys = _shuffled_by_day(narrow, sizes)
+    return placed.withColumn("observed_at", F.timestamp_micros(hour + F.col("past_hour"))).drop("past_hour"), keys
 
 
-def _upsert(existing: DataFrame, batch: DataFrame, precedence: Column, with_change: bool) -> DataFrame:
+def _upsert(
+    existing: DataFrame, batch: DataFrame, precedence: Column, with_change: bool, sizes: Sizes | None
+) -> DataFrame:
     """Per key the row of highest ``precedence``. The same aggregation tells how it differs from the stored one.
 
     The rows of a key come from different files, so combining them before the shuffle would only widen them. They are
@@ -189,7 +211,8 @@ def _upsert(existing: DataFrame, batch: DataFrame, precedence: Column, with_chan
     details, is_new = [column for column in existing.columns if column not in FACT_KEY], F.col("is_new")
     offered = batch.withColumn("is_new", F.lit(True))
     both = existing.withColumn("is_new", F.lit(False)).unionByName(offered, allowMissingColumns=True)
-    merged = _in_day_ranges(both).groupBy(utc_date("ts_hour"), *FACT_KEY).agg(
+    placed, keys = _in_day_ranges(both, sizes)
+    merged = placed.groupBy(*keys).agg(
         *(F.max_by(column, precedence).alias(column) for column in details),
         *(F.max(F.when(~is_new, F.col(column))).alias(f"stored_{column}") for column in details),
         F.bool_and(is_new).alias("is_new"),
@@ -200,24 +223,29 @@ def _upsert(existing: DataFrame, batch: DataFrame, precedence: Column, with_chan
     return merged.select(*existing.columns, *([change.alias("change")] if with_change else []))
 
 
-def upsert_facts(existing: DataFrame, batch: DataFrame, with_change: bool = False) -> DataFrame:
+def upsert_facts(
+    existing: DataFrame, batch: DataFrame, with_change: bool = False, sizes: Sizes | None = None
+) -> DataFrame:
     """Add the latest observation of each hour in ``batch``, or put it in place of the stored fact.
 
     A null value replaces a number like any other, and facts that the batch lacks stay. ``with_change`` adds
     ``change``, the first that applies: ``added`` for a new key, ``revised`` for another value, ``restamped`` for
-    another run, ``retimed`` for another exact time, or null.
+    another run, ``retimed`` for another exact time, or null. A caller that knows the ``sizes`` saves two passes over
+    both tables. They only balance the tasks, and no result depends on them.
     """
     time = F.unix_micros(F.coalesce(*(column for column in ("observed_at", "ts_hour") if column in batch.columns)))
     precedence = F.when(F.col("is_new"), time).otherwise(F.unix_micros("ts_hour") - 1)
-    return _upsert(existing, batch, precedence, with_change)
+    return _upsert(existing, batch, precedence, with_change, sizes)
 
 
-def upsert_newer_facts(existing: DataFrame, observations: DataFrame, with_change: bool = False) -> DataFrame:
+def upsert_newer_facts(
+    existing: DataFrame, observations: DataFrame, with_change: bool = False, sizes: Sizes | None = None
+) -> DataFrame:
     """Like :func:`upsert_facts`, but an older run never replaces a newer one, so order does not matter.
 
     A stored fact without a run, or without an exact time, counts as older than any that has one.
     """
-    return _upsert(existing, observations, F.struct("source_run_id", "observed_at", "is_new"), with_change)
+    return _upsert(existing, observations, F.struct("source_run_id", "observed_at", "is_new"), with_change, sizes)
 
 
 def changes_by_day(upserted: DataFrame) -> DataFrame:

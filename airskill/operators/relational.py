@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Collection, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,9 +31,34 @@ def in_tasks(rows: DataFrame, *keys: Column | str, n_rows: int | None = None, pe
 
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Like :func:`in_tasks`, but each task gets one range of ``order``, and so few of a table's folders to write."""
-    full_tasks, cores = rows.count() / ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(_n_ranges(rows, rows.count()), *order)
+
+
+def in_known_ranges(
+    rows: DataFrame, group: Column, sizes: Sequence[int], *keys: Column | str
+) -> tuple[DataFrame, Column]:
+    """:func:`in_ranges` without its passes to count and to sample, for groups numbered from 0 with known ``sizes``.
+
+    The groups are laid end to end and cut into equal tasks. Within its group, a row is placed by the hash of ``keys``.
+    Also returns a row's task: an aggregate that has it among its keys uses this shuffle instead of its own.
+    """
+    n_rows = sum(sizes)
+    n_tasks = _n_ranges(rows, n_rows)
+    widths = [n_tasks * size / n_rows for size in sizes]
+    start, width = (F.get(F.lit(values), group) for values in ([0.0, *accumulate(widths)], widths))
+    task = (start + width * (F.hash(*keys) / 2**32 + 0.5)).cast("int")
+    return rows.repartitionById(n_tasks, task), task
+
+
+def _n_ranges(rows: DataFrame, n_rows: int) -> int:
+    full_tasks, cores = n_rows / ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism
     # Idle cores get a share too, if that is a tenth of a full task at least.
-    return rows.repartitionByRange(max(1, math.ceil(full_tasks), min(cores, int(10 * full_tasks))), *order)
+    return max(1, math.ceil(full_tasks), min(cores, int(10 * full_tasks)))
+
+
+def hot_keys(key: str, n_rows: str) -> Column:
+    """Aggregate the values of ``key`` whose ``n_rows`` exceed a hundredth of a task, so at most 100 per task."""
+    return F.collect_set(F.when(F.col(n_rows) > ROWS_PER_TASK / 100, F.col(key)))
 
 
 def select_members(rows: DataFrame, column: str, values: Collection | DataFrame | None) -> DataFrame:

@@ -130,6 +130,12 @@ class PartitionedTable(Table):
         names = rows.select(self.partitioning.value().alias("value")).distinct().selectExpr("string(value)")
         return sorted(self.partitioning.parse(name) for (name,) in names.collect())
 
+    def sizes(self, partitions: Collection) -> dict:
+        """The number of rows in each of the given partitions that has any. No column is read."""
+        name = self.partitioning.name
+        counts = self.scan(partitions).groupBy(name).count().withColumn(name, F.col(name).cast("string"))
+        return {self.partitioning.parse(partition): n_rows for partition, n_rows in counts.collect()}
+
     def scan(self, partitions: Collection | None = None) -> DataFrame:
         """All rows with their partition column, or those of some partitions, in which case no other is listed."""
         name, kind = self.partitioning.name, self.partitioning.kind
