@@ -121,9 +121,14 @@ def merge_batches(
     ]
     if strict:
         rules.append(UniqueKey("hour_unique", FACT_KEY))
-    # Checking day by day also tells which days the batches touch.
+    # Checking by day and station also tells which days the batches touch, and how their rows are spread.
     dated = observations.withColumn("day", utc_date("ts_hour"))
-    results = check_constraints(dated, rules, by=["observation_type", "source_run_id", "day"])
+    batch_day = ["observation_type", "source_run_id", "day"]
+    results = check_constraints(dated, rules, by=[*batch_day, "station_id"]).groupBy(*batch_day, "rule").agg(
+        F.sum("rows_failing").alias("rows_failing"),
+        F.sum("rows_checked").alias("n_rows"),
+        hot_keys("station_id", "rows_checked").alias("hot_stations"),
+    )
     results = results.withColumn("day", F.col("day").cast("string")).collect()
     failing = Counter()
     for result in results:
@@ -136,9 +141,11 @@ def merge_batches(
         warehouse.rejected_batches.append(reasons.withColumn("rejected_at", F.current_timestamp()).coalesce(1))
 
     rejected = [rejection.observation_type for rejection in rejections]
-    if days := {result.day for result in results if result.observation_type not in rejected}:
+    # Every rule checks all rows, so any one of them gives their number.
+    counts = [result for result in results if result.rule == rules[0].name and result.observation_type not in rejected]
+    if days := {count.day for count in counts}:
         accepted = observations.where(~F.col("observation_type").isin(rejected))
-        upsert_days(warehouse, days, partial(facts.upsert_facts, batch=accepted, with_change=True), as_of)
+        upsert_days(warehouse, days, partial(_sized_upsert, warehouse, facts.upsert_facts, accepted, counts), as_of)
     return rejections
 
 

@@ -77,3 +77,19 @@ def test_a_fold_spreads_a_hot_series_and_keeps_the_others_whole(warehouse, one_h
     merge.fold_observations(warehouse, facts.measured_observations(one_hot_series))
     assert_only_the_hot_series_is_spread(*shuffled)
     assert warehouse.hourly_facts.read().count() == 500 * 24
+
+
+def test_a_merge_reads_its_batch_twice(spark, warehouse):
+    readings = [reading(1, 0, 1.0), reading(1, 0.5, None), reading(1, 30, 2.0), reading(1, 30, 2.0)]
+    staged, seen = counting(table(spark, "stg_measurements", readings))
+    without_station = table(spark, "stg_forecasts", [(2, at(5), None, "pm2_5", at(hour), 1.0) for hour in (0, 0, 50)])
+    rejections = merge.merge_batches(warehouse, staged, without_station)
+    assert seen.value == 2 * len(readings)
+    assert rejections == [merge.Rejection("forecast", 2, rule, 3) for rule in ("key_filled", "station_known")]
+    assert rows_of(warehouse.hourly_facts.read(), "ts_hour", "value") == [(at(0), None), (at(30), 2.0)]
+
+
+def test_a_merge_spreads_a_hot_series_and_keeps_the_others_whole(spark, warehouse, one_hot_series, shuffled):
+    merge.merge_batches(warehouse, one_hot_series, table(spark, "stg_forecasts"))
+    assert_only_the_hot_series_is_spread(*shuffled)
+    assert warehouse.hourly_facts.read().count() == 500 * 24
