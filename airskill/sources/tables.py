Take the sizes of merged days from the change log in refresh_restart

Symptom: refresh_restart merges run after run into the same days, and every merge scanned these days again only to count rows that the merge before had just counted.
Evidence: On the small input, with upserts that still counted and sampled their input, the query read 7,837,292 rows in 108 file scans and 251 stages, shuffled 77.1 MB, and its largest task took 41.9 MB.
Fix: A day's size comes from n_facts in its last fact_changes entry. Only days without one, or written in another way since, are counted. Sizes only balance tasks, so no result depends on them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2892 -> 2670 s, shuffle 7.21 -> 7.17 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.23 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 12211 -> 9302 s, shuffle 45.96 -> 45.83 GB, spill 11.47 -> 11.52 GB, read 35.17 -> 33.46 GB, longest task 75 -> 63 s, peak JVM execution memory of a task 3657 -> 2584 MB; with hot keys, at 1 GB of input CPU 2802 -> 2826 s, shuffle 7.01 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 5.25 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -221,6 +221,18 @@ class LoggedTable(PartitionedTable):
         days = dict(later.groupBy(F.col("day").cast("string")).agg(F.max("change_id")).collect())
         return max(days.values(), default=change_id), None if None in days else sorted(days)
 
+    def sizes(self, partitions: Collection) -> dict:
+        """The number of rows in each of the days. Those whose last write logged it as ``n_facts`` are not opened."""
+        logged = {}
+        if self.log.is_written():
+            day = F.col("day").cast("string")
+            entries = self.log.read().where(day.isNull() | day.isin(list(partitions)))
+            last = dict(entries.groupBy(day).agg(F.max(F.struct("change_id", "n_facts"))).collect())
+            all_replaced, _ = last.pop(None, (0, None))
+            logged = {name: n_rows for name, (change_id, n_rows) in last.items() if n_rows and change_id > all_replaced}
+        others = set(partitions) - set(logged)
+        return logged | super().sizes(others) if others else logged
+
     def _rebalanced(self, placed: DataFrame) -> DataFrame:
         return in_ranges(placed, self.partitioning.name, *self.sort_by)
 

@@ -8,6 +8,7 @@ from airskill.operators import facts, relational
 from airskill.schemas import STORED_FACTS
 from tests.building import at, series, station, table
 from tests.comparing import rows_of
+from tests.test_fact_table import spoil, store
 from tests.test_streaming import reading
 from tests.test_task_sizes import most_in_one
 
@@ -93,3 +94,20 @@ def test_a_merge_spreads_a_hot_series_and_keeps_the_others_whole(spark, warehous
     merge.merge_batches(warehouse, one_hot_series, table(spark, "stg_forecasts"))
     assert_only_the_hot_series_is_spread(*shuffled)
     assert warehouse.hourly_facts.read().count() == 500 * 24
+
+
+def test_a_merged_day_is_not_counted_again_until_another_write_changes_it(spark, warehouse):
+    def merge_hours(*hours):
+        staged = table(spark, "stg_measurements", [reading(1, hour, 2.0, station=2) for hour in hours])
+        merge.merge_batches(warehouse, staged, table(spark, "stg_forecasts"))
+
+    stored, days = warehouse.hourly_facts, ["2025-10-20", "2025-10-21", "2025-10-22"]
+    merge_hours(0, 50)
+    store(warehouse, series([1.0] * 30))
+    assert stored.sizes(days) == {"2025-10-20": 24, "2025-10-21": 6}
+
+    merge_hours(0, 24)
+    stored.append(table(spark, STORED_FACTS, series([1.0], first_hour=40)))
+    spoil(warehouse, "2025-10-20")
+    assert stored.sizes(days) == {"2025-10-20": 25, "2025-10-21": 8}
+    assert stored.sizes([]) == {}
